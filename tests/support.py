@@ -18,10 +18,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wristwise.session import SETTING_PREFIX
+from wristwise.sources.store import Table
 from wristwise.sources.tables import SCHEMAS
 from wristwise.statements import duckdb_statement
 
 START = datetime(2026, 3, 1, 8)
+SPLIT_LIMITS = {"series_rows": 30, "block_rows": 170, "model_points": 12}
 
 
 def sample_tables(scale: str = "sf0.001") -> str:
@@ -72,12 +74,18 @@ def to_pandas(rows: DataFrame, *order: str) -> pd.DataFrame:
     return (table.sort_by([(name, "ascending") for name in order]) if order else table).to_pandas()
 
 
+def stored(spark: SparkSession, output: Path, table: str, *order: str) -> pd.DataFrame:
+    return to_pandas(Table(spark, str(output / table)).read(), *order)
+
+
 def run_statement(name: str, source: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in SCHEMAS:
             path = Path(source, f"{table}.parquet")
             if path.exists():
                 database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+            else:
+                database.register(table, arrow_rows([], SCHEMAS[table]))
         return pa.table(database.sql(duckdb_statement(name)))
 
 

@@ -17,13 +17,24 @@ BLOCK = "_block"
 LOOKUP_SALTS = 256
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def count_up_to(stored: DataFrame, limit: int) -> int:
+    """The number of rows, or ``limit + 1`` if there are more. One short task answers that without a shuffle."""
+    return stored.coalesce(1).limit(limit + 1).count()
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", table_rows: int | None = None
+) -> DataFrame:
     """Join a table of narrow per-group or per-block rows onto rows whose keys are hot.
 
-    The table is counted and broadcast if it is small. Otherwise each key is spread over salts.
+    A small table is broadcast; otherwise each key is spread over salts. Unless ``table_rows`` already
+    bounds its size, the table is stored and counted first.
     """
-    table = materialize(table)
-    if table.count() <= Limits.of(rows.sparkSession).broadcast_rows:
+    limit = Limits.of(rows.sparkSession).broadcast_rows
+    if table_rows is None:
+        table = materialize(table)
+        table_rows = count_up_to(table, limit)
+    if table_rows <= limit:
         return rows.join(F.broadcast(table), list(keys), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(LOOKUP_SALTS)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1))))
@@ -65,25 +76,31 @@ def exact_quantiles(
 ) -> DataFrame:
     """One row per group with, for each ``name: column``, the array of linearly interpolated quantiles.
 
-    Equal values are counted first. The counts are ranked block by block, so no task sees a whole group.
+    Equal values are counted first, which is usually enough: sensors report few distinct values. If many
+    remain, their counts are ranked block by block, so that no task sees a whole group.
     """
     ranked_by = [*keys, "_column"]
     values = F.array(*(F.col(column).cast("double") for column in columns.values()))
-    counts = (
+    counts = materialize(
         rows.select(*keys, F.posexplode(values).alias("_column", "_value"))
         .where(F.col("_value").isNotNull())
         .groupBy(*ranked_by, "_value")
         .count()
     )
-    blocks = cut_in_order(counts, [*ranked_by, "_value"], n_rows)
-    ranked = with_running_total(blocks, ranked_by, ["_value"], F.col("count"))
-
-    def quantile(share: float) -> Column:
-        rank = share * (F.col("_total") - 1)
-        low, high = (F.max(F.when(F.col("_before") <= r, F.col("_value"))) for r in (F.floor(rank), F.ceil(rank)))
-        return low + (high - low) * F.max(rank - F.floor(rank))
-
-    found = ranked.groupBy(*ranked_by).agg(F.array(*map(quantile, shares)).alias("_quantiles"))
+    limit = Limits.of(rows.sparkSession).series_rows
+    if n_rows * len(columns) <= limit or count_up_to(counts, limit) <= limit:
+        quantiles = F.percentile("_value", list(shares), F.col("count"))
+    else:
+        blocks = cut_in_order(counts, [*ranked_by, "_value"], n_rows)
+        counts = with_running_total(blocks, ranked_by, ["_value"], F.col("count"))
+        quantiles = F.array(*map(_quantile_of_ranked, shares))
+    found = counts.groupBy(*ranked_by).agg(quantiles.alias("_quantiles"))
     return found.groupBy(*keys).agg(
         *(F.max(F.when(F.col("_column") == i, F.col("_quantiles"))).alias(name) for i, name in enumerate(columns))
     )
+
+
+def _quantile_of_ranked(share: float) -> Column:
+    rank = share * (F.col("_total") - 1)
+    low, high = (F.max(F.when(F.col("_before") <= r, F.col("_value"))) for r in (F.floor(rank), F.ceil(rank)))
+    return low + (high - low) * F.max(rank - F.floor(rank))

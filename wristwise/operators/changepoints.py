@@ -2,7 +2,7 @@
 
 The model follows Taylor and Letham, "Forecasting at Scale" (2018): candidate changepoints lie evenly over
 the first 80% of the readings, and a Laplace prior pulls their slope changes to zero. Between two
-candidates the trend is a line, so six sums per stretch say all that the fit needs. Spark reduces each
+candidates the trend is a line, so a few sums per stretch say all that the fit needs. Spark reduces each
 series, however long, to at most 26 such rows, and NumPy solves whole batches of series at once.
 """
 
@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,25 +17,25 @@ from pyspark.sql import functions as F
 from wristwise.functions.times import add_seconds, hours_between
 from wristwise.functions.vectors import sum_over
 from wristwise.operators.series import POSITION, Series
-from wristwise.operators.tasks import to_numpy
 from wristwise.operators.trend import HORIZON_MINUTES, Z_95, band_around, with_extent
+from wristwise.operators.trend_solver import FIT_TYPE, solve_trends
 
 MAX_CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
 PRIOR_SCALE = 0.05
 
-# A slope change counts as real from this share of the series' largest value per length of its history.
+# A slope change counts as real if it is this many standard errors large, and if over the length of the
+# history it would add this share of the series' largest value.
+MIN_EVIDENCE = 3.0
 MIN_CHANGE = 0.01
 
-MAX_SOLVER_STEPS = 500
-SOLVER_BATCH = 512
-
 
 def fit_trends(series: Series, column: str, prior_scale: float = PRIOR_SCALE) -> DataFrame:
     """One model row per series with two or more distinct times.
 
-    The arrays ``starts``, ``levels`` and ``slopes`` give each stretch's first time, the trend there and
-    its change per hour. ``scale`` is the series' largest absolute value and ``noise_std`` its scatter.
+    The arrays ``starts``, ``levels``, ``slopes`` and ``evidence`` give each stretch's first time, the trend
+    there, its change per hour, and by how many standard errors that differs from the stretch before.
+    ``scale`` is the series' largest absolute value and ``noise_std`` the root of its mean squared residual.
     """
     value, hours = F.col(column), F.col("_hours")
     placed = with_extent(series.with_position()).with_columns(
@@ -63,9 +62,9 @@ def fit_trends(series: Series, column: str, prior_scale: float = PRIOR_SCALE) ->
         F.sort_array(F.collect_list(F.struct("_stretch", "start", "sums"))).alias("stretches"),
     )
 
-    @F.arrow_udf("struct<levels: array<double>, slopes: array<double>, noise_std: double>")
+    @F.arrow_udf(FIT_TYPE)
     def solve(sums: pa.Array, span: pa.Array, scale: pa.Array) -> pa.Array:
-        return _solve_batch(sums, to_numpy(span), to_numpy(scale), prior_scale)
+        return solve_trends(sums, span, scale, prior_scale, MAX_CHANGEPOINTS + 1)
 
     span = hours_between(F.col("first_ts"), F.col("last_ts"))
     solved = summaries.withColumns({"fit": solve("stretches.sums", span, "scale"), "starts": F.col("stretches.start")})
@@ -74,24 +73,23 @@ def fit_trends(series: Series, column: str, prior_scale: float = PRIOR_SCALE) ->
 
 def apply_trends(series: Series, trends: DataFrame, column: str) -> Series:
     """The fitted series for stored ``trends``. Series without a trend are left out."""
-    ts, stretch, residual = F.col("ts"), F.col("_stretch"), F.col("residual")
-    passed = sum(F.when(F.get("starts", i) <= ts, 1).otherwise(0) for i in range(1, MAX_CHANGEPOINTS + 1))
+    ts, stretch = F.col("ts"), F.col("_stretch")
+    located = series.with_table(trends).with_columns(_stretch=F.lit(0))
+    # A binary search for the last stretch that starts at or before the reading.
+    for bit in reversed(range(MAX_CHANGEPOINTS.bit_length())):
+        further = stretch + 2**bit
+        located = located.with_columns(_stretch=F.when(F.get("starts", further) <= ts, further).otherwise(stretch))
     hours = hours_between(F.get("starts", stretch), ts)
     return (
-        series.with_table(trends)
-        .with_columns(_stretch=passed)
-        .with_columns(slope_per_hour=F.get("slopes", stretch))
+        located.with_columns(slope_per_hour=F.get("slopes", stretch))
         .with_columns(predicted=F.get("levels", stretch) + F.col("slope_per_hour") * hours)
-        .with_columns(residual=F.col(column) - F.col("predicted"))
-        .drop("_stretch", "starts", "levels", "slopes", "scale", "noise_std")
-        .with_totals(_mean_square=F.avg(residual * residual))
-        .with_columns(band_width=Z_95 * F.sqrt("_mean_square"))
-        .drop("_mean_square")
+        .with_columns(residual=F.col(column) - F.col("predicted"), band_width=Z_95 * F.col("noise_std"))
+        .drop("_stretch", "starts", "levels", "slopes", "evidence", "scale", "noise_std")
     )
 
 
 def slope_changes(trends: DataFrame, keys: Sequence[str], min_change: float = MIN_CHANGE) -> DataFrame:
-    """One row per moment at which a trend's slope changes by at least ``min_change``, relative to its scale."""
+    """One row per slope change that stands out from the noise and is at least ``min_change`` in relative size."""
     stretch = F.col("_stretch")
     change = F.col("slope_after") - F.col("slope_before")
     relative = F.try_divide(change * hours_between(F.col("first_ts"), F.col("last_ts")), F.col("scale"))
@@ -106,8 +104,9 @@ def slope_changes(trends: DataFrame, keys: Sequence[str], min_change: float = MI
             "slope_after",
             change.alias("slope_change"),
             relative.alias("relative_change"),
+            F.get("evidence", stretch).alias("evidence"),
         )
-        .where((F.col("slope_change") != 0) & (F.abs("relative_change") >= min_change))
+        .where((F.col("evidence") >= MIN_EVIDENCE) & (F.abs("relative_change") >= min_change))
     )
 
 
@@ -151,91 +150,3 @@ def _stretch_number(position: Column, n_readings: Column) -> Column:
     last = F.floor(n_readings * CHANGEPOINT_RANGE) - 1
     count = F.least(last, F.lit(MAX_CHANGEPOINTS))
     return F.when(last > 0, F.least(count, F.floor((count * (2 * position + 1) - 1) / (2 * last)))).otherwise(0)
-
-
-def _solve_batch(sums: pa.Array, span: np.ndarray, scale: np.ndarray, prior_scale: float) -> pa.Array:
-    """Pad every series to the full number of stretches, solve, and strip the padding again."""
-    lengths = to_numpy(sums.value_lengths())
-    used = np.arange(MAX_CHANGEPOINTS + 1) < lengths[:, None]
-    padded = np.zeros((*used.shape, 7))
-    padded[used] = to_numpy(sums.flatten())
-    scale = np.where(scale > 0, scale, 1.0)
-    levels, slopes, noise = np.zeros(used.shape), np.zeros(used.shape), np.zeros(len(used))
-    for start in range(0, len(padded), SOLVER_BATCH):
-        part = slice(start, start + SOLVER_BATCH)
-        levels[part], slopes[part], noise[part] = _solve(padded[part], span[part, None], scale[part, None], prior_scale)
-    offsets = np.concatenate([[0], lengths.cumsum()])
-    arrays = [pa.ListArray.from_arrays(offsets, values[used]) for values in (levels, slopes)]
-    return pa.StructArray.from_arrays([*arrays, noise], ["levels", "slopes", "noise_std"])
-
-
-def _solve(sums: np.ndarray, span: np.ndarray, scale: np.ndarray, prior_scale: float) -> tuple[np.ndarray, ...]:
-    """Levels, slopes and scatter from stretch sums. Time and value are scaled to 1, the units of the prior.
-
-    Two weighted equations stand for all the readings of a stretch: one for their mean, one for their slope.
-    """
-    n, start, mean_t, mean_y, var_t, cov, var_y = np.moveaxis(sums, 2, 0)
-    root_n, std_t = np.sqrt(n), np.sqrt(var_t)
-    explained = np.divide(cov, std_t, out=np.zeros_like(cov), where=std_t > 0)
-    unexplained = (n * np.maximum(var_y - explained**2, 0) / scale**2).sum(axis=1)
-
-    begun = np.tri(n.shape[1]) * (n > 0)[:, None, :]
-    at_mean = begun * (mean_t[:, :, None] - start[:, None, :]) * (root_n / span)[:, :, None]
-    hinges = np.concatenate([at_mean, begun * (root_n * std_t / span)[:, :, None]], axis=1)
-    target = (np.concatenate([root_n * mean_y, root_n * explained], axis=1) / scale)[:, :, None]
-    line = np.stack([np.concatenate([root_n, np.zeros_like(n)], axis=1), hinges[:, :, 0]], axis=2)
-    bends = hinges[:, :, 1:]
-
-    fit_line = np.linalg.pinv(line)
-    off_line = [matrix - line @ (fit_line @ matrix) for matrix in (bends, target)]
-    changes = _sparse_changes(*off_line, unexplained, n.sum(axis=1) * prior_scale)
-    base = (fit_line @ (target - bends @ changes[:, :, None]))[:, :, 0]
-
-    slopes = np.concatenate([base[:, 1:], changes], axis=1).cumsum(axis=1) * scale / span
-    rises = slopes[:, :-1] * np.diff(start, axis=1)
-    levels = np.concatenate([base[:, :1] * scale, rises], axis=1).cumsum(axis=1)
-    return levels, slopes, np.sqrt(_squared_error(*off_line, changes, unexplained) / n.sum(axis=1)) * scale[:, 0]
-
-
-def _squared_error(design: np.ndarray, target: np.ndarray, changes: np.ndarray, unexplained: np.ndarray) -> np.ndarray:
-    return ((target - design @ changes[:, :, None]) ** 2).sum(axis=(1, 2)) + unexplained
-
-
-def _sparse_changes(design: np.ndarray, target: np.ndarray, unexplained: np.ndarray, trust: np.ndarray) -> np.ndarray:
-    """A batch of lassos whose penalty is the squared error over ``trust``, solved by active sets.
-
-    Each step solves exactly for the changes in use. One that would cross zero stops there and leaves;
-    otherwise the candidate that the residuals pull on hardest joins. No step raises the penalised error,
-    so a trend never fits worse than the straight line that it starts from.
-    """
-    gram, pull = design.mT @ design, (design.mT @ target)[:, :, 0]
-    identity = np.eye(gram.shape[1])
-    ridge = 1e-13 * np.trace(gram, axis1=1, axis2=2)[:, None, None] * identity
-    changes, signs = np.zeros_like(pull), np.zeros_like(pull)
-
-    def penalty_of(rows: np.ndarray) -> np.ndarray:
-        error = _squared_error(design[rows], target[rows], changes[rows], unexplained[rows])
-        return np.maximum(error / trust[rows], 1e-10)[:, None]
-
-    rows = np.arange(len(gram))
-    for _ in range(MAX_SOLVER_STEPS):
-        old, sign, penalty = changes[rows], signs[rows], penalty_of(rows)
-        in_use = sign != 0
-        system = np.where(in_use[:, :, None] & in_use[:, None, :], gram[rows] + ridge[rows], identity)
-        wanted = np.linalg.solve(system, ((pull[rows] - penalty * sign) * in_use)[:, :, None])[:, :, 0]
-        crossing = wanted * sign < 0
-        room = np.divide(old, old - wanted, out=np.ones_like(old), where=crossing)
-        stride = room.min(axis=1, keepdims=True)
-        sign[crossing & (room == stride)] = 0
-        changes[rows] = (old + stride * (wanted - old)) * (sign != 0)
-
-        force = (pull[rows] - (gram[rows] @ changes[rows, :, None])[:, :, 0]) * ~in_use
-        strongest = np.abs(force).argmax(axis=1)
-        blocked = crossing.any(axis=1)
-        joins = ~blocked & (np.abs(force).max(axis=1) > penalty[:, 0] * (1 + 1e-6))
-        sign[joins, strongest[joins]] = np.sign(force[joins, strongest[joins]])
-        signs[rows] = sign
-        rows = rows[blocked | joins | (np.abs(penalty_of(rows) / penalty - 1)[:, 0] > 1e-11)]
-        if not len(rows):
-            break
-    return changes

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -18,13 +17,15 @@ from wristwise.operators.kmeans import recentre
 from wristwise.operators.tasks import Arrays, per_group, sample_for_every_block, squared_distances
 
 RARE_SHARE = 0.05
+SILHOUETTE_PROBES = 8_192
 
 
-def silhouette(clustered: Groups) -> DataFrame:
+def silhouette(clustered: Groups, n_probes: int = SILHOUETTE_PROBES) -> DataFrame:
     """Each group's mean silhouette; null with a single cluster.
 
     Small groups average all their points. Large ones average a uniform sample of probes, each measured
-    exactly against every point, which keeps the work linear and the standard error near 0.005 or below.
+    exactly against every point, which keeps the work linear. The standard error is the spread of the
+    points' silhouettes, rarely above 0.5, divided by the root of ``n_probes``.
     """
     keys, row_id = list(clustered.keys), clustered.row_id
     fields = "probe long, own_id int, cluster_id int, total double, size long"
@@ -32,23 +33,24 @@ def silhouette(clustered: Groups) -> DataFrame:
     def measure(members: Arrays, probes: Arrays) -> Arrays:
         order = np.argsort(members["cluster_id"], kind="stable")
         clusters, firsts, sizes = np.unique(members["cluster_id"][order], return_index=True, return_counts=True)
-        points, n_probes = members[POINT][order], len(probes[row_id])
-        strips = np.array_split(probes[POINT], min(n_probes, math.ceil(n_probes * len(points) / 2**16)))
-        totals = [np.add.reduceat(np.sqrt(squared_distances(strip, points)), firsts, axis=1) for strip in strips]
+        strips = squared_distances(probes[POINT], members[POINT][order])
+        totals = [np.add.reduceat(np.sqrt(strip, out=strip), firsts, axis=1) for strip in strips]
         return {
             "probe": probes[row_id].repeat(len(clusters)),
             "own_id": probes["cluster_id"].repeat(len(clusters)),
-            "cluster_id": np.tile(clusters, n_probes),
+            "cluster_id": np.tile(clusters, len(probes[row_id])),
             "total": np.concatenate(totals).ravel(),
-            "size": np.tile(sizes, n_probes),
+            "size": np.tile(sizes, len(probes[row_id])),
         }
 
     def whole(small: DataFrame) -> DataFrame:
-        return per_group(small.select(*keys, row_id, "cluster_id", POINT), keys, lambda rows: measure(rows, rows), fields)
+        points = small.select(*keys, row_id, "cluster_id", POINT)
+        return per_group([points], keys, lambda rows: measure(rows, rows), fields)
 
     def in_blocks(large: DataFrame) -> DataFrame:
-        probes = sample_for_every_block(large, keys, row_id, "cluster_id", POINT)
-        parts = per_group(large.select(*keys, BLOCK, "cluster_id", POINT), [*keys, BLOCK], measure, fields, probes)
+        points = large.select(*keys, BLOCK, "cluster_id", POINT)
+        probes = sample_for_every_block(clustered, n_probes, "cluster_id", POINT)
+        parts = per_group([points, probes], [*keys, BLOCK], measure, fields, clustered.large_tasks)
         sums = (F.sum(name).alias(name) for name in ("total", "size"))
         return parts.groupBy(*keys, "probe", "own_id", "cluster_id").agg(*sums)
 
@@ -82,9 +84,9 @@ def davies_bouldin(clustered: Groups, dimensions: int) -> DataFrame:
     )
 
 
-def quality_scores(clustered: Groups, dimensions: int) -> DataFrame:
+def quality_scores(clustered: Groups, dimensions: int, n_probes: int = SILHOUETTE_PROBES) -> DataFrame:
     """Both scores for each group with at least two labels."""
-    scores = davies_bouldin(clustered, dimensions).join(silhouette(clustered), list(clustered.keys))
+    scores = davies_bouldin(clustered, dimensions).join(silhouette(clustered, n_probes), list(clustered.keys))
     return scores.where(F.col("n_labels") > 1)
 
 

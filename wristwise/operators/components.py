@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wristwise.operators.blocks import count_up_to
 from wristwise.operators.tasks import Arrays, per_group
 from wristwise.session import Limits, materialize
 
@@ -33,13 +34,14 @@ def smallest_reachable(edges: DataFrame, keys: Sequence[str], depth: int = 0) ->
     """
     keys = list(keys)
     edges = materialize(edges.select(*keys, "node", "other").where(F.col("node") != F.col("other")).distinct())
-    if edges.count() <= Limits.of(edges.sparkSession).series_rows:
-        return per_group(edges, keys, spanning_stars, "node long, other long").withColumnRenamed("other", "root")
+    limit = Limits.of(edges.sparkSession).series_rows
+    if count_up_to(edges, limit) <= limit:
+        return per_group([edges], keys, spanning_stars, "node long, other long").withColumnRenamed("other", "root")
 
-    ends = F.array("node", "other")
-    lowest = F.array_min(F.transform(ends, lambda end: F.struct(F.xxhash64(end, F.lit(depth)), end.alias("id"))))
+    ends = [F.col("node"), F.col("other")]
+    lowest = F.least(*(F.struct(F.xxhash64(end, F.lit(depth)), end.alias("id")) for end in ends))
     parents = materialize(
-        edges.select(*keys, lowest.alias("lowest"), F.explode(ends).alias("end"))
+        edges.select(*keys, lowest.alias("lowest"), F.explode(F.array(*ends)).alias("end"))
         .groupBy(*keys, F.col("end").alias("node"))
         .agg(F.min("lowest")["id"].alias("parent"))
     )

@@ -4,18 +4,18 @@ A small group is solved in one task. A large one is laid on a grid of *cells* so
 cell are all neighbours (Gan and Tao, "DBSCAN Revisited", 2015). Then:
 
 1. A cell with enough points holds only core points. Only the few points of other cells count neighbours.
-2. One core point per cell is linked with the others, which already joins up the dense regions.
+2. One core point per cell is linked with the others, which already joins the cells into large *regions*.
 3. All core points are linked, but only where two regions that are still apart come within reach.
 4. Clusters are numbered, and the remaining points join the first cluster that they touch.
 
-Points meet in *shelves*: the points of one coarser tile, known by their bounding box and compared in
-bounded chunks. The inside of a dense region takes part in no comparison at all.
+Points meet on *shelves*: the points of one coarser tile, known by their bounding box and compared in
+bounded chunks. The many points inside a dense region are never compared with each other.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import product
 
@@ -23,8 +23,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wristwise.functions.vectors import POINT
-from wristwise.operators.blocks import BLOCK
+from wristwise.functions.vectors import POINT, distance
+from wristwise.operators.blocks import BLOCK, lookup
 from wristwise.operators.components import smallest_reachable, spanning_stars
 from wristwise.operators.groups import GROUP_ROWS, Groups
 from wristwise.operators.series import POSITION, Series
@@ -33,6 +33,7 @@ from wristwise.session import Limits, materialize
 
 NOISE = -1
 CROWDED_CELL = 32
+TILE_RADII = 3
 SLACK = 1e-9
 
 
@@ -50,18 +51,17 @@ class DBSCAN:
 
     def cluster(self, points: Groups) -> DataFrame:
         """The rows with ``is_core`` and ``cluster_id``, which counts from 0 by smallest core id; -1 is noise."""
-        keys, row_id = list(points.keys), points.row_id
+        fields = "is_core boolean, cluster_id int"
         return points.gather(
-            lambda small: label_rows(small, keys, row_id, POINT, self._solve, "is_core boolean, cluster_id int"),
-            lambda large: self._cluster_large(large.drop(BLOCK, GROUP_ROWS), keys, row_id),
+            lambda small: label_rows([small], points.keys, points.row_id, self._solve, fields),
+            lambda _: _GridSearch(self, points).labelled_rows(),
         )
 
-    def _near(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        strips = np.array_split(a, math.ceil(len(a) / 256))
-        return np.concatenate([squared_distances(strip, b) <= self.radius**2 + 1e-12 for strip in strips])
+    def near(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.concatenate([strip <= self.radius**2 + 1e-12 for strip in squared_distances(a, b)])
 
     def _solve(self, points: np.ndarray) -> Arrays:
-        near = self._near(points, points)
+        near = self.near(points, points)
         is_core = near.sum(axis=1) >= self.min_points
         labels, cluster = np.full(len(points), NOISE), 0
         while (waiting := np.flatnonzero(is_core & (labels == NOISE))).size:
@@ -73,109 +73,133 @@ class DBSCAN:
             cluster += 1
         return {"is_core": is_core, "cluster_id": labels}
 
-    def _cluster_large(self, rows: DataFrame, keys: list[str], row_id: str) -> DataFrame:
-        by_node = [*keys, "node"]
-        points = self._on_grid(rows, keys, row_id)
-        doubtful = points.where(F.col("cell_weight") < self.min_points)
-        neighbours = materialize(self._meet(doubtful, points, keys, self._neighbours, "node long, other long, weight long"))
-        reach = neighbours.groupBy(by_node).agg(F.sum("weight").alias("weight"))
-        loners = reach.where(F.col("weight") < self.min_points).select(by_node)
-        core = materialize(points.join(loners, by_node, "left_anti"))
-
-        whole_row = F.struct(*(name for name in core.columns if name not in (*keys, "region")))
-        delegates = core.groupBy(*keys, "region").agg(F.min_by(whole_row, "node").alias("first"))
-        core = self._merge_regions(core, materialize(delegates.select(*keys, "region", "first.*")), keys)
-        core = self._merge_regions(core, core, keys)
-
-        regions = materialize(core.groupBy(*keys, "region").agg(F.min("node").alias("first_node")))
-        numbers = Series.of(regions, keys, ["first_node"]).with_position().rows
-        core = core.join(numbers, [*keys, "region"]).select(*by_node, F.col(POSITION).cast("int").alias("cluster_id"))
-        touched = (
-            neighbours.join(loners, by_node, "left_semi")
-            .join(core.withColumnRenamed("node", "other"), [*keys, "other"], "left")
-            .groupBy(by_node)
-            .agg(F.coalesce(F.min("cluster_id"), F.lit(NOISE)).alias("cluster_id"))
-        )
-        labels = core.withColumn("is_core", F.lit(True)).unionByName(touched.withColumn("is_core", F.lit(False)))
-        located = points.select(*by_node, POINT).join(labels, by_node)
-        return rows.join(located, [*keys, POINT]).select(*rows.columns, "is_core", "cluster_id")
-
-    def _on_grid(self, rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
-        """Distinct points, named by their smallest id (``node``). Each cell starts as a ``region``."""
-        side = self.radius / math.sqrt(self.dimensions) * (1 - SLACK)
-        tile = F.array(*(F.floor(F.col(POINT)[axis] / (self.radius * (1 + SLACK))) for axis in self.tile_axes))
+
+class _GridSearch:
+    """The four steps for the large groups. A distinct point is named by its smallest row id, its ``node``."""
+
+    def __init__(self, settings: DBSCAN, groups: Groups):
+        self.settings, self.groups = settings, groups
+        self.keys = list(groups.keys)
+        self.by_node, self.by_region = [*self.keys, "node"], [*self.keys, "region"]
+
+    def labelled_rows(self) -> DataFrame:
+        points = self._points_in_cells()
+        loners = self._loners(points)
+        core = points.join(loners, self.by_node, "left_anti")
+        delegates = core.groupBy(self.by_region).agg(F.min_by(F.struct("tile", POINT), "node").alias("first"))
+        core = self._merge_regions(core, materialize(delegates.select(*self.by_region, "first.*")), F.lit(False))
+        core = self._merge_regions(core, core, F.col("crowded"))
+        rows = self.groups.large.drop(BLOCK, GROUP_ROWS)
+        labels = self._labels(core, loners).join(points.select(*self.by_node, POINT), self.by_node)
+        return rows.join(labels, [*self.keys, POINT]).select(*rows.columns, "is_core", "cluster_id")
+
+    def _points_in_cells(self) -> DataFrame:
+        """The distinct points with their weight and tile. Each cell starts as a ``region`` of its own."""
+        radius = self.settings.radius
+        side = radius / math.sqrt(self.settings.dimensions) * (1 - SLACK)
+        tile = F.array(*(F.floor(F.col(POINT)[axis] / (TILE_RADII * radius)) for axis in self.settings.tile_axes))
         points = (
-            rows.groupBy(*keys, POINT)
-            .agg(F.count("*").alias("weight"), F.min(row_id).alias("node"))
+            self.groups.large.groupBy(*self.keys, POINT)
+            .agg(F.count("*").alias("weight"), F.min(self.groups.row_id).alias("node"))
             .withColumns({"cell": F.transform(POINT, lambda x: F.floor(x / side)), "tile": tile})
         )
-        cells = points.groupBy(*keys, "cell").agg(
+        cells = points.groupBy(*self.keys, "cell").agg(
             F.sum("weight").alias("cell_weight"),
             (F.count("*") >= CROWDED_CELL).alias("crowded"),
             F.min("node").alias("region"),
         )
-        return materialize(points.join(cells, [*keys, "cell"]).drop("cell"))
-
-    def _merge_regions(self, core: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Merge the regions that ``members`` link. Of two regions, the later one visits the earlier."""
-        visits = F.col("region") > F.col("first_region")
-        links = self._meet(members, members, keys, self._links, "node long, other long", visits)
-        roots = smallest_reachable(links, keys).withColumnRenamed("node", "region")
-        merged = core.join(roots, [*keys, "region"], "left").withColumn("region", F.coalesce("root", "region"))
+        return materialize(lookup(points, cells, [*self.keys, "cell"]).drop("cell"))
+
+    def _loners(self, points: DataFrame) -> DataFrame:
+        """The points that are not core, each with its few ``neighbours``."""
+        settings = self.settings
+
+        def neighbours(visitors: Arrays, hosts: Arrays) -> Arrays:
+            """Up to ``min_points`` neighbours each: that many prove a point core, and fewer are all of them."""
+            near = settings.near(visitors[POINT], hosts[POINT])
+            visitor, host = np.nonzero(near & (near.cumsum(axis=1, dtype=np.int32) <= settings.min_points))
+            return {"node": visitors["node"][visitor], "other": hosts["node"][host], "weight": hosts["weight"][host]}
+
+        doubtful = points.where(F.col("cell_weight") < settings.min_points)
+        hosts = points.withColumn("section", F.col("tile")[0])
+        found = self._meet(doubtful, hosts, ["node", "weight"], neighbours, "node long, other long, weight long")
+        reach = found.groupBy(self.by_node).agg(
+            F.sum("weight").alias("reach"), F.collect_list("other").alias("neighbours")
+        )
+        return materialize(reach.where(F.col("reach") < settings.min_points).drop("reach"))
+
+    def _merge_regions(self, core: DataFrame, members: DataFrame, kept_apart: Column) -> DataFrame:
+        """Merge the regions of ``core`` that ``members`` link. Of two regions, the later one visits the earlier.
+
+        Where ``kept_apart`` holds, a region gets shelves of its own, which its own points need not visit.
+        """
+        settings = self.settings
+
+        def links(visitors: Arrays, hosts: Arrays) -> Arrays | None:
+            own, other = visitors["region"], hosts["region"]
+            visitor, host = np.nonzero(settings.near(visitors[POINT], hosts[POINT]) & (own[:, None] > other))
+            return spanning_stars({"node": own[visitor], "other": other[host]}) if len(host) else None
+
+        hosts = members.withColumn("section", F.xxhash64("tile", F.when(kept_apart, F.col("region"))))
+        later = F.col("region") > F.col("first_region")
+        edges = self._meet(members, hosts, ["region"], links, "node long, other long", later)
+        roots = smallest_reachable(edges, self.keys).withColumnRenamed("node", "region")
+        merged = lookup(core, roots, self.by_region, "left").withColumn("region", F.coalesce("root", "region"))
         return materialize(merged.drop("root"))
 
+    def _labels(self, core: DataFrame, loners: DataFrame) -> DataFrame:
+        regions = materialize(core.groupBy(self.by_region).agg(F.min("node").alias("first_node")))
+        numbers = Series.of(regions, self.keys, ["first_node"]).with_position().rows
+        core = lookup(core, numbers, self.by_region).select(*self.by_node, F.col(POSITION).cast("int").alias("cluster_id"))
+        touched = (
+            loners.select(*self.by_node, F.explode("neighbours").alias("other"))
+            .join(core.withColumnRenamed("node", "other"), [*self.keys, "other"], "left")
+            .groupBy(self.by_node)
+            .agg(F.coalesce(F.min("cluster_id"), F.lit(NOISE)).alias("cluster_id"))
+        )
+        return core.withColumn("is_core", F.lit(True)).unionByName(touched.withColumn("is_core", F.lit(False)))
+
     def _meet(
         self,
         visitors: DataFrame,
         hosts: DataFrame,
-        keys: Sequence[str],
+        columns: list[str],
         routine: Callable[[Arrays, Arrays], Arrays | None],
         fields: str,
         visits: Column | bool = True,
     ) -> DataFrame:
         """Run ``routine`` on chunks of visitors and hosts, so that any two within the radius meet exactly once."""
         chunk = Limits.of(hosts.sparkSession).model_points
-        axes = [F.col(POINT)[axis] for axis in range(self.dimensions)]
-        shelf = [*keys, "tile", "section"]
-        hosts = hosts.withColumn("section", F.struct(F.when(F.col("crowded"), F.col("region")).alias("region")))
+        axes = [F.col(POINT)[axis] for axis in range(self.settings.dimensions)]
+        shelf = [*self.keys, "tile", "section"]
         shelves = hosts.groupBy(shelf).agg(
             F.ceil(F.count("*") / chunk).alias("host_chunks"),
             F.min("region").alias("first_region"),
             F.array(*map(F.min, axes)).alias("low"),
             F.array(*map(F.max, axes)).alias("high"),
         )
-        steps = F.lit([list(step) for step in product((-1, 0, 1), repeat=len(self.tile_axes))])
-        around = shelves.withColumn("step", F.explode(steps)).withColumn("home", F.zip_with("tile", "step", lambda a, b: a + b))
-        gap = sum(F.greatest(F.col("low")[i] - x, x - F.col("high")[i], F.lit(0.0)) ** 2 for i, x in enumerate(axes))
-        carried = ["node", "region", "weight", POINT]
+        steps = str([list(step) for step in product((-1, 0, 1), repeat=len(self.settings.tile_axes))])
+        around = shelves.withColumn("step", F.explode(F.from_json(F.lit(steps), "array<array<long>>")))
+        around = around.withColumn("home", F.zip_with("tile", "step", lambda tile, step: tile + step))
+        closest = F.zip_with(F.zip_with(POINT, "low", lambda x, low: F.greatest(x, low)), "high", lambda x, high: F.least(x, high))
         calls = materialize(
-            visitors.withColumnRenamed("tile", "home")
-            .join(around, [*keys, "home"])
-            .where(F.lit(visits) & (gap <= self.radius**2 + SLACK))
-            .select(*shelf, "host_chunks", *carried)
+            lookup(visitors.withColumnRenamed("tile", "home"), around, [*self.keys, "home"])
+            .where(F.lit(visits) & (distance(F.col(POINT), closest) <= self.settings.radius + SLACK))
+            .select(*shelf, "host_chunks", POINT, *columns)
         )
         busy = calls.groupBy(*shelf, "host_chunks").agg(F.ceil(F.count("*") / chunk).alias("visitor_chunks"))
+        busy = materialize(busy)
+        n_busy = busy.count()
 
         def chunked(side: DataFrame, own: str, other: str) -> DataFrame:
-            return side.select(
+            return lookup(side.select(*shelf, POINT, *columns), busy, shelf, table_rows=n_busy).select(
                 *shelf,
-                *carried,
-                F.pmod(F.xxhash64("node"), F.col(f"{own}_chunks")).alias(own),
+                POINT,
+                *columns,
+                F.pmod(F.xxhash64(POINT), F.col(f"{own}_chunks")).alias(own),
                 F.explode(F.sequence(F.lit(0), F.col(f"{other}_chunks") - 1)).alias(other),
             )
 
-        arriving = chunked(calls.join(busy.drop("host_chunks"), shelf), "visitor", "host")
-        present = chunked(hosts.join(busy, shelf), "host", "visitor")
-        meeting = [*shelf, "visitor", "host"]
-        return per_group(arriving, meeting, routine, fields, present).drop(*meeting[len(keys) :])
-
-    def _neighbours(self, visitors: Arrays, hosts: Arrays) -> Arrays:
-        """Up to ``min_points`` neighbours each: that many prove a point core, and fewer are all of them."""
-        near = self._near(visitors[POINT], hosts[POINT])
-        visitor, host = np.nonzero(near & (near.cumsum(axis=1, dtype=np.int32) <= self.min_points))
-        return {"node": visitors["node"][visitor], "other": hosts["node"][host], "weight": hosts["weight"][host]}
-
-    def _links(self, visitors: Arrays, hosts: Arrays) -> Arrays | None:
-        near = self._near(visitors[POINT], hosts[POINT]) & (visitors["region"][:, None] > hosts["region"])
-        visitor, host = np.nonzero(near)
-        return spanning_stars({"node": visitors["region"][visitor], "other": hosts["region"][host]}) if len(host) else None
+        sides = chunked(calls, "visitor", "host"), chunked(hosts, "host", "visitor")
+        met = per_group(sides, [*shelf, "visitor", "host"], routine, fields, self.groups.large_tasks)
+        return met.drop("tile", "section", "visitor", "host")

@@ -15,20 +15,12 @@ from pyspark.sql import functions as F
 from wristwise.functions.vectors import POINT
 from wristwise.operators.blocks import BLOCK
 from wristwise.operators.groups import Groups
-from wristwise.operators.tasks import (
-    SAMPLE_POINTS,
-    SEED,
-    Arrays,
-    label_rows,
-    lottery,
-    per_group,
-    sample_for_every_block,
-    to_numpy,
-)
+from wristwise.operators.tasks import SEED, Arrays, label_rows, lottery, per_group, sample_for_every_block, to_numpy
 from wristwise.session import materialize
 
 N_TREES = 100
 TREE_POINTS = 256
+POOL_POINTS = 8_192
 CONTAMINATION = 0.15
 SCORING_STRIP = 1_024
 
@@ -98,7 +90,7 @@ def flag_by_own_forest(points: Groups, contamination: float = CONTAMINATION) ->
     keys, row_id, field = list(points.keys), points.row_id, "anomaly_score double"
 
     def whole(small: DataFrame) -> DataFrame:
-        return label_rows(small, keys, row_id, POINT, lambda own: {"anomaly_score": score(grow(own), own)}, field)
+        return label_rows([small], keys, row_id, lambda own: {"anomaly_score": score(grow(own), own)}, field)
 
     def in_blocks(large: DataFrame) -> DataFrame:
         """Every block grows the same forest from the same sample, which is smaller to send than the trees."""
@@ -106,8 +98,8 @@ def flag_by_own_forest(points: Groups, contamination: float = CONTAMINATION) ->
         def routine(block: np.ndarray, sample: Arrays) -> Arrays:
             return {"anomaly_score": score(_grow_in_id_order(sample, row_id), block)}
 
-        sample = sample_for_every_block(large, keys, row_id, POINT)
-        return materialize(label_rows(large, [*keys, BLOCK], row_id, POINT, routine, field, sample))
+        sample = sample_for_every_block(points, POOL_POINTS, POINT)
+        return materialize(label_rows([large, sample], [*keys, BLOCK], row_id, routine, field, points.large_tasks))
 
     return (
         points.map(whole, in_blocks)
@@ -123,9 +115,9 @@ def fit_forest(points: DataFrame, row_id: str) -> DataFrame:
     def routine(sample: Arrays) -> Arrays:
         return {"tree": np.arange(N_TREES)} | _grow_in_id_order(sample, row_id)
 
-    sample = points.select(row_id, POINT).orderBy(lottery(row_id), row_id).limit(SAMPLE_POINTS)
+    sample = points.select(row_id, POINT).orderBy(lottery(row_id), row_id).limit(POOL_POINTS)
     fields = "tree int, axes array<int>, cuts array<double>, depths array<double>"
-    return per_group(sample.withColumn("forest", F.lit(0)), ["forest"], routine, fields).drop("forest")
+    return per_group([sample.withColumn("forest", F.lit(0))], ["forest"], routine, fields).drop("forest")
 
 
 def forest_score(trees: DataFrame, point: Column) -> Column:

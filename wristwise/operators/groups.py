@@ -31,15 +31,17 @@ class Groups:
     blocks; their per-group figures are pre-aggregated and looked up. A part without groups is None,
     so data without hot keys pays for one count and nothing else.
 
-    ``order`` sorts a group's rows and ends with the row id. ``large_sizes`` lists the large groups.
+    ``order`` sorts a group's rows and ends with the row id. There are at most ``n_large`` large groups
+    with ``large_rows`` rows together; ``large_keys`` lists them if there are small ones too.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     small: DataFrame | None
     large: DataFrame | None = None
-    large_sizes: DataFrame | None = None
+    n_large: int = 0
     large_rows: int = 0
+    large_keys: DataFrame | None = None
 
     @classmethod
     def of(
@@ -52,7 +54,7 @@ class Groups:
         size: Column | None = None,
         drop_copies: bool = False,
     ) -> Self:
-        """Measure the groups of ``rows`` and separate those larger than ``limit``.
+        """Measure the groups of ``rows``, whose keys are never null, and set apart those above ``limit``.
 
         ``size`` is the aggregate that measures a group, by default its row count. ``drop_copies`` keeps
         one of the rows that share an id. ``rows`` is read more than once, so store it if it is costly.
@@ -61,27 +63,35 @@ class Groups:
         keys, order = tuple(keys), tuple(order)
         is_large = F.col(GROUP_ROWS) > (Limits.of(spark).series_rows if limit is None else limit)
         sizes = rows.groupBy(*keys).agg((F.count("*") if size is None else size).alias(GROUP_ROWS))
-        small_rows, large_rows = sizes.agg(
-            *(or_zero(F.sum(F.when(part, F.col(GROUP_ROWS)))) for part in (~is_large, is_large))
-        ).first()
-
-        small, large, large_sizes = rows, None, None
-        if large_rows:
-            large_sizes = materialize(sizes.where(is_large))
-            marked = lookup(rows, large_sizes, keys, "left")
-            small = marked.where(F.col(GROUP_ROWS).isNull()).drop(GROUP_ROWS) if small_rows else None
+        totals = F.count_if(is_large), F.sum(F.when(is_large, F.col(GROUP_ROWS))), F.sum(GROUP_ROWS)
+        n_large, large_rows, all_rows = sizes.agg(*map(or_zero, totals)).first()
+
+        small, large, large_keys = rows, None, None
+        if n_large:
+            large_keys = materialize(sizes.where(is_large))
+            marked = lookup(rows, large_keys, keys, "left", n_large)
+            small = marked.where(F.col(GROUP_ROWS).isNull()).drop(GROUP_ROWS) if all_rows > large_rows else None
             large = marked.where(F.col(GROUP_ROWS).isNotNull())
             large = cls._cut(large.distinct() if drop_copies else large, keys, order, large_rows)
         if small is not None:
-            small = small.repartition(partition_count(spark, small_rows, PARTITION_ROWS), *keys)
+            small = small.repartition(partition_count(spark, all_rows - large_rows, PARTITION_ROWS), *keys)
             small = _without_adjacent_copies(small, keys, order) if drop_copies else small
-        return cls(keys, order, small, large, large_sizes, large_rows)
+        return cls(keys, order, small, large, n_large, large_rows, large_keys)
+
+    @classmethod
+    def all_large(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_groups: int, group_rows: int
+    ) -> Self:
+        """Groups of one known size, such as a whole population, that are always spread over many tasks."""
+        large = cls._cut(rows.withColumn(GROUP_ROWS, F.lit(group_rows)), keys, order, n_groups * group_rows)
+        return cls(tuple(keys), tuple(order), None, large, n_groups, n_groups * group_rows)
 
     @staticmethod
     def _cut(large: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int) -> DataFrame:
-        """Salt each large group into as many blocks as its size calls for."""
-        block_rows = Limits.of(large.sparkSession).block_rows
-        block_rows = min(block_rows, math.ceil(n_rows / partition_count(large.sparkSession, n_rows, block_rows)))
+        """Salt each large group into blocks: several per partition, so that hashing spreads them evenly."""
+        spark = large.sparkSession
+        n_blocks = 4 * partition_count(spark, n_rows, Limits.of(spark).block_rows)
+        block_rows = math.ceil(max(n_rows, 1) / n_blocks)
         return large.withColumn(BLOCK, F.pmod(F.xxhash64(*order), F.ceil(F.col(GROUP_ROWS) / block_rows)))
 
     @property
@@ -96,6 +106,12 @@ class Groups:
     def types(self) -> dict[str, str]:
         return dict((self.large if self.small is None else self.small).dtypes)
 
+    @property
+    def large_tasks(self) -> int:
+        """How many tasks should share costly work on the large groups."""
+        spark = self.large.sparkSession
+        return partition_count(spark, self.large_rows, Limits.of(spark).block_rows)
+
     def map(self, step: Step, large_step: Step | None = None) -> Self:
         """Apply ``step`` to both parts, or ``large_step`` to the large one if it needs another way."""
         return replace(
@@ -120,17 +136,21 @@ class Groups:
 
     def aggregate(self, *by: str | Column, **aggregates: Column) -> DataFrame:
         """One row per group, or per group and value of ``by``."""
-        return self.gather(lambda part: part.groupBy(*self.keys, *by).agg(*named(aggregates)))
+        columns = named(aggregates)
+        return self.gather(lambda part: part.groupBy(*self.keys, *by).agg(*columns))
 
     def with_totals(self, *by: str, **aggregates: Column) -> Self:
         """Give every row plain aggregates of its whole group, or of the part of it that shares ``by``."""
         keys = [*self.keys, *by]
+        # The order fixes the sequence in which doubles are added, so results do not depend on arrival.
         whole = Window.partitionBy(*keys).orderBy(*self.order)
         whole = whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return self.map(
-            lambda small: small.withColumns({name: value.over(whole) for name, value in aggregates.items()}),
-            lambda large: lookup(large, large.groupBy(*keys).agg(*named(aggregates)), keys),
-        )
+
+        def in_blocks(large: DataFrame) -> DataFrame:
+            totals = large.groupBy(*keys).agg(*named(aggregates))
+            return lookup(large, totals, keys) if by else self.lookup(large, materialize(totals))
+
+        return self.map(lambda small: small.withColumns({n: a.over(whole) for n, a in aggregates.items()}), in_blocks)
 
     def with_quantiles(self, shares: Sequence[float], **columns: str) -> Self:
         """Give every row, for each ``name=column``, the array of its group's exact quantiles."""
@@ -138,17 +158,24 @@ class Groups:
         quantiles = {name: F.percentile(column, list(shares)).over(whole) for name, column in columns.items()}
 
         def in_blocks(large: DataFrame) -> DataFrame:
-            return lookup(large, exact_quantiles(large, self.keys, columns, shares, self.large_rows), self.keys, "left")
+            found = exact_quantiles(large, self.keys, columns, shares, self.large_rows)
+            return self.lookup(large, materialize(found), "left")
 
         return self.map(lambda small: small.withColumns(quantiles), in_blocks)
 
     def with_table(self, table: DataFrame, how: str = "inner") -> Self:
-        """Join a table that has one row per group. Each part reads it, so store it if it is costly."""
+        """Join a stored table that has at most one row per group."""
         keys = list(self.keys)
-        return self.map(
-            lambda small: small.join(table, keys, how),
-            lambda large: lookup(large, table.join(self.large_sizes, keys, "left_semi"), keys, how),
-        )
+
+        def in_blocks(large: DataFrame) -> DataFrame:
+            own = table if self.large_keys is None else materialize(table.join(self.large_keys, keys, "left_semi"))
+            return self.lookup(large, own, how)
+
+        return self.map(lambda small: small.join(table, keys, how), in_blocks)
+
+    def lookup(self, large: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        """Join onto rows of the large groups a table that has at most one row for each of them, and no other."""
+        return lookup(large, table, self.keys, how, self.n_large)
 
 
 def _without_adjacent_copies(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -1,44 +1,47 @@
 """K-means for every group of points at once, from a handful of points per group to billions.
 
-A small group is solved in one task. A large one takes its starting centres from a weighted sample and
-is then refined on all its points. Each refinement pass adds up, in Spark, the points that are safely
-inside a cluster and keeps apart those near a border. Iterating on that summary does the work of many
-ordinary passes, and the next pass checks the outcome against every point.
+A small group is solved in one task. A large one takes its starting centres from a sample and is then
+refined on all its points. Each refinement pass adds up, in Spark, the points that are safely inside a
+cluster and keeps apart those near a border. Iterating on that summary does the work of many ordinary
+passes, and the next pass checks the outcome against every point.
 """
 
 from __future__ import annotations
 
 import warnings
-from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wristwise.functions.numbers import flag
+from wristwise.functions.numbers import flag, named
 from wristwise.functions.vectors import POINT, distance, mean_point
-from wristwise.operators.blocks import lookup
-from wristwise.operators.groups import AnyGroups, Groups
-from wristwise.operators.tasks import SEED, Arrays, lottery, per_group
+from wristwise.operators.groups import GROUP_ROWS, AnyGroups, Groups, Step
+from wristwise.operators.lloyd import cluster_means, lloyd, spread_out_centres
+from wristwise.operators.tasks import Arrays, per_group, sample_of_large
 from wristwise.session import materialize
 
 SEEDING_POINTS = 4_096
 BORDER_POINTS = 16_384
-MAX_ITERATIONS = 300
+BORDER_SLOTS = 262_144
+MAX_PASSES = 300
+CENTRES = "centres array<array<double>>"
 
 
 @dataclass(frozen=True)
 class KMeans:
-    """How to cluster points of ``dimensions`` coordinates.
+    """How to cluster points of ``dimensions`` coordinates, taking the best of several ``starts``.
 
-    Clusters are numbered by their centre's ``rank_axis`` coordinate if one is given, then by their
-    smallest row id. A large group is done when every centre is within ``tolerance`` of its members' mean.
+    Clusters are numbered by their centre's ``rank_axis`` coordinate if one is given, then by their smallest
+    row id. Centres are the means of their members. For a large group, ``tolerance`` lets them miss by that
+    share of the gap between the two closest centres, or of 1 if that is less.
     """
 
     dimensions: int
     starts: int = 10
-    tolerance: float = 1e-9
+    tolerance: float = 0.0
     rank_axis: int | None = None
     descending: bool = False
 
@@ -46,77 +49,91 @@ class KMeans:
         """One stored row of ``centres`` per group that has at least ``n_clusters`` distinct points."""
         if isinstance(n_clusters, int) and n_clusters < 2:
             raise ValueError("K-means needs at least two clusters")
-        keys = points.keys
-
-        def distinct(part: DataFrame) -> DataFrame:
-            return part.groupBy(*keys, POINT).agg(
-                F.count("*").cast("double").alias("weight"),
-                F.min(points.row_id).alias("first_id"),
-                F.min(F.xxhash64(*points.order)).alias("ticket"),
-                F.max(F.lit(n_clusters)).alias("k"),
-            )
-
+        points = points.with_columns(k=F.lit(n_clusters))
         centres = points.gather(
-            lambda small: per_group(distinct(small), keys, self._solve, "centres array<array<double>>"),
-            lambda large: self._fit_large(materialize(distinct(large)), keys),
+            lambda small: per_group([_distinct(small, points)], points.keys, self._solve, CENTRES),
+            lambda _: self._refined(points, self._seeds(points)),
+        )
+        return centres if points.small is None else materialize(centres)
+
+    def assign(self, points: AnyGroups, centres: DataFrame, how: str = "inner") -> AnyGroups:
+        """Add the nearest centre's ``cluster_id``, the ``centre`` itself and the ``distance`` to it."""
+        nearest = _nearest()
+        return (
+            points.with_table(centres, how)
+            .with_columns(_distances=self._distances())
+            .with_columns(cluster_id=nearest, centre=F.get("centres", nearest), distance=F.array_min("_distances"))
+            .drop("_distances", "centres")
         )
-        return materialize(centres)
 
     def cluster(self, points: AnyGroups, n_clusters: Column | int) -> AnyGroups:
         """Fit and assign. Groups with too few distinct points are left out."""
-        return assign(points, self.fit(points, n_clusters))
-
-    def _fit_large(self, points: DataFrame, keys: Sequence[str]) -> DataFrame:
-        weight = F.col("weight")
-        totals = materialize(points.groupBy(*keys).agg(F.count("*").alias("n"), F.sum(weight).alias("mass")))
-        chance = F.least(F.lit(1.0), SEEDING_POINTS * F.greatest(1 / F.col("n"), weight / F.col("mass")))
-        sample = lookup(points, totals, keys).where(lottery("ticket") < chance).withColumn("weight", weight / chance)
-        state = per_group(sample, keys, self._solve, "centres array<array<double>>")
-        state = materialize(state.join(totals, list(keys)).select(*keys, "centres", "n", F.lit(False).alias("done")))
-
-        for attempt in range(MAX_ITERATIONS):
+        return self.assign(points, self.fit(points, n_clusters))
+
+    def _distances(self) -> Column:
+        return F.transform("centres", lambda centre: distance(F.col(POINT), centre))
+
+    def _seeds(self, points: Groups) -> DataFrame:
+        keys, tasks = list(points.keys), points.large_tasks
+        sample = _distinct(sample_of_large(points, SEEDING_POINTS), points)
+        seeds = materialize(per_group([sample], keys, self._solve, CENTRES, min(tasks, points.n_large)))
+        if seeds.count() == points.n_large:
+            return seeds
+        # A sample of a nearly constant group can miss its few other points, so look at its distinct ones.
+        rank = F.row_number().over(Window.partitionBy(keys).orderBy(F.desc("weight"), "ticket"))
+        unseeded = _distinct(points.lookup(points.large, seeds, "left_anti"), points)
+        common = unseeded.withColumn("_rank", rank).where(F.col("_rank") < 1_000)
+        return materialize(seeds.unionByName(per_group([common], keys, self._solve, CENTRES)))
+
+    def _refined(self, points: Groups, seeds: DataFrame) -> DataFrame:
+        state, tasks = seeds.withColumn("done", F.lit(False)), min(points.large_tasks, points.n_large)
+        summarize = self._summarizer(points)
+        for attempt in range(MAX_PASSES):
             moving = state.where(~F.col("done"))
             if moving.isEmpty():
                 break
-            summary = self._summarize(lookup(points, moving, keys), keys, attempt)
-            refined = per_group(summary, keys, self._refine, "centres array<array<double>>, n long, done boolean", moving)
+            summary = summarize(points.lookup(points.large, moving.withColumn("_attempt", F.lit(attempt))))
+            refined = per_group([summary, moving], points.keys, self._refine, f"{CENTRES}, done boolean", tasks)
             state = materialize(state.where("done").unionByName(refined))
         else:
-            warnings.warn(f"K-means was still moving after {MAX_ITERATIONS} passes", stacklevel=2)
-        return state.select(*keys, "centres")
-
-    def _summarize(self, points: DataFrame, keys: Sequence[str], attempt: int) -> DataFrame:
-        """Per cluster, one row for its interior and at most ``BORDER_POINTS`` for points near a border."""
-        best, second = F.col("_ranked")[0], F.col("_ranked")[1]
-        near_border = second - best <= (second + best) * BORDER_POINTS / F.col("n")
-        slot = F.when(near_border, F.pmod(F.xxhash64("ticket", F.lit(attempt)), F.lit(BORDER_POINTS)))
-        weight = F.col("weight")
-        mean = F.array(*(F.sum(F.col(POINT)[axis] * weight) / F.sum(weight) for axis in range(self.dimensions)))
-        return (
-            points.withColumn("_distances", _distances_to_centres())
+            warnings.warn(f"K-means was still moving after {MAX_PASSES} passes", stacklevel=2)
+        return state.drop("done")
+
+    def _summarizer(self, points: Groups) -> Step:
+        """Reduce each cluster to one row for its interior and about ``BORDER_POINTS`` rows near its borders.
+
+        Border points are hashed into slots, which bounds the summary even if all points are near a border.
+        """
+        distances, best, second = self._distances(), F.col("_ranked")[0], F.col("_ranked")[1]
+        near_border = (second - best) * F.col(GROUP_ROWS) <= (second + best) * BORDER_POINTS
+        slot = F.when(near_border, F.pmod(F.xxhash64(*points.order, "_attempt"), F.lit(BORDER_SLOTS)))
+        by = [*points.keys, _nearest().alias("cluster_id"), slot.alias("_slot")]
+        sums = {POINT: mean_point(self.dimensions), "weight": F.count("*"), "first_id": F.min(points.row_id)}
+        return lambda rows: (
+            rows.withColumn("_distances", distances)
             .withColumn("_ranked", F.sort_array("_distances"))
-            .groupBy(*keys, _nearest().alias("cluster_id"), slot.alias("_slot"))
-            .agg(mean.alias(POINT), F.sum(weight).alias("weight"), F.min("first_id").alias("first_id"))
+            .groupBy(by)
+            .agg(*named(sums))
             .drop("_slot")
         )
 
     def _solve(self, group: Arrays) -> Arrays | None:
         order = np.argsort(group["ticket"])
-        points, weights, k = group[POINT][order], group["weight"][order], int(group["k"][0])
+        points, weights, k = group[POINT][order], group["weight"][order].astype(float), int(group["k"][0])
         if len(points) < k:
             return None
         centres, labels = lloyd(points, weights, spread_out_centres(points, weights, k, self.starts))
         return {"centres": centres[None, self._numbering(centres, labels, group["first_id"][order])]}
 
     def _refine(self, summary: Arrays, state: Arrays) -> Arrays:
-        points, weights, labels, centres = summary[POINT], summary["weight"], summary["cluster_id"], state["centres"]
-        means, masses = _cluster_means(points, weights, labels[None], centres)
-        done = bool(masses.all()) and np.allclose(means, centres, rtol=1e-12, atol=self.tolerance)
-        if done:
-            centres = centres[0, self._numbering(means[0], labels, summary["first_id"])]
-        else:
-            centres, _ = lloyd(points, weights, centres)
-        return {"centres": centres[None], "n": state["n"], "done": [done]}
+        points, weights, labels = summary[POINT], summary["weight"].astype(float), summary["cluster_id"]
+        (centres,) = state["centres"]
+        (means,), masses = cluster_means(points, weights, labels[None], centres[None])
+        gap = min(1.0, *(np.linalg.norm(a - b) for a, b in combinations(centres, 2)))
+        rounding = 1e-12 * max(100.0, np.abs(centres).max())
+        if masses.all() and np.linalg.norm(means - centres, axis=1).max() <= self.tolerance * gap + rounding:
+            return {"centres": centres[None, self._numbering(means, labels, summary["first_id"])], "done": [True]}
+        return {"centres": lloyd(points, weights, centres[None])[0][None], "done": [False]}
 
     def _numbering(self, centres: np.ndarray, labels: np.ndarray, ids: np.ndarray) -> np.ndarray:
         first_ids = np.full(len(centres), ids.max())
@@ -125,16 +142,6 @@ class KMeans:
         return np.lexsort((first_ids, -rank if self.descending else rank))
 
 
-def assign(points: AnyGroups, centres: DataFrame, how: str = "inner") -> AnyGroups:
-    """Add the nearest centre's ``cluster_id``, the ``centre`` itself and the ``distance`` to it."""
-    return (
-        points.with_table(centres, how)
-        .with_columns(_distances=_distances_to_centres())
-        .with_columns(cluster_id=_nearest(), centre=F.get("centres", _nearest()), distance=F.array_min("_distances"))
-        .drop("_distances", "centres")
-    )
-
-
 def recentre(clustered: AnyGroups, dimensions: int) -> AnyGroups:
     """Set ``centre`` to the exact mean of the row's cluster and ``distance`` to the distance from it."""
     axes = {f"_axis_{axis}": F.avg(F.col(POINT)[axis]) for axis in range(dimensions)}
@@ -148,69 +155,14 @@ def flag_distant(clustered: AnyGroups, share: float = 0.95) -> AnyGroups:
     return measured.with_columns(cluster_anomaly=flag(F.col("distance") > F.col("_cut_off")[0])).drop("_cut_off")
 
 
-def cluster_table(clustered: Groups, dimensions: int) -> DataFrame:
-    """One row per cluster with its ``size`` and mean point."""
-    return clustered.aggregate("cluster_id", size=F.count("*"), centre=mean_point(dimensions))
-
-
-def _distances_to_centres() -> Column:
-    return F.transform("centres", lambda centre: distance(F.col(POINT), centre))
+def _distinct(rows: DataFrame, points: Groups) -> DataFrame:
+    """Each distinct point with its weight, and a ``ticket`` that puts the points in a reproducible order."""
+    return rows.groupBy(*points.keys, "k", POINT).agg(
+        F.count("*").alias("weight"),
+        F.min(points.row_id).alias("first_id"),
+        F.min(F.xxhash64(*points.order)).alias("ticket"),
+    )
 
 
 def _nearest() -> Column:
     return F.array_position("_distances", F.array_min("_distances")).cast("int") - 1
-
-
-def spread_out_centres(points: np.ndarray, weights: np.ndarray, k: int, starts: int) -> np.ndarray:
-    """K-means++ seeding (Arthur and Vassilvitskii, 2007) for all starts at once."""
-    random = np.random.default_rng(SEED)
-    centres = np.empty((starts, k, points.shape[1]))
-    odds, nearest = np.tile(weights, (starts, 1)), np.inf
-    for cluster in range(k):
-        cumulative = odds.cumsum(axis=1)
-        picks = (cumulative <= random.random((starts, 1)) * cumulative[:, -1:]).sum(axis=1)
-        centres[:, cluster] = points[np.minimum(picks, len(points) - 1)]
-        nearest = np.minimum(nearest, _squares(points, centres[:, cluster, None])[:, 0])
-        odds = nearest * weights
-    return centres
-
-
-def lloyd(points: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Iterate each start until no point moves; return the centres and labels of the best one.
-
-    A point that is tied between two centres changes sides, which always lowers the error. The result
-    therefore has no ties, and assigning the points again elsewhere gives the same clusters.
-    """
-    centres = starts.copy()
-    clusters = np.arange(centres.shape[1])[:, None]
-    labels = np.full((len(centres), len(points)), -1)
-    errors = np.zeros(len(centres))
-    moving = np.arange(len(centres))
-    for _ in range(MAX_ITERATIONS):
-        squares = _squares(points, centres[moving])
-        np.multiply(squares, 1 + 1e-11, out=squares, where=labels[moving, None] == clusters)
-        assigned, costs = squares.argmin(axis=1), squares.min(axis=1)
-        means, masses = _cluster_means(points, weights, assigned, centres[moving])
-        starved = ~masses.all(axis=1)
-        means[starved, masses[starved].argmin(axis=1)] = points[costs[starved].argmax(axis=1)]
-        changed = starved | (assigned != labels[moving]).any(axis=1)
-        centres[moving], labels[moving], errors[moving] = means, assigned, costs @ weights
-        moving = moving[changed]
-        if not len(moving):
-            break
-    best = np.flatnonzero(errors <= errors.min() * (1 + 1e-9))[0]
-    return centres[best], labels[best]
-
-
-def _squares(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Squared distances by start, centre and point."""
-    return sum((points[:, axis] - centres[:, :, axis, None]) ** 2 for axis in range(points.shape[1]))
-
-
-def _cluster_means(
-    points: np.ndarray, weights: np.ndarray, labels: np.ndarray, centres: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Means and masses by start and cluster. An empty cluster keeps its centre."""
-    members = (labels[:, None] == np.arange(centres.shape[1])[:, None]) * weights
-    masses = members.sum(axis=2, keepdims=True)
-    return np.divide(members @ points, masses, out=centres.copy(), where=masses > 0), masses[:, :, 0]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wristwise.functions.vectors import POINT
 from wristwise.operators.blocks import BLOCK, lookup
-from wristwise.operators.groups import GROUP_ROWS
+from wristwise.operators.groups import GROUP_ROWS, Groups
 
 SEED = 42
-SAMPLE_POINTS = 8_192
+STRIP_CELLS = 2**16
 
 Arrays = dict[str, np.ndarray]
 
@@ -28,79 +29,70 @@ def to_numpy(column: pa.Array) -> np.ndarray:
     return inner.reshape(len(column), len(inner) // max(len(column), 1), *inner.shape[1:])
 
 
-def to_arrow(values: np.ndarray | list, arrow_type: pa.DataType) -> pa.Array:
+def _to_arrow(values: np.ndarray | list, arrow_type: pa.DataType) -> pa.Array:
     nested = isinstance(values, np.ndarray) and values.ndim > 1
     return pa.array(values.tolist() if nested else values, arrow_type)
 
 
-def _arrays(group: pa.Table, columns: Sequence[str]) -> Arrays:
-    return {name: to_numpy(group[name].combine_chunks()) for name in columns}
+def _arrays(group: pa.Table, keys: Sequence[str]) -> Arrays:
+    return {name: to_numpy(group[name].combine_chunks()) for name in group.column_names if name not in keys}
 
 
-def _apply(rows: DataFrame, beside: DataFrame | None, keys: list[str], run: Callable, schema: StructType) -> DataFrame:
-    if beside is None:
-        return rows.groupBy(keys).applyInArrow(lambda group: run(group), schema)
-    # Both sides often stem from one frame; renaming gives this one columns that Spark can tell apart.
-    beside = beside.toDF(*beside.columns)
-    return rows.groupBy(keys).cogroup(beside.groupBy(keys)).applyInArrow(lambda a, b: run(a, b), schema)
+def _apply(sides: Sequence[DataFrame], keys: Sequence[str], run: Callable, schema: StructType, tasks: int) -> DataFrame:
+    """A number of ``tasks`` stops Spark from merging partitions that are small in bytes but heavy in work."""
+    # Two sides often stem from one frame; renaming gives them columns that Spark can tell apart.
+    sides = [side.toDF(*side.columns) for side in sides]
+    first, *others = ((side.repartition(tasks, *keys) if tasks else side).groupBy(*keys) for side in sides)
+    if others:
+        return first.cogroup(*others).applyInArrow(lambda group, other: run(group, other), schema)
+    return first.applyInArrow(lambda group: run(group), schema)
 
 
 def per_group(
-    rows: DataFrame,
-    keys: Sequence[str],
-    routine: Callable[..., Arrays | None],
-    fields: str,
-    beside: DataFrame | None = None,
+    sides: Sequence[DataFrame], keys: Sequence[str], routine: Callable[..., Arrays | None], fields: str, tasks: int = 0
 ) -> DataFrame:
-    """The keys plus the ``fields`` that ``routine`` returns for the columns of each group; None skips it.
+    """The keys plus the ``fields`` that ``routine`` returns for each group, or no rows if it returns None.
 
-    With ``beside``, the routine also gets that frame's rows of the group, and runs only if both have some.
+    The routine gets the group's columns from each of one or two ``sides``, if all have rows of that group.
     """
-    keys = list(keys)
-    schema = StructType(rows.select(keys).schema.toNullable().fields + StructType.fromDDL(fields).fields)
+    schema = StructType(sides[0].select(*keys).schema.toNullable().fields + StructType.fromDDL(fields).fields)
     arrow_schema = to_arrow_schema(schema)
+    results = list(arrow_schema)[len(keys) :]
 
-    def run(*sides: pa.Table) -> pa.Table:
-        inputs = [_arrays(side, [c for c in side.column_names if c not in keys]) for side in sides if len(side)]
-        result = routine(*inputs) if len(inputs) == len(sides) else None
+    def run(*groups: pa.Table) -> pa.Table:
+        result = routine(*(_arrays(group, keys) for group in groups)) if all(map(len, groups)) else None
         if result is None:
             return arrow_schema.empty_table()
-        columns = [to_arrow(result[field.name], field.type) for field in list(arrow_schema)[len(keys) :]]
-        key_columns = sides[0].select(keys).take(np.zeros(len(columns[0]), dtype=np.int64)).columns
-        return pa.table(key_columns + columns, schema=arrow_schema)
+        columns = [_to_arrow(result[field.name], field.type) for field in results]
+        return pa.table([pa.repeat(groups[0][key][0], len(columns[0])) for key in keys] + columns, schema=arrow_schema)
 
-    return _apply(rows, beside, keys, run, schema)
+    return _apply(sides, keys, run, schema, tasks)
 
 
 def label_rows(
-    rows: DataFrame,
+    sides: Sequence[DataFrame],
     keys: Sequence[str],
     row_id: str,
-    column: str,
     routine: Callable[..., Arrays],
     fields: str,
-    beside: DataFrame | None = None,
+    tasks: int = 0,
 ) -> DataFrame:
-    """Add the ``fields`` that ``routine`` returns for each group's ``column``, given in id order.
+    """Add to the rows of the first side the ``fields`` that ``routine`` returns for each group.
 
-    With ``beside``, the routine also gets the columns of that frame's rows of the group.
+    The routine gets the group's points in id order, and the group's columns from a second side if any.
     """
-    keys = list(keys)
     added = StructType.fromDDL(fields)
-    schema = StructType(rows.schema.toNullable().fields + added.fields)
-    arrow_schema, arrow_fields = to_arrow_schema(schema), to_arrow_schema(added)
+    schema = StructType(sides[0].schema.toNullable().fields + added.fields)
+    arrow_schema, results = to_arrow_schema(schema), list(to_arrow_schema(added))
+    kept = sides[0].columns
 
     def run(group: pa.Table, *others: pa.Table) -> pa.Table:
-        if not len(group):
-            return arrow_schema.empty_table()
         group = group.sort_by(row_id)
-        extras = [_arrays(other, [c for c in other.column_names if c not in keys]) for other in others]
-        result = routine(_arrays(group, [column])[column], *extras)
-        for field in arrow_fields:
-            group = group.append_column(field, to_arrow(result[field.name], field.type))
-        return group.select(arrow_schema.names).cast(arrow_schema)
+        result = routine(to_numpy(group[POINT].combine_chunks()), *(_arrays(other, keys) for other in others))
+        columns = [_to_arrow(result[field.name], field.type) for field in results]
+        return pa.table(group.select(kept).columns + columns, schema=arrow_schema)
 
-    return _apply(rows, beside, keys, run, schema)
+    return _apply(sides, keys, run, schema, tasks)
 
 
 def lottery(*ids: str) -> Column:
@@ -108,16 +100,23 @@ def lottery(*ids: str) -> Column:
     return F.pmod(F.xxhash64(F.lit(SEED), *ids), F.lit(2**52)) / 2**52
 
 
-def sample_for_every_block(large: DataFrame, keys: Sequence[str], row_id: str, *columns: str) -> DataFrame:
-    """The same uniform sample of about ``SAMPLE_POINTS`` rows of a large group, once for each of its blocks."""
-    sample = large.where(lottery(row_id) < SAMPLE_POINTS / F.col(GROUP_ROWS)).select(*keys, row_id, *columns)
-    return lookup(sample, large.select(*keys, BLOCK).distinct(), keys)
+def sample_of_large(groups: Groups, n_rows: int) -> DataFrame:
+    """A uniform sample of about ``n_rows`` rows of each large group."""
+    return groups.large.where(lottery(*groups.order) * F.col(GROUP_ROWS) < n_rows)
+
+
+def sample_for_every_block(groups: Groups, n_rows: int, *columns: str) -> DataFrame:
+    """The ids and ``columns`` of each large group's sample, repeated for every block of the group."""
+    sample = sample_of_large(groups, n_rows).select(*groups.keys, groups.row_id, *columns)
+    return lookup(sample, groups.large.select(*groups.keys, BLOCK).distinct(), groups.keys)
 
 
-def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The matrix of squared distances from the points of ``a`` to those of ``b``."""
+def squared_distances(a: np.ndarray, b: np.ndarray) -> Iterator[np.ndarray]:
+    """The squared distances from the points of ``a`` to those of ``b``, in strips of rows that fit the cache."""
     a, b = a - b[0], b - b[0]
-    squares = (-2 * a) @ b.T
-    squares += (a * a).sum(axis=1)[:, None]
-    squares += (b * b).sum(axis=1)
-    return np.maximum(squares, 0, out=squares)
+    left = np.column_stack([-2 * a, (a * a).sum(axis=1), np.ones(len(a))])
+    right = np.vstack([b.T, np.ones(len(b)), (b * b).sum(axis=1)])
+    height = max(STRIP_CELLS // len(b), 8)
+    for start in range(0, len(a), height):
+        strip = left[start : start + height] @ right
+        yield np.abs(strip, out=strip)

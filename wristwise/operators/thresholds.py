@@ -86,8 +86,8 @@ def sweep_limits(
     One pass measures the runs beyond all limits. Each run length is then a filter on their counts.
     """
     value = F.col(column)
-    limits = [("low", limit) for limit in lows] + [("high", limit) for limit in highs]
-    runs = {f"_run_{i}": value < limit if side == "low" else value > limit for i, (side, limit) in enumerate(limits)}
+    beyond = [value < limit for limit in lows] + [value > limit for limit in highs]
+    runs = {f"_run_{i}": condition for i, condition in enumerate(beyond)}
     per_series = (
         series.with_run_lengths(**runs)
         .where((value < max(lows)) | (value > min(highs)))
@@ -100,9 +100,14 @@ def sweep_limits(
         .groupBy("_limit", "_length")
         .agg(F.sum("_count").alias("n_flagged"), F.count_if(F.col("_count") > 0).alias("n_series"))
     )
-    settings = totals.sparkSession.createDataFrame(
-        [(i, j, side, limit, n) for i, (side, limit) in enumerate(limits) for j, n in enumerate(run_lengths)],
-        "_limit int, _length int, direction string, limit int, sustained_rows int",
+    settings = (
+        totals.sparkSession.range(1, numPartitions=1)
+        .select(F.posexplode(F.lit([*lows, *highs])).alias("_limit", "limit"))
+        .select("*", F.posexplode(F.lit(list(run_lengths))).alias("_length", "sustained_rows"))
+    )
+    return settings.join(totals, ["_limit", "_length"], "left").select(
+        F.when(F.col("_limit") < len(lows), "low").otherwise("high").alias("direction"),
+        "limit",
+        "sustained_rows",
+        *(or_zero(name).alias(name) for name in ("n_flagged", "n_series")),
     )
-    counts = (or_zero(name).alias(name) for name in ("n_flagged", "n_series"))
-    return settings.join(totals, ["_limit", "_length"], "left").select("direction", "limit", "sustained_rows", *counts)

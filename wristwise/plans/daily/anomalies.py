@@ -18,10 +18,10 @@ from wristwise.sources.tables import read_table
 SEVERITIES = ("high", "medium", "low")
 
 
-def scored_days(spark: SparkSession, source: str, contamination: float = CONTAMINATION) -> DataFrame:
+def flag_odd_days(days: DataFrame, contamination: float = CONTAMINATION) -> DataFrame:
     """Every daily row with its ``anomaly_score`` and ``ml_anomaly`` flag from the wearer's own forest."""
-    days = model_groups(read_table(spark, source, "daily_metrics"), WEARER, "record_id")
-    return flag_by_own_forest(standardize(days, DAILY_METRICS).drop("means"), contamination).rows.drop(POINT)
+    points = standardize(model_groups(days, WEARER, "record_id"), DAILY_METRICS).drop("means")
+    return flag_by_own_forest(points, contamination).rows.drop(POINT)
 
 
 def daily_anomaly_analysis(
@@ -34,14 +34,15 @@ def daily_anomaly_analysis(
     out = Output(spark, output, "daily_anomaly_analysis")
     flagged = F.col("ml_anomaly")
     explanation = {"severity": F.when(flagged, issue_severity()), "issues": F.when(flagged, issue_text())}
-    days = out.write("scored_days", scored_days(spark, source, contamination).withColumns(explanation))
+    days = flag_odd_days(read_table(spark, source, "daily_metrics"), contamination)
+    days = out.write("scored_days", days.withColumns(explanation))
     out.write_all({"flagged_days": days.where(flagged).drop("ml_anomaly"), "severity_counts": _severity_counts(days)})
     return days.select("record_id", "wearer_id", "record_date", "anomaly_score", "ml_anomaly", *explanation)
 
 
 def anomaly_severity_counts(spark: SparkSession, source: str) -> DataFrame:
     """Each wearer's days per severity, among all days and among those that the forest flags."""
-    return _severity_counts(scored_days(spark, source))
+    return _severity_counts(flag_odd_days(read_table(spark, source, "daily_metrics")))
 
 
 def _severity_counts(days: DataFrame) -> DataFrame:

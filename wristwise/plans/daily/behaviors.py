@@ -11,11 +11,11 @@ from wristwise.operators.cluster_quality import quality_scores
 from wristwise.operators.dbscan import DBSCAN
 from wristwise.operators.groups import Groups
 from wristwise.operators.kmeans import KMeans, flag_distant
-from wristwise.operators.scaling import Scaler, population_scaling, standardize
+from wristwise.operators.scaling import population_scaling, standardize
 from wristwise.plans.daily.scores import AVERAGES
 from wristwise.plans.inputs import WEARER, model_groups, population_points
 from wristwise.plans.modelling.clusters import cluster_population
-from wristwise.session import materialize, spread
+from wristwise.session import materialize
 from wristwise.sources.store import Output
 from wristwise.sources.tables import read_table
 
@@ -28,6 +28,9 @@ WARN_SHARE, PRAISE_SHARE = 0.4, 0.5
 # Comparing cluster counts needs centres only this close to their means, in standard deviations.
 SWEEP_TOLERANCE = 0.02
 
+# K-means silhouettes spread by about 0.2, so this many probes leave a standard error near 0.004.
+SWEEP_PROBES = 3_000
+
 
 def _own_behaviors(spark: SparkSession, source: str) -> Groups:
     days = model_groups(read_table(spark, source, "daily_metrics"), WEARER, "record_id")
@@ -92,16 +95,15 @@ def cluster_count_sweep(spark: SparkSession, source: str, max_clusters: int = 10
     Each cluster count is a group of its own, so all of them are fitted and scored in the same passes.
     """
     days = read_table(spark, source, "daily_metrics")
-    point = Scaler.from_table(population_scaling(days, DAILY_METRICS)).point()
-    points = materialize(spread(days).select("record_id", point.alias(POINT)))
-    n_distinct = points.select(POINT).distinct().limit(max_clusters + 1).count()
-    counts = F.lit(list(range(2, n_distinct))).cast("array<int>")
-    trials = Groups.of(points.withColumn("n_clusters", F.explode(counts)), ["n_clusters"], ["record_id"], limit=0)
+    points = population_points(days, population_scaling(days, DAILY_METRICS), ["record_id"])
+    counts = list(range(2, points.rows.select(POINT).distinct().limit(max_clusters + 1).count()))
+    repeated = points.rows.select("record_id", POINT, F.explode(F.lit(counts).cast("array<int>")).alias("n_clusters"))
+    trials = Groups.all_large(repeated, ["n_clusters"], ["record_id"], len(counts), points.large_rows)
 
     kmeans = KMeans(DIMENSIONS, starts=3, tolerance=SWEEP_TOLERANCE, rank_axis=STEPS_AXIS, descending=True)
     clustered = kmeans.cluster(trials, F.col("n_clusters")).map(materialize)
     clusters = clustered.aggregate("cluster_id", "centre", n_days=F.count("*"), inertia=F.sum(F.col("distance") ** 2))
-    return clusters.join(quality_scores(clustered, DIMENSIONS), "n_clusters").select(
+    return clusters.join(quality_scores(clustered, DIMENSIONS, SWEEP_PROBES), "n_clusters").select(
         "n_clusters",
         "cluster_id",
         F.col("n_points").alias("total_days"),

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from wristwise.functions.health import DAILY_METRICS, goal_met, risk_level, risk_note, status_badges
 from wristwise.functions.numbers import named, percent
-from wristwise.plans.daily.anomalies import scored_days
+from wristwise.plans.daily.anomalies import flag_odd_days
 from wristwise.plans.daily.history import half_period_trend
 from wristwise.plans.daily.scores import AVERAGES, score_wearers
+from wristwise.plans.ingest.uploads import only_latest
+from wristwise.plans.inputs import WEARER
 from wristwise.session import materialize
 from wristwise.sources.store import Output
-from wristwise.sources.tables import require_columns
+from wristwise.sources.tables import read_table, require_columns
+from wristwise.sources.uploads import daily_records, is_accepted, screen_daily_files
 
 
 def daily_dashboard(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -21,15 +24,26 @@ def daily_dashboard(spark: SparkSession, source: str, output: str | None = None)
     Writes ``dashboard``; a refresh replaces it.
     """
     require_columns(spark, source, "daily_metrics")
+    dashboard = _dashboard(read_table(spark, source, "daily_metrics"))
+    return Output(spark, output, "daily_dashboard").write("dashboard", dashboard)
+
+
+def uploaded_days_dashboard(spark: SparkSession, source: str) -> DataFrame:
+    """The dashboard that each wearer sees after uploading: built from their latest accepted daily file."""
+    accepted = materialize(screen_daily_files(read_table(spark, source, "daily_uploads"))).where(is_accepted())
+    days = daily_records(only_latest(accepted, WEARER)).withColumnRenamed("record_no", "record_id")
+    return _dashboard(materialize(days))
+
+
+def _dashboard(days: DataFrame) -> DataFrame:
     scores = score_wearers(
-        scored_days(spark, source),
+        flag_odd_days(days),
         goal_rate=percent(F.count_if(goal_met()), F.count("*")),
         ml_anomaly_count=F.count_if("ml_anomaly"),
     )
-    dashboard = scores.select(
+    return scores.select(
         "wearer_id", "n_days", *AVERAGES, "health_score", "goal_rate", *named(status_badges()), "ml_anomaly_count"
     )
-    return Output(spark, output, "daily_dashboard").write("dashboard", dashboard)
 
 
 def health_report_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -39,7 +53,7 @@ def health_report_export(spark: SparkSession, source: str, output: str | None =
     """
     require_columns(spark, source, "daily_metrics")
     out = Output(spark, output, "health_report_export")
-    days = materialize(scored_days(spark, source))
+    days = materialize(flag_odd_days(read_table(spark, source, "daily_metrics")))
     exports = {
         "days_csv": days.drop("anomaly_score"),
         "anomalous_days_csv": days.where("ml_anomaly").select("wearer_id", "record_date", *DAILY_METRICS),

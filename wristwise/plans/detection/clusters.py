@@ -1,4 +1,4 @@
-"""Queries that call a heart rate window anomalous if few others are like it."""
+"""Queries that call a window of readings anomalous if few others are like it."""
 
 from __future__ import annotations
 
@@ -9,10 +9,11 @@ from wristwise.functions.vectors import POINT
 from wristwise.operators.cluster_quality import RARE_SHARE, cluster_shares, flag_rare_clusters
 from wristwise.operators.features import SHAPE_FEATURES, SHAPE_WINDOW, window_features
 from wristwise.operators.groups import Groups
-from wristwise.plans.inputs import WEARER, heart_rate_series
+from wristwise.plans.inputs import WEARER, wearer_series
 from wristwise.plans.modelling.clusters import check_cluster_method, cluster_windows, dbscan_window_clusters, window_points
 from wristwise.session import materialize
 from wristwise.sources.store import Output
+from wristwise.sources.tables import VALUE_COLUMNS
 
 
 def cluster_detection(
@@ -22,15 +23,16 @@ def cluster_detection(
     method: str = "kmeans",
     n_clusters: int = 3,
     rare_share: float = RARE_SHARE,
+    data_type: str = "heart_rate",
 ) -> DataFrame:
-    """Group each wearer's heart rate windows by shape, and flag those in clusters below ``rare_share``.
+    """Group each wearer's windows of one data type by shape, and flag those in clusters below ``rare_share``.
 
     Writes the ``windows`` with their features, cluster and reason, and a ``report`` per wearer.
     """
     check_cluster_method(method)
     out = Output(spark, output, "cluster_detection")
-    series = heart_rate_series(spark, source, values_only=True)
-    features = window_features(series, "heart_rate", SHAPE_WINDOW, SHAPE_FEATURES, start_ts=F.min("ts"))
+    series = wearer_series(spark, source, data_type, values_only=True)
+    features = window_features(series, VALUE_COLUMNS[data_type], SHAPE_WINDOW, SHAPE_FEATURES, start_ts=F.min("ts"))
     points = window_points(materialize(features).fillna(0.0, list(SHAPE_FEATURES)), WEARER, SHAPE_FEATURES)
     labelled = materialize(cluster_windows(points, SHAPE_FEATURES, method, n_clusters).drop(POINT))
     windows = out.write("windows", flag_rare_clusters(Groups.of(labelled, WEARER, ["window_id"]), rare_share).rows)

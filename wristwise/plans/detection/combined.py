@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wristwise.functions.numbers import flag, named, percent
 from wristwise.functions.vectors import POINT, sum_over
 from wristwise.operators.cleaning import flag_outliers
-from wristwise.operators.kmeans import KMeans, assign, flag_distant
+from wristwise.operators.kmeans import KMeans, flag_distant
 from wristwise.operators.residuals import flag_jumps
 from wristwise.operators.series import Series
 from wristwise.operators.thresholds import HEART_RATE_RULE, flag_breaches
@@ -30,7 +30,7 @@ def combined_anomaly_export(spark: SparkSession, source: str, output: str | None
     value, data_type = F.col("value"), F.col("data_type")
     unusual = F.coalesce(*(F.when(data_type == kind, ~value.between(*ends)) for kind, ends in USUAL_RANGES.items()))
     by_range, by_jump, by_level = map(F.col, METHOD_FLAGS)
-    judged = _with_levels(flag_jumps(feed_series(spark, source), "value")).rows
+    judged = flag_jumps(_with_levels(feed_series(spark, source)), "value").rows
     readings = out.write(
         "readings",
         judged.withColumn("threshold_anomaly", flag(unusual)).select(
@@ -59,8 +59,9 @@ def _with_levels(series: Series) -> Series:
     """
     value = F.col("value")
     points = series.with_columns(**{POINT: F.array(value)})
-    levels = KMeans(dimensions=1).fit(points.where(value.isNotNull()), 3)
-    placed = assign(points, levels, "left").with_columns(cluster_centre=F.coalesce(F.col("centre")[0], value))
+    kmeans = KMeans(dimensions=1)
+    levels = kmeans.fit(points.where(value.isNotNull()), 3)
+    placed = kmeans.assign(points, levels, "left").with_columns(cluster_centre=F.coalesce(F.col("centre")[0], value))
     return flag_distant(placed.with_columns(distance=F.abs(value - F.col("cluster_centre"))))
 
 

@@ -10,11 +10,9 @@ from wristwise.operators.changepoints import apply_trends, fit_trends
 from wristwise.operators.residuals import DEVIATIONS, flag_by_zscore, flag_jumps, flag_outside_band
 from wristwise.operators.series import Series
 from wristwise.operators.trend import band_around, fit_errors, fit_line, forecast
-from wristwise.plans.inputs import heart_rate_series
+from wristwise.plans.inputs import READING, heart_rate_series, wearer_series
 from wristwise.sources.store import Output
-from wristwise.sources.tables import read_table
-
-READING = ("reading_id", "wearer_id", "ts")
+from wristwise.sources.tables import FEED_TABLES, VALUE_COLUMNS, read_table
 
 
 def residual_detection(
@@ -23,27 +21,28 @@ def residual_detection(
     output: str | None = None,
     deviations: float = DEVIATIONS,
     horizon_minutes: int = 50,
+    data_type: str = "heart_rate",
 ) -> DataFrame:
-    """Fit each wearer's heart rate trend with changepoints, and flag the readings that stray from it.
+    """Fit each wearer's trend of one data type with changepoints, and flag the readings that stray from it.
 
     A reading strays if it is outside the 95% band or more than ``deviations`` residual deviations off.
     Writes ``trends``, ``forecast``, all ``readings`` with their flags, a ``report`` per wearer, and the
     wearers without two usable times as ``unfitted``.
     """
     out = Output(spark, output, "residual_detection")
-    series = heart_rate_series(spark, source, values_only=True)
-    trends = out.write("trends", fit_trends(series, "heart_rate"))
-    fitted = apply_trends(series, trends, "heart_rate")
+    series, column = wearer_series(spark, source, data_type, values_only=True), VALUE_COLUMNS[data_type]
+    trends = out.write("trends", fit_trends(series, column))
+    fitted = apply_trends(series, trends, column)
     judged = flag_outside_band(fitted, deviations).rows.select(
         *READING,
-        "heart_rate",
+        column,
         *band_around(F.col("predicted"), F.col("band_width")),
         "residual",
         "threshold",
         "residual_anomaly",
         "severity",
     )
-    wearers = read_table(spark, source, "heart_rate_readings").select("wearer_id").distinct()
+    wearers = read_table(spark, source, FEED_TABLES[data_type]).select("wearer_id").distinct()
     readings = out.write_all(
         {
             "readings": judged.withColumnRenamed("yhat", "predicted"),

@@ -75,6 +75,11 @@ def latest_uploads(accepted: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def only_latest(accepted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The last of the stored ``accepted`` files for each key."""
+    return accepted.join(latest_uploads(accepted, keys), "upload_id", "left_semi")
+
+
 def load_latest_files(
     out: Output, screened: DataFrame, read_records: Callable[[DataFrame], DataFrame], records: Table
 ) -> DataFrame:
@@ -84,7 +89,7 @@ def load_latest_files(
     step can be repeated, so a load that stopped half-way is simply applied again.
     """
     keys = records.key
-    screened = materialize(screened)
+    screened = materialize(screened.dropDuplicates(["upload_id"]))
     accepted = screened.where(is_accepted())
     ledger = out.table("accepted_uploads", key=["upload_id"])
     out.table("quarantine", key=["upload_id"]).append_new(rejected_files(screened))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +13,11 @@ from wristwise.operators.groups import Groups
 from wristwise.operators.scaling import Scaler
 from wristwise.operators.series import Series
 from wristwise.session import Limits, materialize, spread
-from wristwise.sources.tables import DATA_TYPES, read_feeds, read_table
+from wristwise.sources.tables import DATA_TYPES, FEED_TABLES, VALUE_COLUMNS, read_feeds, read_table
 
 WEARER = ("wearer_id",)
 SERIES = ("wearer_id", "data_type")
+READING = ("reading_id", "wearer_id", "ts")
 READING_ORDER = ("ts", "reading_id")
 POPULATION = "population"
 
@@ -32,9 +34,17 @@ def feed_series(spark: SparkSession, source: str, *, values_only: bool = False)
     return timed_series(readings.dropna(subset="value") if values_only else readings, SERIES)
 
 
-def heart_rate_series(spark: SparkSession, source: str, *, values_only: bool = False, size: Column | None = None) -> Series:
-    readings = read_table(spark, source, "heart_rate_readings")
-    return timed_series(readings.dropna(subset="heart_rate") if values_only else readings, size=size)
+def wearer_series(
+    spark: SparkSession, source: str, data_type: str, *, values_only: bool = False, size: Column | None = None
+) -> Series:
+    """One series per wearer from the feed of a data type, with the feed's own columns."""
+    if data_type not in DATA_TYPES:
+        raise ValueError(f"Unsupported data type {data_type!r}; choose from {', '.join(DATA_TYPES)}")
+    readings = read_table(spark, source, FEED_TABLES[data_type])
+    return timed_series(readings.dropna(subset=VALUE_COLUMNS[data_type]) if values_only else readings, size=size)
+
+
+heart_rate_series = partial(wearer_series, data_type="heart_rate")
 
 
 def feed_values(spark: SparkSession, source: str, data_types: Sequence[str] = DATA_TYPES) -> Groups:
@@ -55,5 +65,5 @@ def model_groups(rows: DataFrame, keys: Sequence[str], row_id: str) -> Groups:
 
 def population_points(rows: DataFrame, scaling: DataFrame, ids: Sequence[str]) -> Groups:
     """All rows as one group of scaled points, which is always spread over many tasks."""
-    points = spread(rows).withColumns({POINT: Scaler.from_table(scaling).point(), POPULATION: F.lit(0)})
-    return Groups.of(materialize(points), [POPULATION], ids, limit=0)
+    points = materialize(spread(rows).withColumns({POINT: Scaler.from_table(scaling).point(), POPULATION: F.lit(0)}))
+    return Groups.all_large(points, [POPULATION], ids, n_groups=1, group_rows=points.count())

@@ -12,7 +12,7 @@ from wristwise.operators.cluster_quality import quality_scores
 from wristwise.operators.dbscan import DBSCAN
 from wristwise.operators.features import BASIC_FEATURES, BASIC_WINDOW, window_features
 from wristwise.operators.groups import Groups
-from wristwise.operators.kmeans import KMeans, cluster_table, recentre
+from wristwise.operators.kmeans import KMeans, recentre
 from wristwise.operators.pca import project
 from wristwise.operators.scaling import population_scaling, standardize
 from wristwise.plans.inputs import POPULATION, WEARER, heart_rate_series, model_groups, population_points
@@ -23,7 +23,7 @@ CLUSTER_METHODS = ("kmeans", "dbscan")
 WINDOW = ("wearer_id", "window_id")
 
 # Centres shared by everyone may stop this close to their means, in standard deviations.
-POPULATION_TOLERANCE = 1e-3
+POPULATION_TOLERANCE = 2e-3
 
 
 def check_cluster_method(method: str) -> None:
@@ -52,9 +52,9 @@ def cluster_population(
     points = population_points(rows, out.write("scaling", population_scaling(rows, features)), ids)
     dimensions = len(features)
     kmeans = KMeans(dimensions, tolerance=POPULATION_TOLERANCE, rank_axis=features.index(rank_by), descending=descending)
-    clustered = kmeans.cluster(points, 3)
-    out.write("clusters", cluster_table(clustered, dimensions).drop(POPULATION))
-    return recentre(clustered, dimensions)
+    clustered = recentre(kmeans.cluster(points, 3), dimensions)
+    out.write("clusters", clustered.aggregate("cluster_id", "centre", size=F.count("*")).drop(POPULATION))
+    return clustered
 
 
 def _heart_rate_windows(spark: SparkSession, source: str) -> DataFrame:

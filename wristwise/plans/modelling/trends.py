@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wristwise.functions.numbers import exceeds, percent
+from wristwise.functions.times import add_seconds
 from wristwise.operators.changepoints import MIN_CHANGE, apply_trends, fit_trends, slope_changes, widening_forecast
 from wristwise.operators.trend import HORIZON_MINUTES, fit_errors, fit_line, forecast
 from wristwise.plans.inputs import SERIES, feed_series, heart_rate_series
@@ -40,8 +42,8 @@ def changepoint_trend_forecast(
 def trend_changepoints(spark: SparkSession, source: str, min_change: float = MIN_CHANGE) -> DataFrame:
     """The moments at which each series' fitted trend really changes slope, with slopes per hour.
 
-    ``relative_change`` is what the change would add over the length of the history, as a share of the
-    series' largest value. Changes below ``min_change`` by that measure are left out as immaterial.
+    ``evidence`` is the change in standard errors and must reach 3. ``relative_change`` is what it would add
+    over the length of the history, as a share of the series' largest value, and must reach ``min_change``.
     """
     trends = materialize(fit_trends(feed_series(spark, source, values_only=True), "value"))
     return slope_changes(trends, SERIES, min_change)
@@ -54,3 +56,20 @@ def forecast_trend_uncertainty(spark: SparkSession, source: str, horizon_minutes
     """
     trends = materialize(fit_trends(feed_series(spark, source, values_only=True), "value"))
     return widening_forecast(trends, SERIES, horizon_minutes)
+
+
+def forecast_backtest(spark: SparkSession, source: str, horizon_minutes: int = HORIZON_MINUTES) -> DataFrame:
+    """How well each series' trend forecasts: fit it without the last minutes, then compare with those.
+
+    ``coverage_pct`` is the share of the held-out readings inside the 95% band. Series that are too short
+    to leave anything to fit are left out.
+    """
+    series = feed_series(spark, source, values_only=True).with_totals(end_ts=F.max("ts"))
+    held_out = F.col("ts") > add_seconds(F.col("end_ts"), -60 * horizon_minutes)
+    trends = materialize(fit_trends(series.where(~held_out), "value"))
+    return apply_trends(series.where(held_out), trends, "value").aggregate(
+        n_fitted=F.first("n_readings"),
+        n_held_out=F.count("*"),
+        **fit_errors(),
+        coverage_pct=percent(F.count_if(~exceeds(F.abs("residual"), F.col("band_width"))), F.count("*")),
+    )

@@ -25,7 +25,7 @@ from wristwise.operators.resampling import (
     sum_of,
 )
 from wristwise.operators.series import Series
-from wristwise.plans.inputs import feed_series, heart_rate_series, timed_series
+from wristwise.plans.inputs import feed_series, heart_rate_series, timed_series, wearer_series
 from wristwise.sources.tables import read_feeds, read_mixed, read_table
 
 DEFAULT_SETTINGS = {"target_frequency": "1min", "fill_method": "interpolate"}
@@ -52,7 +52,7 @@ def align_heart_rate(spark: SparkSession, source: str) -> DataFrame:
 def resample_steps(spark: SparkSession, source: str, frequency: str = "15min") -> DataFrame:
     """Step readings added up on a complete grid; negative counts and empty bins give 0."""
     step = step_of(frequency)
-    series = timed_series(read_table(spark, source, "step_readings"), size=grid_size(step))
+    series = wearer_series(spark, source, "steps", size=grid_size(step))
     return resample(series, step, {"n_readings": count_of("*"), "step_count": sum_of(clip_negative(F.col("step_count")))})
 
 
@@ -64,7 +64,7 @@ def resample_sleep_stages(spark: SparkSession, source: str, frequency: str = "1h
         "sleep_stage": most_frequent("sleep_stage"),
         "n_stages": count_of("sleep_stage"),
     }
-    series = timed_series(read_table(spark, source, "sleep_readings"), size=grid_size(step))
+    series = wearer_series(spark, source, "sleep", size=grid_size(step))
     borrowed = (F.col("n_stages") == 0) & F.col("sleep_stage").isNotNull()
     return resample(series, step, rules, "interpolate").withColumn("stage_filled", borrowed).drop("n_stages")
 

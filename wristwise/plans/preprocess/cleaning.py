@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from wristwise.functions.numbers import flag
 from wristwise.operators.cleaning import clean, null_cells, validate, validation_counts
-from wristwise.plans.inputs import WEARER, heart_rate_series, timed_series
+from wristwise.plans.inputs import READING, WEARER, heart_rate_series, timed_series, wearer_series
 from wristwise.session import materialize
 from wristwise.sources.store import Output
-from wristwise.sources.tables import MIXED_VALUES, distinct_readings, read_mixed, read_table, stack
+from wristwise.sources.tables import MIXED_VALUES, distinct_readings, read_mixed, stack
 
-READING = ("reading_id", "wearer_id", "ts")
 MIXED_FLAGS = ("heart_rate_outlier", "step_count_outlier", "duration_minutes_outlier", "skin_temp_outlier")
 
 
@@ -35,7 +34,7 @@ def clean_heart_rate(spark: SparkSession, source: str) -> DataFrame:
 def clean_steps(spark: SparkSession, source: str) -> DataFrame:
     """Step counts with negatives clipped, gaps filled like heart rates, and outliers flagged."""
     steps = F.col("step_count")
-    series = timed_series(read_table(spark, source, "step_readings"))
+    series = wearer_series(spark, source, "steps")
     cleaned = clean(series.with_columns(was_clipped=flag(steps < 0), was_filled=steps.isNull()), ["step_count"]).rows
     return cleaned.select(*READING, steps, "was_clipped", "was_filled", F.col("step_count_outlier").alias("is_outlier"))
 
@@ -43,7 +42,7 @@ def clean_steps(spark: SparkSession, source: str) -> DataFrame:
 def clean_sleep(spark: SparkSession, source: str) -> DataFrame:
     """Sleep segments with durations clipped and median-filled, stages carried forward, and outliers flagged."""
     columns = ["sleep_stage", "duration_minutes"]
-    cleaned = clean(timed_series(read_table(spark, source, "sleep_readings")), columns).rows
+    cleaned = clean(wearer_series(spark, source, "sleep"), columns).rows
     return cleaned.select(*READING, *columns, F.col("duration_minutes_outlier").alias("is_outlier"))
 
 

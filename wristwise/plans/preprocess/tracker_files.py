@@ -18,7 +18,7 @@ from wristwise.operators.resampling import (
     step_of,
 )
 from wristwise.operators.series import POSITION, Series
-from wristwise.plans.ingest.uploads import latest_uploads
+from wristwise.plans.ingest.uploads import only_latest
 from wristwise.plans.inputs import SERIES
 from wristwise.plans.profile.quality import completeness, missing_cells
 from wristwise.session import materialize
@@ -70,7 +70,7 @@ def preprocess_tracker_uploads(
 
 def _latest_records(accepted: DataFrame) -> DataFrame:
     """The records of the latest files, with the value also under its standard name, which selects its rules."""
-    records = tracker_records(accepted.join(latest_uploads(accepted, SERIES), "upload_id", "left_semi"))
+    records = tracker_records(only_latest(accepted, SERIES))
     value, data_type = F.col("metric_value"), F.col("data_type")
     return records.withColumns({column: F.when(data_type == kind, value) for kind, column in VALUE_COLUMNS.items()})
 

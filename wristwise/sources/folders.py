@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 class Folder:
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._as_path(path)
         self._file_system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())

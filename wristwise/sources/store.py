@@ -33,6 +33,7 @@ FORMAT_OPTIONS = {
     "csv": {
         "header": True,
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "quoteAll": True,
         "multiLine": True,
         "lineSep": "\n",

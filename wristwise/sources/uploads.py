@@ -54,7 +54,7 @@ def _parse_json(text: str, layout: str) -> Parsed:
 
 def _parse(content: str | None, layout: str | None) -> Parsed | None:
     """The header and the records of a file; None if it cannot be read."""
-    text = (content or "").removeprefix("﻿")
+    text = (content or "").removeprefix("\N{BYTE ORDER MARK}")
     if layout is None or not text.strip():
         return None
     try:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wristwise.functions.numbers import flag
 from wristwise.functions.times import FREQUENCIES
 from wristwise.operators.series import Series
 from wristwise.operators.thresholds import HEART_RATE_RULE, flag_breaches
@@ -61,7 +62,7 @@ def merge_alerts(out: Output, batch: DataFrame) -> None:
     log, batch = log_readings(out, batch)
     daily_counts = out.table("daily_counts", key=WEARER_DAY)
     daily_counts.upsert(log.matching(batch, WEARER_DAY).groupBy(*WEARER_DAY).count())
-    days = materialize(_days_in_reach(daily_counts.matching(batch, WEARER), batch, HEART_RATE_RULE.sustained_rows - 1))
+    days = materialize(days_in_reach(daily_counts.matching(batch, WEARER), batch, HEART_RATE_RULE.sustained_rows - 1))
     affected = days.where("is_affected")
 
     series = Series.of(materialize(log.matching(days, WEARER_DAY)), WEARER, READING_ORDER)
@@ -73,7 +74,7 @@ def merge_alerts(out: Output, batch: DataFrame) -> None:
     alerts.upsert(raised, clear=withdrawn)
 
 
-def _days_in_reach(daily_counts: DataFrame, batch: DataFrame, reach: int) -> DataFrame:
+def days_in_reach(daily_counts: DataFrame, batch: DataFrame, reach: int) -> DataFrame:
     """The days to read, with ``is_affected`` on those whose alerts may change.
 
     A new reading affects the ``reach`` readings after it, and judging a day needs as many before it,
@@ -86,7 +87,7 @@ def _days_in_reach(daily_counts: DataFrame, batch: DataFrame, reach: int) -> Dat
     return (
         daily_counts.join(touched, list(WEARER_DAY), "left")
         .withColumn("end", F.sum("count").over(in_order))
-        .withColumn("is_affected", start < F.max(F.when(F.col("is_touched"), end)).over(in_order) + reach)
+        .withColumn("is_affected", flag(start < F.max(F.when(F.col("is_touched"), end)).over(in_order) + reach))
         .withColumn("is_needed", end > F.min(F.when(F.col("is_affected"), start)).over(backwards) - reach)
         .where("is_needed")
         .select(*WEARER_DAY, "is_affected")
