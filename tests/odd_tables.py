@@ -76,7 +76,9 @@ def _write_days(folder: Path, rng: random.Random) -> None:
     def dated() -> date | None:
         return None if rng.random() < 0.05 else date(2026, 2, 1) + timedelta(days=rng.randrange(50))
 
-    edges = [(100.0, 3000.0, 5.0), (102.0, 10000.0, 10.0), (110.0, 2999.5, 4.25), (45.0, 8000.0, 10.75), (42.0, 5000.0, 7.0)]
+    edges = [
+        (100.0, 3000.0, 5.0), (102.0, 10000.0, 10.0), (110.0, 2999.5, 4.25), (45.0, 8000.0, 10.75), (42.0, 5000.0, 7.0)
+    ]
     days = {
         1: [day() for _ in range(300)],
         2: [day() for _ in range(41)],
@@ -90,7 +92,9 @@ def _write_days(folder: Path, rng: random.Random) -> None:
     ids = count(1)
     records = [(next(ids), wearer, dated(), *values) for wearer, rows in days.items() for values in rows]
     add_file(folder, "daily_metrics", rng.sample(records, len(records)))
-    revisions = [(i, rng.choice([1, 1, 2, 3, 99]), dated(), *day(), minute(20000 * rng.randrange(4))) for i in range(120)]
+    revisions = [
+        (i, rng.choice([1, 1, 2, 3, 99]), dated(), *day(), minute(20000 * rng.randrange(4))) for i in range(120)
+    ]
     add_file(folder, "daily_revisions", _delivered(revisions, rng))
 
 

@@ -102,4 +102,5 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert got.is_null().equals(wanted.is_null()), field.name
             np.testing.assert_allclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-7, atol=1e-9, err_msg=field.name)
         elif not got.equals(wanted):
-            assert [pair for pair in zip(got.to_pylist(), wanted.to_pylist()) if pair[0] != pair[1]][:5] == [], field.name
+            differences = [(a, b) for a, b in zip(got.to_pylist(), wanted.to_pylist()) if a != b]
+            assert differences[:5] == [], field.name

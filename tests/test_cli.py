@@ -32,7 +32,9 @@ def test_loose_files_can_be_packed_and_loaded(spark, tmp_path):
     main(["pack_uploads", str(folder.parent), str(tmp_path / "tracker_uploads.parquet")])
     main(["ingest_tracker_uploads", str(tmp_path), "--output", str(tmp_path)])
     assert stored(spark, tmp_path, "readings")[["wearer_id", "metric_value"]].values.tolist() == [[5000000001, 70]]
-    assert stored(spark, tmp_path, "quarantine")[["file_name", "verdict"]].values.tolist() == [["steps.csv", "unreadable"]]
+    assert stored(
+        spark, tmp_path, "quarantine"
+    )[["file_name", "verdict"]].values.tolist() == [["steps.csv", "unreadable"]]
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -33,7 +33,9 @@ def test_kmeans_settles_and_skips_groups_without_enough_distinct_points(spark, m
     monkeypatch.setattr(kmeans, "SEEDING_POINTS", 40)
     monkeypatch.setattr(kmeans, "BORDER_POINTS", 400)
     nearly_constant = np.vstack([np.zeros((900, 2)), [[1, 0], [0, 2]]])
-    clouds = [blobs([(9, 0), (0, 0), (4, 8)], 100, 0.5), blobs([(0, 0)], 1500, 1), nearly_constant, nearly_constant[:-1]]
+    clouds = [
+        blobs([(9, 0), (0, 0), (4, 8)], 100, 0.5), blobs([(0, 0)], 1500, 1), nearly_constant, nearly_constant[:-1]
+    ]
     result = to_pandas(KMeans(2, rank_axis=0).cluster(groups_of(spark, clouds, limit), 3).rows, "key", "id")
 
     assert set(result.key) == {0, 1, 2}
@@ -48,7 +50,9 @@ def test_kmeans_settles_and_skips_groups_without_enough_distinct_points(spark, m
 def test_kmeans_ignores_row_order_and_other_groups(spark):
     points = groups_of(spark, [blobs([(0, 0)], 80, 1), blobs([(0, 0)], 50, 1, seed=1)], ONE_TASK)
     alone = Groups.of(points.rows.where("key = 0").orderBy("point").repartition(5), ["key"], ["id"])
-    labels = [KMeans(2).cluster(groups, 4).rows.where("key = 0").select("id", "cluster_id") for groups in (points, alone)]
+    labels = [
+        KMeans(2).cluster(groups, 4).rows.where("key = 0").select("id", "cluster_id") for groups in (points, alone)
+    ]
     assert_same_rows(*labels)
 
 
@@ -62,19 +66,21 @@ def dbscan_clouds():
     random = np.random.default_rng(3)
     chain = np.column_stack([np.arange(300) * 0.2, np.zeros(300), np.zeros(300)])
     slab = random.uniform(0, [0.28, 0.28, 0.28], (150, 3))
-    stacked = np.repeat([[0.0, 0, 0], [0.5, 0, 0], [1.0, 0, 0], [1.5, 0, 0], [2.0, 0, 0], [9, 9, 9]], [4, 1, 1, 1, 4, 4], axis=0)
+    stacked = np.repeat(
+        [[0.0, 0, 0], [0.5, 0, 0], [1.0, 0, 0], [1.5, 0, 0], [2.0, 0, 0], [9, 9, 9]], [4, 1, 1, 1, 4, 4], axis=0
+    )
     return [
         np.vstack([blobs([(0, 0, 0), (2.5, 0, 0)], 350, 0.45), random.uniform(-3, 5, (150, 3))]),
         random.permutation(chain),
         np.vstack([slab, slab + [0.76, 0, 0], slab + [1.6, 0, 0]]),
         stacked,
-        np.zeros((1, 3)),
+        np.array([[-0.1, 0.7, 0.7], [0.1, 0.1, 0.1], [0.1, 1.4, 1.4]]),
     ]
 
 
 @either_way
 def test_dbscan_is_exact(spark, limit):
-    """Covers noise, a long chain, crowded cells that barely touch, and a border point between two clusters."""
+    """Covers noise, a long chain, crowded cells that barely touch, a shared border point, and no neighbours."""
     clouds = dbscan_clouds()
     with limits(spark, model_points=100):
         result = to_pandas(DBSCAN(3, (0, 1, 2)).cluster(groups_of(spark, clouds, limit)), "key", "id")
@@ -92,13 +98,17 @@ def test_components_of_long_chains_in_a_graph_too_large_for_one_task(spark):
     assert roots == {(0, i): i % 2 for i in range(202)} | {(1, 7): 3, (1, 3): 3}
 
 
-@pytest.mark.parametrize(("limit", "n_probes", "slack"), [(ONE_TASK, 1, 1e-6), (MANY_TASKS, 9999, 1e-6), (MANY_TASKS, 900, 0.02)])
+@pytest.mark.parametrize(
+    ("limit", "n_probes", "slack"), [(ONE_TASK, 1, 1e-6), (MANY_TASKS, 9999, 1e-6), (MANY_TASKS, 900, 0.02)]
+)
 def test_quality_scores(spark, limit, n_probes, slack):
     cloud = blobs([(0, 0), (3, 1)], 900, 1)
     labels = np.where(np.arange(len(cloud)) == 0, -1, cloud[:, 0] > 1.5)
     rows = [(0, i, point, int(label)) for i, (point, label) in enumerate(zip(cloud.tolist(), labels))]
     rows += [(1, i, [float(i), 0.0], 0) for i in range(3)]
-    points = Groups.of(frame(spark, rows, "key int, id long, point array<double>, cluster_id int"), ["key"], ["id"], limit=limit)
+    points = Groups.of(
+        frame(spark, rows, "key int, id long, point array<double>, cluster_id int"), ["key"], ["id"], limit=limit
+    )
     (scores,) = quality_scores(points, 2, n_probes).collect()
     assert (scores.key, scores.n_points, scores.n_labels) == (0, 1800, 3)
     assert scores.silhouette == pytest.approx(brute_force.silhouette(cloud, labels), abs=slack)

@@ -77,7 +77,9 @@ def test_population_quartiles_are_within_the_rank_error(spark):
 
 
 def test_approximate_fences_count_outliers_exactly(spark, odd_source, any_layout):
-    values = run_statement("heart_rates", odd_source).to_pandas().dropna(subset="heart_rate").groupby("wearer_id").heart_rate
+    values = run_statement(
+        "heart_rates", odd_source
+    ).to_pandas().dropna(subset="heart_rate").groupby("wearer_id").heart_rate
     result = to_pandas(approx_wearer_fences(spark, odd_source), "wearer_id")
     assert result.n_values.tolist() == values.size().tolist()
     for row in result.itertuples():

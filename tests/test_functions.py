@@ -34,7 +34,9 @@ def test_reads_times_as_utc(spark):
 
 def test_refuses_other_time_text(spark):
     # Corrupted on purpose for the test.
-    dates = [None, "", "2026-02-30", "2026-3-4", "0000-01-01", "2026-03-04Z", "2026-03-04\n", "\t2026-03-04", "２０２６-03-04"]
+    dates = [
+        None, "", "2026-02-30", "2026-3-4", "0000-01-01", "2026-03-04Z", "2026-03-04\n", "\t2026-03-04", "２０２６-03-04"
+    ]
     clocks = [" 24:00:00", " 07:30:60", " 07:30", "t07:30:00", " 07:30:00z", " 07:30:00.1234567", "  07:30:00"]
     zones = [" 07:30:00+18:01", " 07:30:00+0530", " 07:30:00+05:60", " 07:30:00 UTC"]
     junk = dates + ["2026-03-04" + rest for rest in clocks + zones]

@@ -63,6 +63,11 @@ def test_streams_survive_batches_repeats_and_a_stop(spark, odd_source, tmp_path,
     assert_same_rows(job(spark, source, output, files_per_batch=1), run_statement(name, odd_source))
 
 
+def test_a_stream_without_files_returns_an_empty_table(spark, tmp_path):
+    (tmp_path / "heart_rate_readings.parquet").mkdir()
+    assert stream_sustained_alerts(spark, str(tmp_path)).isEmpty()
+
+
 def test_late_readings_add_and_withdraw_alerts_days_away(spark, tmp_path):
     def alerts_after(*readings):
         rows = [(i, 1, minute(day * 1440), heart_rate, minute(0)) for i, day, heart_rate in readings]
@@ -91,8 +96,12 @@ def test_the_upload_stream_keeps_the_latest_file_loaded(spark, tmp_path):
         stream_tracker_uploads(spark, source, str(output))
     loaded = to_pandas(stream_tracker_uploads(spark, source, str(output)), "wearer_id", "data_type")
 
-    files = to_pandas(screen_tracker_uploads(spark, whole)).merge(pq.read_table(f"{whole}/tracker_uploads.parquet").to_pandas())
-    accepted = files[files.verdict == "accepted"].sort_values(["uploaded_at", "upload_id"]).groupby(["wearer_id", "data_type"])
+    files = to_pandas(screen_tracker_uploads(spark, whole)).merge(
+        pq.read_table(f"{whole}/tracker_uploads.parquet").to_pandas()
+    )
+    accepted = files[files.verdict == "accepted"].sort_values(
+        ["uploaded_at", "upload_id"]
+    ).groupby(["wearer_id", "data_type"])
     records = to_pandas(ingest_tracker_uploads(spark, whole), "upload_id", "record_no")
     records = records[records.upload_id.isin(loaded.upload_id)].reset_index(drop=True)
     assert loaded.n_accepted.tolist() == accepted.size().tolist()
@@ -109,7 +118,9 @@ def test_the_saved_forest_scores_arriving_days_like_training_days(spark, odd_sou
     stream_forest_scoring(spark, add_file(tmp_path, "daily_revisions", revisions[:300]), output)
     add_file(tmp_path, "daily_metrics", [(9999, 1, None, 9999.0, 0.0, 0.0)])
     scores = stream_forest_scoring(spark, add_file(tmp_path, "daily_revisions", revisions[200:] * 2), output)
-    training = population_isolation_forest(spark, odd_source).withColumnRenamed("record_id", "revision_id").drop("z_norm")
+    training = population_isolation_forest(spark, odd_source).withColumnRenamed(
+        "record_id", "revision_id"
+    ).drop("z_norm")
     assert_same_rows(scores.select(training.columns), training)
 
 
@@ -126,7 +137,11 @@ def test_an_older_revision_never_overwrites_a_newer_one(spark, odd_source, tmp_p
     newest_first = pq.read_table(f"{odd_source}/daily_revisions.parquet").sort_by([("received_at", "descending")])
     for i, part in enumerate([newest_first.slice(0, 90), newest_first.slice(80)]):
         add_file(tmp_path / f"load{i}", "daily_metrics", pq.read_table(f"{odd_source}/daily_metrics.parquet"))
-        days = upsert_daily_revisions(spark, add_file(tmp_path / f"load{i}", "daily_revisions", part), str(tmp_path / "out"))
+        days = upsert_daily_revisions(
+            spark, add_file(tmp_path / f"load{i}", "daily_revisions", part), str(tmp_path / "out")
+        )
     assert_same_rows(days, run_statement("upsert_daily_revisions", odd_source))
-    undated = sum(run_statement(name, odd_source)["record_date"].null_count for name in ("finite_days", "finite_revisions"))
+    undated = sum(
+        run_statement(name, odd_source)["record_date"].null_count for name in ("finite_days", "finite_revisions")
+    )
     assert Table(spark, str(tmp_path / "out" / "quarantine")).read().count() == undated

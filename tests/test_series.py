@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, limits, minute, to_pandas
 from wristwise.operators.blocks import BLOCK, lookup
-from wristwise.operators.cleaning import fill_from_neighbours
-from wristwise.operators.groups import Groups
+from wristwise.operators.cleaning import carry_and_interpolate
 from wristwise.operators.resampling import full_grid, grid_size, mean_of, resample
 from wristwise.operators.series import POSITION, Series
 
@@ -27,10 +26,14 @@ def test_operations_match_pandas(spark, layout):
     values = random.integers(0, 60, 260).astype(float)
     values[(random.random(260) < 0.1) | (abs(np.arange(260) - 90) < 40)] = np.nan
     expected = pd.DataFrame({"key": np.repeat([1, 2, 3, 4], [200, 45, 14, 1]), "id": range(260), "x": values})
-    rows = [(key, i, None if np.isnan(x) else x) for key, i, x in expected.sample(frac=1, random_state=2).itertuples(False)]
+    rows = [
+        (key, i, None if np.isnan(x) else x) for key, i, x in expected.sample(frac=1, random_state=2).itertuples(False)
+    ]
 
     with limits(spark, **LAYOUTS[layout]):
-        series = Series.of(frame(spark, rows + rows[:50], "key long, id long, x double"), ["key"], ["id"], drop_copies=True)
+        series = Series.of(
+            frame(spark, rows + rows[:50], "key long, id long, x double"), ["key"], ["id"], drop_copies=True
+        )
         series = series.with_trailing(10, recent=F.sum("x")).with_neighbours("x").with_run_lengths(run=F.col("x") > 5)
         series = series.with_totals(total=F.sum("x")).with_quantiles([0, 0.25, 0.95, 1], quantiles="x")
         actual = to_pandas(series.rows, "id")
@@ -47,12 +50,12 @@ def test_operations_match_pandas(spark, layout):
     np.testing.assert_allclose(np.stack(actual.quantiles), np.column_stack(quantiles))
 
 
-@pytest.mark.parametrize("kind", [Groups, Series])
-def test_a_hot_key_at_one_instant_is_cut_into_even_blocks(spark, kind):
+@pytest.mark.parametrize("arrange", [Series.settled, Series.in_order])
+def test_a_hot_key_at_one_instant_is_cut_into_even_blocks(spark, arrange):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 500)
     rows = spark.range(30_000).select("id", key.alias("key"), F.lit(0).alias("ts"))
     with limits(spark, series_rows=2_000, block_rows=1_000):
-        groups = kind.of(rows, ["key"], ["ts", "id"])
+        groups = arrange(Series.of(rows, ["key"], ["ts", "id"]))
     assert (groups.n_large, groups.large_rows, groups.rows.count()) == (1, 10_000, 30_000)
     assert to_pandas(groups.large.groupBy(BLOCK).count())["count"].max() < 1_500
     assert groups.small.where("key = -1").isEmpty()
@@ -83,7 +86,7 @@ def gappy_series(spark):
 
 
 def test_cleaning_carries_five_rows_and_then_ramps(spark):
-    filled = fill_from_neighbours(gappy_series(spark), ["x"]).rows.orderBy("ts")
+    filled = carry_and_interpolate(gappy_series(spark), ["x"]).rows.orderBy("ts")
     assert [row.x for row in filled.collect()] == [None, 1, 1, 1, 1, 1, 1, 3.25, 5.5, 7.75, 10, 10, 10]
 
 

@@ -97,7 +97,9 @@ def test_only_the_planted_bend_is_a_changepoint(spark, planted):
 
 def test_the_band_widens_only_after_past_changes(spark, planted, tmp_path):
     future = to_pandas(trends.forecast_trend_uncertainty(spark, planted), "wearer_id", "ts")
-    plain = to_pandas(trends.changepoint_trend_forecast(spark, planted, str(tmp_path)).where("is_future"), "wearer_id", "ts")
+    plain = to_pandas(
+        trends.changepoint_trend_forecast(spark, planted, str(tmp_path)).where("is_future"), "wearer_id", "ts"
+    )
     np.testing.assert_allclose(future.yhat, plain.yhat)
     extra = future.yhat_upper - plain.yhat_upper
     changed = stored(spark, tmp_path, "trends").set_index("wearer_id").slopes.map(np.ptp) > 0
@@ -111,13 +113,17 @@ def test_trend_uncertainty_matches_simulated_slope_changes(spark, planted):
     random, sizes = np.random.default_rng(1), np.diff(model.slopes)
     happens = random.random((40_000, 100)) < len(sizes) / 999
     drift = (happens * random.laplace(0, abs(sizes).mean(), happens.shape)) @ (np.arange(100) + 0.5) / 60
-    last = trends.forecast_trend_uncertainty(spark, planted).where(f"wearer_id = {BENT} AND minutes_ahead = 100").first()
+    last = trends.forecast_trend_uncertainty(spark, planted).where(
+        f"wearer_id = {BENT} AND minutes_ahead = 100"
+    ).first()
     assert last.trend_std == pytest.approx(drift.std(), rel=0.03)
 
 
 def test_held_out_error_is_close_to_the_noise(spark, planted, any_layout):
     report = to_pandas(trends.forecast_backtest(spark, planted), "wearer_id")
-    assert report[["wearer_id", "n_fitted", "n_held_out"]].values.tolist() == [[w, 900, 100] for w in (BENT, STRAIGHT, EXACT)]
+    assert report[["wearer_id", "n_fitted", "n_held_out"]].values.tolist() == [
+        [w, 900, 100] for w in (BENT, STRAIGHT, EXACT)
+    ]
     np.testing.assert_allclose(report.rmse, [1, 8, 0], rtol=0.2, atol=1e-9)
     assert (report.coverage_pct >= 88).all()
 

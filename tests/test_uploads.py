@@ -100,7 +100,9 @@ def test_the_same_records_give_the_same_rows_in_every_layout(spark, tmp_path):
 
 def test_sample_daily_files_load_as_pandas_reads_them(spark):
     source = sample_tables("sf0.01")
-    files = pd.read_parquet(f"{source}/daily_uploads.parquet").merge(to_pandas(uploads.screen_daily_uploads(spark, source)))
+    files = pd.read_parquet(f"{source}/daily_uploads.parquet").merge(
+        to_pandas(uploads.screen_daily_uploads(spark, source))
+    )
     latest = files[files.verdict == "accepted"].sort_values(["uploaded_at", "upload_id"]).groupby("wearer_id").tail(1)
     loaded = to_pandas(uploads.ingest_daily_uploads(spark, source), "record_no")
     assert len(loaded) == latest.n_records.sum() > 0
@@ -108,14 +110,18 @@ def test_sample_daily_files_load_as_pandas_reads_them(spark):
         text = file.content.removeprefix("\ufeff")
         raw = pd.read_csv(io.StringIO(text)) if file.file_name.endswith(".csv") else pd.DataFrame(json.loads(text))
         own = loaded[loaded.upload_id == file.upload_id]
-        np.testing.assert_array_equal(own.ts, pd.to_datetime(raw.timestamp, format="mixed", utc=True).dt.tz_localize(None))
+        np.testing.assert_array_equal(
+            own.ts, pd.to_datetime(raw.timestamp, format="mixed", utc=True).dt.tz_localize(None)
+        )
         for metric in ("heart_rate", "steps", "sleep_hours"):
             np.testing.assert_allclose(own[metric], pd.to_numeric(raw[metric], errors="coerce"))
 
 
 def test_the_latest_daily_file_wins_however_the_loads_are_split(spark, tmp_path):
     def file(upload_id, wearer, sent, *heart_rates, header=DAILY_HEADER):
-        return upload_id, wearer, "a.csv", minute(sent), "\n".join([header, *(f"2026-03-01,{x},1,7" for x in heart_rates)])
+        return upload_id, wearer, "a.csv", minute(sent), "\n".join(
+            [header, *(f"2026-03-01,{x},1,7" for x in heart_rates)]
+        )
 
     loads = [
         [file(1, 1, 10, 60, 61, 62), file(2, 2, 10, 70), file(3, 3, 10, 80), file(4, 4, 10, 90)],
@@ -154,7 +160,9 @@ def test_preprocessing_matches_pandas(spark, tmp_path, any_layout):
     source = sample_tables()
     aligned = to_pandas(preprocess_tracker_uploads(spark, source, str(tmp_path)), "bin_start")
     records = to_pandas(uploads.ingest_tracker_uploads(spark, source))
-    files = pd.read_parquet(f"{source}/tracker_uploads.parquet").merge(to_pandas(uploads.screen_tracker_uploads(spark, source)))
+    files = pd.read_parquet(f"{source}/tracker_uploads.parquet").merge(
+        to_pandas(uploads.screen_tracker_uploads(spark, source))
+    )
     accepted = files[files.verdict == "accepted"].sort_values(["uploaded_at", "upload_id"])
     n_expected = 0
     for file in accepted.groupby(["wearer_id", "data_type"]).tail(1).itertuples():
@@ -177,7 +185,9 @@ def test_preprocessing_reports_under_other_settings(spark, tmp_path):
         for name, cells in (("hr", ["", "60", "62", "70", "80"]), ("steps", ["10", "-5", "", "7", "1"]))
     ]
     source, output = upload_all(tmp_path, "tracker_uploads", files), tmp_path / "out"
-    aligned = to_pandas(preprocess_tracker_uploads(spark, source, str(output), "5min", "drop"), "wearer_id", "bin_start")
+    aligned = to_pandas(
+        preprocess_tracker_uploads(spark, source, str(output), "5min", "drop"), "wearer_id", "bin_start"
+    )
     assert aligned.metric_value.tolist() == [61, 70, 10, 0, 0, 7]
 
     def figures(table):

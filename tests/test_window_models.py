@@ -9,7 +9,7 @@ from wristwise.operators.features import BASIC_FEATURES, SHAPE_FEATURES
 from wristwise.plans.detection.clusters import cluster_detection, cluster_outlier_report
 from wristwise.plans.modelling import clusters
 from wristwise.plans.modelling.features import window_features_basic
-from wristwise.plans.modelling.series_models import feature_trend_cluster_run
+from wristwise.plans.modelling.series_models import feature_trend_cluster_run, series_window_projection
 
 WINDOW = ["wearer_id", "window_id"]
 SERIES = ["wearer_id", "data_type"]
@@ -26,7 +26,9 @@ def source(spark, tmp_path_factory):
         3: np.full(200, 70.0),
         4: random.normal(70, 5, 40),
     }
-    readings = [(wearer, minute(i), round(x, 1)) for wearer, values in series.items() for i, x in enumerate(values.tolist())]
+    readings = [
+        (wearer, minute(i), round(x, 1)) for wearer, values in series.items() for i, x in enumerate(values.tolist())
+    ]
     rows = [(i, *reading, minute(0)) for i, reading in enumerate(readings)]
     return add_file(tmp_path_factory.mktemp("windows"), "heart_rate_readings", rows)
 
@@ -61,11 +63,19 @@ def test_outlier_report_marks_noise_and_rare_clusters(spark, source):
 
 def test_quality_scores_of_density_clusters(spark, source):
     expected = [
-        (wearer, len(labels), len(set(labels)), brute_force.davies_bouldin(points, labels), brute_force.silhouette(points, labels))
+        (
+            wearer,
+            len(labels),
+            len(set(labels)),
+            brute_force.davies_bouldin(points, labels),
+            brute_force.silhouette(points, labels),
+        )
         for wearer, points, _, labels in density_clusters(source)
         if len(set(labels)) > 1
     ]
-    np.testing.assert_allclose(to_pandas(clusters.cluster_quality_scores(spark, source), "wearer_id"), expected, atol=1e-6)
+    np.testing.assert_allclose(
+        to_pandas(clusters.cluster_quality_scores(spark, source), "wearer_id"), expected, atol=1e-6
+    )
 
 
 def test_shared_patterns_run_from_calm_to_raised(spark, source, tmp_path):
@@ -81,11 +91,22 @@ def test_shared_patterns_run_from_calm_to_raised(spark, source, tmp_path):
 
 def test_shared_projection(spark, source):
     result = to_pandas(clusters.pca_window_projection(spark, source), *WINDOW)
-    left, singular, _ = np.linalg.svd(brute_force.z_scores(windows_of(source)[list(BASIC_FEATURES)]), full_matrices=False)
+    left, singular, _ = np.linalg.svd(
+        brute_force.z_scores(windows_of(source)[list(BASIC_FEATURES)]), full_matrices=False
+    )
     np.testing.assert_allclose(result[["abs_pc1", "abs_pc2"]], abs(left * singular)[:, :2], atol=1e-8)
     assert (result.pc1 * result.pc2).mean() == pytest.approx(0, abs=1e-9)
 
 
+def test_each_series_is_projected_on_its_own_components(spark, source):
+    result = to_pandas(series_window_projection(spark, source), *WINDOW)
+    for wearer, windows in windows_of(source).groupby("wearer_id"):
+        own, points = result[result.wearer_id == wearer], brute_force.z_scores(windows[list(BASIC_FEATURES)])
+        left, singular, _ = np.linalg.svd(points, full_matrices=False)
+        np.testing.assert_allclose(own[["pc1", "pc2"]].abs(), abs(left * singular)[:, :2], atol=1e-8)
+        assert own.cluster_id.nunique() == (3 if points.any() else 0)
+
+
 def test_cluster_detection_flags_the_sprint(spark, source, tmp_path, any_layout):
     result = to_pandas(cluster_detection(spark, source, str(tmp_path)), *WINDOW)
     windows = windows_of(source, "window_features_shape").fillna(0)

@@ -18,7 +18,8 @@ OPTION_TYPES = {"int": int, "float": float, "str": str}
 
 
 def show_table(spark: SparkSession, table: str) -> DataFrame:
-    """Read a table that a job has stored."""
+    """Read a table that a job has stored, and list the folders that now hold it."""
+    print(*Table(spark, table).live_folders(), sep="\n")
     return Table(spark, table).read()
 
 

@@ -45,6 +45,11 @@ def floor_time(ts: Column, step_seconds: int) -> Column:
     return bin_start(bin_number(ts, step_seconds), step_seconds)
 
 
+def month_of(moment: Column) -> Column:
+    """The first day of the month that holds a date or timestamp."""
+    return F.trunc(moment.cast("date"), "month")
+
+
 def parse_timestamp(text: Column) -> Column:
     """Read an ISO date, or date and time with an optional zone, as UTC; anything else gives null."""
     text = F.trim(text)

@@ -22,6 +22,10 @@ def distance(a: Column, b: Column) -> Column:
     return F.sqrt(sum_over(F.zip_with(a, b, lambda x, y: (x - y) * (x - y))))
 
 
+def axes(dimensions: int) -> list[Column]:
+    return [F.col(POINT)[axis] for axis in range(dimensions)]
+
+
 def coordinates(features: Sequence[str]) -> list[Column]:
     """A standardized point as one ``z_<feature>`` column per axis."""
     return [F.col(POINT)[axis].alias(f"z_{feature}") for axis, feature in enumerate(features)]
@@ -29,4 +33,4 @@ def coordinates(features: Sequence[str]) -> list[Column]:
 
 def mean_point(dimensions: int) -> Column:
     """Aggregate: the mean of the rows' points."""
-    return F.array(*(F.avg(F.col(POINT)[axis]) for axis in range(dimensions)))
+    return F.array(*map(F.avg, axes(dimensions)))

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wristwise.session import Limits, materialize, partition_count
+from wristwise.session import Limits, materialize, partition_count, stage
 
 BLOCK = "_block"
+PLACE = "_place"
 LOOKUP_SALTS = 256
 
 
@@ -42,33 +43,33 @@ def lookup(
 
 
 def cut_in_order(rows: DataFrame, columns: Sequence[str], n_rows: int) -> DataFrame:
-    """Number blocks of similar size so that block order follows the order of ``columns``.
+    """Number blocks of similar size, and the rows' ``PLACE`` in them, so that both follow ``columns``.
 
     The cuts follow the data rather than the clock, so a burst at one instant is split like any other
     stretch. They come from a sample, so the result is stored to keep them the same on every read.
     """
     spark = rows.sparkSession
     n_blocks = partition_count(spark, n_rows, Limits.of(spark).block_rows)
-    return materialize(rows.repartitionByRange(n_blocks, *columns).withColumn(BLOCK, F.spark_partition_id()))
+    ordered = rows.drop(BLOCK).repartitionByRange(n_blocks, *columns).sortWithinPartitions(*columns)
+    return stage(ordered.withColumns({BLOCK: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()}))
 
 
-def with_running_total(blocks: DataFrame, keys: Sequence[str], order: Sequence[str], amount: Column) -> DataFrame:
-    """Add ``_before``, the sum of ``amount`` over the group's earlier rows, and ``_total``, over all."""
-    size = F.col("_size")
-    group = Window.partitionBy(*keys)
+def with_block_offsets(blocks: DataFrame, keys: Sequence[str], amount: Column) -> DataFrame:
+    """Add the sum of ``amount`` over the group's earlier blocks (``_offset``) and over all (``_total``).
+
+    ``_first`` is the group's first place in the row's block.
+    """
+    size, group = F.col("_size"), Window.partitionBy(*keys)
     offsets = (
         blocks.groupBy(*keys, BLOCK)
-        .agg(F.sum(amount).alias("_size"))
-        .select(
-            *keys,
-            BLOCK,
-            (F.sum(size).over(group.orderBy(BLOCK)) - size).alias("_before"),
-            F.sum(size).over(group).alias("_total"),
-        )
+        .agg(F.sum(amount).alias("_size"), F.min(PLACE).alias("_first"))
+        .withColumns({"_offset": F.sum(size).over(group.orderBy(BLOCK)) - size, "_total": F.sum(size).over(group)})
     )
-    so_far = Window.partitionBy(*keys, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    before = F.col("_before") + F.sum(amount).over(so_far) - amount
-    return lookup(blocks, offsets, [*keys, BLOCK]).withColumn("_before", before)
+    return lookup(blocks, offsets.drop("_size"), [*keys, BLOCK])
+
+
+def within_block(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(BLOCK, *keys).orderBy(PLACE)
 
 
 def exact_quantiles(
@@ -91,8 +92,9 @@ def exact_quantiles(
     if n_rows * len(columns) <= limit or count_up_to(counts, limit) <= limit:
         quantiles = F.percentile("_value", list(shares), F.col("count"))
     else:
-        blocks = cut_in_order(counts, [*ranked_by, "_value"], n_rows)
-        counts = with_running_total(blocks, ranked_by, ["_value"], F.col("count"))
+        count = F.col("count")
+        blocks = with_block_offsets(cut_in_order(counts, [*ranked_by, "_value"], n_rows), ranked_by, count)
+        counts = blocks.withColumn("_before", F.col("_offset") + F.sum(count).over(within_block(ranked_by)) - count)
         quantiles = F.array(*map(_quantile_of_ranked, shares))
     found = counts.groupBy(*ranked_by).agg(quantiles.alias("_quantiles"))
     return found.groupBy(*keys).agg(

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wristwise.functions.numbers import clip_negative, exceeds, named, or_zero
+from wristwise.operators.anchors import Anchor, anchors, interpolate, with_anchors, without_anchors
 from wristwise.operators.groups import AnyGroups, Groups
-from wristwise.operators.series import POSITION, Series
+from wristwise.operators.series import POSITION, Series, neighbour_columns
 
 CARRY_ROWS = 5
 FENCE_FACTOR = 1.5
@@ -25,34 +26,28 @@ MEDIAN_FILLED = ("duration_minutes",)
 CARRIED_FORWARD = ("sleep_stage",)
 
 
-def anchor(place: Column, value: Column) -> Column:
-    """A known value with its place in the series, for gaps to be filled from; null without a value."""
-    return F.when(value.isNotNull(), F.struct(place.alias("place"), value.alias("value")))
+def carry_and_interpolate(series: Series, columns: Sequence[str]) -> Series:
+    """Fill nulls with the last value for ``CARRY_ROWS`` rows, then move linearly, by row, to the next one.
 
+    Nulls after a series' last value keep it, and those before its first stay null.
+    """
+    if not columns:
+        return series
+    position = F.col(POSITION)
 
-def interpolate(place: Column, before: Column, after: Column, held: int = 0) -> Column:
-    """The line between two anchors at ``place``, starting ``held`` places after the first."""
-    start = before["place"] + held
-    return before["value"] + F.try_divide((after["value"] - before["value"]) * (place - start), after["place"] - start)
+    def filled(column: str) -> Column:
+        before, after = anchors(column)
+        carried = Anchor(before.place + CARRY_ROWS, before.value)
+        return F.coalesce(F.when(position > carried.place, interpolate(position, carried, after)), before.value)
 
+    anchored = with_anchors(series.with_position(), columns, position)
+    return without_anchors(anchored.with_columns(**{column: filled(column) for column in columns}), columns)
 
-def fill_from_neighbours(series: Series, interpolated: Sequence[str], carried: Sequence[str] = ()) -> Series:
-    """Fill nulls from nearby rows; nulls before a series' first value stay.
 
-    ``carried`` columns take the last earlier value. ``interpolated`` ones take it for ``CARRY_ROWS``
-    rows and then move linearly, by row, to the next value if there is one.
-    """
-    position = F.col(POSITION)
-    anchors = {f"_{c}": anchor(position, F.col(c).cast("double")) for c in interpolated}
-    filled = {c: F.coalesce(c, f"{c}_before") for c in carried}
-    for column in interpolated:
-        before, after = F.col(f"_{column}_before"), F.col(f"_{column}_after")
-        ramp = F.when(position > before["place"] + CARRY_ROWS, interpolate(position, before, after, CARRY_ROWS))
-        filled[column] = F.coalesce(F.col(column).cast("double"), ramp, before["value"])
-    if interpolated:
-        series = series.with_position().with_columns(**anchors)
-    helpers = [f"{name}_{side}" for name in (*anchors, *carried) for side in ("before", "after")]
-    return series.with_neighbours(*anchors, *carried).with_columns(**filled).drop(*anchors, *helpers)
+def carry_forward(series: Series, columns: Sequence[str]) -> Series:
+    """Fill nulls with the last earlier value, however far back it lies."""
+    filled = {column: F.coalesce(column, f"{column}_before") for column in columns}
+    return series.with_neighbours(*columns, ahead=False).with_columns(**filled).drop(*neighbour_columns(*columns))
 
 
 def fill_with_median(groups: AnyGroups, columns: Sequence[str]) -> AnyGroups:
@@ -106,7 +101,7 @@ def validate(series: Series, columns: Sequence[str]) -> Series:
 
     numeric = among([name for name, kind in series.types.items() if kind in NUMERIC_TYPES])
     clipped = series.with_columns(**{column: clip_negative(F.col(column)) for column in among(NEVER_NEGATIVE)})
-    filled = fill_from_neighbours(clipped, among(INTERPOLATED), among(CARRIED_FORWARD))
+    filled = carry_forward(carry_and_interpolate(clipped, among(INTERPOLATED)), among(CARRIED_FORWARD))
     flagged = flag_outliers(fill_with_median(filled, among(MEDIAN_FILLED)), numeric)
     return flagged.with_columns(has_value=reduce(or_, (F.col(column).isNotNull() for column in columns)))
 

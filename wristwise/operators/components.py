@@ -48,8 +48,7 @@ def smallest_reachable(edges: DataFrame, keys: Sequence[str], depth: int = 0) ->
     for _ in range(2):
         edges = edges.join(parents, [*keys, "node"]).selectExpr(*keys, "other AS node", "parent AS other")
     merged = smallest_reachable(edges, keys, depth + 1).withColumnRenamed("node", "parent")
-    members = materialize(
-        parents.join(merged, [*keys, "parent"], "left").select(*keys, "node", F.coalesce("root", "parent").alias("part"))
-    )
+    part = F.coalesce("root", "parent").alias("part")
+    members = materialize(parents.join(merged, [*keys, "parent"], "left").select(*keys, "node", part))
     roots = members.groupBy(*keys, "part").agg(F.min("node").alias("root"))
     return members.join(roots, [*keys, "part"]).select(*keys, "node", "root")

@@ -4,37 +4,36 @@ A small group is solved in one task. A large one is laid on a grid of *cells* so
 cell are all neighbours (Gan and Tao, "DBSCAN Revisited", 2015). Then:
 
 1. A cell with enough points holds only core points. Only the few points of other cells count neighbours.
-2. One core point per cell is linked with the others, which already joins the cells into large *regions*.
+2. One core point per cell is linked with some of the others, which already joins the cells into large *regions*.
 3. All core points are linked, but only where two regions that are still apart come within reach.
 4. Clusters are numbered, and the remaining points join the first cluster that they touch.
 
-Points meet on *shelves*: the points of one coarser tile, known by their bounding box and compared in
-bounded chunks. The many points inside a dense region are never compared with each other.
+The many points inside a dense region are therefore never compared with each other.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import product
+from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wristwise.functions.vectors import POINT, distance
-from wristwise.operators.blocks import BLOCK, lookup
+from wristwise.functions.numbers import TOLERANCE
+from wristwise.functions.vectors import POINT, axes
+from wristwise.operators.blocks import BLOCK, count_up_to, lookup
 from wristwise.operators.components import smallest_reachable, spanning_stars
 from wristwise.operators.groups import GROUP_ROWS, Groups
+from wristwise.operators.proximity import Space
 from wristwise.operators.series import POSITION, Series
-from wristwise.operators.tasks import Arrays, label_rows, per_group, squared_distances
-from wristwise.session import Limits, materialize
+from wristwise.operators.tasks import Arrays, label_rows
+from wristwise.session import Limits, materialize, stage
 
 NOISE = -1
 CROWDED_CELL = 32
-TILE_RADII = 3
-SLACK = 1e-9
+LINK = "node long, other long"
 
 
 @dataclass(frozen=True)
@@ -57,11 +56,12 @@ class DBSCAN:
             lambda _: _GridSearch(self, points).labelled_rows(),
         )
 
-    def near(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return np.concatenate([strip <= self.radius**2 + 1e-12 for strip in squared_distances(a, b)])
+    @property
+    def space(self) -> Space:
+        return Space(self.dimensions, self.tile_axes, self.radius)
 
     def _solve(self, points: np.ndarray) -> Arrays:
-        near = self.near(points, points)
+        near = self.space.near(points, points)
         is_core = near.sum(axis=1) >= self.min_points
         labels, cluster = np.full(len(points), NOISE), 0
         while (waiting := np.flatnonzero(is_core & (labels == NOISE))).size:
@@ -78,128 +78,99 @@ class _GridSearch:
     """The four steps for the large groups. A distinct point is named by its smallest row id, its ``node``."""
 
     def __init__(self, settings: DBSCAN, groups: Groups):
-        self.settings, self.groups = settings, groups
-        self.keys = list(groups.keys)
+        self.groups, self.keys, self.min_points = groups, list(groups.keys), settings.min_points
+        self.space = settings.space
         self.by_node, self.by_region = [*self.keys, "node"], [*self.keys, "region"]
+        self.meet = partial(self.space.meet, keys=self.keys, tasks=groups.large_tasks)
 
     def labelled_rows(self) -> DataFrame:
         points = self._points_in_cells()
         loners = self._loners(points)
         core = points.join(loners, self.by_node, "left_anti")
-        delegates = core.groupBy(self.by_region).agg(F.min_by(F.struct("tile", POINT), "node").alias("first"))
-        core = self._merge_regions(core, materialize(delegates.select(*self.by_region, "first.*")), F.lit(False))
-        core = self._merge_regions(core, core, F.col("crowded"))
+        delegates = core.where(F.col("node") == F.col("region"))
+        core = materialize(self._merged(core, self._likely_links(delegates)))
+        core = self._merged(core, self._remaining_links(core))
         rows = self.groups.large.drop(BLOCK, GROUP_ROWS)
-        labels = self._labels(core, loners).join(points.select(*self.by_node, POINT), self.by_node)
-        return rows.join(labels, [*self.keys, POINT]).select(*rows.columns, "is_core", "cluster_id")
+        return rows.join(self._labels(core, loners), [*self.keys, POINT]).select(*rows.columns, "is_core", "cluster_id")
 
     def _points_in_cells(self) -> DataFrame:
-        """The distinct points with their weight and tile. Each cell starts as a ``region`` of its own."""
-        radius = self.settings.radius
-        side = radius / math.sqrt(self.settings.dimensions) * (1 - SLACK)
-        tile = F.array(*(F.floor(F.col(POINT)[axis] / (TILE_RADII * radius)) for axis in self.settings.tile_axes))
+        """The distinct points with their weight. Each cell starts as a ``region`` of its own."""
+        side = self.space.radius / math.sqrt(self.space.dimensions) * (1 - TOLERANCE)
         points = (
             self.groups.large.groupBy(*self.keys, POINT)
             .agg(F.count("*").alias("weight"), F.min(self.groups.row_id).alias("node"))
-            .withColumns({"cell": F.transform(POINT, lambda x: F.floor(x / side)), "tile": tile})
+            .withColumn("cell", F.array(*(F.floor(x / side) for x in axes(self.space.dimensions))))
         )
+        points = materialize(points)
         cells = points.groupBy(*self.keys, "cell").agg(
-            F.sum("weight").alias("cell_weight"),
+            (F.sum("weight") >= self.min_points).alias("dense"),
             (F.count("*") >= CROWDED_CELL).alias("crowded"),
             F.min("node").alias("region"),
         )
-        return materialize(lookup(points, cells, [*self.keys, "cell"]).drop("cell"))
+        return stage(lookup(points, cells, [*self.keys, "cell"]).drop("cell"))
 
     def _loners(self, points: DataFrame) -> DataFrame:
-        """The points that are not core, each with its few ``neighbours``."""
-        settings = self.settings
+        """The points that are not core, each with its few ``neighbours``.
 
-        def neighbours(visitors: Arrays, hosts: Arrays) -> Arrays:
-            """Up to ``min_points`` neighbours each: that many prove a point core, and fewer are all of them."""
-            near = settings.near(visitors[POINT], hosts[POINT])
-            visitor, host = np.nonzero(near & (near.cumsum(axis=1, dtype=np.int32) <= settings.min_points))
-            return {"node": visitors["node"][visitor], "other": hosts["node"][host], "weight": hosts["weight"][host]}
-
-        doubtful = points.where(F.col("cell_weight") < settings.min_points)
-        hosts = points.withColumn("section", F.col("tile")[0])
-        found = self._meet(doubtful, hosts, ["node", "weight"], neighbours, "node long, other long, weight long")
-        reach = found.groupBy(self.by_node).agg(
-            F.sum("weight").alias("reach"), F.collect_list("other").alias("neighbours")
-        )
-        return materialize(reach.where(F.col("reach") < settings.min_points).drop("reach"))
-
-    def _merge_regions(self, core: DataFrame, members: DataFrame, kept_apart: Column) -> DataFrame:
-        """Merge the regions of ``core`` that ``members`` link. Of two regions, the later one visits the earlier.
-
-        Where ``kept_apart`` holds, a region gets shelves of its own, which its own points need not visit.
+        If many are in doubt, a cheap look at some of the points around them clears most of them first.
         """
-        settings = self.settings
+        space, min_points = self.space, self.min_points
 
-        def links(visitors: Arrays, hosts: Arrays) -> Arrays | None:
-            own, other = visitors["region"], hosts["region"]
-            visitor, host = np.nonzero(settings.near(visitors[POINT], hosts[POINT]) & (own[:, None] > other))
-            return spanning_stars({"node": own[visitor], "other": other[host]}) if len(host) else None
+        def neighbours(visitors: Arrays, hosts: Arrays) -> Arrays:
+            """Neighbours are listed only while they are too few to make the point core."""
+            near = space.near(visitors[POINT], hosts[POINT])
+            reach = np.full(len(near), min_points)
+            few = np.flatnonzero(near.sum(axis=1) < min_points)
+            reach[few] = near[few] @ hosts["weight"]
+            listed = [hosts["node"][row] if weight < min_points else [] for row, weight in zip(near, reach)]
+            return {"node": visitors["node"], "reach": reach, "neighbours": listed}
+
+        def unproven(doubtful: DataFrame, glance: bool) -> DataFrame:
+            fields = "node long, reach long, neighbours array<long>"
+            found = self.meet(doubtful, points, ["node", "weight"], neighbours, fields, glance=glance)
+            totals = F.sum("reach").alias("reach"), F.flatten(F.collect_set("neighbours")).alias("neighbours")
+            short = found.groupBy(self.by_node).agg(*totals).where(F.col("reach") < min_points).drop("reach")
+            return materialize(doubtful.drop("neighbours").join(short, self.by_node))
+
+        doubtful, limit = points.where(~F.col("dense")), Limits.of(points.sparkSession).model_points
+        return unproven(unproven(doubtful, True) if count_up_to(doubtful, limit) > limit else doubtful, False)
+
+    def _likely_links(self, delegates: DataFrame) -> DataFrame:
+        return self.meet(delegates, delegates, ["region"], partial(_links, self.space), LINK, glance=True)
+
+    def _remaining_links(self, core: DataFrame) -> DataFrame:
+        """Of two regions the later visits the earlier. Crowded ones have shelves that their own points skip."""
+        return self.meet(
+            core,
+            core,
+            ["region"],
+            partial(_links, self.space),
+            LINK,
+            section=F.when(F.col("crowded"), F.col("region")),
+            rank="region",
+        )
 
-        hosts = members.withColumn("section", F.xxhash64("tile", F.when(kept_apart, F.col("region"))))
-        later = F.col("region") > F.col("first_region")
-        edges = self._meet(members, hosts, ["region"], links, "node long, other long", later)
-        roots = smallest_reachable(edges, self.keys).withColumnRenamed("node", "region")
-        merged = lookup(core, roots, self.by_region, "left").withColumn("region", F.coalesce("root", "region"))
-        return materialize(merged.drop("root"))
+    def _merged(self, core: DataFrame, links: DataFrame) -> DataFrame:
+        roots = smallest_reachable(links, self.keys).withColumnRenamed("node", "region")
+        merged = lookup(core, roots, self.by_region, "left")
+        return merged.withColumn("region", F.coalesce("root", "region")).drop("root")
 
     def _labels(self, core: DataFrame, loners: DataFrame) -> DataFrame:
         regions = materialize(core.groupBy(self.by_region).agg(F.min("node").alias("first_node")))
         numbers = Series.of(regions, self.keys, ["first_node"]).with_position().rows
-        core = lookup(core, numbers, self.by_region).select(*self.by_node, F.col(POSITION).cast("int").alias("cluster_id"))
+        core = lookup(core, numbers, self.by_region).withColumn("cluster_id", F.col(POSITION).cast("int"))
         touched = (
-            loners.select(*self.by_node, F.explode("neighbours").alias("other"))
-            .join(core.withColumnRenamed("node", "other"), [*self.keys, "other"], "left")
-            .groupBy(self.by_node)
+            loners.select(*self.keys, POINT, F.explode("neighbours").alias("node"))
+            .join(core.select(*self.by_node, "cluster_id"), self.by_node, "left")
+            .groupBy(*self.keys, POINT)
             .agg(F.coalesce(F.min("cluster_id"), F.lit(NOISE)).alias("cluster_id"))
         )
-        return core.withColumn("is_core", F.lit(True)).unionByName(touched.withColumn("is_core", F.lit(False)))
-
-    def _meet(
-        self,
-        visitors: DataFrame,
-        hosts: DataFrame,
-        columns: list[str],
-        routine: Callable[[Arrays, Arrays], Arrays | None],
-        fields: str,
-        visits: Column | bool = True,
-    ) -> DataFrame:
-        """Run ``routine`` on chunks of visitors and hosts, so that any two within the radius meet exactly once."""
-        chunk = Limits.of(hosts.sparkSession).model_points
-        axes = [F.col(POINT)[axis] for axis in range(self.settings.dimensions)]
-        shelf = [*self.keys, "tile", "section"]
-        shelves = hosts.groupBy(shelf).agg(
-            F.ceil(F.count("*") / chunk).alias("host_chunks"),
-            F.min("region").alias("first_region"),
-            F.array(*map(F.min, axes)).alias("low"),
-            F.array(*map(F.max, axes)).alias("high"),
-        )
-        steps = str([list(step) for step in product((-1, 0, 1), repeat=len(self.settings.tile_axes))])
-        around = shelves.withColumn("step", F.explode(F.from_json(F.lit(steps), "array<array<long>>")))
-        around = around.withColumn("home", F.zip_with("tile", "step", lambda tile, step: tile + step))
-        closest = F.zip_with(F.zip_with(POINT, "low", lambda x, low: F.greatest(x, low)), "high", lambda x, high: F.least(x, high))
-        calls = materialize(
-            lookup(visitors.withColumnRenamed("tile", "home"), around, [*self.keys, "home"])
-            .where(F.lit(visits) & (distance(F.col(POINT), closest) <= self.settings.radius + SLACK))
-            .select(*shelf, "host_chunks", POINT, *columns)
-        )
-        busy = calls.groupBy(*shelf, "host_chunks").agg(F.ceil(F.count("*") / chunk).alias("visitor_chunks"))
-        busy = materialize(busy)
-        n_busy = busy.count()
-
-        def chunked(side: DataFrame, own: str, other: str) -> DataFrame:
-            return lookup(side.select(*shelf, POINT, *columns), busy, shelf, table_rows=n_busy).select(
-                *shelf,
-                POINT,
-                *columns,
-                F.pmod(F.xxhash64(POINT), F.col(f"{own}_chunks")).alias(own),
-                F.explode(F.sequence(F.lit(0), F.col(f"{other}_chunks") - 1)).alias(other),
-            )
-
-        sides = chunked(calls, "visitor", "host"), chunked(hosts, "host", "visitor")
-        met = per_group(sides, [*shelf, "visitor", "host"], routine, fields, self.groups.large_tasks)
-        return met.drop("tile", "section", "visitor", "host")
+        labelled = core.select(*touched.columns, F.lit(True).alias("is_core"))
+        return labelled.unionByName(touched.withColumn("is_core", F.lit(False)))
+
+
+def _links(space: Space, visitors: Arrays, hosts: Arrays) -> Arrays | None:
+    """A few edges that connect the same regions as all the neighbouring pairs of the two chunks would."""
+    own, other = visitors["region"], hosts["region"]
+    visitor, host = np.nonzero(space.near(visitors[POINT], hosts[POINT]) & (own[:, None] != other))
+    return spanning_stars({"node": own[visitor], "other": other[host]}) if len(host) else None

@@ -85,10 +85,10 @@ def window_features(series: Series, column: str, size: int, features: Sequence[s
 
     levels = {
         "sum_value": sum_over(values),
-        "median_value": (values[(size - 1) // 2] + values[size // 2]) / 2,
+        "median_value": (F.get(values, (size - 1) // 2) + F.get(values, size // 2)) / 2,
         "n_values": F.lit(size),
         "min_value": values[0],
-        "max_value": values[size - 1],
+        "max_value": F.element_at(values, -1),
     }
     extents = {
         "mean_value": F.col("sum_value") / size,

@@ -16,13 +16,13 @@ from wristwise.functions.vectors import POINT
 from wristwise.operators.blocks import BLOCK
 from wristwise.operators.groups import Groups
 from wristwise.operators.tasks import SEED, Arrays, label_rows, lottery, per_group, sample_for_every_block, to_numpy
-from wristwise.session import materialize
+from wristwise.session import stage
 
 N_TREES = 100
 TREE_POINTS = 256
 POOL_POINTS = 8_192
 CONTAMINATION = 0.15
-SCORING_STRIP = 1_024
+SCORING_STRIP = 128
 
 
 def average_depth(n_points: np.ndarray | int) -> np.ndarray:
@@ -40,37 +40,44 @@ def grow(points: np.ndarray) -> Arrays:
     random = np.random.default_rng(SEED)
     size = min(TREE_POINTS, len(points))
     chosen = random.random((N_TREES, len(points))).argpartition(size - 1, axis=1)[:, :size]
-    sample = np.ascontiguousarray(points[chosen.ravel()].T)
+    sample = points.T.take(chosen.ravel(), axis=1)
+    extremes = sample.max(), sample.min()
     nodes = np.arange(N_TREES).repeat(size)
     depths, axes, cuts = np.zeros(N_TREES), [], []
     for _ in range(max(math.ceil(math.log2(size)), 1)):
-        low, high = (np.full((len(sample), len(depths)), edge) for edge in (np.inf, -np.inf))
+        low, high = (np.full((len(sample), len(depths)), edge) for edge in extremes)
         for axis, values in enumerate(sample):
             np.minimum.at(low[axis], nodes, values)
             np.maximum.at(high[axis], nodes, values)
         axis = ((1 + random.random(low.shape)) * (high > low)).argmax(axis=0)
-        low, high = (edge[axis, np.arange(len(axis))] for edge in (low, high))
+        low, high = _along(low, axis), _along(high, axis)
         splits = high > low
-        cut = np.full(len(axis), np.inf)
-        cut[splits] = random.uniform(low[splits], high[splits])
-        nodes = 2 * nodes + (sample[axis[nodes], np.arange(len(nodes))] > cut[nodes])
+        cut = np.where(splits, low + (high - low) * random.random(len(axis)), np.inf)
+        nodes = 2 * nodes + (_along(sample, axis.take(nodes)) > cut.take(nodes))
         depths = (depths + splits).repeat(2)
         axes.append(axis.reshape(N_TREES, -1))
         cuts.append(cut.reshape(N_TREES, -1))
-    depths += average_depth(np.bincount(nodes, minlength=len(depths)))
+    depths += average_depth(np.arange(size + 1)).take(np.bincount(nodes, minlength=len(depths)))
     relative = depths / average_depth(size) if size > 1 else np.ones_like(depths)
     return {"axes": np.hstack(axes), "cuts": np.hstack(cuts), "depths": relative.reshape(N_TREES, -1)}
 
 
+def _along(by_axis: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """From each column, the value on that column's axis."""
+    return by_axis.take(axes * len(axes) + np.arange(len(axes)))
+
+
 def score(forest: Arrays, points: np.ndarray) -> np.ndarray:
     """Scores in (0, 1], rounded so that equal path lengths tie exactly."""
     axes, cuts, depths = forest["axes"], forest["cuts"], forest["depths"]
     trees, scores = np.arange(len(axes)), np.empty(len(points))
     for start in range(0, len(points), SCORING_STRIP):
         strip = points[start : start + SCORING_STRIP]
-        rows, nodes = np.arange(len(strip))[:, None], np.zeros((len(strip), len(trees)), dtype=np.intp)
+        rows = np.arange(len(strip))[:, None] * strip.shape[1]
+        nodes = np.zeros((len(strip), len(trees)), dtype=np.intp)
         for _ in range(cuts.shape[1].bit_length()):
-            nodes = 2 * nodes + 1 + (strip[rows, axes[trees, nodes]] > cuts[trees, nodes])
+            at = nodes + trees * cuts.shape[1]
+            nodes = 2 * nodes + 1 + (strip.take(rows + axes.take(at)) > cuts.take(at))
         scores[start : start + len(strip)] = 2 ** -depths[trees, nodes - cuts.shape[1]].mean(axis=1)
     return scores.round(12)
 
@@ -99,7 +106,7 @@ def flag_by_own_forest(points: Groups, contamination: float = CONTAMINATION) ->
             return {"anomaly_score": score(_grow_in_id_order(sample, row_id), block)}
 
         sample = sample_for_every_block(points, POOL_POINTS, POINT)
-        return materialize(label_rows([large, sample], [*keys, BLOCK], row_id, routine, field, points.large_tasks))
+        return stage(label_rows([large, sample], [*keys, BLOCK], row_id, routine, field, points.large_tasks))
 
     return (
         points.map(whole, in_blocks)

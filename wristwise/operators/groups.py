@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wristwise.functions.numbers import named, or_zero
-from wristwise.operators.blocks import BLOCK, exact_quantiles, lookup
-from wristwise.session import Limits, materialize, partition_count
+from wristwise.operators.blocks import BLOCK, PLACE, exact_quantiles, lookup
+from wristwise.session import Limits, materialize, partition_count, stage
 
 GROUP_ROWS = "_group_rows"
 PARTITION_ROWS = 1_000_000
@@ -32,7 +32,8 @@ class Groups:
     so data without hot keys pays for one count and nothing else.
 
     ``order`` sorts a group's rows and ends with the row id. There are at most ``n_large`` large groups
-    with ``large_rows`` rows together; ``large_keys`` lists them if there are small ones too.
+    with ``large_rows`` rows together; ``large_keys`` lists them if there are small ones too. ``unsettled``
+    says that ``large`` ends in a shuffle, so that it should be stored rather than computed twice.
     """
 
     keys: tuple[str, ...]
@@ -42,6 +43,7 @@ class Groups:
     n_large: int = 0
     large_rows: int = 0
     large_keys: DataFrame | None = None
+    unsettled: bool = False
 
     @classmethod
     def of(
@@ -72,35 +74,27 @@ class Groups:
             marked = lookup(rows, large_keys, keys, "left", n_large)
             small = marked.where(F.col(GROUP_ROWS).isNull()).drop(GROUP_ROWS) if all_rows > large_rows else None
             large = marked.where(F.col(GROUP_ROWS).isNotNull())
-            large = cls._cut(large.distinct() if drop_copies else large, keys, order, large_rows)
+            large = _salted(large.distinct() if drop_copies else large, order, large_rows)
         if small is not None:
             small = small.repartition(partition_count(spark, all_rows - large_rows, PARTITION_ROWS), *keys)
             small = _without_adjacent_copies(small, keys, order) if drop_copies else small
-        return cls(keys, order, small, large, n_large, large_rows, large_keys)
+        return cls(keys, order, small, large, n_large, large_rows, large_keys, unsettled=drop_copies)
 
     @classmethod
     def all_large(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_groups: int, group_rows: int
     ) -> Self:
         """Groups of one known size, such as a whole population, that are always spread over many tasks."""
-        large = cls._cut(rows.withColumn(GROUP_ROWS, F.lit(group_rows)), keys, order, n_groups * group_rows)
+        large = _salted(rows.withColumn(GROUP_ROWS, F.lit(group_rows)), order, n_groups * group_rows)
         return cls(tuple(keys), tuple(order), None, large, n_groups, n_groups * group_rows)
 
-    @staticmethod
-    def _cut(large: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int) -> DataFrame:
-        """Salt each large group into blocks: several per partition, so that hashing spreads them evenly."""
-        spark = large.sparkSession
-        n_blocks = 4 * partition_count(spark, n_rows, Limits.of(spark).block_rows)
-        block_rows = math.ceil(max(n_rows, 1) / n_blocks)
-        return large.withColumn(BLOCK, F.pmod(F.xxhash64(*order), F.ceil(F.col(GROUP_ROWS) / block_rows)))
-
     @property
     def row_id(self) -> str:
         return self.order[-1]
 
     @property
     def rows(self) -> DataFrame:
-        return self.gather(lambda part: part.drop(BLOCK, GROUP_ROWS))
+        return self.gather(lambda part: part.drop(BLOCK, PLACE, GROUP_ROWS))
 
     @property
     def types(self) -> dict[str, str]:
@@ -125,6 +119,12 @@ class Groups:
         done = self.map(step, large_step)
         return reduce(DataFrame.unionByName, (part for part in (done.small, done.large) if part is not None))
 
+    def settled(self) -> Self:
+        """The same rows, with the large part cheap to read twice: once for a summary and once to use it."""
+        if self.large is None or not self.unsettled:
+            return self
+        return replace(self, large=stage(self.large), unsettled=False)
+
     def with_columns(self, **columns: Column) -> Self:
         return self.map(lambda part: part.withColumns(columns))
 
@@ -147,10 +147,11 @@ class Groups:
         whole = whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
         def in_blocks(large: DataFrame) -> DataFrame:
-            totals = large.groupBy(*keys).agg(*named(aggregates))
-            return lookup(large, totals, keys) if by else self.lookup(large, materialize(totals))
+            table = large.groupBy(*keys).agg(*named(aggregates))
+            return lookup(large, table, keys) if by else self.lookup(large, materialize(table))
 
-        return self.map(lambda small: small.withColumns({n: a.over(whole) for n, a in aggregates.items()}), in_blocks)
+        totals = {name: aggregate.over(whole) for name, aggregate in aggregates.items()}
+        return self.settled().map(lambda small: small.withColumns(totals), in_blocks)
 
     def with_quantiles(self, shares: Sequence[float], **columns: str) -> Self:
         """Give every row, for each ``name=column``, the array of its group's exact quantiles."""
@@ -161,7 +162,7 @@ class Groups:
             found = exact_quantiles(large, self.keys, columns, shares, self.large_rows)
             return self.lookup(large, materialize(found), "left")
 
-        return self.map(lambda small: small.withColumns(quantiles), in_blocks)
+        return self.settled().map(lambda small: small.withColumns(quantiles), in_blocks)
 
     def with_table(self, table: DataFrame, how: str = "inner") -> Self:
         """Join a stored table that has at most one row per group."""
@@ -178,6 +179,14 @@ class Groups:
         return lookup(large, table, self.keys, how, self.n_large)
 
 
+def _salted(large: DataFrame, order: Sequence[str], n_rows: int) -> DataFrame:
+    """Deal each large group into blocks: several per partition, so that hashing spreads them evenly."""
+    spark = large.sparkSession
+    n_blocks = 4 * partition_count(spark, n_rows, Limits.of(spark).block_rows)
+    block_rows = math.ceil(max(n_rows, 1) / n_blocks)
+    return large.withColumn(BLOCK, F.pmod(F.xxhash64(*order), F.ceil(F.col(GROUP_ROWS) / block_rows)))
+
+
 def _without_adjacent_copies(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Copies sort next to each other, so the sort that later windows need anyway also finds them."""
     row_id = F.col(order[-1])

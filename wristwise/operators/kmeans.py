@@ -17,13 +17,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wristwise.functions.numbers import flag, named
-from wristwise.functions.vectors import POINT, distance, mean_point
+from wristwise.functions.vectors import POINT, axes, distance, mean_point
 from wristwise.operators.groups import GROUP_ROWS, AnyGroups, Groups, Step
 from wristwise.operators.lloyd import cluster_means, lloyd, spread_out_centres
 from wristwise.operators.tasks import Arrays, per_group, sample_of_large
 from wristwise.session import materialize
 
 SEEDING_POINTS = 4_096
+FALLBACK_SEEDING_POINTS = 256
 BORDER_POINTS = 16_384
 BORDER_SLOTS = 262_144
 MAX_PASSES = 300
@@ -82,7 +83,7 @@ class KMeans:
         # A sample of a nearly constant group can miss its few other points, so look at its distinct ones.
         rank = F.row_number().over(Window.partitionBy(keys).orderBy(F.desc("weight"), "ticket"))
         unseeded = _distinct(points.lookup(points.large, seeds, "left_anti"), points)
-        common = unseeded.withColumn("_rank", rank).where(F.col("_rank") < 1_000)
+        common = unseeded.withColumn("_rank", rank).where(F.col("_rank") <= FALLBACK_SEEDING_POINTS)
         return materialize(seeds.unionByName(per_group([common], keys, self._solve, CENTRES)))
 
     def _refined(self, points: Groups, seeds: DataFrame) -> DataFrame:
@@ -122,7 +123,10 @@ class KMeans:
         points, weights, k = group[POINT][order], group["weight"][order].astype(float), int(group["k"][0])
         if len(points) < k:
             return None
-        centres, labels = lloyd(points, weights, spread_out_centres(points, weights, k, self.starts))
+        trial = points[: 2 * SEEDING_POINTS], weights[: 2 * SEEDING_POINTS]
+        centres, labels = lloyd(*trial, spread_out_centres(*trial, k, self.starts))
+        if len(labels) < len(points):
+            centres, labels = lloyd(points, weights, centres[None])
         return {"centres": centres[None, self._numbering(centres, labels, group["first_id"][order])]}
 
     def _refine(self, summary: Arrays, state: Arrays) -> Arrays:
@@ -144,9 +148,9 @@ class KMeans:
 
 def recentre(clustered: AnyGroups, dimensions: int) -> AnyGroups:
     """Set ``centre`` to the exact mean of the row's cluster and ``distance`` to the distance from it."""
-    axes = {f"_axis_{axis}": F.avg(F.col(POINT)[axis]) for axis in range(dimensions)}
-    centred, centre = clustered.with_totals("cluster_id", **axes), F.array(*axes)
-    return centred.with_columns(centre=centre, distance=distance(F.col(POINT), centre)).drop(*axes)
+    means = {f"_mean_{axis}": F.avg(x) for axis, x in enumerate(axes(dimensions))}
+    centred, centre = clustered.with_totals("cluster_id", **means), F.array(*means)
+    return centred.with_columns(centre=centre, distance=distance(F.col(POINT), centre)).drop(*means)
 
 
 def flag_distant(clustered: AnyGroups, share: float = 0.95) -> AnyGroups:

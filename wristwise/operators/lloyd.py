@@ -47,7 +47,7 @@ def lloyd(points: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> tuple[
         moving = moving[changed]
         if not len(moving):
             break
-    best = np.flatnonzero(errors <= errors.min() * (1 + 1e-9))[0]
+    best = np.argmax(errors <= errors.min() * (1 + 1e-9))
     return centres[best], labels[best]
 
 

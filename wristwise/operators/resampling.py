@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from wristwise.functions.numbers import named, or_zero
 from wristwise.functions.times import FREQUENCIES, bin_number, bin_start, cadence_label, seconds_between
-from wristwise.operators.blocks import BLOCK
-from wristwise.operators.cleaning import NUMERIC_TYPES, anchor, interpolate, null_cells
+from wristwise.operators.anchors import anchors, interpolate, with_anchors, without_anchors
+from wristwise.operators.blocks import BLOCK, PLACE
+from wristwise.operators.cleaning import NUMERIC_TYPES, null_cells
 from wristwise.operators.series import Series
-from wristwise.session import Limits, partition_count
+from wristwise.session import Limits
 
 FILL_METHODS = ("interpolate", "forward_fill", "backward_fill", "zero", "drop")
 SUMMED = ("step_count", "duration_minutes")
@@ -93,54 +94,63 @@ def grid_size(step_seconds: int) -> Column:
 
 
 def full_grid(
-    series: Series, step_seconds: Column | int, rules: dict[str, BinRule], fill: Column | str | None = None
+    series: Series,
+    step_seconds: Column | int,
+    rules: dict[str, BinRule],
+    fill: Column | str | None = None,
+    only_kept: bool = False,
 ) -> Series:
     """Every bin from each series' first reading to its last, with ``bin_start`` and the rules' columns.
 
     The step and the fill method may be columns that differ between series. ``gap_cells`` counts a bin's
     null cells before filling and ``open_cells`` after; ``kept`` is false where ``drop`` rejects the bin.
+    With ``only_kept``, such bins are left out and the empty ones among them are never made.
     """
     gappy = [name for name, rule in rules.items() if rule.empty is None]
     configured = series.with_columns(_step=F.lit(step_seconds), _fill=F.lit(fill).cast("string"))
-    anchors = {f"_{name}": anchor(F.col(BIN), F.col(name)) for name in gappy}
-    occupied = _occupied_bins(configured, rules).with_columns(**anchors).with_neighbours(BIN, *anchors)
+    occupied = with_anchors(_occupied_bins(configured, rules), [BIN, *gappy], F.col(BIN))
     types = occupied.types
 
-    is_occupied = F.col(BIN) == F.col("_occupied")
+    drops_gaps = F.col("_fill").eqNullSafe("drop") & bool(gappy)
+    is_occupied = F.col(BIN) == anchors(BIN)[0].value
     own_values = {name: F.when(is_occupied, F.col(name)).otherwise(rule.empty) for name, rule in rules.items()}
     grid = (
-        _expand_gaps(occupied)
+        _expand_gaps(occupied, unless=drops_gaps & only_kept)
         .with_columns(**own_values, bin_start=bin_start(F.col(BIN), F.col("_step")))
         .with_columns(gap_cells=null_cells(gappy))
         .with_columns(**{name: _filled(name, types[name] in NUMERIC_TYPES) for name in gappy})
         .with_columns(open_cells=null_cells(gappy))
-        .with_columns(kept=~F.col("_fill").eqNullSafe("drop") | (F.col("open_cells") == 0))
+        .with_columns(kept=~drops_gaps | (F.col("open_cells") == 0))
     )
-    neighbours = [f"{name}_{side}" for name in (BIN, *anchors) for side in ("before", "after")]
-    return grid.drop("_step", "_fill", "_occupied", *anchors, *neighbours)
+    grid = grid.where(F.col("kept")) if only_kept else grid
+    return without_anchors(grid, [BIN, *gappy]).drop("_step", "_fill")
 
 
 def resample(
     series: Series, step_seconds: Column | int, rules: dict[str, BinRule], fill: Column | str | None = None
 ) -> DataFrame:
     """The filled grid as plain rows: the keys, ``bin_start`` and the rules' columns."""
-    return full_grid(series, step_seconds, rules, fill).rows.where("kept").select(*series.keys, "bin_start", *rules)
+    grid = full_grid(series, step_seconds, rules, fill, only_kept=True)
+    return grid.rows.select(*series.keys, "bin_start", *rules)
 
 
 def _occupied_bins(series: Series, rules: dict[str, BinRule]) -> Series:
     by = [*series.keys, "_step", "_fill", bin_number(F.col("ts"), F.col("_step")).alias(BIN)]
     values = named({name: rule.aggregate for name, rule in rules.items()})
-    bins = series.map(
-        lambda small: small.groupBy(*by).agg(*values),
-        lambda large: large.groupBy(*by).agg(*values, F.min(BLOCK).alias(BLOCK)),
-    )
-    return replace(bins, order=(BIN,))
+
+    def in_blocks(large: DataFrame) -> DataFrame:
+        """Bins are evenly spaced, so plain spans of time make blocks of bounded size."""
+        block = F.floor(F.col(BIN) / Limits.of(large.sparkSession).block_rows)
+        return large.groupBy(*by).agg(*values).withColumns({BLOCK: block, PLACE: F.col(BIN)})
+
+    bins = series.map(lambda small: small.groupBy(*by).agg(*values), in_blocks)
+    return replace(bins, order=(BIN,), unsettled=True, gapless=False)
 
 
-def _expand_gaps(bins: Series) -> Series:
-    """Repeat each bin for the empty bins that follow it; ``_occupied`` keeps its own number."""
-    first = F.col("_occupied")
-    last = F.coalesce(F.col(f"{BIN}_after") - 1, first)
+def _expand_gaps(bins: Series, unless: Column) -> Series:
+    """Repeat each bin, with its anchors, for the empty bins that follow it."""
+    own, following = anchors(BIN)
+    first, last = own.value, F.coalesce(F.when(~unless, following.value - 1), own.value)
 
     def in_blocks(large: DataFrame) -> DataFrame:
         """Cut the grid by time and spread the pieces first, so that even one vast gap is shared out."""
@@ -148,22 +158,22 @@ def _expand_gaps(bins: Series) -> Series:
         start = F.col(BLOCK) * size
         return (
             large.withColumn(BLOCK, F.explode(F.sequence(F.floor(first / size), F.floor(last / size))))
-            .repartition(partition_count(large.sparkSession, bins.large_rows, size), *bins.keys, BLOCK)
+            .repartition(bins.large_tasks, BLOCK, *bins.keys)
             .withColumn(BIN, F.explode(F.sequence(F.greatest(first, start), F.least(last, start + size - 1))))
+            .withColumn(PLACE, F.col(BIN))
         )
 
-    marked = bins.with_columns(_occupied=F.col(BIN))
-    return marked.map(lambda small: small.withColumn(BIN, F.explode(F.sequence(first, last))), in_blocks)
+    grid = bins.map(lambda small: small.withColumn(BIN, F.explode(F.sequence(first, last))), in_blocks)
+    return replace(grid, gapless=True)
 
 
 def _filled(name: str, numeric: bool) -> Column:
-    """An empty bin carries the anchors of the occupied bin that it came from, which lies before it."""
-    method, before, after = F.col("_fill"), F.coalesce(f"_{name}", f"_{name}_before"), F.col(f"_{name}_after")
+    method, (before, after) = F.col("_fill"), anchors(name)
     between = [interpolate(F.col(BIN), before, after)] if numeric else []
     substitute = (
-        F.when(method == "interpolate", F.coalesce(*between, before["value"], after["value"]))
-        .when(method == "forward_fill", before["value"])
-        .when(method == "backward_fill", after["value"])
+        F.when(method == "interpolate", F.coalesce(*between, before.value, after.value))
+        .when(method == "forward_fill", before.value)
+        .when(method == "backward_fill", after.value)
     )
     return F.coalesce(name, substitute.when(method == "zero", 0) if numeric else substitute)
 
@@ -177,7 +187,7 @@ def alignment_counts() -> dict[str, Column]:
 def native_cadence(series: Series) -> DataFrame:
     """Per series: ``n_readings``, the most frequent gap (the smallest on ties) and its label."""
     gap = seconds_between(F.col("ts_before"), F.col("ts")).alias("gap")
-    counts = series.with_neighbours("ts").aggregate(gap, n=F.count("*"))
+    counts = series.with_neighbours("ts", ahead=False).aggregate(gap, n=F.count("*"))
     rank = F.when(F.col("gap").isNotNull(), F.struct(-F.col("n"), "gap"))
     usual = counts.groupBy(*series.keys).agg(F.sum("n").alias("n_readings"), F.min(rank)["gap"].alias("gap"))
     return usual.select(

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wristwise.functions.numbers import TOLERANCE, named, or_zero
+from wristwise.functions.numbers import TOLERANCE, finite, named, or_zero
 from wristwise.functions.vectors import POINT
 from wristwise.operators.groups import AnyGroups
 
@@ -24,7 +24,7 @@ def _deviation(column: str) -> Column:
 
 
 def _z_score(column: str, mean: Column, deviation: Column) -> Column:
-    return or_zero(F.when(deviation >= TOLERANCE, F.try_divide(F.col(column) - mean, deviation)))
+    return or_zero(F.when(deviation >= TOLERANCE, finite(F.try_divide(F.col(column) - mean, deviation))))
 
 
 def standardize(groups: AnyGroups, columns: Sequence[str]) -> AnyGroups:
@@ -38,8 +38,13 @@ def standardize(groups: AnyGroups, columns: Sequence[str]) -> AnyGroups:
 def population_scaling(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column: its ``axis``, ``feature`` name, ``mean`` and ``deviation`` over all rows."""
     axes = (
-        F.struct(*named({"axis": F.lit(i), "feature": F.lit(c), "mean": F.col(f"_{c}_mean"), "deviation": _deviation(c)}))
-        for i, c in enumerate(columns)
+        F.struct(
+            F.lit(axis).alias("axis"),
+            F.lit(column).alias("feature"),
+            F.col(f"_{column}_mean").alias("mean"),
+            _deviation(column).alias("deviation"),
+        )
+        for axis, column in enumerate(columns)
     )
     return rows.agg(*named(_moments(columns))).select(F.inline(F.array(*axes)))
 

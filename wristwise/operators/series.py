@@ -2,100 +2,120 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wristwise.functions.numbers import named
-from wristwise.operators.blocks import BLOCK, cut_in_order, lookup, with_running_total
+from wristwise.operators.blocks import BLOCK, PLACE, cut_in_order, lookup, with_block_offsets, within_block
 from wristwise.operators.groups import Groups
 from wristwise.session import Limits
 
 POSITION = "_position"
 
 
+@dataclass(frozen=True)
 class Series(Groups):
     """Groups whose row order matters.
 
-    A short series is one window partition. A long one is cut into consecutive blocks that are worked
-    on in parallel and then stitched together, with exactly the same result.
+    A short series is one window partition. A long one is cut, when an operation first needs it, into
+    consecutive blocks that are worked on in parallel and stitched together, with exactly the same result.
+    ``gapless`` says that the places within those blocks still count up by one.
     """
 
-    @staticmethod
-    def _cut(large: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int) -> DataFrame:
-        return cut_in_order(large, [*keys, *order], n_rows)
-
-    def _in_order(self, *within: str) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *within).orderBy(*self.order)
+    gapless: bool = False
 
     def where(self, condition: Column) -> Series:
         """Filter rows. Positions no longer hold afterwards, so they are dropped."""
-        return super().where(condition).drop(POSITION)
+        return replace(super().where(condition).drop(POSITION), gapless=False)
+
+    def in_order(self) -> Series:
+        """Have the long series cut into consecutive blocks and cheap to read."""
+        if self.large is None or PLACE in self.large.columns:
+            return self.settled()
+        blocks = cut_in_order(self.large, [*self.keys, *self.order], self.large_rows)
+        return replace(self, large=blocks, unsettled=False, gapless=True)
 
     def with_position(self) -> Series:
         """Add ``POSITION``, the row's number in its series, counted from 0."""
         if POSITION in self.types:
             return self
+        series = self.in_order()
 
         def in_blocks(large: DataFrame) -> DataFrame:
-            counted = with_running_total(large, self.keys, self.order, F.lit(1))
-            return counted.withColumnRenamed("_before", POSITION).drop("_total")
+            placed = with_block_offsets(large, self.keys, F.lit(1))
+            if series.gapless:
+                local = F.col(PLACE) - F.col("_first")
+            else:
+                placed, local = self._by_block(placed), F.row_number().over(within_block(self.keys)) - 1
+            return placed.withColumn(POSITION, F.col("_offset") + local).drop("_offset", "_total", "_first")
 
-        position = F.row_number().over(self._in_order()).cast("long") - 1
-        return self.map(lambda small: small.withColumn(POSITION, position), in_blocks)
+        position = F.row_number().over(self._whole()).cast("long") - 1
+        return series.map(lambda small: small.withColumn(POSITION, position), in_blocks)
 
-    def with_neighbours(self, *columns: str) -> Series:
-        """Add ``<column>_before`` and ``<column>_after``: its nearest non-null values on other rows."""
+    def with_neighbours(self, *columns: str, ahead: bool = True) -> Series:
+        """Add each column's nearest non-null value on an earlier row as ``<column>_before``.
+
+        With ``ahead``, also add that of a later row as ``<column>_after``.
+        """
         if not columns:
             return self
-        sides = [
-            (f"{column}_{side}", column, shift, edge)
-            for column in columns
-            for side, shift, edge in (("before", "lag", F.max_by), ("after", "lead", F.min_by))
-        ]
+        directions = [("before", "lag", F.max_by), ("after", "lead", F.min_by)][: 1 + ahead]
+        wanted = [(f"{column}_{side}", column, shift, edge) for column in columns for side, shift, edge in directions]
 
         def nearest(shift: str, column: str, window: WindowSpec) -> Column:
             return F.expr(f"{shift}(`{column}`) IGNORE NULLS").over(window)
 
         def whole(small: DataFrame) -> DataFrame:
-            return small.withColumns({name: nearest(shift, c, self._in_order()) for name, c, shift, _ in sides})
+            window = self._whole()
+            return small.withColumns({name: nearest(shift, column, window) for name, column, shift, _ in wanted})
 
         def in_blocks(large: DataFrame) -> DataFrame:
-            place = F.struct(*self.order)
-            edges = {name: edge(c, F.when(F.col(c).isNotNull(), place)) for name, c, _, edge in sides}
-            across = Window.partitionBy(*self.keys).orderBy(BLOCK)
+            inside, across = within_block(self.keys), Window.partitionBy(*self.keys).orderBy(BLOCK)
+            edges = {name: edge(c, F.when(F.col(c).isNotNull(), F.col(PLACE))) for name, c, _, edge in wanted}
             carried = (
                 large.groupBy(*self.keys, BLOCK)
                 .agg(*named(edges))
-                .withColumns({name: nearest(shift, name, across) for name, _, shift, _ in sides})
-            )
-            return lookup(large, carried, [*self.keys, BLOCK]).withColumns(
-                {name: F.coalesce(nearest(shift, c, self._in_order(BLOCK)), name) for name, c, shift, _ in sides}
+                .withColumns({name: nearest(shift, name, across) for name, _, shift, _ in wanted})
             )
+            found = {name: F.coalesce(nearest(shift, column, inside), name) for name, column, shift, _ in wanted}
+            return lookup(self._by_block(large), carried, [*self.keys, BLOCK]).withColumns(found)
 
-        return self.map(whole, in_blocks)
+        return replace(self.in_order().map(whole, in_blocks), unsettled=True)
 
     def with_trailing(self, n_rows: int, **aggregates: Column) -> Series:
         """Give every row plain aggregates of itself and the ``n_rows - 1`` rows before it."""
 
-        def over(rows: DataFrame, *within: str) -> DataFrame:
-            frame = self._in_order(*within).rowsBetween(1 - n_rows, 0)
+        def over(rows: DataFrame, window: WindowSpec) -> DataFrame:
+            frame = window.rowsBetween(1 - n_rows, 0)
             return rows.withColumns({name: value.over(frame) for name, value in aggregates.items()})
 
         def in_blocks(large: DataFrame) -> DataFrame:
             """Cut equal blocks by position and lend the end of each to the next."""
             block_rows = max(Limits.of(large.sparkSession).block_rows, n_rows)
             home, reach = (F.floor((F.col(POSITION) + ahead) / block_rows) for ahead in (0, n_rows - 1))
-            lent = large.withColumn(BLOCK, F.explode(F.sequence(home, reach)))
-            return over(lent, BLOCK).where(F.col(BLOCK) == home)
+            lent = self._by_block(large.withColumn(BLOCK, F.explode(F.sequence(home, reach))))
+            return over(lent, within_block(self.keys)).where(F.col(BLOCK) == home)
 
-        return self.with_position().map(over, in_blocks)
+        done = self.with_position().map(lambda small: over(small, self._whole()), in_blocks)
+        return replace(done, unsettled=True, gapless=False)
 
     def with_run_lengths(self, **conditions: Column) -> Series:
         """For each ``name=condition``, count the rows in a row up to this one that meet it. Null fails."""
         position = F.col(POSITION)
         breaks = {name: F.when(condition, None).otherwise(position) for name, condition in conditions.items()}
         lengths = {name: position - F.coalesce(name, f"{name}_before", F.lit(-1)) for name in conditions}
-        measured = self.with_position().with_columns(**breaks).with_neighbours(*conditions).with_columns(**lengths)
-        return measured.drop(*(f"{name}_{side}" for name in conditions for side in ("before", "after")))
+        marked = self.with_position().with_columns(**breaks).with_neighbours(*conditions, ahead=False)
+        return marked.with_columns(**lengths).drop(*neighbour_columns(*conditions))
+
+    def _whole(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(*self.order)
+
+    def _by_block(self, large: DataFrame) -> DataFrame:
+        return large.repartition(self.large_tasks, BLOCK, *self.keys)
+
+
+def neighbour_columns(*columns: str) -> list[str]:
+    """The names that ``with_neighbours`` can add for these columns."""
+    return [f"{column}_{side}" for column in columns for side in ("before", "after")]

@@ -61,7 +61,7 @@ def per_group(
 
     def run(*groups: pa.Table) -> pa.Table:
         result = routine(*(_arrays(group, keys) for group in groups)) if all(map(len, groups)) else None
-        if result is None:
+        if result is None or not len(result[results[0].name]):
             return arrow_schema.empty_table()
         columns = [_to_arrow(result[field.name], field.type) for field in results]
         return pa.table([pa.repeat(groups[0][key][0], len(columns[0])) for key in keys] + columns, schema=arrow_schema)

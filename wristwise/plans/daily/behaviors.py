@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wristwise.functions.health import BEHAVIOR_LABELS, DAILY_METRICS, behavior_label, daily_averages
+from wristwise.functions.numbers import named
 from wristwise.functions.vectors import POINT, coordinates
 from wristwise.operators.cluster_quality import quality_scores
 from wristwise.operators.dbscan import DBSCAN
@@ -56,15 +57,17 @@ def daily_behavior_insights(spark: SparkSession, source: str, output: str | None
     """
     out = Output(spark, output, "daily_behavior_insights")
     behavior = ["wearer_id", "cluster_id", "behavior_label"]
-    days = out.write("days", _own_behaviors(spark, source).rows.select(*behavior, "record_id", "record_date", *DAILY_METRICS))
+    labelled = _own_behaviors(spark, source).rows
+    days = out.write("days", labelled.select(*behavior, "record_id", "record_date", *DAILY_METRICS))
 
     wearer = Window.partitionBy("wearer_id")
     total = F.sum("n_days").over(wearer)
     healthy, _, at_risk = (
-        F.sum(F.when(F.col("behavior_label") == label, F.col("n_days"))).over(wearer) / total for label in BEHAVIOR_LABELS
+        F.sum(F.when(F.col("behavior_label") == label, F.col("n_days"))).over(wearer) / total
+        for label in BEHAVIOR_LABELS
     )
     insight = F.when(at_risk > WARN_SHARE, "warn").when(healthy > PRAISE_SHARE, "praise").otherwise("mixed")
-    profiles = days.groupBy(behavior).agg(*(value.alias(name) for name, value in daily_averages().items()))
+    profiles = days.groupBy(behavior).agg(*named(daily_averages()))
     profiles = profiles.select(*behavior, total.alias("total_days"), "n_days", *AVERAGES, insight.alias("insight"))
     return out.write("profiles", profiles)
 
@@ -78,7 +81,9 @@ def population_behavior_clusters(spark: SparkSession, source: str, output: str |
     days = read_table(spark, source, "daily_metrics")
     clustered = cluster_population(out, days, ["record_id"], DAILY_METRICS, "steps", descending=True)
     label = behavior_label(F.col("cluster_id")).alias("behavior_label")
-    return flag_distant(clustered).rows.select("record_id", "wearer_id", "cluster_id", label, "distance", "cluster_anomaly")
+    return flag_distant(clustered).rows.select(
+        "record_id", "wearer_id", "cluster_id", label, "distance", "cluster_anomaly"
+    )
 
 
 def population_dbscan_days(spark: SparkSession, source: str) -> DataFrame:

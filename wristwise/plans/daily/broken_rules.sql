@@ -1,6 +1,8 @@
 -- One row per rule that a row of `days`, which the using statement defines, breaks.
-SELECT *, 1 AS rule_no, if(heart_rate > 100, 'High', 'Low') || ' Heart Rate' AS anomaly_type, heart_rate AS metric_value,
-    round_even(heart_rate, 0)::BIGINT || ' BPM' AS value_text, if(abs(heart_rate - 72) > 30, 'high', 'medium') AS severity
+SELECT *, 1 AS rule_no, if(heart_rate > 100, 'High', 'Low') || ' Heart Rate' AS anomaly_type,
+    heart_rate AS metric_value,
+    round_even(heart_rate, 0)::BIGINT || ' BPM' AS value_text,
+    if(abs(heart_rate - 72) > 30, 'high', 'medium') AS severity
 FROM days
 WHERE heart_rate NOT BETWEEN 50 AND 100
 UNION ALL

@@ -1,5 +1,6 @@
 WITH halved AS (
-    SELECT *, row_number() OVER (wearer ORDER BY record_date, record_id) <= greatest(count(*) OVER wearer // 2, 1) AS earlier
+    SELECT *,
+        row_number() OVER (wearer ORDER BY record_date, record_id) <= greatest(count(*) OVER wearer // 2, 1) AS earlier
     FROM {{finite_days}}
     WHERE record_date IS NOT NULL
     WINDOW wearer AS (PARTITION BY wearer_id)

@@ -60,7 +60,9 @@ def health_report_export(spark: SparkSession, source: str, output: str | None =
     }
     out.write_all(exports, file_format="csv")
 
-    ranges = {f"{name}_{metric}": of(metric) for metric in DAILY_METRICS for name, of in (("min", F.min), ("max", F.max))}
+    ranges = {
+        f"{name}_{metric}": of(metric) for metric in DAILY_METRICS for name, of in (("min", F.min), ("max", F.max))
+    }
     level = risk_level(F.col("health_score"), F.col("ml_anomaly_count"))
     report = score_wearers(days, **ranges, ml_anomaly_count=F.count_if("ml_anomaly")).select(
         "wearer_id",

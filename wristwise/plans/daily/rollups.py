@@ -14,7 +14,7 @@ from wristwise.sources.tables import distinct_readings, read_feeds, read_table
 
 # A night runs from noon to noon, and its sleep should last this many minutes.
 NIGHT_STARTS_HOUR = 12
-MIN_SLEEP_MINUTES, MAX_SLEEP_MINUTES = 180, 720
+NORMAL_SLEEP_MINUTES = (180, 720)
 
 
 def _days_from_feeds(spark: SparkSession, source: str) -> DataFrame:
@@ -54,11 +54,12 @@ def intraday_health_scores(spark: SparkSession, source: str) -> DataFrame:
 def nightly_sleep_check(spark: SparkSession, source: str) -> DataFrame:
     """Sleep segments added up to nights, graded High if the night was too short and Medium if too long."""
     night = add_seconds(F.col("ts"), -NIGHT_STARTS_HOUR * 3600).cast("date")
-    minutes = F.round("sleep_minutes", 6)
-    severity = F.when(minutes < MIN_SLEEP_MINUTES, "High").when(minutes > MAX_SLEEP_MINUTES, "Medium").otherwise("Normal")
+    minutes, (shortest, longest) = F.round("sleep_minutes", 6), NORMAL_SLEEP_MINUTES
+    severity = F.when(minutes < shortest, "High").when(minutes > longest, "Medium").otherwise("Normal")
     segments = read_table(spark, source, "sleep_readings").dropna(subset=["ts", "duration_minutes"])
+    segments = segments.withColumns({"night_date": night, "asleep": minutes_asleep()})
     return (
-        distinct_readings(segments.withColumns({"night_date": night, "asleep": minutes_asleep()}), "night_date", "asleep")
+        distinct_readings(segments, "night_date", "asleep")
         .groupBy("wearer_id", "night_date")
         .agg(F.count("*").alias("n_segments"), F.sum("asleep").alias("sleep_minutes"))
         .withColumns({"sleep_hours": F.col("sleep_minutes") / 60, "severity": severity})

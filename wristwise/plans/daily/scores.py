@@ -47,4 +47,6 @@ def daily_issue_severity(spark: SparkSession, source: str) -> DataFrame:
 def daily_anomaly_events(spark: SparkSession, source: str) -> DataFrame:
     """One event for each heart rate, activity or sleep rule that a day breaks."""
     events = read_table(spark, source, "daily_metrics").select("*", F.inline(health.rule_events()))
-    return events.select("record_id", "anomaly_type", "wearer_id", "record_date", "metric_value", "value_text", "severity")
+    return events.select(
+        "record_id", "anomaly_type", "wearer_id", "record_date", "metric_value", "value_text", "severity"
+    )

@@ -10,7 +10,12 @@ from wristwise.operators.cluster_quality import RARE_SHARE, cluster_shares, flag
 from wristwise.operators.features import SHAPE_FEATURES, SHAPE_WINDOW, window_features
 from wristwise.operators.groups import Groups
 from wristwise.plans.inputs import WEARER, wearer_series
-from wristwise.plans.modelling.clusters import check_cluster_method, cluster_windows, dbscan_window_clusters, window_points
+from wristwise.plans.modelling.clusters import (
+    check_cluster_method,
+    cluster_windows,
+    dbscan_window_clusters,
+    window_points,
+)
 from wristwise.session import materialize
 from wristwise.sources.store import Output
 from wristwise.sources.tables import VALUE_COLUMNS
@@ -49,7 +54,9 @@ def cluster_detection(
         )
     )
     out.write("report", report)
-    return windows.select("wearer_id", "window_id", "start_ts", "cluster_id", "cluster_share", "cluster_anomaly", "severity")
+    return windows.select(
+        "wearer_id", "window_id", "start_ts", "cluster_id", "cluster_share", "cluster_anomaly", "severity"
+    )
 
 
 def cluster_outlier_report(spark: SparkSession, source: str, rare_share: float = RARE_SHARE) -> DataFrame:

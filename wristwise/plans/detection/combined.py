@@ -30,7 +30,7 @@ def combined_anomaly_export(spark: SparkSession, source: str, output: str | None
     value, data_type = F.col("value"), F.col("data_type")
     unusual = F.coalesce(*(F.when(data_type == kind, ~value.between(*ends)) for kind, ends in USUAL_RANGES.items()))
     by_range, by_jump, by_level = map(F.col, METHOD_FLAGS)
-    judged = flag_jumps(_with_levels(feed_series(spark, source)), "value").rows
+    judged = flag_jumps(_with_levels(feed_series(spark, source).in_order()), "value").rows
     readings = out.write(
         "readings",
         judged.withColumn("threshold_anomaly", flag(unusual)).select(

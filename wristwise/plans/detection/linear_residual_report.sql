@@ -8,7 +8,8 @@ WITH judged AS (
     WINDOW wearer AS (PARTITION BY wearer_id)
 )
 SELECT wearer_id, n_readings, residual_std, threshold, band_width, count(*) FILTER (strays) AS n_anomalies,
-    count(*) FILTER (strays AND size > 2 * threshold) AS n_high, count(*) FILTER (strays AND size <= 2 * threshold) AS n_medium,
+    count(*) FILTER (strays AND size > 2 * threshold) AS n_high,
+    count(*) FILTER (strays AND size <= 2 * threshold) AS n_medium,
     100 * avg(strays::INT) AS anomaly_pct
 FROM judged
 GROUP BY ALL

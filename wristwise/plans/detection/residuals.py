@@ -30,7 +30,7 @@ def residual_detection(
     wearers without two usable times as ``unfitted``.
     """
     out = Output(spark, output, "residual_detection")
-    series, column = wearer_series(spark, source, data_type, values_only=True), VALUE_COLUMNS[data_type]
+    series, column = wearer_series(spark, source, data_type, values_only=True).in_order(), VALUE_COLUMNS[data_type]
     trends = out.write("trends", fit_trends(series, column))
     fitted = apply_trends(series, trends, column)
     judged = flag_outside_band(fitted, deviations).rows.select(

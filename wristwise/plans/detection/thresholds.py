@@ -37,7 +37,9 @@ def threshold_detection(
     """
     out = Output(spark, output, "threshold_detection")
     judged = _judged_feeds(spark, source, overrides or {}).rows.withColumnRenamed("value", "metric_value")
-    columns = ["data_type", "reading_id", "wearer_id", "ts", "metric_value", "threshold_anomaly", "anomaly_reason", "severity"]
+    columns = [
+        "data_type", "reading_id", "wearer_id", "ts", "metric_value", "threshold_anomaly", "anomaly_reason", "severity"
+    ]
     readings = out.write("readings", judged.select(*columns, *RULE_FIELDS))
     out.write("report", readings.groupBy(*SERIES, *RULE_FIELDS).agg(*named(_anomaly_counts())))
     return readings.select(columns)

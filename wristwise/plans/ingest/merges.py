@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from wristwise.functions.health import DAILY_METRICS
 from wristwise.functions.numbers import clip_negative, named, or_zero
-from wristwise.functions.times import FREQUENCIES, bin_number, floor_time
+from wristwise.functions.times import FREQUENCIES, bin_number, floor_time, month_of
 from wristwise.session import materialize
 from wristwise.sources.store import Output, Table
 from wristwise.sources.tables import read_table, stack
 
-DAY_KEY = ("wearer_id", "record_date")
+DAY_KEY = ("month", "wearer_id", "record_date")
 
 
 def upsert_daily_revisions(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -31,11 +31,11 @@ def upsert_daily_revisions(spark: SparkSession, source: str, output: str | None
     undated = stack([originals, revisions]).where(F.col("record_date").isNull()).distinct()
     out.table("quarantine", key=["has_original", "source_id"]).append_new(undated)
 
-    days = out.table("days", key=DAY_KEY)
+    days = days_table(out)
     merge_days(days, originals)
     merge_days(days, revisions)
     kind = F.when(F.col("received_at").isNull(), "kept").when(F.col("has_original"), "updated").otherwise("inserted")
-    return days.read().select(*DAY_KEY, *DAILY_METRICS, "source_id", kind.alias("change_kind"))
+    return days.read().select("wearer_id", "record_date", *DAILY_METRICS, "source_id", kind.alias("change_kind"))
 
 
 def merge_late_step_bins(spark: SparkSession, source: str, output: str | None = None, n_loads: int = 3) -> DataFrame:
@@ -50,7 +50,7 @@ def merge_late_step_bins(spark: SparkSession, source: str, output: str | None =
         "last_received_at": F.max("received_at"),
     }
     for load in loads_by_arrival(read_table(spark, source, "step_readings"), n_loads):
-        merge_bins(out, load, FREQUENCIES["1hour"], totals)
+        merge_bins(out, FREQUENCIES["1hour"], totals, load)
     return out.table("bins").read()
 
 
@@ -64,9 +64,14 @@ def revised_versions(revisions: DataFrame) -> DataFrame:
     return revisions.withColumnRenamed("revision_id", "source_id").withColumn("has_original", F.lit(False))
 
 
+def days_table(out: Output) -> Table:
+    """The current version of every day, split by month so that a load of recent days reads only those."""
+    return out.table("days", key=DAY_KEY, partition_by=["month"])
+
+
 def merge_days(days: Table, versions: DataFrame) -> None:
     """Let the newest version of each day win, whether it is in the load or already stored."""
-    rivals = versions.where(F.col("record_date").isNotNull())
+    rivals = versions.dropna(subset="record_date").withColumn("month", month_of(F.col("record_date")))
     if days.exists():
         rivals = rivals.unionByName(days.matching(rivals, DAY_KEY))
     winners = rivals.groupBy(*DAY_KEY).agg(
@@ -99,7 +104,7 @@ def log_readings(out: Output, load: DataFrame) -> tuple[Table, DataFrame]:
     return log, timed
 
 
-def merge_bins(out: Output, load: DataFrame, step_seconds: int, aggregates: dict[str, Column]) -> None:
+def merge_bins(out: Output, step_seconds: int, aggregates: dict[str, Column], load: DataFrame) -> None:
     """Log a load of readings and recompute, from the log, the ``bins`` that it falls into."""
     key = ["wearer_id", "bin_start"]
     start = floor_time(F.col("ts"), step_seconds)

@@ -4,7 +4,8 @@ WITH bins AS (
     WHERE ts IS NOT NULL AND heart_rate IS NOT NULL
     GROUP BY ALL
 ), numbered AS (
-    SELECT *, coalesce(v, v0 + (v1 - v0) * progress) AS x, row_number() OVER (PARTITION BY wearer_id ORDER BY bin_start) - 1 AS i
+    SELECT *, coalesce(v, v0 + (v1 - v0) * progress) AS x,
+        row_number() OVER (PARTITION BY wearer_id ORDER BY bin_start) - 1 AS i
     FROM {{complete_grid}}
 )
 SELECT wearer_id, window_id, min(bin_start) AS start_ts, count(v)::INT AS n_observed, avg(x) AS mean_value,

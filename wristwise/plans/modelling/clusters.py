@@ -51,7 +51,9 @@ def cluster_population(
     """Three clusters over all rows, numbered by a feature. Writes the ``scaling`` and the ``clusters``."""
     points = population_points(rows, out.write("scaling", population_scaling(rows, features)), ids)
     dimensions = len(features)
-    kmeans = KMeans(dimensions, tolerance=POPULATION_TOLERANCE, rank_axis=features.index(rank_by), descending=descending)
+    kmeans = KMeans(
+        dimensions, tolerance=POPULATION_TOLERANCE, rank_axis=features.index(rank_by), descending=descending
+    )
     clustered = recentre(kmeans.cluster(points, 3), dimensions)
     out.write("clusters", clustered.aggregate("cluster_id", "centre", size=F.count("*")).drop(POPULATION))
     return clustered
@@ -93,6 +95,6 @@ def pca_window_projection(spark: SparkSession, source: str) -> DataFrame:
     """All wearers' heart rate windows on their first two principal components."""
     windows = _heart_rate_windows(spark, source)
     points = population_points(windows, population_scaling(windows, BASIC_FEATURES), WINDOW)
-    return project(points, len(BASIC_FEATURES)).rows.select(
-        *WINDOW, F.abs("pc1").alias("abs_pc1"), F.abs("pc2").alias("abs_pc2"), "explained_1", "explained_2", "pc1", "pc2"
-    )
+    sizes = F.abs("pc1").alias("abs_pc1"), F.abs("pc2").alias("abs_pc2")
+    projected = project(points, len(BASIC_FEATURES)).rows
+    return projected.select(*WINDOW, *sizes, "explained_1", "explained_2", "pc1", "pc2")

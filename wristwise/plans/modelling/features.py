@@ -64,7 +64,9 @@ def constant_features(spark: SparkSession, source: str) -> DataFrame:
 
 def top_variance_features(spark: SparkSession, source: str, n_features: int = 5) -> DataFrame:
     """Each series' most variable basic features, with their variance and mean."""
-    return most_variable(feature_spread(window_features_basic(spark, source), SERIES, BASIC_FEATURES), SERIES, n_features)
+    return most_variable(
+        feature_spread(window_features_basic(spark, source), SERIES, BASIC_FEATURES), SERIES, n_features
+    )
 
 
 def aligned_window_features(spark: SparkSession, source: str, window_minutes: int = 60) -> DataFrame:

@@ -33,7 +33,7 @@ def changepoint_trend_forecast(
     Writes the parameters as ``trends``, MAE and RMSE as ``errors``, and the ``forecast``.
     """
     out = Output(spark, output, "changepoint_trend_forecast")
-    series = feed_series(spark, source, values_only=True)
+    series = feed_series(spark, source, values_only=True).in_order()
     fitted = apply_trends(series, out.write("trends", fit_trends(series, "value")), "value")
     tables = {"forecast": forecast(fitted, horizon_minutes), "errors": fitted.aggregate(**fit_errors())}
     return out.write_all(tables)["forecast"]
@@ -64,7 +64,7 @@ def forecast_backtest(spark: SparkSession, source: str, horizon_minutes: int = H
     ``coverage_pct`` is the share of the held-out readings inside the 95% band. Series that are too short
     to leave anything to fit are left out.
     """
-    series = feed_series(spark, source, values_only=True).with_totals(end_ts=F.max("ts"))
+    series = feed_series(spark, source, values_only=True).in_order().with_totals(end_ts=F.max("ts"))
     held_out = F.col("ts") > add_seconds(F.col("end_ts"), -60 * horizon_minutes)
     trends = materialize(fit_trends(series.where(~held_out), "value"))
     return apply_trends(series.where(held_out), trends, "value").aggregate(

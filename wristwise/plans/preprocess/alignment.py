@@ -25,7 +25,7 @@ from wristwise.operators.resampling import (
     sum_of,
 )
 from wristwise.operators.series import Series
-from wristwise.plans.inputs import feed_series, heart_rate_series, timed_series, wearer_series
+from wristwise.plans.inputs import READING, feed_series, heart_rate_series, timed_series, wearer_series
 from wristwise.sources.tables import read_feeds, read_mixed, read_table
 
 DEFAULT_SETTINGS = {"target_frequency": "1min", "fill_method": "interpolate"}
@@ -40,20 +40,25 @@ def detect_cadence(spark: SparkSession, source: str) -> DataFrame:
 def heart_rate_minutes(spark: SparkSession, source: str) -> Series:
     """The cleaned heart rates on an interpolated one-minute grid, for further series operations."""
     cleaned = clean(heart_rate_series(spark, source, size=grid_size(MINUTE)), ["heart_rate"])
-    rules = {"n_readings": count_of("*"), "heart_rate": mean_of("heart_rate"), "has_outlier": any_of("heart_rate_outlier")}
+    rules = {
+        "n_readings": count_of("*"), "heart_rate": mean_of("heart_rate"), "has_outlier": any_of("heart_rate_outlier")
+    }
     return full_grid(cleaned, MINUTE, rules, "interpolate")
 
 
 def align_heart_rate(spark: SparkSession, source: str) -> DataFrame:
     """Cleaned heart rates on a gapless one-minute grid that keeps the outlier flags."""
-    return heart_rate_minutes(spark, source).rows.select("wearer_id", "bin_start", "n_readings", "heart_rate", "has_outlier")
+    return heart_rate_minutes(spark, source).rows.select(
+        "wearer_id", "bin_start", "n_readings", "heart_rate", "has_outlier"
+    )
 
 
 def resample_steps(spark: SparkSession, source: str, frequency: str = "15min") -> DataFrame:
     """Step readings added up on a complete grid; negative counts and empty bins give 0."""
     step = step_of(frequency)
     series = wearer_series(spark, source, "steps", size=grid_size(step))
-    return resample(series, step, {"n_readings": count_of("*"), "step_count": sum_of(clip_negative(F.col("step_count")))})
+    rules = {"n_readings": count_of("*"), "step_count": sum_of(clip_negative(F.col("step_count")))}
+    return resample(series, step, rules)
 
 
 def resample_sleep_stages(spark: SparkSession, source: str, frequency: str = "1hour") -> DataFrame:
@@ -78,7 +83,7 @@ def resample_forward_fill(spark: SparkSession, source: str, frequency: str = "5m
 
 def _resample_mixed(spark: SparkSession, source: str, frequency: str, fill: str, columns: Sequence[str]) -> DataFrame:
     step = step_of(frequency)
-    series = timed_series(read_mixed(spark, source).select("wearer_id", "ts", "reading_id", *columns), size=grid_size(step))
+    series = timed_series(read_mixed(spark, source).select(*READING, *columns), size=grid_size(step))
     return resample(series, step, default_rules(series, columns), fill)
 
 
@@ -129,7 +134,7 @@ def align_by_wearer_settings(spark: SparkSession, source: str) -> DataFrame:
 def alignment_report(spark: SparkSession, source: str) -> DataFrame:
     """Per wearer, what aligning by their settings does: frequencies, rows before and after, and gaps filled."""
     settings = read_table(spark, source, "wearer_settings").select("wearer_id", *DEFAULT_SETTINGS)
-    series = heart_rate_series(spark, source, size=grid_size(MINUTE))
+    series = heart_rate_series(spark, source, size=grid_size(MINUTE)).in_order()
     counts = alignment_counts()
     return (
         native_cadence(series)

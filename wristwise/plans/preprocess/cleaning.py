@@ -21,7 +21,8 @@ def _parse_status() -> Column:
 
 def parse_timestamps(spark: SparkSession, source: str) -> DataFrame:
     """Each exported reading's time text read as UTC, marked as parsed, invalid or missing."""
-    return distinct_readings(read_mixed(spark, source).withColumn("parse_status", _parse_status()), "ts", "parse_status")
+    parsed = read_mixed(spark, source).withColumn("parse_status", _parse_status())
+    return distinct_readings(parsed, "ts", "parse_status")
 
 
 def clean_heart_rate(spark: SparkSession, source: str) -> DataFrame:
@@ -58,7 +59,9 @@ def validate_mixed_readings(spark: SparkSession, source: str, output: str | None
 
     untimed = raw.where(F.col("ts").isNull()).withColumn("reason", F.concat(_parse_status(), F.lit("_timestamp")))
     empty = checked.where(~F.col("has_value")).select(*READING, F.lit("no_values").alias("reason"))
-    tables = {"readings": checked.where("has_value").drop("has_value"), "quarantine": stack([untimed.distinct(), empty])}
+    tables = {
+        "readings": checked.where("has_value").drop("has_value"), "quarantine": stack([untimed.distinct(), empty])
+    }
     return out.write_all(tables)["readings"]
 
 

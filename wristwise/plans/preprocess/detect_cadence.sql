@@ -1,5 +1,6 @@
 WITH gaps AS (
-    SELECT wearer_id, data_type, epoch_us(ts) - lag(epoch_us(ts)) OVER (PARTITION BY wearer_id, data_type ORDER BY ts) AS gap
+    SELECT wearer_id, data_type,
+        epoch_us(ts) - lag(epoch_us(ts)) OVER (PARTITION BY wearer_id, data_type ORDER BY ts) AS gap
     FROM {{feeds}}
     WHERE ts IS NOT NULL
 ), usual AS (

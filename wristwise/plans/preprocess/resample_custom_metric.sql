@@ -1,5 +1,6 @@
 WITH bins AS (
-    SELECT user_id AS wearer_id, 60 AS step, date_trunc('hour', ts) AS bin_start, avg(value) FILTER (isfinite(value)) AS v,
+    SELECT user_id AS wearer_id, 60 AS step, date_trunc('hour', ts) AS bin_start,
+        avg(value) FILTER (isfinite(value)) AS v,
         first(event_type ORDER BY ts, event_id, event_type) FILTER (event_type IS NOT NULL) AS kind
     FROM events
     WHERE user_id IS NOT NULL AND ts IS NOT NULL

@@ -1,5 +1,6 @@
 WITH bins AS (
-    SELECT wearer_id, 60 AS step, bin_start, sum(clipped) AS total, first(sleep_stage ORDER BY votes DESC, sleep_stage) AS v
+    SELECT wearer_id, 60 AS step, bin_start, sum(clipped) AS total,
+        first(sleep_stage ORDER BY votes DESC, sleep_stage) AS v
     FROM (
         SELECT *, date_trunc('hour', ts) AS bin_start,
             count(sleep_stage) OVER (PARTITION BY wearer_id, bin_start, sleep_stage) AS votes

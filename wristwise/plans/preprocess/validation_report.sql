@@ -1,6 +1,7 @@
 WITH found AS (
     SELECT wearer_id, count(*) AS original_rows, count(*) - count(ts) AS bad_timestamps,
-        count(*) FILTER (step_count < 0) AS negative_steps, count(*) FILTER (duration_minutes < 0) AS negative_durations,
+        count(*) FILTER (step_count < 0) AS negative_steps,
+        count(*) FILTER (duration_minutes < 0) AS negative_durations,
         7 * count(*) - count(ts) - count(heart_rate) - count(step_count) - count(sleep_stage)
             - count(duration_minutes) - count(skin_temp) - count(note) AS missing_values
     FROM {{mixed_rows}}

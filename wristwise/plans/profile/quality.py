@@ -32,7 +32,8 @@ def completeness(readings: DataFrame, value: str) -> DataFrame:
 
 def quality_profile(spark: SparkSession, source: str) -> DataFrame:
     """Each raw series' size, completeness and time span."""
-    return completeness(distinct_readings(read_feeds(spark, source), "data_type", "ts", "value", "sleep_stage"), "value")
+    readings = distinct_readings(read_feeds(spark, source), "data_type", "ts", "value", "sleep_stage")
+    return completeness(readings, "value")
 
 
 def range_violations(spark: SparkSession, source: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import tempfile
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
@@ -26,8 +27,8 @@ class Limits:
     broadcast_rows: the largest table that is broadcast; larger ones are joined on salted keys.
     """
 
-    series_rows: int = 200_000
-    block_rows: int = 50_000
+    series_rows: int = 1_000_000
+    block_rows: int = 125_000
     model_points: int = 4_096
     broadcast_rows: int = 200_000
 
@@ -70,6 +71,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: slower to set up, and much faster to scan for many rows."""
+    spark = rows.sparkSession
+    shared_folder(spark)
+    path = f"{spark.sparkContext.getCheckpointDir()}/stage-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], DataFrame | None]) -> list:
     """Run independent steps as concurrent Spark jobs, so that a small one does not leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
@@ -78,9 +88,10 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], DataFrame | None]) ->
 
 
 def partition_count(spark: SparkSession, n_rows: int, task_rows: int) -> int:
-    """Partitions of about ``task_rows`` rows, or smaller ones if cores would otherwise idle."""
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_TASK_ROWS))
-    return min(max(math.ceil(n_rows / task_rows), busy_cores, 1), MAX_PARTITIONS)
+    """Partitions of at most ``task_rows`` rows, made smaller so that the last wave of tasks fills the cores."""
+    needed, cores = max(math.ceil(n_rows / task_rows), 1), spark.sparkContext.defaultParallelism
+    full_waves = min(math.ceil(needed / cores) * cores, math.ceil(n_rows / MIN_TASK_ROWS))
+    return min(max(needed, full_waves), MAX_PARTITIONS)
 
 
 def spread(rows: DataFrame) -> DataFrame:

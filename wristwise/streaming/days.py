@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wristwise.functions.health import DAILY_METRICS, rule_events
+from wristwise.functions.times import month_of
 from wristwise.functions.vectors import coordinates
 from wristwise.plans.daily.anomalies import PopulationForest
 from wristwise.plans.daily.scores import score_wearers
-from wristwise.plans.ingest.merges import DAY_KEY, merge_days, original_versions, revised_versions
+from wristwise.plans.ingest.merges import days_table, merge_days, original_versions, revised_versions
 from wristwise.plans.inputs import WEARER
 from wristwise.session import materialize
 from wristwise.sources.store import Output
@@ -65,7 +66,7 @@ def stream_health_scores(
     Writes the current ``days`` and the ``scores``. A batch rescores only the wearers in it.
     """
     out = Output(spark, output, "stream_health_scores")
-    days, scores = out.table("days", key=DAY_KEY), out.table("scores", key=WEARER)
+    days, scores = days_table(out), out.table("scores", key=WEARER)
     if not scores.exists():
         merge_days(days, original_versions(read_table(spark, source, "daily_metrics")))
         scores.replace(score_wearers(days.read()))
@@ -75,13 +76,12 @@ def stream_health_scores(
         merge_days(days, revised_versions(batch))
         scores.upsert(score_wearers(days.matching(batch, WEARER)))
 
-    run_stream(stream_table(spark, source, "daily_revisions", files_per_batch), out, merge, interval)
-    return scores.read()
+    return run_stream(stream_table(spark, source, "daily_revisions", files_per_batch), merge, scores, interval)
 
 
 def _append_once(stream: DataFrame, out: Output, name: str, key: list[str], interval: str | None) -> DataFrame:
     """Store each row once. Copies share their time of first arrival, so only that month is searched for them."""
     table = out.table(name, key=["received_month", *key], partition_by=["received_month"])
-    stream = stream.withColumn("received_month", F.trunc(F.col("received_at").cast("date"), "month")).drop("received_at")
-    run_stream(stream, out, lambda batch: table.append_new(materialize(batch.distinct())), interval)
-    return table.read().drop("received_month")
+    stream = stream.withColumn("received_month", month_of(F.col("received_at"))).drop("received_at")
+    stored = run_stream(stream, lambda batch: table.append_new(materialize(batch.distinct())), table, interval)
+    return stored.drop("received_month")

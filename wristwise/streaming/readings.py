@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from wristwise.operators.thresholds import HEART_RATE_RULE, flag_breaches
 from wristwise.plans.detection.thresholds import ALERT_COLUMNS
 from wristwise.plans.ingest.merges import log_readings, merge_bins
 from wristwise.plans.inputs import READING_ORDER, WEARER
-from wristwise.session import materialize
+from wristwise.session import materialize, stage
 from wristwise.sources.store import Output
 from wristwise.sources.tables import stream_table
 from wristwise.streaming.runner import run_stream
@@ -36,8 +38,8 @@ def stream_heart_rate_bins(
         "max_heart_rate": F.max("heart_rate"),
     }
     stream = stream_table(spark, source, "heart_rate_readings", files_per_batch).dropna(subset="heart_rate")
-    run_stream(stream.drop("received_at"), out, lambda batch: merge_bins(out, batch, FREQUENCIES["5min"], figures), interval)
-    return out.table("bins").read()
+    merge = partial(merge_bins, out, FREQUENCIES["5min"], figures)
+    return run_stream(stream.drop("received_at"), merge, out.table("bins"), interval)
 
 
 def stream_sustained_alerts(
@@ -53,8 +55,7 @@ def stream_sustained_alerts(
     """
     out = Output(spark, output, "stream_sustained_alerts")
     stream = stream_table(spark, source, "heart_rate_readings", files_per_batch).drop("received_at")
-    run_stream(stream, out, lambda batch: merge_alerts(out, batch), interval)
-    return out.table("alerts").read().select(*ALERT_COLUMNS)
+    return run_stream(stream, partial(merge_alerts, out), out.table("alerts"), interval).select(*ALERT_COLUMNS)
 
 
 def merge_alerts(out: Output, batch: DataFrame) -> None:
@@ -65,13 +66,13 @@ def merge_alerts(out: Output, batch: DataFrame) -> None:
     days = materialize(days_in_reach(daily_counts.matching(batch, WEARER), batch, HEART_RATE_RULE.sustained_rows - 1))
     affected = days.where("is_affected")
 
-    series = Series.of(materialize(log.matching(days, WEARER_DAY)), WEARER, READING_ORDER)
+    series = Series.of(stage(log.matching(days, WEARER_DAY)), WEARER, READING_ORDER)
     raised = flag_breaches(series, "heart_rate", HEART_RATE_RULE).rows.where("threshold_anomaly")
     raised = materialize(raised.join(affected, list(WEARER_DAY), "left_semi").select(*ALERT_COLUMNS, "day"))
 
-    alerts = out.table("alerts", key=[*WEARER_DAY, "reading_id"])
-    withdrawn = alerts.matching(affected, WEARER_DAY).join(raised, "reading_id", "left_anti") if alerts.exists() else None
-    alerts.upsert(raised, clear=withdrawn)
+    alerts = out.table("alerts", key=[*WEARER_DAY, "reading_id"], partition_by=["day"])
+    standing = alerts.matching(affected, WEARER_DAY) if alerts.exists() else raised
+    alerts.upsert(raised, clear=standing.join(raised, "reading_id", "left_anti"))
 
 
 def days_in_reach(daily_counts: DataFrame, batch: DataFrame, reach: int) -> DataFrame:

@@ -1,4 +1,5 @@
-SELECT reading_id, wearer_id, ts, heart_rate, if(heart_rate > 120, 'High heart_rate', 'Low heart_rate') AS anomaly_reason,
+SELECT reading_id, wearer_id, ts, heart_rate,
+    if(heart_rate > 120, 'High heart_rate', 'Low heart_rate') AS anomaly_reason,
     if(heart_rate > 120, 'High', 'Medium') AS severity
 FROM {{heart_rates}}
 WHERE ts IS NOT NULL

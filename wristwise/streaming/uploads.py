@@ -31,7 +31,7 @@ def stream_tracker_uploads(
     def merge(batch: DataFrame) -> None:
         latest = load_latest_files(out, screen_tracker_files(batch), tracker_records, readings)
         extent = F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
-        loaded.upsert(latest.join(readings.matching(latest, SERIES).groupBy(*SERIES).agg(*extent), list(SERIES), "left"))
+        extents = readings.matching(latest, SERIES).groupBy(*SERIES).agg(*extent)
+        loaded.upsert(latest.join(extents, list(SERIES), "left"))
 
-    run_stream(stream_table(spark, source, "tracker_uploads", files_per_batch), out, merge, interval)
-    return loaded.read()
+    return run_stream(stream_table(spark, source, "tracker_uploads", files_per_batch), merge, loaded, interval)
