@@ -52,6 +52,14 @@ def add_file(source: Path, table: str, rows: list[tuple] | pa.Table) -> str:
     return str(source)
 
 
+def only_heart_rates(source: Path, series: dict[int, np.ndarray]) -> str:
+    """Feeds that hold one heart rate a minute for each wearer, and no steps or sleep."""
+    readings = [(wearer, minute(i), x) for wearer, values in series.items() for i, x in enumerate(values.tolist())]
+    add_file(source, "step_readings", [])
+    add_file(source, "sleep_readings", [])
+    return add_file(source, "heart_rate_readings", [(i, *reading, START) for i, reading in enumerate(readings)])
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}

@@ -83,7 +83,7 @@ def test_dbscan_is_exact(spark, limit):
     """Covers noise, a long chain, crowded cells that barely touch, a shared border point, and no neighbours."""
     clouds = dbscan_clouds()
     with limits(spark, model_points=100):
-        result = to_pandas(DBSCAN(3, (0, 1, 2)).cluster(groups_of(spark, clouds, limit)), "key", "id")
+        result = to_pandas(DBSCAN(3, (0, 1, 2)).cluster(groups_of(spark, clouds, limit)).rows, "key", "id")
     for key, cloud in enumerate(clouds):
         core, labels = brute_force.dbscan(cloud)
         np.testing.assert_array_equal(result[result.key == key].is_core, core)

@@ -6,6 +6,8 @@ import pytest
 
 from tests.support import limits, sample_tables, settings
 from wristwise.catalog import all_queries
+from wristwise.plans.inputs import feed_series
+from wristwise.session import stage
 
 SERIES_QUERIES = [
     "align_heart_rate",
@@ -33,10 +35,24 @@ def test_ordinary_series_are_shuffled_once_and_stay_in_the_jvm(spark, capsys, na
     assert not re.search("Join|Python|Arrow", plan)
 
 
-def test_a_long_series_is_only_ever_shuffled_by_block(spark, capsys):
+@pytest.mark.parametrize("name", ["clean_heart_rate", "resample_forward_fill", "rolling_residual_anomalies"])
+def test_windows_over_a_long_series_never_span_blocks(spark, capsys, monkeypatch, name):
+    def explain_and_stage(rows):
+        rows.explain()
+        return stage(rows)
+
+    monkeypatch.setattr("wristwise.operators.groups.stage", explain_and_stage)
     with limits(spark, series_rows=0):
-        shuffles = re.findall(r"- Exchange (.*)", plan_of(spark, capsys, "clean_heart_rate"))
-    assert shuffles and all("_block" in shuffle for shuffle in shuffles)
+        partitioned_by = re.findall(r"windowspecdefinition\((\w+)", plan_of(spark, capsys, name))
+    assert set(partitioned_by) == {"_block"}
+
+
+def test_a_cached_series_is_not_shuffled_or_sorted_again(spark, capsys):
+    with feed_series(spark, sample_tables()).cached() as series:
+        series.with_neighbours("value").rows.explain()
+    above_cache, _ = capsys.readouterr().out.split("InMemoryTableScan", 1)
+    assert not re.search("Exchange|Sort", above_cache)
+    assert not series.small.is_cached
 
 
 def test_filters_and_column_choice_reach_the_scan(spark, capsys):

@@ -1,11 +1,13 @@
 """Series operations give the same answer however the rows are cut, and the cuts stay balanced."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, limits, minute, to_pandas
+from tests.support import frame, limits, minute, settings, to_pandas
 from wristwise.operators.blocks import BLOCK, lookup
 from wristwise.operators.cleaning import carry_and_interpolate
 from wristwise.operators.resampling import full_grid, grid_size, mean_of, resample
@@ -70,14 +72,18 @@ def test_one_vast_gap_is_shared_between_blocks(spark):
     assert bins[BLOCK].value_counts().max() == 5_000
 
 
-def test_a_table_over_the_limit_is_not_broadcast(spark, capsys):
-    rows, table = spark.range(100).withColumn("key", F.col("id") % 10), spark.range(8).toDF("key")
-    for limit, is_broadcast in ((8, True), (7, False)):
-        with limits(spark, broadcast_rows=limit):
-            joined = lookup(rows, table, ["key"])
+@pytest.mark.parametrize(("limit", "join"), [(8, "BroadcastHashJoin"), (7, "SortMergeJoin")])
+def test_a_table_over_the_limit_is_salted_instead_of_broadcast(spark, capsys, limit, join):
+    rows = spark.range(1_000, numPartitions=8).withColumn("key", F.greatest(F.col("id") - 990, F.lit(0)))
+    table = spark.range(8).selectExpr("id AS key", "id + 1 AS next")
+    fixed_tasks = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 8}
+    with limits(spark, broadcast_rows=limit, block_rows=20), settings(spark, fixed_tasks):
+        joined = lookup(rows, table, ["key"]).withColumn("task", F.spark_partition_id())
         joined.explain()
-        assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
-        assert joined.count() == 80
+        result = to_pandas(joined, "id")
+    assert re.search(r"\w+Join", capsys.readouterr().out)[0] == join
+    assert result.id.tolist() == list(range(998)) and result.next.equals(result.key + 1)
+    assert result.task.value_counts().max() < 300
 
 
 def gappy_series(spark):

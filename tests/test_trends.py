@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import add_file, minute, run_statement, sample_tables, stored, to_pandas
+from tests.support import minute, only_heart_rates, run_statement, sample_tables, stored, to_pandas
 from wristwise.operators.changepoints import PRIOR_SCALE, fit_trends
 from wristwise.plans.detection.residuals import residual_detection
 from wristwise.plans.inputs import feed_series
@@ -24,11 +24,7 @@ def planted(spark, tmp_path_factory):
         EXACT: 50 + 0.3 * t,
         PAIR: np.array([60.0, 66.0]),
     }
-    readings = [(wearer, minute(i), x) for wearer, values in series.items() for i, x in enumerate(values.tolist())]
-    folder = tmp_path_factory.mktemp("planted")
-    for table in ("step_readings", "sleep_readings"):
-        add_file(folder, table, [])
-    return add_file(folder, "heart_rate_readings", [(i, *reading, minute(0)) for i, reading in enumerate(readings)])
+    return only_heart_rates(tmp_path_factory.mktemp("planted"), series)
 
 
 def fittable_series(source):

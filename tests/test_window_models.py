@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.support import add_file, minute, run_statement, stored, to_pandas
+from tests.support import only_heart_rates, run_statement, stored, to_pandas
 from wristwise.operators.features import BASIC_FEATURES, SHAPE_FEATURES
 from wristwise.plans.detection.clusters import cluster_detection, cluster_outlier_report
 from wristwise.plans.modelling import clusters
@@ -26,11 +26,8 @@ def source(spark, tmp_path_factory):
         3: np.full(200, 70.0),
         4: random.normal(70, 5, 40),
     }
-    readings = [
-        (wearer, minute(i), round(x, 1)) for wearer, values in series.items() for i, x in enumerate(values.tolist())
-    ]
-    rows = [(i, *reading, minute(0)) for i, reading in enumerate(readings)]
-    return add_file(tmp_path_factory.mktemp("windows"), "heart_rate_readings", rows)
+    rounded = {wearer: values.round(1) for wearer, values in series.items()}
+    return only_heart_rates(tmp_path_factory.mktemp("windows"), rounded)
 
 
 def windows_of(source, statement="window_features_basic"):
@@ -122,9 +119,7 @@ def test_cluster_detection_flags_the_sprint(spark, source, tmp_path, any_layout)
 
 
 def test_windows_of_odd_size_overlap_by_more_than_half(spark, tmp_path):
-    source = add_file(tmp_path, "heart_rate_readings", [(i, 1, minute(i), float(i), minute(0)) for i in range(10)])
-    for table in ("step_readings", "sleep_readings"):
-        add_file(tmp_path, table, [])
+    source = only_heart_rates(tmp_path, {1: np.arange(10.0)})
     windows = to_pandas(window_features_basic(spark, source, window_size=5), "window_id")
     assert windows[["min_value", "median_value", "max_value"]].values.tolist() == [[0, 2, 4], [2, 4, 6], [4, 6, 8]]
 

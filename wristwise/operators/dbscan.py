@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from wristwise.functions.numbers import TOLERANCE
 from wristwise.functions.vectors import POINT, axes
-from wristwise.operators.blocks import BLOCK, count_up_to, lookup
+from wristwise.operators.blocks import count_up_to, lookup
 from wristwise.operators.components import smallest_reachable, spanning_stars
-from wristwise.operators.groups import GROUP_ROWS, Groups
+from wristwise.operators.groups import Groups
 from wristwise.operators.proximity import Space
 from wristwise.operators.series import POSITION, Series
 from wristwise.operators.tasks import Arrays, label_rows
@@ -48,10 +48,10 @@ class DBSCAN:
     radius: float = 0.5
     min_points: int = 5
 
-    def cluster(self, points: Groups) -> DataFrame:
-        """The rows with ``is_core`` and ``cluster_id``, which counts from 0 by smallest core id; -1 is noise."""
+    def cluster(self, points: Groups) -> Groups:
+        """Add ``is_core`` and ``cluster_id``, which counts from 0 by smallest core id; -1 is noise."""
         fields = "is_core boolean, cluster_id int"
-        return points.gather(
+        return points.map(
             lambda small: label_rows([small], points.keys, points.row_id, self._solve, fields),
             lambda _: _GridSearch(self, points).labelled_rows(),
         )
@@ -88,10 +88,9 @@ class _GridSearch:
         loners = self._loners(points)
         core = points.join(loners, self.by_node, "left_anti")
         delegates = core.where(F.col("node") == F.col("region"))
-        core = materialize(self._merged(core, self._likely_links(delegates)))
+        core = stage(self._merged(core, self._likely_links(delegates)))
         core = self._merged(core, self._remaining_links(core))
-        rows = self.groups.large.drop(BLOCK, GROUP_ROWS)
-        return rows.join(self._labels(core, loners), [*self.keys, POINT]).select(*rows.columns, "is_core", "cluster_id")
+        return lookup(self.groups.large, self._labels(core, loners), [*self.keys, POINT])
 
     def _points_in_cells(self) -> DataFrame:
         """The distinct points with their weight. Each cell starts as a ``region`` of its own."""

@@ -117,12 +117,12 @@ def flag_by_own_forest(points: Groups, contamination: float = CONTAMINATION) ->
 
 
 def fit_forest(points: DataFrame, row_id: str) -> DataFrame:
-    """One forest for all rows, as one row per tree. Each partition offers only its best lottery numbers."""
+    """One forest for all rows, as one row per tree. The trees draw from one uniform pool of them."""
 
     def routine(sample: Arrays) -> Arrays:
         return {"tree": np.arange(N_TREES)} | _grow_in_id_order(sample, row_id)
 
-    sample = points.select(row_id, POINT).orderBy(lottery(row_id), row_id).limit(POOL_POINTS)
+    sample = points.select(row_id, POINT).where(lottery(row_id) * points.count() < POOL_POINTS)
     fields = "tree int, axes array<int>, cuts array<double>, depths array<double>"
     return per_group([sample.withColumn("forest", F.lit(0))], ["forest"], routine, fields).drop("forest")
 

@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Self, TypeVar
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wristwise.functions.numbers import named, or_zero
 from wristwise.operators.blocks import BLOCK, PLACE, exact_quantiles, lookup
-from wristwise.session import Limits, materialize, partition_count, stage
+from wristwise.session import Limits, cached, materialize, partition_count, stage
 
 GROUP_ROWS = "_group_rows"
 PARTITION_ROWS = 1_000_000
+BLOCKS_PER_TASK = 4
 
 Step = Callable[[DataFrame], DataFrame]
 AnyGroups = TypeVar("AnyGroups", bound="Groups")
@@ -125,6 +127,12 @@ class Groups:
             return self
         return replace(self, large=stage(self.large), unsettled=False)
 
+    @contextmanager
+    def cached(self) -> Iterator[Self]:
+        """Share one scan, shuffle and sort among all the tables that a job writes within the ``with``."""
+        with nullcontext() if self.small is None else cached(self.small):
+            yield self.settled()
+
     def with_columns(self, **columns: Column) -> Self:
         return self.map(lambda part: part.withColumns(columns))
 
@@ -179,12 +187,14 @@ class Groups:
         return lookup(large, table, self.keys, how, self.n_large)
 
 
-def _salted(large: DataFrame, order: Sequence[str], n_rows: int) -> DataFrame:
-    """Deal each large group into blocks: several per partition, so that hashing spreads them evenly."""
-    spark = large.sparkSession
-    n_blocks = 4 * partition_count(spark, n_rows, Limits.of(spark).block_rows)
-    block_rows = math.ceil(max(n_rows, 1) / n_blocks)
-    return large.withColumn(BLOCK, F.pmod(F.xxhash64(*order), F.ceil(F.col(GROUP_ROWS) / block_rows)))
+def block_count(spark: SparkSession, large_rows: int) -> Column:
+    """Into how many blocks a row's large group is dealt: several per task, so that hashing spreads them evenly."""
+    n_blocks = BLOCKS_PER_TASK * partition_count(spark, large_rows, Limits.of(spark).block_rows)
+    return F.ceil(F.col(GROUP_ROWS) / math.ceil(max(large_rows, 1) / n_blocks))
+
+
+def _salted(large: DataFrame, order: Sequence[str], large_rows: int) -> DataFrame:
+    return large.withColumn(BLOCK, F.pmod(F.xxhash64(*order), block_count(large.sparkSession, large_rows)))
 
 
 def _without_adjacent_copies(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

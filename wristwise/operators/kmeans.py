@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wristwise.functions.numbers import flag, named
+from wristwise.functions.numbers import exceeds, named
 from wristwise.functions.vectors import POINT, axes, distance, mean_point
 from wristwise.operators.groups import GROUP_ROWS, AnyGroups, Groups, Step
 from wristwise.operators.lloyd import cluster_means, lloyd, spread_out_centres
@@ -156,7 +156,7 @@ def recentre(clustered: AnyGroups, dimensions: int) -> AnyGroups:
 def flag_distant(clustered: AnyGroups, share: float = 0.95) -> AnyGroups:
     """Add ``cluster_anomaly``: whether the ``distance`` is above that quantile of the group's distances."""
     measured = clustered.with_quantiles([share], _cut_off="distance")
-    return measured.with_columns(cluster_anomaly=flag(F.col("distance") > F.col("_cut_off")[0])).drop("_cut_off")
+    return measured.with_columns(cluster_anomaly=exceeds(F.col("distance"), F.col("_cut_off")[0])).drop("_cut_off")
 
 
 def _distinct(rows: DataFrame, points: Groups) -> DataFrame:

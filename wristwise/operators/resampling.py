@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from wristwise.functions.numbers import named, or_zero
 from wristwise.functions.times import FREQUENCIES, bin_number, bin_start, cadence_label, seconds_between
 from wristwise.operators.anchors import anchors, interpolate, with_anchors, without_anchors
 from wristwise.operators.blocks import BLOCK, PLACE
-from wristwise.operators.cleaning import NUMERIC_TYPES, null_cells
+from wristwise.operators.cleaning import NUMERIC_TYPES
 from wristwise.operators.series import Series
 from wristwise.session import Limits
 
@@ -28,10 +30,14 @@ BIN = "_bin"
 
 @dataclass(frozen=True)
 class BinRule:
-    """How a bin's value is computed, and what an empty bin holds. None leaves it to the fill method."""
+    """How a bin's value is computed, and what an empty bin holds; None leaves that to the fill method.
+
+    ``expected`` tells which series have the column at all. In the others a null is not a gap.
+    """
 
     aggregate: Column
     empty: int | bool | None = None
+    expected: Column | bool = True
 
 
 def mean_of(value: Column | str) -> BinRule:
@@ -111,15 +117,17 @@ def full_grid(
     occupied = with_anchors(_occupied_bins(configured, rules), [BIN, *gappy], F.col(BIN))
     types = occupied.types
 
-    drops_gaps = F.col("_fill").eqNullSafe("drop") & bool(gappy)
+    null_cells = sum(((F.col(name).isNull() & rules[name].expected).cast("int") for name in gappy), F.lit(0))
+    can_have_gaps = reduce(or_, (rules[name].expected for name in gappy), F.lit(False))
+    drops_gaps = F.col("_fill").eqNullSafe("drop") & can_have_gaps
     is_occupied = F.col(BIN) == anchors(BIN)[0].value
     own_values = {name: F.when(is_occupied, F.col(name)).otherwise(rule.empty) for name, rule in rules.items()}
     grid = (
         _expand_gaps(occupied, unless=drops_gaps & only_kept)
         .with_columns(**own_values, bin_start=bin_start(F.col(BIN), F.col("_step")))
-        .with_columns(gap_cells=null_cells(gappy))
+        .with_columns(gap_cells=null_cells)
         .with_columns(**{name: _filled(name, types[name] in NUMERIC_TYPES) for name in gappy})
-        .with_columns(open_cells=null_cells(gappy))
+        .with_columns(open_cells=null_cells)
         .with_columns(kept=~drops_gaps | (F.col("open_cells") == 0))
     )
     grid = grid.where(F.col("kept")) if only_kept else grid

@@ -12,8 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wristwise.functions.vectors import POINT
-from wristwise.operators.blocks import BLOCK, lookup
-from wristwise.operators.groups import GROUP_ROWS, Groups
+from wristwise.operators.blocks import BLOCK
+from wristwise.operators.groups import GROUP_ROWS, Groups, block_count
 
 SEED = 42
 STRIP_CELLS = 2**16
@@ -87,6 +87,8 @@ def label_rows(
     kept = sides[0].columns
 
     def run(group: pa.Table, *others: pa.Table) -> pa.Table:
+        if not len(group):
+            return arrow_schema.empty_table()
         group = group.sort_by(row_id)
         result = routine(to_numpy(group[POINT].combine_chunks()), *(_arrays(other, keys) for other in others))
         columns = [_to_arrow(result[field.name], field.type) for field in results]
@@ -107,8 +109,9 @@ def sample_of_large(groups: Groups, n_rows: int) -> DataFrame:
 
 def sample_for_every_block(groups: Groups, n_rows: int, *columns: str) -> DataFrame:
     """The ids and ``columns`` of each large group's sample, repeated for every block of the group."""
-    sample = sample_of_large(groups, n_rows).select(*groups.keys, groups.row_id, *columns)
-    return lookup(sample, groups.large.select(*groups.keys, BLOCK).distinct(), groups.keys)
+    sample = sample_of_large(groups, n_rows)
+    blocks = F.sequence(F.lit(0), block_count(sample.sparkSession, groups.large_rows) - 1)
+    return sample.select(*groups.keys, groups.row_id, *columns, F.explode(blocks).alias(BLOCK))
 
 
 def squared_distances(a: np.ndarray, b: np.ndarray) -> Iterator[np.ndarray]:

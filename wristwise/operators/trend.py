@@ -46,8 +46,8 @@ def fit_errors() -> dict[str, Column]:
     return {"mae": F.avg(F.abs(residual)), "rmse": F.sqrt(F.avg(residual * residual))}
 
 
-def band_around(yhat: Column, width: Column) -> list[Column]:
-    return [yhat.alias("yhat"), (yhat - width).alias("yhat_lower"), (yhat + width).alias("yhat_upper")]
+def band_around(yhat: Column, width: Column, name: str = "yhat") -> list[Column]:
+    return [yhat.alias(name), (yhat - width).alias("yhat_lower"), (yhat + width).alias("yhat_upper")]
 
 
 def forecast(fitted: Series, horizon_minutes: int = HORIZON_MINUTES) -> DataFrame:

@@ -16,7 +16,7 @@ from wristwise.operators.scaling import population_scaling, standardize
 from wristwise.plans.daily.scores import AVERAGES
 from wristwise.plans.inputs import WEARER, model_groups, population_points
 from wristwise.plans.modelling.clusters import cluster_population
-from wristwise.session import materialize
+from wristwise.session import stage
 from wristwise.sources.store import Output
 from wristwise.sources.tables import read_table
 
@@ -91,7 +91,7 @@ def population_dbscan_days(spark: SparkSession, source: str) -> DataFrame:
     days = read_table(spark, source, "daily_metrics")
     points = population_points(days, population_scaling(days, DAILY_METRICS), ["record_id"])
     clustered = DBSCAN(DIMENSIONS, tile_axes=tuple(range(DIMENSIONS))).cluster(points)
-    return clustered.select("record_id", "wearer_id", "is_core", "cluster_id")
+    return clustered.rows.select("record_id", "wearer_id", "is_core", "cluster_id")
 
 
 def cluster_count_sweep(spark: SparkSession, source: str, max_clusters: int = 10) -> DataFrame:
@@ -105,8 +105,8 @@ def cluster_count_sweep(spark: SparkSession, source: str, max_clusters: int = 10
     repeated = points.rows.select("record_id", POINT, F.explode(F.lit(counts).cast("array<int>")).alias("n_clusters"))
     trials = Groups.all_large(repeated, ["n_clusters"], ["record_id"], len(counts), points.large_rows)
 
-    kmeans = KMeans(DIMENSIONS, starts=3, tolerance=SWEEP_TOLERANCE, rank_axis=STEPS_AXIS, descending=True)
-    clustered = kmeans.cluster(trials, F.col("n_clusters")).map(materialize)
+    kmeans = KMeans(DIMENSIONS, tolerance=SWEEP_TOLERANCE, rank_axis=STEPS_AXIS, descending=True)
+    clustered = kmeans.cluster(trials, F.col("n_clusters")).map(stage)
     clusters = clustered.aggregate("cluster_id", "centre", n_days=F.count("*"), inertia=F.sum(F.col("distance") ** 2))
     return clusters.join(quality_scores(clustered, DIMENSIONS, SWEEP_PROBES), "n_clusters").select(
         "n_clusters",

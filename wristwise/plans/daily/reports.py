@@ -18,13 +18,15 @@ from wristwise.sources.tables import read_table, require_columns
 from wristwise.sources.uploads import daily_records, is_accepted, screen_daily_files
 
 
-def daily_dashboard(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def daily_dashboard(
+    spark: SparkSession, source: str, output: str | None = None, analysis: str | None = None
+) -> DataFrame:
     """Each wearer's health score, averages, step goal rate, status badges and number of anomalous days.
 
-    Writes ``dashboard``; a refresh replaces it.
+    Writes ``dashboard``; a refresh replaces it. ``analysis`` names the output of a daily anomaly analysis
+    whose scored days should be used instead of growing the forests again.
     """
-    require_columns(spark, source, "daily_metrics")
-    dashboard = _dashboard(read_table(spark, source, "daily_metrics"))
+    dashboard = _dashboard(_scored_days(spark, source, analysis))
     return Output(spark, output, "daily_dashboard").write("dashboard", dashboard)
 
 
@@ -32,12 +34,19 @@ def uploaded_days_dashboard(spark: SparkSession, source: str) -> DataFrame:
     """The dashboard that each wearer sees after uploading: built from their latest accepted daily file."""
     accepted = materialize(screen_daily_files(read_table(spark, source, "daily_uploads"))).where(is_accepted())
     days = daily_records(only_latest(accepted, WEARER)).withColumnRenamed("record_no", "record_id")
-    return _dashboard(materialize(days))
+    return _dashboard(flag_odd_days(materialize(days)))
+
 
+def _scored_days(spark: SparkSession, source: str, analysis: str | None) -> DataFrame:
+    if analysis:
+        return Output(spark, analysis).table("scored_days").read().drop("severity", "issues")
+    require_columns(spark, source, "daily_metrics")
+    return flag_odd_days(read_table(spark, source, "daily_metrics"))
 
-def _dashboard(days: DataFrame) -> DataFrame:
+
+def _dashboard(scored_days: DataFrame) -> DataFrame:
     scores = score_wearers(
-        flag_odd_days(days),
+        scored_days,
         goal_rate=percent(F.count_if(goal_met()), F.count("*")),
         ml_anomaly_count=F.count_if("ml_anomaly"),
     )
@@ -46,14 +55,16 @@ def _dashboard(days: DataFrame) -> DataFrame:
     )
 
 
-def health_report_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def health_report_export(
+    spark: SparkSession, source: str, output: str | None = None, analysis: str | None = None
+) -> DataFrame:
     """Each wearer's report: score, risk level with a note, and the average and range of every metric.
 
     Writes ``report`` and ``half_period_trend``, and exports ``days_csv`` and ``anomalous_days_csv``.
+    ``analysis`` is as for the dashboard.
     """
-    require_columns(spark, source, "daily_metrics")
     out = Output(spark, output, "health_report_export")
-    days = materialize(flag_odd_days(read_table(spark, source, "daily_metrics")))
+    days = materialize(_scored_days(spark, source, analysis))
     exports = {
         "days_csv": days.drop("anomaly_score"),
         "anomalous_days_csv": days.where("ml_anomaly").select("wearer_id", "record_date", *DAILY_METRICS),

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from wristwise.functions.vectors import POINT
 from wristwise.operators.cluster_quality import RARE_SHARE, cluster_shares, flag_rare_clusters
 from wristwise.operators.features import SHAPE_FEATURES, SHAPE_WINDOW, window_features
-from wristwise.operators.groups import Groups
 from wristwise.plans.inputs import WEARER, wearer_series
 from wristwise.plans.modelling.clusters import (
     check_cluster_method,
@@ -39,8 +38,8 @@ def cluster_detection(
     series = wearer_series(spark, source, data_type, values_only=True)
     features = window_features(series, VALUE_COLUMNS[data_type], SHAPE_WINDOW, SHAPE_FEATURES, start_ts=F.min("ts"))
     points = window_points(materialize(features).fillna(0.0, list(SHAPE_FEATURES)), WEARER, SHAPE_FEATURES)
-    labelled = materialize(cluster_windows(points, SHAPE_FEATURES, method, n_clusters).drop(POINT))
-    windows = out.write("windows", flag_rare_clusters(Groups.of(labelled, WEARER, ["window_id"]), rare_share).rows)
+    labelled = cluster_windows(points, SHAPE_FEATURES, method, n_clusters).drop(POINT)
+    windows = out.write("windows", flag_rare_clusters(labelled, rare_share).rows)
 
     size, rare = F.col("size"), F.col("cluster_anomaly")
     report = (

@@ -12,7 +12,7 @@ from wristwise.operators.kmeans import KMeans, flag_distant
 from wristwise.operators.residuals import flag_jumps
 from wristwise.operators.series import Series
 from wristwise.operators.thresholds import HEART_RATE_RULE, flag_breaches
-from wristwise.plans.inputs import SERIES, feed_series, heart_rate_series
+from wristwise.plans.inputs import READING, SERIES, feed_series, heart_rate_series
 from wristwise.sources.store import Output
 
 # The usual range of a single reading of each data type.
@@ -27,31 +27,31 @@ def combined_anomaly_export(spark: SparkSession, source: str, output: str | None
     Writes all ``readings``, those that any method flags as ``anomalies_csv``, and ``counts`` per series.
     """
     out = Output(spark, output, "combined_anomaly_export")
-    value, data_type = F.col("value"), F.col("data_type")
-    unusual = F.coalesce(*(F.when(data_type == kind, ~value.between(*ends)) for kind, ends in USUAL_RANGES.items()))
-    by_range, by_jump, by_level = map(F.col, METHOD_FLAGS)
-    judged = flag_jumps(_with_levels(feed_series(spark, source).in_order()), "value").rows
-    readings = out.write(
-        "readings",
-        judged.withColumn("threshold_anomaly", flag(unusual)).select(
-            "data_type",
-            "reading_id",
-            "wearer_id",
-            "ts",
-            value.alias("metric_value"),
-            by_range,
-            by_jump,
-            "cluster_centre",
-            by_level,
-            (by_range | by_jump | by_level).alias("is_anomaly"),
-        ),
-    )
+    with feed_series(spark, source).with_position().cached() as series:
+        readings = out.write("readings", _judged_three_ways(series))
     counts = {"n_readings": F.count("*")} | {f"n_{name}": F.count_if(name) for name in (*METHOD_FLAGS, "is_anomaly")}
     out.write("anomalies_csv", readings.where("is_anomaly").drop("cluster_centre", "is_anomaly"), file_format="csv")
     out.write("counts", readings.groupBy(*SERIES).agg(*named(counts)))
     return readings
 
 
+def _judged_three_ways(series: Series) -> DataFrame:
+    value, data_type = F.col("value"), F.col("data_type")
+    unusual = F.coalesce(*(F.when(data_type == kind, ~value.between(*ends)) for kind, ends in USUAL_RANGES.items()))
+    judged = flag_jumps(_with_levels(series), "value").rows.withColumn("threshold_anomaly", flag(unusual))
+    by_range, by_jump, by_level = map(F.col, METHOD_FLAGS)
+    return judged.select(
+        "data_type",
+        *READING,
+        value.alias("metric_value"),
+        by_range,
+        by_jump,
+        "cluster_centre",
+        by_level,
+        (by_range | by_jump | by_level).alias("is_anomaly"),
+    )
+
+
 def _with_levels(series: Series) -> Series:
     """Find each series' three usual levels and flag the values farthest from theirs.
 
@@ -62,7 +62,8 @@ def _with_levels(series: Series) -> Series:
     kmeans = KMeans(dimensions=1)
     levels = kmeans.fit(points.where(value.isNotNull()), 3)
     placed = kmeans.assign(points, levels, "left").with_columns(cluster_centre=F.coalesce(F.col("centre")[0], value))
-    return flag_distant(placed.with_columns(distance=F.abs(value - F.col("cluster_centre"))))
+    flagged = flag_distant(placed.with_columns(distance=F.abs(value - F.col("cluster_centre"))))
+    return flagged.drop(POINT, "centre", "cluster_id", "distance")
 
 
 def detector_agreement(spark: SparkSession, source: str) -> DataFrame:

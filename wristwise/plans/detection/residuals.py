@@ -30,26 +30,19 @@ def residual_detection(
     wearers without two usable times as ``unfitted``.
     """
     out = Output(spark, output, "residual_detection")
-    series, column = wearer_series(spark, source, data_type, values_only=True).in_order(), VALUE_COLUMNS[data_type]
-    trends = out.write("trends", fit_trends(series, column))
-    fitted = apply_trends(series, trends, column)
-    judged = flag_outside_band(fitted, deviations).rows.select(
-        *READING,
-        column,
-        *band_around(F.col("predicted"), F.col("band_width")),
-        "residual",
-        "threshold",
-        "residual_anomaly",
-        "severity",
-    )
-    wearers = read_table(spark, source, FEED_TABLES[data_type]).select("wearer_id").distinct()
-    readings = out.write_all(
-        {
-            "readings": judged.withColumnRenamed("yhat", "predicted"),
+    with wearer_series(spark, source, data_type, values_only=True).with_position().cached() as series:
+        column = VALUE_COLUMNS[data_type]
+        trends = out.write("trends", fit_trends(series, column))
+        fitted = apply_trends(series, trends, column)
+        band = band_around(F.col("predicted"), F.col("band_width"), "predicted")
+        judged = flag_outside_band(fitted, deviations).rows
+        wearers = read_table(spark, source, FEED_TABLES[data_type]).select("wearer_id").distinct()
+        tables = {
+            "readings": judged.select(*READING, column, *band, "residual", "threshold", "residual_anomaly", "severity"),
             "forecast": forecast(fitted, horizon_minutes),
             "unfitted": wearers.join(trends, "wearer_id", "left_anti"),
         }
-    )["readings"]
+        readings = out.write_all(tables)["readings"]
 
     figures = fit_errors() | {
         "n_readings": F.count("*"),

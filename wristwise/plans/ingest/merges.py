@@ -6,6 +6,7 @@ Each merge reads and writes only what its load touches, and applying a load twic
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from wristwise.functions.health import DAILY_METRICS
 from wristwise.functions.numbers import clip_negative, named, or_zero
 from wristwise.functions.times import FREQUENCIES, bin_number, floor_time, month_of
-from wristwise.session import materialize
+from wristwise.session import cached
 from wristwise.sources.store import Output, Table
 from wristwise.sources.tables import read_table, stack
 
@@ -91,24 +92,25 @@ def loads_by_arrival(readings: DataFrame, n_loads: int) -> Iterator[DataFrame]:
         yield readings.where(F.floor((second - first) * n_loads / (last - first + 1)) == load)
 
 
-def log_readings(out: Output, load: DataFrame) -> tuple[Table, DataFrame]:
-    """Add a load's timed readings to the log that holds each reading once; return the log and the load.
+@contextmanager
+def logged(out: Output, load: DataFrame) -> Iterator[tuple[Table, DataFrame]]:
+    """Add a load's timed readings to the log that holds each reading once; provide the log and the load.
 
     The log is split by the ``day`` of the reading, so a late one costs a look at its own day only. It does
     the job of streaming state, which could not forget any reading and would grow without bound.
     """
     log = out.table("readings", key=["day", "reading_id"], partition_by=["day"])
-    timed = load.where(F.col("ts").isNotNull()).withColumn("day", F.col("ts").cast("date"))
-    timed = materialize(timed.distinct())
-    log.append_new(timed)
-    return log, timed
+    timed = load.where(F.col("ts").isNotNull()).distinct().withColumn("day", F.col("ts").cast("date"))
+    with cached(timed):
+        log.append_new(timed)
+        yield log, timed
 
 
 def merge_bins(out: Output, step_seconds: int, aggregates: dict[str, Column], load: DataFrame) -> None:
     """Log a load of readings and recompute, from the log, the ``bins`` that it falls into."""
     key = ["wearer_id", "bin_start"]
     start = floor_time(F.col("ts"), step_seconds)
-    log, load = log_readings(out, load)
-    touched = load.select("wearer_id", start.alias("bin_start")).distinct()
-    readings = log.matching(load, ["day"]).withColumn("bin_start", start).join(touched, key, "left_semi")
-    out.table("bins", key=key).upsert(readings.groupBy(key).agg(*named(aggregates)))
+    with logged(out, load) as (log, arrived):
+        touched = arrived.select("wearer_id", start.alias("bin_start")).distinct()
+        readings = log.matching(arrived, ["day"]).withColumn("bin_start", start).join(touched, key, "left_semi")
+        out.table("bins", key=key).upsert(readings.groupBy(key).agg(*named(aggregates)))

@@ -12,7 +12,7 @@ from wristwise.functions.vectors import POINT
 from wristwise.operators.groups import Groups
 from wristwise.operators.scaling import Scaler
 from wristwise.operators.series import Series
-from wristwise.session import Limits, materialize, spread
+from wristwise.session import Limits, spread, stage
 from wristwise.sources.tables import DATA_TYPES, FEED_TABLES, VALUE_COLUMNS, read_feeds, read_table
 
 WEARER = ("wearer_id",)
@@ -65,5 +65,5 @@ def model_groups(rows: DataFrame, keys: Sequence[str], row_id: str) -> Groups:
 
 def population_points(rows: DataFrame, scaling: DataFrame, ids: Sequence[str]) -> Groups:
     """All rows as one group of scaled points, which is always spread over many tasks."""
-    points = materialize(spread(rows).withColumns({POINT: Scaler.from_table(scaling).point(), POPULATION: F.lit(0)}))
+    points = stage(spread(rows).withColumns({POINT: Scaler.from_table(scaling).point(), POPULATION: F.lit(0)}))
     return Groups.all_large(points, [POPULATION], ids, n_groups=1, group_rows=points.count())

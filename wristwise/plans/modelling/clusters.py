@@ -36,11 +36,11 @@ def window_points(windows: DataFrame, keys: Sequence[str], features: Sequence[st
     return standardize(model_groups(windows, keys, "window_id"), features).drop("means")
 
 
-def cluster_windows(points: Groups, features: Sequence[str], method: str, n_clusters: int = 3) -> DataFrame:
+def cluster_windows(points: Groups, features: Sequence[str], method: str, n_clusters: int = 3) -> Groups:
     """The windows with a ``cluster_id`` from their own series' clustering."""
     check_cluster_method(method)
     if method == "kmeans":
-        return KMeans(len(features)).cluster(points, n_clusters).rows.drop("centre", "distance")
+        return KMeans(len(features)).cluster(points, n_clusters).drop("centre", "distance")
     tile_axes = tuple(features.index(name) for name in ("mean_value", "std_value", "min_value"))
     return DBSCAN(len(features), tile_axes).cluster(points)
 
@@ -64,7 +64,7 @@ def _heart_rate_windows(spark: SparkSession, source: str) -> DataFrame:
     return materialize(window_features(series, "heart_rate", BASIC_WINDOW, BASIC_FEATURES))
 
 
-def _density_clusters(spark: SparkSession, source: str) -> DataFrame:
+def _density_clusters(spark: SparkSession, source: str) -> Groups:
     points = window_points(_heart_rate_windows(spark, source), WEARER, BASIC_FEATURES).drop(*BASIC_FEATURES)
     return cluster_windows(points, BASIC_FEATURES, "dbscan")
 
@@ -81,12 +81,12 @@ def kmeans_window_clusters(spark: SparkSession, source: str, output: str | None
 
 def dbscan_window_clusters(spark: SparkSession, source: str) -> DataFrame:
     """Each wearer's heart rate windows clustered by density; windows in no cluster get -1."""
-    return _density_clusters(spark, source).select(*WINDOW, "is_core", "cluster_id")
+    return _density_clusters(spark, source).rows.select(*WINDOW, "is_core", "cluster_id")
 
 
 def cluster_quality_scores(spark: SparkSession, source: str) -> DataFrame:
     """Silhouette and Davies-Bouldin scores of each wearer's density clusters, with noise as one cluster."""
-    labelled = materialize(_density_clusters(spark, source).select(*WINDOW, POINT, "cluster_id"))
+    labelled = materialize(_density_clusters(spark, source).rows.select(*WINDOW, POINT, "cluster_id"))
     scores = quality_scores(model_groups(labelled, WEARER, "window_id"), len(BASIC_FEATURES))
     return scores.withColumnsRenamed({"n_points": "n_windows", "n_labels": "n_clusters"})
 

@@ -33,10 +33,10 @@ def changepoint_trend_forecast(
     Writes the parameters as ``trends``, MAE and RMSE as ``errors``, and the ``forecast``.
     """
     out = Output(spark, output, "changepoint_trend_forecast")
-    series = feed_series(spark, source, values_only=True).in_order()
-    fitted = apply_trends(series, out.write("trends", fit_trends(series, "value")), "value")
-    tables = {"forecast": forecast(fitted, horizon_minutes), "errors": fitted.aggregate(**fit_errors())}
-    return out.write_all(tables)["forecast"]
+    with feed_series(spark, source, values_only=True).with_position().cached() as series:
+        fitted = apply_trends(series, out.write("trends", fit_trends(series, "value")), "value")
+        tables = {"forecast": forecast(fitted, horizon_minutes), "errors": fitted.aggregate(**fit_errors())}
+        return out.write_all(tables)["forecast"]
 
 
 def trend_changepoints(spark: SparkSession, source: str, min_change: float = MIN_CHANGE) -> DataFrame:

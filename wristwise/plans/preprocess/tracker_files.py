@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wristwise.functions.headers import REQUIRED_COLUMNS
-from wristwise.functions.numbers import or_zero
 from wristwise.operators.cleaning import clean, validation_counts
 from wristwise.operators.resampling import (
+    BinRule,
     alignment_counts,
+    any_of,
     check_fill_method,
     default_rules,
     full_grid,
@@ -17,17 +19,20 @@ from wristwise.operators.resampling import (
     native_cadence,
     step_of,
 )
-from wristwise.operators.series import POSITION, Series
+from wristwise.operators.series import Series
 from wristwise.plans.ingest.uploads import only_latest
 from wristwise.plans.inputs import SERIES
 from wristwise.plans.profile.quality import completeness, missing_cells
 from wristwise.session import materialize
 from wristwise.sources.store import Output
-from wristwise.sources.tables import VALUE_COLUMNS, read_table, stack
+from wristwise.sources.tables import VALUE_COLUMNS, read_table
 from wristwise.sources.uploads import is_accepted, rejected_files, screen_tracker_files, tracker_records
 
 RECORD_ORDER = ("ts", "record_no")
 
+# The data type that each standard column belongs to.
+COLUMN_TYPES = {name: data_type for data_type, name in VALUE_COLUMNS.items()} | {"sleep_stage": "sleep"}
+
 
 def preprocess_tracker_uploads(
     spark: SparkSession,
@@ -47,24 +52,21 @@ def preprocess_tracker_uploads(
 
     screened = materialize(screen_tracker_files(read_table(spark, source, "tracker_uploads")))
     records = materialize(_latest_records(screened.where(is_accepted())))
-    timed = Series.of(records.where(F.col("ts").isNotNull()), SERIES, RECORD_ORDER)
-    cleaned = materialize(clean(timed, [*VALUE_COLUMNS.values(), "sleep_stage"]).rows.drop(POSITION))
-
-    series = Series.of(cleaned, SERIES, RECORD_ORDER, size=grid_size(step))
-    grids = [_grid_of_type(series, data_type, step, fill_method) for data_type in VALUE_COLUMNS]
-    rows = stack(grid.rows.where("kept") for grid in grids)
-    rows = rows.select(*SERIES, "bin_start", "metric_value", "sleep_stage", "is_outlier")
-    aligned = out.write("aligned", rows, partition_by=["data_type"], rebalance=False)
-
-    settings = {"target_frequency": F.lit(target_frequency), "fill_method": F.lit(fill_method)}
-    out.write_all(
-        {
-            "quarantine": rejected_files(screened),
-            "validation_report": validation_counts(records, cleaned, SERIES, missing_cells("metric_value")),
-            "alignment_report": _alignment_report(series, grids, settings),
-            "summary": completeness(aligned.withColumnRenamed("bin_start", "ts"), "metric_value"),
-        }
-    )
+    timed = Series.of(records.where(F.col("ts").isNotNull()), SERIES, RECORD_ORDER, size=grid_size(step))
+    with clean(timed, list(COLUMN_TYPES)).cached() as cleaned:
+        grid = full_grid(cleaned, step, _bin_rules(cleaned), fill_method)
+        value = F.coalesce(*(F.when(F.col("data_type") == kind, F.col(name)) for kind, name in VALUE_COLUMNS.items()))
+        bins = grid.rows.where("kept").withColumn("metric_value", value)
+        bins = bins.select(*SERIES, "bin_start", "metric_value", "sleep_stage", "is_outlier")
+        aligned = out.write("aligned", bins, partition_by=["data_type"], rebalance=False)
+        out.write_all(
+            {
+                "quarantine": rejected_files(screened),
+                "validation_report": validation_counts(records, cleaned.rows, SERIES, missing_cells("metric_value")),
+                "alignment_report": _alignment_report(cleaned, grid, target_frequency, fill_method),
+                "summary": completeness(aligned.withColumnRenamed("bin_start", "ts"), "metric_value"),
+            }
+        )
     return aligned
 
 
@@ -75,26 +77,20 @@ def _latest_records(accepted: DataFrame) -> DataFrame:
     return records.withColumns({column: F.when(data_type == kind, value) for kind, column in VALUE_COLUMNS.items()})
 
 
-def _grid_of_type(series: Series, data_type: str, step: int, fill_method: str) -> Series:
-    """Align one data type on its own columns, so that another type's absent ones are not taken for gaps."""
-    value = VALUE_COLUMNS[data_type]
-    columns = [name for name in REQUIRED_COLUMNS[data_type] if name != "timestamp"]
-    own = series.where(F.col("data_type") == data_type).with_columns(is_outlier=F.col(f"{value}_outlier"))
-    grid = full_grid(own, step, default_rules(own, [*columns, "is_outlier"]), fill_method)
-    return grid.with_columns(metric_value=F.col(value))
-
-
-def _alignment_report(series: Series, grids: list[Series], settings: dict[str, Column]) -> DataFrame:
-    counts = alignment_counts()
-    return (
-        native_cadence(series)
-        .join(stack(grid.aggregate(**counts) for grid in grids), list(SERIES), "left")
-        .withColumns(settings)
-        .select(
-            *SERIES,
-            F.col("n_readings").alias("original_rows"),
-            F.col("cadence").alias("original_frequency"),
-            *settings,
-            *(or_zero(name).alias(name) for name in counts),
-        )
+def _bin_rules(cleaned: Series) -> dict[str, BinRule]:
+    rules = {
+        name: replace(rule, expected=F.col("data_type") == COLUMN_TYPES[name])
+        for name, rule in default_rules(cleaned, list(COLUMN_TYPES)).items()
+    }
+    return rules | {"is_outlier": any_of(F.greatest(*(f"{name}_outlier" for name in VALUE_COLUMNS.values())))}
+
+
+def _alignment_report(cleaned: Series, grid: Series, target_frequency: str, fill_method: str) -> DataFrame:
+    before = native_cadence(cleaned).select(
+        *SERIES,
+        F.col("n_readings").alias("original_rows"),
+        F.col("cadence").alias("original_frequency"),
+        F.lit(target_frequency).alias("target_frequency"),
+        F.lit(fill_method).alias("fill_method"),
     )
+    return before.join(grid.aggregate(**alignment_counts()), list(SERIES))

@@ -5,8 +5,9 @@ from __future__ import annotations
 import math
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +43,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
@@ -80,6 +81,19 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows within a ``with``. They keep their lineage, so a lost executor costs only recomputation.
+
+    The cache is filled at once, because Spark knows its partitioning and size only when it is full.
+    """
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], DataFrame | None]) -> list:
     """Run independent steps as concurrent Spark jobs, so that a small one does not leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:

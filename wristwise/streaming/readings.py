@@ -12,9 +12,9 @@ from wristwise.functions.times import FREQUENCIES
 from wristwise.operators.series import Series
 from wristwise.operators.thresholds import HEART_RATE_RULE, flag_breaches
 from wristwise.plans.detection.thresholds import ALERT_COLUMNS
-from wristwise.plans.ingest.merges import log_readings, merge_bins
+from wristwise.plans.ingest.merges import logged, merge_bins
 from wristwise.plans.inputs import READING_ORDER, WEARER
-from wristwise.session import materialize, stage
+from wristwise.session import materialize
 from wristwise.sources.store import Output
 from wristwise.sources.tables import stream_table
 from wristwise.streaming.runner import run_stream
@@ -60,13 +60,14 @@ def stream_sustained_alerts(
 
 def merge_alerts(out: Output, batch: DataFrame) -> None:
     """Judge again the days that a batch can affect, reading no more history than their runs reach into."""
-    log, batch = log_readings(out, batch)
-    daily_counts = out.table("daily_counts", key=WEARER_DAY)
-    daily_counts.upsert(log.matching(batch, WEARER_DAY).groupBy(*WEARER_DAY).count())
-    days = materialize(days_in_reach(daily_counts.matching(batch, WEARER), batch, HEART_RATE_RULE.sustained_rows - 1))
+    with logged(out, batch) as (log, arrived):
+        touched = materialize(arrived.select(*WEARER_DAY).distinct())
+    counts = out.table("daily_counts", key=WEARER_DAY)
+    counts.upsert(log.matching(touched, WEARER_DAY).groupBy(*WEARER_DAY).count())
+    days = materialize(days_in_reach(counts.matching(touched, WEARER), touched, HEART_RATE_RULE.sustained_rows - 1))
     affected = days.where("is_affected")
 
-    series = Series.of(stage(log.matching(days, WEARER_DAY)), WEARER, READING_ORDER)
+    series = Series.of(log.matching(days, WEARER_DAY), WEARER, READING_ORDER)
     raised = flag_breaches(series, "heart_rate", HEART_RATE_RULE).rows.where("threshold_anomaly")
     raised = materialize(raised.join(affected, list(WEARER_DAY), "left_semi").select(*ALERT_COLUMNS, "day"))
 
@@ -75,8 +76,8 @@ def merge_alerts(out: Output, batch: DataFrame) -> None:
     alerts.upsert(raised, clear=standing.join(raised, "reading_id", "left_anti"))
 
 
-def days_in_reach(daily_counts: DataFrame, batch: DataFrame, reach: int) -> DataFrame:
-    """The days to read, with ``is_affected`` on those whose alerts may change.
+def days_in_reach(daily_counts: DataFrame, touched: DataFrame, reach: int) -> DataFrame:
+    """The days to read, with ``is_affected`` on those whose alerts the ``touched`` days may change.
 
     A new reading affects the ``reach`` readings after it, and judging a day needs as many before it,
     however many days apart they are. The windows run over a wearer's days, which the calendar bounds.
@@ -84,9 +85,8 @@ def days_in_reach(daily_counts: DataFrame, batch: DataFrame, reach: int) -> Data
     in_order = Window.partitionBy("wearer_id").orderBy("day")
     backwards = Window.partitionBy("wearer_id").orderBy(F.col("day").desc())
     start, end = F.col("end") - F.col("count"), F.col("end")
-    touched = batch.select(*WEARER_DAY, F.lit(True).alias("is_touched")).distinct()
     return (
-        daily_counts.join(touched, list(WEARER_DAY), "left")
+        daily_counts.join(touched.withColumn("is_touched", F.lit(True)), list(WEARER_DAY), "left")
         .withColumn("end", F.sum("count").over(in_order))
         .withColumn("is_affected", flag(start < F.max(F.when(F.col("is_touched"), end)).over(in_order) + reach))
         .withColumn("is_needed", end > F.min(F.when(F.col("is_affected"), start)).over(backwards) - reach)
