@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import write_odd_tables
-from tests.support import SPLIT_LIMITS, limits
+from tests.support import INTERPRETED, SPLIT_LIMITS, limits
 from wristwise.session import build_session
 
 
@@ -18,7 +18,7 @@ def spark() -> SparkSession:
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", settings | INTERPRETED)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

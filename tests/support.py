@@ -23,6 +23,10 @@ from wristwise.sources.tables import SCHEMAS
 from wristwise.statements import duckdb_statement
 
 START = datetime(2026, 3, 1, 8)
+
+# A few hundred rows take longer to compile for than to process, so most tests run interpreted.
+INTERPRETED = {"spark.sql.codegen.wholeStage": "false", "spark.sql.codegen.factoryMode": "NO_CODEGEN"}
+COMPILED = {"spark.sql.codegen.wholeStage": "true", "spark.sql.codegen.factoryMode": "FALLBACK"}
 SPLIT_LIMITS = {"series_rows": 30, "block_rows": 170, "model_points": 12}
 
 
