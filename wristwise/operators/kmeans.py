@@ -72,7 +72,10 @@ class KMeans:
         return self.assign(points, self.fit(points, n_clusters))
 
     def _distances(self) -> Column:
-        return F.transform("centres", lambda centre: distance(F.col(POINT), centre))
+        """The point's distance to each centre, spelled out by axis because every pass computes it per row."""
+        gaps = [f"({POINT}[{axis}] - centre[{axis}])" for axis in range(self.dimensions)]
+        squares = " + ".join(f"{gap} * {gap}" for gap in gaps)
+        return F.expr(f"transform(centres, centre -> sqrt({squares}))")
 
     def _seeds(self, points: Groups) -> DataFrame:
         keys, tasks = list(points.keys), points.large_tasks

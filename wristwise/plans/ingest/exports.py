@@ -30,15 +30,17 @@ def export_readings_roundtrip(spark: SparkSession, source: str, output: str | No
 def publish_long_readings(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the three feeds as one long table split by data type and date, and report what each slice holds.
 
-    Writes ``readings``, and those without a time as ``quarantine``.
+    Adds what is not stored yet to ``readings``, or to ``quarantine`` if it has no time.
     """
     out = Output(spark, output, "publish_long_readings")
     readings = distinct_readings(read_feeds(spark, source), "data_type", "ts", "value", "sleep_stage")
     slices = ["data_type", "reading_date"]
-    out.write("quarantine", readings.where(F.col("ts").isNull()).withColumn("reason", F.lit("missing_timestamp")))
-    timed = readings.where(F.col("ts").isNotNull()).withColumn("reading_date", F.col("ts").cast("date"))
+    untimed = readings.where(F.col("ts").isNull()).withColumn("reason", F.lit("missing_timestamp"))
+    out.table("quarantine", key=["data_type", "reading_id"]).append_new(untimed)
+    published = out.table("readings", key=[*slices, "reading_id"], partition_by=slices)
+    published.append_new(readings.dropna(subset="ts").withColumn("reading_date", F.col("ts").cast("date")))
     return (
-        out.write("readings", timed, partition_by=slices)
+        published.read()
         .groupBy(slices)
         .agg(
             F.count("*").alias("n_rows"),

@@ -112,5 +112,5 @@ def merge_bins(out: Output, step_seconds: int, aggregates: dict[str, Column], lo
     start = floor_time(F.col("ts"), step_seconds)
     with logged(out, load) as (log, arrived):
         touched = arrived.select("wearer_id", start.alias("bin_start")).distinct()
-        readings = log.matching(arrived, ["day"]).withColumn("bin_start", start).join(touched, key, "left_semi")
+        readings = log.partitions_of(arrived).withColumn("bin_start", start).join(touched, key, "left_semi")
         out.table("bins", key=key).upsert(readings.groupBy(key).agg(*named(aggregates)))

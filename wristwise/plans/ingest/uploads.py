@@ -47,12 +47,15 @@ def standardize_headers(spark: SparkSession, source: str) -> DataFrame:
 def ingest_tracker_uploads(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Load every acceptable tracker file into typed readings.
 
-    Writes ``readings``, split by data type, and the rejected files with their verdict as ``quarantine``.
+    Adds to ``readings``, split by data type, and puts rejected files with their verdict in ``quarantine``.
+    A file that an earlier run has stored is skipped.
     """
     out = Output(spark, output, "ingest_tracker_uploads")
     screened = materialize(screen_tracker_files(read_table(spark, source, "tracker_uploads")))
-    out.write("quarantine", rejected_files(screened))
-    return out.write("readings", tracker_records(screened.where(is_accepted())), partition_by=["data_type"])
+    readings = out.table("readings", key=["data_type", "upload_id"], partition_by=["data_type"], rebalance=False)
+    out.table("quarantine", key=["upload_id"]).append_new(rejected_files(screened))
+    readings.append_new(tracker_records(screened.where(is_accepted())))
+    return readings.read()
 
 
 def ingest_daily_uploads(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

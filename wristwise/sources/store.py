@@ -94,13 +94,17 @@ class Table:
 
     def matching(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
         """Stored rows that agree with a row of ``wanted``, read only from partitions that can hold one."""
+        wanted = wanted.select(*on)
+        return self.partitions_of(wanted).join(wanted.distinct(), list(on), "left_semi")
+
+    def partitions_of(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that the rows of ``wanted`` fall into."""
         stored = self.read()
-        for column in set(self.partition_by) & set(on):
-            partitions = wanted.agg(F.collect_set(F.col(column).cast("string"))).first()[0]
-            stored = stored.where(F.col(column).cast("string").isin(partitions))
-        if set(on) <= set(self.partition_by) and len(on) == 1:
-            return stored
-        return stored.join(wanted.select(*on).distinct(), list(on), "left_semi")
+        columns = [F.col(name).cast("string") for name in self.partition_by if name in wanted.columns]
+        names = wanted.agg(*map(F.collect_set, columns)).first() if columns else ()
+        for column, partitions in zip(columns, names):
+            stored = stored.where(column.isin(partitions))
+        return stored
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
