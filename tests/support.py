@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -17,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wristwise.session import SETTING_PREFIX
+from wristwise.session import SETTING_PREFIX, settings
 from wristwise.sources.store import Table
 from wristwise.sources.tables import SCHEMAS
 from wristwise.statements import duckdb_statement
@@ -31,6 +29,8 @@ SPLIT_LIMITS = {"series_rows": 30, "block_rows": 170, "model_points": 12}
 
 
 def sample_tables(scale: str = "sf0.001") -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1.")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -64,18 +64,6 @@ def only_heart_rates(source: Path, series: dict[int, np.ndarray]) -> str:
     return add_file(source, "heart_rate_readings", [(i, *reading, START) for i, reading in enumerate(readings)])
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 def limits(spark: SparkSession, **values: int):
     """Lower the size limits, so that a few rows take the paths meant for very large groups."""
     return settings(spark, {SETTING_PREFIX + name: value for name, value in values.items()})

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, limits, minute, settings, to_pandas
-from wristwise.operators.blocks import BLOCK, lookup
+from wristwise.operators.blocks import BLOCK
 from wristwise.operators.cleaning import carry_and_interpolate
+from wristwise.operators.joins import lookup
 from wristwise.operators.resampling import full_grid, grid_size, mean_of, resample
 from wristwise.operators.series import POSITION, Series
 

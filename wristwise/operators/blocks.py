@@ -11,44 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wristwise.operators.joins import count_up_to, lookup
 from wristwise.session import Limits, materialize, partition_count, stage
 
 BLOCK = "_block"
 PLACE = "_place"
-MAX_SALTED_KEYS = 10_000
-
-
-def count_up_to(stored: DataFrame, limit: int) -> int:
-    """The number of rows, or ``limit + 1`` if there are more. One short task answers that without a shuffle."""
-    return stored.coalesce(1).limit(limit + 1).count()
-
-
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", table_rows: int | None = None
-) -> DataFrame:
-    """Join a table of narrow rows onto rows whose keys may be hot.
-
-    A small table is broadcast; otherwise the hot keys are salted. Unless ``table_rows`` already bounds its
-    size, the table is stored and counted first.
-    """
-    limit = Limits.of(rows.sparkSession).broadcast_rows
-    if table_rows is None:
-        table = materialize(table)
-        table_rows = count_up_to(table, limit)
-    if table_rows <= limit:
-        return rows.join(F.broadcast(table), list(keys), how)
-    return _salted_join(rows, table, list(keys), how)
-
-
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Give each hot key one salt per block of its rows, so that only the table rows of hot keys are copied."""
-    salts = F.ceil(F.count("*") / Limits.of(rows.sparkSession).block_rows).alias("_salts")
-    hottest = rows.groupBy(keys).agg(salts).where(F.col("_salts") > 1).orderBy(F.desc("_salts"))
-    hottest = F.broadcast(materialize(hottest.limit(MAX_SALTED_KEYS)))
-    n_salts = F.coalesce("_salts", F.lit(1))
-    salted = rows.join(hottest, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), n_salts))
-    copies = table.join(hottest, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.drop("_salts").join(copies.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def cut_in_order(rows: DataFrame, columns: Sequence[str], n_rows: int) -> DataFrame:

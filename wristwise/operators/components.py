@@ -1,4 +1,4 @@
-"""Connected components of the graphs that density clustering produces."""
+"""Connected components of graphs given as edge lists."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wristwise.operators.blocks import count_up_to
+from wristwise.operators.joins import joiner, lookup
 from wristwise.operators.tasks import Arrays, per_group
 from wristwise.session import Limits, materialize
 
@@ -26,29 +26,35 @@ def spanning_stars(edges: Arrays) -> Arrays:
     return {"node": nodes, "other": nodes[roots]}
 
 
-def smallest_reachable(edges: DataFrame, keys: Sequence[str], depth: int = 0) -> DataFrame:
+def smallest_reachable(edges: DataFrame, keys: Sequence[str], task_edges: int | None = None) -> DataFrame:
     """For each group's graph: every ``node`` on an edge, with the smallest node of its component as ``root``.
 
-    A graph too large for one task is shrunk first by merging each node into the neighbour with the lowest
-    hash (Lacki, Mirrokni and Wlodarczyk, 2018). That takes logarithmically many steps even on a long chain.
+    A graph of more than ``task_edges`` edges is shrunk first by merging each node into the neighbour with the
+    lowest hash (Lacki, Mirrokni and Wlodarczyk, 2018). That takes logarithmically many steps even on a long
+    chain. Hubs and giant components are pre-aggregated and looked up, so they never meet in one task.
     """
-    keys = list(keys)
-    edges = materialize(edges.select(*keys, "node", "other").where(F.col("node") != F.col("other")).distinct())
-    limit = Limits.of(edges.sparkSession).series_rows
-    if count_up_to(edges, limit) <= limit:
-        return per_group([edges], keys, spanning_stars, "node long, other long").withColumnRenamed("other", "root")
+    members = materialize(_parts(edges, list(keys), task_edges or Limits.of(edges.sparkSession).series_rows))
+    roots = members.groupBy(*keys, "part").agg(F.min("node").alias("root"))
+    return lookup(members, roots, [*keys, "part"]).select(*keys, "node", "root")
+
 
+def _parts(edges: DataFrame, keys: list[str], task_edges: int, depth: int = 0) -> DataFrame:
+    """Every ``node`` with a ``part``: some node of its component, the same for all of them."""
     ends = [F.col("node"), F.col("other")]
+    undirected = edges.select(*keys, F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
+    edges = materialize(undirected.where(F.col("node") != F.col("other")).distinct())
+    if edges.count() <= task_edges:
+        return per_group([edges], keys, spanning_stars, "node long, other long").withColumnRenamed("other", "part")
+
     lowest = F.least(*(F.struct(F.xxhash64(end, F.lit(depth)), end.alias("id")) for end in ends))
     parents = materialize(
         edges.select(*keys, lowest.alias("lowest"), F.explode(F.array(*ends)).alias("end"))
         .groupBy(*keys, F.col("end").alias("node"))
         .agg(F.min("lowest")["id"].alias("parent"))
     )
+    join_parents = joiner(parents, [*keys, "node"])
     for _ in range(2):
-        edges = edges.join(parents, [*keys, "node"]).selectExpr(*keys, "other AS node", "parent AS other")
-    merged = smallest_reachable(edges, keys, depth + 1).withColumnRenamed("node", "parent")
-    part = F.coalesce("root", "parent").alias("part")
-    members = materialize(parents.join(merged, [*keys, "parent"], "left").select(*keys, "node", part))
-    roots = members.groupBy(*keys, "part").agg(F.min("node").alias("root"))
-    return members.join(roots, [*keys, "part"]).select(*keys, "node", "root")
+        edges = join_parents(edges).selectExpr(*keys, "other AS node", "parent AS other")
+    merged = _parts(edges, keys, task_edges, depth + 1).withColumnRenamed("node", "parent")
+    part = F.coalesce("part", "parent").alias("part")
+    return lookup(parents, merged, [*keys, "parent"], "left").select(*keys, "node", part)

@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from wristwise.functions.numbers import TOLERANCE
 from wristwise.functions.vectors import POINT, axes
-from wristwise.operators.blocks import count_up_to, lookup
 from wristwise.operators.components import smallest_reachable, spanning_stars
 from wristwise.operators.groups import Groups
+from wristwise.operators.joins import count_up_to, lookup
 from wristwise.operators.proximity import Space
 from wristwise.operators.series import POSITION, Series
 from wristwise.operators.tasks import Arrays, label_rows

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wristwise.functions.numbers import named, or_zero
-from wristwise.operators.blocks import BLOCK, PLACE, exact_quantiles, lookup
+from wristwise.operators.blocks import BLOCK, PLACE, exact_quantiles
+from wristwise.operators.joins import lookup
 from wristwise.session import Limits, cached, materialize, partition_count, stage
 
 GROUP_ROWS = "_group_rows"

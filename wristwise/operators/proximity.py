@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wristwise.functions.numbers import TOLERANCE
 from wristwise.functions.vectors import POINT, axes, distance
-from wristwise.operators.blocks import count_up_to, lookup
+from wristwise.operators.joins import count_up_to, lookup
 from wristwise.operators.tasks import Arrays, per_group, squared_distances
 from wristwise.session import Limits, materialize
 

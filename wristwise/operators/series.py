@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wristwise.functions.numbers import named
-from wristwise.operators.blocks import BLOCK, PLACE, cut_in_order, lookup, with_block_offsets, within_block
+from wristwise.operators.blocks import BLOCK, PLACE, cut_in_order, with_block_offsets, within_block
 from wristwise.operators.groups import Groups
+from wristwise.operators.joins import lookup
 from wristwise.session import Limits
 
 POSITION = "_position"

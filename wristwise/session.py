@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from pyspark.util import inheritable_thread_target
 
 SETTING_PREFIX = "spark.wristwise."
 MIN_TASK_ROWS = 1_000
-MAX_PARTITIONS = 200_000
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -25,13 +25,16 @@ class Limits:
     series_rows: the longest series that one task sorts whole; longer ones are cut into blocks.
     block_rows: the size that those blocks aim for.
     model_points: the most points that one task compares with each other.
-    broadcast_rows: the largest table that is broadcast; larger ones are joined on salted keys.
+    broadcast_rows, broadcast_bytes: the largest table that is broadcast; larger ones are joined on salted keys.
+    unmeasured_rows: up to how many rows a table of per-group figures is broadcast without measuring its bytes.
     """
 
     series_rows: int = 1_000_000
     block_rows: int = 125_000
     model_points: int = 4_096
     broadcast_rows: int = 200_000
+    broadcast_bytes: int = 32 * 2**20
+    unmeasured_rows: int = 1_000
 
     @classmethod
     def of(cls, spark: SparkSession) -> Limits:
@@ -81,6 +84,24 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
+    """Change settings of the session within a ``with``."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark free each step's shuffle files when the step ends. For chains of steps that store their results."""
+    return settings(spark, {SHUFFLE_CLEANUP: "true"})
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows within a ``with``. They keep their lineage, so a lost executor costs only recomputation.
@@ -105,7 +126,7 @@ def partition_count(spark: SparkSession, n_rows: int, task_rows: int) -> int:
     """Partitions of at most ``task_rows`` rows, made smaller so that the last wave of tasks fills the cores."""
     needed, cores = max(math.ceil(n_rows / task_rows), 1), spark.sparkContext.defaultParallelism
     full_waves = min(math.ceil(needed / cores) * cores, math.ceil(n_rows / MIN_TASK_ROWS))
-    return min(max(needed, full_waves), MAX_PARTITIONS)
+    return max(needed, full_waves)
 
 
 def spread(rows: DataFrame) -> DataFrame:
