@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -79,7 +80,7 @@ def segment_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All characters of the texts in one array, and the offsets at which the texts begin and end in it."""
-    joined = "".join(texts.to_pylist()).encode("utf-32-le")
+    joined = str(segment_values(texts)[0], "utf-8").encode("utf-32-le")
     return np.frombuffer(joined, np.uint32), offsets_of(pc.utf8_length(texts).to_numpy())
 
 
@@ -100,6 +101,17 @@ def segment_values(segments: pa.Array, kind: type = np.uint8) -> tuple[np.ndarra
     return values, (bounds - bounds[0]) // values.itemsize
 
 
+def cut_at(texts: pa.Array, cuts: np.ndarray) -> pa.Array:
+    """The UTF-8 bytes between consecutive cuts, which count the characters of all texts together."""
+    data = segment_values(texts)[0]
+    byte_of_character = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+    return binary_segments(data, byte_of_character[cuts])
+
+
+def all_characters() -> str:
+    return np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+
+
 def dense_ids(values: np.ndarray | pa.Array) -> np.ndarray:
     """Numbers from zero that are equal exactly where the values are."""
     return pc.dictionary_encode(values).indices.to_numpy().astype(np.int64)

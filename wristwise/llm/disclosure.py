@@ -9,10 +9,11 @@ stands, by a broader term that discloses too little of every entity. If there is
 from __future__ import annotations
 
 import re
+import sys
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wristwise.llm.batches import Columns, map_slices, per_text
+from wristwise.llm.batches import Columns, all_characters, code_points, cut_at, map_slices, per_text
 from wristwise.llm.documents import ID, TEXT, distinct_documents, whole_text, with_findings
 from wristwise.llm.identifiers import Span, entity_of, find_identifiers
-from wristwise.llm.text_statistics import Words
 from wristwise.operators.joins import lookup
 from wristwise.session import materialize, releasing_shuffles, stage
 
@@ -34,9 +34,10 @@ STEM_LENGTH = 3
 RESULT_FIELDS = "spans array<struct<kind: string, start: long, end: long>>, text string"
 
 
-def stem(term: str) -> Sequence[str]:
-    """The broader term that needs no thesaurus: all terms with the same first letters."""
-    return [f"{term[:STEM_LENGTH]}*"] if len(term) > STEM_LENGTH else []
+def stems(terms: pa.Array) -> pa.Array:
+    """The generalisation that needs no thesaurus: all terms with the same first letters. Short terms have none."""
+    shortened = pc.utf8_rpad(pc.utf8_slice_codeunits(terms, 0, STEM_LENGTH), STEM_LENGTH + 1, "*")
+    return pc.if_else(pc.greater(pc.utf8_length(terms), STEM_LENGTH), shortened, None)
 
 
 @dataclass(frozen=True)
@@ -46,17 +47,22 @@ class DisclosurePolicy:
     max_disclosure: the share of an entity's information that a term must not reach.
     context_terms: a term occurs together with an entity if it is among so many terms before or after it.
     min_documents: in how many documents it must do so, since one meeting says nothing about a probability.
-    broader: the generalisations of a term in lower case, most specific first.
+    generalisations: from specific to broad, functions from lower-case terms to broader terms or nulls.
     """
 
     max_disclosure: float = 0.98
     context_terms: int = 10
     min_documents: int = 2
-    broader: Callable[[str], Sequence[str]] = stem
+    generalisations: Sequence[Callable[[pa.Array], pa.Array]] = (stems,)
 
-    def with_broader(self, terms: Iterable[str]) -> set[str]:
-        lowered = {term.lower() for term in terms}
-        return lowered.union(*map(self.broader, lowered))
+    def levels(self, terms: pa.Array) -> list[pa.Array]:
+        """The terms in lower case, then each of their generalisations."""
+        lowered = pc.utf8_lower(terms.cast(pa.string()))
+        return [lowered, *(generalise(lowered) for generalise in self.generalisations)]
+
+    def ladders(self, terms: list[re.Match]) -> list[tuple[str | None, ...]]:
+        """The ``levels`` of each term."""
+        return list(zip(*(level.to_pylist() for level in self.levels(pa.array([term[0] for term in terms])))))
 
 
 def disclosing_terms(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
@@ -121,12 +127,14 @@ def _mentions(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """A row per document and entity in it, with the terms around the entity."""
 
     def contexts(text: str) -> dict[str, set[str]]:
-        identifiers, around = find_identifiers(text), {}
-        terms = list(_free_terms(text, identifiers)) if identifiers else []
+        if not (identifiers := find_identifiers(text)):
+            return {}
+        terms, around = list(_free_terms(text, identifiers)), {}
+        ladders = policy.ladders(terms)
         for span in identifiers:
             middle = bisect_left(terms, span[1], key=re.Match.start)
-            near = terms[max(middle - policy.context_terms, 0) : middle + policy.context_terms]
-            around.setdefault(entity_of(text, span), set()).update(policy.with_broader(term[0] for term in near))
+            near = ladders[max(middle - policy.context_terms, 0) : middle + policy.context_terms]
+            around.setdefault(entity_of(text, span), set()).update(filter(None, chain(*near)))
         return around
 
     def mentions(part: pa.RecordBatch) -> Columns:
@@ -137,19 +145,26 @@ def _mentions(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
 
 
 def _document_terms(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """A row per document and distinct term or broader term in it. Each distinct word of a slice is read once."""
+    """A row per document and distinct term or generalisation in it."""
+    is_in_term = np.zeros(sys.maxunicode + 1, bool)
+    is_in_term[list(map(ord, "".join(TERM.findall(all_characters()))))] = True
 
     def terms(part: pa.RecordBatch) -> Columns:
-        words = Words.of(part[TEXT])
-        owners, ids, vocabulary = words.owners, words.ids, words.vocabulary
-        for expand in (TERM.findall, lambda term: (lowered := term.lower(), *policy.broader(lowered))):
-            lists = pa.array(map(expand, vocabulary.to_pylist()), pa.large_list(pa.string()))
-            coded = lists.flatten().dictionary_encode()
-            used = pa.LargeListArray.from_arrays(lists.offsets, coded.indices).take(ids)
-            pairs = np.sort(np.repeat(owners, pc.list_value_length(used)) << 32 | used.flatten().to_numpy())
-            pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-            owners, ids, vocabulary = pairs >> 32, pairs & (2**32 - 1), coded.dictionary
-        return {ID: part[ID].take(owners), "term": vocabulary.take(ids)}
+        characters, offsets = code_points(part[TEXT])
+        inside = is_in_term[characters]
+        is_cut = np.diff(inside, prepend=False, append=False)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        is_term = inside[cuts[:-1]]
+        owners = np.repeat(np.arange(len(part)), np.diff(np.searchsorted(cuts, offsets)))[is_term]
+        found = cut_at(part[TEXT], cuts).filter(is_term).dictionary_encode()
+
+        levels = policy.levels(found.dictionary)
+        named = pa.concat_arrays(levels).dictionary_encode()
+        ids = named.indices.fill_null(-1).to_numpy().reshape(len(levels), -1)[:, found.indices.to_numpy()]
+        pairs = np.sort((owners << 32 | ids)[ids >= 0])
+        pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+        return {ID: part[ID].take(pairs >> 32), "term": named.dictionary.take(pairs & (2**32 - 1))}
 
     return map_slices(texts, terms, "doc_id long, term string")
 
@@ -164,9 +179,10 @@ def _free_terms(text: str, identifiers: list[Span]) -> Iterator[re.Match]:
 def _rewrite(text: str, risky: list[str] | None, policy: DisclosurePolicy) -> tuple[list[Span], str]:
     identifiers, risky = find_identifiers(text), set(risky or ())
     edits = [(span, f"[{span[0].upper()}]") for span in identifiers]
-    for term in _free_terms(text, identifiers) if risky else ():
-        if term[0].lower() in risky:
-            safe = next((broader for broader in policy.broader(term[0].lower()) if broader not in risky), None)
+    terms = list(_free_terms(text, identifiers)) if risky else []
+    for term, (lowered, *broader) in zip(terms, policy.ladders(terms) if terms else ()):
+        if lowered in risky:
+            safe = next((candidate for candidate in broader if candidate and candidate not in risky), None)
             edits.append(((GENERALISED if safe else REMOVED, *term.span()), safe or f"[{REMOVED.upper()}]"))
     edits.sort(key=lambda edit: edit[0][1])
     pieces, done = [], 0

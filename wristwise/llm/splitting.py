@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 
-from wristwise.llm.batches import binary_segments, code_points, segment_values
+from wristwise.llm.batches import all_characters, code_points, cut_at
 
 # The pattern that the published byte-level vocabularies were trained with, and the English endings that it names.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -23,7 +23,7 @@ OTHER, LETTER, NUMBER, WHITE_SPACE = range(4)
 
 def character_kinds() -> np.ndarray:
     """The kind of every code point. Unicode versions differ on it, so tiktoken's own pattern engine is asked."""
-    characters = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    characters = all_characters()
     as_bytes = {bytes([byte]): byte for byte in range(256)}
     kinds = np.full(sys.maxunicode + 1, OTHER, np.uint8)
     for kind, pattern in {LETTER: r"\p{L}{1,8}", NUMBER: r"\p{N}", WHITE_SPACE: r"\s"}.items():
@@ -55,6 +55,5 @@ def split_texts(texts: pa.Array, kinds_by_code: np.ndarray) -> tuple[pa.Array, n
         is_cut[found + 1] = False
         is_cut[found + 1 + len(ending)] = True
 
-    cuts, data = np.flatnonzero(is_cut), segment_values(texts)[0]
-    byte_of_character = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
-    return binary_segments(data, byte_of_character[cuts]), np.searchsorted(cuts, text_offsets)
+    cuts = np.flatnonzero(is_cut)
+    return cut_at(texts, cuts), np.searchsorted(cuts, text_offsets)
