@@ -1,36 +1,50 @@
 """Remove long repeated substrings, found by building a suffix array's ranks with distributed prefix doubling.
 
-Suffixes are first ranked by one phrase (see ``suffix_sampling``). Then, for offsets 1, 2, 4 and so on, Spark
-pairs each suffix's rank with that of the suffix so many phrases on, sorts the pairs and reranks them (Manber
-and Myers, 1993). A suffix leaves the loop when its rank is unique, or when it covers the suffix's whole core.
-The few bytes of a window on either side of that core are compared last, which makes the result exact to the byte.
+Suffixes are first ranked by their first phrases (see ``suffix_sampling``). Then, at offsets of 2, 4, 8 and so on,
+each suffix's rank is paired with that of the suffix so many phrases on, and the pairs are sorted and reranked
+across the cluster (Manber and Myers, 1993). A suffix leaves the loop when its rank is unique, or when it covers
+the suffix's whole core. The few bytes of a window on either side of that core are compared last, which makes the
+result exact to the byte.
 
 With a spacing of 1 every byte is a phrase and this is the textbook algorithm. A wider spacing gives the same
-result while sorting about 2 / spacing as many rows.
+result while sorting about 2 / spacing as many pairs. Texts are dealt into blocks of bounded size by their ids.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from wristwise.llm.batches import SLICE_BYTES, Columns, map_slices, offsets_of, text_slices
+from wristwise.llm.batches import offsets_of
 from wristwise.llm.documents import ID, TEXT, distinct_documents, whole_text
-from wristwise.llm.suffix_sampling import SUFFIX_COLUMNS, sample_suffixes, widest_spacing
-from wristwise.operators.joins import with_key_figures
-from wristwise.session import releasing_shuffles, stage
-
-# Suffixes have the same core exactly if they agree in these.
-CORE = ("depth", "rank")
-
-
-def remove_repeated_substrings(docs: DataFrame, length: int = 200, spacing: int | None = None) -> DataFrame:
+from wristwise.llm.pair_ranking import BLOCK, UNIQUE, Question, rank_pairs
+from wristwise.llm.suffix_sampling import sample_suffixes, stretch_hashes, widest_spacing
+from wristwise.operators.tasks import Arrays
+from wristwise.session import partition_count, releasing_shuffles, stage
+from wristwise.sources.tables import stack
+
+BLOCK_BYTES = 2**22
+FIRST_REACH = 2
+
+# A sampled suffix: the number of its first phrase in its block, the phrases of its core, the offset and number of
+# the windows that it represents, and its rank. ``variant`` tells apart those whose windows differ beyond the core.
+SUFFIX = np.dtype(
+    [("position", "i4"), ("depth", "i4"), ("first", "i4"), ("n_windows", "i4"), ("rank", "i8"), ("variant", "i8")]
+)
+SUFFIXES = "finished boolean, suffixes binary"
+RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
+
+# The variant of a suffix whose windows are all repeated and are needed for no further comparison.
+SETTLED = -2
+
+
+def remove_repeated_substrings(
+    docs: DataFrame, length: int = 200, spacing: int | None = None, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Cut out every byte that lies in a string of ``length`` UTF-8 bytes which also starts anywhere else.
 
     All occurrences go, also overlapping ones in one text; matches never cross texts. For each distinct
@@ -40,113 +54,127 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 200, spacing: int
     spacing = spacing or max(min(length // 3, widest_spacing(length)), 1)
     if not 1 <= spacing <= widest_spacing(length):
         raise ValueError(f"A spacing of {spacing} does not fit strings of {length} bytes.")
+    spark, search = docs.sparkSession, _Search(length, spacing)
     texts = distinct_documents(docs.select(ID, TEXT)).select(ID, whole_text().cast("binary").alias(TEXT))
-    with releasing_shuffles(docs.sparkSession):
-        shared = _with_shared_cores(_suffixes(texts, length, spacing)).where(F.col("n_windows") > 0)
-        unique = _unique_windows(texts, shared, length)
-    changes = _signed(shared, 1).unionByName(_signed(unique, -1))
-    per_text = changes.groupBy(ID).agg(F.flatten(F.collect_list("change")).alias("changes"))
-    fields = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
-    return map_slices(texts.join(per_text, ID, "left"), lambda part: _cut(part, length), fields)
-
-
-def _suffixes(texts: DataFrame, length: int, spacing: int) -> DataFrame:
-    def sample(part: pa.RecordBatch) -> Columns:
-        found = [sample_suffixes(data, length, spacing) for data in part[TEXT].to_pylist()]
-        ids = np.repeat(part[ID].to_numpy(), [matrix.shape[1] for matrix in found])
-        return {ID: ids, **dict(zip(SUFFIX_COLUMNS, np.hstack(found)))}
-
-    fields = "doc_id long, position int, depth int, first int, n_windows int, phrase long, margins long"
-    return map_slices(texts, sample, fields)
-
-
-def _with_shared_cores(suffixes: DataFrame) -> DataFrame:
-    """The suffixes whose core begins another suffix too. After each pass, ranks cover up to ``reach`` phrases."""
-    ranked, reach, finished = _rerank(suffixes, "phrase"), 1, []
-    while True:
-        depth = F.col("depth")
-        finished.append(ranked.where(depth <= reach))
-        unfinished = ranked.where(depth > reach)
-        if unfinished.isEmpty():
-            return reduce(DataFrame.unionByName, finished)
-        # The last step of a suffix is shorter, so that its two halves overlap and end with its core.
-        step = F.least(F.lit(reach), depth - reach)
-        asking = unfinished.withColumns({"step": step, "ahead": F.col("position") + step})
-        ahead = ranked.where(depth >= reach).select(ID, "position", "rank").toDF(ID, "ahead", "rank_ahead")
-        ranked = _rerank(asking.join(ahead, [ID, "ahead"]).drop("ahead"), "rank", "rank_ahead", "step")
-        reach *= 2
-
-
-def _rerank(suffixes: DataFrame, *pair: str) -> DataFrame:
-    """Replace ``pair`` by its number among the sorted distinct pairs, and drop the suffixes that are alone in it.
-
-    Each partition sorts and numbers its own pairs, because finding repeats needs no order between partitions.
-    """
-
-    def number(pairs: DataFrame) -> DataFrame:
-        repeated = pairs.where(F.col("uses") > 1).sortWithinPartitions(*pair)
-        return repeated.withColumn("new_rank", F.monotonically_increasing_id())
-
-    ranked = with_key_figures(suffixes, pair, [ID, "position"], [F.count("*").alias("uses")], number)
-    return stage(ranked.drop(*pair, "uses").withColumnRenamed("new_rank", "rank"))
-
-
-def _unique_windows(texts: DataFrame, shared: DataFrame, length: int) -> DataFrame:
-    """The runs of windows that occur only once although their core is shared.
-
-    Suffixes that also agree in their margins repeat all their windows, and count as one variant of the core.
-    Single windows are compared only where a core has several variants. A place is needed only for what occurs
-    once, so any aggregate recovers it, and a frequent string never has to be joined back to its occurrences.
-    """
-    place = [F.min(name).alias(name) for name in (ID, "first")]
-    variants = shared.groupBy(*CORE, "n_windows", "margins").agg(F.count("*").alias("uses"), *place).drop("margins")
-    variants = stage(with_key_figures(variants, CORE, [ID, "first"], [F.count("*").alias("n_variants")]))
-    unrivalled = variants.where((F.col("n_variants") == 1) & (F.col("uses") == 1)).select(ID, "first", "n_windows")
-
-    rivals = variants.where(F.col("n_variants") > 1).groupBy(ID)
-    rivals = rivals.agg(F.flatten(F.collect_list(F.array("first", "n_windows", "rank", "uses"))).alias("rivals"))
-    fields = "doc_id long, first int, rank long, uses long, window long"
-    windows = map_slices(texts.join(rivals, ID), lambda part: _windows(part, length), fields, _short_slices)
-    windows = windows.groupBy("rank", "window").agg(F.sum("uses").alias("uses"), *place)
-    lone = windows.where(F.col("uses") == 1).select(ID, "first", F.lit(1).alias("n_windows"))
-    return unrivalled.unionByName(stage(lone))
-
-
-def _short_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Slices for a step that may make a row of every byte."""
-    return text_slices(batch, SLICE_BYTES // 8)
-
-
-def _windows(part: pa.RecordBatch, length: int) -> Columns:
-    found = []
-    for doc_id, data, rivals in zip(part[ID].to_pylist(), part[TEXT].to_pylist(), part["rivals"]):
-        first, n_windows, rank, uses = rivals.values.to_numpy().reshape(-1, 4).T
-        starts = np.repeat(first - offsets_of(n_windows)[:-1], n_windows) + np.arange(n_windows.sum())
-        hashes = np.fromiter((xxh3_64_intdigest(data[a : a + length]) for a in memoryview(starts)), np.uint64)
-        ids, ranks, uses = np.repeat([np.full_like(rank, doc_id), rank, uses], n_windows, axis=1)
-        found.append([ids, starts, ranks, uses, hashes.view(np.int64)])
-    return dict(zip((ID, "first", "rank", "uses", "window"), np.hstack(found)))
-
-
-def _signed(runs: DataFrame, sign: int) -> DataFrame:
-    return runs.select(ID, F.array("first", "n_windows", F.lit(sign)).alias("change"))
-
-
-def _cut(part: pa.RecordBatch, length: int) -> Columns:
-    texts, removed, kept = part[TEXT].to_pylist(), [], []
-    for data, changes in zip(texts, part["changes"]):
-        starts, ends = _covered(changes.values.to_numpy(), length) if changes.is_valid else ([], [])
-        removed.append(list(zip(starts, ends)))
-        kept.append(b"".join(data[a:b] for a, b in zip([0, *ends], [*starts, len(data)])))
-    return {ID: part[ID], "n_bytes": list(map(len, texts)), "removed": removed, "kept": kept}
-
-
-def _covered(changes: np.ndarray, length: int) -> tuple[list[int], list[int]]:
-    """The maximal byte ranges under the windows that remain when signed runs of windows are added up."""
-    first, n_windows, sign = changes.reshape(-1, 3).T
-    steps = np.bincount(np.concatenate([first, first + n_windows]), np.concatenate([sign, -sign]))
-    repeated = np.flatnonzero(np.cumsum(steps) > 0)
-    if not len(repeated):
-        return [], []
-    gaps = np.flatnonzero(np.diff(repeated) > length)
-    return repeated[np.append(0, gaps + 1)].tolist(), (repeated[np.append(gaps, -1)] + length).tolist()
+    n_bytes = texts.agg(F.sum(F.octet_length(TEXT) + SUFFIX.itemsize)).first()[0] or 0
+    n_blocks = partition_count(spark, n_bytes, block_bytes)
+    texts = texts.withColumn(BLOCK, F.pmod(F.xxhash64(ID), F.lit(n_blocks)))
+
+    with releasing_shuffles(spark):
+        ranked, reach = stage(rank_pairs(texts, n_blocks, search.by_first_phrases, SUFFIXES)), FIRST_REACH
+        finished = [ranked.where("finished")]
+        while not (unfinished := ranked.where(~F.col("finished"))).isEmpty():
+            ranked = stage(rank_pairs(unfinished, n_blocks, partial(search.by_doubling, reach), SUFFIXES))
+            finished.append(ranked.where("finished"))
+            reach *= 2
+        shared = rank_pairs(stack(finished), n_blocks, search.by_margins, SUFFIXES)
+        shared = stage(rank_pairs(shared, n_blocks, search.by_contested_core, SUFFIXES))
+    both = stack([texts, shared.withColumn(ID, F.lit(0))]).drop("finished")
+    return rank_pairs(both, n_blocks, search.by_windows, RESULT).drop(BLOCK)
+
+
+@dataclass(frozen=True)
+class _Search:
+    """What a block asks in each round. Offsets count bytes of its texts, joined in the order of their ids."""
+
+    length: int
+    spacing: int
+
+    def by_first_phrases(self, block: Arrays) -> Question:
+        _, data, bounds = _texts(block)
+        starts, ends, depth, first, n_windows = sample_suffixes(data, bounds, self.length, self.spacing)
+        position, n_phrases = np.arange(len(starts)), np.minimum(depth, FIRST_REACH)
+
+        def finish(ranks: np.ndarray) -> Arrays:
+            at = np.flatnonzero(ranks != UNIQUE)
+            before = stretch_hashes(data, first[at], starts[at])
+            after = stretch_hashes(data, ends[at + depth[at] - 1], first[at] + n_windows[at] + self.length - 1)
+            columns = at, depth[at], first[at], n_windows[at], ranks[at], 3 * before + after
+            return _sorted_out(np.rec.fromarrays(columns, SUFFIX), FIRST_REACH)
+
+        return Question(stretch_hashes(data, starts, ends[position + n_phrases - 1]), n_phrases, finish)
+
+    def by_doubling(self, reach: int, block: Arrays) -> Question:
+        """The last step of a suffix is shorter, so that its two halves overlap and end with its core."""
+        ranked = _suffixes(block)
+        asking = ranked[ranked["depth"] > reach]
+        step = np.minimum(reach, asking["depth"] - reach)
+        ahead = ranked.take(np.searchsorted(ranked["position"], asking["position"] + step), mode="clip")
+        both_shared = ahead["position"] == asking["position"] + step
+        asking, ahead, step = asking[both_shared], ahead[both_shared], step[both_shared]
+
+        def finish(ranks: np.ndarray) -> Arrays:
+            asking["rank"] = ranks
+            return _sorted_out(asking[ranks != UNIQUE], 2 * reach)
+
+        return Question(asking["rank"] * self.length + step, ahead["rank"], finish)
+
+    def by_margins(self, block: Arrays) -> Question:
+        """Suffixes that agree in their core and in the bytes around it repeat all their windows."""
+        shared = _suffixes(block)
+        shared = shared[shared["n_windows"] > 0]
+        # Ranks from different rounds can coincide, but then the depths differ.
+        shared["rank"] = shared["rank"] * self.length + shared["depth"]
+
+        def finish(ranks: np.ndarray) -> Arrays:
+            shared["variant"] = ranks
+            return {"finished": [True], "suffixes": [shared.tobytes()]}
+
+        return Question(shared["rank"], shared["variant"], finish)
+
+    def by_contested_core(self, block: Arrays) -> Question:
+        """Single windows must be compared only where some suffix of a core has margins of its own."""
+        shared = _suffixes(block)
+
+        def finish(ranks: np.ndarray) -> Arrays:
+            shared["variant"][ranks == UNIQUE] = SETTLED
+            return {"finished": [True], "suffixes": [shared.tobytes()]}
+
+        return Question(shared["rank"], shared["depth"], finish, weights=2 * (shared["variant"] == UNIQUE))
+
+    def by_windows(self, block: Arrays) -> Question:
+        """The windows of unique variants are compared with each other and with one suffix of each other variant."""
+        (ids, data, bounds), shared = _texts(block), _suffixes(block)
+        doubtful, certain = shared[shared["variant"] == UNIQUE], shared[shared["variant"] != UNIQUE]
+        witnesses = certain[certain["variant"] != SETTLED]
+        compared = np.concatenate([doubtful, witnesses[np.unique(witnesses["variant"], return_index=True)[1]]])
+        starts, n_doubtful = _window_starts(compared), doubtful["n_windows"].sum()
+
+        def finish(ranks: np.ndarray) -> Arrays:
+            repeated = np.append(_window_starts(certain), starts[:n_doubtful][ranks[:n_doubtful] != UNIQUE])
+            return {ID: ids, "n_bytes": np.diff(bounds)} | self._cut(data, bounds, np.sort(repeated))
+
+        hashes, weights = stretch_hashes(data, starts, starts + self.length), 1 + (np.arange(len(starts)) >= n_doubtful)
+        return Question(hashes, np.repeat(compared["rank"], compared["n_windows"]), finish, weights)
+
+    def _cut(self, data: bytes, bounds: np.ndarray, repeated: np.ndarray) -> Arrays:
+        removed, kept = [], []
+        for begin, end, own in zip(bounds, bounds[1:], np.split(repeated, np.searchsorted(repeated, bounds[1:-1]))):
+            gaps = np.flatnonzero(np.diff(own) > self.length)
+            starts, ends = np.append(own[:1], own[gaps + 1]), np.append(own[gaps], own[-1:]) + self.length
+            removed.append(list(zip(starts - begin, ends - begin)))
+            kept.append(b"".join(data[a:b] for a, b in zip([begin, *ends], [*starts, end])))
+        return {"removed": removed, "kept": kept}
+
+
+def _texts(block: Arrays) -> tuple[list[int], bytes, np.ndarray]:
+    ids, texts = zip(*sorted(row for row in zip(block[ID], block[TEXT]) if row[1] is not None))
+    return list(ids), b"".join(texts), offsets_of(list(map(len, texts)))
+
+
+def _suffixes(block: Arrays) -> np.ndarray:
+    suffixes = np.frombuffer(b"".join(filter(None, block["suffixes"])), SUFFIX)
+    return suffixes[np.argsort(suffixes["position"], kind="stable")]
+
+
+def _sorted_out(ranked: np.ndarray, reach: int) -> Arrays:
+    """A row of the suffixes whose core is covered and, unless that is all, one of those that the next round needs."""
+    parts = {True: ranked[ranked["depth"] <= reach]}
+    if len(parts[True]) < len(ranked):
+        parts[False] = ranked[ranked["depth"] >= reach]
+    return {"finished": list(parts), "suffixes": [part.tobytes() for part in parts.values()]}
+
+
+def _window_starts(suffixes: np.ndarray) -> np.ndarray:
+    offsets = offsets_of(suffixes["n_windows"])
+    return np.repeat(suffixes["first"] - offsets[:-1], suffixes["n_windows"]) + np.arange(offsets[-1])

@@ -16,36 +16,38 @@ GRAM_BYTES = 4
 # 2**32 divided by the golden ratio, the multiplier of Fibonacci hashing.
 GOLDEN = np.uint32(0x9E3779B1)
 
-SUFFIX_COLUMNS = ("position", "depth", "first", "n_windows", "phrase", "margins")
-
 
 def widest_spacing(length: int) -> int:
     """The largest spacing at which every window of ``length`` bytes holds a whole phrase."""
     return (length - GRAM_BYTES + 1) // 2
 
 
-def sample_suffixes(data: bytes, length: int, spacing: int) -> np.ndarray:
-    """A matrix with a column per sampled suffix and these rows:
+def sample_suffixes(data: bytes, bounds: np.ndarray, length: int, spacing: int) -> np.ndarray:
+    """A matrix with a column for each sampled suffix of the texts between the ``bounds`` in ``data``.
 
-    position: the number of its first phrase. depth: how many phrases its core has.
-    first, n_windows: the byte offset and the number of the consecutive windows that it represents, if any.
-    phrase: a hash of its first phrase. margins: a hash of the bytes of its windows outside the core.
+    Its rows are the start and the end of the suffix's first phrase, the number of phrases in its core, and the
+    start of the first and the number of the consecutive windows that it represents, if any.
     """
-    if len(data) < length:
-        return np.empty((len(SUFFIX_COLUMNS), 0), np.int64)
-    chosen = _lowest_positions(data, spacing)
-    bounds = np.concatenate([[0], np.flatnonzero(chosen[1:] != chosen[:-1]) + 1, [len(chosen)]])
-    anchors = chosen[bounds[:-1]]
-    starts, first, position = anchors[:-1], bounds[:-2], np.arange(len(anchors) - 1)
-    n_windows = np.maximum(np.minimum(bounds[1:-1], len(data) - length + 1) - first, 0)
+    found = [np.empty((5, 0), np.int64)]
+    for begin, end in zip(bounds, bounds[1:]):
+        if end - begin >= length:
+            found.append(_sample(data[begin:end], length, spacing) + [[begin], [begin], [0], [begin], [0]])
+    return np.hstack(found)
+
+
+def stretch_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    hashes = (xxh3_64_intdigest(data[a:b]) for a, b in zip(memoryview(starts), memoryview(ends)))
+    return np.fromiter(hashes, np.uint64, len(starts)).view(np.int64)
+
 
+def _sample(text: bytes, length: int, spacing: int) -> np.ndarray:
+    chosen = _lowest_positions(text, spacing)
+    changes = np.append(0, np.flatnonzero(chosen[1:] != chosen[:-1]) + 1)
+    anchors = chosen[changes]
+    n_windows = np.maximum(np.minimum(changes[1:], len(text) - length + 1) - changes[:-1], 0)
     # Every window reaches length - spacing + 1 bytes past its anchor; the core ends at the last anchor they decide.
-    core_end = np.searchsorted(bounds[:-1], starts + length - 2 * spacing - GRAM_BYTES + 2, "right") - 1
-    phrases = [xxh3_64_intdigest(data[a:b]) for a, b in zip(starts.tolist(), anchors[1:].tolist())]
-    edges = zip(first.tolist(), starts.tolist(), anchors[core_end].tolist(), (first + n_windows + length - 1).tolist())
-    margins = [xxh3_64_intdigest(data[a:b] + data[c:d], b - a) for a, b, c, d in edges]
-    hashes = np.array([phrases, margins], np.uint64).view(np.int64)
-    return np.vstack([position, core_end - position, first, n_windows, hashes])
+    core_ends = np.searchsorted(changes, anchors[:-1] + (length - 2 * spacing - GRAM_BYTES + 2), "right") - 1
+    return np.array([anchors[:-1], anchors[1:], core_ends - np.arange(len(core_ends)), changes[:-1], n_windows])
 
 
 def _lowest_positions(data: bytes, spacing: int) -> np.ndarray:
