@@ -24,7 +24,9 @@ def whole_text(column: str = TEXT) -> Column:
 
 
 def ascii_lower(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    """A to Z in lower case and all else unchanged. For pure ASCII, Spark's own ``lower`` is much faster."""
+    general = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(general)
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:

@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 
 from wristwise.llm.documents import ID, TEXT, ascii_lower, distinct_documents, whole_text, with_findings, without_ids
 from wristwise.operators.joins import joiner, lookup
-from wristwise.session import materialize
+from wristwise.session import materialize, stage
 from wristwise.sources.tables import stack
 
-# Digits, lower-case letters and everything outside ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Digits, letters and everything outside ASCII. Java matches single characters by table, and ranges one by one.
+WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 
 def find_contamination(
@@ -40,10 +39,11 @@ def find_contamination(
     if window_words < 1:
         raise ValueError("A window needs at least one word.")
     texts = distinct_documents(docs.select(ID, TEXT)).select(ID, whole_text())
-    hits = _hits(texts, benchmark, window_words)
-    sizes = texts.select(ID, F.regexp_count(TEXT, F.lit(WORD_IN_ANY_CASE)).cast("long").alias("n_words"))
+    items, windows = _item_fingerprints(benchmark, window_words)
+    scanned = stage(_scan(texts, items, windows))
+    hits = _extend(with_findings(texts, scanned.where(F.size("seeds") > 0), "inner"), items, window_words)
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
-    return sizes.join(hits, ID, "left").select(
+    return scanned.join(hits, ID, "left").select(
         ID,
         "n_words",
         n_hit.alias("n_hit"),
@@ -62,7 +62,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
 def winnow(rows: DataFrame, window: int) -> DataFrame:
     """A row per fingerprint of the ``words``: its ``hash`` and the ``position`` of its k-gram.
 
-    A k-gram takes a little over half of a window. Of equal hashes the leftmost is chosen.
+    A k-gram takes a little over half of a window. Of equal hashes the leftmost is chosen. Words too few for a
+    window give one row of nulls.
     """
     k = window // 2 + 1
     n_grams, words, hashes, at = window - k + 1, F.col("words"), F.col("hashes"), F.col("at")
@@ -71,11 +72,12 @@ def winnow(rows: DataFrame, window: int) -> DataFrame:
         return F.when(F.size(words) >= window, F.sequence(F.lit(0), F.size(words) - length))
 
     gram_hashes = F.transform(starts(k), lambda i: F.xxhash64(F.lit(window), F.slice(words, i + 1, k)))
-    windows = rows.withColumn("hashes", gram_hashes).withColumn("at", F.explode(starts(window)))
+    windows = rows.withColumn("hashes", gram_hashes).withColumn("at", F.explode_outer(starts(window)))
     *older, newest = grams = [hashes[at + offset] for offset in range(n_grams)]
     if older:
         # A window chooses anew only if the last choice has just slid out, or is beaten by the gram that came in.
-        windows = windows.where((at == 0) | (F.get(hashes, at - 1) <= _least(older)) | (newest < _least(older)))
+        has_slid_out = F.coalesce(F.get(hashes, at - 1) <= _least(older), F.lit(True))
+        windows = windows.where(has_slid_out | (newest < _least(older)))
     chosen = windows.withColumn("hash", _least(grams))
     offset = F.coalesce(*(F.when(gram == F.col("hash"), offset) for offset, gram in enumerate(grams)))
     return chosen.withColumn("position", at + offset).drop("hashes", "at")
@@ -117,13 +119,19 @@ def _item_fingerprints(benchmark: DataFrame, window_words: int) -> tuple[DataFra
     return materialize(fingerprints.distinct()), windows
 
 
-def _hits(texts: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
-    items, windows = _item_fingerprints(benchmark, window_words)
-    fingerprints = stack(winnow(_with_words(texts), window).drop("words") for window in windows)
-    seeds = lookup(fingerprints, items.select("hash").distinct(), ["hash"])
-    seeds = seeds.groupBy(ID).agg(F.collect_list(F.struct("position", "hash")).alias("seeds"))
-    seeds = _with_words(with_findings(texts, seeds, "inner")).select(ID, "words", F.inline("seeds"))
+def _scan(texts: DataFrame, items: DataFrame, windows: list[int]) -> DataFrame:
+    """Each document's ``n_words`` and, as ``seeds``, those of its fingerprints that some item has too."""
+    counted = _with_words(texts).withColumn("n_words", F.size("words").cast("long"))
+    fingerprints = stack(winnow(counted, window).drop("words") for window in windows)
+    marked = lookup(fingerprints, items.select("hash", F.lit(True).alias("is_seed")).distinct(), ["hash"], "left")
+    # The first window's row stands in for a document that has no seeds.
+    needed = marked.where(F.col("is_seed") | (F.coalesce("position", F.lit(0)) < max(windows)))
+    seed = F.when(F.col("is_seed"), F.struct("position", "hash"))
+    return needed.groupBy(ID, "n_words").agg(F.collect_list(seed).alias("seeds"))
+
 
+def _extend(seeded: DataFrame, items: DataFrame, window_words: int) -> DataFrame:
+    seeds = _with_words(seeded).select(ID, "words", F.inline("seeds"))
     position = F.col("position")
     spans = joiner(items, ["hash"])(_with_context(seeds, window_words)).select(
         ID,
