@@ -70,7 +70,7 @@ def disclosing_terms(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolic
 
     Probabilities are shares of all documents. An entity that is in every document has nothing to disclose.
     """
-    return _disclosing_terms(distinct_documents(docs.select(ID, TEXT)).select(ID, whole_text()), policy)
+    return _disclosing_terms(distinct_documents(docs.select(ID, TEXT)).select(ID, whole_text()), policy)[0]
 
 
 def find_personal_data(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
@@ -91,10 +91,9 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
 
 def _sanitised(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     docs = distinct_documents(docs)
-    texts = docs.select(ID, whole_text())
     with releasing_shuffles(docs.sparkSession):
-        found = lookup(_document_terms(texts, policy), _disclosing_terms(texts, policy).select("term"), ["term"])
-        found = found.groupBy(ID).agg(F.collect_list("term").alias("risky"))
+        risky, uses = _disclosing_terms(docs.select(ID, whole_text()), policy)
+        found = lookup(uses, risky.select("term"), ["term"]).groupBy(ID).agg(F.collect_list("term").alias("risky"))
         marked = with_findings(docs.select(ID, TEXT, F.struct("*").alias("document")), found)
 
     def rewrite(part: pa.RecordBatch) -> Columns:
@@ -104,23 +103,21 @@ def _sanitised(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     return marked.select("document", per_text(rewrite, RESULT_FIELDS, whole_text(), F.col("risky")).alias("result"))
 
 
-def _disclosing_terms(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+def _disclosing_terms(texts: DataFrame, policy: DisclosurePolicy) -> tuple[DataFrame, DataFrame]:
+    """The disclosing terms, and the stored rows that say which documents have any term that was a candidate."""
     mentions = stage(_mentions(texts, policy))
     entities = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"))
     pairs = mentions.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term")
     pairs = pairs.agg(F.count("*").alias("n_both")).where(F.col("n_both") >= policy.min_documents)
     pairs = materialize(lookup(pairs, entities.where(F.col("n_entity") >= policy.min_documents), ["entity"]))
-    uses = lookup(_document_terms(texts, policy), pairs.select("term").distinct(), ["term"])
+    uses = stage(lookup(_document_terms(texts, policy), pairs.select("term").distinct(), ["term"]))
     terms = uses.groupBy("term").agg(F.count("*").alias("n_term"))
 
     information = F.log(texts.count() / F.col("n_entity"))
     mutual_information = information + F.log(F.col("n_both") / F.col("n_term"))
-    return (
-        lookup(pairs, terms, ["term"])
-        .groupBy("term")
-        .agg(F.max(F.try_divide(mutual_information, information)).alias("disclosure"))
-        .where(F.col("disclosure") >= policy.max_disclosure)
-    )
+    disclosure = F.max(F.try_divide(mutual_information, information)).alias("disclosure")
+    judged = lookup(pairs, terms, ["term"]).groupBy("term").agg(disclosure)
+    return judged.where(F.col("disclosure") >= policy.max_disclosure), uses
 
 
 def _mentions(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
