@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from wristwise.llm.batches import Columns, map_slices, slices
 from wristwise.operators.components import spanning_stars
 from wristwise.operators.joins import joiner
-from wristwise.session import materialize, stage
+from wristwise.session import Limits, materialize, partition_count, stage
 
 BITS = 64
 ALL_BITS = 2**BITS - 1
@@ -65,7 +65,10 @@ def near_links(fingerprints: DataFrame, max_distance: int, bucket_size: int = 10
         raise ValueError(f"The distance must be 0 to {MAX_DISTANCE}, and a bucket must hold 2 ** distance values.")
     whole = ring(ALL_BITS, max_distance)
     keys = [[F.lit(start), F.lit(_signed(mask)).cast("long")] for start, mask in chain_keys(whole, max_distance)]
-    members = fingerprints.select("fingerprint", F.inline(F.array(*map(F.struct, keys))).alias("start", "mask"))
+    spark, inlined = fingerprints.sparkSession, F.inline(F.array(*map(F.struct, keys))).alias("start", "mask")
+    # Stored fingerprints are tiny, so a file split would hand one task far too many once each has all its keys.
+    tasks = partition_count(spark, fingerprints.count() * len(keys), Limits.of(spark).series_rows)
+    members = fingerprints.repartition(tasks, "fingerprint").select("fingerprint", inlined)
     links = []
     while True:
         members = members.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
