@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -11,11 +13,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wristwise.session import SETTING_PREFIX, settings
+from wristwise.sources.folders import Files
 from wristwise.sources.store import Table
 from wristwise.sources.tables import SCHEMAS
 from wristwise.statements import duckdb_statement
@@ -69,6 +73,21 @@ def limits(spark: SparkSession, **values: int):
     return settings(spark, {SETTING_PREFIX + name: value for name, value in values.items()})
 
 
+@contextmanager
+def stopped_while_writing(table: str) -> Iterator[None]:
+    """Fail the job at the worst moment: that table's old files are set aside, and its new ones not yet in place."""
+    move = Files.move
+
+    def failing(files: Files, path: str, target: str) -> None:
+        if f"/_work/{table}/" in path and "/_work/" not in target:
+            raise OSError("stopped on purpose")
+        move(files, path, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(Files, "move", failing)
+        yield
+
+
 def to_pandas(rows: DataFrame, *order: str) -> pd.DataFrame:
     table = rows.toArrow()
     return (table.sort_by([(name, "ascending") for name in order]) if order else table).to_pandas()

@@ -1,6 +1,5 @@
 """Streams and merges end with the same tables whatever the batches, repeats and stops on the way."""
 
-from contextlib import contextmanager
 from datetime import date
 
 import numpy as np
@@ -8,33 +7,27 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import add_file, assert_same_rows, frame, minute, run_statement, sample_tables, stored, to_pandas
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    frame,
+    minute,
+    run_statement,
+    sample_tables,
+    stopped_while_writing,
+    stored,
+    to_pandas,
+)
 from wristwise.catalog import all_queries
 from wristwise.plans.daily.anomalies import population_isolation_forest
 from wristwise.plans.ingest.merges import merge_late_step_bins, upsert_daily_revisions
 from wristwise.plans.ingest.uploads import ingest_tracker_uploads, screen_tracker_uploads
-from wristwise.sources.folders import Folder
 from wristwise.sources.store import Table
 from wristwise.streaming.days import stream_forest_scoring
 from wristwise.streaming.readings import days_in_reach, stream_sustained_alerts
 from wristwise.streaming.uploads import stream_tracker_uploads
 
 
-@contextmanager
-def stopped_while_writing(table):
-    """Fail the job after it has written that table's files but before it commits them."""
-    publish = Folder.publish_text
-
-    def failing(folder, name, text):
-        if f"/{table}/" in folder.path:
-            raise OSError("stopped on purpose")
-        publish(folder, name, text)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
-        patch.setattr(Folder, "publish_text", failing)
-        yield
-
-
 def overlapping_parts(source, table):
     rows = pq.read_table(f"{source}/{table}.parquet")
     third = len(rows) // 3

@@ -8,6 +8,8 @@ from tests.support import limits, sample_tables, settings
 from wristwise.catalog import all_queries
 from wristwise.plans.inputs import feed_series
 from wristwise.session import stage
+from wristwise.sources import uploads
+from wristwise.sources.tables import read_table
 
 SERIES_QUERIES = [
     "align_heart_rate",
@@ -59,3 +61,31 @@ def test_filters_and_column_choice_reach_the_scan(spark, capsys):
     plan = plan_of(spark, capsys, "detect_cadence")
     assert plan.count("PushedFilters: [IsNotNull(ts)]") == 3
     assert plan.count("ReadSchema: struct<reading_id:bigint,wearer_id:bigint,ts:timestamp_ntz>") == 3
+
+
+@pytest.mark.parametrize(
+    ("name", "wanted", "unwanted"),
+    [
+        ("preview_first_readings", "WindowGroupLimit", "_block"),
+        ("approx_wearer_fences", "HashAggregate", "Window"),
+        ("alignment_report", "HashAggregate", "Generate"),
+    ],
+)
+def test_reports_do_not_build_what_they_only_count(spark, capsys, name, wanted, unwanted):
+    plan = plan_of(spark, capsys, name)
+    assert wanted in plan and unwanted not in plan
+
+
+@pytest.mark.parametrize(
+    ("table", "screen", "records"),
+    [
+        ("tracker_uploads", uploads.screen_tracker_files, uploads.tracker_records),
+        ("daily_uploads", uploads.screen_daily_files, uploads.daily_records),
+    ],
+)
+def test_a_file_is_parsed_once_and_only_a_rejected_one_keeps_its_content(spark, capsys, table, screen, records):
+    accepted = screen(read_table(spark, sample_tables(), table)).where(uploads.is_accepted())
+    records(accepted).explain()
+    (evaluation,) = re.findall(r"\w*Python\b.*", capsys.readouterr().out)
+    assert evaluation.count("split(") == 1
+    assert {row.content for row in accepted.select("content").collect()} == {None}

@@ -1,4 +1,4 @@
-"""Stored tables change atomically, merge by key and keep text intact."""
+"""Stored tables are plain folders, merge by key and keep text intact."""
 
 from itertools import product
 from pathlib import Path
@@ -7,15 +7,18 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, minute
+from tests.support import assert_same_rows, frame, limits, minute, stopped_while_writing
 from wristwise.sources.store import Output, Table
 
 SCHEMA = "part string, id int, text string"
 
 
 def stored(table):
-    """The rows as a reader that knows only the path sees them."""
-    return sorted(map(tuple, Table(table.spark, table.path).read().collect()))
+    """The rows as Spark's plain reader sees them, which is how the table's own reader must see them too."""
+    plain = table.spark.read.schema(SCHEMA).parquet(table.path)
+    rows = sorted(map(tuple, plain.select("part", "id", "text").collect()))
+    assert rows == sorted(map(tuple, Table(table.spark, table.path).read().collect()))
+    return rows
 
 
 @pytest.fixture
@@ -25,20 +28,40 @@ def table(spark, tmp_path):
     return table
 
 
-def test_replacing_hides_the_earlier_rows_but_removes_no_file(spark, table):
-    before = set(Path(table.path).rglob("*"))
+def test_replacing_sets_the_earlier_rows_aside_but_removes_no_file(spark, table, tmp_path):
+    before = {file.name for file in tmp_path.rglob("*.parquet")}
     table.replace(frame(spark, [("c", 1, "new")], SCHEMA))
     assert stored(table) == [("c", 1, "new")]
-    assert before < set(Path(table.path).rglob("*"))
+    assert before == {file.name for file in (tmp_path / "_work").rglob("*.parquet")}
+
+
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        Table(spark, str(tmp_path)).replace(spark.range(1))
 
 
 def test_upsert_replaces_and_clears_keys(spark, table):
-    cleared = frame(spark, [("a", 1, ""), ("b", 1, "")], SCHEMA)
-    table.upsert(frame(spark, [("a", 1, "x"), ("a", 1, "y"), ("c", 1, "z")], SCHEMA), clear=cleared)
-    expected = [("a", 1, "x"), ("a", 1, "y"), ("a", 2, "old"), ("c", 1, "z")]
-    assert stored(table) == expected
-    Table(spark, table.path).compact()
-    assert (stored(table), len(table.live_folders())) == (expected, 1)
+    touched = frame(spark, [("a", 1, ""), ("b", 1, ""), ("c", 1, "")], SCHEMA)
+    table.upsert(frame(spark, [("a", 1, "x"), ("a", 1, "y"), ("c", 1, "z")], SCHEMA), touched)
+    assert stored(table) == [("a", 1, "x"), ("a", 1, "y"), ("a", 2, "old"), ("c", 1, "z")]
+
+
+def test_thirty_merges_read_no_more_files_than_one(spark, table):
+    untouched, files_read = set(Path(table.path, "part=b").iterdir()), []
+    for batch in range(30):
+        load = frame(spark, [("a", 10 + batch, "new")], SCHEMA)
+        files_read.append(len(table.partitions_of(load).inputFiles()))
+        table.upsert(load)
+    assert files_read == [1] * 30
+    assert len(stored(table)) == 33
+    assert set(Path(table.path, "part=b").iterdir()) == untouched
+
+
+def test_a_table_keeps_its_number_of_buckets(spark, tmp_path):
+    Table(spark, str(tmp_path / "table"), key=["id"], bucket_by="id").upsert(spark.range(3))
+    with limits(spark, buckets=3), pytest.raises(ValueError, match="bucket_of_3"):
+        Table(spark, str(tmp_path / "table"), key=["id"], bucket_by="id").upsert(spark.range(3))
 
 
 def test_appending_twice_adds_rows_once(spark, table):
@@ -51,17 +74,22 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     before = stored(table)
     with pytest.raises(PySparkException):
         table.upsert(table.read().withColumn("text", F.raise_error("stopped").cast("string")))
-    frame(spark, [("a", 1, "never committed")], SCHEMA).write.partitionBy("part").parquet(f"{table.path}/version=7")
     assert stored(table) == before
     table.upsert(frame(spark, [("b", 1, "new")], SCHEMA))
     assert stored(table) == [*before[:2], ("b", 1, "new")]
 
 
-def test_matching_reads_only_the_partitions_asked_for(spark, table, capsys):
+def test_a_merge_that_stops_between_two_moves_is_completed_by_the_next(spark, table):
+    with stopped_while_writing("table"):
+        table.upsert(frame(spark, [("a", 1, "new")], SCHEMA))
+    table.upsert(frame(spark, [("b", 1, "new")], SCHEMA))
+    assert stored(table) == [("a", 1, "new"), ("a", 2, "old"), ("b", 1, "new")]
+
+
+def test_matching_reads_only_the_partitions_asked_for(spark, table):
     table.upsert(frame(spark, [("b", 1, "new")], SCHEMA))
     found = table.matching(frame(spark, [("b", 1, ""), ("b", 9, "")], SCHEMA), table.key)
-    found.explain("formatted")
-    assert any("PartitionFilters" in line and "= b" in line for line in capsys.readouterr().out.splitlines())
+    assert {file.split("/")[-2] for file in found.inputFiles()} == {"part=b"}
     assert [tuple(row) for row in found.collect()] == [("b", 1, "new")]
 
 

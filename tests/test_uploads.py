@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import add_file, assert_same_rows, minute, sample_tables, stored, to_pandas
+from tests.support import add_file, assert_same_rows, minute, sample_tables, stopped_while_writing, stored, to_pandas
 from wristwise.plans.daily.reports import daily_dashboard, uploaded_days_dashboard
 from wristwise.plans.ingest import uploads
 from wristwise.plans.preprocess.tracker_files import preprocess_tracker_uploads
@@ -198,6 +198,19 @@ def test_preprocessing_reports_under_other_settings(spark, tmp_path):
     assert figures("summary") == [[2, 0, 100, 0.25], [4, 0, 100, 0.25]]
 
 
+def test_preprocessing_again_after_a_stop_leaves_the_same_tables(spark, tmp_path):
+    def tables():
+        preprocess_tracker_uploads(spark, sample_tables(), str(tmp_path))
+        names = "aligned", "validation_report", "alignment_report", "summary", "quarantine"
+        return [spark.read.parquet(str(tmp_path / name)).drop("header").toArrow() for name in names]
+
+    before = tables()
+    with stopped_while_writing("summary"):
+        tables()
+    for table, expected in zip(tables(), before):
+        assert_same_rows(table, expected)
+
+
 @pytest.mark.parametrize("setting", [{"target_frequency": "2min"}, {"fill_method": "guess"}])
 def test_preprocessing_refuses_unsupported_settings(spark, setting):
     with pytest.raises(ValueError, match="Unsupported"):

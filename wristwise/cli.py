@@ -1,4 +1,4 @@
-"""The command line: one subcommand per query, with options taken from its signature, plus table upkeep."""
+"""The command line: one subcommand per query, with options taken from its signature."""
 
 from __future__ import annotations
 
@@ -18,17 +18,10 @@ OPTION_TYPES = {"int": int, "float": float, "str": str}
 
 
 def show_table(spark: SparkSession, table: str) -> DataFrame:
-    """Read a table that a job has stored, and list the folders that now hold it."""
-    print(*Table(spark, table).live_folders(), sep="\n")
+    """Read a table that a job has stored."""
     return Table(spark, table).read()
 
 
-def compact_table(spark: SparkSession, table: str) -> DataFrame:
-    """Fold a stored table's merged changes into one version, so that it reads faster."""
-    Table(spark, table).compact()
-    return show_table(spark, table)
-
-
 def pack_uploads(spark: SparkSession, folder: str, target: str) -> DataFrame:
     """Pack the CSV and JSON files under <folder>/wearer_id=<id>/ into a new uploads table at <target>."""
     read_upload_folder(spark, folder).write.parquet(target)
@@ -53,7 +46,7 @@ def _add_command(commands: argparse.Action, function: Callable[..., DataFrame])
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("wristwise", description="Run a query or job and show its first rows.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for function in (*all_queries().values(), show_table, compact_table, pack_uploads):
+    for function in (*all_queries().values(), show_table, pack_uploads):
         _add_command(commands, function)
     return parser
 

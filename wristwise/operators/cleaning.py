@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wristwise.functions.numbers import clip_negative, exceeds, named, or_zero
 from wristwise.operators.anchors import Anchor, anchors, interpolate, with_anchors, without_anchors
-from wristwise.operators.groups import AnyGroups, Groups
+from wristwise.operators.groups import AnyGroups
 from wristwise.operators.series import POSITION, Series, neighbour_columns
 
 CARRY_ROWS = 5
@@ -79,18 +79,18 @@ def flag_outliers(groups: AnyGroups, columns: Sequence[str]) -> AnyGroups:
     return groups.with_quantiles(QUARTILES, **quartiles).with_columns(**flags).drop(*quartiles)
 
 
-def fence_report(groups: Groups, column: str) -> DataFrame:
-    """Each group's quartiles, fences and outlier count, from rows that carry the group's ``quartiles``."""
+def fence_figures(column: str) -> dict[str, Column]:
+    """Aggregates of rows that carry their group's ``quartiles``: those, the fences and the number of outliers."""
     quartiles = F.col("quartiles")
     lower, upper = fences(quartiles)
-    return groups.aggregate(
-        n_values=F.count(column),
-        q1=F.first(quartiles[0]),
-        q3=F.first(quartiles[1]),
-        lower_fence=F.first(lower),
-        upper_fence=F.first(upper),
-        n_outliers=F.count_if(outside_fences(F.col(column), quartiles)),
-    )
+    return {
+        "n_values": F.count(column),
+        "q1": F.first(quartiles[0]),
+        "q3": F.first(quartiles[1]),
+        "lower_fence": F.first(lower),
+        "upper_fence": F.first(upper),
+        "n_outliers": F.count_if(outside_fences(F.col(column), quartiles)),
+    }
 
 
 def validate(series: Series, columns: Sequence[str]) -> Series:

@@ -67,13 +67,13 @@ class Groups:
         spark = rows.sparkSession
         keys, order = tuple(keys), tuple(order)
         is_large = F.col(GROUP_ROWS) > (Limits.of(spark).series_rows if limit is None else limit)
-        sizes = rows.groupBy(*keys).agg((F.count("*") if size is None else size).alias(GROUP_ROWS))
+        sizes = materialize(rows.groupBy(*keys).agg((F.count("*") if size is None else size).alias(GROUP_ROWS)))
         totals = F.count_if(is_large), F.sum(F.when(is_large, F.col(GROUP_ROWS))), F.sum(GROUP_ROWS)
         n_large, large_rows, all_rows = sizes.agg(*map(or_zero, totals)).first()
 
         small, large, large_keys = rows, None, None
         if n_large:
-            large_keys = materialize(sizes.where(is_large))
+            large_keys = sizes.where(is_large)
             marked = lookup(rows, large_keys, keys, "left", n_large)
             small = marked.where(F.col(GROUP_ROWS).isNull()).drop(GROUP_ROWS) if all_rows > large_rows else None
             large = marked.where(F.col(GROUP_ROWS).isNotNull())

@@ -186,10 +186,31 @@ def _filled(name: str, numeric: bool) -> Column:
     return F.coalesce(name, substitute.when(method == "zero", 0) if numeric else substitute)
 
 
-def alignment_counts() -> dict[str, Column]:
-    """Aggregates of a full grid: the rows that remain, and the null cells that were filled or dropped."""
-    still_open = F.when(F.col("kept"), F.col("open_cells")).otherwise(0)
-    return {"resampled_rows": F.count_if("kept"), "gaps_filled": F.sum(F.col("gap_cells") - still_open)}
+def alignment_counts(
+    series: Series, step_seconds: Column | int, rules: dict[str, BinRule], fill: Column | str | None
+) -> DataFrame:
+    """Per series, the ``resampled_rows`` that ``full_grid`` keeps and the null cells that it fills or drops.
+
+    Both follow from how many bins hold a value and from the first and last of them, so no grid is made.
+    """
+    gappy = {name: rule for name, rule in rules.items() if rule.empty is None}
+    configured = series.with_columns(_step=F.lit(step_seconds), _fill=F.lit(fill).cast("string"))
+    occupied = _occupied_bins(configured, rules)
+    method, first, last = F.col("_fill"), F.min(BIN), F.max(BIN)
+    n_bins, filled, complete = last - first + 1, F.lit(0).cast("long"), F.lit(True)
+    for name, rule in gappy.items():
+        known, n_gaps = F.when(F.col(name).isNotNull(), F.col(BIN)), n_bins - F.count(name)
+        n_filled = (
+            F.when(method == "interpolate", F.when(F.count(name) > 0, n_gaps))
+            .when(method == "forward_fill", n_gaps - (F.min(known) - first))
+            .when(method == "backward_fill", n_gaps - (last - F.max(known)))
+            .when((method == "drop") | (method == "zero") & (occupied.types[name] in NUMERIC_TYPES), n_gaps)
+        )
+        filled += or_zero(F.when(F.lit(rule.expected), n_filled))
+        complete &= known.isNotNull() | ~F.lit(rule.expected)
+    drops_gaps = (method == "drop") & reduce(or_, (rule.expected for rule in gappy.values()), F.lit(False))
+    n_rows = F.when(drops_gaps, F.count_if(complete)).otherwise(n_bins)
+    return occupied.aggregate("_fill", resampled_rows=n_rows, gaps_filled=filled).drop("_fill")
 
 
 def native_cadence(series: Series) -> DataFrame:

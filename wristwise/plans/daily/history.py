@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wristwise.functions.health import DAILY_METRICS, goal_met, step_band
 from wristwise.functions.numbers import TOLERANCE, named
 from wristwise.functions.vectors import coordinates
-from wristwise.operators.cleaning import QUARTILES, fence_report
+from wristwise.operators.cleaning import QUARTILES, fence_figures
 from wristwise.operators.groups import Groups
 from wristwise.operators.residuals import with_rolling_mean
 from wristwise.operators.scaling import standardize
@@ -57,7 +57,7 @@ def daily_iqr_outliers(spark: SparkSession, source: str) -> DataFrame:
     days = read_table(spark, source, "daily_metrics")
     values = days.unpivot(["wearer_id", "record_id"], list(DAILY_METRICS), "metric", "value").dropna(subset="value")
     groups = Groups.of(values, ["wearer_id", "metric"], ["record_id"])
-    return fence_report(groups.with_quantiles(QUARTILES, quartiles="value"), "value")
+    return groups.with_quantiles(QUARTILES, quartiles="value").aggregate(**fence_figures("value"))
 
 
 def standardize_daily_metrics(spark: SparkSession, source: str) -> DataFrame:

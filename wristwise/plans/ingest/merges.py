@@ -1,6 +1,6 @@
 """Keep stored tables right while corrected, late and repeated rows arrive.
 
-Each merge reads and writes only what its load touches, and applying a load twice changes nothing.
+Each merge reads and writes only the partitions that its load touches, and applying a load twice changes nothing.
 """
 
 from __future__ import annotations
@@ -52,7 +52,7 @@ def merge_late_step_bins(spark: SparkSession, source: str, output: str | None =
     }
     for load in loads_by_arrival(read_table(spark, source, "step_readings"), n_loads):
         merge_bins(out, FREQUENCIES["1hour"], totals, load)
-    return out.table("bins").read()
+    return out.table("bins").read().drop("day")
 
 
 def original_versions(daily_metrics: DataFrame) -> DataFrame:
@@ -66,20 +66,19 @@ def revised_versions(revisions: DataFrame) -> DataFrame:
 
 
 def days_table(out: Output) -> Table:
-    """The current version of every day, split by month so that a load of recent days reads only those."""
-    return out.table("days", key=DAY_KEY, partition_by=["month"])
+    """The current version of every day, split so that a load reads only its own wearers' and months' files."""
+    return out.table("days", key=DAY_KEY, partition_by=["month"], bucket_by="wearer_id")
 
 
 def merge_days(days: Table, versions: DataFrame) -> None:
     """Let the newest version of each day win, whether it is in the load or already stored."""
-    rivals = versions.dropna(subset="record_date").withColumn("month", month_of(F.col("record_date")))
-    if days.exists():
-        rivals = rivals.unionByName(days.matching(rivals, DAY_KEY))
+    load = versions.dropna(subset="record_date").withColumn("month", month_of(F.col("record_date")))
+    rivals = load.unionByName(days.matching(load, DAY_KEY)) if days.exists() else load
     winners = rivals.groupBy(*DAY_KEY).agg(
         F.max(F.struct("received_at", "source_id", *DAILY_METRICS)).alias("newest"),
         F.bool_or("has_original").alias("has_original"),
     )
-    days.upsert(winners.select(*DAY_KEY, "newest.*", "has_original"))
+    days.upsert(winners.select(*DAY_KEY, "newest.*", "has_original"), touched=load)
 
 
 def loads_by_arrival(readings: DataFrame, n_loads: int) -> Iterator[DataFrame]:
@@ -102,15 +101,15 @@ def logged(out: Output, load: DataFrame) -> Iterator[tuple[Table, DataFrame]]:
     log = out.table("readings", key=["day", "reading_id"], partition_by=["day"])
     timed = load.where(F.col("ts").isNotNull()).distinct().withColumn("day", F.col("ts").cast("date"))
     with cached(timed):
-        log.append_new(timed)
+        log.upsert(timed)
         yield log, timed
 
 
 def merge_bins(out: Output, step_seconds: int, aggregates: dict[str, Column], load: DataFrame) -> None:
     """Log a load of readings and recompute, from the log, the ``bins`` that it falls into."""
-    key = ["wearer_id", "bin_start"]
+    key = ["day", "wearer_id", "bin_start"]
     start = floor_time(F.col("ts"), step_seconds)
     with logged(out, load) as (log, arrived):
-        touched = arrived.select("wearer_id", start.alias("bin_start")).distinct()
-        readings = log.partitions_of(arrived).withColumn("bin_start", start).join(touched, key, "left_semi")
-        out.table("bins", key=key).upsert(readings.groupBy(key).agg(*named(aggregates)))
+        touched = arrived.withColumn("bin_start", start).select(key)
+        readings = log.partitions_of(arrived).withColumn("bin_start", start).join(touched.distinct(), key, "left_semi")
+        out.table("bins", key=key, partition_by=["day"]).upsert(readings.groupBy(key).agg(*named(aggregates)), touched)

@@ -24,7 +24,7 @@ from wristwise.sources.uploads import (
 
 def screen_tracker_uploads(spark: SparkSession, source: str) -> DataFrame:
     """Each tracker file's data type, told from its name, and whether its format and columns admit it."""
-    screened = screen_tracker_files(read_table(spark, source, "tracker_uploads"))
+    screened = screen_tracker_files(read_table(spark, source, "tracker_uploads"), with_records=False)
     return screened.select("upload_id", "wearer_id", "data_type", "verdict", "missing_names", "n_records")
 
 
@@ -36,7 +36,7 @@ def screen_daily_uploads(spark: SparkSession, source: str) -> DataFrame:
 
 def standardize_headers(spark: SparkSession, source: str) -> DataFrame:
     """Every column spelling in readable tracker files, its standard name and how many files use it."""
-    screened = screen_tracker_files(read_table(spark, source, "tracker_uploads"))
+    screened = screen_tracker_files(read_table(spark, source, "tracker_uploads"), with_records=False)
     return (
         screened.select(F.explode(F.array_distinct("header")).alias("raw_name"))
         .groupBy("raw_name")
@@ -65,7 +65,7 @@ def ingest_daily_uploads(spark: SparkSession, source: str, output: str | None =
     overlap or come in any order.
     """
     out = Output(spark, output, "ingest_daily_uploads")
-    days = out.table("days", key=WEARER)
+    days = out.table("days", key=WEARER, bucket_by="wearer_id")
     load_latest_files(out, screen_daily_files(read_table(spark, source, "daily_uploads")), daily_records, days)
     return days.read()
 
@@ -84,21 +84,23 @@ def only_latest(accepted: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def load_latest_files(
-    out: Output, screened: DataFrame, read_records: Callable[[DataFrame], DataFrame], records: Table
-) -> DataFrame:
-    """Merge a load of screened files; return ``latest_uploads`` for the keys of ``records`` that it touched.
+    out: Output, screened: DataFrame, read_records: Callable[[DataFrame], DataFrame], table: Table
+) -> tuple[DataFrame, DataFrame]:
+    """Merge a load of screened files; return ``latest_uploads`` for the keys that it touched, and the new records.
 
-    A ledger of all accepted files decides which one is the latest, and only those are read in full. Every
+    A ledger of the accepted files decides which one is the latest, and only those are typed and stored. Every
     step can be repeated, so a load that stopped half-way is simply applied again.
     """
-    keys = records.key
+    keys = table.key
     screened = materialize(screened.dropDuplicates(["upload_id"]))
+    rejected = rejected_files(screened).withColumn("uploaded_day", F.col("uploaded_at").cast("date"))
+    out.table("quarantine", key=["uploaded_day", "upload_id"], partition_by=["uploaded_day"]).upsert(rejected)
     accepted = screened.where(is_accepted())
-    ledger = out.table("accepted_uploads", key=["upload_id"])
-    out.table("quarantine", key=["upload_id"]).append_new(rejected_files(screened))
-    ledger.append_new(accepted.select(*keys, "upload_id", "uploaded_at", "n_records"))
+    ledger = out.table("accepted_uploads", key=["wearer_id", "upload_id"], bucket_by="wearer_id")
+    ledger.upsert(accepted.select(*keys, "upload_id", "uploaded_at", "n_records"))
 
     latest = materialize(latest_uploads(ledger.matching(accepted, keys), keys))
     winners = accepted.join(latest, "upload_id", "left_semi")
-    records.upsert(read_records(winners), clear=winners)
-    return latest
+    records = read_records(winners)
+    table.upsert(records, touched=winners)
+    return latest, records

@@ -28,9 +28,17 @@ def timed_series(readings: DataFrame, keys: Sequence[str] = WEARER, size: Column
     return Series.of(timed, keys, READING_ORDER, size=size, drop_copies=True)
 
 
-def feed_series(spark: SparkSession, source: str, *, values_only: bool = False) -> Series:
+def check_data_types(data_types: Sequence[str]) -> None:
+    if not data_types or not set(data_types) <= set(DATA_TYPES):
+        raise ValueError(f"Unsupported data types {list(data_types)}; choose from {', '.join(DATA_TYPES)}")
+
+
+def feed_series(
+    spark: SparkSession, source: str, data_types: Sequence[str] = DATA_TYPES, *, values_only: bool = False
+) -> Series:
     """One series of ``value`` per wearer and data type."""
-    readings = read_feeds(spark, source).select(*SERIES, *READING_ORDER, "value")
+    check_data_types(data_types)
+    readings = read_feeds(spark, source, data_types).select(*SERIES, *READING_ORDER, "value")
     return timed_series(readings.dropna(subset="value") if values_only else readings, SERIES)
 
 
@@ -38,8 +46,7 @@ def wearer_series(
     spark: SparkSession, source: str, data_type: str, *, values_only: bool = False, size: Column | None = None
 ) -> Series:
     """One series per wearer from the feed of a data type, with the feed's own columns."""
-    if data_type not in DATA_TYPES:
-        raise ValueError(f"Unsupported data type {data_type!r}; choose from {', '.join(DATA_TYPES)}")
+    check_data_types([data_type])
     readings = read_table(spark, source, FEED_TABLES[data_type])
     return timed_series(readings.dropna(subset=VALUE_COLUMNS[data_type]) if values_only else readings, size=size)
 

@@ -117,37 +117,37 @@ def _chosen_settings() -> dict[str, Column]:
     return {name: F.coalesce(name, F.lit(default)) for name, default in DEFAULT_SETTINGS.items()}
 
 
-def _personal_grid(series: Series, settings: DataFrame) -> Series:
-    """The full grid at each wearer's own frequency; wearers with an unsupported one are left out."""
+def _personal_grid(series: Series, settings: DataFrame) -> dict:
+    """The arguments for a grid at each wearer's own frequency; wearers with an unsupported one are left out."""
     step = frequency_seconds(F.col("target_frequency"))
     configured = series.with_table(settings, "left").with_columns(**_chosen_settings()).where(step.isNotNull())
-    return full_grid(configured, step, {"heart_rate": mean_of("heart_rate")}, F.col("fill_method"))
+    rules = {"heart_rate": mean_of("heart_rate")}
+    return {"series": configured, "step_seconds": step, "rules": rules, "fill": F.col("fill_method")}
 
 
 def align_by_wearer_settings(spark: SparkSession, source: str) -> DataFrame:
     """Raw heart rates aligned at each wearer's own frequency and fill method, all in one pass."""
     settings = read_table(spark, source, "wearer_settings").select("wearer_id", *DEFAULT_SETTINGS)
-    grid = _personal_grid(heart_rate_series(spark, source, size=grid_size(MINUTE)), settings).rows
+    grid = full_grid(**_personal_grid(heart_rate_series(spark, source, size=grid_size(MINUTE)), settings)).rows
     return grid.where("kept").select("wearer_id", "bin_start", "heart_rate", (F.col("gap_cells") > 0).alias("is_gap"))
 
 
 def alignment_report(spark: SparkSession, source: str) -> DataFrame:
     """Per wearer, what aligning by their settings does: frequencies, rows before and after, and gaps filled."""
     settings = read_table(spark, source, "wearer_settings").select("wearer_id", *DEFAULT_SETTINGS)
-    series = heart_rate_series(spark, source, size=grid_size(MINUTE)).in_order()
-    counts = alignment_counts()
+    series = heart_rate_series(spark, source).in_order()
     return (
         native_cadence(series)
         .join(settings, "wearer_id", "left")
         .withColumns(_chosen_settings())
-        .join(_personal_grid(series, settings).aggregate(**counts), "wearer_id", "left")
+        .join(alignment_counts(**_personal_grid(series, settings)), "wearer_id", "left")
         .select(
             "wearer_id",
             F.col("n_readings").alias("original_rows"),
             F.col("cadence").alias("original_frequency"),
             *DEFAULT_SETTINGS,
             frequency_seconds(F.col("target_frequency")).isNotNull().alias("success"),
-            *(or_zero(name).alias(name) for name in counts),
+            *(or_zero(name).alias(name) for name in ("resampled_rows", "gaps_filled")),
         )
     )
 

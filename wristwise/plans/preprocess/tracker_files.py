@@ -24,7 +24,7 @@ from wristwise.plans.ingest.uploads import only_latest
 from wristwise.plans.inputs import SERIES
 from wristwise.plans.profile.quality import completeness, missing_cells
 from wristwise.session import materialize
-from wristwise.sources.store import Output
+from wristwise.sources.store import Output, Table
 from wristwise.sources.tables import VALUE_COLUMNS, read_table
 from wristwise.sources.uploads import is_accepted, rejected_files, screen_tracker_files, tracker_records
 
@@ -54,22 +54,32 @@ def preprocess_tracker_uploads(
     records = materialize(_latest_records(screened.where(is_accepted())))
     timed = Series.of(records.where(F.col("ts").isNotNull()), SERIES, RECORD_ORDER, size=grid_size(step))
     with clean(timed, list(COLUMN_TYPES)).cached() as cleaned:
-        grid = full_grid(cleaned, step, _bin_rules(cleaned), fill_method)
+        grid = full_grid(cleaned, step, _bin_rules(cleaned), fill_method, only_kept=True)
         value = F.coalesce(*(F.when(F.col("data_type") == kind, F.col(name)) for kind, name in VALUE_COLUMNS.items()))
-        bins = grid.rows.where("kept").withColumn("metric_value", value)
+        bins = grid.rows.withColumn("metric_value", value)
         bins = bins.select(*SERIES, "bin_start", "metric_value", "sleep_stage", "is_outlier")
         aligned = out.write("aligned", bins, partition_by=["data_type"], rebalance=False)
         out.write_all(
             {
                 "quarantine": rejected_files(screened),
                 "validation_report": validation_counts(records, cleaned.rows, SERIES, missing_cells("metric_value")),
-                "alignment_report": _alignment_report(cleaned, grid, target_frequency, fill_method),
+                "alignment_report": _alignment_report(cleaned, target_frequency, fill_method),
                 "summary": completeness(aligned.withColumnRenamed("bin_start", "ts"), "metric_value"),
             }
         )
     return aligned
 
 
+def aligned_series(spark: SparkSession, source: str, out: Output, aligned: str | None) -> Series:
+    """The bins of the ``aligned`` table at that path as series of ``ts`` and ``value``, for detectors and models.
+
+    Without a path, the tracker files are preprocessed first, into the folder ``preprocessing`` of ``out``.
+    """
+    folder = f"{out.path}/preprocessing"
+    bins = Table(spark, aligned).read() if aligned else preprocess_tracker_uploads(spark, source, folder)
+    return Series.of(bins.withColumnsRenamed({"bin_start": "ts", "metric_value": "value"}), SERIES, ["ts"])
+
+
 def _latest_records(accepted: DataFrame) -> DataFrame:
     """The records of the latest files, with the value also under its standard name, which selects its rules."""
     records = tracker_records(only_latest(accepted, SERIES))
@@ -85,7 +95,7 @@ def _bin_rules(cleaned: Series) -> dict[str, BinRule]:
     return rules | {"is_outlier": any_of(F.greatest(*(f"{name}_outlier" for name in VALUE_COLUMNS.values())))}
 
 
-def _alignment_report(cleaned: Series, grid: Series, target_frequency: str, fill_method: str) -> DataFrame:
+def _alignment_report(cleaned: Series, target_frequency: str, fill_method: str) -> DataFrame:
     before = native_cadence(cleaned).select(
         *SERIES,
         F.col("n_readings").alias("original_rows"),
@@ -93,4 +103,5 @@ def _alignment_report(cleaned: Series, grid: Series, target_frequency: str, fill
         F.lit(target_frequency).alias("target_frequency"),
         F.lit(fill_method).alias("fill_method"),
     )
-    return before.join(grid.aggregate(**alignment_counts()), list(SERIES))
+    after = alignment_counts(cleaned, step_of(target_frequency), _bin_rules(cleaned), fill_method)
+    return before.join(after, list(SERIES))

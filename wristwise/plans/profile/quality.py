@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wristwise.functions.numbers import percent
 from wristwise.functions.times import hours_between
 from wristwise.operators.cleaning import null_cells
-from wristwise.operators.series import POSITION
-from wristwise.plans.inputs import SERIES, feed_series
+from wristwise.plans.inputs import READING_ORDER, SERIES
 from wristwise.sources.tables import distinct_readings, read_feeds, read_rules
 
 
@@ -55,12 +54,9 @@ def range_violations(spark: SparkSession, source: str) -> DataFrame:
 
 def preview_first_readings(spark: SparkSession, source: str, n_rows: int = 10) -> DataFrame:
     """The first readings of every series, next to the series' size."""
-    numbered = feed_series(spark, source).with_position().with_totals(total_rows=F.count("*")).rows
-    return numbered.where(F.col(POSITION) < n_rows).select(
-        *SERIES,
-        (F.col(POSITION) + 1).cast("int").alias("row_no"),
-        "reading_id",
-        "ts",
-        F.col("value").alias("metric_value"),
-        "total_rows",
-    )
+    readings = distinct_readings(read_feeds(spark, source).dropna(subset="ts"), "data_type", "ts", "value")
+    totals = readings.groupBy(*SERIES).agg(F.count("*").alias("total_rows"))
+    # Spark keeps only each partition's first rows before this window's shuffle, so a long series is no burden.
+    numbered = readings.withColumn("row_no", F.row_number().over(Window.partitionBy(*SERIES).orderBy(*READING_ORDER)))
+    first = numbered.where(F.col("row_no") <= n_rows).join(totals, list(SERIES))
+    return first.select(*SERIES, "row_no", "reading_id", "ts", F.col("value").alias("metric_value"), "total_rows")

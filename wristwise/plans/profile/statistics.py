@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wristwise.functions.numbers import named, or_zero
-from wristwise.operators.cleaning import QUARTILES, fence_report
+from wristwise.operators.cleaning import QUARTILES, fence_figures
 from wristwise.operators.features import ENTROPY_BINS, entropy, entropy_bin
-from wristwise.plans.inputs import SERIES, feed_values
+from wristwise.operators.joins import lookup
+from wristwise.plans.inputs import SERIES, WEARER, feed_values
 from wristwise.sources.tables import distinct_readings, read_feeds
 
 THREE_QUARTILES = (0.25, 0.5, 0.75)
@@ -108,5 +109,6 @@ def approx_population_quartiles(spark: SparkSession, source: str) -> DataFrame:
 def approx_wearer_fences(spark: SparkSession, source: str) -> DataFrame:
     """Each wearer's heart rate outliers, counted against sketched quartiles so that a long series needs no sort."""
     quartiles = F.percentile_approx("value", list(QUARTILES), SKETCH_ACCURACY)
-    values = feed_values(spark, source, ["heart_rate"]).with_totals(quartiles=quartiles)
-    return fence_report(values, "value").drop("data_type")
+    values = distinct_readings(read_feeds(spark, source, ["heart_rate"]).dropna(subset="value"), "value")
+    judged = lookup(values, values.groupBy(*WEARER).agg(quartiles.alias("quartiles")), WEARER)
+    return judged.groupBy(*WEARER).agg(*named(fence_figures("value")))

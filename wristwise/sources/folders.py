@@ -1,4 +1,4 @@
-"""Small file operations on any file system that Spark can reach."""
+"""The few file operations that Spark's Python API lacks, on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -7,25 +7,33 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 
-class Folder:
+class Files:
+    """The Hadoop file system that holds ``path``. It can list and move files, but not delete them."""
+
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
         self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._root = self._as_path(path)
-        self._file_system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._system = self._as_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._as_path(path))
+
+    def glob(self, folder: str, pattern: str) -> list[str]:
+        """The matches below ``folder``, relative to it."""
+        matches = self._system.globStatus(self._as_path(f"{folder}/{pattern}")) or []
+        return ["/".join(match.getPath().toString().split("/")[-1 - pattern.count("/") :]) for match in matches]
+
+    def make_folder(self, path: str) -> None:
+        self._system.mkdirs(self._as_path(path))
 
-    def glob(self, pattern: str) -> list[str]:
-        matches = self._file_system.globStatus(self._as_path(self._root, pattern)) or []
-        return [match.getPath().toString() for match in matches]
+    def move(self, path: str, target: str) -> None:
+        self._system.mkdirs(self._as_path(target).getParent())
+        if not self._system.rename(self._as_path(path), self._as_path(target)):
+            raise OSError(f"Could not move {path} to {target}")
 
-    def read_text(self, name: str) -> str:
-        with closing(self._file_system.open(self._as_path(self._root, name))) as stream:
+    def read_text(self, path: str) -> str:
+        with closing(self._system.open(self._as_path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Create a file that appears whole or not at all."""
-        draft = self._as_path(self._root, f"{name}.draft")
-        with closing(self._file_system.create(draft, False)) as stream:
+    def write_text(self, path: str, text: str) -> None:
+        with closing(self._system.create(self._as_path(path), False)) as stream:
             stream.write(text.encode())
-        if not self._file_system.rename(draft, self._as_path(self._root, name)):
-            raise OSError(f"Could not publish {name} in {self._root.toString()}")

@@ -1,9 +1,8 @@
-"""Result tables that change atomically and never delete a file.
+"""Result tables: ordinary Parquet, CSV or JSON folders that any tool can read.
 
-Each write is an ordinary Spark write into a new ``version=<n>`` folder, followed by a small commit file.
-Readers see the last full version plus the changes committed after it, so a job that stops half-way
-leaves the table as it was, and a merge writes only the rows that it changes. A table takes one writer
-at a time.
+Spark writes new content beside the table, and it is then moved into place, whole or partition by partition.
+A job that fails while computing therefore leaves the table as it was, and a merge can read what it replaces.
+Replaced files are moved to ``_work/<table>/replaced`` and never deleted. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,19 +10,18 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-from functools import partial
+from dataclasses import dataclass
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wristwise.session import shared_folder, side_by_side
-from wristwise.sources.folders import Folder
+from wristwise.session import Limits, shared_folder, side_by_side
+from wristwise.sources.folders import Files
 
-VERSION = "version"
-REMOVED = "_removed"
-COMMIT_FILE = "_commit.json"
+# Text formats and empty tables carry no schema, so it is kept in a file that Spark's readers pass over.
+SCHEMA_FILE = "_schema.json"
 MAX_FILE_ROWS = 10_000_000
 
 # RFC 4180 text that survives a round trip: nothing is trimmed and line breaks stay as they are.
@@ -44,53 +42,28 @@ FORMAT_OPTIONS = {
 }
 
 
-@dataclass(frozen=True)
-class Commit:
-    """What a reader must know about one version. ``action`` is replace, append or upsert."""
-
-    version: int
-    action: str
-    file_format: str
-    partition_by: Sequence[str]
-    key: Sequence[str]
-    schema: dict
-
-
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Reading needs only the path; the other fields say how rows are written.
+    """A stored table. Reading it whole needs only the path; the other fields say how rows are written.
 
-    ``rebalance`` gathers each partition into few files and splits a hot one. Turn it off for rows that
-    already arrive that way, to save the shuffle.
+    ``bucket_by`` names a column whose hash is a further, outermost partition. Partition values must be dates,
+    numbers or plain names. ``rebalance`` gathers each partition into few files and splits a hot one; turn it
+    off for rows that already arrive that way, to save the shuffle.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    bucket_by: str | None = None
     file_format: str = "parquet"
     rebalance: bool = True
 
     def exists(self) -> bool:
-        return bool(self._versions(committed=True))
+        return self._files.exists(f"{self.path}/{SCHEMA_FILE}")
 
     def read(self) -> DataFrame:
-        commits = self._live_commits()
-        newest = commits[0]
-        columns = [field["name"] for field in newest.schema["fields"]]
-        schema = StructType.fromJson(newest.schema).add(VERSION, "integer")
-        reader = self.spark.read.format(newest.file_format)
-        reader = reader.options(basePath=self.path, **FORMAT_OPTIONS[newest.file_format])
-        folders = [self._version_path(commit.version) for commit in commits]
-        if all(commit.action != "upsert" for commit in commits):
-            return reader.schema(schema).load(folders).select(columns)
-        return (
-            reader.schema(schema.add(REMOVED, "boolean"))
-            .load(folders)
-            .withColumn("_newest", F.max(VERSION).over(Window.partitionBy(*newest.key)))
-            .where((F.col(VERSION) == F.col("_newest")) & F.col(REMOVED).isNull())
-            .select(columns)
-        )
+        return self._read([self.path])
 
     def matching(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
         """Stored rows that agree with a row of ``wanted``, read only from partitions that can hold one."""
@@ -98,74 +71,121 @@ class Table:
         return self.partitions_of(wanted).join(wanted.distinct(), list(on), "left_semi")
 
     def partitions_of(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that the rows of ``wanted`` fall into."""
-        stored = self.read()
-        columns = [F.col(name).cast("string") for name in self.partition_by if name in wanted.columns]
-        names = wanted.agg(*map(F.collect_set, columns)).first() if columns else ()
-        for column, partitions in zip(columns, names):
-            stored = stored.where(column.isin(partitions))
-        return stored
+        """The stored rows of the partitions that the rows of ``wanted`` can fall into. No others are listed."""
+        if not self._partition_columns:
+            return self.read()
+        return self._read([f"{self.path}/{folder}" for folder in self._folders_of(wanted)])
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        self._commit(rows, "replace")
+        if not self.exists() and self._files.glob(self.path, "*"):
+            raise FileExistsError(f"{self.path} holds files that are not a stored table")
+        draft = self._draft(rows)
+        layout = {"format": self.file_format, "partitions": self._partition_columns, "schema": rows.schema.jsonValue()}
+        self._files.write_text(f"{draft}/{SCHEMA_FILE}", json.dumps(layout))
+        self._swap(draft, self.path, self._new_folder("replaced"))
         return self.read()
 
     def append_new(self, rows: DataFrame) -> None:
-        """Add the rows whose key is not stored yet, so that a repeated load adds nothing."""
-        if self.exists():
-            known = self.matching(rows, self.key)
-            rows = rows.join(known, list(self.key), "left_anti").select(rows.columns)
-        self._commit(rows, "append")
-
-    def upsert(self, rows: DataFrame, clear: DataFrame | None = None) -> None:
-        """Replace the stored rows of every key in ``rows`` or ``clear`` by that key's ``rows``, if any."""
+        """Add files with the rows whose key is not stored yet, so that a repeated load adds nothing."""
         if not self.exists():
-            self._commit(rows, "replace")
+            self.replace(rows)
             return
-        if clear is not None:
-            tombstones = clear.select(*self.key, F.lit(True).alias(REMOVED))
-            rows = rows.unionByName(tombstones, allowMissingColumns=True)
-        self._commit(rows, "upsert")
-
-    def compact(self) -> None:
-        """Fold the committed changes into one full version, which makes reading a plain scan again."""
-        newest = self._live_commits()[0]
-        Table(self.spark, self.path, newest.key, newest.partition_by, newest.file_format).replace(self.read())
-
-    def live_folders(self) -> list[str]:
-        """The folders that make up the table now, oldest first. Retention may drop any earlier one."""
-        return [self._version_path(commit.version) for commit in reversed(self._live_commits())]
-
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/{VERSION}={version}"
-
-    def _versions(self, committed: bool) -> list[int]:
-        pattern = f"{VERSION}=*/{COMMIT_FILE}" if committed else f"{VERSION}=*"
-        paths = Folder(self.spark, self.path).glob(pattern)
-        return sorted(int(path.rsplit(f"{VERSION}=", 1)[1].split("/")[0]) for path in paths)
-
-    def _live_commits(self) -> list[Commit]:
-        """Commits from the newest back to the last one that replaced the table."""
-        commits = []
-        for version in reversed(self._versions(committed=True)):
-            text = Folder(self.spark, self._version_path(version)).read_text(COMMIT_FILE)
-            commits.append(Commit(**json.loads(text)))
-            if commits[-1].action == "replace":
-                break
-        if not commits:
-            raise FileNotFoundError(f"No table has been committed at {self.path}")
-        return commits
-
-    def _commit(self, rows: DataFrame, action: str) -> None:
-        version = max(self._versions(committed=False), default=0) + 1
-        path = self._version_path(version)
-        arranged = rows.hint("rebalance", *self.partition_by) if self.partition_by and self.rebalance else rows
-        writer = arranged.write.format(self.file_format).partitionBy(*self.partition_by)
-        writer.options(maxRecordsPerFile=MAX_FILE_ROWS, **FORMAT_OPTIONS[self.file_format]).save(path)
-        schema = rows.drop(REMOVED).schema.jsonValue()
-        commit = Commit(version, action, self.file_format, self.partition_by, self.key, schema)
-        Folder(self.spark, path).publish_text(COMMIT_FILE, json.dumps(asdict(commit)))
+        new = rows.join(self.matching(rows, self.key), list(self.key), "left_anti").select(rows.columns)
+        self._writer(new).mode("append").save(self.path)
+
+    def upsert(self, rows: DataFrame, touched: DataFrame | None = None) -> None:
+        """Replace the stored rows of every key in ``touched`` by that key's ``rows``, if it has any.
+
+        ``touched`` must hold all keys of ``rows``, which are its default, and be cheap to read. Only their
+        partitions are read and written, and these keep few files however many merges there have been.
+        """
+        if not self.exists():
+            self.replace(rows)
+            return
+        touched = (rows if touched is None else touched).select(*self.key)
+        folders = self._folders_of(touched)
+        stored = self._read([f"{self.path}/{folder}" for folder in folders])
+        draft = self._draft(rows.unionByName(stored.join(touched.distinct(), list(self.key), "left_anti")))
+        for folder in folders:
+            self._files.make_folder(f"{draft}/{folder}")
+        self._files.move(draft, self._incoming)
+        self._move_in()
+
+    @cached_property
+    def _files(self) -> Files:
+        return Files(self.spark, self.path)
+
+    @cached_property
+    def _partition_columns(self) -> list[str]:
+        buckets = [f"bucket_of_{Limits.of(self.spark).buckets}"] if self.bucket_by else []
+        return [*buckets, *self.partition_by]
+
+    @property
+    def _work(self) -> str:
+        parent, slash, name = self.path.rstrip("/").rpartition("/")
+        return f"{parent}{slash}_work/{name}"
+
+    @property
+    def _incoming(self) -> str:
+        return f"{self._work}/incoming"
+
+    def _new_folder(self, purpose: str) -> str:
+        return f"{self._work}/{purpose}/{uuid.uuid4().hex}"
+
+    def _layout(self) -> dict:
+        if not self.exists():
+            raise FileNotFoundError(f"No table is stored at {self.path}")
+        return json.loads(self._files.read_text(f"{self.path}/{SCHEMA_FILE}"))
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        layout = self._layout()
+        schema, options = StructType.fromJson(layout["schema"]), FORMAT_OPTIONS[layout["format"]]
+        reader = self.spark.read.format(layout["format"]).schema(schema).options(basePath=self.path, **options)
+        return reader.load(folders).select(schema.names)
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        if self.bucket_by not in rows.columns:
+            return rows
+        bucket = F.pmod(F.xxhash64(self.bucket_by), F.lit(Limits.of(self.spark).buckets))
+        return rows.withColumn(self._partition_columns[0], bucket)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        rows, columns = self._with_bucket(rows), self._partition_columns
+        rows = rows.hint("rebalance", *columns) if columns and self.rebalance else rows
+        writer = rows.write.format(self.file_format).partitionBy(*columns)
+        return writer.options(maxRecordsPerFile=MAX_FILE_ROWS, **FORMAT_OPTIONS[self.file_format])
+
+    def _draft(self, rows: DataFrame) -> str:
+        folder = self._new_folder("drafts")
+        self._writer(rows).save(folder)
+        return folder
+
+    def _folders_of(self, wanted: DataFrame) -> list[str]:
+        """The existing partitions whose every value occurs in ``wanted``, as far as it has those columns."""
+        if not self._partition_columns or self._layout()["partitions"] != self._partition_columns:
+            raise ValueError(f"{self.path} is not a table partitioned by {self._partition_columns}")
+        self._move_in()
+        wanted = self._with_bucket(wanted)
+        values = (
+            F.collect_set(F.col(name).cast("string")) if name in wanted.columns else F.lit(["*"])
+            for name in self._partition_columns
+        )
+        choices = zip(self._partition_columns, wanted.agg(*values).first())
+        return self._files.glob(self.path, "/".join(f"{name}={{{','.join(found)}}}" for name, found in choices))
+
+    def _move_in(self) -> None:
+        """Put a merge's finished partitions in place. If that was interrupted, the next merge completes it first."""
+        if self._files.exists(self._incoming):
+            replaced = self._new_folder("replaced")
+            for folder in self._files.glob(self._incoming, "/".join(f"{name}=*" for name in self._partition_columns)):
+                self._swap(f"{self._incoming}/{folder}", f"{self.path}/{folder}", f"{replaced}/{folder}")
+            self._files.move(self._incoming, f"{replaced}/_draft")
+
+    def _swap(self, new: str, place: str, replaced: str) -> None:
+        if self._files.exists(place):
+            self._files.move(place, replaced)
+        self._files.move(new, place)
 
 
 class Output:

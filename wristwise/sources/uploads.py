@@ -1,6 +1,6 @@
 """Uploaded CSV and JSON files: check them and turn their records into typed rows.
 
-Python's standard parsers split each file into a header and text cells. Everything after that, from
+Python's standard parsers split each file, once, into a header and text cells. Everything after that, from
 routing and verdicts to reading numbers and times, is done with Spark expressions.
 """
 
@@ -10,10 +10,13 @@ import csv
 import io
 import json
 from collections.abc import Sequence
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from wristwise.functions.headers import UNKNOWN_TYPE, data_type_of, required_columns, standard_name
 from wristwise.functions.health import DAILY_METRICS
@@ -28,6 +31,9 @@ DAILY_COLUMNS = ("timestamp", *DAILY_METRICS)
 # File layouts: CSV, a JSON array of records, or JSON that may also be an envelope or a single record.
 CSV, JSON_ARRAY, ANY_JSON = "csv", "json_array", "any_json"
 
+SPLIT_FILE = "struct<header: array<string>, n_records: int, _texts: array<array<string>>, _places: array<array<int>>>"
+FILES_AT_ONCE = 64
+
 Parsed = tuple[list[str], list]
 
 
@@ -71,41 +77,55 @@ def _as_text(value: object) -> str | None:
     return text if text.isascii() else text.encode(errors="replace").decode()
 
 
-def _outlines(contents: pa.Array, layouts: pa.Array) -> pa.Array:
-    files = map(_parse, contents.to_pylist(), layouts.to_pylist())
-    outlines = [file and (list(map(_as_text, file[0])), len(file[1])) for file in files]
-    return pa.array(outlines, pa.struct({"header": pa.list_(pa.string()), "n_records": pa.int32()}))
-
-
-def _pick(content: str | None, layout: str | None, places: list[int]) -> list[list[str | None]]:
-    header, records = _parse(content, layout) or ([], [])
-    if layout == CSV:
-        return [[record[i] if 0 <= i < len(record) else None for i in places] for record in records]
-    return [[_as_text(record.get(header[i])) if i >= 0 else None for i in places] for record in records]
+def _split(content: str | None, layout: str | None, with_records: bool) -> tuple | None:
+    """A file's header, its number of records, each record's cell texts and, for JSON, their places in the header."""
+    if (parsed := _parse(content, layout)) is None:
+        return None
+    header, records = parsed
+    outline = list(map(_as_text, header)), len(records)
+    if not with_records or layout == CSV:
+        return *outline, records if with_records else None, None
+    place_of = {name: place for place, name in enumerate(header)}
+    texts = [list(map(_as_text, record.values())) for record in records]
+    return *outline, texts, [list(map(place_of.get, record)) for record in records]
+
+
+def _with_cells(uploads: DataFrame, layout: Column, with_records: bool = True) -> DataFrame:
+    """Add ``layout`` and the ``SPLIT_FILE`` columns, which are null for a file that cannot be read."""
+    arrow_type = to_arrow_type(StructType.fromDDL(SPLIT_FILE))
+
+    @F.arrow_udf(SPLIT_FILE)
+    def split(contents: pa.Array, layouts: pa.Array) -> pa.Array:
+        files = (_split(*file, with_records) for file in zip(contents.to_pylist(), layouts.to_pylist()))
+        parts = iter(lambda: list(islice(files, FILES_AT_ONCE)), [])
+        return pa.chunked_array([pa.array(part, arrow_type) for part in parts], arrow_type).combine_chunks()
+
+    files = spread(uploads).withColumn("layout", layout).withColumn("_file", split("content", "layout"))
+    # Unpacking with a generator stops later filters from being pushed down and parsing the file again.
+    return files.select("*", F.inline(F.array("_file"))).drop("_file")
 
 
-def _picked_cells(contents: pa.Array, layouts: pa.Array, places: pa.Array) -> pa.Array:
-    picked = map(_pick, contents.to_pylist(), layouts.to_pylist(), places.to_pylist())
-    return pa.array(picked, pa.list_(pa.list_(pa.string())))
+def _with_records(files: DataFrame, names: str, wanted: Sequence[Column | str]) -> DataFrame:
+    """Reduce the cells to ``records``: for each, the texts under the ``wanted`` ones of the file's ``names``."""
 
+    def pick(texts: Column, record: Column) -> Column:
+        own, places = F.get("_places", record), (F.col("_wanted")[i] for i in range(len(wanted)))
+        at = (F.coalesce(F.array_position(own, place) - 1, place).cast("int") for place in places)
+        return F.array(*(F.get(texts, index) for index in at))
 
-def _with_outline(uploads: DataFrame, layout: Column) -> DataFrame:
-    """Add ``layout``, ``header`` and ``n_records``; the last two are null for a file that cannot be read."""
-    outline = F.arrow_udf(_outlines, "struct<header: array<string>, n_records: int>")
-    outlined = spread(uploads).withColumn("layout", layout).withColumn("_outline", outline("content", "layout"))
-    # Unpacking with a generator stops later filters from being pushed down and parsing the file again.
-    return outlined.select("*", F.inline(F.array("_outline"))).drop("_outline")
+    places = F.array(*((F.array_position(names, F.lit(name)) - 1).cast("int") for name in wanted))
+    picked = files.withColumn("_wanted", F.explode(F.array(places))).withColumn("records", F.transform("_texts", pick))
+    return picked.drop("_texts", "_places", "_wanted")
 
 
-def _cells(names: Column, wanted: Sequence[Column | str]) -> Column:
-    """For every record of the file, the text of its cells under the ``wanted`` names."""
-    places = F.array(*(F.array_position(names, F.lit(name)) - 1 for name in wanted))
-    return F.arrow_udf(_picked_cells, "array<array<string>>")("content", "layout", places)
+def _with_verdict(files: DataFrame, verdict: Column) -> DataFrame:
+    """An accepted file keeps only its records, and a rejected one only its content."""
+    needed = {"records": F.when(is_accepted(), F.col("records")), "content": F.when(~is_accepted(), F.col("content"))}
+    return files.withColumn("verdict", verdict).withColumns(needed)
 
 
-def _records(files: DataFrame, cells: Column) -> DataFrame:
-    picked = files.withColumn("_records", cells).drop("content")
-    numbered = picked.select("*", F.posexplode_outer("_records").alias("_index", "cells"))
+def _numbered_records(accepted: DataFrame) -> DataFrame:
+    numbered = accepted.select("*", F.posexplode_outer("records").alias("_index", "cells"))
     return numbered.where(F.col("_index").isNotNull()).withColumn("record_no", F.col("_index") + 1)
 
 
@@ -113,8 +133,8 @@ def is_accepted() -> Column:
     return F.col("verdict") == ACCEPTED
 
 
-def screen_tracker_files(uploads: DataFrame) -> DataFrame:
-    """Add each tracker file's ``data_type``, ``verdict``, ``missing_names`` and ``n_records``."""
+def screen_tracker_files(uploads: DataFrame, with_records: bool = True) -> DataFrame:
+    """Add each tracker file's ``data_type``, ``verdict``, ``missing_names``, ``n_records`` and ``records``."""
     name, names = F.col("file_name"), F.col("names")
     missing = F.array_except(required_columns(F.col("data_type")), names)
     verdict = (
@@ -125,19 +145,18 @@ def screen_tracker_files(uploads: DataFrame) -> DataFrame:
         .when(F.size(missing) > 0, "missing_columns")
         .otherwise(ACCEPTED)
     )
-    return (
-        _with_outline(uploads, F.when(name.endswith(".csv"), CSV).when(name.endswith(".json"), ANY_JSON))
-        .withColumns({"data_type": data_type_of(name), "names": F.transform("header", standard_name)})
-        .withColumn("verdict", verdict)
-        .withColumn("missing_names", F.when(F.col("verdict") == "missing_columns", F.array_join(missing, ",")))
-    )
+    layout = F.when(name.endswith(".csv"), CSV).when(name.endswith(".json"), ANY_JSON)
+    files = _with_cells(uploads, layout, with_records)
+    files = files.withColumns({"data_type": data_type_of(name), "names": F.transform("header", standard_name)})
+    value_name = F.coalesce(*(F.when(F.col("data_type") == kind, column) for kind, column in VALUE_COLUMNS.items()))
+    files = _with_verdict(_with_records(files, "names", ["timestamp", value_name, "sleep_stage"]), verdict)
+    return files.withColumn("missing_names", F.when(F.col("verdict") == "missing_columns", F.array_join(missing, ",")))
 
 
 def tracker_records(accepted: DataFrame) -> DataFrame:
     """One typed row per record of the given accepted tracker files."""
     data_type, cells = F.col("data_type"), F.col("cells")
-    value_name = F.coalesce(*(F.when(data_type == kind, column) for kind, column in VALUE_COLUMNS.items()))
-    return _records(accepted, _cells(F.col("names"), ["timestamp", value_name, "sleep_stage"])).select(
+    return _numbered_records(accepted).select(
         "upload_id",
         "record_no",
         "wearer_id",
@@ -151,25 +170,22 @@ def tracker_records(accepted: DataFrame) -> DataFrame:
 def screen_daily_files(uploads: DataFrame) -> DataFrame:
     """Add each daily file's ``verdict``, ``n_records`` and ``n_columns``. One bad time rejects the file."""
     header = F.col("header")
-    has_bad_time = F.exists("_times", lambda cells: (cells[0] != "") & parse_timestamp(cells[0]).isNull())
+    has_bad_time = F.exists("records", lambda cells: (cells[0] != "") & parse_timestamp(cells[0]).isNull())
     verdict = (
         F.when(header.isNull(), "unreadable")
         .when(F.size(F.array_except(F.lit(list(DAILY_COLUMNS)), header)) > 0, "missing_columns")
         .when(has_bad_time, "bad_timestamp")
         .otherwise(ACCEPTED)
     )
-    return (
-        _with_outline(uploads, F.when(F.col("file_name").endswith(".csv"), CSV).otherwise(JSON_ARRAY))
-        .withColumn("_times", _cells(header, ["timestamp"]))
-        .withColumns({"verdict": verdict, "n_columns": F.array_size(header)})
-        .drop("_times")
-    )
+    files = _with_cells(uploads, F.when(F.col("file_name").endswith(".csv"), CSV).otherwise(JSON_ARRAY))
+    files = _with_verdict(_with_records(files, "header", DAILY_COLUMNS), verdict)
+    return files.withColumn("n_columns", F.array_size(header))
 
 
 def daily_records(accepted: DataFrame) -> DataFrame:
     """One typed row per record of the given accepted daily files."""
     cells = F.col("cells")
-    return _records(accepted, _cells(F.col("header"), DAILY_COLUMNS)).select(
+    return _numbered_records(accepted).select(
         "wearer_id",
         "record_no",
         "upload_id",
@@ -180,7 +196,7 @@ def daily_records(accepted: DataFrame) -> DataFrame:
 
 def rejected_files(screened: DataFrame) -> DataFrame:
     """The files that were turned away, whole and with their verdict, so that they can be repaired."""
-    return screened.where(~is_accepted()).drop("layout", "names")
+    return screened.where(~is_accepted()).drop("layout", "names", "records")
 
 
 def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:

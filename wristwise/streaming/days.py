@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wristwise.functions.health import DAILY_METRICS, rule_events
-from wristwise.functions.times import month_of
 from wristwise.functions.vectors import coordinates
 from wristwise.plans.daily.anomalies import PopulationForest
 from wristwise.plans.daily.scores import score_wearers
@@ -66,7 +65,7 @@ def stream_health_scores(
     Writes the current ``days`` and the ``scores``. A batch rescores only the wearers in it.
     """
     out = Output(spark, output, "stream_health_scores")
-    days, scores = days_table(out), out.table("scores", key=WEARER)
+    days, scores = days_table(out), out.table("scores", key=WEARER, bucket_by="wearer_id")
     if not scores.exists():
         merge_days(days, original_versions(read_table(spark, source, "daily_metrics")))
         scores.replace(score_wearers(days.read()))
@@ -74,14 +73,14 @@ def stream_health_scores(
     def merge(batch: DataFrame) -> None:
         batch = materialize(batch)
         merge_days(days, revised_versions(batch))
-        scores.upsert(score_wearers(days.matching(batch, WEARER)))
+        scores.upsert(score_wearers(days.matching(batch, WEARER)), touched=batch)
 
-    return run_stream(stream_table(spark, source, "daily_revisions", files_per_batch), merge, scores, interval)
+    return run_stream(stream_table(spark, source, "daily_revisions", files_per_batch), merge, out, "scores", interval)
 
 
 def _append_once(stream: DataFrame, out: Output, name: str, key: list[str], interval: str | None) -> DataFrame:
-    """Store each row once. Copies share their time of first arrival, so only that month is searched for them."""
-    table = out.table(name, key=["received_month", *key], partition_by=["received_month"])
-    stream = stream.withColumn("received_month", month_of(F.col("received_at"))).drop("received_at")
-    stored = run_stream(stream, lambda batch: table.append_new(materialize(batch.distinct())), table, interval)
-    return stored.drop("received_month")
+    """Store each row once. Copies share their time of first arrival, so only that day is searched for them."""
+    table = out.table(name, key=["received_day", *key], partition_by=["received_day"])
+    stream = stream.withColumn("received_day", F.col("received_at").cast("date")).drop("received_at")
+    stored = run_stream(stream, lambda batch: table.upsert(materialize(batch.distinct())), out, name, interval)
+    return stored.drop("received_day")

@@ -39,7 +39,7 @@ def stream_heart_rate_bins(
     }
     stream = stream_table(spark, source, "heart_rate_readings", files_per_batch).dropna(subset="heart_rate")
     merge = partial(merge_bins, out, FREQUENCIES["5min"], figures)
-    return run_stream(stream.drop("received_at"), merge, out.table("bins"), interval)
+    return run_stream(stream.drop("received_at"), merge, out, "bins", interval).drop("day")
 
 
 def stream_sustained_alerts(
@@ -55,25 +55,22 @@ def stream_sustained_alerts(
     """
     out = Output(spark, output, "stream_sustained_alerts")
     stream = stream_table(spark, source, "heart_rate_readings", files_per_batch).drop("received_at")
-    return run_stream(stream, partial(merge_alerts, out), out.table("alerts"), interval).select(*ALERT_COLUMNS)
+    return run_stream(stream, partial(merge_alerts, out), out, "alerts", interval).select(*ALERT_COLUMNS)
 
 
 def merge_alerts(out: Output, batch: DataFrame) -> None:
     """Judge again the days that a batch can affect, reading no more history than their runs reach into."""
     with logged(out, batch) as (log, arrived):
         touched = materialize(arrived.select(*WEARER_DAY).distinct())
-    counts = out.table("daily_counts", key=WEARER_DAY)
-    counts.upsert(log.matching(touched, WEARER_DAY).groupBy(*WEARER_DAY).count())
+    counts = out.table("daily_counts", key=WEARER_DAY, bucket_by="wearer_id")
+    counts.upsert(log.matching(touched, WEARER_DAY).groupBy(*WEARER_DAY).count(), touched)
     days = materialize(days_in_reach(counts.matching(touched, WEARER), touched, HEART_RATE_RULE.sustained_rows - 1))
     affected = days.where("is_affected")
 
     series = Series.of(log.matching(days, WEARER_DAY), WEARER, READING_ORDER)
     raised = flag_breaches(series, "heart_rate", HEART_RATE_RULE).rows.where("threshold_anomaly")
-    raised = materialize(raised.join(affected, list(WEARER_DAY), "left_semi").select(*ALERT_COLUMNS, "day"))
-
-    alerts = out.table("alerts", key=[*WEARER_DAY, "reading_id"], partition_by=["day"])
-    standing = alerts.matching(affected, WEARER_DAY) if alerts.exists() else raised
-    alerts.upsert(raised, clear=standing.join(raised, "reading_id", "left_anti"))
+    raised = raised.join(affected, list(WEARER_DAY), "left_semi").select(*ALERT_COLUMNS, "day")
+    out.table("alerts", key=WEARER_DAY, partition_by=["day"]).upsert(raised, touched=affected)
 
 
 def days_in_reach(daily_counts: DataFrame, touched: DataFrame, reach: int) -> DataFrame:

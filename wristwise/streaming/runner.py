@@ -6,23 +6,25 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from wristwise.sources.store import Table
+from wristwise.sources.store import Output
 
 
-def run_stream(stream: DataFrame, merge: Callable[[DataFrame], None], result: Table, interval: str | None) -> DataFrame:
-    """Pass each micro-batch to ``merge``, which maintains ``result``, and return that table afterwards.
+def run_stream(
+    stream: DataFrame, merge: Callable[[DataFrame], None], out: Output, result: str, interval: str | None
+) -> DataFrame:
+    """Pass each micro-batch to ``merge``, which maintains the table ``result``, and return that afterwards.
 
-    Without an ``interval`` the stream ends once it has caught up. Progress is kept with the table. After a
+    Without an ``interval`` the stream ends once it has caught up. Progress is kept with the tables. After a
     stop Spark repeats the unfinished batch, and since every merge can be applied twice without effect,
     nothing is lost or counted twice.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(lambda batch, _: merge(batch)).trigger(**trigger)
-    query = writer.option("checkpointLocation", f"{result.path}/_progress").start()
+    query = writer.option("checkpointLocation", f"{out.path}/_progress").start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    if not result.exists():
+    if not out.table(result).exists():
         merge(stream.sparkSession.createDataFrame([], stream.schema))
-    return result.read()
+    return out.table(result).read()

@@ -25,13 +25,15 @@ def stream_tracker_uploads(
     Writes that file's ``readings``, the ``accepted_uploads``, the ``quarantine`` and a ``loaded`` overview.
     """
     out = Output(spark, output, "stream_tracker_uploads")
-    readings = out.table("readings", key=SERIES, partition_by=["data_type"])
-    loaded = out.table("loaded", key=SERIES)
+    readings = out.table("readings", key=SERIES, partition_by=["data_type"], bucket_by="wearer_id")
+    loaded = out.table("loaded", key=SERIES, bucket_by="wearer_id")
 
     def merge(batch: DataFrame) -> None:
-        latest = load_latest_files(out, screen_tracker_files(batch), tracker_records, readings)
-        extent = F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
-        extents = readings.matching(latest, SERIES).groupBy(*SERIES).agg(*extent)
-        loaded.upsert(latest.join(extents, list(SERIES), "left"))
-
-    return run_stream(stream_table(spark, source, "tracker_uploads", files_per_batch), merge, loaded, interval)
+        latest, records = load_latest_files(out, screen_tracker_files(batch), tracker_records, readings)
+        extents = records.groupBy("upload_id").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+        if loaded.exists():
+            extents = extents.union(loaded.matching(latest, SERIES).select(extents.columns)).distinct()
+        overview = latest.join(extents, "upload_id", "left").select(*latest.columns, "first_ts", "last_ts")
+        loaded.upsert(overview, touched=latest)
+
+    return run_stream(stream_table(spark, source, "tracker_uploads", files_per_batch), merge, out, "loaded", interval)
