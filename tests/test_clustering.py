@@ -4,14 +4,15 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, frame, limits, to_pandas
-from wristwise.operators import kmeans
+from tests.support import COMPILED, assert_same_rows, frame, limits, settings, to_pandas
+from wristwise.operators import lloyd as lloyd_steps
 from wristwise.operators.cluster_quality import quality_scores
 from wristwise.operators.components import smallest_reachable
 from wristwise.operators.dbscan import DBSCAN
+from wristwise.operators.forest import flag_by_own_forest
 from wristwise.operators.groups import Groups
-from wristwise.operators.kmeans import KMeans
-from wristwise.operators.lloyd import lloyd
+from wristwise.operators.kmeans import KMeans, flag_distant
+from wristwise.operators.lloyd import labels_of, lloyd, squares
 from wristwise.operators.pca import project
 
 ONE_TASK, MANY_TASKS = 10**6, 0
@@ -29,14 +30,13 @@ def blobs(centres, size, spread, seed=0):
 
 
 @either_way
-def test_kmeans_settles_and_skips_groups_without_enough_distinct_points(spark, monkeypatch, limit):
-    monkeypatch.setattr(kmeans, "SEEDING_POINTS", 40)
-    monkeypatch.setattr(kmeans, "BORDER_POINTS", 400)
+def test_kmeans_settles_and_skips_groups_without_enough_distinct_points(spark, limit):
     nearly_constant = np.vstack([np.zeros((900, 2)), [[1, 0], [0, 2]]])
     clouds = [
         blobs([(9, 0), (0, 0), (4, 8)], 100, 0.5), blobs([(0, 0)], 1500, 1), nearly_constant, nearly_constant[:-1]
     ]
-    result = to_pandas(KMeans(2, rank_axis=0).cluster(groups_of(spark, clouds, limit), 3).rows, "key", "id")
+    with limits(spark, model_points=50):
+        result = to_pandas(KMeans(2, rank_axis=0).cluster(groups_of(spark, clouds, limit), 3).rows, "key", "id")
 
     assert set(result.key) == {0, 1, 2}
     for key, group in result.groupby("key"):
@@ -56,10 +56,37 @@ def test_kmeans_ignores_row_order_and_other_groups(spark):
     assert_same_rows(*labels)
 
 
-def test_lloyd_resolves_ties_and_revives_empty_clusters():
-    points, weights = np.array([[1.0], [3.0], [4.0]]), np.ones(3)
-    assert lloyd(points, weights, np.array([[[2.0], [4.0]]]))[1].tolist() == [0, 1, 1]
-    assert sorted(lloyd(points, weights, np.array([[[2.0], [50.0], [60.0]]]))[1]) == [0, 1, 2]
+def test_lloyd_resolves_ties_revives_empty_clusters_and_never_stops_unsettled(monkeypatch):
+    points = np.array([[1.0], [3.0], [4.0]])
+
+    def labels(*centres):
+        found, _ = lloyd(points, np.ones(3), np.reshape(centres, (1, -1, 1)))
+        return labels_of(squares(points, found))[0].tolist()
+
+    assert labels(2.0, 4.0) == [0, 1, 1]
+    assert sorted(labels(2.0, 50.0, 60.0)) == [0, 1, 2]
+    monkeypatch.setattr(lloyd_steps, "MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="still moving"):
+        labels(2.0, 4.0)
+
+
+def test_models_of_a_large_group_are_the_same_in_one_task_and_in_many(spark):
+    """The blobs overlap, so every start ends elsewhere, and the summaries hold under half of the points."""
+    cloud = blobs([(0, 0, 0), (2, 0, 1), (0, 2, 1), (2, 2, 0)], 5_500, 1)
+
+    def models(limit):
+        with limits(spark, model_points=limit):
+            points = groups_of(spark, [cloud], limit)
+            clustered = flag_distant(KMeans(3).cluster(points, 4))
+            return [
+                clustered.rows.select("id", "cluster_id", "distance", "cluster_anomaly").toArrow(),
+                quality_scores(clustered, 3, first_probes=300).toArrow(),
+                flag_by_own_forest(points).rows.select("id", "anomaly_score", "ml_anomaly").toArrow(),
+            ]
+
+    with settings(spark, COMPILED):
+        for in_one, in_many in zip(models(ONE_TASK), models(600)):
+            assert_same_rows(in_many, in_one)
 
 
 def dbscan_clouds():
@@ -98,9 +125,8 @@ def test_components_of_long_chains_in_a_graph_too_large_for_one_task(spark):
     assert roots == {(0, i): i % 2 for i in range(202)} | {(1, 7): 3, (1, 3): 3}
 
 
-@pytest.mark.parametrize(
-    ("limit", "n_probes", "slack"), [(ONE_TASK, 1, 1e-6), (MANY_TASKS, 9999, 1e-6), (MANY_TASKS, 900, 0.02)]
-)
+@either_way
+@pytest.mark.parametrize(("n_probes", "slack"), [(9999, 1e-6), (400, 0.02)])
 def test_quality_scores(spark, limit, n_probes, slack):
     cloud = blobs([(0, 0), (3, 1)], 900, 1)
     labels = np.where(np.arange(len(cloud)) == 0, -1, cloud[:, 0] > 1.5)
@@ -109,7 +135,8 @@ def test_quality_scores(spark, limit, n_probes, slack):
     points = Groups.of(
         frame(spark, rows, "key int, id long, point array<double>, cluster_id int"), ["key"], ["id"], limit=limit
     )
-    (scores,) = quality_scores(points, 2, n_probes).collect()
+    with limits(spark, model_points=limit):
+        (scores,) = quality_scores(points, 2, n_probes).collect()
     assert (scores.key, scores.n_points, scores.n_labels) == (0, 1800, 3)
     assert scores.silhouette == pytest.approx(brute_force.silhouette(cloud, labels), abs=slack)
     assert scores.davies_bouldin == pytest.approx(brute_force.davies_bouldin(cloud, labels))

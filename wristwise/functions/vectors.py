@@ -29,8 +29,3 @@ def axes(dimensions: int) -> list[Column]:
 def coordinates(features: Sequence[str]) -> list[Column]:
     """A standardized point as one ``z_<feature>`` column per axis."""
     return [F.col(POINT)[axis].alias(f"z_{feature}") for axis, feature in enumerate(features)]
-
-
-def mean_point(dimensions: int) -> Column:
-    """Aggregate: the mean of the rows' points."""
-    return F.array(*map(F.avg, axes(dimensions)))

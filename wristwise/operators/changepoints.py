@@ -18,7 +18,7 @@ from wristwise.functions.times import add_seconds, hours_between
 from wristwise.functions.vectors import sum_over
 from wristwise.operators.series import POSITION, Series
 from wristwise.operators.trend import HORIZON_MINUTES, Z_95, band_around, with_extent
-from wristwise.operators.trend_solver import FIT_TYPE, solve_trends
+from wristwise.operators.trend_solver import BEND_FIELDS, FIT_TYPE, solve_bends, solve_trends
 
 MAX_CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
@@ -26,17 +26,28 @@ PRIOR_SCALE = 0.05
 
 # A slope change counts as real if it is this many standard errors large, and if over the length of the
 # history it would add this share of the series' largest value.
-MIN_EVIDENCE = 3.0
+MIN_EVIDENCE = 3.5
 MIN_CHANGE = 0.01
 
 
 def fit_trends(series: Series, column: str, prior_scale: float = PRIOR_SCALE) -> DataFrame:
     """One model row per series with two or more distinct times.
 
-    The arrays ``starts``, ``levels``, ``slopes`` and ``evidence`` give each stretch's first time, the trend
-    there, its change per hour, and by how many standard errors that differs from the stretch before.
-    ``scale`` is the series' largest absolute value and ``noise_std`` the root of its mean squared residual.
+    The arrays ``starts``, ``levels`` and ``slopes`` give each stretch's first time, the trend there and its change
+    per hour. ``scale`` is the series' largest absolute value and ``noise_std`` the root of its mean squared residual.
     """
+
+    @F.arrow_udf(FIT_TYPE)
+    def solve(sums: pa.Array, span: pa.Array, scale: pa.Array) -> pa.Array:
+        return solve_trends(sums, span, scale, prior_scale, MAX_CHANGEPOINTS + 1)
+
+    fit = {"fit": solve("stretches.sums", "span", "scale"), "starts": F.col("stretches.start")}
+    solved = _summaries(series, column).withColumns(fit)
+    return solved.select(*series.keys, "n_readings", "first_ts", "last_ts", "scale", "starts", "fit.*")
+
+
+def _summaries(series: Series, column: str) -> DataFrame:
+    """Per series, its extent and the sums of its ``stretches``."""
     value, hours = F.col(column), F.col("_hours")
     placed = with_extent(series.with_position()).with_columns(
         _hours=hours_between(F.col("first_ts"), F.col("ts")),
@@ -61,14 +72,7 @@ def fit_trends(series: Series, column: str, prior_scale: float = PRIOR_SCALE) ->
         F.max("scale").alias("scale"),
         F.sort_array(F.collect_list(F.struct("_stretch", "start", "sums"))).alias("stretches"),
     )
-
-    @F.arrow_udf(FIT_TYPE)
-    def solve(sums: pa.Array, span: pa.Array, scale: pa.Array) -> pa.Array:
-        return solve_trends(sums, span, scale, prior_scale, MAX_CHANGEPOINTS + 1)
-
-    span = hours_between(F.col("first_ts"), F.col("last_ts"))
-    solved = summaries.withColumns({"fit": solve("stretches.sums", span, "scale"), "starts": F.col("stretches.start")})
-    return solved.select(*series.keys, "n_readings", "first_ts", "last_ts", "scale", "starts", "fit.*")
+    return summaries.withColumn("span", hours_between(F.col("first_ts"), F.col("last_ts")))
 
 
 def apply_trends(series: Series, trends: DataFrame, column: str) -> Series:
@@ -84,29 +88,35 @@ def apply_trends(series: Series, trends: DataFrame, column: str) -> Series:
         located.with_columns(slope_per_hour=F.get("slopes", stretch))
         .with_columns(predicted=F.get("levels", stretch) + F.col("slope_per_hour") * hours)
         .with_columns(residual=F.col(column) - F.col("predicted"), band_width=Z_95 * F.col("noise_std"))
-        .drop("_stretch", "starts", "levels", "slopes", "evidence", "scale", "noise_std")
+        .drop("_stretch", "starts", "levels", "slopes", "scale", "noise_std")
     )
 
 
-def slope_changes(trends: DataFrame, keys: Sequence[str], min_change: float = MIN_CHANGE) -> DataFrame:
-    """One row per slope change that stands out from the noise and is at least ``min_change`` in relative size."""
-    stretch = F.col("_stretch")
+def slope_changes(series: Series, column: str, min_change: float = MIN_CHANGE) -> DataFrame:
+    """One row per bend of the trend that stands out from the noise and is at least ``min_change`` in relative size.
+
+    The fit spreads a bend over the candidates around it and shrinks it, so those are merged and measured anew.
+    """
+
+    @F.arrow_udf(f"array<struct<{', '.join(f'{name}: double' for name in BEND_FIELDS)}>>")
+    def solve(sums: pa.Array, span: pa.Array, scale: pa.Array) -> pa.Array:
+        return solve_bends(sums, span, scale, PRIOR_SCALE, MAX_CHANGEPOINTS + 1, MIN_EVIDENCE)
+
     change = F.col("slope_after") - F.col("slope_before")
-    relative = F.try_divide(change * hours_between(F.col("first_ts"), F.col("last_ts")), F.col("scale"))
     return (
-        trends.select("*", F.posexplode("starts").alias("_stretch", "ts"))
-        .withColumns({"slope_before": F.get("slopes", stretch - 1), "slope_after": F.get("slopes", stretch)})
+        _summaries(series, column)
+        .select("*", F.inline(solve("stretches.sums", "span", "scale")))
         .select(
-            *keys,
-            "ts",
-            F.get("levels", stretch).alias("trend_value"),
+            *series.keys,
+            add_seconds(F.col("first_ts"), F.round(F.col("hours") * 3600).cast("long")).alias("ts"),
+            "trend_value",
             "slope_before",
             "slope_after",
             change.alias("slope_change"),
-            relative.alias("relative_change"),
-            F.get("evidence", stretch).alias("evidence"),
+            F.try_divide(change * F.col("span"), F.col("scale")).alias("relative_change"),
+            "evidence",
         )
-        .where((F.col("evidence") >= MIN_EVIDENCE) & (F.abs("relative_change") >= min_change))
+        .where(F.abs("relative_change") >= min_change)
     )
 
 

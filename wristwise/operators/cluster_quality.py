@@ -5,89 +5,130 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wristwise.functions.numbers import TOLERANCE, or_zero, percent
-from wristwise.functions.vectors import POINT, distance, sum_over
+from wristwise.functions.numbers import TOLERANCE, named, or_zero, percent
+from wristwise.functions.vectors import POINT
 from wristwise.operators.blocks import BLOCK
 from wristwise.operators.dbscan import NOISE
-from wristwise.operators.groups import AnyGroups, Groups
+from wristwise.operators.groups import GROUP_ROWS, AnyGroups, Groups
 from wristwise.operators.kmeans import recentre
-from wristwise.operators.tasks import Arrays, per_group, sample_for_every_block, squared_distances
+from wristwise.operators.tasks import STRIP_CELLS, Arrays, for_every_block, lottery, per_group, squared_distances
+from wristwise.session import Limits, materialize
 
 RARE_SHARE = 0.05
-SILHOUETTE_PROBES = 8_192
+FIRST_PROBES = 2_048
 
+# A silhouette is reported once this many of its standard errors fit within this error.
+STANDARD_ERRORS, SILHOUETTE_ERROR = 3.5, 0.02
 
-def silhouette(clustered: Groups, n_probes: int = SILHOUETTE_PROBES) -> DataFrame:
-    """Each group's mean silhouette; null with a single cluster.
 
-    Small groups average all their points. Large ones average a uniform sample of probes, each measured
-    exactly against every point, which keeps the work linear. The standard error is the spread of the
-    points' silhouettes, rarely above 0.5, divided by the root of ``n_probes``.
-    """
-    keys, row_id = list(clustered.keys), clustered.row_id
-    fields = "probe long, own_id int, cluster_id int, total double, size long"
-
-    def measure(members: Arrays, probes: Arrays) -> Arrays:
-        order = np.argsort(members["cluster_id"], kind="stable")
-        clusters, firsts, sizes = np.unique(members["cluster_id"][order], return_index=True, return_counts=True)
-        strips = squared_distances(probes[POINT], members[POINT][order])
-        totals = [np.add.reduceat(np.sqrt(strip, out=strip), firsts, axis=1) for strip in strips]
-        return {
-            "probe": probes[row_id].repeat(len(clusters)),
-            "own_id": probes["cluster_id"].repeat(len(clusters)),
-            "cluster_id": np.tile(clusters, len(probes[row_id])),
-            "total": np.concatenate(totals).ravel(),
-            "size": np.tile(sizes, len(probes[row_id])),
-        }
+def silhouettes(labelled: Groups, first_probes: int = FIRST_PROBES) -> DataFrame:
+    """The mean silhouette of each group under each ``labelling``, a place in its points' array of ``labels``.
 
-    def whole(small: DataFrame) -> DataFrame:
-        points = small.select(*keys, row_id, "cluster_id", POINT)
-        return per_group([points], keys, lambda rows: measure(rows, rows), fields)
+    Points become probes in the order of a hash of their ids, and each is measured exactly against all points.
+    A group gets about ``first_probes`` of them, then twice as many until the measured error is small enough or
+    none are left. The work is thus linear, and the rule is the same at every size. One cluster alone gives null.
+    """
+    keys, n, total = list(labelled.keys), F.sum("n_probes"), F.sum("total")
+    variance = F.try_divide(F.sum("squares") - total * total / n, n - 1) * (1 / n - 1 / F.max("n_points"))
+    figures = {"silhouette": total / n, "unsure": STANDARD_ERRORS**2 * variance > SILHOUETTE_ERROR**2}
+    sums, covered = materialize(_probe_sums(labelled, 0, first_probes)), first_probes
+    while True:
+        estimates = sums.groupBy(*keys, "labelling").agg(*named(figures))
+        unsure = estimates.where("unsure").select(keys).distinct()
+        if unsure.isEmpty():
+            return estimates.drop("unsure")
+        more = _probe_sums(labelled.with_table(materialize(unsure)), covered, 2 * covered)
+        sums, covered = sums.unionByName(materialize(more)), 2 * covered
+
+
+def _probe_sums(labelled: Groups, first: int, last: int) -> DataFrame:
+    """The count, sum and sum of squares of the silhouettes of the probes expected at places ``first`` to ``last``."""
+    keys = list(labelled.keys)
+    columns = [*keys, "labels", POINT, *named({"probe": F.xxhash64(*labelled.order), "lot": lottery(*labelled.order)})]
+    fields = "labelling int, probe long, is_own boolean, cluster_id int, total double, size long"
+
+    def measure_whole(rows: Arrays) -> Arrays | None:
+        places = rows["lot"] * len(rows["lot"])
+        chosen = (places >= first) & (places < last)
+        return _distance_sums(rows, {name: values[chosen] for name, values in rows.items()}) if chosen.any() else None
 
     def in_blocks(large: DataFrame) -> DataFrame:
-        points = large.select(*keys, BLOCK, "cluster_id", POINT)
-        probes = sample_for_every_block(clustered, n_probes, "cluster_id", POINT)
-        parts = per_group([points, probes], [*keys, BLOCK], measure, fields, clustered.large_tasks)
+        points, place = large.select(*columns, BLOCK, GROUP_ROWS), F.col("lot") * F.col(GROUP_ROWS)
+        probes = for_every_block(labelled, points.where((place >= first) & (place < last)))
+        parts = per_group([points, probes], [*keys, BLOCK], _distance_sums, fields, labelled.large_tasks)
         sums = (F.sum(name).alias(name) for name in ("total", "size"))
-        return parts.groupBy(*keys, "probe", "own_id", "cluster_id").agg(*sums)
+        return parts.groupBy(*keys, "labelling", "probe", "is_own", "cluster_id").agg(*sums)
 
-    is_own = F.col("cluster_id") == F.col("own_id")
-    within = F.max(F.when(is_own, F.try_divide(F.col("total"), F.col("size") - 1)))
-    nearest = F.min(F.when(~is_own, F.col("total") / F.col("size")))
+    within = F.max(F.when(F.col("is_own"), F.try_divide(F.col("total"), F.col("size") - 1)))
+    nearest = F.min(F.when(~F.col("is_own"), F.col("total") / F.col("size")))
     score = F.when(nearest.isNotNull(), or_zero(F.try_divide(nearest - within, F.greatest(nearest, within))))
-    scores = clustered.gather(whole, in_blocks).groupBy(*keys, "probe").agg(score.alias("score"))
-    return scores.groupBy(keys).agg(F.avg("score").alias("silhouette"))
+    sums = {"n_probes": F.count("*"), "total": F.sum("score"), "squares": F.sum(F.col("score") ** 2)}
+    return (
+        labelled.gather(lambda small: per_group([small.select(columns)], keys, measure_whole, fields), in_blocks)
+        .groupBy(*keys, "labelling", "probe")
+        .agg(score.alias("score"), F.sum("size").alias("n_points"))
+        .groupBy(*keys, "labelling", "n_points")
+        .agg(*named(sums))
+    )
+
+
+def _distance_sums(members: Arrays, probes: Arrays) -> Arrays:
+    """Each probe's summed distance to each cluster. A distance is measured once for all labellings."""
+    order = np.lexsort(members["labels"].T)
+    labels = members["labels"][order]
+    firsts = np.flatnonzero(np.append(True, (labels[1:] != labels[:-1]).any(axis=1)))
+    strips = squared_distances(probes[POINT], members[POINT][order])
+    totals = np.concatenate([np.add.reduceat(np.sqrt(strip, out=strip), firsts, axis=1) for strip in strips])
+    found, sizes = [], np.diff(firsts, append=len(labels))
+    for labelling, (own, theirs) in enumerate(zip(probes["labels"].T, labels[firsts].T)):
+        by_cluster = np.argsort(theirs, kind="stable")
+        clusters, cuts = np.unique(theirs[by_cluster], return_index=True)
+        sums = (np.add.reduceat(values[..., by_cluster], cuts, axis=-1) for values in (totals, sizes))
+        is_own = own[:, None] == clusters
+        found.append(np.broadcast_arrays(labelling, probes["probe"][:, None], is_own, clusters, *sums))
+    names = "labelling", "probe", "is_own", "cluster_id", "total", "size"
+    return {name: np.concatenate([part.ravel() for part in parts]) for name, parts in zip(names, zip(*found))}
 
 
 def davies_bouldin(clustered: Groups, dimensions: int) -> DataFrame:
-    """Each group's ``n_points``, ``n_labels`` and exact Davies-Bouldin index."""
-    clusters = recentre(clustered, dimensions).aggregate(
-        "cluster_id", "centre", size=F.count("*"), scatter=F.avg("distance")
-    )
-    every = F.col("clusters")
+    """Each group's ``n_points``, ``n_labels`` and exact Davies-Bouldin index.
+
+    Many clusters are compared block by block, and only each one's worst likeness leaves a task.
+    """
+    keys, fields = list(clustered.keys), "cluster_id int, size long, likeness double"
+    figures = {"size": F.count("*"), "scatter": F.avg("distance")}
+    clusters = materialize(recentre(clustered, dimensions).aggregate("cluster_id", "centre", **figures))
+    clusters = Groups.of(clusters, keys, ["cluster_id"], limit=Limits.of(clusters.sparkSession).model_points)
 
-    def likeness(a: Column, b: Column) -> Column:
-        apart = distance(a["centre"], b["centre"])
-        return F.when(apart >= TOLERANCE, (a["scatter"] + b["scatter"]) / apart).otherwise(0.0)
+    def whole(small: DataFrame) -> DataFrame:
+        return per_group([small], keys, lambda own: _worst_likeness(own, own), fields)
 
-    index = sum_over(every, lambda a: F.array_max(F.transform(every, lambda b: likeness(a, b)))) / F.size(every)
-    return (
-        clusters.groupBy(*clustered.keys)
-        .agg(
-            F.sum("size").alias("n_points"),
-            F.sort_array(F.collect_list(F.struct("cluster_id", "centre", "scatter"))).alias("clusters"),
-        )
-        .select(*clustered.keys, "n_points", F.size(every).alias("n_labels"), index.alias("davies_bouldin"))
-    )
+    def in_blocks(large: DataFrame) -> DataFrame:
+        others = for_every_block(clusters, large.withColumnRenamed(BLOCK, "other"))
+        sides = for_every_block(clusters, large, "other"), others
+        parts = per_group(sides, [*keys, BLOCK, "other"], _worst_likeness, fields, clusters.large_tasks)
+        return parts.groupBy(*keys, "cluster_id", "size").agg(F.max("likeness").alias("likeness"))
 
+    totals = {"n_points": F.sum("size"), "n_labels": F.count("*").cast("int"), "davies_bouldin": F.avg("likeness")}
+    return clusters.gather(whole, in_blocks).groupBy(keys).agg(*named(totals))
 
-def quality_scores(clustered: Groups, dimensions: int, n_probes: int = SILHOUETTE_PROBES) -> DataFrame:
+
+def _worst_likeness(own: Arrays, others: Arrays) -> Arrays:
+    worst, height = [], max(STRIP_CELLS // len(others["centre"]), 1)
+    for top in range(0, len(own["centre"]), height):
+        apart = np.linalg.norm(own["centre"][top : top + height, None] - others["centre"], axis=2)
+        scatter = own["scatter"][top : top + height, None] + others["scatter"]
+        worst.append(np.divide(scatter, apart, out=np.zeros_like(apart), where=apart >= TOLERANCE).max(axis=1))
+    return own | {"likeness": np.concatenate(worst)}
+
+
+def quality_scores(clustered: Groups, dimensions: int, first_probes: int = FIRST_PROBES) -> DataFrame:
     """Both scores for each group with at least two labels."""
-    scores = davies_bouldin(clustered, dimensions).join(silhouette(clustered, n_probes), list(clustered.keys))
-    return scores.where(F.col("n_labels") > 1)
+    means = silhouettes(clustered.with_columns(labels=F.array("cluster_id")), first_probes).drop("labelling")
+    return davies_bouldin(clustered, dimensions).join(means, list(clustered.keys)).where(F.col("n_labels") > 1)
 
 
 def _rarity(rare_share: float) -> dict[str, Column]:
@@ -114,12 +155,13 @@ def flag_rare_clusters(clustered: AnyGroups, rare_share: float = RARE_SHARE) ->
 
 def cluster_shares(labelled: DataFrame, keys: Sequence[str], rare_share: float = RARE_SHARE) -> DataFrame:
     """One row per cluster: ``size``, share, rarity verdict and its group's ``anomaly_pct``."""
-    size, group = F.col("size"), Window.partitionBy(*keys)
-    anomalous = F.sum(F.when(F.col("cluster_anomaly"), size).otherwise(0))
+    size, sizes = F.col("size"), materialize(labelled.groupBy(*keys, "cluster_id").agg(F.count("*").alias("size")))
     return (
-        labelled.groupBy(*keys, "cluster_id")
-        .agg(F.count("*").alias("size"))
-        .withColumn("cluster_share", size / F.sum(size).over(group))
-        .withColumns(_rarity(rare_share))
-        .withColumn("anomaly_pct", percent(anomalous.over(group), F.sum(size).over(group)))
+        Groups.of(sizes, keys, ["cluster_id"])
+        .with_totals(_all=F.sum(size))
+        .with_columns(cluster_share=size / F.col("_all"))
+        .with_columns(**_rarity(rare_share))
+        .with_totals(_anomalous=F.sum(F.when(F.col("cluster_anomaly"), size).otherwise(0)))
+        .with_columns(anomaly_pct=percent(F.col("_anomalous"), F.col("_all")))
+        .rows.drop("_all", "_anomalous")
     )

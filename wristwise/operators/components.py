@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wristwise.operators.joins import joiner, lookup
+from wristwise.operators.joins import count_up_to, joiner, lookup
 from wristwise.operators.tasks import Arrays, per_group
 from wristwise.session import Limits, materialize
 
@@ -33,18 +33,17 @@ def smallest_reachable(edges: DataFrame, keys: Sequence[str], task_edges: int |
     lowest hash (Lacki, Mirrokni and Wlodarczyk, 2018). That takes logarithmically many steps even on a long
     chain. Hubs and giant components are pre-aggregated and looked up, so they never meet in one task.
     """
-    members = materialize(_parts(edges, list(keys), task_edges or Limits.of(edges.sparkSession).series_rows))
-    roots = members.groupBy(*keys, "part").agg(F.min("node").alias("root"))
-    return lookup(members, roots, [*keys, "part"]).select(*keys, "node", "root")
+    keys, task_edges = list(keys), task_edges or Limits.of(edges.sparkSession).series_rows
+    return _roots(edges, keys, task_edges, depth=0)
 
 
-def _parts(edges: DataFrame, keys: list[str], task_edges: int, depth: int = 0) -> DataFrame:
-    """Every ``node`` with a ``part``: some node of its component, the same for all of them."""
+def _roots(edges: DataFrame, keys: list[str], task_edges: int, depth: int) -> DataFrame:
+    """Below the top level, the ``root`` may be any node of the component."""
     ends = [F.col("node"), F.col("other")]
     undirected = edges.select(*keys, F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
     edges = materialize(undirected.where(F.col("node") != F.col("other")).distinct())
-    if edges.count() <= task_edges:
-        return per_group([edges], keys, spanning_stars, "node long, other long").withColumnRenamed("other", "part")
+    if count_up_to(edges, task_edges) <= task_edges:
+        return per_group([edges], keys, spanning_stars, "node long, other long").withColumnRenamed("other", "root")
 
     lowest = F.least(*(F.struct(F.xxhash64(end, F.lit(depth)), end.alias("id")) for end in ends))
     parents = materialize(
@@ -55,6 +54,11 @@ def _parts(edges: DataFrame, keys: list[str], task_edges: int, depth: int = 0) -
     join_parents = joiner(parents, [*keys, "node"])
     for _ in range(2):
         edges = join_parents(edges).selectExpr(*keys, "other AS node", "parent AS other")
-    merged = _parts(edges, keys, task_edges, depth + 1).withColumnRenamed("node", "parent")
-    part = F.coalesce("part", "parent").alias("part")
-    return lookup(parents, merged, [*keys, "parent"], "left").select(*keys, "node", part)
+    merged = _roots(edges, keys, task_edges, depth + 1).withColumnRenamed("node", "parent")
+    root = F.coalesce("root", "parent").alias("root")
+    members = lookup(parents, merged, [*keys, "parent"], "left").select(*keys, "node", root)
+    if depth:
+        return members
+    members = materialize(members.withColumnRenamed("root", "part"))
+    roots = members.groupBy(*keys, "part").agg(F.min("node").alias("root"))
+    return lookup(members, roots, [*keys, "part"]).select(*keys, "node", "root")

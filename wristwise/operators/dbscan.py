@@ -60,7 +60,7 @@ class DBSCAN:
     def space(self) -> Space:
         return Space(self.dimensions, self.tile_axes, self.radius)
 
-    def _solve(self, points: np.ndarray) -> Arrays:
+    def _solve(self, points: np.ndarray, _ids: np.ndarray) -> Arrays:
         near = self.space.near(points, points)
         is_core = near.sum(axis=1) >= self.min_points
         labels, cluster = np.full(len(points), NOISE), 0
@@ -106,7 +106,7 @@ class _GridSearch:
             (F.count("*") >= CROWDED_CELL).alias("crowded"),
             F.min("node").alias("region"),
         )
-        return stage(lookup(points, cells, [*self.keys, "cell"]).drop("cell"))
+        return self.space.shelve(lookup(points, cells, [*self.keys, "cell"]).drop("cell"), self.keys)
 
     def _loners(self, points: DataFrame) -> DataFrame:
         """The points that are not core, each with its few ``neighbours``.

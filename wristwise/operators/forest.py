@@ -1,11 +1,13 @@
 """Isolation forests (Liu, Ting and Zhou, 2008): points that random cuts set apart early are odd.
 
 By definition each tree grows on a small sample, so fitting is cheap and scoring is the distributed part.
+A tree's sample is the rows of the whole group with the lowest draws for that tree, however they are laid out.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,15 +16,15 @@ from pyspark.sql import functions as F
 
 from wristwise.functions.vectors import POINT
 from wristwise.operators.blocks import BLOCK
-from wristwise.operators.groups import Groups
-from wristwise.operators.tasks import SEED, Arrays, label_rows, lottery, per_group, sample_for_every_block, to_numpy
+from wristwise.operators.groups import GROUP_ROWS, Groups
+from wristwise.operators.tasks import SEED, Arrays, draws, for_every_block, label_rows, per_group, to_numpy
 from wristwise.session import stage
 
 N_TREES = 100
 TREE_POINTS = 256
-POOL_POINTS = 8_192
 CONTAMINATION = 0.15
 SCORING_STRIP = 128
+TREE = "tree int, axes array<int>, cuts array<double>, depths array<double>"
 
 
 def average_depth(n_points: np.ndarray | int) -> np.ndarray:
@@ -31,7 +33,7 @@ def average_depth(n_points: np.ndarray | int) -> np.ndarray:
     return np.where(n > 2, 2 * (np.log(n - 1) + np.euler_gamma - (n - 1) / n), n_points == 2)
 
 
-def grow(points: np.ndarray) -> Arrays:
+def grow(points: np.ndarray, ids: np.ndarray) -> Arrays:
     """Grow all trees together, level by level, as complete binary heaps with one row per tree.
 
     A node that cannot be split sends everything left at no cost. ``depths`` holds each leaf's path length,
@@ -39,7 +41,7 @@ def grow(points: np.ndarray) -> Arrays:
     """
     random = np.random.default_rng(SEED)
     size = min(TREE_POINTS, len(points))
-    chosen = random.random((N_TREES, len(points))).argpartition(size - 1, axis=1)[:, :size]
+    chosen = draws(ids, np.arange(N_TREES)).argpartition(size - 1, axis=1)[:, :size]
     sample = points.T.take(chosen.ravel(), axis=1)
     extremes = sample.max(), sample.min()
     nodes = np.arange(N_TREES).repeat(size)
@@ -82,8 +84,22 @@ def score(forest: Arrays, points: np.ndarray) -> np.ndarray:
     return scores.round(12)
 
 
-def _grow_in_id_order(sample: Arrays, row_id: str) -> Arrays:
-    return grow(sample[POINT][np.argsort(sample[row_id])])
+def _grow_spread(points: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """The forests of groups whose rows carry their size, as one row per tree.
+
+    Only rows with a draw among the lowest twice ``TREE_POINTS`` expected ones are gathered. The chance that a
+    tree's sample reaches beyond them is below 1e-35.
+    """
+
+    @F.arrow_udf("double")
+    def lowest_draw(ids: pa.Array) -> pa.Array:
+        return pa.array(draws(to_numpy(ids), np.arange(N_TREES)).min(axis=0))
+
+    def routine(sample: Arrays) -> Arrays:
+        return {"tree": np.arange(N_TREES)} | grow(sample[POINT], sample[row_id])
+
+    drawn = points.where(lowest_draw(row_id) * F.col(GROUP_ROWS) < 2 * TREE_POINTS)
+    return per_group([drawn.select(*keys, GROUP_ROWS, row_id, POINT)], [*keys, GROUP_ROWS], routine, TREE)
 
 
 def check_contamination(contamination: float) -> None:
@@ -96,17 +112,16 @@ def flag_by_own_forest(points: Groups, contamination: float = CONTAMINATION) ->
     check_contamination(contamination)
     keys, row_id, field = list(points.keys), points.row_id, "anomaly_score double"
 
+    def routine(own: np.ndarray, ids: np.ndarray, trees: Arrays | None = None) -> Arrays:
+        forest = grow(own, ids) if trees is None else {name: trees[name][trees["tree"].argsort()] for name in trees}
+        return {"anomaly_score": score(forest, own)}
+
     def whole(small: DataFrame) -> DataFrame:
-        return label_rows([small], keys, row_id, lambda own: {"anomaly_score": score(grow(own), own)}, field)
+        return label_rows([small], keys, row_id, routine, field)
 
     def in_blocks(large: DataFrame) -> DataFrame:
-        """Every block grows the same forest from the same sample, which is smaller to send than the trees."""
-
-        def routine(block: np.ndarray, sample: Arrays) -> Arrays:
-            return {"anomaly_score": score(_grow_in_id_order(sample, row_id), block)}
-
-        sample = sample_for_every_block(points, POOL_POINTS, POINT)
-        return stage(label_rows([large, sample], [*keys, BLOCK], row_id, routine, field, points.large_tasks))
+        trees = for_every_block(points, _grow_spread(large, keys, row_id))
+        return stage(label_rows([large, trees], [*keys, BLOCK], row_id, routine, field, points.large_tasks))
 
     return (
         points.map(whole, in_blocks)
@@ -117,14 +132,8 @@ def flag_by_own_forest(points: Groups, contamination: float = CONTAMINATION) ->
 
 
 def fit_forest(points: DataFrame, row_id: str) -> DataFrame:
-    """One forest for all rows, as one row per tree. The trees draw from one uniform pool of them."""
-
-    def routine(sample: Arrays) -> Arrays:
-        return {"tree": np.arange(N_TREES)} | _grow_in_id_order(sample, row_id)
-
-    sample = points.select(row_id, POINT).where(lottery(row_id) * points.count() < POOL_POINTS)
-    fields = "tree int, axes array<int>, cuts array<double>, depths array<double>"
-    return per_group([sample.withColumn("forest", F.lit(0))], ["forest"], routine, fields).drop("forest")
+    """One forest for all rows, as one row per tree."""
+    return _grow_spread(points.withColumn(GROUP_ROWS, F.lit(points.count())), [], row_id).drop(GROUP_ROWS)
 
 
 def forest_score(trees: DataFrame, point: Column) -> Column:

@@ -25,7 +25,7 @@ def fits_broadcast(stored: DataFrame) -> bool:
     varying = (ArrayType, BinaryType, MapType, StringType, StructType)
     wide = [field.name for field in stored.schema if isinstance(field.dataType, varying)]
     row_bytes = F.lit(FIELD_BYTES * len(stored.columns)) + (F.octet_length(F.to_json(F.struct(*wide))) if wide else 0)
-    sizes = stored.select(row_bytes.alias("bytes"))
+    sizes = stored.coalesce(1).limit(limits.broadcast_rows + 1).select(row_bytes.alias("bytes"))
     n_rows, n_bytes = sizes.agg(F.count("*"), F.sum("bytes")).first()
     return n_rows <= limits.broadcast_rows and (n_bytes or 0) <= limits.broadcast_bytes
 

@@ -1,34 +1,28 @@
 """K-means for every group of points at once, from a handful of points per group to billions.
 
-A small group is solved in one task. A large one takes its starting centres from a sample and is then
-refined on all its points. Each refinement pass adds up, in Spark, the points that are safely inside a
-cluster and keeps apart those near a border. Iterating on that summary does the work of many ordinary
-passes, and the next pass checks the outcome against every point.
+A small group is solved in one task, and a large one in the passes of ``kmeans_passes``. Both draw the same
+starting centres from all points, take the same steps and choose the start with the least inertia.
 """
 
 from __future__ import annotations
 
-import warnings
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wristwise.functions.numbers import exceeds, named
-from wristwise.functions.vectors import POINT, axes, distance, mean_point
-from wristwise.operators.groups import GROUP_ROWS, AnyGroups, Groups, Step
-from wristwise.operators.lloyd import cluster_means, lloyd, spread_out_centres
-from wristwise.operators.tasks import Arrays, per_group, sample_of_large
+from wristwise.functions.numbers import flag
+from wristwise.functions.vectors import POINT, axes, distance
+from wristwise.operators.groups import GROUP_ROWS, AnyGroups, Groups
+from wristwise.operators.kmeans_passes import EQUALLY_GOOD, Passes
+from wristwise.operators.lloyd import add_centres, labels_of, lloyd, squares
+from wristwise.operators.tasks import Arrays, per_group
 from wristwise.session import materialize
 
-SEEDING_POINTS = 4_096
-FALLBACK_SEEDING_POINTS = 256
-BORDER_POINTS = 16_384
-BORDER_SLOTS = 262_144
-MAX_PASSES = 300
-CENTRES = "centres array<array<double>>"
+MODEL = "n_clusters int, centres array<array<double>>"
 
 
 @dataclass(frozen=True)
@@ -36,8 +30,8 @@ class KMeans:
     """How to cluster points of ``dimensions`` coordinates, taking the best of several ``starts``.
 
     Clusters are numbered by their centre's ``rank_axis`` coordinate if one is given, then by their smallest
-    row id. Centres are the means of their members. For a large group, ``tolerance`` lets them miss by that
-    share of the gap between the two closest centres, or of 1 if that is less.
+    row id. Centres are the means of their members; ``tolerance`` lets them miss by that share of the gap between
+    the two closest centres, or of 1 if that is less. A fit that does not get there raises an error.
     """
 
     dimensions: int
@@ -46,107 +40,69 @@ class KMeans:
     rank_axis: int | None = None
     descending: bool = False
 
-    def fit(self, points: Groups, n_clusters: Column | int) -> DataFrame:
+    def fit(self, points: Groups, n_clusters: int) -> DataFrame:
         """One stored row of ``centres`` per group that has at least ``n_clusters`` distinct points."""
-        if isinstance(n_clusters, int) and n_clusters < 2:
+        return self.fit_each(points, [n_clusters]).drop("n_clusters")
+
+    def fit_each(self, points: Groups, counts: Sequence[int]) -> DataFrame:
+        """Like ``fit``, with a row for each of several ``n_clusters``, all fitted in the same passes."""
+        if min(counts) < 2:
             raise ValueError("K-means needs at least two clusters")
-        points = points.with_columns(k=F.lit(n_clusters))
+        passes = Passes(self.dimensions, self.starts, self.tolerance, counts, self._numbered)
         centres = points.gather(
-            lambda small: per_group([_distinct(small, points)], points.keys, self._solve, CENTRES),
-            lambda _: self._refined(points, self._seeds(points)),
+            lambda small: per_group([_distinct(small, points)], points.keys, partial(self._solve, counts), MODEL),
+            lambda large: passes.fit(points, _distinct(large, points, GROUP_ROWS)),
         )
-        return centres if points.small is None else materialize(centres)
+        return materialize(centres)
 
     def assign(self, points: AnyGroups, centres: DataFrame, how: str = "inner") -> AnyGroups:
         """Add the nearest centre's ``cluster_id``, the ``centre`` itself and the ``distance`` to it."""
-        nearest = _nearest()
+        nearest = nearest_centre(F.col("_distances"))
         return (
             points.with_table(centres, how)
-            .with_columns(_distances=self._distances())
+            .with_columns(_distances=self.distances())
             .with_columns(cluster_id=nearest, centre=F.get("centres", nearest), distance=F.array_min("_distances"))
             .drop("_distances", "centres")
         )
 
-    def cluster(self, points: AnyGroups, n_clusters: Column | int) -> AnyGroups:
+    def cluster(self, points: AnyGroups, n_clusters: int) -> AnyGroups:
         """Fit and assign. Groups with too few distinct points are left out."""
         return self.assign(points, self.fit(points, n_clusters))
 
-    def _distances(self) -> Column:
-        """The point's distance to each centre, spelled out by axis because every pass computes it per row."""
-        gaps = [f"({POINT}[{axis}] - centre[{axis}])" for axis in range(self.dimensions)]
-        squares = " + ".join(f"{gap} * {gap}" for gap in gaps)
-        return F.expr(f"transform(centres, centre -> sqrt({squares}))")
-
-    def _seeds(self, points: Groups) -> DataFrame:
-        keys, tasks = list(points.keys), points.large_tasks
-        sample = _distinct(sample_of_large(points, SEEDING_POINTS), points)
-        seeds = materialize(per_group([sample], keys, self._solve, CENTRES, min(tasks, points.n_large)))
-        if seeds.count() == points.n_large:
-            return seeds
-        # A sample of a nearly constant group can miss its few other points, so look at its distinct ones.
-        rank = F.row_number().over(Window.partitionBy(keys).orderBy(F.desc("weight"), "ticket"))
-        unseeded = _distinct(points.lookup(points.large, seeds, "left_anti"), points)
-        common = unseeded.withColumn("_rank", rank).where(F.col("_rank") <= FALLBACK_SEEDING_POINTS)
-        return materialize(seeds.unionByName(per_group([common], keys, self._solve, CENTRES)))
-
-    def _refined(self, points: Groups, seeds: DataFrame) -> DataFrame:
-        state, tasks = seeds.withColumn("done", F.lit(False)), min(points.large_tasks, points.n_large)
-        summarize = self._summarizer(points)
-        for attempt in range(MAX_PASSES):
-            moving = state.where(~F.col("done"))
-            if moving.isEmpty():
-                break
-            summary = summarize(points.lookup(points.large, moving.withColumn("_attempt", F.lit(attempt))))
-            refined = per_group([summary, moving], points.keys, self._refine, f"{CENTRES}, done boolean", tasks)
-            state = materialize(state.where("done").unionByName(refined))
-        else:
-            warnings.warn(f"K-means was still moving after {MAX_PASSES} passes", stacklevel=2)
-        return state.drop("done")
-
-    def _summarizer(self, points: Groups) -> Step:
-        """Reduce each cluster to one row for its interior and about ``BORDER_POINTS`` rows near its borders.
-
-        Border points are hashed into slots, which bounds the summary even if all points are near a border.
-        """
-        distances, best, second = self._distances(), F.col("_ranked")[0], F.col("_ranked")[1]
-        near_border = (second - best) * F.col(GROUP_ROWS) <= (second + best) * BORDER_POINTS
-        slot = F.when(near_border, F.pmod(F.xxhash64(*points.order, "_attempt"), F.lit(BORDER_SLOTS)))
-        by = [*points.keys, _nearest().alias("cluster_id"), slot.alias("_slot")]
-        sums = {POINT: mean_point(self.dimensions), "weight": F.count("*"), "first_id": F.min(points.row_id)}
-        return lambda rows: (
-            rows.withColumn("_distances", distances)
-            .withColumn("_ranked", F.sort_array("_distances"))
-            .groupBy(by)
-            .agg(*named(sums))
-            .drop("_slot")
-        )
+    def distances(self, centres: Column | str = "centres") -> Column:
+        """The point's distance to each of the centres."""
+
+        def apart(centre: Column) -> Column:
+            gaps = [x - centre[axis] for axis, x in enumerate(axes(self.dimensions))]
+            return F.sqrt(sum(gap * gap for gap in gaps))
+
+        return F.transform(centres, apart)
+
+    def _solve(self, counts: Sequence[int], group: Arrays) -> Arrays:
+        order = np.argsort(group["first_id"])
+        points, weights, tickets, ids = (group[name][order] for name in (POINT, "weight", "ticket", "first_id"))
+        unbounded = np.full((max(counts), self.starts), np.inf)
+        seeds = add_centres(points, weights, tickets, np.empty((self.starts, 0, self.dimensions)), unbounded)
+
+        def best_centres(k: int) -> list:
+            centres, _ = lloyd(points, weights, seeds[:, :k], self.tolerance)
+            costs = squares(points, centres)
+            inertias = costs.min(axis=1) @ weights
+            best = np.argmax(inertias <= inertias.min() * (1 + EQUALLY_GOOD))
+            return self._numbered(centres[best], labels_of(costs[best]), ids).tolist()
 
-    def _solve(self, group: Arrays) -> Arrays | None:
-        order = np.argsort(group["ticket"])
-        points, weights, k = group[POINT][order], group["weight"][order].astype(float), int(group["k"][0])
-        if len(points) < k:
-            return None
-        trial = points[: 2 * SEEDING_POINTS], weights[: 2 * SEEDING_POINTS]
-        centres, labels = lloyd(*trial, spread_out_centres(*trial, k, self.starts))
-        if len(labels) < len(points):
-            centres, labels = lloyd(points, weights, centres[None])
-        return {"centres": centres[None, self._numbering(centres, labels, group["first_id"][order])]}
-
-    def _refine(self, summary: Arrays, state: Arrays) -> Arrays:
-        points, weights, labels = summary[POINT], summary["weight"].astype(float), summary["cluster_id"]
-        (centres,) = state["centres"]
-        (means,), masses = cluster_means(points, weights, labels[None], centres[None])
-        gap = min(1.0, *(np.linalg.norm(a - b) for a, b in combinations(centres, 2)))
-        rounding = 1e-12 * max(100.0, np.abs(centres).max())
-        if masses.all() and np.linalg.norm(means - centres, axis=1).max() <= self.tolerance * gap + rounding:
-            return {"centres": centres[None, self._numbering(means, labels, summary["first_id"])], "done": [True]}
-        return {"centres": lloyd(points, weights, centres[None])[0][None], "done": [False]}
-
-    def _numbering(self, centres: np.ndarray, labels: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        possible = [k for k in counts if k <= seeds.shape[1]]
+        return {"n_clusters": possible, "centres": list(map(best_centres, possible))}
+
+    def _numbered(self, centres: np.ndarray, labels: np.ndarray, ids: np.ndarray) -> np.ndarray:
         first_ids = np.full(len(centres), ids.max())
         np.minimum.at(first_ids, labels, ids)
         rank = np.zeros(len(centres)) if self.rank_axis is None else centres[:, self.rank_axis].round(9)
-        return np.lexsort((first_ids, -rank if self.descending else rank))
+        return centres[np.lexsort((first_ids, -rank if self.descending else rank))]
+
+
+def nearest_centre(distances: Column) -> Column:
+    return F.array_position(distances, F.array_min(distances)).cast("int") - 1
 
 
 def recentre(clustered: AnyGroups, dimensions: int) -> AnyGroups:
@@ -157,19 +113,15 @@ def recentre(clustered: AnyGroups, dimensions: int) -> AnyGroups:
 
 
 def flag_distant(clustered: AnyGroups, share: float = 0.95) -> AnyGroups:
-    """Add ``cluster_anomaly``: whether the ``distance`` is above that quantile of the group's distances."""
+    """Add ``cluster_anomaly``: whether the ``distance`` is strictly above that quantile of the group's."""
     measured = clustered.with_quantiles([share], _cut_off="distance")
-    return measured.with_columns(cluster_anomaly=exceeds(F.col("distance"), F.col("_cut_off")[0])).drop("_cut_off")
+    return measured.with_columns(cluster_anomaly=flag(F.col("distance") > F.col("_cut_off")[0])).drop("_cut_off")
 
 
-def _distinct(rows: DataFrame, points: Groups) -> DataFrame:
-    """Each distinct point with its weight, and a ``ticket`` that puts the points in a reproducible order."""
-    return rows.groupBy(*points.keys, "k", POINT).agg(
-        F.count("*").alias("weight"),
+def _distinct(rows: DataFrame, points: Groups, *carried: str) -> DataFrame:
+    """Each distinct point with its weight, and a ``ticket`` from which its random draws are derived."""
+    return rows.groupBy(*points.keys, *carried, POINT).agg(
+        F.count("*").cast("double").alias("weight"),
         F.min(points.row_id).alias("first_id"),
         F.min(F.xxhash64(*points.order)).alias("ticket"),
     )
-
-
-def _nearest() -> Column:
-    return F.array_position("_distances", F.array_min("_distances")).cast("int") - 1

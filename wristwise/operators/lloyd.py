@@ -1,54 +1,94 @@
-"""Weighted k-means on the bounded set of points that one task holds, with all starts advancing together."""
+"""The arithmetic of weighted k-means on the bounded set of points that one task holds.
+
+Every step depends only on the points and the current centres. It can therefore also run on a summary of a
+larger set, for as long as a bound that comes with the summary shows that the points left out change nothing.
+"""
 
 from __future__ import annotations
 
 import numpy as np
 
-from wristwise.operators.tasks import SEED
+from wristwise.operators.tasks import draws
+
+MAX_ITERATIONS = 10_000
+TIE_BIAS = 1e-11
+
+# Points closer than this are the same for the choice of starting centres.
+SAME_POINT = 5e-7
 
-MAX_ITERATIONS = 1_000
 
+def waiting_times(weights: np.ndarray, tickets: np.ndarray, nearest: np.ndarray, turn: int) -> np.ndarray:
+    """By start and point, a random time whose minimum falls on a point with the odds of k-means++.
+
+    ``nearest`` holds the squared distances to the centres so far (Arthur and Vassilvitskii, 2007).
+    """
+    odds = weights * nearest * (nearest >= SAME_POINT**2)
+    clocks = -np.log(draws(tickets, turn * len(nearest) + np.arange(len(nearest))))
+    return np.divide(clocks, odds, out=np.full_like(clocks, np.inf), where=odds > 0)
 
-def spread_out_centres(points: np.ndarray, weights: np.ndarray, k: int, starts: int) -> np.ndarray:
-    """K-means++ seeding (Arthur and Vassilvitskii, 2007): far and heavy points are likelier centres."""
-    random = np.random.default_rng(SEED)
-    centres = np.empty((starts, k, points.shape[1]))
-    odds, nearest = np.tile(weights, (starts, 1)), np.inf
-    for cluster in range(k):
-        cumulative = odds.cumsum(axis=1)
-        picks = (cumulative <= random.random((starts, 1)) * cumulative[:, -1:]).sum(axis=1)
-        centres[:, cluster] = points[np.minimum(picks, len(points) - 1)]
-        nearest = np.minimum(nearest, _squares(points, centres[:, cluster, None])[:, 0])
-        odds = nearest * weights
+
+def nearest_squares(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """By start and point, the squared distance to the nearest centre; 1 while there is none."""
+    if not centres.shape[1]:
+        return np.ones((len(centres), len(points)))
+    return np.minimum.reduce([squares(points, centres[:, [i]])[:, 0] for i in range(centres.shape[1])])
+
+
+def add_centres(
+    points: np.ndarray, weights: np.ndarray, tickets: np.ndarray, centres: np.ndarray, bounds: np.ndarray
+) -> np.ndarray:
+    """Give all starts further centres, for as long as the winning times are below ``bounds`` by turn and start."""
+    nearest = nearest_squares(points, centres)
+    for turn in range(centres.shape[1], len(bounds)):
+        times = waiting_times(weights, tickets, nearest, turn)
+        if not (times.min(axis=1) < bounds[turn]).all():
+            break
+        winners = points[times.argmin(axis=1), None]
+        nearest = np.minimum(nearest if turn else np.inf, nearest_squares(points, winners))
+        centres = np.concatenate([centres, winners], axis=1)
     return centres
 
 
-def lloyd(points: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Iterate each start until no point moves; return the centres and labels of the best one.
+def lloyd(
+    points: np.ndarray, weights: np.ndarray, starts: np.ndarray, tolerance: float = 0.0, margin: float = np.inf
+) -> tuple[np.ndarray, np.ndarray]:
+    """Iterate every start; return the centres and which starts have settled.
 
-    A point that is tied between two centres changes sides, which always lowers the error. The result
-    therefore has no ties, and assigning the points again elsewhere gives the same clusters.
+    A start settles when its centres are the means of their points whichever way ties fall, so assigning the
+    points again elsewhere gives the same clusters. ``margin`` is the least by which any point that the summary
+    has merged with others prefers its own centre. A start stops early when that no longer proves anything.
     """
     points, centres = np.asfortranarray(points), starts.copy()
-    clusters = np.arange(centres.shape[1])[:, None]
-    labels = np.full((len(centres), len(points)), -1)
-    errors = np.zeros(len(centres))
-    moving = np.arange(len(centres))
-    for _ in range(MAX_ITERATIONS):
-        current, before = centres[moving], labels[moving]
-        squares = _squares(points, current) * (1 + 1e-11 * (before[:, None] == clusters))
-        assigned, costs = squares.argmin(axis=1), squares.min(axis=1)
-        means, masses = cluster_means(points, weights, assigned, current)
-        changed = (assigned != before).any(axis=1)
+    settled, moving = np.zeros(len(centres), bool), np.arange(len(centres))
+    for iteration in range(MAX_ITERATIONS):
+        current = centres[moving]
+        costs = squares(points, current)
+        means, masses = cluster_means(points, weights, labels_of(costs), current)
+        if (still := _at_rest(current, means, masses, tolerance)).any():
+            means[still], masses[still] = cluster_means(points, weights, labels_of(costs[still], -1), current[still])
+            still = _at_rest(current, means, masses, tolerance)
+        settled[moving] = still
         for start in np.flatnonzero(~masses.all(axis=1)):
-            means[start, masses[start].argmin()] = points[costs[start].argmax()]
-            changed[start] = True
-        centres[moving], labels[moving], errors[moving] = means, assigned, costs @ weights
-        moving = moving[changed]
+            means[start, masses[start].argmin()] = points[farthest(costs[start])]
+            still[start] = iteration > 0 and margin < np.inf
+        moving = moving[~still]
+        centres[moving] = means[~still]
+        if margin < np.inf:
+            moving = moving[2 * np.linalg.norm(centres - starts, axis=2).max(axis=1)[moving] + 1e-9 < margin]
         if not len(moving):
-            break
-    best = np.argmax(errors <= errors.min() * (1 + 1e-9))
-    return centres[best], labels[best]
+            return centres, settled
+    raise RuntimeError(f"K-means was still moving after {MAX_ITERATIONS} iterations")
+
+
+def labels_of(costs: np.ndarray, side: int = 1) -> np.ndarray:
+    """The nearest centres. Ties, also those blurred by rounding, go to the first one, or the last for side -1."""
+    return (costs * (1 + side * TIE_BIAS * np.arange(costs.shape[-2]))[:, None]).argmin(axis=-2)
+
+
+def farthest(costs: np.ndarray) -> int:
+    """The first point that is as far from all centres as any. It revives an empty cluster."""
+    least = costs.min(axis=0)
+    return np.argmax(least >= least.max() * (1 - 1e-9))
 
 
 def cluster_means(
@@ -60,7 +100,15 @@ def cluster_means(
     return np.divide(members @ points, masses, out=centres.copy(), where=masses > 0), masses[:, :, 0]
 
 
-def _squares(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def squares(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Squared distances by start, centre and point."""
     gaps = points.T - centres[:, :, :, None]
     return np.einsum("scap,scap->scp", gaps, gaps)
+
+
+def _at_rest(centres: np.ndarray, means: np.ndarray, masses: np.ndarray, tolerance: float) -> np.ndarray:
+    allowed = 1e-12 * np.maximum(np.abs(centres).max(axis=(1, 2)), 100)
+    if tolerance:
+        first, second = np.triu_indices(centres.shape[1], 1)
+        allowed += tolerance * np.linalg.norm(centres[:, first] - centres[:, second], axis=2).min(axis=1, initial=1)
+    return masses.all(axis=1) & (((means - centres) ** 2).sum(axis=2).max(axis=1) <= allowed**2)

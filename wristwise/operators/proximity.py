@@ -1,7 +1,7 @@
 """Bring nearby points together in bounded chunks, without pairing them up in Spark.
 
-Space is cut into *tiles*. The *hosts* of a tile lie on a *shelf*, which is known by its bounding box and
-split into chunks. A *visitor* is sent only to the shelves whose box is within the radius.
+Space is cut into *tiles*, and a tile's points lie on *shelves* that are known by their bounding boxes. A
+*visitor* is sent only to the shelves whose box of *hosts* is within the radius.
 """
 
 from __future__ import annotations
@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wristwise.functions.numbers import TOLERANCE
-from wristwise.functions.vectors import POINT, axes, distance
-from wristwise.operators.joins import count_up_to, lookup
+from wristwise.functions.vectors import POINT, axes
+from wristwise.operators.joins import joiner, lookup
 from wristwise.operators.tasks import Arrays, per_group, squared_distances
-from wristwise.session import Limits, materialize
+from wristwise.session import Limits, materialize, stage
 
 TILE_RADII = 3
+SLABS_PER_CHUNK = 4
 
 # A glance covers this fraction of a chunk of each shelf.
 GLANCE_SHARE = 1 / 8
@@ -39,6 +40,30 @@ class Space:
         """Which points of ``a`` are near which points of ``b``."""
         return np.concatenate([strip <= self.radius**2 + 1e-12 for strip in squared_distances(a, b)])
 
+    def shelve(self, points: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The points, stored with their ``tile`` and ``shelf``.
+
+        A shelf of more than one chunk is cut along its widest axis, whether or not that is a tile axis, for as
+        long as it is wider than the radius. Its box then rules out visitors in every direction that matters.
+        """
+        chunk, shelf = Limits.of(points.sparkSession).model_points, [*keys, "tile", "shelf"]
+        tile = F.array(*(F.floor(F.col(POINT)[axis] / (TILE_RADII * self.radius)) for axis in self.tile_axes))
+        points = stage(points.withColumns({"tile": tile, "shelf": F.lit(0).cast("long")}))
+        sides = (
+            F.struct((F.max(x) - F.min(x)).alias("width"), F.min(x).alias("low"), F.lit(axis).alias("axis"))
+            for axis, x in enumerate(axes(self.dimensions))
+        )
+        figures = F.array_max(F.array(*sides)).alias("side"), F.ceil(F.count("*") / chunk).alias("chunks")
+        side = F.col("side")
+        slab_width = F.greatest(side["width"] / (SLABS_PER_CHUNK * F.col("chunks")), F.lit(self.radius))
+        slab = F.floor((F.col(POINT)[side["axis"]] - side["low"]) / slab_width)
+        cut = F.when(side.isNull(), F.col("shelf")).otherwise(F.xxhash64("shelf", slab))
+        while True:
+            overfull = points.groupBy(shelf).agg(*figures).where((F.col("chunks") > 1) & (side["width"] > self.radius))
+            if overfull.isEmpty():
+                return points
+            points = stage(lookup(points, overfull, shelf, "left").withColumn("shelf", cut).drop("side", "chunks"))
+
     def meet(
         self,
         visitors: DataFrame,
@@ -55,30 +80,30 @@ class Space:
     ) -> DataFrame:
         """Run ``routine`` on the points and ``columns`` of chunks, so that any near visitor and host meet once.
 
-        With ``glance`` a visitor meets only a bounded part of each shelf, which is for callers that follow
-        up exactly. ``section`` divides a tile's hosts among shelves. With ``rank``, a visitor skips the
-        shelves on which no host has a smaller value in that column.
+        Both are rows of ``shelve``. With ``glance`` a visitor meets only a bounded part of each shelf, which is
+        for callers that follow up exactly. Where ``section`` is not null, it names the host's shelf instead.
+        With ``rank``, a visitor skips the shelves on which no host has a smaller value in that column.
         """
         chunk = Limits.of(hosts.sparkSession).model_points
-        tile = F.array(*(F.floor(F.col(POINT)[axis] / (TILE_RADII * self.radius)) for axis in self.tile_axes))
-        shelf = [*keys, "tile", "section"]
-        hosts = hosts.withColumns({"tile": tile, "section": F.xxhash64(F.lit(section).cast("long"))})
+        shelf = [*keys, "tile", "shelf"]
+        if section is not None:
+            hosts = hosts.withColumn("shelf", F.when(section.isNull(), F.col("shelf")).otherwise(F.xxhash64(section)))
         shelves = hosts.groupBy(shelf).agg(
             F.ceil(F.count("*") / (chunk * GLANCE_SHARE if glance else chunk)).alias("host_chunks"),
             F.min(rank or F.lit(0)).alias("first_rank"),
             F.array(*map(F.min, axes(self.dimensions))).alias("low"),
             F.array(*map(F.max, axes(self.dimensions))).alias("high"),
         )
-        calls = lookup(visitors.withColumn("home", tile), self._seen_from_around(shelves), [*keys, "home"])
+        visitors = visitors.withColumnRenamed("tile", "home").drop("shelf")
+        calls = lookup(visitors, self._seen_from_around(shelves), [*keys, "home"])
         calls = calls.where(F.col(rank) > F.col("first_rank")) if rank else calls
-        calls = calls.where(_distance_to_box() <= self.radius + TOLERANCE)
+        calls = calls.where(self._distance_to_box() <= self.radius + TOLERANCE)
         calls = materialize(calls.select(*shelf, "host_chunks", POINT, *columns))
         demand = F.ceil(F.count("*") / chunk).alias("visitor_chunks")
-        busy = materialize(calls.groupBy(*shelf, "host_chunks").agg(demand))
-        n_busy = count_up_to(busy, Limits.of(hosts.sparkSession).broadcast_rows)
+        join_busy = joiner(materialize(calls.groupBy(*shelf, "host_chunks").agg(demand)), shelf)
 
         def chunked(side: DataFrame, own: str, other: str, n_others: Column) -> DataFrame:
-            return lookup(side.select(*shelf, POINT, *columns), busy, shelf, table_rows=n_busy).select(
+            return join_busy(side.select(*shelf, POINT, *columns)).select(
                 *shelf,
                 POINT,
                 *columns,
@@ -90,7 +115,7 @@ class Space:
         present = chunked(hosts, "host", "visitor", F.col("visitor_chunks"))
         sides = arriving, present.where(F.col("host") == 0) if glance else present
         met = per_group(sides, [*shelf, "visitor", "host"], routine, fields, tasks)
-        return met.drop("tile", "section", "visitor", "host")
+        return met.drop("tile", "shelf", "visitor", "host")
 
     def _seen_from_around(self, shelves: DataFrame) -> DataFrame:
         """Each shelf once for every ``home`` tile that touches its own."""
@@ -98,7 +123,7 @@ class Space:
         repeated = shelves.withColumn("step", F.explode(F.from_json(steps, "array<array<long>>")))
         return repeated.withColumn("home", F.zip_with("tile", "step", lambda tile, step: tile + step)).drop("step")
 
-
-def _distance_to_box() -> Column:
-    raised = F.zip_with(POINT, "low", lambda x, low: F.greatest(x, low))
-    return distance(F.col(POINT), F.zip_with(raised, "high", lambda x, high: F.least(x, high)))
+    def _distance_to_box(self) -> Column:
+        low, high = F.col("low"), F.col("high")
+        gaps = (F.greatest(low[i] - x, x - high[i], F.lit(0.0)) for i, x in enumerate(axes(self.dimensions)))
+        return F.sqrt(sum(gap**2 for gap in gaps))

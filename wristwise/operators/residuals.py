@@ -41,10 +41,11 @@ def flag_by_zscore(fitted: Series, deviations: float = DEVIATIONS) -> Series:
 def flag_outside_band(fitted: Series, deviations: float = DEVIATIONS) -> Series:
     """Flag residuals beyond the ``threshold`` or the trend's band; beyond twice the threshold is High."""
     size, threshold = F.abs("residual"), F.col("threshold")
+    reason = F.when(F.col("residual_anomaly"), "Deviates from predicted trend").otherwise("")
     severity = F.when(~F.col("residual_anomaly"), "Normal").when(size > 2 * threshold, "High").otherwise("Medium")
     return (
         fitted.with_totals(residual_std=F.stddev_samp("residual"))
         .with_columns(threshold=deviations * F.col("residual_std"))
         .with_columns(residual_anomaly=exceeds(size, threshold) | exceeds(size, F.col("band_width")))
-        .with_columns(severity=severity)
+        .with_columns(anomaly_reason=reason, severity=severity)
     )

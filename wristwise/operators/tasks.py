@@ -21,11 +21,13 @@ STRIP_CELLS = 2**16
 Arrays = dict[str, np.ndarray]
 
 
-def to_numpy(column: pa.Array) -> np.ndarray:
-    """An Arrow column as an array; lists of equal length become further axes."""
+def to_numpy(column: pa.Array) -> np.ndarray | list[np.ndarray]:
+    """An Arrow column as an array. Lists of equal length become further axes, and others a list of arrays."""
     if not pa.types.is_list(column.type):
         return column.to_numpy(zero_copy_only=False)
-    inner = to_numpy(column.flatten())
+    inner, lengths = to_numpy(column.flatten()), np.diff(column.offsets.to_numpy())
+    if (lengths != lengths[:1]).any():
+        return np.split(inner, lengths.cumsum()[:-1])
     return inner.reshape(len(column), len(inner) // max(len(column), 1), *inner.shape[1:])
 
 
@@ -79,7 +81,7 @@ def label_rows(
 ) -> DataFrame:
     """Add to the rows of the first side the ``fields`` that ``routine`` returns for each group.
 
-    The routine gets the group's points in id order, and the group's columns from a second side if any.
+    The routine gets the group's points and ids in id order, and the group's columns from a second side if any.
     """
     added = StructType.fromDDL(fields)
     schema = StructType(sides[0].schema.toNullable().fields + added.fields)
@@ -90,7 +92,8 @@ def label_rows(
         if not len(group):
             return arrow_schema.empty_table()
         group = group.sort_by(row_id)
-        result = routine(to_numpy(group[POINT].combine_chunks()), *(_arrays(other, keys) for other in others))
+        own = (to_numpy(group[name].combine_chunks()) for name in (POINT, row_id))
+        result = routine(*own, *(_arrays(other, keys) for other in others))
         columns = [_to_arrow(result[field.name], field.type) for field in results]
         return pa.table(group.select(kept).columns + columns, schema=arrow_schema)
 
@@ -102,16 +105,24 @@ def lottery(*ids: str) -> Column:
     return F.pmod(F.xxhash64(F.lit(SEED), *ids), F.lit(2**52)) / 2**52
 
 
-def sample_of_large(groups: Groups, n_rows: int) -> DataFrame:
-    """A uniform sample of about ``n_rows`` rows of each large group."""
-    return groups.large.where(lottery(*groups.order) * F.col(GROUP_ROWS) < n_rows)
+def draws(ids: np.ndarray, streams: np.ndarray) -> np.ndarray:
+    """By stream and id, a number in (0, 1) that depends on those two alone: the NumPy kin of ``lottery``."""
+    mixed = _split_mix(ids.astype(np.uint64) ^ _split_mix(streams.astype(np.uint64) + (SEED << 32))[:, None])
+    return ((mixed >> 12) + 0.5) / 2**52
 
 
-def sample_for_every_block(groups: Groups, n_rows: int, *columns: str) -> DataFrame:
-    """The ids and ``columns`` of each large group's sample, repeated for every block of the group."""
-    sample = sample_of_large(groups, n_rows)
-    blocks = F.sequence(F.lit(0), block_count(sample.sparkSession, groups.large_rows) - 1)
-    return sample.select(*groups.keys, groups.row_id, *columns, F.explode(blocks).alias(BLOCK))
+def _split_mix(x: np.ndarray) -> np.ndarray:
+    """The output function of the SplitMix64 generator (Steele, Lea and Flood, 2014)."""
+    x = x * 0x9E3779B97F4A7C15
+    x = (x ^ x >> 30) * 0xBF58476D1CE4E5B9
+    x = (x ^ x >> 27) * 0x94D049BB133111EB
+    return x ^ x >> 31
+
+
+def for_every_block(groups: Groups, rows: DataFrame, name: str = BLOCK) -> DataFrame:
+    """Rows that carry the size of their large group, repeated for every block of it."""
+    blocks = F.sequence(F.lit(0), block_count(rows.sparkSession, groups.large_rows) - 1)
+    return rows.withColumn(name, F.explode(blocks))
 
 
 def squared_distances(a: np.ndarray, b: np.ndarray) -> Iterator[np.ndarray]:

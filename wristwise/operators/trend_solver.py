@@ -2,69 +2,130 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
 from wristwise.operators.tasks import Arrays, to_numpy
 
-FIT_TYPE = "struct<levels: array<double>, slopes: array<double>, evidence: array<double>, noise_std: double>"
-MAX_STEPS = 500
+FIT_TYPE = "struct<levels: array<double>, slopes: array<double>, noise_std: double>"
+BEND_FIELDS = ("hours", "trend_value", "slope_before", "slope_after", "evidence")
+MAX_STEPS = 5_000
 SERIES_AT_ONCE = 512
 
+# Changes of one sign at most this many candidates apart are one bend that fell between candidates.
+BEND_WIDTH = 2
 
-def solve_trends(sums: pa.Array, span: pa.Array, scale: pa.Array, prior_scale: float, width: int) -> pa.Array:
-    """One ``FIT_TYPE`` value per series. All are padded to ``width`` stretches, so that none affects another.
-
-    A stretch's sums are its count, start, mean time, mean value, time variance, covariance and value variance.
-    """
-    lengths, stretches = to_numpy(sums.value_lengths()), to_numpy(sums.flatten())
-    used = np.arange(width) < lengths[:, None]
-    padded = np.zeros((*used.shape, stretches.shape[1]))
-    padded[used] = stretches
-    span, scale = to_numpy(span)[:, None], to_numpy(scale)[:, None]
-    parts = (slice(start, start + SERIES_AT_ONCE) for start in range(0, len(padded), SERIES_AT_ONCE))
-    fits = [_solve(padded[part], span[part], scale[part] + (scale[part] == 0), prior_scale) for part in parts]
 
-    offsets = np.concatenate([[0], lengths.cumsum()])
+def solve_trends(sums: pa.Array, span: pa.Array, scale: pa.Array, prior_scale: float, width: int) -> pa.Array:
+    """One ``FIT_TYPE`` value per series."""
+    fits = [batch.trends() for batch in _batches(sums, span, scale, prior_scale, width)]
+    lengths = to_numpy(sums.value_lengths())
+    offsets, used = np.concatenate([[0], lengths.cumsum()]), np.arange(width) < lengths[:, None]
     fields = {name: np.concatenate([fit[name] for fit in fits]) for name in fits[0]}
     arrays = [pa.ListArray.from_arrays(offsets, x[used]) if x.ndim > 1 else x for x in fields.values()]
     return pa.StructArray.from_arrays(arrays, list(fields))
 
 
-def _solve(sums: np.ndarray, span: np.ndarray, scale: np.ndarray, prior_scale: float) -> Arrays:
-    """Fit with time and value scaled to 1, the units of the prior, and scale the result back.
+def solve_bends(
+    sums: pa.Array, span: pa.Array, scale: pa.Array, prior_scale: float, width: int, min_evidence: float
+) -> pa.Array:
+    """Per series, a list with the ``BEND_FIELDS`` of each bend that is ``min_evidence`` standard errors large."""
+    batches = _batches(sums, span, scale, prior_scale, width)
+    bends = [batch.bends(series, min_evidence) for batch in batches for series in range(len(batch.changes))]
+    return pa.array(bends, pa.list_(pa.struct(dict.fromkeys(BEND_FIELDS, pa.float64()))))
 
-    Two weighted equations stand for all the readings of a stretch: one for their mean, one for their slope.
+
+def _batches(sums: pa.Array, span: pa.Array, scale: pa.Array, prior_scale: float, width: int) -> Iterator[_Fits]:
+    """All series are padded to ``width`` stretches, so that none affects another."""
+    lengths, stretches = to_numpy(sums.value_lengths()), to_numpy(sums.flatten())
+    padded = np.zeros((len(lengths), width, stretches.shape[1]))
+    padded[np.arange(width) < lengths[:, None]] = stretches
+    span, scale = to_numpy(span)[:, None], to_numpy(scale)[:, None]
+    for start in range(0, len(padded), SERIES_AT_ONCE):
+        part = slice(start, start + SERIES_AT_ONCE)
+        yield _Fits(padded[part], span[part], scale[part] + (scale[part] == 0), prior_scale)
+
+
+class _Fits:
+    """A batch of fits, with time and value scaled to 1, the units of the prior.
+
+    A stretch's sums are its count, start, mean time, mean value, time variance, covariance and value variance.
+    Two weighted equations stand for all its readings: one for their mean, one for their slope.
     """
-    n, start, mean_t, mean_y, var_t, cov, var_y = np.moveaxis(sums, 2, 0)
-    root_n, std_t, n_readings = np.sqrt(n), np.sqrt(var_t), n.sum(axis=1)
-    explained = np.divide(cov, std_t, out=np.zeros_like(cov), where=std_t > 0)
-    scatter = var_y - explained**2
-    # On a perfect line the difference above is rounding noise, which must not pass for scatter.
-    unexplained = (n * scatter * (scatter > 1e-12 * var_y) / scale**2).sum(axis=1)
-
-    begun = np.tri(n.shape[1]) * (n > 0)[:, None, :]
-    at_mean = begun * (mean_t[:, :, None] - start[:, None, :]) * (root_n / span)[:, :, None]
-    hinges = np.concatenate([at_mean, begun * (root_n * std_t / span)[:, :, None]], axis=1)
-    target = (np.concatenate([root_n * mean_y, root_n * explained], axis=1) / scale)[:, :, None]
-    line = np.stack([np.concatenate([root_n, np.zeros_like(n)], axis=1), hinges[:, :, 0]], axis=2)
-    bends = hinges[:, :, 1:]
-
-    fit_line = np.linalg.pinv(line)
-    design, off_line = (matrix - line @ (fit_line @ matrix) for matrix in (bends, target))
-    changes = _sparse_changes(design, off_line, unexplained, n_readings * prior_scale)
-    base = (fit_line @ (target - bends @ changes[:, :, None]))[:, :, 0]
-    noise = np.sqrt(_squared_error(design, off_line, changes, unexplained) / n_readings)
-
-    slopes = np.concatenate([base[:, 1:], changes], axis=1).cumsum(axis=1) * scale / span
-    rises = slopes[:, :-1] * np.diff(start, axis=1)
-    evidence = np.abs(changes) * np.linalg.norm(design, axis=1) / np.maximum(noise, 1e-12)[:, None]
-    return {
-        "levels": np.concatenate([base[:, :1] * scale, rises], axis=1).cumsum(axis=1),
-        "slopes": slopes,
-        "evidence": np.pad(evidence, ((0, 0), (1, 0))),
-        "noise_std": noise * scale[:, 0],
-    }
+
+    def __init__(self, sums: np.ndarray, span: np.ndarray, scale: np.ndarray, prior_scale: float):
+        n, start, mean_t, mean_y, var_t, cov, var_y = np.moveaxis(sums, 2, 0)
+        root_n, std_t = np.sqrt(n), np.sqrt(var_t)
+        self.start, self.span, self.scale, self.n_readings = start, span, scale, n.sum(axis=1)
+        explained = np.divide(cov, std_t, out=np.zeros_like(cov), where=std_t > 0)
+        scatter = var_y - explained**2
+        # On a perfect line the difference above is rounding noise, which must not pass for scatter.
+        self.unexplained = (n * scatter * (scatter > 1e-12 * var_y) / scale**2).sum(axis=1)
+
+        begun = np.tri(n.shape[1]) * (n > 0)[:, None, :]
+        at_mean = begun * (mean_t[:, :, None] - start[:, None, :]) * (root_n / span)[:, :, None]
+        hinges = np.concatenate([at_mean, begun * (root_n * std_t / span)[:, :, None]], axis=1)
+        target = (np.concatenate([root_n * mean_y, root_n * explained], axis=1) / scale)[:, :, None]
+        line = np.stack([np.concatenate([root_n, np.zeros_like(n)], axis=1), hinges[:, :, 0]], axis=2)
+
+        fit_line = np.linalg.pinv(line)
+        self.line, self.fit_line = line, fit_line
+        self.line_of_target, self.line_of_hinges = fit_line @ target, fit_line @ hinges[:, :, 1:]
+        self.design, self.off_line = hinges[:, :, 1:] - line @ self.line_of_hinges, target - line @ self.line_of_target
+        self.changes = _sparse_changes(self.design, self.off_line, self.unexplained, self.n_readings * prior_scale)
+
+    def trends(self) -> Arrays:
+        base = (self.line_of_target - self.line_of_hinges @ self.changes[:, :, None])[:, :, 0]
+        slopes = np.concatenate([base[:, 1:], self.changes], axis=1).cumsum(axis=1) * self.scale / self.span
+        rises = slopes[:, :-1] * np.diff(self.start, axis=1)
+        error = _squared_error(self.design, self.off_line, self.changes, self.unexplained)
+        return {
+            "levels": np.concatenate([base[:, :1] * self.scale, rises], axis=1).cumsum(axis=1),
+            "slopes": slopes,
+            "noise_std": np.sqrt(error / self.n_readings) * self.scale[:, 0],
+        }
+
+    def bends(self, series: int, min_evidence: float) -> list[tuple]:
+        """Refit the changes in use without the prior, and drop the weakest until every bend stands out.
+
+        Errors come from the inverse Gram matrix, so a change gets no credit for what its neighbours could explain.
+        """
+        kept = np.flatnonzero(self.changes[series])
+        while len(kept):
+            changes, _ = self._refit(series, kept, kept[:0])
+            # Two hinges cut the corner of a bend that lies between them, so that stretch must not count as misfit.
+            changes, covariance = self._refit(series, kept, kept[1:][(np.diff(kept) == 1) & _same_sign(changes)])
+            number = np.append(0, (np.diff(kept) > BEND_WIDTH) | ~_same_sign(changes)).cumsum()
+            members = (number == np.arange(number[-1] + 1)[:, None]).astype(float)
+            evidence = np.abs(members @ changes) / np.sqrt(np.abs(np.diag(members @ covariance @ members.T)))
+            if len(kept) + 2 < self.n_readings[series] and evidence.min() >= min_evidence:
+                return self._described(series, kept, members * changes, evidence)
+            kept = np.delete(kept, np.argmin(changes**2 / np.diag(covariance)))
+        return []
+
+    def _refit(self, series: int, kept: np.ndarray, ignored: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The least-squares changes at the ``kept`` hinges, and their covariance, without the ``ignored`` stretches."""
+        free = np.eye(self.line.shape[1])[:, [*ignored, *(ignored + self.start.shape[1])]]
+        design = np.hstack([self.design[series][:, kept], free - self.line[series] @ (self.fit_line[series] @ free)])
+        inverse = np.linalg.inv(design.T @ design + 1e-13 * np.sum(design**2) * np.eye(design.shape[1]))
+        solution = inverse @ (design.T @ self.off_line[series])
+        error = np.sum((self.off_line[series] - design @ solution) ** 2) + self.unexplained[series]
+        variance = max(error / max(self.n_readings[series] - 2 - design.shape[1], 1), 1e-16)
+        return solution[: len(kept), 0], variance * inverse[: len(kept), : len(kept)]
+
+    def _described(self, series: int, kept: np.ndarray, parts: np.ndarray, evidence: np.ndarray) -> list[tuple]:
+        """A bend lies where the lines before and after it cross: at the mean of its changes' times."""
+        span, scale, sizes = self.span[series, 0], self.scale[series, 0], parts.sum(axis=1)
+        level, slope = self.line_of_target[series, :, 0] - self.line_of_hinges[series][:, kept] @ parts.sum(axis=0)
+        hours, slopes = parts @ self.start[series, 1 + kept] / sizes, np.append(slope, sizes).cumsum() * scale / span
+        values = level * scale + (slopes[:-1] * np.diff(hours, prepend=0)).cumsum()
+        return list(zip(hours, values, slopes[:-1], slopes[1:], evidence))
+
+
+def _same_sign(changes: np.ndarray) -> np.ndarray:
+    return changes[1:] * changes[:-1] > 0
 
 
 def _squared_error(design: np.ndarray, target: np.ndarray, changes: np.ndarray, unexplained: np.ndarray) -> np.ndarray:
@@ -107,5 +168,5 @@ def _sparse_changes(design: np.ndarray, target: np.ndarray, unexplained: np.ndar
         signs[rows] = sign
         rows = rows[blocked | joins | (np.abs(penalty_of(rows) / penalty - 1)[:, 0] > 1e-11)]
         if not len(rows):
-            break
-    return changes
+            return changes
+    raise RuntimeError(f"A trend was still changing after {MAX_STEPS} steps")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wristwise.functions.health import DAILY_METRICS, issue_severity, issue_text, summary_severity
 from wristwise.functions.numbers import flag, named
 from wristwise.functions.vectors import POINT, dot
+from wristwise.operators.blocks import exact_quantiles
 from wristwise.operators.forest import CONTAMINATION, check_contamination, fit_forest, flag_by_own_forest, forest_score
 from wristwise.operators.scaling import Scaler, population_scaling, standardize
 from wristwise.plans.inputs import WEARER, model_groups
@@ -92,7 +93,8 @@ class PopulationForest:
         points = self._with_point(days).select("record_id", "wearer_id", POINT)
         self._out.write("forest", fit_forest(points, "record_id"))
         scored = self._out.write("training_scores", self._with_score(spread(points)))
-        self._out.write("cut_off", scored.agg(F.percentile_approx("anomaly_score", 1 - contamination).alias("cut_off")))
+        quantiles = exact_quantiles(scored, [], {"scores": "anomaly_score"}, [1 - contamination], scored.count())
+        self._out.write("cut_off", quantiles.select(F.col("scores")[0].alias("cut_off")))
         return self._with_flag(scored)
 
     def score(self, days: DataFrame) -> DataFrame:

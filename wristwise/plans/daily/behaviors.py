@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wristwise.functions.health import BEHAVIOR_LABELS, DAILY_METRICS, behavior_label, daily_averages
 from wristwise.functions.numbers import named
-from wristwise.functions.vectors import POINT, coordinates
-from wristwise.operators.cluster_quality import quality_scores
+from wristwise.functions.vectors import POINT, coordinates, distance
+from wristwise.operators.cluster_quality import davies_bouldin, silhouettes
 from wristwise.operators.dbscan import DBSCAN
 from wristwise.operators.groups import Groups
-from wristwise.operators.kmeans import KMeans, flag_distant
+from wristwise.operators.kmeans import KMeans, flag_distant, nearest_centre
 from wristwise.operators.scaling import population_scaling, standardize
 from wristwise.plans.daily.scores import AVERAGES
 from wristwise.plans.inputs import WEARER, model_groups, population_points
 from wristwise.plans.modelling.clusters import cluster_population
-from wristwise.session import stage
+from wristwise.session import side_by_side, stage
 from wristwise.sources.store import Output
 from wristwise.sources.tables import read_table
 
@@ -28,9 +30,7 @@ WARN_SHARE, PRAISE_SHARE = 0.4, 0.5
 
 # Comparing cluster counts needs centres only this close to their means, in standard deviations.
 SWEEP_TOLERANCE = 0.02
-
-# K-means silhouettes spread by about 0.2, so this many probes leave a standard error near 0.004.
-SWEEP_PROBES = 3_000
+MODELS = "array<array<array<double>>>"
 
 
 def _own_behaviors(spark: SparkSession, source: str) -> Groups:
@@ -97,18 +97,25 @@ def population_dbscan_days(spark: SparkSession, source: str) -> DataFrame:
 def cluster_count_sweep(spark: SparkSession, source: str, max_clusters: int = 10) -> DataFrame:
     """Centres, sizes, inertia and quality scores of two to ``max_clusters`` behaviours over all days.
 
-    Each cluster count is a group of its own, so all of them are fitted and scored in the same passes.
+    All counts are fitted and scored in the same passes, with one row per day that holds a label for each.
     """
-    days = read_table(spark, source, "daily_metrics")
-    points = population_points(days, population_scaling(days, DAILY_METRICS), ["record_id"])
-    counts = list(range(2, points.rows.select(POINT).distinct().limit(max_clusters + 1).count()))
-    repeated = points.rows.select("record_id", POINT, F.explode(F.lit(counts).cast("array<int>")).alias("n_clusters"))
-    trials = Groups.all_large(repeated, ["n_clusters"], ["record_id"], len(counts), points.large_rows)
-
+    days = read_table(spark, source, "daily_metrics").select("record_id", *DAILY_METRICS)
+    points = population_points(days, population_scaling(days, DAILY_METRICS), ["record_id"]).drop(*DAILY_METRICS)
+    n_distinct = points.rows.select(POINT).distinct().limit(max_clusters + 1).count()
     kmeans = KMeans(DIMENSIONS, tolerance=SWEEP_TOLERANCE, rank_axis=STEPS_AXIS, descending=True)
-    clustered = kmeans.cluster(trials, F.col("n_clusters")).map(stage)
-    clusters = clustered.aggregate("cluster_id", "centre", n_days=F.count("*"), inertia=F.sum(F.col("distance") ** 2))
-    return clusters.join(quality_scores(clustered, DIMENSIONS, SWEEP_PROBES), "n_clusters").select(
+    models = kmeans.fit_each(points, range(2, max_clusters + 1)).where(F.col("n_clusters") < n_distinct)
+    models = F.from_json(F.lit(json.dumps(sorted((row.centres for row in models.collect()), key=len))), MODELS)
+
+    measured = points.with_columns(distances=F.transform(models, lambda centres: kmeans.distances(centres)))
+    labelled = measured.with_columns(labels=F.transform("distances", nearest_centre)).drop("distances").map(stage)
+    assigned = labelled.rows.select("record_id", POINT, F.posexplode("labels").alias("labelling", "cluster_id"))
+    trials = Groups.all_large(assigned, ["labelling"], ["record_id"], max_clusters - 1, points.large_rows)
+    means, indices = side_by_side(spark, lambda: silhouettes(labelled), lambda: davies_bouldin(trials, DIMENSIONS))
+
+    centre = models[F.col("labelling")][F.col("cluster_id")]
+    clusters = trials.aggregate("cluster_id", n_days=F.count("*"), inertia=F.sum(distance(F.col(POINT), centre) ** 2))
+    clusters = clusters.withColumns({"n_clusters": F.col("labelling") + 2, "centre": centre})
+    return clusters.join(means, "labelling").join(indices, "labelling").select(
         "n_clusters",
         "cluster_id",
         F.col("n_points").alias("total_days"),

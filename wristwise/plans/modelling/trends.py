@@ -42,11 +42,10 @@ def changepoint_trend_forecast(
 def trend_changepoints(spark: SparkSession, source: str, min_change: float = MIN_CHANGE) -> DataFrame:
     """The moments at which each series' fitted trend really changes slope, with slopes per hour.
 
-    ``evidence`` is the change in standard errors and must reach 3. ``relative_change`` is what it would add
+    ``evidence`` is the change in standard errors and must reach 3.5. ``relative_change`` is what it would add
     over the length of the history, as a share of the series' largest value, and must reach ``min_change``.
     """
-    trends = materialize(fit_trends(feed_series(spark, source, values_only=True), "value"))
-    return slope_changes(trends, SERIES, min_change)
+    return slope_changes(feed_series(spark, source, values_only=True), "value", min_change)
 
 
 def forecast_trend_uncertainty(spark: SparkSession, source: str, horizon_minutes: int = HORIZON_MINUTES) -> DataFrame:
