@@ -38,6 +38,8 @@ def test_limits_can_be_overridden_even_without_a_stored_rule(spark, odd_source,
     assert flagged.get_group("Excessive heart_rate").metric_value.tolist() == [250]
     assert flagged.get_group("Excessive step_count").metric_value.tolist() == [2600]
     assert flagged.get_group("Insufficient heart_rate").metric_value.max() < 40
+    written = stored(spark, tmp_path, "anomalies").anomaly_reason.value_counts()
+    assert written.to_dict() == flagged.size().drop("").to_dict()
     report = stored(spark, tmp_path, "report")
     assert report.groupby("data_type").max_threshold.max().to_dict() == {"heart_rate": 200, "sleep": 720, "steps": 2000}
     with pytest.raises(ValueError, match="Cannot override"):
@@ -58,7 +60,7 @@ def test_publishing_again_stores_each_reading_once(spark, odd_source, tmp_path):
     feeds = run_statement("feeds", odd_source)
     assert len(stored(spark, tmp_path, "quarantine")) == feeds["ts"].null_count
     assert len(stored(spark, tmp_path, "readings")) == len(feeds) - feeds["ts"].null_count
-    assert any(tmp_path.glob("readings/*/data_type=sleep/reading_date=2026-03-01"))
+    assert any(tmp_path.glob("readings/data_type=sleep/reading_date=2026-03-01"))
 
 
 def assert_near_quantile(values, estimate, share):

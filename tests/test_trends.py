@@ -85,10 +85,25 @@ def test_forecast_beats_the_line_on_the_sample_tables(spark):
 
 def test_only_the_planted_bend_is_a_changepoint(spark, planted):
     changes = to_pandas(trends.trend_changepoints(spark, planted))
-    largest = changes.loc[changes.slope_change.abs().idxmax()]
-    assert set(changes.wearer_id) == {BENT}
-    assert abs(largest.ts - minute(400)) < pd.Timedelta(minutes=32)
-    assert changes.slope_change.sum() == pytest.approx(-9, abs=0.3)
+    (change,) = changes.itertuples()
+    assert change.wearer_id == BENT
+    assert abs(change.ts - minute(400)) < pd.Timedelta(minutes=5)
+    assert [change.slope_before, change.slope_after, change.trend_value] == pytest.approx([6, -3, 100], abs=0.3)
+
+
+def test_as_many_changepoints_are_found_as_were_planted(spark, tmp_path):
+    random, t = np.random.default_rng(1), np.arange(1000)
+    bends = random.integers(150, 700, 100)
+    lines = [0.1 * t - 0.15 * np.maximum(t - bend, 0) for bend in bends]
+    lines += [0.1 * t - 0.15 * np.maximum(t - 250, 0) + 0.12 * np.maximum(t - 600, 0)] * 30 + [0 * t] * 30
+    series = {wearer: 60 + line + random.normal(0, 0.1 + wearer % 4, 1000) for wearer, line in enumerate(lines)}
+    changes = to_pandas(trends.trend_changepoints(spark, only_heart_rates(tmp_path, series)))
+    counts = np.bincount(changes.wearer_id, minlength=len(series))
+    single = changes[(changes.wearer_id < 100) & (counts[changes.wearer_id] == 1)]
+    miss = (single.ts - minute(0)) / pd.Timedelta(minutes=1) - bends[single.wearer_id]
+    assert ((miss.abs() < 20) & single.slope_change.between(-9.9, -8.1)).sum() >= 90
+    assert (counts[100:130] == 2).sum() >= 27
+    assert not counts[130:].any()
 
 
 def test_the_band_widens_only_after_past_changes(spark, planted, tmp_path):
@@ -136,6 +151,8 @@ def test_residual_detection_grades_by_band_and_threshold(spark, odd_source, tmp_
 
     assert stored(spark, tmp_path, "unfitted", "wearer_id").wearer_id.tolist() == [3, 4, 5, 7]
     assert stored(spark, tmp_path, "report").n_anomalies.sum() == strays.sum()
+    reasons = stored(spark, tmp_path, "anomalies").anomaly_reason
+    assert reasons.tolist() == ["Deviates from predicted trend"] * strays.sum()
     assert stored(spark, tmp_path, "forecast").is_future.sum() == 7 * rows.wearer_id.nunique()
 
 

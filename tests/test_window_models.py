@@ -118,6 +118,14 @@ def test_cluster_detection_flags_the_sprint(spark, source, tmp_path, any_layout)
     assert stored(spark, tmp_path, "report", "wearer_id").n_anomalies.tolist() == [len(flagged), 0]
 
 
+def test_cluster_detection_by_density_flags_noise(spark, source):
+    result = to_pandas(cluster_detection(spark, source, method="dbscan"), *WINDOW)
+    for wearer, windows in windows_of(source, "window_features_shape").fillna(0).groupby("wearer_id"):
+        _, labels = brute_force.dbscan(brute_force.z_scores(windows[list(SHAPE_FEATURES)]))
+        np.testing.assert_array_equal(result[result.wearer_id == wearer].cluster_id, labels)
+    assert result.cluster_anomaly.equals((result.cluster_id == -1) | (result.cluster_share < 0.05))
+
+
 def test_windows_of_odd_size_overlap_by_more_than_half(spark, tmp_path):
     source = only_heart_rates(tmp_path, {1: np.arange(10.0)})
     windows = to_pandas(window_features_basic(spark, source, window_size=5), "window_id")

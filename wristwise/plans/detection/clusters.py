@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wristwise.functions.numbers import percent
 from wristwise.functions.vectors import POINT
 from wristwise.operators.cluster_quality import RARE_SHARE, cluster_shares, flag_rare_clusters
 from wristwise.operators.features import SHAPE_FEATURES, SHAPE_WINDOW, window_features
-from wristwise.plans.inputs import WEARER, wearer_series
+from wristwise.operators.series import Series
+from wristwise.plans.inputs import SERIES, WEARER, feed_series, wearer_series
 from wristwise.plans.modelling.clusters import (
     check_cluster_method,
     cluster_windows,
@@ -19,6 +23,9 @@ from wristwise.session import materialize
 from wristwise.sources.store import Output
 from wristwise.sources.tables import VALUE_COLUMNS
 
+ACTIVITY_TYPES = ("steps", "sleep")
+CLUSTER_COLUMNS = ("cluster_id", "cluster_share", "cluster_anomaly")
+
 
 def cluster_detection(
     spark: SparkSession,
@@ -28,34 +35,68 @@ def cluster_detection(
     n_clusters: int = 3,
     rare_share: float = RARE_SHARE,
     data_type: str = "heart_rate",
+    window_size: int = SHAPE_WINDOW,
 ) -> DataFrame:
     """Group each wearer's windows of one data type by shape, and flag those in clusters below ``rare_share``.
 
-    Writes the ``windows`` with their features, cluster and reason, and a ``report`` per wearer.
+    Writes the ``windows`` with their features, cluster and reason, and as each wearer's report the ``clusters``
+    with their sizes and verdicts and the ``report`` of totals.
     """
     check_cluster_method(method)
     out = Output(spark, output, "cluster_detection")
     series = wearer_series(spark, source, data_type, values_only=True)
-    features = window_features(series, VALUE_COLUMNS[data_type], SHAPE_WINDOW, SHAPE_FEATURES, start_ts=F.min("ts"))
-    points = window_points(materialize(features).fillna(0.0, list(SHAPE_FEATURES)), WEARER, SHAPE_FEATURES)
+    windows = detect_rare_windows(out, series, VALUE_COLUMNS[data_type], window_size, method, n_clusters, rare_share)
+    return windows.select("wearer_id", "window_id", "start_ts", *CLUSTER_COLUMNS, "severity")
+
+
+def step_cluster_detection(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    data_types: Sequence[str] = ACTIVITY_TYPES,
+    window_size: int = SHAPE_WINDOW,
+    method: str = "kmeans",
+    n_clusters: int = 3,
+    rare_share: float = RARE_SHARE,
+) -> DataFrame:
+    """Flag the windows of steps and sleep that fall into rare clusters of their series.
+
+    Writes the same tables as the cluster detection of heart rates, per wearer and data type.
+    """
+    check_cluster_method(method)
+    out = Output(spark, output, "step_cluster_detection")
+    series = feed_series(spark, source, data_types, values_only=True)
+    windows = detect_rare_windows(out, series, "value", window_size, method, n_clusters, rare_share)
+    return windows.select(*SERIES, "window_id", "start_ts", "end_ts", *CLUSTER_COLUMNS, "anomaly_reason", "severity")
+
+
+def detect_rare_windows(
+    out: Output,
+    series: Series,
+    column: str,
+    window_size: int = SHAPE_WINDOW,
+    method: str = "kmeans",
+    n_clusters: int = 3,
+    rare_share: float = RARE_SHARE,
+) -> DataFrame:
+    """Write the tables of a cluster detection and return its ``windows``."""
+    keys = list(series.keys)
+    features = window_features(series, column, window_size, SHAPE_FEATURES, start_ts=F.min("ts"), end_ts=F.max("ts"))
+    points = window_points(materialize(features).fillna(0.0, list(SHAPE_FEATURES)), keys, SHAPE_FEATURES)
     labelled = cluster_windows(points, SHAPE_FEATURES, method, n_clusters).drop(POINT)
     windows = out.write("windows", flag_rare_clusters(labelled, rare_share).rows)
 
     size, rare = F.col("size"), F.col("cluster_anomaly")
-    report = (
-        cluster_shares(windows, WEARER, rare_share)
-        .groupBy("wearer_id")
-        .agg(
-            F.map_from_entries(F.sort_array(F.collect_list(F.struct("cluster_id", size)))).alias("cluster_sizes"),
-            F.sort_array(F.collect_list(F.when(rare, F.col("cluster_id")))).alias("anomalous_clusters"),
-            F.sum(F.when(rare, size).otherwise(0)).alias("n_anomalies"),
-            F.first("anomaly_pct").alias("anomaly_pct"),
-        )
-    )
-    out.write("report", report)
-    return windows.select(
-        "wearer_id", "window_id", "start_ts", "cluster_id", "cluster_share", "cluster_anomaly", "severity"
+    clusters = windows.groupBy(*keys, *CLUSTER_COLUMNS, "anomaly_reason").agg(F.count("*").alias("size"))
+    n_anomalies = F.sum(F.when(rare, size).otherwise(0))
+    report = clusters.groupBy(keys).agg(
+        F.count("*").alias("n_clusters"),
+        F.count_if(rare).alias("n_anomalous_clusters"),
+        n_anomalies.alias("n_anomalies"),
+        percent(n_anomalies, F.sum(size)).alias("anomaly_pct"),
     )
+    out.write_all({"clusters": clusters, "report": report})
+    return windows
 
 
 def cluster_outlier_report(spark: SparkSession, source: str, rare_share: float = RARE_SHARE) -> DataFrame:

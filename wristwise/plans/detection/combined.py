@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 
 from wristwise.functions.numbers import flag, named, percent
 from wristwise.functions.vectors import POINT, sum_over
+from wristwise.operators.changepoints import apply_trends, fit_trends
 from wristwise.operators.cleaning import flag_outliers
 from wristwise.operators.kmeans import KMeans, flag_distant
-from wristwise.operators.residuals import flag_jumps
+from wristwise.operators.residuals import DEVIATIONS, flag_jumps
 from wristwise.operators.series import Series
 from wristwise.operators.thresholds import HEART_RATE_RULE, flag_breaches
+from wristwise.plans.detection.residuals import TREND_COLUMNS, judged_by_trend
+from wristwise.plans.detection.thresholds import Overrides, judged_feeds
 from wristwise.plans.inputs import READING, SERIES, feed_series, heart_rate_series
+from wristwise.session import materialize
 from wristwise.sources.store import Output
+from wristwise.sources.tables import stack
 
 # The usual range of a single reading of each data type.
 USUAL_RANGES = {"heart_rate": (40, 120), "steps": (0, 1000), "sleep": (180, 600)}
@@ -66,6 +71,28 @@ def _with_levels(series: Series) -> Series:
     return flagged.drop(POINT, "centre", "cluster_id", "distance")
 
 
+def anomaly_detail_tables(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    overrides: Overrides | None = None,
+    deviations: float = DEVIATIONS,
+) -> DataFrame:
+    """For review, only the readings of all feeds that the limit or the trend detector flags, with the reason.
+
+    Writes ``threshold_anomalies`` and ``residual_anomalies``. A reading that both flag has a row per ``method``.
+    """
+    out = Output(spark, output, "anomaly_detail_tables")
+    detail = ["data_type", *READING, F.col("value").alias("metric_value"), "anomaly_reason", "severity"]
+    beyond_limits = judged_feeds(spark, source, overrides or {}).rows.where("threshold_anomaly")
+    with feed_series(spark, source, values_only=True).with_position().cached() as series:
+        fitted = apply_trends(series, materialize(fit_trends(series, "value")), "value")
+        strays = judged_by_trend(fitted, "value", deviations).where("residual_anomaly")
+        found = {"threshold": beyond_limits.select(detail), "residual": strays.select(*detail, *TREND_COLUMNS)}
+        stored = out.write_all({f"{method}_anomalies": rows for method, rows in found.items()})
+    return stack(rows.select(F.lit(method).alias("method"), "*") for method, rows in zip(found, stored.values()))
+
+
 def detector_agreement(spark: SparkSession, source: str) -> DataFrame:
     """How often the sustained limit, rolling residual and interquartile detectors flag the same heart rates."""
     series = flag_breaches(heart_rate_series(spark, source), "heart_rate", HEART_RATE_RULE)

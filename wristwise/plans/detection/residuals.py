@@ -1,18 +1,27 @@
-"""Queries that find heart rate readings far from their trend or from the readings just before."""
+"""Queries that find readings far from their trend or from the readings just before."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wristwise.functions.numbers import named, percent
+from wristwise.functions.numbers import flag, named, percent
 from wristwise.operators.changepoints import apply_trends, fit_trends
+from wristwise.operators.features import SHAPE_WINDOW
 from wristwise.operators.residuals import DEVIATIONS, flag_by_zscore, flag_jumps, flag_outside_band
-from wristwise.operators.series import Series
+from wristwise.operators.series import POSITION, Series
 from wristwise.operators.trend import band_around, fit_errors, fit_line, forecast
-from wristwise.plans.inputs import READING, heart_rate_series, wearer_series
+from wristwise.plans.detection.clusters import ACTIVITY_TYPES, detect_rare_windows
+from wristwise.plans.inputs import READING, SERIES, feed_series, heart_rate_series, wearer_series
+from wristwise.session import side_by_side
 from wristwise.sources.store import Output
-from wristwise.sources.tables import FEED_TABLES, VALUE_COLUMNS, read_table
+from wristwise.sources.tables import FEED_TABLES, VALUE_COLUMNS, read_feeds, read_table
+
+DETECTION_HORIZON = 50
+TREND_COLUMNS = ("predicted", "yhat_lower", "yhat_upper", "residual", "threshold")
+VERDICT_COLUMNS = ("residual_anomaly", "anomaly_reason", "severity")
 
 
 def residual_detection(
@@ -20,30 +29,82 @@ def residual_detection(
     source: str,
     output: str | None = None,
     deviations: float = DEVIATIONS,
-    horizon_minutes: int = 50,
+    horizon_minutes: int = DETECTION_HORIZON,
     data_type: str = "heart_rate",
 ) -> DataFrame:
     """Fit each wearer's trend of one data type with changepoints, and flag the readings that stray from it.
 
     A reading strays if it is outside the 95% band or more than ``deviations`` residual deviations off.
-    Writes ``trends``, ``forecast``, all ``readings`` with their flags, a ``report`` per wearer, and the
-    wearers without two usable times as ``unfitted``.
+    Writes ``trends``, ``forecast``, all ``readings`` with their flags, the flagged ones with reason and severity
+    as ``anomalies``, a ``report`` per wearer, and the wearers without two usable times as ``unfitted``.
     """
     out = Output(spark, output, "residual_detection")
     with wearer_series(spark, source, data_type, values_only=True).with_position().cached() as series:
-        column = VALUE_COLUMNS[data_type]
-        trends = out.write("trends", fit_trends(series, column))
-        fitted = apply_trends(series, trends, column)
-        band = band_around(F.col("predicted"), F.col("band_width"), "predicted")
-        judged = flag_outside_band(fitted, deviations).rows
-        wearers = read_table(spark, source, FEED_TABLES[data_type]).select("wearer_id").distinct()
-        tables = {
-            "readings": judged.select(*READING, column, *band, "residual", "threshold", "residual_anomaly", "severity"),
-            "forecast": forecast(fitted, horizon_minutes),
-            "unfitted": wearers.join(trends, "wearer_id", "left_anti"),
-        }
-        readings = out.write_all(tables)["readings"]
+        feed = read_table(spark, source, FEED_TABLES[data_type])
+        readings = _detect_strays(out, feed, series, VALUE_COLUMNS[data_type], deviations, horizon_minutes)
+    return readings.drop("position", "anomaly_reason")
+
+
+def step_residual_detection(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    data_types: Sequence[str] = ACTIVITY_TYPES,
+    deviations: float = DEVIATIONS,
+    horizon_minutes: int = DETECTION_HORIZON,
+) -> DataFrame:
+    """Flag the step and sleep readings that stray from their trend, and mark those in windows of rare clusters.
 
+    Writes the tables of the residual detection per wearer and data type, and below ``cluster_detection`` those
+    of the cluster detection.
+    """
+    out = Output(spark, output, "step_residual_detection")
+    with feed_series(spark, source, data_types, values_only=True).with_position().cached() as series:
+        feeds = read_feeds(spark, source, data_types)
+        readings, windows = side_by_side(
+            spark,
+            lambda: _detect_strays(out, feeds, series, "value", deviations, horizon_minutes),
+            lambda: detect_rare_windows(Output(spark, f"{out.path}/cluster_detection"), series, "value"),
+        )
+    first = F.col("window_id") * (SHAPE_WINDOW // 2)
+    held = F.explode(F.sequence(first, first + SHAPE_WINDOW - 1)).alias("position")
+    in_rare = windows.where("cluster_anomaly").select(*SERIES, held, "cluster_anomaly").distinct()
+    return readings.join(in_rare, [*SERIES, "position"], "left").select(
+        "data_type",
+        *READING,
+        F.col("value").alias("metric_value"),
+        *TREND_COLUMNS,
+        *VERDICT_COLUMNS,
+        flag(F.col("cluster_anomaly")).alias("cluster_anomaly"),
+    )
+
+
+def judged_by_trend(fitted: Series, column: str, deviations: float) -> DataFrame:
+    """The readings of a fitted series with their ``position`` in it, the ``TREND_COLUMNS`` and the verdict."""
+    return flag_outside_band(fitted, deviations).rows.select(
+        *(key for key in fitted.keys if key not in READING),
+        *READING,
+        F.col(POSITION).alias("position"),
+        column,
+        *band_around(F.col("predicted"), F.col("band_width"), "predicted"),
+        "residual",
+        "threshold",
+        *VERDICT_COLUMNS,
+    )
+
+
+def _detect_strays(
+    out: Output, feed: DataFrame, series: Series, column: str, deviations: float, horizon_minutes: int
+) -> DataFrame:
+    """Write the tables of a residual detection and return its ``readings``."""
+    keys, trends = list(series.keys), out.write("trends", fit_trends(series, column))
+    fitted = apply_trends(series, trends, column)
+    tables = {
+        "readings": judged_by_trend(fitted, column, deviations),
+        "forecast": forecast(fitted, horizon_minutes),
+        "unfitted": feed.select(keys).distinct().join(trends, keys, "left_anti"),
+    }
+    readings = out.write_all(tables)["readings"]
     figures = fit_errors() | {
         "n_readings": F.count("*"),
         "n_anomalies": F.count_if("residual_anomaly"),
@@ -52,7 +113,8 @@ def residual_detection(
         "residual_std": F.stddev_samp("residual"),
         "threshold": F.first("threshold"),
     }
-    out.write("report", readings.groupBy("wearer_id").agg(*named(figures)))
+    anomalies = readings.where("residual_anomaly").drop("residual_anomaly")
+    out.write_all({"anomalies": anomalies, "report": readings.groupBy(keys).agg(*named(figures))})
     return readings
 
 

@@ -13,6 +13,7 @@ from wristwise.operators.series import Series
 from wristwise.operators.thresholds import HEART_RATE_RULE, AlertRule, episodes, flag_breaches, sweep_limits
 from wristwise.plans.inputs import SERIES, feed_series, heart_rate_series
 from wristwise.plans.preprocess.alignment import heart_rate_minutes
+from wristwise.plans.preprocess.tracker_files import aligned_series
 from wristwise.sources.store import Output
 from wristwise.sources.tables import VALUE_COLUMNS, read_rules, read_table
 
@@ -33,23 +34,52 @@ def threshold_detection(
     """Flag the readings that break their data type's limits, at once or sustained, with reason and severity.
 
     ``overrides`` changes stored limits for this run, as in ``{"heart_rate": {"max_threshold": 140}}``.
-    Writes all ``readings`` with their flags, and a ``report`` of counts, rates and limits per series.
+    Writes all ``readings`` with their flags, the flagged ones as ``anomalies``, and a ``report`` of counts, rates
+    and limits per series.
     """
     out = Output(spark, output, "threshold_detection")
-    judged = _judged_feeds(spark, source, overrides or {}).rows.withColumnRenamed("value", "metric_value")
+    judged = judged_feeds(spark, source, overrides or {}).rows.withColumnRenamed("value", "metric_value")
     columns = [
         "data_type", "reading_id", "wearer_id", "ts", "metric_value", "threshold_anomaly", "anomaly_reason", "severity"
     ]
     readings = out.write("readings", judged.select(*columns, *RULE_FIELDS))
-    out.write("report", readings.groupBy(*SERIES, *RULE_FIELDS).agg(*named(_anomaly_counts())))
+    anomalies = readings.select(columns).where("threshold_anomaly").drop("threshold_anomaly")
+    report = readings.groupBy(*SERIES, *RULE_FIELDS).agg(*named(_anomaly_counts()))
+    out.write_all({"anomalies": anomalies, "report": report})
     return readings.select(columns)
 
 
+def upload_threshold_alerts(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    overrides: Overrides | None = None,
+    aligned: str | None = None,
+) -> DataFrame:
+    """Preprocess each wearer's latest tracker files, and raise limit alerts on their one-minute grid.
+
+    Writes the ``alerts``, a ``report`` of counts, rates and limits per series, and below ``preprocessing`` the
+    tables of that job. ``aligned`` names a stored aligned table to start from instead. A minute in which no
+    sleep begins does not count as too little sleep.
+    """
+    out = Output(spark, output, "upload_threshold_alerts")
+    minutes = _with_rules(aligned_series(spark, source, out, aligned), read_rules(spark, source), overrides or {})
+    measured = F.when((F.col("data_type") != "sleep") | (F.col("value") != 0), F.col("value"))
+    rule = replace(_stored_rule(), low=F.col("min_threshold") - TOLERANCE, high=F.col("max_threshold") + TOLERANCE)
+    with flag_breaches(minutes.with_columns(measured=measured), "measured", rule).cached() as judged:
+        alerts = judged.rows.where("threshold_anomaly").withColumnsRenamed({"ts": "bin_start", "value": "metric_value"})
+        tables = {
+            "alerts": alerts.select(*SERIES, "bin_start", "metric_value", "is_outlier", "anomaly_reason", "severity"),
+            "report": judged.aggregate(*RULE_FIELDS, **_anomaly_counts()),
+        }
+        return out.write_all(tables)["alerts"]
+
+
 def threshold_detection_report(spark: SparkSession, source: str) -> DataFrame:
     """Each series' count and rate of limit anomalies, and each wearer's rate over all data types."""
     wearer = Window.partitionBy("wearer_id")
     overall = percent(F.sum("anomalies_detected").over(wearer), F.sum("total_records").over(wearer))
-    return _judged_feeds(spark, source, {}).aggregate(**_anomaly_counts()).withColumn("detection_rate_pct", overall)
+    return judged_feeds(spark, source, {}).aggregate(**_anomaly_counts()).withColumn("detection_rate_pct", overall)
 
 
 def personal_threshold_alerts(spark: SparkSession, source: str) -> DataFrame:
@@ -101,7 +131,17 @@ def threshold_sensitivity_sweep(spark: SparkSession, source: str) -> DataFrame:
     return swept.withColumnsRenamed({"limit": "limit_bpm", "n_series": "n_wearers"})
 
 
-def _judged_feeds(spark: SparkSession, source: str, overrides: Overrides) -> Series:
+def judged_feeds(spark: SparkSession, source: str, overrides: Overrides) -> Series:
+    """The readings of all feeds, flagged by the stored rules with the given changes."""
+    series = _with_rules(feed_series(spark, source), read_rules(spark, source), overrides)
+    return flag_breaches(series, "value", _stored_rule())
+
+
+def _stored_rule() -> AlertRule:
+    return AlertRule(*map(F.col, ("metric_name", *RULE_FIELDS)))
+
+
+def _with_rules(series: Series, rules: DataFrame, overrides: Overrides) -> Series:
     fields = {name: F.col(name) for name in ("metric_name", *RULE_FIELDS)}
     for data_type, changes in overrides.items():
         if data_type not in VALUE_COLUMNS or not set(changes) <= set(RULE_FIELDS):
@@ -109,9 +149,7 @@ def _judged_feeds(spark: SparkSession, source: str, overrides: Overrides) -> Ser
         named_rule = {"metric_name": F.coalesce("metric_name", F.lit(VALUE_COLUMNS[data_type])), **changes}
         for name, value in named_rule.items():
             fields[name] = F.when(F.col("data_type") == data_type, value).otherwise(fields[name])
-    rules = read_rules(spark, source)
-    series = feed_series(spark, source).map(lambda part: part.join(rules, "data_type", "left")).with_columns(**fields)
-    return flag_breaches(series, "value", AlertRule(*map(F.col, fields)))
+    return series.map(lambda part: part.join(rules, "data_type", "left")).with_columns(**fields)
 
 
 def _anomaly_counts() -> dict[str, Column]:
