@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
+from typing import AnyStr
 
 import numpy as np
 import pyarrow as pa
@@ -108,6 +110,12 @@ def cut_at(texts: pa.Array, cuts: np.ndarray) -> pa.Array:
     return binary_segments(data, byte_of_character[cuts])
 
 
+def without_ranges(text: AnyStr, ranges: Sequence[Sequence[int]]) -> AnyStr:
+    """What remains outside ranges that are in order and do not overlap."""
+    edges = [0, *chain(*ranges), len(text)]
+    return text[:0].join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
+
+
 def all_characters() -> str:
     return np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
 

@@ -34,49 +34,65 @@ class Question(NamedTuple):
     weights: np.ndarray | int = 1
 
 
-def rank_pairs(rows: DataFrame, n_buckets: int, ask: Callable[[Arrays], Question], fields: str) -> DataFrame:
-    """Each block's finished rows. ``ask`` runs on its rows before and after the sort and must ask the same twice."""
+def rank_pairs(
+    rows: DataFrame, n_buckets: int, ask: Callable[[Arrays], Question], fields: str, tasks: int, numbered: bool = True
+) -> DataFrame:
+    """Each block's finished rows. ``ask`` runs on its rows before and after the sort and must ask the same twice.
+
+    Unless ``numbered``, all pairs that are not unique get rank 0, which is far less to send back.
+    """
 
     def send(block: Arrays) -> Arrays:
-        (buckets, left, right), weights, _ = _distinct_pairs(ask(block), n_buckets)
-        used, offsets = np.unique(buckets, return_index=True)
-        packed = (_lists(values, offsets) for values in (left, right, np.minimum(weights, 2).astype(np.int8)))
-        return dict(zip(("bucket", "left", "right", "weights"), (used, *packed)))
+        pairs = _distinct_pairs_of(ask(block))
+        buckets, offsets = np.unique((pairs.order >> 32) * n_buckets >> 32, return_index=True)
+        packed = (_lists(values, offsets) for values in (pairs.left, pairs.right, pairs.weights))
+        return dict(zip(("bucket", "left", "right", "weights"), (buckets.view(np.int64), *packed)))
 
     def rank(bucket: Arrays) -> Arrays:
-        left, right, weights = (np.concatenate(bucket[name]) for name in ("left", "right", "weights"))
-        _, totals, places = _sorted_distinct(np.stack([left, right]), weights)
-        ranks = np.where(totals[places] > 1, places * n_buckets + bucket["number"][0], UNIQUE)
-        offsets = np.cumsum([0, *map(len, bucket["left"])])[:-1]
-        return {BLOCK: bucket[BLOCK], "ranks": _lists(ranks, offsets)}
+        pairs = _distinct_pairs(*(np.concatenate(bucket[name]) for name in ("left", "right", "weights")))
+        numbers = pairs.places * n_buckets + bucket["number"][0] if numbered else 0
+        ranks = np.where(pairs.weights[pairs.places] > 1, numbers, UNIQUE)
+        return {BLOCK: bucket[BLOCK], "ranks": _lists(ranks, np.cumsum([0, *map(len, bucket["left"])])[:-1])}
 
     def receive(block: Arrays, answers: Arrays) -> Arrays:
         question = ask(block)
         ranks = np.concatenate([answers["ranks"][row] for row in np.argsort(answers["bucket"])])
-        return question.finish(ranks[_distinct_pairs(question, n_buckets)[2][:-1]])
+        return question.finish(ranks[_distinct_pairs_of(question).places[:-1]])
 
-    tasks = max(min(n_buckets, rows.sparkSession.sparkContext.defaultParallelism), n_buckets // 4)
     requests = per_group([rows], [BLOCK], send, REQUEST, tasks)
     requests = requests.withColumn("number", requests["bucket"])
     answers = per_group([requests], ["bucket"], rank, "block long, ranks array<long>", tasks)
     return per_group([rows, answers], [BLOCK], receive, fields, tasks)
 
 
-def _distinct_pairs(question: Question, n_buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ordered by bucket. A weightless last pair makes sure that even a block without pairs gets an answer."""
-    weights = np.broadcast_to(question.weights, question.left.shape)
-    left, right, weights = (np.append(values, 0).astype(np.int64) for values in (*question[:2], weights))
-    mixed = (left.view(np.uint64) * GOLDEN + right.view(np.uint64)) * GOLDEN >> 32
-    return _sorted_distinct(np.stack([mixed.view(np.int64) % n_buckets, left, right]), weights)
+class _Pairs(NamedTuple):
+    """Sorted distinct pairs with their weights up to two, and the place among them of each pair given."""
+
+    order: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    weights: np.ndarray
+    places: np.ndarray
+
+
+def _distinct_pairs_of(question: Question) -> _Pairs:
+    """A weightless last pair makes sure that even a block without pairs gets an answer."""
+    columns = question.left, question.right, np.broadcast_to(question.weights, question.left.shape)
+    return _distinct_pairs(*(np.append(values, 0).astype(np.int64, copy=False) for values in columns))
 
 
-def _sorted_distinct(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct columns of ``keys`` in order, their total weights, and each column's place among them."""
-    order = np.lexsort(keys[::-1])
-    keys, places = keys[:, order], np.empty_like(order)
-    is_new = np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0))
+def _distinct_pairs(left: np.ndarray, right: np.ndarray, weights: np.ndarray) -> _Pairs:
+    """Pairs are sorted by a hash first. Finding repeats needs no particular order, and this one is even."""
+    hashes = (left.view(np.uint64) * GOLDEN + right.view(np.uint64)) * GOLDEN
+    order = np.argsort(hashes)
+    if ((np.diff(hashes[order]) == 0) & (np.diff(left[order]) != 0)).any():
+        order = np.lexsort((left, hashes))
+    is_new = np.append(True, (np.diff(left[order]) | np.diff(right[order])) != 0)
+    firsts = order[is_new]
+    places = np.empty_like(order)
     places[order] = is_new.cumsum() - 1
-    return keys[:, is_new], np.bincount(places, weights), places
+    totals = np.minimum(np.bincount(places, weights), 2).astype(np.int8)
+    return _Pairs(hashes[firsts], left[firsts], right[firsts], totals, places)
 
 
 def _lists(values: np.ndarray, starts: np.ndarray) -> pa.Array:

@@ -12,14 +12,16 @@ result while sorting about 2 / spacing as many pairs. Texts are dealt into block
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wristwise.llm.batches import offsets_of
+from wristwise.llm.batches import offsets_of, without_ranges
 from wristwise.llm.documents import ID, TEXT, distinct_documents, whole_text
 from wristwise.llm.pair_ranking import BLOCK, UNIQUE, Question, rank_pairs
 from wristwise.llm.suffix_sampling import sample_suffixes, stretch_hashes, widest_spacing
@@ -28,12 +30,19 @@ from wristwise.session import partition_count, releasing_shuffles, stage
 from wristwise.sources.tables import stack
 
 BLOCK_BYTES = 2**22
+TEXT_BLOCKS_PER_TASK, SUFFIX_BLOCKS_PER_TASK = 6, 36
 FIRST_REACH = 2
 
-# A sampled suffix: the number of its first phrase in its block, the phrases of its core, the offset and number of
-# the windows that it represents, and its rank. ``variant`` tells apart those whose windows differ beyond the core.
 SUFFIX = np.dtype(
-    [("position", "i4"), ("depth", "i4"), ("first", "i4"), ("n_windows", "i4"), ("rank", "i8"), ("variant", "i8")]
+    [
+        ("position", "i4"),  # The number of its first phrase in its block.
+        ("depth", "i4"),  # How many phrases its core has.
+        ("first", "i4"),  # Where the first of the windows that it represents starts.
+        ("n_windows", "i4"),
+        ("rank", "i8"),
+        ("variant", "i8"),  # Tells apart suffixes of one core whose windows differ.
+        ("sequel", "u1"),  # A short hash of what all its windows have after the core.
+    ]
 )
 SUFFIXES = "finished boolean, suffixes binary"
 RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
@@ -59,18 +68,23 @@ def remove_repeated_substrings(
     n_bytes = texts.agg(F.sum(F.octet_length(TEXT) + SUFFIX.itemsize)).first()[0] or 0
     n_blocks = partition_count(spark, n_bytes, block_bytes)
     texts = texts.withColumn(BLOCK, F.pmod(F.xxhash64(ID), F.lit(n_blocks)))
+    cores = spark.sparkContext.defaultParallelism
+
+    def rerank(rows: DataFrame, ask: Callable[[Arrays], Question], fields: str = SUFFIXES) -> DataFrame:
+        blocks_per_task = TEXT_BLOCKS_PER_TASK if TEXT in rows.columns else SUFFIX_BLOCKS_PER_TASK
+        tasks = max(min(n_blocks, cores), n_blocks // blocks_per_task)
+        return rank_pairs(rows, n_blocks, ask, fields, tasks, numbered=fields == SUFFIXES)
 
     with releasing_shuffles(spark):
-        ranked, reach = stage(rank_pairs(texts, n_blocks, search.by_first_phrases, SUFFIXES)), FIRST_REACH
+        ranked, reach = stage(rerank(texts, search.by_first_phrases)), FIRST_REACH
         finished = [ranked.where("finished")]
         while not (unfinished := ranked.where(~F.col("finished"))).isEmpty():
-            ranked = stage(rank_pairs(unfinished, n_blocks, partial(search.by_doubling, reach), SUFFIXES))
+            ranked = stage(rerank(unfinished, partial(search.by_doubling, reach)))
             finished.append(ranked.where("finished"))
             reach *= 2
-        shared = rank_pairs(stack(finished), n_blocks, search.by_margins, SUFFIXES)
-        shared = stage(rank_pairs(shared, n_blocks, search.by_contested_core, SUFFIXES))
+        shared = stage(rerank(rerank(stack(finished), search.by_margins), search.by_contested_core))
     both = stack([texts, shared.withColumn(ID, F.lit(0))]).drop("finished")
-    return rank_pairs(both, n_blocks, search.by_windows, RESULT).drop(BLOCK)
+    return rerank(both, search.by_windows, RESULT).drop(BLOCK)
 
 
 @dataclass(frozen=True)
@@ -87,9 +101,10 @@ class _Search:
 
         def finish(ranks: np.ndarray) -> Arrays:
             at = np.flatnonzero(ranks != UNIQUE)
-            before = stretch_hashes(data, first[at], starts[at])
-            after = stretch_hashes(data, ends[at + depth[at] - 1], first[at] + n_windows[at] + self.length - 1)
-            columns = at, depth[at], first[at], n_windows[at], ranks[at], 3 * before + after
+            core_ends, last_ends = ends[at + depth[at] - 1], first[at] + n_windows[at] + self.length - 1
+            margins = 3 * stretch_hashes(data, first[at], starts[at]) + stretch_hashes(data, core_ends, last_ends)
+            sequels = stretch_hashes(data, core_ends, starts[at] + self.length - self.spacing + 1) % 256
+            columns = at, depth[at], first[at], n_windows[at], ranks[at], margins, sequels
             return _sorted_out(np.rec.fromarrays(columns, SUFFIX), FIRST_REACH)
 
         return Question(stretch_hashes(data, starts, ends[position + n_phrases - 1]), n_phrases, finish)
@@ -118,19 +133,24 @@ class _Search:
 
         def finish(ranks: np.ndarray) -> Arrays:
             shared["variant"] = ranks
-            return {"finished": [True], "suffixes": [shared.tobytes()]}
+            return _packed(shared)
 
         return Question(shared["rank"], shared["variant"], finish)
 
     def by_contested_core(self, block: Arrays) -> Question:
-        """Single windows must be compared only where some suffix of a core has margins of its own."""
+        """Single windows need comparing only where a suffix with margins of its own shares core and sequel."""
         shared = _suffixes(block)
+        is_doubtful, sequels = shared["variant"] == UNIQUE, shared["sequel"].astype(np.int64)
 
         def finish(ranks: np.ndarray) -> Arrays:
-            shared["variant"][ranks == UNIQUE] = SETTLED
-            return {"finished": [True], "suffixes": [shared.tobytes()]}
+            has_company, is_contested = ranks.reshape(2, len(shared)) != UNIQUE
+            # What is no longer needed is made uniform, so that it takes no room once compressed.
+            shared["position"] = shared["depth"] = shared["sequel"] = 0
+            shared["rank"][~is_contested] = shared["variant"][~is_contested] = SETTLED
+            return _packed(shared[has_company])
 
-        return Question(shared["rank"], shared["depth"], finish, weights=2 * (shared["variant"] == UNIQUE))
+        weights = np.append(np.ones(len(shared)), 2 * is_doubtful)
+        return Question(np.tile(shared["rank"], 2), np.append(sequels, ~sequels), finish, weights)
 
     def by_windows(self, block: Arrays) -> Question:
         """The windows of unique variants are compared with each other and with one suffix of each other variant."""
@@ -141,20 +161,24 @@ class _Search:
         starts, n_doubtful = _window_starts(compared), doubtful["n_windows"].sum()
 
         def finish(ranks: np.ndarray) -> Arrays:
-            repeated = np.append(_window_starts(certain), starts[:n_doubtful][ranks[:n_doubtful] != UNIQUE])
-            return {ID: ids, "n_bytes": np.diff(bounds)} | self._cut(data, bounds, np.sort(repeated))
+            found = starts[:n_doubtful][ranks[:n_doubtful] != UNIQUE]
+            firsts = np.sort(np.append(found, certain["first"]))
+            lasts = np.sort(np.append(found, certain["first"] + certain["n_windows"] - 1))
+            return {ID: ids, "n_bytes": np.diff(bounds)} | _cut(data, bounds, firsts, lasts + self.length)
 
         hashes, weights = stretch_hashes(data, starts, starts + self.length), 1 + (np.arange(len(starts)) >= n_doubtful)
         return Question(hashes, np.repeat(compared["rank"], compared["n_windows"]), finish, weights)
 
-    def _cut(self, data: bytes, bounds: np.ndarray, repeated: np.ndarray) -> Arrays:
-        removed, kept = [], []
-        for begin, end, own in zip(bounds, bounds[1:], np.split(repeated, np.searchsorted(repeated, bounds[1:-1]))):
-            gaps = np.flatnonzero(np.diff(own) > self.length)
-            starts, ends = np.append(own[:1], own[gaps + 1]), np.append(own[gaps], own[-1:]) + self.length
-            removed.append(list(zip(starts - begin, ends - begin)))
-            kept.append(b"".join(data[a:b] for a, b in zip([begin, *ends], [*starts, end])))
-        return {"removed": removed, "kept": kept}
+
+def _cut(data: bytes, bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Arrays:
+    """Join the sorted ranges that touch within a text, and take them out."""
+    owners, apart = np.searchsorted(bounds, starts, "right") - 1, np.ones(len(starts) + 1, bool)
+    apart[1:-1] = (starts[1:] > ends[:-1]) | (owners[1:] != owners[:-1])
+    removed = [[] for _ in bounds[1:]]
+    for owner, start, end in zip(owners[apart[:-1]], starts[apart[:-1]], ends[apart[1:]]):
+        removed[owner].append((start - bounds[owner], end - bounds[owner]))
+    texts = (data[begin:end] for begin, end in zip(bounds, bounds[1:]))
+    return {"removed": removed, "kept": list(map(without_ranges, texts, removed))}
 
 
 def _texts(block: Arrays) -> tuple[list[int], bytes, np.ndarray]:
@@ -163,16 +187,19 @@ def _texts(block: Arrays) -> tuple[list[int], bytes, np.ndarray]:
 
 
 def _suffixes(block: Arrays) -> np.ndarray:
-    suffixes = np.frombuffer(b"".join(filter(None, block["suffixes"])), SUFFIX)
+    suffixes = np.frombuffer(b"".join(map(zstandard.decompress, filter(None, block["suffixes"]))), SUFFIX)
     return suffixes[np.argsort(suffixes["position"], kind="stable")]
 
 
+def _packed(finished: np.ndarray, *unfinished: np.ndarray) -> Arrays:
+    parts = [zstandard.compress(part.tobytes(), 1) for part in (finished, *unfinished)]
+    return {"finished": [True, False][: len(parts)], "suffixes": parts}
+
+
 def _sorted_out(ranked: np.ndarray, reach: int) -> Arrays:
     """A row of the suffixes whose core is covered and, unless that is all, one of those that the next round needs."""
-    parts = {True: ranked[ranked["depth"] <= reach]}
-    if len(parts[True]) < len(ranked):
-        parts[False] = ranked[ranked["depth"] >= reach]
-    return {"finished": list(parts), "suffixes": [part.tobytes() for part in parts.values()]}
+    finished = ranked[ranked["depth"] <= reach]
+    return _packed(finished) if len(finished) == len(ranked) else _packed(finished, ranked[ranked["depth"] >= reach])
 
 
 def _window_starts(suffixes: np.ndarray) -> np.ndarray:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from wristwise.llm.batches import Columns, map_slices
+from wristwise.llm.batches import Columns, map_slices, without_ranges
 from wristwise.llm.documents import ID, TEXT, distinct_documents, whole_text, with_findings
 from wristwise.operators.joins import with_key_figures
 from wristwise.session import releasing_shuffles
@@ -83,15 +83,15 @@ def _units(text: str, patterns: list[re.Pattern], min_bytes: int) -> Iterator[tu
 
 
 def _cut(part: pa.RecordBatch) -> Columns:
-    removed, kept = [], []
-    for text, ranges in zip(part[TEXT].to_pylist(), part["ranges"].to_pylist()):
-        starts, ends = [], []
-        for start, end in ranges or ():
-            if ends and start <= ends[-1]:
-                ends[-1] = max(ends[-1], end)
-            else:
-                starts.append(start)
-                ends.append(end)
-        removed.append(list(zip(starts, ends)))
-        kept.append("".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)])))
-    return {ID: part[ID], "removed": removed, TEXT: kept}
+    removed = [_merged(ranges or ()) for ranges in part["ranges"].to_pylist()]
+    return {ID: part[ID], "removed": removed, TEXT: list(map(without_ranges, part[TEXT].to_pylist(), removed))}
+
+
+def _merged(ranges: Sequence[Sequence[int]]) -> list[tuple[int, int]]:
+    merged = []
+    for start, end in ranges:
+        if merged and start <= merged[-1][1]:
+            merged[-1] = merged[-1][0], max(merged[-1][1], end)
+        else:
+            merged.append((start, end))
+    return merged
