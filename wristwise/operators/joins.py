@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 from wristwise.session import Limits, materialize
 
 SALT = "_salt"
+SALTS_PER_PARTITION = 6
 FIELD_BYTES = 8
 
 
@@ -56,8 +57,8 @@ def joiner(stored: DataFrame, keys: Sequence[str], how: str = "inner") -> Callab
 
 
 def with_salt(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    """Deal the rows into as many parts as a shuffle has, in a way that a retried task repeats."""
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Deal the rows into several parts for each partition of a shuffle, in a way that a retried task repeats."""
+    parts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), F.lit(parts)).cast("int"))
 
 
