@@ -106,7 +106,7 @@ def _links_in_buckets(members: DataFrame, segments: list[int], max_distance: int
 
     def near(differences: np.ndarray, starts: np.ndarray) -> np.ndarray:
         alive = np.arange(len(differences))
-        for length in range(n - 1, 0, -1):
+        for length in range(1, n):
             in_chain = np.bitwise_count(differences[alive] & chains[starts[alive], length - 1])
             alive = alive[in_chain <= length * max_distance // n]
         return alive[np.bitwise_count(differences[alive]) <= max_distance]
