@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from wristwise.functions.vectors import POINT
 from wristwise.operators.blocks import BLOCK
-from wristwise.operators.groups import GROUP_ROWS, Groups, block_count
+from wristwise.operators.groups import Groups, block_count
 
 SEED = 42
 STRIP_CELLS = 2**16
