@@ -10,14 +10,15 @@ from typing import AnyStr
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wristwise.llm.documents import TEXT
 
-SLICE_BYTES = 2**21
+SLICE_BYTES = 2**20
+BATCH_BYTES, BATCH_SETTING = 2**23, "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = dict[str, object]
 
@@ -28,6 +29,7 @@ def slices(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.
     cuts = [*np.flatnonzero(np.diff(before // limit, prepend=-1)), len(batch)]
     for start, end in zip(cuts, cuts[1:]):
         yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()
 
 
 def text_slices(batch: pa.RecordBatch, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -43,6 +45,12 @@ def as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([typed(columns[field.name], field.type) for field in schema], schema=schema)
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Batches of texts are large and exist in several copies outside the heap. A session's own choice stands."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def map_slices(
     rows: DataFrame,
     routine: Callable[[pa.RecordBatch], Columns],
@@ -50,6 +58,7 @@ def map_slices(
     cut: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]] = text_slices,
 ) -> DataFrame:
     """The rows, any number of them, that ``routine`` makes of each slice."""
+    _prefer_small_batches(rows.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(fields))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,6 +71,7 @@ def map_slices(
 
 def per_text(routine: Callable[[pa.RecordBatch], Columns], fields: str, *inputs: Column) -> Column:
     """A struct of the ``fields`` that ``routine`` computes for each row. Other columns never leave the JVM."""
+    _prefer_small_batches(SparkSession.active())
     schema = to_arrow_schema(StructType.fromDDL(fields))
 
     def run(rows):
