@@ -68,11 +68,11 @@ def remove_repeated_substrings(
     n_bytes = texts.agg(F.sum(F.octet_length(TEXT) + SUFFIX.itemsize)).first()[0] or 0
     n_blocks = partition_count(spark, n_bytes, block_bytes)
     texts = texts.withColumn(BLOCK, F.pmod(F.xxhash64(ID), F.lit(n_blocks)))
-    cores = spark.sparkContext.defaultParallelism
+    cores, partitions = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def rerank(rows: DataFrame, ask: Callable[[Arrays], Question], fields: str = SUFFIXES) -> DataFrame:
         blocks_per_task = TEXT_BLOCKS_PER_TASK if TEXT in rows.columns else SUFFIX_BLOCKS_PER_TASK
-        tasks = max(min(n_blocks, cores), n_blocks // blocks_per_task)
+        tasks = max(min(n_blocks, cores), min(n_blocks // blocks_per_task, partitions))
         return rank_pairs(rows, n_blocks, ask, fields, tasks, numbered=fields == SUFFIXES)
 
     with releasing_shuffles(spark):
