@@ -191,7 +191,7 @@ class Groups:
 def block_count(spark: SparkSession, large_rows: int) -> Column:
     """Into how many blocks a row's large group is dealt: several per task, so that hashing spreads them evenly."""
     n_blocks = BLOCKS_PER_TASK * partition_count(spark, large_rows, Limits.of(spark).block_rows)
-    return F.ceil(F.col(GROUP_ROWS) / math.ceil(max(large_rows, 1) / n_blocks))
+    return F.ceil(F.greatest(GROUP_ROWS, F.lit(1)) / math.ceil(max(large_rows, 1) / n_blocks))
 
 
 def _salted(large: DataFrame, order: Sequence[str], large_rows: int) -> DataFrame:
