@@ -33,13 +33,15 @@ BLOCK_BYTES = 2**22
 TEXT_BLOCKS_PER_TASK, SUFFIX_BLOCKS_PER_TASK = 6, 36
 FIRST_REACH = 2
 
+# Only the first four fields change from round to round, so later rounds store zeros in the others.
 SUFFIX = np.dtype(
     [
         ("position", "i4"),  # The number of its first phrase in its block.
         ("depth", "i4"),  # How many phrases its core has.
+        ("reach", "i4"),  # How many phrases its rank covers at most.
+        ("rank", "i8"),
         ("first", "i4"),  # Where the first of the windows that it represents starts.
         ("n_windows", "i4"),
-        ("rank", "i8"),
         ("variant", "i8"),  # Tells apart suffixes of one core whose windows differ.
         ("sequel", "u1"),  # A short hash of what all its windows have after the core.
     ]
@@ -76,13 +78,11 @@ def remove_repeated_substrings(
         return rank_pairs(rows, n_blocks, ask, fields, tasks, numbered=fields == SUFFIXES)
 
     with releasing_shuffles(spark):
-        ranked, reach = stage(rerank(texts, search.by_first_phrases)), FIRST_REACH
-        finished = [ranked.where("finished")]
-        while not (unfinished := ranked.where(~F.col("finished"))).isEmpty():
-            ranked = stage(rerank(unfinished, partial(search.by_doubling, reach)))
-            finished.append(ranked.where("finished"))
+        rounds, reach = [stage(rerank(texts, search.by_first_phrases))], FIRST_REACH
+        while not (unfinished := rounds[-1].where(~F.col("finished"))).isEmpty():
+            rounds.append(stage(rerank(unfinished, partial(search.by_doubling, reach))))
             reach *= 2
-        shared = stage(rerank(rerank(stack(finished), search.by_margins), search.by_contested_core))
+        shared = stage(rerank(rerank(stack(rounds), search.by_margins), search.by_contested_core))
     both = stack([texts, shared.withColumn(ID, F.lit(0))]).drop("finished")
     return rerank(both, search.by_windows, RESULT).drop(BLOCK)
 
@@ -104,8 +104,8 @@ class _Search:
             core_ends, last_ends = ends[at + depth[at] - 1], first[at] + n_windows[at] + self.length - 1
             margins = 3 * stretch_hashes(data, first[at], starts[at]) + stretch_hashes(data, core_ends, last_ends)
             sequels = stretch_hashes(data, core_ends, starts[at] + self.length - self.spacing + 1) % 256
-            columns = at, depth[at], first[at], n_windows[at], ranks[at], margins, sequels
-            return _sorted_out(np.rec.fromarrays(columns, SUFFIX), FIRST_REACH)
+            ranked = at, depth[at], np.full(len(at), FIRST_REACH), ranks[at]
+            return _packed(np.rec.fromarrays([*ranked, first[at], n_windows[at], margins, sequels], SUFFIX))
 
         return Question(stretch_hashes(data, starts, ends[position + n_phrases - 1]), n_phrases, finish)
 
@@ -119,17 +119,20 @@ class _Search:
         asking, ahead, step = asking[both_shared], ahead[both_shared], step[both_shared]
 
         def finish(ranks: np.ndarray) -> Arrays:
-            asking["rank"] = ranks
-            return _sorted_out(asking[ranks != UNIQUE], 2 * reach)
+            asking["rank"], asking["reach"] = ranks, 2 * reach
+            asking["first"] = asking["n_windows"] = asking["variant"] = asking["sequel"] = 0
+            return _packed(asking[ranks != UNIQUE])
 
         return Question(asking["rank"] * self.length + step, ahead["rank"], finish)
 
     def by_margins(self, block: Arrays) -> Question:
         """Suffixes that agree in their core and in the bytes around it repeat all their windows."""
-        shared = _suffixes(block)
-        shared = shared[shared["n_windows"] > 0]
+        ranked = _suffixes(block)
+        sampled, final = ranked[ranked["reach"] == FIRST_REACH], ranked[ranked["reach"] >= ranked["depth"]]
+        shared = sampled[np.searchsorted(sampled["position"], final["position"])]
         # Ranks from different rounds can coincide, but then the depths differ.
-        shared["rank"] = shared["rank"] * self.length + shared["depth"]
+        shared["rank"] = final["rank"] * self.length + final["depth"]
+        shared = shared[shared["n_windows"] > 0]
 
         def finish(ranks: np.ndarray) -> Arrays:
             shared["variant"] = ranks
@@ -191,15 +194,10 @@ def _suffixes(block: Arrays) -> np.ndarray:
     return suffixes[np.argsort(suffixes["position"], kind="stable")]
 
 
-def _packed(finished: np.ndarray, *unfinished: np.ndarray) -> Arrays:
-    parts = [zstandard.compress(part.tobytes(), 1) for part in (finished, *unfinished)]
-    return {"finished": [True, False][: len(parts)], "suffixes": parts}
-
-
-def _sorted_out(ranked: np.ndarray, reach: int) -> Arrays:
-    """A row of the suffixes whose core is covered and, unless that is all, one of those that the next round needs."""
-    finished = ranked[ranked["depth"] <= reach]
-    return _packed(finished) if len(finished) == len(ranked) else _packed(finished, ranked[ranked["depth"] >= reach])
+def _packed(suffixes: np.ndarray) -> Arrays:
+    """A block's row. It is ``finished`` when all its ranks cover their cores."""
+    finished = bool((suffixes["reach"] >= suffixes["depth"]).all())
+    return {"finished": [finished], "suffixes": [zstandard.compress(suffixes.tobytes(), 1)]}
 
 
 def _window_starts(suffixes: np.ndarray) -> np.ndarray:
