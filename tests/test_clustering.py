@@ -118,6 +118,15 @@ def test_dbscan_is_exact(spark, limit):
     assert result.groupby("key").cluster_id.max().tolist()[1:] == [0, 1, 1, -1]
 
 
+def test_an_overfull_tile_is_cut_along_an_axis_that_is_not_tiled(spark):
+    cloud = np.random.default_rng(0).uniform(0, [1, 1, 60], (900, 3))
+    dbscan, points = DBSCAN(3, (0, 1)), groups_of(spark, [cloud], MANY_TASKS)
+    with limits(spark, model_points=20):
+        assert to_pandas(dbscan.space.shelve(points.rows, ["key"])).shelf.value_counts().max() <= 80
+        result = to_pandas(dbscan.cluster(points).rows, "id")
+    np.testing.assert_array_equal(result.cluster_id, brute_force.dbscan(cloud)[1])
+
+
 def test_components_of_long_chains_in_a_graph_too_large_for_one_task(spark):
     edges = frame(spark, [(0, i, i + 2) for i in range(200)] + [(1, 7, 3), (1, 5, 5)], "key int, node long, other long")
     with limits(spark, series_rows=40):

@@ -21,7 +21,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wristwise.functions.numbers import TOLERANCE
+from wristwise.functions.numbers import TOLERANCE, or_zero
 from wristwise.functions.vectors import POINT, axes
 from wristwise.operators.components import smallest_reachable, spanning_stars
 from wristwise.operators.groups import Groups
@@ -128,8 +128,8 @@ class _GridSearch:
             fields = "node long, reach long, neighbours array<long>"
             found = self.meet(doubtful, points, ["node", "weight"], neighbours, fields, glance=glance)
             totals = F.sum("reach").alias("reach"), F.flatten(F.collect_set("neighbours")).alias("neighbours")
-            short = found.groupBy(self.by_node).agg(*totals).where(F.col("reach") < min_points).drop("reach")
-            return materialize(doubtful.drop("neighbours").join(short, self.by_node))
+            counted = doubtful.drop("neighbours").join(found.groupBy(self.by_node).agg(*totals), self.by_node, "left")
+            return materialize(counted.where(or_zero("reach") < min_points).drop("reach"))
 
         doubtful, limit = points.where(~F.col("dense")), Limits.of(points.sparkSession).model_points
         return unproven(unproven(doubtful, True) if count_up_to(doubtful, limit) > limit else doubtful, False)

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import numpy as np
 
-from wristwise.operators.tasks import draws
+from wristwise.operators.tasks import STRIP_CELLS, draws
 
 MAX_ITERATIONS = 10_000
-TIE_BIAS = 1e-11
+TIE_SHARE = 1e-11
 
 # Points closer than this are the same for the choice of starting centres.
 SAME_POINT = 5e-7
@@ -82,7 +82,9 @@ def lloyd(
 
 def labels_of(costs: np.ndarray, side: int = 1) -> np.ndarray:
     """The nearest centres. Ties, also those blurred by rounding, go to the first one, or the last for side -1."""
-    return (costs * (1 + side * TIE_BIAS * np.arange(costs.shape[-2]))[:, None]).argmin(axis=-2)
+    numbers = np.arange(costs.shape[-2], dtype=np.int32)[::-side]
+    is_nearest = costs <= costs.min(axis=-2, keepdims=True) * (1 + TIE_SHARE)
+    return numbers[(is_nearest * numbers[:, None]).max(axis=-2)]
 
 
 def farthest(costs: np.ndarray) -> int:
@@ -101,9 +103,12 @@ def cluster_means(
 
 
 def squares(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Squared distances by start, centre and point."""
-    gaps = points.T - centres[:, :, :, None]
-    return np.einsum("scap,scap->scp", gaps, gaps)
+    """Squared distances by start, centre and point, computed in strips that fit the cache."""
+    found, height = np.empty((*centres.shape[:2], len(points))), max(STRIP_CELLS // centres.size, 256)
+    for top in range(0, len(points), height):
+        gaps = points[top : top + height].T - centres[:, :, :, None]
+        np.einsum("scap,scap->scp", gaps, gaps, out=found[:, :, top : top + height])
+    return found
 
 
 def _at_rest(centres: np.ndarray, means: np.ndarray, masses: np.ndarray, tolerance: float) -> np.ndarray:

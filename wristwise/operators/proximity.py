@@ -22,7 +22,7 @@ from wristwise.operators.tasks import Arrays, per_group, squared_distances
 from wristwise.session import Limits, materialize, stage
 
 TILE_RADII = 3
-SLABS_PER_CHUNK = 4
+SHELF_CHUNKS = 4
 
 # A glance covers this fraction of a chunk of each shelf.
 GLANCE_SHARE = 1 / 8
@@ -43,7 +43,7 @@ class Space:
     def shelve(self, points: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The points, stored with their ``tile`` and ``shelf``.
 
-        A shelf of more than one chunk is cut along its widest axis, whether or not that is a tile axis, for as
+        A shelf of more than a few chunks is cut along its widest axis, whether or not that is a tile axis, for as
         long as it is wider than the radius. Its box then rules out visitors in every direction that matters.
         """
         chunk, shelf = Limits.of(points.sparkSession).model_points, [*keys, "tile", "shelf"]
@@ -55,11 +55,12 @@ class Space:
         )
         figures = F.array_max(F.array(*sides)).alias("side"), F.ceil(F.count("*") / chunk).alias("chunks")
         side = F.col("side")
-        slab_width = F.greatest(side["width"] / (SLABS_PER_CHUNK * F.col("chunks")), F.lit(self.radius))
+        slab_width = F.greatest(side["width"] / F.col("chunks"), F.lit(self.radius))
         slab = F.floor((F.col(POINT)[side["axis"]] - side["low"]) / slab_width)
         cut = F.when(side.isNull(), F.col("shelf")).otherwise(F.xxhash64("shelf", slab))
+        is_overfull = (F.col("chunks") > SHELF_CHUNKS) & (side["width"] > self.radius)
         while True:
-            overfull = points.groupBy(shelf).agg(*figures).where((F.col("chunks") > 1) & (side["width"] > self.radius))
+            overfull = points.groupBy(shelf).agg(*figures).where(is_overfull)
             if overfull.isEmpty():
                 return points
             points = stage(lookup(points, overfull, shelf, "left").withColumn("shelf", cut).drop("side", "chunks"))
