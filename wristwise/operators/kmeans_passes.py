@@ -49,13 +49,15 @@ class Passes:
         quota = F.ceil(SUMMARY_FACTOR * max(Limits.of(spark).model_points, 1) / n_blocks)
         blocks = distinct.withColumns({BLOCK: F.pmod("ticket", n_blocks), "quota": quota})
         blocks = blocks.repartition(tasks, *keys, BLOCK)
+        # Trials with different counts differ much in cost, and smaller tasks even that out.
+        trial_tasks = tasks * min(len(self.counts), 3)
 
         def until_done(state: DataFrame, by: list[str], summarise: tuple, advance: tuple) -> DataFrame:
             for _ in range(MAX_PASSES):
                 moving = state.where(~F.col("done"))
                 summaries = per_group([blocks, for_every_block(groups, moving)], [*keys, BLOCK], *summarise)
-                moved = per_group([summaries, moving], [*keys, *by], *advance, tasks)
-                state = materialize(moved.unionByName(state.where("done"), allowMissingColumns=True).coalesce(tasks))
+                moved = per_group([summaries, moving], [*keys, *by], *advance)
+                state = materialize(moved.unionByName(state.where("done").coalesce(tasks), allowMissingColumns=True))
                 if state.where(~F.col("done")).coalesce(1).isEmpty():
                     return state
             raise RuntimeError(f"K-means was still moving after {MAX_PASSES} passes")
@@ -66,13 +68,13 @@ class Passes:
                 blocks.select(keys).distinct().withColumns(unseeded),
                 [],
                 (self._shortlist, f"{LISTED}, bounds array<double>"),
-                (self._seed, "seeds array<double>, done boolean"),
+                (self._seed, "seeds array<double>, done boolean", min(tasks, groups.n_large)),
             )
             trials = until_done(
                 self._trials(seeds),
                 ["n_clusters", "start"],
                 (self._summarise, f"n_clusters int, start int, {LISTED}, scatter double, margin double"),
-                (self._iterate, "centres array<double>, inertia double, done boolean"),
+                (self._iterate, "centres array<double>, inertia double, done boolean", trial_tasks),
             )
         least = F.min("inertia").over(Window.partitionBy(*groups.keys, "n_clusters"))
         best = trials.withColumn("least", least).where(F.col("inertia") <= F.col("least") * (1 + EQUALLY_GOOD))

@@ -18,7 +18,7 @@ from wristwise.operators.scaling import population_scaling, standardize
 from wristwise.plans.daily.scores import AVERAGES
 from wristwise.plans.inputs import WEARER, model_groups, population_points
 from wristwise.plans.modelling.clusters import cluster_population
-from wristwise.session import side_by_side, stage
+from wristwise.session import materialize, side_by_side
 from wristwise.sources.store import Output
 from wristwise.sources.tables import read_table
 
@@ -30,7 +30,6 @@ WARN_SHARE, PRAISE_SHARE = 0.4, 0.5
 
 # Comparing cluster counts needs centres only this close to their means, in standard deviations.
 SWEEP_TOLERANCE = 0.02
-MODELS = "array<array<array<double>>>"
 
 
 def _own_behaviors(spark: SparkSession, source: str) -> Groups:
@@ -101,13 +100,14 @@ def cluster_count_sweep(spark: SparkSession, source: str, max_clusters: int = 10
     """
     days = read_table(spark, source, "daily_metrics").select("record_id", *DAILY_METRICS)
     points = population_points(days, population_scaling(days, DAILY_METRICS), ["record_id"]).drop(*DAILY_METRICS)
-    n_distinct = points.rows.select(POINT).distinct().limit(max_clusters + 1).count()
     kmeans = KMeans(DIMENSIONS, tolerance=SWEEP_TOLERANCE, rank_axis=STEPS_AXIS, descending=True)
-    models = kmeans.fit_each(points, range(2, max_clusters + 1)).where(F.col("n_clusters") < n_distinct)
-    models = F.from_json(F.lit(json.dumps(sorted((row.centres for row in models.collect()), key=len))), MODELS)
+    count_distinct = points.rows.select(POINT).distinct().limit(max_clusters + 1).count
+    fits, n_distinct = side_by_side(spark, lambda: kmeans.fit_each(points, range(2, max_clusters + 1)), count_distinct)
+    centres = sorted((fit.centres for fit in fits.collect() if fit.n_clusters < n_distinct), key=len)
+    models = F.from_json(F.lit(json.dumps(centres)), "array<array<array<double>>>")
 
-    measured = points.with_columns(distances=F.transform(models, lambda centres: kmeans.distances(centres)))
-    labelled = measured.with_columns(labels=F.transform("distances", nearest_centre)).drop("distances").map(stage)
+    distances = F.transform(models, lambda model: kmeans.distances(model))
+    labelled = points.with_columns(labels=F.transform(distances, nearest_centre)).map(materialize)
     assigned = labelled.rows.select("record_id", POINT, F.posexplode("labels").alias("labelling", "cluster_id"))
     trials = Groups.all_large(assigned, ["labelling"], ["record_id"], max_clusters - 1, points.large_rows)
     means, indices = side_by_side(spark, lambda: silhouettes(labelled), lambda: davies_bouldin(trials, DIMENSIONS))

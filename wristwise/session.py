@@ -117,7 +117,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], DataFrame | None]) -> list:
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps as concurrent Spark jobs, so that a small one does not leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
