@@ -18,6 +18,12 @@ def test_the_earliest_spelling_stays_and_offsets_refer_to_the_original(spark):
     assert [(row["removed"], row["text"]) for row in rows[3:]] == [([], text or "") for text in ODD_TEXTS]
 
 
+def test_a_line_and_the_equal_sentence_within_it_are_one_occurrence(spark):
+    line = f"... {NOTICE} !!!\n"
+    rows = by_id(remove_repeated_units(documents(spark, [line, f"{line}Ok."])))
+    assert [row["text"] for row in rows.values()] == [line, "Ok."]
+
+
 def test_lines_match_a_scan_in_order_with_a_common_line_and_a_long_text(spark):
     texts = [f"{prose(90, seed % 25)}\n{NOTICE}\n{prose(60, 100 + seed)}" for seed in range(60)] + [prose(200_000, 3)]
     rows, seen = by_id(remove_repeated_units(documents(spark, texts).repartition(4), [LINES])), set()

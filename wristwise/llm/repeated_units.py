@@ -74,10 +74,17 @@ def remove_repeated_units(
 
 
 def _units(text: str, patterns: list[re.Pattern], min_bytes: int) -> Iterator[tuple[int, int, bytes]]:
-    bounds = set()
-    for pattern in patterns:
-        bounds.update(pairwise([0, *(ending.end() for ending in pattern.finditer(text)), len(text)]))
-    for start, end in bounds:
+    """Start, end and digest of each unit. Equal units that overlap are one occurrence, not a repeat."""
+    found = {unit for pattern in patterns for unit in _hashed(text, pattern, min_bytes)}
+    last_ends = {}
+    for start, end, digest in sorted(found, key=lambda unit: (unit[0], -unit[1])):
+        if last_ends.get(digest, 0) <= start:
+            last_ends[digest] = end
+            yield start, end, digest
+
+
+def _hashed(text: str, pattern: re.Pattern, min_bytes: int) -> Iterator[tuple[int, int, bytes]]:
+    for start, end in pairwise([0, *(ending.end() for ending in pattern.finditer(text)), len(text)]):
         if len(normalised := normalise(text[start:end])) >= max(min_bytes, 1):
             yield start, end, xxh3_128_digest(normalised)
 
