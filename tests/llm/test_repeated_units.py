@@ -24,6 +24,14 @@ def test_a_line_and_the_equal_sentence_within_it_are_one_occurrence(spark):
     assert [row["text"] for row in rows.values()] == [line, "Ok."]
 
 
+def test_short_units_go_only_as_part_of_a_repeated_passage(spark):
+    menu = "Home\nAbout us\nProducts\nContact\nHelp and support\n"
+    chant = "We came. We saw. We left. It rained all day long. "
+    texts = [menu + chant, f"Start\n{menu}End", f"First. {chant}Last.", "Home\nWe saw. We came.\nContact\nProducts\nHelp"]
+    rows = by_id(remove_repeated_units(documents(spark, [*texts, "Spam. " * 18])))
+    assert [row["text"] for row in rows.values()] == [texts[0], "Start\nEnd", "First. Last.", texts[3], "Spam. " * 9]
+
+
 def test_lines_match_a_scan_in_order_with_a_common_line_and_a_long_text(spark):
     texts = [f"{prose(90, seed % 25)}\n{NOTICE}\n{prose(60, 100 + seed)}" for seed in range(60)] + [prose(200_000, 3)]
     rows, seen = by_id(remove_repeated_units(documents(spark, texts).repartition(4), [LINES])), set()

@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 import string
 import unicodedata
+from collections import deque
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
@@ -43,7 +44,8 @@ def remove_repeated_units(
 
     Each pattern of ``endings`` cuts the text into units. By default those are its lines and the sentences within
     them, so that a passage pasted into the middle of a line is found too. Units of under ``min_bytes`` when
-    normalised repeat by chance and always stay.
+    normalised repeat by chance, so each is hashed together with those that follow it, up to that length. A passage
+    of short lines is thus removed, and a short line on its own stays.
 
     For each distinct document: ``doc_id``, the maximal ``removed`` ranges as code points of the original text
     (end exclusive), and the ``text`` that remains, which is empty for a null one.
@@ -84,9 +86,16 @@ def _units(text: str, patterns: list[re.Pattern], min_bytes: int) -> Iterator[tu
 
 
 def _hashed(text: str, pattern: re.Pattern, min_bytes: int) -> Iterator[tuple[int, int, bytes]]:
+    """Each unit that is not blank, with as many of the following ones as it needs to reach ``min_bytes``."""
+    waiting, joined = deque(), b""
     for start, end in pairwise([0, *(ending.end() for ending in pattern.finditer(text)), len(text)]):
-        if len(normalised := normalise(text[start:end])) >= max(min_bytes, 1):
-            yield start, end, xxh3_128_digest(normalised)
+        if normalised := normalise(text[start:end]):
+            joined = joined + b" " + normalised if joined else normalised
+            waiting.append((start, len(normalised) + 1))
+            while joined and len(joined) >= min_bytes:
+                first, size = waiting.popleft()
+                yield first, end, xxh3_128_digest(joined)
+                joined = joined[size:]
 
 
 def _cut(part: pa.RecordBatch) -> Columns:
