@@ -52,3 +52,34 @@ def davies_bouldin(points, labels):
     scatter = np.array([distances(points[labels == c], mean[None]).mean() for c, mean in zip(np.unique(labels), means)])
     apart = distances(means, means)
     return ((scatter[:, None] + scatter) / np.where(apart < 1e-9, np.inf, apart)).max(axis=1).mean()
+
+
+def first_two_components(points):
+    centred = points - points.mean(axis=0)
+    return centred @ np.linalg.svd(centred, full_matrices=False)[2][:2].T
+
+
+def tsne_similarities(points, perplexity=30):
+    """The joint probabilities of all pairs."""
+    squares = distances(points, points) ** 2 + np.diag(np.full(len(points), np.inf))
+    squares -= squares.min(axis=1, keepdims=True)
+    low, high = 1e-12, 1e18
+    for _ in range(30):
+        precision = np.sqrt(low * high)
+        shares = np.exp(-squares * precision)
+        shares /= shares.sum(axis=1, keepdims=True)
+        is_wide = -(shares * np.log(shares + 1e-300)).sum(axis=1, keepdims=True) > np.log(perplexity)
+        low, high = np.where(is_wide, precision, low), np.where(is_wide, high, precision)
+    return (shares + shares.T) / (2 * len(points))
+
+
+def tsne_cost(similarities, places):
+    kernel, linked = 1 / (1 + distances(places, places) ** 2) - np.eye(len(places)), similarities > 1e-30
+    return (similarities[linked] * np.log(similarities[linked] * kernel.sum() / kernel[linked])).sum()
+
+
+def kept_neighbours(points, places, count=10):
+    """The share of each point's nearest on the map that are also among its nearest points, on average."""
+    apart, on_map = (distances(each, each) + np.diag(np.full(len(each), np.inf)) for each in (points, places))
+    reach = np.sort(apart, axis=1)[:, count - 1 : count]
+    return (np.take_along_axis(apart, np.argsort(on_map, axis=1)[:, :count], axis=1) <= reach).mean()

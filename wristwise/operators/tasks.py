@@ -100,7 +100,7 @@ def label_rows(
     return _apply(sides, keys, run, schema, tasks)
 
 
-def lottery(*ids: str) -> Column:
+def lottery(*ids: str | Column) -> Column:
     """A number in [0, 1) that depends on the ids alone, so that samples survive retries and reordering."""
     return F.pmod(F.xxhash64(F.lit(SEED), *ids), F.lit(2**52)) / 2**52
 
