@@ -22,7 +22,7 @@ from xxhash import xxh3_128_digest
 from wristwise.llm.batches import Columns, map_slices, without_ranges
 from wristwise.llm.documents import ID, TEXT, distinct_documents, whole_text, with_findings
 from wristwise.operators.joins import with_key_figures
-from wristwise.session import releasing_shuffles
+from wristwise.session import releasing_shuffles, stage
 
 # What ends a unit. It is removed together with the unit.
 PARAGRAPHS = r"\n\s*\n"
@@ -65,7 +65,7 @@ def remove_repeated_units(
         return found | dict(zip(owners.column_names, owners.columns))
 
     fields = "doc_id long, start int, end int, high long, low long" + (", rank double" if ranks else "")
-    units = map_slices(docs.select(ID, whole_text(), *ranks), hash_units, fields)
+    units = stage(map_slices(docs.select(ID, whole_text(), *ranks), hash_units, fields))
     figures = [F.min(F.struct(*order)).alias("earliest"), F.count("*").alias("uses")]
     repeated = with_key_figures(units, ["high", "low"], order, figures, lambda digests: digests.where("uses > 1"))
     later = repeated.where(F.struct(*order) != F.col("earliest"))
