@@ -1,7 +1,8 @@
 """Remove lines or paragraphs that the corpus has had before.
 
-Units are normalised and hashed where the texts lie, so only digests and offsets are shuffled. Each digest's
-earliest occurrence is found by pre-aggregation and joined back on salted keys, however common the unit is.
+Units are normalised and hashed where the texts lie, so only digests and offsets are shuffled. Most units are
+unique, and a count of bare digests sets them aside. For the others, each digest's earliest occurrence is found
+by pre-aggregation and joined back on salted keys, however common the unit is.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from wristwise.llm.batches import Columns, map_slices, without_ranges
-from wristwise.llm.documents import ID, TEXT, distinct_documents, whole_text, with_findings
-from wristwise.operators.joins import with_key_figures
+from wristwise.llm.bloom import BlockedBloomFilter
+from wristwise.llm.documents import ID, TEXT, distinct_documents, whole_text
+from wristwise.operators.joins import broadcast_if_small, with_key_figures
 from wristwise.session import releasing_shuffles, stage
 
 # What ends a unit. It is removed together with the unit.
@@ -29,6 +31,9 @@ PARAGRAPHS = r"\n\s*\n"
 LINES = r"\n"
 SENTENCES = r"[.!?] +|\n"
 
+# The Bloom filter of repeated digests is broadcast, and takes 32 MiB at most.
+FILTER_BITS_PER_DIGEST, MAX_FILTER_BLOCKS = 8, 2**19
+
 _PUNCTUATION = string.punctuation.encode()
 
 
@@ -66,15 +71,26 @@ def remove_repeated_units(
 
     fields = "doc_id long, start int, end int, high long, low long" + (", rank double" if ranks else "")
     units = stage(map_slices(docs.select(ID, whole_text(), *ranks), hash_units, fields))
-    figures = [F.min(F.struct(*order)).alias("earliest"), F.count("*").alias("uses")]
-    repeated = with_key_figures(units, ["high", "low"], order, figures, lambda digests: digests.where("uses > 1"))
-    later = repeated.where(F.struct(*order) != F.col("earliest"))
-    ranges = later.groupBy(ID).agg(F.sort_array(F.collect_list(F.array("start", "end"))).alias("ranges"))
     with releasing_shuffles(docs.sparkSession):
-        marked = with_findings(docs.select(ID, whole_text()), ranges)
+        later = _later_occurrences(_possible_repeats(units), order)
+        ranges = later.groupBy(ID).agg(F.sort_array(F.collect_list(F.array("start", "end"))).alias("ranges"))
+        marked = docs.select(ID, whole_text()).join(broadcast_if_small(stage(ranges)), ID, "left")
     return map_slices(marked, _cut, "doc_id long, removed array<struct<start: long, end: long>>, text string")
 
 
+def _possible_repeats(units: DataFrame) -> DataFrame:
+    """Every unit whose digest occurs again, and few others. A filter that is too small only passes more."""
+    repeated = stage(units.groupBy("high").count().where(F.col("count") > 1).select("high"))
+    bloom = BlockedBloomFilter.of(repeated, "high", FILTER_BITS_PER_DIGEST, MAX_FILTER_BLOCKS)
+    return bloom.probe(units, "high", "passed").where("passed").drop("passed")
+
+
+def _later_occurrences(units: DataFrame, order: list[str]) -> DataFrame:
+    figures = [F.min(F.struct(*order)).alias("earliest"), F.count("*").alias("uses")]
+    repeated = with_key_figures(units, ["high", "low"], order, figures, lambda digests: digests.where("uses > 1"))
+    return repeated.where(F.struct(*order) != F.col("earliest"))
+
+
 def _units(text: str, patterns: list[re.Pattern], min_bytes: int) -> Iterator[tuple[int, int, bytes]]:
     """Start, end and digest of each unit. Equal units that overlap are one occurrence, not a repeat."""
     found = {unit for pattern in patterns for unit in _hashed(text, pattern, min_bytes)}
