@@ -32,6 +32,28 @@ def test_short_units_go_only_as_part_of_a_repeated_passage(spark):
     assert [row["text"] for row in rows.values()] == [texts[0], "Start\nEnd", "First. Last.", texts[3], "Spam. " * 9]
 
 
+def test_a_short_line_goes_whatever_stands_around_it(spark):
+    around = [(prose(20, seed), prose(20, 50 + seed)) for seed in range(2)]
+    texts = [f"{before}\nAll rights reserved\n{after}" for before, after in around]
+    rows = by_id(remove_repeated_units(documents(spark, [*texts, "Back to top", "Bye\nBack to top!"])))
+    assert [row["text"] for row in rows.values()] == [texts[0], "\n".join(around[1]), "Back to top", "Bye\n"]
+
+
+def test_terse_lines_go_once_they_are_too_common_for_chance(spark):
+    lines = ["Read more"] * 4 + ["* * *"] * 4 + ["Yes."] * 3
+    texts = [f"{prose(20, seed)}\n\n{line}" for seed, line in enumerate(lines)]
+    rows = by_id(remove_repeated_units(documents(spark, texts)))
+    last_lines = [row["text"].split("\n\n")[1] for row in rows.values()]
+    assert last_lines == ["Read more", "", "", "", "* * *", "", "", "", "Yes.", "Yes.", "Yes."]
+
+
+def test_short_sentences_that_end_a_repeated_passage_go_with_it(spark):
+    passage = f"{NOTICE} Thank you. Come again."
+    texts = [f"One. {passage} More.", f"Two. {passage}", f"Three. {passage} Other.", "Four. Thank you."]
+    rows = by_id(remove_repeated_units(documents(spark, texts)))
+    assert [row["text"] for row in rows.values()] == [texts[0], "Two. ", "Three. Other.", texts[3]]
+
+
 def test_lines_match_a_scan_in_order_with_a_common_line_and_a_long_text(spark):
     texts = [f"{prose(90, seed % 25)}\n{NOTICE}\n{prose(60, 100 + seed)}" for seed in range(60)] + [prose(200_000, 3)]
     rows, seen = by_id(remove_repeated_units(documents(spark, texts).repartition(4), [LINES])), set()

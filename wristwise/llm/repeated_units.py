@@ -10,9 +10,9 @@ from __future__ import annotations
 import re
 import string
 import unicodedata
-from collections import deque
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +34,14 @@ SENTENCES = r"[.!?] +|\n"
 # The Bloom filter of repeated digests is broadcast, and takes 32 MiB at most.
 FILTER_BITS_PER_DIGEST, MAX_FILTER_BLOCKS = 8, 2**19
 
+# A short line of at most so many words is terse: unrelated texts can share it by chance.
+TERSE_WORDS = 2
+
 _PUNCTUATION = string.punctuation.encode()
 
+# Start, end, digest, and whether it is a terse line.
+Unit = tuple[int, int, bytes, bool]
+
 
 def normalise(unit: str) -> bytes:
     """The unit without differences of case, compatibility forms, ASCII punctuation and spacing."""
@@ -43,14 +49,19 @@ def normalise(unit: str) -> bytes:
 
 
 def remove_repeated_units(
-    docs: DataFrame, endings: Sequence[str] = (LINES, SENTENCES), min_bytes: int = 40, rank: Column | None = None
+    docs: DataFrame,
+    endings: Sequence[str] = (LINES, SENTENCES),
+    min_bytes: int = 40,
+    rank: Column | None = None,
+    chance_uses: int = 3,
 ) -> DataFrame:
     """Keep only the earliest occurrence of each unit: by ``rank`` (nulls last), then ``doc_id``, then offset.
 
     Each pattern of ``endings`` cuts the text into units. By default those are its lines and the sentences within
-    them, so that a passage pasted into the middle of a line is found too. Units of under ``min_bytes`` when
-    normalised repeat by chance, so each is hashed together with those that follow it, up to that length. A passage
-    of short lines is thus removed, and a short line on its own stays.
+    them, so that a passage pasted into the middle of a line is found too. Every whole line that is not blank is
+    compared on its own. A short one of only a word or two is taken for chance unless the corpus has it more than
+    ``chance_uses`` times. Units of under ``min_bytes`` when normalised are also hashed with those that follow and
+    with those before, up to that length, so a short sentence goes with a repeated passage but never on its own.
 
     For each distinct document: ``doc_id``, the maximal ``removed`` ranges as code points of the original text
     (end exclusive), and the ``text`` that remains, which is empty for a null one.
@@ -63,16 +74,16 @@ def remove_repeated_units(
     def hash_units(part: pa.RecordBatch) -> Columns:
         texts = enumerate(part[TEXT].to_pylist())
         units = [(row, *unit) for row, text in texts for unit in _units(text, patterns, min_bytes)]
-        rows, starts, ends, digests = zip(*units) if units else [()] * 4
+        rows, starts, ends, digests, terse = zip(*units) if units else [()] * 5
         owners = part.drop_columns(TEXT).take(pa.array(rows, pa.int64()))
         halves = np.frombuffer(b"".join(digests), np.int64)
-        found = {"start": starts, "end": ends, "high": halves[::2], "low": halves[1::2]}
+        found = {"start": starts, "end": ends, "high": halves[::2], "low": halves[1::2], "terse": terse}
         return found | dict(zip(owners.column_names, owners.columns))
 
-    fields = "doc_id long, start int, end int, high long, low long" + (", rank double" if ranks else "")
+    fields = "doc_id long, start int, end int, high long, low long, terse boolean" + (", rank double" if ranks else "")
     units = stage(map_slices(docs.select(ID, whole_text(), *ranks), hash_units, fields))
     with releasing_shuffles(docs.sparkSession):
-        later = _later_occurrences(_possible_repeats(units), order)
+        later = _later_occurrences(_possible_repeats(units), order, chance_uses)
         ranges = later.groupBy(ID).agg(F.sort_array(F.collect_list(F.array("start", "end"))).alias("ranges"))
         marked = docs.select(ID, whole_text()).join(broadcast_if_small(stage(ranges)), ID, "left")
     return map_slices(marked, _cut, "doc_id long, removed array<struct<start: long, end: long>>, text string")
@@ -85,33 +96,53 @@ def _possible_repeats(units: DataFrame) -> DataFrame:
     return bloom.probe(units, "high", "passed").where("passed").drop("passed")
 
 
-def _later_occurrences(units: DataFrame, order: list[str]) -> DataFrame:
+def _later_occurrences(units: DataFrame, order: list[str], chance_uses: int) -> DataFrame:
     figures = [F.min(F.struct(*order)).alias("earliest"), F.count("*").alias("uses")]
     repeated = with_key_figures(units, ["high", "low"], order, figures, lambda digests: digests.where("uses > 1"))
-    return repeated.where(F.struct(*order) != F.col("earliest"))
+    by_chance = F.col("terse") & (F.col("uses") <= chance_uses)
+    return repeated.where((F.struct(*order) != F.col("earliest")) & ~by_chance)
 
 
-def _units(text: str, patterns: list[re.Pattern], min_bytes: int) -> Iterator[tuple[int, int, bytes]]:
-    """Start, end and digest of each unit. Equal units that overlap are one occurrence, not a repeat."""
+def _units(text: str, patterns: list[re.Pattern], min_bytes: int) -> Iterator[Unit]:
+    """The units of all patterns. Equal units that overlap are one occurrence, not a repeat."""
     found = {unit for pattern in patterns for unit in _hashed(text, pattern, min_bytes)}
     last_ends = {}
-    for start, end, digest in sorted(found, key=lambda unit: (unit[0], -unit[1])):
+    for start, end, digest, terse in sorted(found, key=lambda unit: (unit[0], -unit[1])):
         if last_ends.get(digest, 0) <= start:
             last_ends[digest] = end
-            yield start, end, digest
+            yield start, end, digest, terse
 
 
-def _hashed(text: str, pattern: re.Pattern, min_bytes: int) -> Iterator[tuple[int, int, bytes]]:
-    """Each unit that is not blank, with as many of the following ones as it needs to reach ``min_bytes``."""
-    waiting, joined = deque(), b""
+def _hashed(text: str, pattern: re.Pattern, min_bytes: int) -> Iterator[Unit]:
+    """Each long unit and whole line, and the runs around short units. A line of bare punctuation keeps its marks."""
+    pieces = []
     for start, end in pairwise([0, *(ending.end() for ending in pattern.finditer(text)), len(text)]):
         if normalised := normalise(text[start:end]):
-            joined = joined + b" " + normalised if joined else normalised
-            waiting.append((start, len(normalised) + 1))
-            while joined and len(joined) >= min_bytes:
-                first, size = waiting.popleft()
-                yield first, end, xxh3_128_digest(joined)
-                joined = joined[size:]
+            pieces.append((start, end, normalised))
+        if normalised and len(normalised) >= min_bytes:
+            yield start, end, xxh3_128_digest(normalised), False
+        elif _is_whole_line(text, start, end) and (line := normalised or "".join(text[start:end].split()).encode()):
+            yield start, end, xxh3_128_digest(line), len(normalised.split()) <= TERSE_WORDS
+    yield from _runs(pieces, min_bytes)
+
+
+def _is_whole_line(text: str, start: int, end: int) -> bool:
+    return (start == 0 or text[start - 1] == "\n") and (end == len(text) or text[end - 1] == "\n")
+
+
+def _runs(pieces: list[tuple[int, int, bytes]], min_bytes: int) -> Iterator[Unit]:
+    """For each short piece, the shortest runs of at least ``min_bytes`` that begin and that end with it."""
+    joined = b" ".join(normalised for _, _, normalised in pieces)
+    offsets = [0, *accumulate(len(normalised) + 1 for _, _, normalised in pieces)]
+    bounds = set()
+    for i, (_, _, normalised) in enumerate(pieces):
+        if len(normalised) < min_bytes:
+            bounds.add((i, bisect_right(offsets, offsets[i] + min_bytes)))
+            bounds.add((bisect_left(offsets, offsets[i + 1] - min_bytes) - 1, i + 1))
+    for first, after in bounds:
+        if first >= 0 and after <= len(pieces):
+            run = joined[offsets[first] : offsets[after] - 1]
+            yield pieces[first][0], pieces[after - 1][1], xxh3_128_digest(run), False
 
 
 def _cut(part: pa.RecordBatch) -> Columns:
