@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 import sys
-from bisect import bisect_left, bisect_right
+from bisect import bisect_right
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, chain
@@ -18,14 +18,14 @@ from itertools import accumulate, chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wristwise.llm.batches import Columns, all_characters, code_points, cut_at, map_slices, per_text
-from wristwise.llm.documents import ID, TEXT, distinct_documents, whole_text, with_findings
+from wristwise.llm.documents import ID, TEXT, distinct_documents, whole_text, with_findings, without_ids
 from wristwise.llm.identifiers import Span, entity_of, find_identifiers
-from wristwise.operators.joins import lookup
-from wristwise.session import materialize, releasing_shuffles, stage
+from wristwise.operators.joins import broadcast_if_small, lookup
+from wristwise.session import releasing_shuffles, stage
 
 TERM = re.compile(r"\w+")
 GENERALISED, REMOVED = "generalised", "removed"
@@ -33,6 +33,9 @@ STEM_LENGTH = 3
 
 RESULT_FIELDS = "spans array<struct<kind: string, start: long, end: long>>, text string"
 
+# The terms and generalisations of some texts, and for each distinct use the number of its text and of its term.
+Uses = tuple[pa.Array, np.ndarray, np.ndarray]
+
 
 def stems(terms: pa.Array) -> pa.Array:
     """The generalisation that needs no thesaurus: all terms with the same first letters. Short terms have none."""
@@ -45,13 +48,11 @@ class DisclosurePolicy:
     """When a term counts as disclosing, and what may stand in for it.
 
     max_disclosure: the share of an entity's information that a term must not reach.
-    context_terms: a term occurs together with an entity if it is among so many terms before or after it.
-    min_documents: in how many documents it must do so, since one meeting says nothing about a probability.
+    min_documents: how many documents must hold both, since one meeting says nothing about a probability.
     generalisations: from specific to broad, functions from lower-case terms to broader terms or nulls.
     """
 
     max_disclosure: float = 0.98
-    context_terms: int = 10
     min_documents: int = 2
     generalisations: Sequence[Callable[[pa.Array], pa.Array]] = (stems,)
 
@@ -68,9 +69,10 @@ class DisclosurePolicy:
 def disclosing_terms(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
     """Each ``term`` that gives away too much, with the largest share it discloses of any entity.
 
-    Probabilities are shares of all documents. An entity that is in every document has nothing to disclose.
+    Probabilities are shares of all documents, with exact copies counted once. A term and an entity occur together
+    if one document has both, however far apart. An entity that is in every document has nothing to disclose.
     """
-    return _disclosing_terms(distinct_documents(docs.select(ID, TEXT)).select(ID, whole_text()), policy)[0]
+    return _disclosing_terms(distinct_documents(docs.select(ID, TEXT)), policy)
 
 
 def find_personal_data(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
@@ -92,7 +94,8 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
 def _sanitised(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     docs = distinct_documents(docs)
     with releasing_shuffles(docs.sparkSession):
-        risky, uses = _disclosing_terms(docs.select(ID, whole_text()), policy)
+        risky = _disclosing_terms(docs.select(ID, TEXT), policy)
+        uses = _document_terms(docs.select(ID, whole_text()), policy)
         found = lookup(uses, risky.select("term"), ["term"]).groupBy(ID).agg(F.collect_list("term").alias("risky"))
         marked = with_findings(docs.select(ID, TEXT, F.struct("*").alias("document")), found)
 
@@ -103,50 +106,92 @@ def _sanitised(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     return marked.select("document", per_text(rewrite, RESULT_FIELDS, whole_text(), F.col("risky")).alias("result"))
 
 
-def _disclosing_terms(texts: DataFrame, policy: DisclosurePolicy) -> tuple[DataFrame, DataFrame]:
-    """The disclosing terms, and the stored rows that say which documents have any term that was a candidate."""
-    mentions = stage(_mentions(texts, policy))
+def _disclosing_terms(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """Terms are paired only with the entities that they could disclose if they met as often as their counts allow."""
+    texts = _without_copies(docs).select(ID, whole_text())
+    n_texts = texts.count()
+
+    def disclosure(n_both: Column) -> Column:
+        information = F.log(n_texts / F.col("n_entity"))
+        return F.try_divide(information + F.log(n_both / F.col("n_term")), information)
+
+    mentions = stage(_mentions(texts))
     entities = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    pairs = mentions.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term")
-    pairs = pairs.agg(F.count("*").alias("n_both")).where(F.col("n_both") >= policy.min_documents)
-    pairs = materialize(lookup(pairs, entities.where(F.col("n_entity") >= policy.min_documents), ["entity"]))
-    uses = stage(lookup(_document_terms(texts, policy), pairs.select("term").distinct(), ["term"]))
-    terms = uses.groupBy("term").agg(F.count("*").alias("n_term"))
+    entities = entities.where(F.col("n_entity").between(policy.min_documents, n_texts - 1))
+    mentions = stage(lookup(mentions, entities, ["entity"]))
+
+    # A document's commonest entity has the least information, so a term that cannot disclose it discloses none.
+    holders = with_findings(docs, mentions.groupBy(ID).agg(F.max("n_entity").alias("n_entity")), "inner")
+    beside = stage(_terms_beside_identifiers(holders.select(ID, "n_entity", whole_text()), policy))
+    terms = _term_counts(texts, policy).where(F.col("n_term") >= policy.min_documents)
+    could_disclose = disclosure(F.least("n_entity", "n_term")) >= policy.max_disclosure
+    candidates = lookup(beside, terms, ["term"]).where(could_disclose).drop("n_entity")
+
+    pairs = candidates.join(broadcast_if_small(mentions), ID).where(could_disclose)
+    pairs = pairs.groupBy("entity", "n_entity", "term", "n_term").agg(F.count("*").alias("n_both"))
+    pairs = pairs.where(F.col("n_both") >= policy.min_documents)
+    judged = pairs.groupBy("term").agg(F.max(disclosure(F.col("n_both"))).alias("disclosure"))
+    return judged.where(F.col("disclosure") >= policy.max_disclosure)
+
+
+def _without_copies(docs: DataFrame) -> DataFrame:
+    """The first document with each text. A copy is no second meeting of its terms and entities."""
+    firsts = docs.groupBy(F.unhex(F.sha2(F.col(TEXT).cast("string"), 256))).agg(F.min(ID).alias(ID))
+    return without_ids(docs, without_ids(docs.select(ID), firsts))
+
+
+def _mentions(texts: DataFrame) -> DataFrame:
+    """A row per document and entity in it."""
+
+    def entities(text: str) -> set[str]:
+        return {entity_of(text, span) for span in find_identifiers(text)}
 
-    information = F.log(texts.count() / F.col("n_entity"))
-    mutual_information = information + F.log(F.col("n_both") / F.col("n_term"))
-    disclosure = F.max(F.try_divide(mutual_information, information)).alias("disclosure")
-    judged = lookup(pairs, terms, ["term"]).groupBy("term").agg(disclosure)
-    return judged.where(F.col("disclosure") >= policy.max_disclosure), uses
+    return map_slices(texts, lambda part: _rows_of(part, "entity", entities), "doc_id long, entity string")
 
 
-def _mentions(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """A row per document and entity in it, with the terms around the entity."""
+def _terms_beside_identifiers(holders: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """A row per document and distinct term or generalisation that it has outside its identifiers."""
 
-    def contexts(text: str) -> dict[str, set[str]]:
-        if not (identifiers := find_identifiers(text)):
-            return {}
-        terms, around = list(_free_terms(text, identifiers)), {}
-        ladders = policy.ladders(terms)
-        for span in identifiers:
-            middle = bisect_left(terms, span[1], key=re.Match.start)
-            near = ladders[max(middle - policy.context_terms, 0) : middle + policy.context_terms]
-            around.setdefault(entity_of(text, span), set()).update(filter(None, chain(*near)))
-        return around
+    def terms(text: str) -> set[str]:
+        return set(filter(None, chain(*policy.ladders(list(_free_terms(text, find_identifiers(text)))))))
 
-    def mentions(part: pa.RecordBatch) -> Columns:
-        found = [mention for text in part[TEXT].to_pylist() for mention in contexts(text).items()]
-        return {"entity": [entity for entity, _ in found], "terms": [list(terms) for _, terms in found]}
+    return map_slices(holders, lambda part: _rows_of(part, "term", terms), "doc_id long, n_entity long, term string")
 
-    return map_slices(texts.select(TEXT), mentions, "entity string, terms array<string>")
+
+def _rows_of(part: pa.RecordBatch, name: str, find: Callable[[str], set[str]]) -> Columns:
+    """A row for each value found in a text, with the other columns of that text."""
+    found = [sorted(find(text)) for text in part[TEXT].to_pylist()]
+    owners = part.drop_columns(TEXT).take(np.repeat(np.arange(len(part)), list(map(len, found))))
+    return dict(zip(owners.column_names, owners.columns)) | {name: list(chain(*found))}
+
+
+def _term_counts(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """In how many documents each term or generalisation stands."""
+    find_uses = _use_finder(policy)
+
+    def counts(part: pa.RecordBatch) -> Columns:
+        terms, _, ids = find_uses(part)
+        return {"term": terms, "n_term": np.bincount(ids, minlength=len(terms))}
+
+    return map_slices(texts, counts, "term string, n_term long").groupBy("term").agg(F.sum("n_term").alias("n_term"))
 
 
 def _document_terms(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """A row per document and distinct term or generalisation in it."""
+    find_uses = _use_finder(policy)
+
+    def uses(part: pa.RecordBatch) -> Columns:
+        terms, owners, ids = find_uses(part)
+        return {ID: part[ID].take(owners), "term": terms.take(ids)}
+
+    return map_slices(texts, uses, "doc_id long, term string")
+
+
+def _use_finder(policy: DisclosurePolicy) -> Callable[[pa.RecordBatch], Uses]:
     is_in_term = np.zeros(sys.maxunicode + 1, bool)
     is_in_term[list(map(ord, "".join(TERM.findall(all_characters()))))] = True
 
-    def terms(part: pa.RecordBatch) -> Columns:
+    def find_uses(part: pa.RecordBatch) -> Uses:
         characters, offsets = code_points(part[TEXT])
         inside = is_in_term[characters]
         is_cut = np.diff(inside, prepend=False, append=False)
@@ -161,9 +206,9 @@ def _document_terms(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
         ids = named.indices.fill_null(-1).to_numpy().reshape(len(levels), -1)[:, found.indices.to_numpy()]
         pairs = np.sort((owners << 32 | ids)[ids >= 0])
         pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-        return {ID: part[ID].take(pairs >> 32), "term": named.dictionary.take(pairs & (2**32 - 1))}
+        return named.dictionary, pairs >> 32, pairs & (2**32 - 1)
 
-    return map_slices(texts, terms, "doc_id long, term string")
+    return find_uses
 
 
 def _free_terms(text: str, identifiers: list[Span]) -> Iterator[re.Match]:
