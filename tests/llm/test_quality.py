@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpus import COMMON_WORDS, ODD_TEXTS, by_id, documents, prose, with_odd_ids
-from tests.support import sample_tables, to_pandas
+from tests.support import limits, sample_tables, to_pandas
 from wristwise.llm import queries
 from wristwise.llm.divergence import fit_references, jensen_shannon_distance, judge_by_divergence, keep_typical_prose
 from wristwise.llm.text_statistics import Words, line_counts
@@ -85,7 +85,29 @@ def test_the_base_rules_at_their_limits_and_a_language_without_reference(spark,
 
     texts = [numbers(19), numbers(20), f"{numbers(85)} {numbers(15)}", f"{numbers(84)} {numbers(15)}"]
     rows = by_id(judge_by_divergence(documents(spark, texts).withColumn("lang", F.lit("xx")), references))
-    assert [row["kept"] for row in rows.values()] == [False, True, True, False]
+    assert [not row["base_failed"] for row in rows.values()] == [False, True, True, False]
+    assert [row["kept"] for row in rows.values()] == [False, True, False, False]
+
+
+def test_a_label_without_a_reference_is_judged_by_character_classes(spark, references):
+    docs = documents(spark, [ENGLISH[20], *junk(81)[:2]]).withColumn("lang", F.lit("xx"))
+    rows = by_id(judge_by_divergence(docs, list(references))).values()
+    assert [(row["kept"], row["word_distance"]) for row in rows] == [(True, None), (False, None), (False, None)]
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_a_language_with_a_tiny_share_is_judged_by_its_own_reference(spark, broadcast_rows):
+    keywords = " ".join(word for word in prose(900, 1, "de").split() if len(word) > 5)
+    rare = [*GERMAN[30:36], keywords, junk(82)[0]]
+    docs = documents(spark, rare + ENGLISH[:10] * 900)
+    docs = docs.withColumn("lang", F.when(F.col("doc_id") < len(rare), "de").otherwise("en"))
+    fitted = fit_references(docs)
+    with limits(spark, broadcast_rows=broadcast_rows):
+        rows, kept = list(by_id(judge_by_divergence(docs, fitted)).values()), keep_typical_prose(docs, fitted)
+    assert [row["doc_id"] for row in rows if not row["kept"]] == [6, 7]
+    assert {row["nearest_lang"] for row in rows[:6]} == {"de"}
+    assert [reference.language for reference in fitted] == ["en", "de"]
+    assert (kept.dtypes, kept.count()) == (docs.dtypes, len(rows) - 2)
 
 
 @pytest.mark.parametrize("judge", [judge_by_divergence, classify_quality])

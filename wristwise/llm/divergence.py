@@ -1,12 +1,13 @@
 """Quality rules by distribution divergence: prose resembles its language, and junk does not.
 
-Each text's histograms of character classes and of common words are compared with those of every language by
-Jensen-Shannon distance. The nearest language counts, so a wrong or missing language label does no harm.
+Each text's histograms of character classes and of common words are compared by Jensen-Shannon distance with those
+of the language that it names and of every widespread one. The nearest counts, so a wrong or missing label does no
+harm to a text in a widespread language.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wristwise.llm.batches import Columns, map_slices, per_text
+from wristwise.llm.batches import Columns, dense_ids, map_slices, per_text
 from wristwise.llm.documents import ID, TEXT, whole_text
 from wristwise.llm.text_statistics import (
     CHARACTER_CLASSES,
@@ -27,10 +28,12 @@ from wristwise.llm.text_statistics import (
     fails_base_rules,
     line_counts,
 )
+from wristwise.operators.joins import joiner
 from wristwise.session import stage
 
 LANGUAGE = "lang"
 UNDETERMINED = "und"
+REFERENCE = "reference"
 
 # Shares are tallied as whole numbers, so that sums do not depend on their order and medians need little memory.
 CLASS_SHARE_STEPS = 1_000
@@ -52,6 +55,22 @@ class LanguageReference:
     word_shares: Sequence[float]
 
 
+@dataclass(frozen=True)
+class References:
+    """The ``widespread`` references apply to every text, and a ``rare`` one to the texts that name its language.
+
+    There can be any number of rare ones, so they stay in a stored table of ``lang`` and ``reference``.
+    """
+
+    widespread: Sequence[LanguageReference]
+    rare: DataFrame | None = None
+
+    def __iter__(self) -> Iterator[LanguageReference]:
+        yield from self.widespread
+        if self.rare is not None:
+            yield from _collected(self.rare)
+
+
 @dataclass(frozen=True)
 class DivergenceLimits:
     """The largest distances that pass, and the lengths below which a histogram is too noisy to be judged.
@@ -83,12 +102,12 @@ def jensen_shannon_distance(counts: np.ndarray, shares: Sequence[float]) -> np.n
 
 def fit_references(
     docs: DataFrame, common_words: int = 24, min_documents: int = 5, min_share: float = 0.001
-) -> list[LanguageReference]:
+) -> References:
     """Learn a reference for each value of ``lang`` from all documents that pass the base rules.
 
     Class shares are medians and word shares are means over documents, so neither a large group of junk nor a
-    very long text moves them far. A language needs ``min_documents`` and ``min_share`` of the documents, which
-    also bounds the result: at most 1 / ``min_share`` references of ``common_words`` words.
+    very long text moves them far. Every language with ``min_documents`` gets a reference. The largest language
+    and those with ``min_share`` of the documents are the widespread ones. A missing label is no rare language.
     """
     class_table = character_class_table()
     fields = "lang string, word string, class int, share int, weight long"
@@ -96,53 +115,68 @@ def fit_references(
     tallies = stage(tallies.groupBy(LANGUAGE, "word", "class", "share").agg(F.sum("weight").alias("weight")))
 
     classes = tallies.where(F.col("class").isNotNull())
-    n_documents = classes.where(F.col("class") == 0).agg(F.sum("weight")).first()[0] or 0
-    medians = (
+    languages = (
         classes.groupBy(LANGUAGE, "class")
         .agg(F.percentile("share", 0.5, F.col("weight")).alias("share"), F.sum("weight").alias("documents"))
-        .where(F.col("documents") >= max(min_documents, min_share * n_documents))
-        .collect()
+        .groupBy(LANGUAGE, "documents")
+        .agg(F.sort_array(F.collect_list(F.struct("class", "share")))["share"].alias("medians"))
+        .where((F.col("documents") >= min_documents) & (F.array_max("medians") > 0))
     )
-    sizes = {row.lang: row.documents for row in medians}
     place = F.row_number().over(Window.partitionBy(LANGUAGE).orderBy(F.desc("weight"), "word"))
     commonest = (
-        tallies.where(F.col("word").isNotNull() & F.col(LANGUAGE).isin(list(sizes)))
+        tallies.where(F.col("word").isNotNull())
         .withColumn("place", place)
         .where(F.col("place") <= common_words)
-        .collect()
+        .groupBy(LANGUAGE)
+        .agg(F.sort_array(F.collect_list(F.struct("place", "word", "weight"))).alias("words"))
     )
+    words = F.coalesce("words", F.array())
+    reference = F.struct(
+        F.col(LANGUAGE).alias("language"),
+        F.transform("medians", lambda share: share / CLASS_SHARE_STEPS).alias("class_shares"),
+        words["word"].alias("words"),
+        F.transform(words, lambda word: word["weight"] / WORD_SHARE_STEPS / F.col("documents")).alias("word_shares"),
+    )
+    table = stage(languages.join(commonest, LANGUAGE, "left").select(LANGUAGE, "documents", reference.alias(REFERENCE)))
 
-    def reference(language: str) -> LanguageReference:
-        shares = sorted((row["class"], row.share / CLASS_SHARE_STEPS) for row in medians if row.lang == language)
-        words = sorted((row for row in commonest if row.lang == language), key=lambda row: row.place)
-        word_shares = [row.weight / WORD_SHARE_STEPS / sizes[language] for row in words]
-        return LanguageReference(language, [share for _, share in shares], [row.word for row in words], word_shares)
-
-    references = map(reference, sorted(sizes))
-    return [found for found in references if sum(found.class_shares) > 0]
+    n_documents = classes.where(F.col("class") == 0).agg(F.sum("weight")).first()[0] or 0
+    by_size = F.struct(-F.col("documents"), LANGUAGE)
+    n_languages, largest = table.agg(F.count("*"), F.min_by(LANGUAGE, by_size)).first()
+    is_widespread = (F.col("documents") >= min_share * n_documents) | (F.col(LANGUAGE) == largest)
+    widespread = _collected(table.where(is_widespread))
+    rare = table.where(~is_widespread & (F.col(LANGUAGE) != UNDETERMINED)).drop("documents")
+    return References(widespread, rare if n_languages > len(widespread) else None)
 
 
 def judge_by_divergence(
     docs: DataFrame,
-    references: Sequence[LanguageReference] | None = None,
+    references: Iterable[LanguageReference] | None = None,
     limits: DivergenceLimits = DivergenceLimits(),
 ) -> DataFrame:
     """For each input row: ``doc_id``, its counts, its distances to the nearest language and whether it is ``kept``.
 
     A text that fails the base rules, as null and empty ones do, is never kept. A distance is null, and passes,
-    if the text is below that histogram's minimum length or names a language that has no reference. Of equally
-    near languages the first counts. References are learned from ``docs`` unless given; ``lang`` is optional.
+    if the text is below that histogram's minimum length. The common words of a language without a reference are
+    unknown, so a text that names one is judged by its character classes alone. Of equally near languages the
+    first counts. References are learned from ``docs`` unless given; ``lang`` is optional.
     """
-    return docs.select(ID, _verdict(docs, references, limits).alias("verdict")).select(ID, "verdict.*")
+    return _judged(docs, F.col(ID), references, limits).select(F.col("carried").alias(ID), "verdict.*")
 
 
 def keep_typical_prose(
     docs: DataFrame,
-    references: Sequence[LanguageReference] | None = None,
+    references: Iterable[LanguageReference] | None = None,
     limits: DivergenceLimits = DivergenceLimits(),
 ) -> DataFrame:
-    """The rows that ``judge_by_divergence`` keeps, with their columns unchanged and without a shuffle."""
-    return docs.where(_verdict(docs, references, limits)["kept"])
+    """The rows that ``judge_by_divergence`` keeps, with their columns unchanged.
+
+    They are shuffled only if the rare references are too many to broadcast.
+    """
+    return _judged(docs, F.struct("*"), references, limits).where("verdict.kept").select("carried.*")
+
+
+def _collected(table: DataFrame) -> list[LanguageReference]:
+    return [LanguageReference(*row[REFERENCE]) for row in sorted(table.collect(), key=lambda row: row[LANGUAGE])]
 
 
 def _language(docs: DataFrame) -> Column:
@@ -184,15 +218,22 @@ def _tally(part: pa.RecordBatch, class_table: np.ndarray) -> Columns:
     return dict(zip(both.column_names, both.columns))
 
 
-def _verdict(docs: DataFrame, references: Sequence[LanguageReference] | None, limits: DivergenceLimits) -> Column:
-    references = fit_references(docs) if references is None else list(references)
+def _judged(
+    docs: DataFrame, carried: Column, references: Iterable[LanguageReference] | None, limits: DivergenceLimits
+) -> DataFrame:
+    """Each row's ``verdict``, beside what is ``carried`` along from it."""
+    if not isinstance(references, References):
+        references = fit_references(docs) if references is None else References(list(references))
+    rows, widespread = docs.select(carried.alias("carried"), whole_text(), _language(docs)), references.widespread
+    if references.rare is not None:
+        rows = joiner(references.rare, [LANGUAGE], "left")(rows)
     class_table = character_class_table()
 
     def judge(part: pa.RecordBatch) -> Columns:
         words, classes = Words.of(part[TEXT]), class_counts(part[TEXT], class_table)
         n_words, n_repeat_words = words.count(), words.count(words.in_repeated_windows())
         base_failed = fails_base_rules(n_words, n_repeat_words)
-        diverges, distances = _compare(words, classes, part[LANGUAGE].to_pylist(), references, limits)
+        diverges, distances = _compare(part, words, classes, widespread, limits)
         return distances | {
             "n_words": n_words,
             "word_chars": classes.sum(axis=1) - classes[:, SPACE],
@@ -203,42 +244,61 @@ def _verdict(docs: DataFrame, references: Sequence[LanguageReference] | None, li
             "kept": ~base_failed & ~diverges,
         }
 
-    return per_text(judge, VERDICT_FIELDS, whole_text(), _language(docs))
+    inputs = map(F.col, rows.drop("carried").columns)
+    return rows.select("carried", per_text(judge, VERDICT_FIELDS, *inputs).alias("verdict"))
 
 
 def _compare(
+    part: pa.RecordBatch,
     words: Words,
     classes: np.ndarray,
-    declared: list[str],
-    references: Sequence[LanguageReference],
+    widespread: Sequence[LanguageReference],
     limits: DivergenceLimits,
 ) -> tuple[np.ndarray, Columns]:
     """Which texts are too far from every language, and their nearest language with the distances to it."""
-    if not references:
-        unknown = dict.fromkeys(("nearest_lang", "class_distance", "word_distance"), [None] * len(declared))
-        return np.zeros(len(declared), bool), unknown
-    languages = [reference.language for reference in references]
-    known = np.array([language == UNDETERMINED or language in languages for language in declared])
+    languages, declared = [reference.language for reference in widespread], part[LANGUAGE].to_pylist()
     n_words, folded = words.count(), words.folded_vocabulary()
-    classes_judged = known & (classes.sum(axis=1) >= limits.min_characters)
-    words_judged = known & (n_words >= limits.min_words)
 
-    class_distances = np.array([jensen_shannon_distance(classes, reference.class_shares) for reference in references])
-    word_distances = np.array([_word_distance(words, folded, reference) for reference in references])
-    bins = np.array([[len(reference.words)] for reference in references])
+    # A row per widespread language, and a last one for each text's own rare language, if it has one.
+    shape = len(widespread) + 1, len(part)
+    class_distances, word_distances, bins = np.full(shape, np.inf), np.full(shape, np.inf), np.zeros(shape)
+    for row, reference in enumerate(widespread):
+        class_distances[row] = jensen_shannon_distance(classes, reference.class_shares)
+        word_distances[row] = _word_distance(words, folded, reference)
+        bins[row] = len(reference.words)
+    for reference, texts in _rare_references(part):
+        own_words = Words.of(part[TEXT].take(texts))
+        class_distances[-1, texts] = jensen_shannon_distance(classes[texts], reference.class_shares)
+        word_distances[-1, texts] = _word_distance(own_words, own_words.folded_vocabulary(), reference)
+        bins[-1, texts] = len(reference.words)
+
+    compared, named = np.isfinite(class_distances), {UNDETERMINED, *languages}
+    known = compared[-1] | np.array([language in named for language in declared])
+    classes_judged = compared.any(axis=0) & (classes.sum(axis=1) >= limits.min_characters)
+    words_judged = compared.any(axis=0) & known & (n_words >= limits.min_words)
     class_limits = limits.widened(limits.max_class_distance, len(CHARACTER_CLASSES), n_words)
     too_far = classes_judged & (class_distances > class_limits)
     too_far |= words_judged & (word_distances > limits.widened(limits.max_word_distance, bins, n_words))
 
     nearest = np.lexsort((class_distances + word_distances, too_far), axis=0)[0]
     at_nearest = nearest, np.arange(len(nearest))
+    names = [languages[row] if row < len(languages) else own for row, own in zip(nearest, declared)]
     return too_far[at_nearest], {
-        "nearest_lang": pa.array(languages, pa.string()).take(pa.array(nearest, mask=~(classes_judged | words_judged))),
+        "nearest_lang": pa.array(names, pa.string(), mask=~(classes_judged | words_judged)),
         "class_distance": pa.array(class_distances[at_nearest], mask=~classes_judged),
         "word_distance": pa.array(word_distances[at_nearest], mask=~words_judged),
     }
 
 
+def _rare_references(part: pa.RecordBatch) -> Iterator[tuple[LanguageReference, np.ndarray]]:
+    """Each reference that was joined to some of the texts, and the numbers of those texts."""
+    if REFERENCE in part.column_names:
+        labels = dense_ids(part[LANGUAGE])
+        for label in np.unique(labels[part[REFERENCE].is_valid().to_numpy(zero_copy_only=False)]):
+            texts = np.flatnonzero(labels == label)
+            yield LanguageReference(**part[REFERENCE][texts[0]].as_py()), texts
+
+
 def _word_distance(words: Words, folded: pa.Array, reference: LanguageReference) -> np.ndarray:
     """The histogram has a bin for each common word of the language and one for all other words."""
     other = len(reference.words)
