@@ -58,15 +58,16 @@ def map_slices(
     cut: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]] = text_slices,
 ) -> DataFrame:
     """The rows, any number of them, that ``routine`` makes of each slice."""
-    _prefer_small_batches(rows.sparkSession)
-    schema = to_arrow_schema(StructType.fromDDL(fields))
+    return map_stream(rows, lambda batches: (routine(part) for batch in batches for part in cut(batch)), fields)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in cut(batch):
-                yield as_batch(routine(part), schema)
 
-    return rows.mapInArrow(run, fields)
+def map_stream(
+    rows: DataFrame, routine: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], fields: str
+) -> DataFrame:
+    """The rows that ``routine`` makes as it goes through the batches of a partition, in their order."""
+    _prefer_small_batches(rows.sparkSession)
+    schema = to_arrow_schema(StructType.fromDDL(fields))
+    return rows.mapInArrow(lambda batches: (as_batch(columns, schema) for columns in routine(batches)), fields)
 
 
 def per_text(routine: Callable[[pa.RecordBatch], Columns], fields: str, *inputs: Column) -> Column:
