@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+import math
 import re
 import string
+import zlib
 from collections import Counter
+from itertools import chain, groupby
 
 from xxhash import xxh64_intdigest
 
@@ -96,3 +100,48 @@ def contamination(text: str | None, items: list[tuple], window: int = 13) -> tup
                 hit.update(range(i, i + size))
                 found |= owners[words[i : i + size]]
     return len(words), hit, sorted(str(item_id) for item_id in found - {None})
+
+
+def periodic_runs(words: list, min_length: int = 6, min_exponent: int = 4) -> list[tuple[int, int, int]]:
+    """Start, length and period, by start and period. Of stretches with one extent, the smallest period counts."""
+    found = {}
+    for period in range(1, len(words) // min_exponent + 1):
+        start = 0
+        for equal, same in groupby(a == b for a, b in zip(words, words[period:])):
+            size = len(list(same))
+            if equal and size + period >= max(min_length, min_exponent * period):
+                found.setdefault((start, size + period), period)
+            start += size
+    return sorted(((*extent, period) for extent, period in found.items()), key=lambda run: (run[0], run[2]))
+
+
+def collapsed_words(words: list, found: list[tuple[int, int, int]]) -> list:
+    dropped = {i for start, length, period in found for i in range(start + period, start + length)}
+    return [word for i, word in enumerate(words) if i not in dropped]
+
+
+def importance_sample(
+    texts: dict[int, str | None], target: list[str | None], max_words: int, n_buckets: int, percent: int, min_words: int
+) -> dict[int, dict]:
+    def words_of(text: str | None) -> list[str]:
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(ASCII_LOWER))
+
+    def buckets_of(text: str | None) -> list[int]:
+        words = words_of(text)
+        features = (" ".join(words[i : i + n]) for n in range(1, max_words + 1) for i in range(len(words) - n + 1))
+        return [zlib.crc32(feature.encode()) % n_buckets for feature in features]
+
+    buckets = {doc_id: buckets_of(text) for doc_id, text in texts.items()}
+    own, wanted = Counter(chain(*buckets.values())), Counter(chain(*map(buckets_of, target)))
+    n_own, n_wanted = own.total() + n_buckets, wanted.total() + n_buckets
+    gains = {b: math.floor(1000 * math.log((wanted[b] + 1) * n_own / ((own[b] + 1) * n_wanted))) for b in own}
+    rows = {}
+    for doc_id, found in buckets.items():
+        weight = sum(gains[b] for b in found) // len(found) if found else 0
+        uniform = (int(hashlib.sha256(f"2024:{doc_id}".encode()).hexdigest()[:8], 16) + 0.5) / 2**32
+        score = weight + math.floor(-1000 * math.log(-math.log(uniform)))
+        rows[doc_id] = {"doc_id": doc_id, "n_features": len(found), "weight": weight, "score": score, "rank": None}
+    eligible = sorted((i for i in texts if len(words_of(texts[i])) >= min_words), key=lambda i: (-rows[i]["score"], i))
+    for rank, doc_id in enumerate(eligible[: percent * len(eligible) // 100], 1):
+        rows[doc_id]["rank"] = rank
+    return rows

@@ -7,12 +7,16 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wristwise.llm.bloom import BlockedBloomFilter
 from wristwise.operators.joins import broadcast_if_small, joiner
 from wristwise.session import materialize
 
 ID = "doc_id"
 TEXT = "text"
 
+# The Bloom filter of the ids with findings is broadcast, and takes 32 MiB at most.
+FILTER_BITS_PER_ID, MAX_FILTER_BLOCKS = 12, 2**19
+
 
 def read_corpus_table(spark: SparkSession, source: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{source}/{name}.parquet")
@@ -54,6 +58,17 @@ def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> Da
     return docs.join(broadcast_if_small(materialize(findings)), ID, how)
 
 
+def split_by_findings(docs: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that may have a row in ``stored``, joined with it or with nulls, and those that have none.
+
+    Only the first kind is shuffled, by the same plan at every size. A filter that is too small only passes more.
+    """
+    bloom = BlockedBloomFilter.of(stored, ID, FILTER_BITS_PER_ID, MAX_FILTER_BLOCKS)
+    probed, listed = bloom.probe(docs, ID, "_listed"), F.col("_listed")
+    joined = probed.where(listed).drop("_listed").join(stored.hint("merge"), ID, "left")
+    return joined, probed.where(~listed).drop("_listed")
+
+
 def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents that ``unwanted`` does not list, with their columns unchanged."""
     return with_findings(docs, unwanted.select(ID), "left_anti").select(*all_columns(docs))
