@@ -10,17 +10,23 @@ from wristwise.llm.disclosure import find_personal_data
 from wristwise.llm.divergence import judge_by_divergence
 from wristwise.llm.documents import ID, TEXT, read_corpus_table
 from wristwise.llm.identifiers import KINDS
+from wristwise.llm.importance import HashedNgrams, importance_weights, resample
 from wristwise.llm.merging import vocabulary_path
+from wristwise.llm.periodic_runs import collapse_runs, strongest_run
 from wristwise.llm.prefix_doubling import remove_repeated_substrings
 from wristwise.llm.repeated_units import remove_repeated_units
 from wristwise.llm.simhash import near_duplicate_groups
 from wristwise.llm.token_counts import count_tokens, load_piece_vocabulary
+from wristwise.llm.token_files import write_token_files
 from wristwise.llm.weak_labels import classify_quality
 from wristwise.llm.winnowing import find_contamination
+from wristwise.sources.store import Output
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 4096
+END_ID = 0
 
 
 def _digest(values: Column, separator: str) -> Column:
@@ -115,3 +121,33 @@ def byte_bpe_round_trip(spark: SparkSession, source: str, tokenizers: str | None
     """Encode every document and decode it again."""
     vocabulary = ByteVocabulary.load(vocabulary_path(BYTE_RANKS, tokenizers))
     return encode_texts(read_corpus_table(spark, source), vocabulary, round_trip=True).select(ID, *round_trip_digests())
+
+
+def token_file_round_trip(
+    spark: SparkSession, source: str, output: str | None = None, tokenizers: str | None = None
+) -> DataFrame:
+    """Store the ids of all documents as token files, and read each one's place, length and checksum back."""
+    folder, tokenizer = Output(spark, output, "token_files").path, vocabulary_path(BYTE_TOKENIZER, tokenizers)
+    stored = write_token_files(read_corpus_table(spark, source), folder, tokenizer, END_ID).documents()
+    return stored.select(ID, "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """How often each document loops, its strongest run, and digests of all runs and of the words that are left."""
+    best, runs = F.col("strongest"), F.col("runs")
+    lines = F.transform(runs, lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    return collapse_runs(docs).withColumn("strongest", strongest_run(runs)).select(
+        ID,
+        _size(runs).alias("n_runs"),
+        "strongest.*",
+        F.call_function("div", 1000 * best["length"], best["period"]).alias("exponent_milli"),
+        _digest(lines, "").alias("runs_sha256"),
+        F.sha2(F.trim(F.regexp_replace(TEXT, r"[\x20\x09-\x0D]+", " ")), 256).alias("collapsed_sha256"),
+    )
+
+
+def importance_resampling(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's likeness to the benchmark by its words, and the rank of the tenth that is drawn for it."""
+    docs, target = (read_corpus_table(spark, source, name) for name in ("documents", "benchmark"))
+    weighted = importance_weights(docs, target, HashedNgrams(max_words=1, n_buckets=10_000))
+    return resample(weighted, percent=10, seed=2024, min_words=20).drop("n_words")
