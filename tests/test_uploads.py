@@ -27,7 +27,7 @@ TRACKER_FILES = [
     ("hr.csv", "time,hr\n2026-03-01,70,1", "unreadable", None, None),
     ("hr.csv", 'time,hr\n2026-03-01,"70', "unreadable", None, None),
     ("hr.json", '[{"time": "2026-03-01", "hr": 7', "unreadable", None, None),
-    ("hr.json", '[{"time": "2026-03-01", "hr": NaN}]', "unreadable", None, None),
+    ("hr.json", '[{"time": "2026-03-01", "hr": NaN}]', "accepted", None, 1),
     ("hr.json", '{"data": 3, "time": "2026-03-01", "hr": 70}', "unreadable", None, None),
     ("hr.json", '[{"hr": 70}, 3]', "unreadable", None, None),
     ("hr.json", "17", "unreadable", None, None),
@@ -63,7 +63,7 @@ def test_tracker_verdicts(spark, tmp_path):
     screened = uploads.screen_tracker_uploads(spark, source)
     assert rows_of(screened, "verdict", "missing_names", "n_records") == [file[2:] for file in TRACKER_FILES]
     headers = {name: rest for name, *rest in uploads.standardize_headers(spark, source).collect()}
-    assert [headers[name] for name in ("time", "Time", " time")] == [["timestamp", 4], ["timestamp", 2], ["_time", 1]]
+    assert [headers[name] for name in ("time", "Time", " time")] == [["timestamp", 5], ["timestamp", 2], ["_time", 1]]
     assert "version" not in headers
 
 

@@ -50,7 +50,9 @@ def _refuse_constant(name: str) -> None:
 
 
 def _parse_json(text: str, layout: str) -> Parsed:
-    records = json.loads(text, parse_int=str, parse_float=str, parse_constant=_refuse_constant)
+    """Trackers write a bare NaN or Infinity for a missing value. Daily files are held to the standard."""
+    constant = (lambda _: None) if layout == ANY_JSON else _refuse_constant
+    records = json.loads(text, parse_int=str, parse_float=str, parse_constant=constant)
     if layout == ANY_JSON and isinstance(records, dict):
         records = records.get("data", [records])
     if not isinstance(records, list) or not all(isinstance(record, dict) for record in records):
@@ -133,8 +135,11 @@ def is_accepted() -> Column:
     return F.col("verdict") == ACCEPTED
 
 
-def screen_tracker_files(uploads: DataFrame, with_records: bool = True) -> DataFrame:
-    """Add each tracker file's ``data_type``, ``verdict``, ``missing_names``, ``n_records`` and ``records``."""
+def screen_tracker_files(uploads: DataFrame, with_records: bool = True, objection: Column | None = None) -> DataFrame:
+    """Add each tracker file's ``data_type``, ``verdict``, ``missing_names``, ``n_records`` and ``records``.
+
+    Where the caller's ``objection`` is not null, it is the verdict of a file that would have been accepted.
+    """
     name, names = F.col("file_name"), F.col("names")
     missing = F.array_except(required_columns(F.col("data_type")), names)
     verdict = (
@@ -143,7 +148,7 @@ def screen_tracker_files(uploads: DataFrame, with_records: bool = True) -> DataF
         .when(F.col("data_type") == UNKNOWN_TYPE, "unknown_type")
         .when(F.size(F.array_distinct(names)) < F.size(names), "duplicate_columns")
         .when(F.size(missing) > 0, "missing_columns")
-        .otherwise(ACCEPTED)
+        .otherwise(F.coalesce(F.lit(objection), F.lit(ACCEPTED)))
     )
     layout = F.when(name.endswith(".csv"), CSV).when(name.endswith(".json"), ANY_JSON)
     files = _with_cells(uploads, layout, with_records)
@@ -153,8 +158,8 @@ def screen_tracker_files(uploads: DataFrame, with_records: bool = True) -> DataF
     return files.withColumn("missing_names", F.when(F.col("verdict") == "missing_columns", F.array_join(missing, ",")))
 
 
-def tracker_records(accepted: DataFrame) -> DataFrame:
-    """One typed row per record of the given accepted tracker files."""
+def tracker_records(accepted: DataFrame, *carried: Column) -> DataFrame:
+    """One typed row per record of the given accepted tracker files, with the ``carried`` columns of its file."""
     data_type, cells = F.col("data_type"), F.col("cells")
     return _numbered_records(accepted).select(
         "upload_id",
@@ -164,6 +169,7 @@ def tracker_records(accepted: DataFrame) -> DataFrame:
         parse_timestamp(cells[0]).alias("ts"),
         parse_number(cells[1]).alias("metric_value"),
         F.when((data_type == "sleep") & (cells[2] != ""), cells[2]).alias("sleep_stage"),
+        *carried,
     )
 
 
