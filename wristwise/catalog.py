@@ -14,18 +14,28 @@ from wristwise import plans, streaming
 Query = Callable[..., DataFrame]
 
 
-def _is_query(candidate: object) -> bool:
+def _is_job(candidate: object) -> bool:
     if not inspect.isfunction(candidate) or candidate.__name__.startswith("_"):
         return False
     signature = inspect.signature(candidate)
-    return list(signature.parameters)[:2] == ["spark", "source"] and signature.return_annotation == "DataFrame"
+    return list(signature.parameters)[:1] == ["spark"] and signature.return_annotation == "DataFrame"
 
 
-def all_queries() -> dict[str, Query]:
-    """The public functions from a session and a source folder to a DataFrame, in module order."""
+def _needs_only_tables(job: Query) -> bool:
+    parameters = inspect.signature(job).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty] == ["spark", "source"]
+
+
+def all_jobs() -> dict[str, Query]:
+    """The public functions from a session and their own arguments to a DataFrame, in module order."""
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            members = inspect.getmembers(importlib.import_module(module.name), _is_query)
-            found |= {name: query for name, query in members if query.__module__ == module.name}
+            members = inspect.getmembers(importlib.import_module(module.name), _is_job)
+            found |= {name: job for name, job in members if job.__module__ == module.name}
     return found
+
+
+def all_queries() -> dict[str, Query]:
+    """The jobs that need nothing but a session and the source folder."""
+    return {name: job for name, job in all_jobs().items() if _needs_only_tables(job)}

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wristwise.catalog import all_queries
+from wristwise.catalog import all_jobs
 from wristwise.session import build_session
 from wristwise.sources.store import FORMAT_OPTIONS, Table
 from wristwise.sources.uploads import read_upload_folder
@@ -46,7 +46,7 @@ def _add_command(commands: argparse.Action, function: Callable[..., DataFrame])
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("wristwise", description="Run a query or job and show its first rows.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for function in (*all_queries().values(), show_table, pack_uploads):
+    for function in (*all_jobs().values(), show_table, pack_uploads):
         _add_command(commands, function)
     return parser
 

@@ -46,6 +46,12 @@ def parse_number(text: Column) -> Column:
     return finite(F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double")))
 
 
+def parse_whole_number(text: Column) -> Column:
+    """The 64-bit whole number in ``text``, also if it is written like ``12.0`` or ``1e3``, else null."""
+    number = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("decimal(38,18)"))
+    return F.coalesce(text.try_cast("long"), F.when(number % 1 == 0, number.try_cast("long")))
+
+
 def fixed_point(value: Column, decimals: int) -> Column:
     """``value`` as text with exactly that many decimals, rounded half to even."""
     return F.format_string(f"%.{decimals}f", F.bround(value, decimals).cast("double"))

@@ -5,12 +5,16 @@ from __future__ import annotations
 import math
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 from pyspark.util import inheritable_thread_target
 
 SETTING_PREFIX = "spark.wristwise."
@@ -117,6 +121,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Callable[[], dict]]:
+    """The same rows, and a function that gives the ``aggregates`` once they have been written, at no further scan.
+
+    Put no shuffle between this and the write: only in a job's last stage does Spark count a repeated task once.
+    The figures are None if Spark saw that there could be no rows and ran nothing.
+    """
+    observation = Observation()
+    watched = rows.observe(observation, *(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    return watched, lambda: dict.fromkeys(aggregates) | observation.get
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps as concurrent Spark jobs, so that a small one does not leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
@@ -135,3 +150,14 @@ def spread(rows: DataFrame) -> DataFrame:
     """Give every core some rows before costly per-row work. Input that is wide enough is left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, rows.columns[0]) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A few rows of figures from the driver as a DataFrame. They go through Arrow, which needs no Python worker."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields), schema)
+
+
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns through a generator, which stops Spark from copying them into later filters and loops."""
+    return rows.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
