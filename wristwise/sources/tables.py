@@ -84,12 +84,16 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 def read_feeds(spark: SparkSession, source: str, data_types: Iterable[str] = DATA_TYPES) -> DataFrame:
     """The device feeds as one long table that adds ``data_type`` and ``value``; copies still included."""
-    return stack(
-        read_table(spark, source, FEED_TABLES[data_type]).withColumns(
-            {"data_type": F.lit(data_type), "value": F.col(VALUE_COLUMNS[data_type]).cast("double")}
-        )
-        for data_type in data_types
-    )
+    return stack(_as_long(read_table(spark, source, FEED_TABLES[data_type]), data_type) for data_type in data_types)
+
+
+def stream_feeds(spark: SparkSession, source: str) -> DataFrame:
+    """``read_feeds`` as one stream. Each batch takes all new files of all feeds, which keeps them in step."""
+    return stack(_as_long(stream_table(spark, source, table), data_type) for data_type, table in FEED_TABLES.items())
+
+
+def _as_long(feed: DataFrame, data_type: str) -> DataFrame:
+    return feed.withColumns({"data_type": F.lit(data_type), "value": F.col(VALUE_COLUMNS[data_type]).cast("double")})
 
 
 def distinct_readings(readings: DataFrame, *columns: str) -> DataFrame:

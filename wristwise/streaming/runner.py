@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wristwise.sources.store import Output
 
@@ -18,13 +19,18 @@ def run_stream(
     stop Spark repeats the unfinished batch, and since every merge can be applied twice without effect,
     nothing is lost or counted twice.
     """
+    run_query(stream.writeStream.foreachBatch(lambda batch, _: merge(batch)), f"{out.path}/_progress", interval)
+    if not out.table(result).exists():
+        merge(stream.sparkSession.createDataFrame([], stream.schema))
+    return out.table(result).read()
+
+
+def run_query(writer: DataStreamWriter, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+    """Run a query from its ``checkpoint`` until it has caught up, or with an ``interval`` until it is stopped."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(lambda batch, _: merge(batch)).trigger(**trigger)
-    query = writer.option("checkpointLocation", f"{out.path}/_progress").start()
+    query = writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    if not out.table(result).exists():
-        merge(stream.sparkSession.createDataFrame([], stream.schema))
-    return out.table(result).read()
+    return query
