@@ -17,6 +17,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._as_path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path in full, with its scheme. A catalog would look for a relative one in its warehouse."""
+        return self._system.makeQualified(self._as_path(path)).toString()
+
     def glob(self, folder: str, pattern: str) -> list[str]:
         """The matches below ``folder``, relative to it."""
         matches = self._system.globStatus(self._as_path(f"{folder}/{pattern}")) or []
