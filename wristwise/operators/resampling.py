@@ -189,9 +189,9 @@ def _filled(name: str, numeric: bool) -> Column:
 def alignment_counts(
     series: Series, step_seconds: Column | int, rules: dict[str, BinRule], fill: Column | str | None
 ) -> DataFrame:
-    """Per series, the ``resampled_rows`` that ``full_grid`` keeps and the null cells that it fills or drops.
+    """Per series: the ``resampled_rows`` that ``full_grid`` keeps, their span, and the null cells it fills or drops.
 
-    Both follow from how many bins hold a value and from the first and last of them, so no grid is made.
+    All follow from how many bins hold a value and from the first and last of them, so no grid is made.
     """
     gappy = {name: rule for name, rule in rules.items() if rule.empty is None}
     configured = series.with_columns(_step=F.lit(step_seconds), _fill=F.lit(fill).cast("string"))
@@ -210,7 +210,9 @@ def alignment_counts(
         complete &= known.isNotNull() | ~F.lit(rule.expected)
     drops_gaps = (method == "drop") & reduce(or_, (rule.expected for rule in gappy.values()), F.lit(False))
     n_rows = F.when(drops_gaps, F.count_if(complete)).otherwise(n_bins)
-    return occupied.aggregate("_fill", resampled_rows=n_rows, gaps_filled=filled).drop("_fill")
+    kept = F.when(~drops_gaps | complete, F.col(BIN))
+    hours = (F.max(kept) - F.min(kept)) * F.first("_step") / 3600
+    return occupied.aggregate("_fill", resampled_rows=n_rows, gaps_filled=filled, hours_covered=hours).drop("_fill")
 
 
 def native_cadence(series: Series) -> DataFrame:

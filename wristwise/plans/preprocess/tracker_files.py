@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wristwise.operators.cleaning import clean, validation_counts
@@ -54,16 +54,15 @@ def preprocess_tracker_uploads(
     records = materialize(_latest_records(screened.where(is_accepted())))
     timed = Series.of(records.where(F.col("ts").isNotNull()), SERIES, RECORD_ORDER, size=grid_size(step))
     with clean(timed, list(COLUMN_TYPES)).cached() as cleaned:
-        grid = full_grid(cleaned, step, _bin_rules(cleaned), fill_method, only_kept=True)
-        value = F.coalesce(*(F.when(F.col("data_type") == kind, F.col(name)) for kind, name in VALUE_COLUMNS.items()))
-        bins = grid.rows.withColumn("metric_value", value)
+        grid = full_grid(cleaned, step, bin_rules(cleaned), fill_method, only_kept=True)
+        bins = grid.rows.withColumn("metric_value", own_value())
         bins = bins.select(*SERIES, "bin_start", "metric_value", "sleep_stage", "is_outlier")
         aligned = out.write("aligned", bins, partition_by=["data_type"], rebalance=False)
         out.write_all(
             {
                 "quarantine": rejected_files(screened),
                 "validation_report": validation_counts(records, cleaned.rows, SERIES, missing_cells("metric_value")),
-                "alignment_report": _alignment_report(cleaned, target_frequency, fill_method),
+                "alignment_report": grid_report(cleaned, target_frequency, fill_method).drop("hours_covered"),
                 "summary": completeness(aligned.withColumnRenamed("bin_start", "ts"), "metric_value"),
             }
         )
@@ -87,7 +86,13 @@ def _latest_records(accepted: DataFrame) -> DataFrame:
     return records.withColumns({column: F.when(data_type == kind, value) for kind, column in VALUE_COLUMNS.items()})
 
 
-def _bin_rules(cleaned: Series) -> dict[str, BinRule]:
+def own_value() -> Column:
+    """Of the standard value columns, the one that belongs to the row's data type."""
+    return F.coalesce(*(F.when(F.col("data_type") == kind, F.col(name)) for kind, name in VALUE_COLUMNS.items()))
+
+
+def bin_rules(cleaned: Series) -> dict[str, BinRule]:
+    """The rules for series of all data types together, each of which is expected to have only its own columns."""
     rules = {
         name: replace(rule, expected=F.col("data_type") == COLUMN_TYPES[name])
         for name, rule in default_rules(cleaned, list(COLUMN_TYPES)).items()
@@ -95,7 +100,8 @@ def _bin_rules(cleaned: Series) -> dict[str, BinRule]:
     return rules | {"is_outlier": any_of(F.greatest(*(f"{name}_outlier" for name in VALUE_COLUMNS.values())))}
 
 
-def _alignment_report(cleaned: Series, target_frequency: str, fill_method: str) -> DataFrame:
+def grid_report(cleaned: Series, target_frequency: str, fill_method: str) -> DataFrame:
+    """Per series, its size and cadence before alignment and what ``alignment_counts`` says about its grid."""
     before = native_cadence(cleaned).select(
         *SERIES,
         F.col("n_readings").alias("original_rows"),
@@ -103,5 +109,5 @@ def _alignment_report(cleaned: Series, target_frequency: str, fill_method: str)
         F.lit(target_frequency).alias("target_frequency"),
         F.lit(fill_method).alias("fill_method"),
     )
-    after = alignment_counts(cleaned, step_of(target_frequency), _bin_rules(cleaned), fill_method)
+    after = alignment_counts(cleaned, step_of(target_frequency), bin_rules(cleaned), fill_method)
     return before.join(after, list(SERIES))
