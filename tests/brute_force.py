@@ -83,3 +83,15 @@ def kept_neighbours(points, places, count=10):
     apart, on_map = (distances(each, each) + np.diag(np.full(len(each), np.inf)) for each in (points, places))
     reach = np.sort(apart, axis=1)[:, count - 1 : count]
     return (np.take_along_axis(apart, np.argsort(on_map, axis=1)[:, :count], axis=1) <= reach).mean()
+
+
+def squared_silhouettes(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """For each point: its mean squared distance to the others of its cluster, to the nearest other, and its score."""
+    found = []
+    for i, point in enumerate(points):
+        squares, is_own = ((points - point) ** 2).sum(axis=1), labels == labels[i]
+        own = squares[is_own].sum() / (is_own.sum() - 1) if is_own.sum() > 1 else np.nan
+        other = min((squares[labels == label].mean() for label in np.unique(labels[~is_own])), default=np.nan)
+        greater = np.maximum(own, other)
+        found.append((own, other, (other - own) / greater if greater >= 1e-9 else 0))
+    return np.array(found)

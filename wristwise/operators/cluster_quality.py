@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wristwise.functions.numbers import TOLERANCE, named, or_zero, percent
-from wristwise.functions.vectors import POINT
+from wristwise.functions.vectors import POINT, axes
 from wristwise.operators.blocks import BLOCK
 from wristwise.operators.dbscan import NOISE
 from wristwise.operators.groups import GROUP_ROWS, AnyGroups, Groups
@@ -18,22 +18,28 @@ from wristwise.operators.tasks import STRIP_CELLS, Arrays, for_every_block, lott
 from wristwise.session import Limits, materialize
 
 RARE_SHARE = 0.05
-FIRST_PROBES = 2_048
+FIRST_PROBES, ALL_PROBES = 2_048, 2**60
 
 # A silhouette is reported once this many of its standard errors fit within this error.
 STANDARD_ERRORS, SILHOUETTE_ERROR = 3.5, 0.02
 
 
+def probes_for(exact: bool) -> int:
+    """The ``first_probes`` of a silhouette that is exact, at quadratic cost, or within its stated error."""
+    return ALL_PROBES if exact else FIRST_PROBES
+
+
 def silhouettes(labelled: Groups, first_probes: int = FIRST_PROBES) -> DataFrame:
     """The mean silhouette of each group under each ``labelling``, a place in its points' array of ``labels``.
 
     Points become probes in the order of a hash of their ids, and each is measured exactly against all points.
     A group gets about ``first_probes`` of them, then twice as many until the measured error is small enough or
     none are left. The work is thus linear, and the rule is the same at every size. One cluster alone gives null.
+    ``n_probes`` tells how many were measured.
     """
     keys, n, total = list(labelled.keys), F.sum("n_probes"), F.sum("total")
     variance = F.try_divide(F.sum("squares") - total * total / n, n - 1) * (1 / n - 1 / F.max("n_points"))
-    figures = {"silhouette": total / n, "unsure": STANDARD_ERRORS**2 * variance > SILHOUETTE_ERROR**2}
+    figures = {"silhouette": total / n, "n_probes": n, "unsure": STANDARD_ERRORS**2 * variance > SILHOUETTE_ERROR**2}
     sums, covered = materialize(_probe_sums(labelled, 0, first_probes)), first_probes
     while True:
         estimates = sums.groupBy(*keys, "labelling").agg(*named(figures))
@@ -93,6 +99,41 @@ def _distance_sums(members: Arrays, probes: Arrays) -> Arrays:
     return {name: np.concatenate([part.ravel() for part in parts]) for name, parts in zip(names, zip(*found))}
 
 
+def squared_silhouettes(clustered: AnyGroups, dimensions: int) -> AnyGroups:
+    """Score every point exactly, in linear time, by mean squared distances. For groups of few clusters.
+
+    A point's mean squared distance to a cluster is that to the cluster's mean plus the cluster's variance, so a few
+    sums per cluster replace all pairs. Adds ``own_distance`` to the other points of its cluster (null if alone),
+    ``other_distance`` to the nearest other cluster (null without one), and the ``silhouette``, which is 0 if either
+    is null or both are next to nothing.
+    """
+    coordinates = axes(dimensions)
+    moments = {"centre": F.array(*map(F.avg, coordinates)), "variance": sum(map(F.var_pop, coordinates))}
+    clusters = clustered.aggregate("cluster_id", size=F.count("*"), **moments)
+    listed = F.collect_list(F.struct("cluster_id", "size", *moments)).alias("_clusters")
+
+    def mean_square(cluster: Column) -> Column:
+        gaps = [x - cluster["centre"][axis] for axis, x in enumerate(coordinates)]
+        return sum(gap * gap for gap in gaps) + cluster["variance"]
+
+    def within(cluster: Column) -> Column:
+        without_itself = F.try_divide(mean_square(cluster) * cluster["size"], cluster["size"] - 1)
+        return F.when(cluster["cluster_id"] == F.col("cluster_id"), without_itself)
+
+    def between(cluster: Column) -> Column:
+        return F.when(cluster["cluster_id"] != F.col("cluster_id"), mean_square(cluster))
+
+    own, other = F.col("own_distance"), F.col("other_distance")
+    score = or_zero(F.when(F.greatest(own, other) >= TOLERANCE, (other - own) / F.greatest(own, other)))
+    return (
+        clustered.with_table(materialize(clusters.groupBy(*clustered.keys).agg(listed)))
+        .with_columns(own_distance=F.array_max(F.transform("_clusters", within)))
+        .with_columns(other_distance=F.array_min(F.transform("_clusters", between)))
+        .with_columns(silhouette=score)
+        .drop("_clusters")
+    )
+
+
 def davies_bouldin(clustered: Groups, dimensions: int) -> DataFrame:
     """Each group's ``n_points``, ``n_labels`` and exact Davies-Bouldin index.
 
@@ -104,19 +145,20 @@ def davies_bouldin(clustered: Groups, dimensions: int) -> DataFrame:
     clusters = Groups.of(clusters, keys, ["cluster_id"], limit=Limits.of(clusters.sparkSession).model_points)
 
     def whole(small: DataFrame) -> DataFrame:
-        return per_group([small], keys, lambda own: _worst_likeness(own, own), fields)
+        return per_group([small], keys, lambda own: worst_likeness(own, own), fields)
 
     def in_blocks(large: DataFrame) -> DataFrame:
         others = for_every_block(clusters, large.withColumnRenamed(BLOCK, "other"))
         sides = for_every_block(clusters, large, "other"), others
-        parts = per_group(sides, [*keys, BLOCK, "other"], _worst_likeness, fields, clusters.large_tasks)
+        parts = per_group(sides, [*keys, BLOCK, "other"], worst_likeness, fields, clusters.large_tasks)
         return parts.groupBy(*keys, "cluster_id", "size").agg(F.max("likeness").alias("likeness"))
 
     totals = {"n_points": F.sum("size"), "n_labels": F.count("*").cast("int"), "davies_bouldin": F.avg("likeness")}
     return clusters.gather(whole, in_blocks).groupBy(keys).agg(*named(totals))
 
 
-def _worst_likeness(own: Arrays, others: Arrays) -> Arrays:
+def worst_likeness(own: Arrays, others: Arrays) -> Arrays:
+    """For each cluster, the greatest ratio of its and another's ``scatter`` to the distance of their centres."""
     worst, height = [], max(STRIP_CELLS // len(others["centre"]), 1)
     for top in range(0, len(own["centre"]), height):
         apart = np.linalg.norm(own["centre"][top : top + height, None] - others["centre"], axis=2)

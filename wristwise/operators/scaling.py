@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wristwise.functions.numbers import TOLERANCE, finite, named, or_zero
 from wristwise.functions.vectors import POINT
 from wristwise.operators.groups import AnyGroups
+from wristwise.operators.joins import lookup
 
 
 def _moments(columns: Sequence[str]) -> dict[str, Column]:
@@ -35,8 +36,8 @@ def standardize(groups: AnyGroups, columns: Sequence[str]) -> AnyGroups:
     return groups.with_totals(**moments).with_columns(**{POINT: point, "means": F.array(*means)}).drop(*moments)
 
 
-def population_scaling(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per column: its ``axis``, ``feature`` name, ``mean`` and ``deviation`` over all rows."""
+def population_scaling(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """One row per column: its ``axis``, ``feature`` name, ``mean`` and ``deviation``, over all rows or per key."""
     axes = (
         F.struct(
             F.lit(axis).alias("axis"),
@@ -46,7 +47,18 @@ def population_scaling(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
         for axis, column in enumerate(columns)
     )
-    return rows.agg(*named(_moments(columns))).select(F.inline(F.array(*axes)))
+    return rows.groupBy(*keys).agg(*named(_moments(columns))).select(*keys, F.inline(F.array(*axes)))
+
+
+def scaled_by(
+    rows: DataFrame, scaling: DataFrame, columns: Sequence[str], keys: Sequence[str], n_keys: int
+) -> DataFrame:
+    """Add the ``point`` that a ``population_scaling`` for at most ``n_keys`` keys gives each row."""
+    in_order = F.sort_array(F.collect_list(F.struct("axis", "mean", "deviation"))).alias("_axes")
+    moments = (F.col("_axes")[axis] for axis in range(len(columns)))
+    point = F.array(*(_z_score(column, own["mean"], own["deviation"]) for column, own in zip(columns, moments)))
+    scaled = lookup(rows, scaling.groupBy(*keys).agg(in_order), keys, table_rows=n_keys)
+    return scaled.withColumn(POINT, point).drop("_axes")
 
 
 @dataclass(frozen=True)

@@ -3,22 +3,27 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wristwise.functions.health import BEHAVIOR_LABELS, DAILY_METRICS, behavior_label, daily_averages
 from wristwise.functions.numbers import named
-from wristwise.functions.vectors import POINT, coordinates, distance
-from wristwise.operators.cluster_quality import davies_bouldin, silhouettes
+from wristwise.functions.vectors import coordinates
+from wristwise.operators.cloud import Cloud
+from wristwise.operators.cluster_quality import ALL_PROBES, silhouettes
 from wristwise.operators.dbscan import DBSCAN
 from wristwise.operators.groups import Groups
 from wristwise.operators.kmeans import KMeans, flag_distant, nearest_centre
+from wristwise.operators.population_kmeans import PopulationKMeans
+from wristwise.operators.population_quality import groupings, probed_silhouettes
 from wristwise.operators.scaling import population_scaling, standardize
 from wristwise.plans.daily.scores import AVERAGES
 from wristwise.plans.inputs import WEARER, model_groups, population_points
 from wristwise.plans.modelling.clusters import cluster_population
-from wristwise.session import materialize, side_by_side
+from wristwise.session import materialize, side_by_side, small_table
 from wristwise.sources.store import Output
 from wristwise.sources.tables import read_table
 
@@ -30,6 +35,10 @@ WARN_SHARE, PRAISE_SHARE = 0.4, 0.5
 
 # Comparing cluster counts needs centres only this close to their means, in standard deviations.
 SWEEP_TOLERANCE = 0.02
+SWEEP_COLUMNS = (
+    "n_clusters int, cluster_id int, total_days long, centre_heart_rate double, centre_steps double, "
+    "centre_sleep_hours double, n_days long, inertia double, silhouette double, davies_bouldin double"
+)
 
 
 def _own_behaviors(spark: SparkSession, source: str) -> Groups:
@@ -93,35 +102,33 @@ def population_dbscan_days(spark: SparkSession, source: str) -> DataFrame:
     return clustered.rows.select("record_id", "wearer_id", "is_core", "cluster_id")
 
 
-def cluster_count_sweep(spark: SparkSession, source: str, max_clusters: int = 10) -> DataFrame:
+def cluster_count_sweep(
+    spark: SparkSession, source: str, max_clusters: int = 10, exact_silhouette: bool = False
+) -> DataFrame:
     """Centres, sizes, inertia and quality scores of two to ``max_clusters`` behaviours over all days.
 
-    All counts are fitted and scored in the same passes, with one row per day that holds a label for each.
+    All counts are seeded, fitted and scored in the same passes. Beyond 2,048 days a silhouette is within 0.02,
+    unless ``exact_silhouette`` has all pairs of days measured.
     """
     days = read_table(spark, source, "daily_metrics").select("record_id", *DAILY_METRICS)
     points = population_points(days, population_scaling(days, DAILY_METRICS), ["record_id"]).drop(*DAILY_METRICS)
-    kmeans = KMeans(DIMENSIONS, tolerance=SWEEP_TOLERANCE, rank_axis=STEPS_AXIS, descending=True)
-    count_distinct = points.rows.select(POINT).distinct().limit(max_clusters + 1).count
-    fits, n_distinct = side_by_side(spark, lambda: kmeans.fit_each(points, range(2, max_clusters + 1)), count_distinct)
-    centres = sorted((fit.centres for fit in fits.collect() if fit.n_clusters < n_distinct), key=len)
-    models = F.from_json(F.lit(json.dumps(centres)), "array<array<array<double>>>")
-
-    distances = F.transform(models, lambda model: kmeans.distances(model))
-    labelled = points.with_columns(labels=F.transform(distances, nearest_centre)).map(materialize)
-    assigned = labelled.rows.select("record_id", POINT, F.posexplode("labels").alias("labelling", "cluster_id"))
-    trials = Groups.all_large(assigned, ["labelling"], ["record_id"], max_clusters - 1, points.large_rows)
-    means, indices = side_by_side(spark, lambda: silhouettes(labelled), lambda: davies_bouldin(trials, DIMENSIONS))
-
-    centre = models[F.col("labelling")][F.col("cluster_id")]
-    clusters = trials.aggregate("cluster_id", n_days=F.count("*"), inertia=F.sum(distance(F.col(POINT), centre) ** 2))
-    clusters = clusters.withColumns({"n_clusters": F.col("labelling") + 2, "centre": centre})
-    return clusters.join(means, "labelling").join(indices, "labelling").select(
-        "n_clusters",
-        "cluster_id",
-        F.col("n_points").alias("total_days"),
-        *(F.col("centre")[axis].alias(f"centre_{metric}") for axis, metric in enumerate(DAILY_METRICS)),
-        "n_days",
-        "inertia",
-        "silhouette",
-        "davies_bouldin",
-    )
+    cloud, kmeans = Cloud.of(points.rows, points.order), PopulationKMeans(tolerance=SWEEP_TOLERANCE)
+    candidates = kmeans.candidates(cloud)
+    fits = kmeans.refine(cloud, candidates, range(2, min(max_clusters + 1, len(candidates.weights))))
+    models = [centres[np.lexsort((*centres.T, -centres[:, STEPS_AXIS]))] for centres in fits.values()]
+
+    def mean_silhouettes() -> Sequence[float]:
+        if not exact_silhouette:
+            return probed_silhouettes(cloud, models, points.large_rows)
+        listed = F.from_json(F.lit(json.dumps([own.tolist() for own in models])), "array<array<array<double>>>")
+        labels = F.transform(listed, lambda centres: nearest_centre(KMeans(DIMENSIONS).distances(centres)))
+        means = silhouettes(points.with_columns(labels=labels).map(materialize), ALL_PROBES)
+        return [row.silhouette for row in means.orderBy("labelling").collect()]
+
+    scores = side_by_side(spark, lambda: groupings(cloud, models), mean_silhouettes) if models else ()
+    rows = [
+        (len(centres), cluster_id, points.large_rows, *centre, size, inertia, silhouette, grouping.davies_bouldin)
+        for centres, grouping, silhouette in zip(models, *scores)
+        for cluster_id, (centre, size, inertia) in enumerate(zip(centres, grouping.sizes, grouping.inertias))
+    ]
+    return small_table(spark, rows, SWEEP_COLUMNS)

@@ -1,23 +1,31 @@
-"""Queries that cluster and project heart rate windows."""
+"""Queries that cluster and project feature windows."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wristwise.functions.vectors import POINT
-from wristwise.operators.cluster_quality import quality_scores
+from wristwise.functions.numbers import named
+from wristwise.functions.vectors import POINT, axes
+from wristwise.operators.cloud import Cloud
+from wristwise.operators.cluster_quality import probes_for, quality_scores, squared_silhouettes
 from wristwise.operators.dbscan import DBSCAN
 from wristwise.operators.features import BASIC_FEATURES, BASIC_WINDOW, window_features
 from wristwise.operators.groups import Groups
-from wristwise.operators.kmeans import KMeans, recentre
+from wristwise.operators.joins import lookup
+from wristwise.operators.kmeans import KMeans, nearest_centre, recentre
 from wristwise.operators.pca import project
-from wristwise.operators.scaling import population_scaling, standardize
-from wristwise.plans.inputs import POPULATION, WEARER, heart_rate_series, model_groups, population_points
-from wristwise.session import materialize
+from wristwise.operators.population_kmeans import PopulationKMeans
+from wristwise.operators.scaling import population_scaling, scaled_by, standardize
+from wristwise.plans.inputs import POPULATION, SERIES, WEARER, heart_rate_series, model_groups, population_points
+from wristwise.plans.modelling.features import window_features_basic
+from wristwise.session import materialize, side_by_side
 from wristwise.sources.store import Output
+from wristwise.sources.tables import DATA_TYPES
 
 CLUSTER_METHODS = ("kmeans", "dbscan")
 WINDOW = ("wearer_id", "window_id")
@@ -25,6 +33,10 @@ WINDOW = ("wearer_id", "window_id")
 # Centres shared by everyone may stop this close to their means, in standard deviations.
 POPULATION_TOLERANCE = 2e-3
 
+# Patterns are final once at most this share of the windows is nearer to another pattern's mean than to its own.
+UNSETTLED_SHARE = 0.005
+MAX_PATTERNS = 10
+
 
 def check_cluster_method(method: str) -> None:
     if method not in CLUSTER_METHODS:
@@ -79,15 +91,62 @@ def kmeans_window_clusters(spark: SparkSession, source: str, output: str | None
     return clustered.rows.select(*WINDOW, "mean_value", "cluster_id", "distance")
 
 
+def population_window_silhouettes(
+    spark: SparkSession, source: str, output: str | None = None, n_clusters: int = MAX_PATTERNS
+) -> DataFrame:
+    """Learn patterns of windows per data type from all wearers, and score exactly how well each window fits its own.
+
+    The distances are mean squared ones, to the window's own pattern and to the nearest other. Patterns are numbered
+    by their first window. A data type with fewer different windows than patterns is left out. Writes the ``scaling``,
+    the centres and sizes as ``clusters``, the scored ``windows``, and each type's mean silhouette as ``scores``.
+    """
+    if not 2 <= n_clusters <= MAX_PATTERNS:
+        raise ValueError(f"Unsupported number of clusters {n_clusters}; choose from 2 to {MAX_PATTERNS}")
+    out, dimensions = Output(spark, output, "population_window_silhouettes"), len(BASIC_FEATURES)
+    windows, by_type = materialize(window_features_basic(spark, source)), ["data_type"]
+    scaling = out.write("scaling", population_scaling(windows, BASIC_FEATURES, by_type))
+    points = scaled_by(windows, scaling, BASIC_FEATURES, by_type, len(DATA_TYPES))
+    points = materialize(points.select(*SERIES, "window_id", "mean_value", POINT))
+    fits = side_by_side(spark, *(partial(_patterns, points, data_type, n_clusters) for data_type in DATA_TYPES))
+    models = F.from_json(F.lit(json.dumps(dict(zip(DATA_TYPES, fits)))), "map<string, array<array<double>>>")
+    found = nearest_centre(KMeans(dimensions).distances(models[F.col("data_type")]))
+    labelled = points.where(models[F.col("data_type")].isNotNull()).withColumn("found", found)
+
+    figures = {"centre": F.array(*map(F.avg, axes(dimensions))), "size": F.count("*")}
+    clusters = labelled.groupBy("data_type", "found").agg(F.min(F.struct(*WINDOW)).alias("first"), *named(figures))
+    number = F.row_number().over(Window.partitionBy(by_type).orderBy("first")) - 1
+    clusters = materialize(clusters.withColumn("cluster_id", number))
+    numbers = clusters.select("data_type", "found", "cluster_id")
+    numbered = lookup(labelled, numbers, ["data_type", "found"], table_rows=len(DATA_TYPES) * n_clusters)
+    scored = squared_silhouettes(Groups(("data_type",), WINDOW, None, numbered, len(DATA_TYPES)), dimensions).rows
+    scores = ["mean_value", "cluster_id", "own_distance", "other_distance", "silhouette"]
+    scored = out.write("windows", scored.select(*SERIES, "window_id", *scores))
+    means = scored.groupBy(by_type).agg(F.avg("silhouette").alias("silhouette"), F.count("*").alias("n_scored"))
+    out.write_all({"clusters": clusters.select("data_type", "cluster_id", *figures), "scores": means})
+    return scored
+
+
+def _patterns(points: DataFrame, data_type: str, n_clusters: int) -> list[list[float]] | None:
+    """The centres of one data type, if enough of its points differ at six decimals."""
+    own = points.where(F.col("data_type") == data_type)
+    if own.select(F.transform(POINT, lambda x: F.round(x, 6))).distinct().limit(n_clusters).count() < n_clusters:
+        return None
+    return PopulationKMeans(unsettled=UNSETTLED_SHARE).fit(Cloud.of(own, WINDOW), [n_clusters])[n_clusters].tolist()
+
+
 def dbscan_window_clusters(spark: SparkSession, source: str) -> DataFrame:
     """Each wearer's heart rate windows clustered by density; windows in no cluster get -1."""
     return _density_clusters(spark, source).rows.select(*WINDOW, "is_core", "cluster_id")
 
 
-def cluster_quality_scores(spark: SparkSession, source: str) -> DataFrame:
-    """Silhouette and Davies-Bouldin scores of each wearer's density clusters, with noise as one cluster."""
+def cluster_quality_scores(spark: SparkSession, source: str, exact_silhouette: bool = False) -> DataFrame:
+    """Silhouette and Davies-Bouldin scores of each wearer's density clusters, with noise as one cluster.
+
+    Beyond 2,048 windows the silhouette is within 0.02, unless ``exact_silhouette`` has all pairs measured.
+    """
     labelled = materialize(_density_clusters(spark, source).rows.select(*WINDOW, POINT, "cluster_id"))
-    scores = quality_scores(model_groups(labelled, WEARER, "window_id"), len(BASIC_FEATURES))
+    groups = model_groups(labelled, WEARER, "window_id")
+    scores = quality_scores(groups, len(BASIC_FEATURES), probes_for(exact_silhouette)).drop("n_probes")
     return scores.withColumnsRenamed({"n_points": "n_windows", "n_labels": "n_clusters"})
 
 
