@@ -6,12 +6,15 @@ import hashlib
 import math
 import re
 import string
+import unicodedata
 import zlib
 from collections import Counter
-from itertools import chain, groupby
+from itertools import chain, groupby, product
 
 from xxhash import xxh64_intdigest
 
+from wristwise.llm.identifiers import entity_of
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -145,3 +148,70 @@ def importance_sample(
     for rank, doc_id in enumerate(eligible[: percent * len(eligible) // 100], 1):
         rows[doc_id]["rank"] = rank
     return rows
+
+
+def repeated_units(texts: dict[int, str | None], min_bytes: int = 40) -> dict[int, list[tuple[int, int]]]:
+    """The ranges of the lines, long sentences and runs of short ones whose normalised text was seen before."""
+
+    def normalised(unit: str) -> str:
+        kept = "".join(c for c in unicodedata.normalize("NFKC", unit).casefold() if c not in string.punctuation)
+        return " ".join(WORD.findall(kept))
+
+    def units_of(text: str, ending: str):
+        cuts = [0, *(found.end() for found in re.finditer(ending, text)), len(text)]
+        pieces = [(start, end, normalised(text[start:end])) for start, end in zip(cuts, cuts[1:])]
+        if ending == "\n":
+            yield from ((start, end, said or "".join(text[start:end].split())) for start, end, said in pieces)
+        pieces = [piece for piece in pieces if piece[2]]
+        for i in range(len(pieces)):
+            forwards = (pieces[i : j + 1] for j in range(i, len(pieces)))
+            for stretches in (forwards, (pieces[j : i + 1] for j in range(i, -1, -1))):
+                joined = ((run[0][0], run[-1][1], " ".join(piece[2] for piece in run)) for run in stretches)
+                yield next((unit for unit in joined if len(unit[2].encode()) >= min_bytes), (0, 0, ""))
+
+    seen, result = set(), {}
+    for doc_id, text in sorted(texts.items()):
+        found = {unit for ending in ("\n", r"[.!?] +|\n") for unit in units_of(text or "", ending) if unit[2]}
+        removed, reached = set(), {}
+        for start, end, said in sorted(found, key=lambda unit: (unit[0], -unit[1])):
+            if start >= reached.get(said, 0):
+                removed.update(range(start, end) if said in seen else ())
+                seen.add(said)
+                reached[said] = end
+        result[doc_id] = runs(removed)
+    return result
+
+
+def personal_spans(texts: dict[int, str | None], max_disclosure: float = 0.95) -> dict[int, list[tuple]]:
+    """The identifiers, and the terms whose mutual information with an entity is too much of that entity's own."""
+
+    def ladder(term: str) -> list[str]:
+        lowered = "".join(character.lower()[0] for character in term)
+        return [lowered, lowered[:3] + "*"] if len(lowered) > 3 else [lowered]
+
+    def free_terms(text: str) -> list[re.Match]:
+        covered = {i for _, start, end in identifiers(text) for i in range(start, end)}
+        return [term for term in re.finditer(r"\w+", text) if covered.isdisjoint(range(*term.span()))]
+
+    distinct = [text or "" for text in set(texts.values())]
+    n_term, n_entity, n_both, n = Counter(), Counter(), Counter(), len(distinct)
+    for text in distinct:
+        entities = {entity_of(text, span) for span in identifiers(text)}
+        n_term.update({level for term in set(re.findall(r"\w+", text)) for level in ladder(term)})
+        n_entity.update(entities)
+        if entities:
+            n_both.update(product(entities, {level for term in free_terms(text) for level in ladder(term[0])}))
+    risky = {
+        term
+        for (entity, term), both in n_both.items()
+        if n_entity[entity] < n
+        and both >= min(2, n_term[term])
+        and math.log(both * n / n_entity[entity] / n_term[term]) >= max_disclosure * math.log(n / n_entity[entity])
+    }
+
+    def spans_of(text: str) -> list[tuple]:
+        telling = (term for term in free_terms(text) if ladder(term[0])[0] in risky)
+        hidden = [("removed" if risky >= set(ladder(term[0])) else "generalised", *term.span()) for term in telling]
+        return sorted(identifiers(text) + hidden, key=lambda span: span[1])
+
+    return {doc_id: spans_of(text or "") for doc_id, text in texts.items()}

@@ -1,5 +1,6 @@
 """Removal of lines, sentences and paragraphs that occurred before."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tests.llm import brute_force
@@ -12,7 +13,7 @@ NOTICE = "All the five rights of this made-up notice are reserved."
 def test_the_earliest_spelling_stays_and_offsets_refer_to_the_original(spark):
     respelled = "ALL  the ﬁve rights, of this made-up notice are reserved\r"
     texts = [f"Ok.\n{NOTICE}\n{NOTICE}", f"😀\n{respelled}\nOk.", f"Before. {NOTICE} After.", *ODD_TEXTS]
-    rows = list(by_id(remove_repeated_units(documents(spark, texts))).values())
+    rows = list(by_id(remove_repeated_units(documents(spark, texts), chance_uses=3)).values())
     assert [row["text"] for row in rows[:3]] == [f"Ok.\n{NOTICE}\n", "😀\nOk.", "Before. After."]
     assert [ranges(row["removed"]) for row in rows[:3]] == [[(61, 117)], [(2, 60)], [(8, 65)]]
     assert [(row["removed"], row["text"]) for row in rows[3:]] == [([], text or "") for text in ODD_TEXTS]
@@ -28,7 +29,7 @@ def test_short_units_go_only_as_part_of_a_repeated_passage(spark):
     menu = "Home\nAbout us\nProducts\nContact\nHelp and support\n"
     chant = "We came. We saw. We left. It rained all day long. "
     texts = [menu + chant, f"Start\n{menu}End", f"First. {chant}Last.", "Home\nWe saw. We came.\nContact\nProducts\nHelp"]
-    rows = by_id(remove_repeated_units(documents(spark, [*texts, "Spam. " * 18])))
+    rows = by_id(remove_repeated_units(documents(spark, [*texts, "Spam. " * 18]), chance_uses=3))
     assert [row["text"] for row in rows.values()] == [texts[0], "Start\nEnd", "First. Last.", texts[3], "Spam. " * 9]
 
 
@@ -39,10 +40,10 @@ def test_a_short_line_goes_whatever_stands_around_it(spark):
     assert [row["text"] for row in rows.values()] == [texts[0], "\n".join(around[1]), "Back to top", "Bye\n"]
 
 
-def test_terse_lines_go_once_they_are_too_common_for_chance(spark):
+def test_terse_lines_can_be_spared_until_they_are_too_common_for_chance(spark):
     lines = ["Read more"] * 4 + ["* * *"] * 4 + ["Yes."] * 3
     texts = [f"{prose(20, seed)}\n\n{line}" for seed, line in enumerate(lines)]
-    rows = by_id(remove_repeated_units(documents(spark, texts)))
+    rows = by_id(remove_repeated_units(documents(spark, texts), chance_uses=3))
     last_lines = [row["text"].split("\n\n")[1] for row in rows.values()]
     assert last_lines == ["Read more", "", "", "", "* * *", "", "", "", "Yes.", "Yes.", "Yes."]
 
@@ -67,6 +68,18 @@ def test_lines_match_a_scan_in_order_with_a_common_line_and_a_long_text(spark):
         assert rows[doc_id]["text"] == "".join(character for i, character in enumerate(text) if i not in removed)
 
 
+def test_the_default_units_match_brute_force(spark):
+    random = np.random.default_rng(4)
+    parts = [NOTICE, NOTICE.upper(), "Yes.", "We came.", "It rained all day long!", "* * *", "", "Ｒead  more", "Ok?"]
+    parts += [prose(n_words, n_words) for n_words in range(1, 25)]
+    endings = (zip(random.choice(parts, 6), random.choice([" ", " ", "\n", "\n\n"], 6)) for _ in range(60))
+    texts = ["".join(part + ending for part, ending in own) for own in endings] + ODD_TEXTS
+    rows = by_id(remove_repeated_units(documents(spark, texts)))
+    expected = brute_force.repeated_units(dict(enumerate(texts)))
+    assert {doc_id: ranges(row["removed"]) for doc_id, row in rows.items()} == expected
+    assert rows[len(texts) - 1]["text"] == "\n\nsame\n \n \n"
+
+
 def test_paragraphs_go_by_rank_with_nulls_last_and_ties_by_id(spark):
     docs = documents(spark, [f"{i}\n\n{NOTICE.replace(' ', chr(10), i)}" for i in range(4)])
     rank = F.lit([None, 9, 2, 2])[F.col("doc_id").cast("int")]

@@ -53,15 +53,15 @@ def remove_repeated_units(
     endings: Sequence[str] = (LINES, SENTENCES),
     min_bytes: int = 40,
     rank: Column | None = None,
-    chance_uses: int = 3,
+    chance_uses: int = 1,
 ) -> DataFrame:
     """Keep only the earliest occurrence of each unit: by ``rank`` (nulls last), then ``doc_id``, then offset.
 
     Each pattern of ``endings`` cuts the text into units. By default those are its lines and the sentences within
     them, so that a passage pasted into the middle of a line is found too. Every whole line that is not blank is
-    compared on its own. A short one of only a word or two is taken for chance unless the corpus has it more than
-    ``chance_uses`` times. Units of under ``min_bytes`` when normalised are also hashed with those that follow and
+    compared on its own. Units of under ``min_bytes`` when normalised are also hashed with those that follow and
     with those before, up to that length, so a short sentence goes with a repeated passage but never on its own.
+    Raise ``chance_uses`` to spare short lines of a word or two that the corpus has no more often than that.
 
     For each distinct document: ``doc_id``, the maximal ``removed`` ranges as code points of the original text
     (end exclusive), and the ``text`` that remains, which is empty for a null one.
