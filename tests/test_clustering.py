@@ -6,6 +6,7 @@ import pytest
 from tests import brute_force
 from tests.support import COMPILED, assert_same_rows, frame, limits, settings, to_pandas
 from wristwise.operators import lloyd as lloyd_steps
+from wristwise.operators.cell_search import CellSearch
 from wristwise.operators.cluster_quality import quality_scores
 from wristwise.operators.components import smallest_reachable
 from wristwise.operators.dbscan import DBSCAN
@@ -14,6 +15,7 @@ from wristwise.operators.groups import Groups
 from wristwise.operators.kmeans import KMeans, flag_distant
 from wristwise.operators.lloyd import labels_of, lloyd, squares
 from wristwise.operators.pca import project
+from wristwise.operators.proximity import Space
 
 ONE_TASK, MANY_TASKS = 10**6, 0
 either_way = pytest.mark.parametrize("limit", [ONE_TASK, MANY_TASKS], ids=["one_task", "many_tasks"])
@@ -105,12 +107,12 @@ def dbscan_clouds():
     ]
 
 
-@either_way
-def test_dbscan_is_exact(spark, limit):
+@pytest.mark.parametrize(("limit", "tile_axes"), [(ONE_TASK, (0, 1, 2)), (MANY_TASKS, (0, 1, 2)), (MANY_TASKS, (0, 1))])
+def test_dbscan_is_exact(spark, limit, tile_axes):
     """Covers noise, a long chain, crowded cells that barely touch, a shared border point, and no neighbours."""
     clouds = dbscan_clouds()
     with limits(spark, model_points=100):
-        result = to_pandas(DBSCAN(3, (0, 1, 2)).cluster(groups_of(spark, clouds, limit)).rows, "key", "id")
+        result = to_pandas(DBSCAN(3, tile_axes).cluster(groups_of(spark, clouds, limit)).rows, "key", "id")
     for key, cloud in enumerate(clouds):
         core, labels = brute_force.dbscan(cloud)
         np.testing.assert_array_equal(result[result.key == key].is_core, core)
@@ -118,6 +120,30 @@ def test_dbscan_is_exact(spark, limit):
     assert result.groupby("key").cluster_id.max().tolist()[1:] == [0, 1, 1, -1]
 
 
+def test_comparisons_between_crowded_cells_grow_far_less_than_quadratically(spark):
+    """Two slanted sheets lie just out of reach, though their boxes do not. In a second group one point joins them."""
+    compared = spark.sparkContext.accumulator(0)
+
+    class CountingSpace(Space):
+        def near(self, a, b):
+            compared.add(len(a) * len(b))
+            return super().near(a, b)
+
+    def comparisons(size):
+        along, up = np.random.default_rng(size).uniform(0.01, 0.27, (2, 2 * size))
+        shift = np.repeat([0, 0.502 / np.sqrt(2)], size)
+        sheets = np.column_stack([along + shift, 0.28 - along + shift, up])
+        bridge = sheets[size // 2] + np.array([1, 1, 0]) * 0.49999 / np.sqrt(2)
+        groups, before = groups_of(spark, [sheets, np.vstack([sheets, bridge])], MANY_TASKS), compared.value
+        rows = CellSearch(CountingSpace(3, (0, 1, 2), 0.5), 5, groups).labelled_rows()
+        sizes = sorted(map(tuple, rows.groupBy("key", "cluster_id").count().collect()))
+        assert sizes == [(0, 0, size), (0, 1, size), (1, 0, 2 * size + 1)]
+        return compared.value - before
+
+    with limits(spark, model_points=1_024), settings(spark, COMPILED):
+        assert comparisons(8_000) < 16**1.6 * comparisons(500)
+
+
 def test_an_overfull_tile_is_cut_along_an_axis_that_is_not_tiled(spark):
     cloud = np.random.default_rng(0).uniform(0, [1, 1, 60], (900, 3))
     dbscan, points = DBSCAN(3, (0, 1)), groups_of(spark, [cloud], MANY_TASKS)

@@ -1,7 +1,8 @@
 """Exact DBSCAN for every group of points, without listing the pairs of neighbours.
 
 A small group is solved in one task. A large one is laid on a grid of *cells* so fine that the points of a
-cell are all neighbours (Gan and Tao, "DBSCAN Revisited", 2015). Then:
+cell are all neighbours (Gan and Tao, "DBSCAN Revisited", 2015). In up to three dimensions a cell has few
+neighbours, and ``cell_search`` works on the cells alone. In more:
 
 1. A cell with enough points holds only core points. Only the few points of other cells count neighbours.
 2. One core point per cell is linked with some of the others, which already joins the cells into large *regions*.
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from wristwise.functions.numbers import TOLERANCE, or_zero
 from wristwise.functions.vectors import POINT, axes
+from wristwise.operators.cell_search import NOISE, CellSearch
 from wristwise.operators.components import smallest_reachable, spanning_stars
 from wristwise.operators.groups import Groups
 from wristwise.operators.joins import count_up_to, lookup
@@ -31,7 +33,6 @@ from wristwise.operators.series import POSITION, Series
 from wristwise.operators.tasks import Arrays, label_rows
 from wristwise.session import Limits, materialize, stage
 
-NOISE = -1
 CROWDED_CELL = 32
 LINK = "node long, other long"
 
@@ -51,9 +52,10 @@ class DBSCAN:
     def cluster(self, points: Groups) -> Groups:
         """Add ``is_core`` and ``cluster_id``, which counts from 0 by smallest core id; -1 is noise."""
         fields = "is_core boolean, cluster_id int"
+        search = CellSearch if len(self.tile_axes) == self.dimensions <= 3 else _GridSearch
         return points.map(
             lambda small: label_rows([small], points.keys, points.row_id, self._solve, fields),
-            lambda _: _GridSearch(self, points).labelled_rows(),
+            lambda _: search(self.space, self.min_points, points).labelled_rows(),
         )
 
     @property
@@ -77,9 +79,8 @@ class DBSCAN:
 class _GridSearch:
     """The four steps for the large groups. A distinct point is named by its smallest row id, its ``node``."""
 
-    def __init__(self, settings: DBSCAN, groups: Groups):
-        self.groups, self.keys, self.min_points = groups, list(groups.keys), settings.min_points
-        self.space = settings.space
+    def __init__(self, space: Space, min_points: int, groups: Groups):
+        self.space, self.min_points, self.groups, self.keys = space, min_points, groups, list(groups.keys)
         self.by_node, self.by_region = [*self.keys, "node"], [*self.keys, "region"]
         self.meet = partial(self.space.meet, keys=self.keys, tasks=groups.large_tasks)
 

@@ -36,9 +36,14 @@ class Space:
     tile_axes: tuple[int, ...]
     radius: float
 
+    @property
+    def reach(self) -> float:
+        """The greatest squared distance of two near points, with room for rounding."""
+        return self.radius**2 + 1e-12
+
     def near(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Which points of ``a`` are near which points of ``b``."""
-        return np.concatenate([strip <= self.radius**2 + 1e-12 for strip in squared_distances(a, b)])
+        return np.concatenate([strip <= self.reach for strip in squared_distances(a, b)])
 
     def shelve(self, points: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The points, stored with their ``tile`` and ``shelf``.
