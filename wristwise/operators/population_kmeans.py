@@ -3,6 +3,7 @@
 A fixed number of passes each draw several hundred candidates, with odds that follow the squared distance to those
 drawn before. One more pass weighs each candidate by the points nearest to it. That small stand-in for the data is
 clustered for every cluster count and start, and Lloyd's passes over all points then advance all of them together.
+Starts that fall hopelessly behind drop out, since each further pass is a scan of the data.
 
 ``KMeans`` fits a model to each of millions of groups. Here there is one, so it can stay on the driver, and a pass
 is a single scan that shuffles no points. What the driver holds depends on the parameters, never on the data's size.
@@ -25,6 +26,9 @@ from wristwise.operators.tasks import draws, squared_distances
 # ties fall the same way however the points are ordered and partitioned.
 GRID = 2.0**-20
 
+# A start is given up once, at the pace of its last step, it would need more passes than this to catch the leader.
+PATIENCE = 20
+
 
 @dataclass(frozen=True)
 class Candidates:
@@ -38,8 +42,8 @@ class Candidates:
 class PopulationKMeans:
     """The best of several ``starts`` on standardized points, seeded by ``rounds`` draws of ``oversampling`` points.
 
-    A start has settled when no cluster is empty, every centre is within ``tolerance`` of its points' mean, and
-    moving the centres there would send at most the share ``unsettled`` of the points to another cluster.
+    A start has settled when no cluster is empty, every centre is within ``tolerance`` of its points' mean as for
+    ``KMeans``, and moving the centres there would send at most the share ``unsettled`` of the points elsewhere.
     """
 
     starts: int = 10
@@ -73,11 +77,13 @@ class PopulationKMeans:
         trials = [_Trial(_snapped(centres)) for centres in self._seeds(candidates, counts)] if counts else []
         for _ in range(MAX_PASSES):
             if not (moving := [trial for trial in trials if not trial.settled]):
-                return {k: _best([trial for trial in trials if len(trial.centres) == k]) for k in counts}
+                return {k: next(trial.centres for trial in trials if len(trial.centres) == k) for k in counts}
             models = [(trial.centres, trial.before if self.unsettled < 1 else None) for trial in moving]
             sums = cloud.fold(partial(_pass_sums, models))
             for trial, own in zip(moving, np.split(sums, np.cumsum([len(trial.centres) for trial in moving]))):
                 self._advance(trial, own, candidates)
+            least = {k: min(trial.inertia for trial in trials if len(trial.centres) == k) for k in counts}
+            trials = [trial for trial in trials if trial.hope <= least[len(trial.centres)] * (1 + EQUALLY_GOOD)]
         raise RuntimeError(f"K-means was still moving after {MAX_PASSES} passes")
 
     def _draw(self, drawn: np.ndarray | None, turn: int, points: np.ndarray, tickets: np.ndarray) -> np.ndarray:
@@ -107,8 +113,10 @@ class PopulationKMeans:
             trial.centres, trial.settled = trial.before, True
             return
         means = _snapped(np.divide(sums[:, 2:-1], sizes, out=trial.centres.copy(), where=sizes > 0))
-        at_rest = sizes.all() and np.linalg.norm(means - trial.centres, axis=1).max() <= self.tolerance
-        trial.inertia, trial.settled = inertia, at_rest and self.unsettled >= 1
+        steps, (first, second) = np.linalg.norm(means - trial.centres, axis=1), np.triu_indices(len(means), 1)
+        gap = np.linalg.norm(means[first] - means[second], axis=1).min(initial=1)
+        at_rest = sizes.all() and steps.max() <= self.tolerance * max(gap, GRID)
+        trial.inertia, trial.pace, trial.settled = inertia, sizes[:, 0] @ steps**2, at_rest and self.unsettled >= 1
         if not sizes.all():
             means[sizes.argmin()] = _snapped(candidates.means[nearest(candidates.means, means)[1].argmax()])
         if not trial.settled:
@@ -122,8 +130,14 @@ class _Trial:
     centres: np.ndarray
     before: np.ndarray | None = None
     inertia: float = np.inf
+    pace: float = 0.0
     settled: bool = False
 
+    @property
+    def hope(self) -> float:
+        """The inertia that it may yet reach."""
+        return self.inertia if self.settled else self.inertia - PATIENCE * self.pace
+
 
 def nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each point, the first of the nearest centres and the squared distance to it."""
@@ -153,8 +167,3 @@ def _pass_sums(models: list[tuple], points: np.ndarray, _tickets: np.ndarray) ->
         moved = labels[:0] if before is None else labels[labels != nearest(points, before)[0]]
         found.append(np.column_stack([sums, np.bincount(moved, minlength=len(centres))]))
     return np.vstack(found)
-
-
-def _best(trials: list[_Trial]) -> np.ndarray:
-    least = min(trial.inertia for trial in trials)
-    return next(trial.centres for trial in trials if trial.inertia <= least * (1 + EQUALLY_GOOD))

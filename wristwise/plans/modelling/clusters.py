@@ -110,7 +110,7 @@ def population_window_silhouettes(
     fits = side_by_side(spark, *(partial(_patterns, points, data_type, n_clusters) for data_type in DATA_TYPES))
     models = F.from_json(F.lit(json.dumps(dict(zip(DATA_TYPES, fits)))), "map<string, array<array<double>>>")
     found = nearest_centre(KMeans(dimensions).distances(models[F.col("data_type")]))
-    labelled = points.where(models[F.col("data_type")].isNotNull()).withColumn("found", found)
+    labelled = materialize(points.where(models[F.col("data_type")].isNotNull()).withColumn("found", found))
 
     figures = {"centre": F.array(*map(F.avg, axes(dimensions))), "size": F.count("*")}
     clusters = labelled.groupBy("data_type", "found").agg(F.min(F.struct(*WINDOW)).alias("first"), *named(figures))
