@@ -22,15 +22,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wristwise.llm.batches import Columns, all_characters, code_points, cut_at, map_slices, per_text
-from wristwise.llm.documents import ID, TEXT, distinct_documents, whole_text, with_findings, without_ids
+from wristwise.llm.bloom import BlockedBloomFilter
+from wristwise.llm.documents import (
+    ID,
+    MAX_FILTER_BLOCKS,
+    TEXT,
+    distinct_documents,
+    whole_text,
+    with_findings,
+    without_ids,
+)
 from wristwise.llm.identifiers import Span, entity_of, find_identifiers
-from wristwise.operators.joins import broadcast_if_small, lookup
+from wristwise.operators.joins import lookup, salted_join
 from wristwise.session import releasing_shuffles, stage
 
 TERM = re.compile(r"\w+")
 GENERALISED, REMOVED = "generalised", "removed"
 STEM_LENGTH = 3
 
+# The disclosing terms grow with the corpus, so only a Bloom filter of them is broadcast, and its hits are joined.
+FILTER_BITS_PER_TERM = 16
+
 RESULT_FIELDS = "spans array<struct<kind: string, start: long, end: long>>, text string"
 
 # The terms and generalisations of some texts, and for each distinct use the number of its text and of its term.
@@ -48,12 +60,15 @@ class DisclosurePolicy:
     """When a term counts as disclosing, and what may stand in for it.
 
     max_disclosure: the share of an entity's information that a term must not reach.
-    min_documents: how many documents must hold both, since one meeting says nothing about a probability.
+    min_documents: how many documents must hold both, since one meeting says nothing about a term's other uses.
+    unique_terms: whether one meeting is enough for a term that has no other use. It leads straight to the entity,
+        also to one that is mentioned only once, and hiding it touches no document without an identifier.
     generalisations: from specific to broad, functions from lower-case terms to broader terms or nulls.
     """
 
-    max_disclosure: float = 0.98
+    max_disclosure: float = 0.95
     min_documents: int = 2
+    unique_terms: bool = True
     generalisations: Sequence[Callable[[pa.Array], pa.Array]] = (stems,)
 
     def levels(self, terms: pa.Array) -> list[pa.Array]:
@@ -94,9 +109,11 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
 def _sanitised(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     docs = distinct_documents(docs)
     with releasing_shuffles(docs.sparkSession):
-        risky = _disclosing_terms(docs.select(ID, TEXT), policy)
-        uses = _document_terms(docs.select(ID, whole_text()), policy)
-        found = lookup(uses, risky.select("term"), ["term"]).groupBy(ID).agg(F.collect_list("term").alias("risky"))
+        risky = stage(_disclosing_terms(docs.select(ID, TEXT), policy).select("term"))
+        bloom = BlockedBloomFilter.of(risky, "term", FILTER_BITS_PER_TERM, MAX_FILTER_BLOCKS)
+        uses = bloom.probe(_document_terms(docs.select(ID, whole_text()), policy), "term", "passed")
+        found = salted_join(stage(uses.where("passed").drop("passed")), risky, ["term"])
+        found = found.groupBy(ID).agg(F.collect_list("term").alias("risky"))
         marked = with_findings(docs.select(ID, TEXT, F.struct("*").alias("document")), found)
 
     def rewrite(part: pa.RecordBatch) -> Columns:
@@ -116,21 +133,25 @@ def _disclosing_terms(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
         return F.try_divide(information + F.log(n_both / F.col("n_term")), information)
 
     mentions = stage(_mentions(texts))
-    entities = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    entities = entities.where(F.col("n_entity").between(policy.min_documents, n_texts - 1))
+    entities = mentions.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") < n_texts)
     mentions = stage(lookup(mentions, entities, ["entity"]))
 
     # A document's commonest entity has the least information, so a term that cannot disclose it discloses none.
     holders = with_findings(docs, mentions.groupBy(ID).agg(F.max("n_entity").alias("n_entity")), "inner")
     beside = stage(_terms_beside_identifiers(holders.select(ID, "n_entity", whole_text()), policy))
-    terms = _term_counts(texts, policy).where(F.col("n_term") >= policy.min_documents)
+    terms, is_repeated = stage(_term_counts(texts, policy)), F.col("n_entity") >= policy.min_documents
     could_disclose = disclosure(F.least("n_entity", "n_term")) >= policy.max_disclosure
-    candidates = lookup(beside, terms, ["term"]).where(could_disclose).drop("n_entity")
+    repeated_terms = terms.where(F.col("n_term") >= policy.min_documents)
+    candidates = salted_join(beside.where(is_repeated), repeated_terms, ["term"]).where(could_disclose).drop("n_entity")
 
-    pairs = candidates.join(broadcast_if_small(mentions), ID).where(could_disclose)
+    # The candidates lie by term, and a large table is joined salted, so a page full of entities is shared out.
+    pairs = lookup(stage(candidates), mentions.where(is_repeated), [ID]).where(could_disclose)
     pairs = pairs.groupBy("entity", "n_entity", "term", "n_term").agg(F.count("*").alias("n_both"))
-    pairs = pairs.where(F.col("n_both") >= policy.min_documents)
-    judged = pairs.groupBy("term").agg(F.max(disclosure(F.col("n_both"))).alias("disclosure"))
+    shares = pairs.where(F.col("n_both") >= policy.min_documents).select("term", disclosure(F.col("n_both")))
+    if policy.unique_terms:
+        unique = terms.where("n_term = 1").join(beside.select("term").distinct().hint("merge"), "term", "left_semi")
+        shares = shares.union(unique.select("term", F.lit(1.0)))
+    judged = shares.toDF("term", "share").groupBy("term").agg(F.max("share").alias("disclosure"))
     return judged.where(F.col("disclosure") >= policy.max_disclosure)
 
 
