@@ -22,7 +22,7 @@ from wristwise.llm.token_files import ChunkLayout, write_token_files
 END_ID = 50_256
 
 # What the split pattern and the special string treat differently, in every order.
-FRAGMENTS = "a|Z|s|ll|é|日|7|.|'|'re|<|>| |  |\n|\t|\x00|\x1c|\x85|\xa0| |　|😀|endoftext".split("|")
+FRAGMENTS = "a|Z|s|ll|é|日|7|.|'|'re|<|>| |  |\n|\t|\x00|\x1c|\x85|\xa0|\u2003|\u3000|😀|endoftext".split("|")
 TRICKY_TEXTS = st.lists(st.sampled_from([*FRAGMENTS, "|", "<|endoftext|>"]), max_size=25).map("".join)
 
 

@@ -19,7 +19,7 @@ from wristwise.llm.documents import ID, TEXT, ascii_lower, distinct_documents, w
 from wristwise.llm.winnowing import WORD
 from wristwise.operators.blocks import PLACE, cut_in_order, with_block_offsets
 from wristwise.operators.joins import salted_join
-from wristwise.session import materialize, releasing_shuffles, stage
+from wristwise.session import computed_once, materialize, releasing_shuffles, stage
 from wristwise.sources.tables import stack
 
 MAX_BUCKETS = 2**20
@@ -53,7 +53,7 @@ class HashedNgrams:
             return F.transform(firsts, lambda word, i: self._bucket(word, *(words[i + k] for k in range(1, n))))
 
         lines = _lines(texts).groupBy("line").agg(F.count("*").alias("occurrences"))
-        split = _computed_once(lines, words=_words(F.col("line")))
+        split = computed_once(lines, words=_words(F.col("line")))
         buckets = F.concat(*(runs_of(n) for n in range(1, self.max_words + 1))).alias("buckets")
         return split.select(*_line_key(), "occurrences", F.size(words).alias("n_words"), buckets)
 
@@ -74,8 +74,8 @@ class HashedNgrams:
             )
             return F.array_compact(F.array(*features))
 
-        worded = _computed_once(texts, lines=F.filter(F.split(TEXT, "\n"), lambda line: line.rlike(WORD)))
-        edges = _computed_once(
+        worded = computed_once(texts, lines=F.filter(F.split(TEXT, "\n"), lambda line: line.rlike(WORD)))
+        edges = computed_once(
             worded,
             heads=F.transform(lines, lambda line: _words(F.regexp_extract(line, edge, 0))),
             tails=F.transform(lines, lambda line: _words(F.reverse(F.regexp_extract(F.reverse(line), edge, 0)))),
@@ -172,8 +172,3 @@ def _line_key() -> list[Column]:
 
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(ascii_lower(text), F.lit(WORD), 0)
-
-
-def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Columns that come out of a generator are not copied by Spark into the loops that use them."""
-    return rows.select("*", F.inline(F.array(F.struct(*named(columns)))))

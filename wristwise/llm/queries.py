@@ -18,6 +18,7 @@ from wristwise.llm.repeated_units import remove_repeated_units
 from wristwise.llm.simhash import near_duplicate_groups
 from wristwise.llm.token_counts import count_tokens, load_piece_vocabulary
 from wristwise.llm.token_files import write_token_files
+from wristwise.llm.url_filter import ALLOW, BLOCK, judge_urls
 from wristwise.llm.weak_labels import classify_quality
 from wristwise.llm.winnowing import find_contamination
 from wristwise.sources.store import Output
@@ -28,6 +29,9 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 4096
 END_ID = 0
 
+# What is allowed and blocked by host and path, before the list is asked.
+URL_RULES = {"com/": ALLOW, "example.com/en/": BLOCK, "www.example.com/en/": ALLOW, "net/es/": BLOCK, "net/fr/": BLOCK}
+
 
 def _digest(values: Column, separator: str) -> Column:
     return F.sha2(F.array_join(values.cast("array<string>"), separator), 256)
@@ -108,6 +112,15 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     return found.select(ID, "n_words", "n_hit", *items, "contaminated")
 
 
+def url_verdicts(spark: SparkSession, source: str, blocked: str | DataFrame) -> DataFrame:
+    """Whether each page is allowed: by the longest fitting rule, or else unless its URL is on the ``blocked`` list.
+
+    The list is the path of text files with one URL to a line, or a table with a ``url``.
+    """
+    listed = spark.read.text(blocked).toDF("url") if isinstance(blocked, str) else blocked
+    return judge_urls(read_corpus_table(spark, source, "pages"), listed, URL_RULES)
+
+
 def round_trip_digests() -> list[Column]:
     """The number of tokens, and digests of the ids and of the bytes that they decode to."""
     return [
