@@ -14,14 +14,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wristwise.llm.bloom import BlockedBloomFilter
 from wristwise.llm.documents import ID, TEXT, ascii_lower, distinct_documents, whole_text, with_findings, without_ids
-from wristwise.operators.joins import joiner, lookup
+from wristwise.operators.joins import fits_broadcast, joiner
 from wristwise.session import materialize, stage
 from wristwise.sources.tables import stack
 
 # Digits, letters and everything outside ASCII. Java matches single characters by table, and ranges one by one.
 WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
+# A benchmark with too many fingerprints to broadcast sends a Bloom filter of 32 MiB at most, and only hits are joined.
+FILTER_BITS_PER_HASH, MAX_FILTER_BLOCKS = 16, 2**19
+
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 13, min_percent: int = 5
@@ -123,9 +127,13 @@ def _scan(texts: DataFrame, items: DataFrame, windows: list[int]) -> DataFrame:
     """Each document's ``n_words`` and, as ``seeds``, those of its fingerprints that some item has too."""
     counted = _with_words(texts).withColumn("n_words", F.size("words").cast("long"))
     fingerprints = stack(winnow(counted, window).drop("words") for window in windows)
-    marked = lookup(fingerprints, items.select("hash", F.lit(True).alias("is_seed")).distinct(), ["hash"], "left")
+    hashes = materialize(items.select("hash", F.lit(True).alias("is_seed")).distinct())
     # The first window's row stands in for a document that has no seeds.
-    needed = marked.where(F.col("is_seed") | (F.coalesce("position", F.lit(0)) < max(windows)))
+    is_first = F.coalesce("position", F.lit(0)) < max(windows)
+    if not fits_broadcast(hashes):
+        bloom = BlockedBloomFilter.of(hashes, "hash", FILTER_BITS_PER_HASH, MAX_FILTER_BLOCKS)
+        fingerprints = stage(bloom.probe(fingerprints, "hash", "passed").where(F.col("passed") | is_first))
+    needed = joiner(hashes, ["hash"], "left")(fingerprints).where(F.col("is_seed") | is_first)
     seed = F.when(F.col("is_seed"), F.struct("position", "hash"))
     return needed.groupBy(ID, "n_words").agg(F.collect_list(seed).alias("seeds"))
 
