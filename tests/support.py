@@ -75,8 +75,16 @@ def limits(spark: SparkSession, **values: int):
 
 @contextmanager
 def stopped_while_writing(table: str) -> Iterator[None]:
-    """Fail the job at the worst moment: that table's old files are set aside, and its new ones not yet in place."""
-    move = Files.move
+    """Fail the job at the worst moment: that table's old files are set aside, and its new ones not yet in place.
+
+    A job that appends to the table fails right afterwards, before it can note that the rows are stored.
+    """
+    move, append_new = Files.move, Table.append_new
+
+    def appending(target: Table, rows: DataFrame) -> None:
+        append_new(target, rows)
+        if target.path.endswith(f"/{table}"):
+            raise OSError("stopped on purpose")
 
     def failing(files: Files, path: str, target: str) -> None:
         if f"/_work/{table}/" in path and "/_work/" not in target:
@@ -85,6 +93,7 @@ def stopped_while_writing(table: str) -> Iterator[None]:
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
         patch.setattr(Files, "move", failing)
+        patch.setattr(Table, "append_new", appending)
         yield
 
 

@@ -20,9 +20,9 @@ from tests.support import (
 )
 from wristwise.catalog import all_queries
 from wristwise.plans.daily.anomalies import population_isolation_forest
-from wristwise.plans.ingest.merges import merge_late_step_bins, upsert_daily_revisions
+from wristwise.plans.ingest.merges import logged, merge_late_step_bins, upsert_daily_revisions
 from wristwise.plans.ingest.uploads import ingest_tracker_uploads, screen_tracker_uploads
-from wristwise.sources.store import Table
+from wristwise.sources.store import Output, Table
 from wristwise.streaming.days import stream_forest_scoring
 from wristwise.streaming.readings import days_in_reach, stream_sustained_alerts
 from wristwise.streaming.uploads import stream_tracker_uploads
@@ -56,6 +56,19 @@ def test_streams_survive_batches_repeats_and_a_stop(spark, odd_source, tmp_path,
     assert_same_rows(job(spark, source, output, files_per_batch=1), run_statement(name, odd_source))
 
 
+def test_thirty_batches_write_their_own_readings_to_the_log_and_no_others(spark, tmp_path):
+    def bytes_after(first, last):
+        load = spark.range(first, last, numPartitions=1).selectExpr(
+            "xxhash64(id) AS reading_id", f"TIMESTAMP_NTZ '{minute(0)}' AS ts"
+        )
+        with logged(Output(spark, str(tmp_path)), load):
+            return sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+
+    sizes = [bytes_after(-50_000, 0), *(bytes_after(40 * batch - 5, 40 * batch + 40) for batch in range(30))]
+    assert np.diff(sizes).max() < min(1.2 * np.diff(sizes).min(), sizes[0] / 100)
+    assert len(stored(spark, tmp_path, "readings")) == 50_000 + 30 * 40
+
+
 def test_a_stream_without_files_returns_an_empty_table(spark, tmp_path):
     (tmp_path / "heart_rate_readings.parquet").mkdir()
     assert stream_sustained_alerts(spark, str(tmp_path)).isEmpty()

@@ -1,6 +1,7 @@
 """Keep stored tables right while corrected, late and repeated rows arrive.
 
-Each merge reads and writes only the partitions that its load touches, and applying a load twice changes nothing.
+Logs are only appended to, and a merge reads and writes only the partitions that its load touches. Applying a load
+twice changes nothing.
 """
 
 from __future__ import annotations
@@ -101,7 +102,7 @@ def logged(out: Output, load: DataFrame) -> Iterator[tuple[Table, DataFrame]]:
     log = out.table("readings", key=["day", "reading_id"], partition_by=["day"])
     timed = load.where(F.col("ts").isNotNull()).distinct().withColumn("day", F.col("ts").cast("date"))
     with cached(timed):
-        log.upsert(timed)
+        log.append_new(timed)
         yield log, timed
 
 

@@ -94,10 +94,10 @@ def load_latest_files(
     keys = table.key
     screened = materialize(screened.dropDuplicates(["upload_id"]))
     rejected = rejected_files(screened).withColumn("uploaded_day", F.col("uploaded_at").cast("date"))
-    out.table("quarantine", key=["uploaded_day", "upload_id"], partition_by=["uploaded_day"]).upsert(rejected)
+    out.table("quarantine", key=["uploaded_day", "upload_id"], partition_by=["uploaded_day"]).append_new(rejected)
     accepted = screened.where(is_accepted())
     ledger = out.table("accepted_uploads", key=["wearer_id", "upload_id"], bucket_by="wearer_id")
-    ledger.upsert(accepted.select(*keys, "upload_id", "uploaded_at", "n_records"))
+    ledger.append_new(accepted.select(*keys, "upload_id", "uploaded_at", "n_records"))
 
     latest = materialize(latest_uploads(ledger.matching(accepted, keys), keys))
     winners = accepted.join(latest, "upload_id", "left_semi")

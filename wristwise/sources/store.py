@@ -1,8 +1,10 @@
 """Result tables: ordinary Parquet, CSV or JSON folders that any tool can read.
 
-Spark writes new content beside the table, and it is then moved into place, whole or partition by partition.
-A job that fails while computing therefore leaves the table as it was, and a merge can read what it replaces.
-Replaced files are moved to ``_work/<table>/replaced`` and never deleted. A table takes one writer at a time.
+Tables that only grow are appended to by Spark's own writer, so a batch writes its own rows and no others.
+Where rows must change, Spark writes the new content beside the table, and it is then moved into place, whole or
+partition by partition. A job that fails while computing therefore leaves the table as it was; one that stops between
+two moves leaves it unreadable until it is run again. Replaced files are moved to ``_work/<table>/replaced`` and
+never deleted. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,9 +13,9 @@ import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -63,6 +65,8 @@ class Table:
         return self._files.exists(f"{self.path}/{SCHEMA_FILE}")
 
     def read(self) -> DataFrame:
+        if self._files.exists(self._incoming):
+            raise RuntimeError(f"A merge into {self.path} has not finished. If it has stopped, run its job again.")
         return self._read([self.path])
 
     def matching(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -71,10 +75,9 @@ class Table:
         return self.partitions_of(wanted).join(wanted.distinct(), list(on), "left_semi")
 
     def partitions_of(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that the rows of ``wanted`` can fall into. No others are listed."""
-        if not self._partition_columns:
-            return self.read()
-        return self._read([f"{self.path}/{folder}" for folder in self._folders_of(wanted)])
+        """The stored rows of the partitions that the rows of ``wanted`` can fall into. Spark prunes the others."""
+        values = self._partition_values(wanted) if self._partition_columns else {}
+        return self._read([self.path], *(F.col(name).isin(found) for name, found in values.items()))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
@@ -138,11 +141,11 @@ class Table:
             raise FileNotFoundError(f"No table is stored at {self.path}")
         return json.loads(self._files.read_text(f"{self.path}/{SCHEMA_FILE}"))
 
-    def _read(self, folders: list[str]) -> DataFrame:
+    def _read(self, folders: list[str], *conditions: Column) -> DataFrame:
         layout = self._layout()
         schema, options = StructType.fromJson(layout["schema"]), FORMAT_OPTIONS[layout["format"]]
         reader = self.spark.read.format(layout["format"]).schema(schema).options(basePath=self.path, **options)
-        return reader.load(folders).select(schema.names)
+        return reduce(lambda rows, only: rows.where(only), conditions, reader.load(folders)).select(schema.names)
 
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
         if self.bucket_by not in rows.columns:
@@ -161,18 +164,20 @@ class Table:
         self._writer(rows).save(folder)
         return folder
 
-    def _folders_of(self, wanted: DataFrame) -> list[str]:
-        """The existing partitions whose every value occurs in ``wanted``, as far as it has those columns."""
+    def _partition_values(self, wanted: DataFrame) -> dict[str, list]:
+        """The values that ``wanted`` has in those partition columns that it has at all."""
         if not self._partition_columns or self._layout()["partitions"] != self._partition_columns:
             raise ValueError(f"{self.path} is not a table partitioned by {self._partition_columns}")
         self._move_in()
         wanted = self._with_bucket(wanted)
-        values = (
-            F.collect_set(F.col(name).cast("string")) if name in wanted.columns else F.lit(["*"])
-            for name in self._partition_columns
-        )
-        choices = zip(self._partition_columns, wanted.agg(*values).first())
-        return self._files.glob(self.path, "/".join(f"{name}={{{','.join(found)}}}" for name, found in choices))
+        values = [F.collect_set(name).alias(name) for name in self._partition_columns if name in wanted.columns]
+        return wanted.agg(*values).first().asDict() if values else {}
+
+    def _folders_of(self, wanted: DataFrame) -> list[str]:
+        """The existing partitions that a merge of ``wanted`` replaces."""
+        values = self._partition_values(wanted)
+        levels = (f"{name}={{{','.join(map(str, values.get(name, '*')))}}}" for name in self._partition_columns)
+        return self._files.glob(self.path, "/".join(levels))
 
     def _move_in(self) -> None:
         """Put a merge's finished partitions in place. If that was interrupted, the next merge completes it first."""

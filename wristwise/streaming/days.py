@@ -82,5 +82,5 @@ def _append_once(stream: DataFrame, out: Output, name: str, key: list[str], inte
     """Store each row once. Copies share their time of first arrival, so only that day is searched for them."""
     table = out.table(name, key=["received_day", *key], partition_by=["received_day"])
     stream = stream.withColumn("received_day", F.col("received_at").cast("date")).drop("received_at")
-    stored = run_stream(stream, lambda batch: table.upsert(materialize(batch.distinct())), out, name, interval)
+    stored = run_stream(stream, lambda batch: table.append_new(materialize(batch.distinct())), out, name, interval)
     return stored.drop("received_day")
