@@ -1,6 +1,7 @@
 """The corpus pipeline from documents to token ids. The personal data and the junk are made up for the tests."""
 
 import hashlib
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -60,6 +61,20 @@ def test_each_stage_takes_out_its_own_cases_and_keeps_the_columns(spark, source)
     assert decoded.to_pylist() == [text.encode() for text in texts]
 
 
+@pytest.mark.parametrize("name", ["near_dedup", "decontamination", "personal_data", "tokenization"])
+def test_a_later_stage_takes_the_odd_rows_that_the_first_would_have_dropped(spark, source, name):
+    rows = [*enumerate(ODD_TEXTS), (20, CLEAN[0]), (20, CLEAN[0]), (21, None), (21, CLEAN[1]), (None, CLEAN[2])]
+    result = dict(corpus_pipeline.STAGES)[name](spark, table_of(spark, rows), source)
+    if name == "tokenization":
+        digests = Counter((doc_id, hashlib.sha256((text or "").encode()).hexdigest()) for doc_id, text in rows)
+        assert Counter(map(tuple, result.select("doc_id", "decoded_sha256").collect())) == digests
+        return
+    # Texts without words have the same fingerprint, so only the first of them survives as a near duplicate.
+    gone = {None, 1, 2} if name == "near_dedup" else {None}
+    assert {i: row["text"] for i, row in by_id(result).items()} == {i: text for i, text in rows if i not in gone}
+    assert result.dtypes == table_of(spark, rows).dtypes
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, source):
     table_of(spark, []).write.parquet(f"{source}/documents.parquet")
     result = corpus_pipeline.run(spark, source)

@@ -1,5 +1,7 @@
 """The divergence rules and the weakly supervised classifier. The junk texts are made up for the tests."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -8,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm import brute_force
+from tests.llm import brute_force, plain_quality
 from tests.llm.corpus import COMMON_WORDS, ODD_TEXTS, by_id, documents, prose, with_odd_ids
 from tests.support import limits, sample_tables, to_pandas
 from wristwise.llm import queries
@@ -79,6 +81,20 @@ def test_prose_is_kept_under_any_label_and_junk_is_not(docs, references):
     assert (kept.dtypes, list(by_id(kept))) == (docs.dtypes, list(range(82)))
 
 
+def test_distances_and_verdicts_match_brute_force_from_prose_to_junk(spark, references):
+    texts = [prose(n, n, "de" if n % 2 else "en") + " " + junk(n)[n % 3][: 6 * n] for n in range(15, 120)]
+    texts += [prose(300, n) + " " + junk(n)[n % 3][: 40 * n] for n in range(30)]
+    rows = list(by_id(judge_by_divergence(documents(spark, texts), references)).values())
+    expected = [plain_quality.divergence_verdict(text, list(references)) for text in texts]
+    assert [{name: row[name] for name in expected[0]} for row in rows] == list(map(pytest.approx, expected))
+    assert 20 < sum(row["kept"] for row in rows) < len(rows) - 20
+
+
+def test_of_equally_near_languages_the_first_counts(spark, references):
+    twins = [replace(list(references)[1], language=name) for name in ("zz", "aa")]
+    assert by_id(judge_by_divergence(documents(spark, ENGLISH[9:10]), twins))[0]["nearest_lang"] == "zz"
+
+
 def test_the_base_rules_at_their_limits_and_a_language_without_reference(spark, references):
     def numbers(n):
         return " ".join(map(str, range(n)))
@@ -138,6 +154,20 @@ def test_the_scorer_judges_unseen_texts_even_where_all_labellers_abstain(spark):
     assert rows[-1]["score"] == rows[-2]["score"] == 0
 
 
+def test_votes_accuracies_and_scores_match_brute_force_and_the_least_score_is_kept(spark):
+    texts = [*ENGLISH[:20], *GERMAN[:9], *(text for seed in range(4) for text in junk(seed)), "\n".join(["a b c."] * 9)]
+    texts += [prose(12, 1), *(f"{prose(100, n)} {junk(n)[n % 4][: 90 * n]}" for n in range(12))]
+    docs = documents(spark, texts)
+    model, votes = fit_quality_model(docs), list(map(plain_quality.votes, texts))
+    rows, (accuracies, posteriors) = list(by_id(classify_quality(docs, model)).values()), plain_quality.label(votes)
+    assert [row["votes"] for row in rows] == votes
+    np.testing.assert_allclose(model.label_model.accuracies, accuracies, atol=1e-7)
+    np.testing.assert_allclose([row["posterior"] for row in rows], posteriors, atol=1e-7)
+    np.testing.assert_allclose([row["score"] for row in rows], plain_quality.scores(texts, posteriors), atol=0.03)
+    edge = by_id(classify_quality(docs, model, min_score=rows[3]["score"]))
+    assert [row["kept"] for row in edge.values()] == [row["score"] >= rows[3]["score"] for row in rows]
+
+
 @pytest.mark.parametrize(("query", "least"), [(queries.divergence_quality, 0.94), (queries.weak_label_quality, 0.97)])
 def test_verdicts_agree_with_labels_that_were_never_seen(spark, query, least):
     source = sample_tables("sf0.01")
