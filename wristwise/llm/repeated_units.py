@@ -2,7 +2,8 @@
 
 Units are normalised and hashed where the texts lie, so only digests and offsets are shuffled. Most units are
 unique, and a count of bare digests sets them aside. For the others, each digest's earliest occurrence is found
-by pre-aggregation and joined back on salted keys, however common the unit is.
+by pre-aggregation and joined back on salted keys, however common the unit is. Only the texts that lose something
+are shuffled to meet their ranges.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from xxhash import xxh3_128_digest
 
 from wristwise.llm.batches import Columns, map_slices, without_ranges
 from wristwise.llm.bloom import BlockedBloomFilter
-from wristwise.llm.documents import ID, TEXT, distinct_documents, whole_text
-from wristwise.operators.joins import broadcast_if_small, with_key_figures
+from wristwise.llm.documents import ID, TEXT, distinct_documents, split_by_findings, whole_text
+from wristwise.operators.joins import with_key_figures
 from wristwise.session import releasing_shuffles, stage
 
 # What ends a unit. It is removed together with the unit.
@@ -37,6 +38,8 @@ FILTER_BITS_PER_DIGEST, MAX_FILTER_BLOCKS = 8, 2**19
 # A short line of at most so many words is terse: unrelated texts can share it by chance.
 TERSE_WORDS = 2
 
+REMOVED = "array<struct<start: long, end: long>>"
+
 _PUNCTUATION = string.punctuation.encode()
 
 # Start, end, digest, and whether it is a terse line.
@@ -85,8 +88,9 @@ def remove_repeated_units(
     with releasing_shuffles(docs.sparkSession):
         later = _later_occurrences(_possible_repeats(units), order, chance_uses)
         ranges = later.groupBy(ID).agg(F.sort_array(F.collect_list(F.array("start", "end"))).alias("ranges"))
-        marked = docs.select(ID, whole_text()).join(broadcast_if_small(stage(ranges)), ID, "left")
-    return map_slices(marked, _cut, "doc_id long, removed array<struct<start: long, end: long>>, text string")
+        affected, untouched = split_by_findings(docs.select(F.col(ID).cast("long"), whole_text()), stage(ranges))
+    cut = map_slices(affected, _cut, f"doc_id long, removed {REMOVED}, text string")
+    return cut.unionByName(untouched.withColumn("removed", F.array().cast(REMOVED)))
 
 
 def _possible_repeats(units: DataFrame) -> DataFrame:
