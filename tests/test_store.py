@@ -58,10 +58,28 @@ def test_thirty_merges_read_no_more_files_than_one(spark, table):
     assert set(Path(table.path, "part=b").iterdir()) == untouched
 
 
-def test_a_table_keeps_its_number_of_buckets(spark, tmp_path):
-    Table(spark, str(tmp_path / "table"), key=["id"], bucket_by="id").upsert(spark.range(3))
-    with limits(spark, buckets=3), pytest.raises(ValueError, match="bucket_of_3"):
-        Table(spark, str(tmp_path / "table"), key=["id"], bucket_by="id").upsert(spark.range(3))
+def test_a_growing_table_gets_more_buckets_so_that_a_small_merge_stays_small(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "table"), key=["id"], bucket_by="id")
+
+    def bytes_written_by(n_rows):
+        before = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+        table.upsert(spark.range(n_rows).withColumn("value", F.xxhash64("id", F.lit(n_rows))))
+        return sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) - before
+
+    with limits(spark, partition_bytes=50_000):
+        bytes_written_by(0)
+        assert table.matching(spark.range(3), ["id"]).isEmpty()
+        for n_rows in (2_000, 10_000, 50_000):
+            assert bytes_written_by(n_rows) > 10 * n_rows
+            assert bytes_written_by(1) < 50_000
+            assert table.read().count() == table.matching(spark.range(n_rows), ["id"]).count() == n_rows
+
+
+def test_a_replacement_that_stops_between_two_moves_is_completed_by_the_next_merge(spark, table):
+    with stopped_while_writing("table"):
+        table.replace(frame(spark, [("c", 1, "new")], SCHEMA))
+    table.upsert(frame(spark, [("b", 1, "new")], SCHEMA))
+    assert stored(table) == [("b", 1, "new"), ("c", 1, "new")]
 
 
 def test_appending_twice_adds_rows_once(spark, table):

@@ -113,4 +113,6 @@ def merge_bins(out: Output, step_seconds: int, aggregates: dict[str, Column], lo
     with logged(out, load) as (log, arrived):
         touched = arrived.withColumn("bin_start", start).select(key)
         readings = log.partitions_of(arrived).withColumn("bin_start", start).join(touched.distinct(), key, "left_semi")
-        out.table("bins", key=key, partition_by=["day"]).upsert(readings.groupBy(key).agg(*named(aggregates)), touched)
+        # A live batch touches few bins of many wearers, so a day that grows large is split by bin.
+        bins = out.table("bins", key=key, partition_by=["day"], bucket_by="bin_start")
+        bins.upsert(readings.groupBy(key).agg(*named(aggregates)), touched)

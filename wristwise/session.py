@@ -31,7 +31,7 @@ class Limits:
     model_points: the most points that one task compares with each other.
     broadcast_rows, broadcast_bytes: the largest table that is broadcast; larger ones are joined on salted keys.
     unmeasured_rows: up to how many rows a table of per-group figures is broadcast without measuring its bytes.
-    buckets: into how many partitions a table that is merged by wearer is split. Keep it for the table's life.
+    partition_bytes: the mean size of a merged table's partitions above which it gets more of them.
     """
 
     series_rows: int = 1_000_000
@@ -40,7 +40,7 @@ class Limits:
     broadcast_rows: int = 200_000
     broadcast_bytes: int = 32 * 2**20
     unmeasured_rows: int = 1_000
-    buckets: int = 8
+    partition_bytes: int = 16 * 2**20
 
     @classmethod
     def of(cls, spark: SparkSession) -> Limits:

@@ -45,7 +45,10 @@ class BucketedTable(Table):
             )
             return self.spark.table(name)
 
-    def _draft(self, rows: DataFrame) -> str:
+    def append_new(self, rows: DataFrame) -> None:
+        raise TypeError("A bucketed table can only be replaced whole")
+
+    def _draft(self, rows: DataFrame, _hash_partitions: int) -> str:
         folder, key = self._new_folder("drafts"), list(self.key)
         writer = rows.repartition(self.n_buckets, *key).write.bucketBy(self.n_buckets, *key).sortBy(*key)
         with _catalog_name(self.spark) as name:
@@ -53,9 +56,6 @@ class BucketedTable(Table):
         self._files.write_text(f"{folder}/{BUCKETS_FILE}", json.dumps({"key": key, "n_buckets": self.n_buckets}))
         return folder
 
-    def _writer(self, rows: DataFrame) -> None:
-        raise NotImplementedError("A bucketed table can only be replaced whole")
-
 
 def trusting_sorted_buckets(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the ``with``, Spark lists a bucketed table's files to see that it need not sort them again."""

@@ -26,6 +26,10 @@ class Files:
         matches = self._system.globStatus(self._as_path(f"{folder}/{pattern}")) or []
         return ["/".join(match.getPath().toString().split("/")[-1 - pattern.count("/") :]) for match in matches]
 
+    def size(self, folder: str) -> int:
+        """The bytes of all files below the folder."""
+        return self._system.getContentSummary(self._as_path(folder)).getLength()
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._as_path(path))
 

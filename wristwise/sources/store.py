@@ -10,6 +10,7 @@ never deleted. A table takes one writer at a time.
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from wristwise.session import Limits, shared_folder, side_by_side
 from wristwise.sources.folders import Files
@@ -25,6 +26,7 @@ from wristwise.sources.folders import Files
 # Text formats and empty tables carry no schema, so it is kept in a file that Spark's readers pass over.
 SCHEMA_FILE = "_schema.json"
 MAX_FILE_ROWS = 10_000_000
+BUCKET = "hash_bucket"
 
 # RFC 4180 text that survives a round trip: nothing is trimmed and line breaks stay as they are.
 FORMAT_OPTIONS = {
@@ -48,9 +50,10 @@ FORMAT_OPTIONS = {
 class Table:
     """A stored table. Reading it whole needs only the path; the other fields say how rows are written.
 
-    ``bucket_by`` names a column whose hash is a further, outermost partition. Partition values must be dates,
-    numbers or plain names. ``rebalance`` gathers each partition into few files and splits a hot one; turn it
-    off for rows that already arrive that way, to save the shuffle.
+    ``bucket_by`` names a column whose hash is a further, outermost partition. The buckets are doubled as the table
+    grows, so that a changed row costs a partition of bounded size. Partition values must be dates, numbers or plain
+    names. ``rebalance`` gathers each partition into few files and splits a hot one; turn it off for rows that
+    already arrive that way, to save the shuffle.
     """
 
     spark: SparkSession
@@ -62,11 +65,11 @@ class Table:
     rebalance: bool = True
 
     def exists(self) -> bool:
-        return self._files.exists(f"{self.path}/{SCHEMA_FILE}")
+        return any(self._files.exists(f"{folder}/{SCHEMA_FILE}") for folder in (self.path, self._incoming))
 
     def read(self) -> DataFrame:
         if self._files.exists(self._incoming):
-            raise RuntimeError(f"A merge into {self.path} has not finished. If it has stopped, run its job again.")
+            raise RuntimeError(f"A change to {self.path} has not finished. If it has stopped, run its job again.")
         return self._read([self.path])
 
     def matching(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -76,17 +79,16 @@ class Table:
 
     def partitions_of(self, wanted: DataFrame) -> DataFrame:
         """The stored rows of the partitions that the rows of ``wanted`` can fall into. Spark prunes the others."""
-        values = self._partition_values(wanted) if self._partition_columns else {}
+        values = self._partition_values(wanted)
         return self._read([self.path], *(F.col(name).isin(found) for name, found in values.items()))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
         if not self.exists() and self._files.glob(self.path, "*"):
             raise FileExistsError(f"{self.path} holds files that are not a stored table")
-        draft = self._draft(rows)
-        layout = {"format": self.file_format, "partitions": self._partition_columns, "schema": rows.schema.jsonValue()}
-        self._files.write_text(f"{draft}/{SCHEMA_FILE}", json.dumps(layout))
-        self._swap(draft, self.path, self._new_folder("replaced"))
+        self._move_in()
+        self._replace(rows, n_buckets=1)
+        self._grow()
         return self.read()
 
     def append_new(self, rows: DataFrame) -> None:
@@ -95,7 +97,8 @@ class Table:
             self.replace(rows)
             return
         new = rows.join(self.matching(rows, self.key), list(self.key), "left_anti").select(rows.columns)
-        self._writer(new).mode("append").save(self.path)
+        self._writer(new, self._layout()["buckets"]).mode("append").save(self.path)
+        self._grow()
 
     def upsert(self, rows: DataFrame, touched: DataFrame | None = None) -> None:
         """Replace the stored rows of every key in ``touched`` by that key's ``rows``, if it has any.
@@ -103,26 +106,28 @@ class Table:
         ``touched`` must hold all keys of ``rows``, which are its default, and be cheap to read. Only their
         partitions are read and written, and these keep few files however many merges there have been.
         """
+        if not self._partition_columns:
+            raise ValueError(f"{self.path} needs partitions to be merged into")
         if not self.exists():
             self.replace(rows)
             return
         touched = (rows if touched is None else touched).select(*self.key)
         folders = self._folders_of(touched)
         stored = self._read([f"{self.path}/{folder}" for folder in folders])
-        draft = self._draft(rows.unionByName(stored.join(touched.distinct(), list(self.key), "left_anti")))
+        merged = rows.unionByName(stored.join(touched.distinct(), list(self.key), "left_anti"))
+        draft = self._draft(merged, self._layout()["buckets"])
         for folder in folders:
             self._files.make_folder(f"{draft}/{folder}")
-        self._files.move(draft, self._incoming)
-        self._move_in()
+        self._publish(draft)
+        self._grow()
 
     @cached_property
     def _files(self) -> Files:
         return Files(self.spark, self.path)
 
-    @cached_property
+    @property
     def _partition_columns(self) -> list[str]:
-        buckets = [f"bucket_of_{Limits.of(self.spark).buckets}"] if self.bucket_by else []
-        return [*buckets, *self.partition_by]
+        return [BUCKET, *self.partition_by] if self.bucket_by else list(self.partition_by)
 
     @property
     def _work(self) -> str:
@@ -139,37 +144,58 @@ class Table:
     def _layout(self) -> dict:
         if not self.exists():
             raise FileNotFoundError(f"No table is stored at {self.path}")
-        return json.loads(self._files.read_text(f"{self.path}/{SCHEMA_FILE}"))
+        return {"buckets": 1} | json.loads(self._files.read_text(f"{self.path}/{SCHEMA_FILE}"))
 
     def _read(self, folders: list[str], *conditions: Column) -> DataFrame:
         layout = self._layout()
         schema, options = StructType.fromJson(layout["schema"]), FORMAT_OPTIONS[layout["format"]]
-        reader = self.spark.read.format(layout["format"]).schema(schema).options(basePath=self.path, **options)
+        declared = StructType([*schema, StructField(BUCKET, LongType())]) if BUCKET in layout["partitions"] else schema
+        reader = self.spark.read.format(layout["format"]).schema(declared).options(basePath=self.path, **options)
         return reduce(lambda rows, only: rows.where(only), conditions, reader.load(folders)).select(schema.names)
 
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+    def _with_bucket(self, rows: DataFrame, n_buckets: int) -> DataFrame:
         if self.bucket_by not in rows.columns:
             return rows
-        bucket = F.pmod(F.xxhash64(self.bucket_by), F.lit(Limits.of(self.spark).buckets))
-        return rows.withColumn(self._partition_columns[0], bucket)
+        return rows.withColumn(BUCKET, F.pmod(F.xxhash64(self.bucket_by), F.lit(n_buckets)))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows, columns = self._with_bucket(rows), self._partition_columns
+    def _writer(self, rows: DataFrame, n_buckets: int) -> DataFrameWriter:
+        rows, columns = self._with_bucket(rows, n_buckets), self._partition_columns
         rows = rows.hint("rebalance", *columns) if columns and self.rebalance else rows
         writer = rows.write.format(self.file_format).partitionBy(*columns)
         return writer.options(maxRecordsPerFile=MAX_FILE_ROWS, **FORMAT_OPTIONS[self.file_format])
 
-    def _draft(self, rows: DataFrame) -> str:
+    def _draft(self, rows: DataFrame, n_buckets: int) -> str:
         folder = self._new_folder("drafts")
-        self._writer(rows).save(folder)
+        self._writer(rows, n_buckets).save(folder)
         return folder
 
+    def _replace(self, rows: DataFrame, n_buckets: int) -> None:
+        draft, layout = self._draft(rows, n_buckets), {"format": self.file_format, "schema": rows.schema.jsonValue()}
+        layout |= {"partitions": self._partition_columns, "buckets": n_buckets}
+        self._files.write_text(f"{draft}/{SCHEMA_FILE}", json.dumps(layout))
+        self._publish(draft)
+
+    def _publish(self, draft: str) -> None:
+        self._files.move(draft, self._incoming)
+        self._move_in()
+
+    def _grow(self) -> None:
+        """Rewrite the table with at least twice the buckets once its partitions have outgrown the limit on average."""
+        if self.bucket_by:
+            others = {folder.partition("/")[2] for folder in self._partitions_in(self.path)}
+            needed = self._files.size(self.path) / max(len(others), 1) / Limits.of(self.spark).partition_bytes
+            if needed > self._layout()["buckets"] and others:
+                self._replace(self.read(), 2 ** math.ceil(math.log2(2 * needed)))
+
+    def _partitions_in(self, folder: str) -> list[str]:
+        return self._files.glob(folder, "/".join(f"{name}=*" for name in self._layout()["partitions"]))
+
     def _partition_values(self, wanted: DataFrame) -> dict[str, list]:
         """The values that ``wanted`` has in those partition columns that it has at all."""
-        if not self._partition_columns or self._layout()["partitions"] != self._partition_columns:
-            raise ValueError(f"{self.path} is not a table partitioned by {self._partition_columns}")
         self._move_in()
-        wanted = self._with_bucket(wanted)
+        if (layout := self._layout())["partitions"] != self._partition_columns:
+            raise ValueError(f"{self.path} is not a table partitioned by {self._partition_columns}")
+        wanted = self._with_bucket(wanted, layout["buckets"])
         values = [F.collect_set(name).alias(name) for name in self._partition_columns if name in wanted.columns]
         return wanted.agg(*values).first().asDict() if values else {}
 
@@ -180,10 +206,12 @@ class Table:
         return self._files.glob(self.path, "/".join(levels))
 
     def _move_in(self) -> None:
-        """Put a merge's finished partitions in place. If that was interrupted, the next merge completes it first."""
-        if self._files.exists(self._incoming):
-            replaced = self._new_folder("replaced")
-            for folder in self._files.glob(self._incoming, "/".join(f"{name}=*" for name in self._partition_columns)):
+        """Put a finished table, or a merge's partitions, in place. If that stops, the next change ends it first."""
+        replaced = self._new_folder("replaced")
+        if self._files.exists(f"{self._incoming}/{SCHEMA_FILE}"):
+            self._swap(self._incoming, self.path, replaced)
+        elif self._files.exists(self._incoming):
+            for folder in self._partitions_in(self._incoming):
                 self._swap(f"{self._incoming}/{folder}", f"{self.path}/{folder}", f"{replaced}/{folder}")
             self._files.move(self._incoming, f"{replaced}/_draft")
 

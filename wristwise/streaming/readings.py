@@ -70,7 +70,7 @@ def merge_alerts(out: Output, batch: DataFrame) -> None:
     series = Series.of(log.matching(days, WEARER_DAY), WEARER, READING_ORDER)
     raised = flag_breaches(series, "heart_rate", HEART_RATE_RULE).rows.where("threshold_anomaly")
     raised = raised.join(affected, list(WEARER_DAY), "left_semi").select(*ALERT_COLUMNS, "day")
-    out.table("alerts", key=WEARER_DAY, partition_by=["day"]).upsert(raised, touched=affected)
+    out.table("alerts", key=WEARER_DAY, partition_by=["day"], bucket_by="wearer_id").upsert(raised, touched=affected)
 
 
 def days_in_reach(daily_counts: DataFrame, touched: DataFrame, reach: int) -> DataFrame:
