@@ -36,6 +36,9 @@ NOISE = -1
 # A tile is this many cells wide, and neighbours lie at most this many cells apart.
 TILE_CELLS, REACH_CELLS = 6, 2
 
+# A cell has fewer units than a core point needs neighbours. With this many, a tile's task gets up to 10,000.
+MAX_CELL_UNITS = 10
+
 # Two boxes have their points compared once neither has more than this share of ``model_points``, or this few.
 LEAF_SHARE, MIN_LEAF = 1 / 16, 8
 

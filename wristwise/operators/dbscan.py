@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from wristwise.functions.numbers import TOLERANCE, or_zero
 from wristwise.functions.vectors import POINT, axes
-from wristwise.operators.cell_search import NOISE, CellSearch
+from wristwise.operators.cell_search import MAX_CELL_UNITS, NOISE, CellSearch
 from wristwise.operators.components import smallest_reachable, spanning_stars
 from wristwise.operators.groups import Groups
 from wristwise.operators.joins import count_up_to, lookup
@@ -52,7 +52,8 @@ class DBSCAN:
     def cluster(self, points: Groups) -> Groups:
         """Add ``is_core`` and ``cluster_id``, which counts from 0 by smallest core id; -1 is noise."""
         fields = "is_core boolean, cluster_id int"
-        search = CellSearch if len(self.tile_axes) == self.dimensions <= 3 else _GridSearch
+        has_small_tiles = len(self.tile_axes) == self.dimensions <= 3 and self.min_points <= MAX_CELL_UNITS
+        search = CellSearch if has_small_tiles else _GridSearch
         return points.map(
             lambda small: label_rows([small], points.keys, points.row_id, self._solve, fields),
             lambda _: search(self.space, self.min_points, points).labelled_rows(),

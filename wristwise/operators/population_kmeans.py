@@ -67,6 +67,7 @@ class PopulationKMeans:
             if len(found) < self.oversampling:
                 break
         sums = cloud.fold(lambda points, _: cluster_sums(_snapped(points), drawn)[0])
+        sums = sums[sums[:, 0] > 0]
         return Candidates(sums[:, 2:] / sums[:, :1], sums[:, 0])
 
     def refine(self, cloud: Cloud, candidates: Candidates, counts: Sequence[int]) -> dict[int, np.ndarray]:

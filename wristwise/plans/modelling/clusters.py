@@ -131,7 +131,8 @@ def _patterns(points: DataFrame, data_type: str, n_clusters: int) -> list[list[f
     own = points.where(F.col("data_type") == data_type)
     if own.select(F.transform(POINT, lambda x: F.round(x, 6))).distinct().limit(n_clusters).count() < n_clusters:
         return None
-    return PopulationKMeans(unsettled=UNSETTLED_SHARE).fit(Cloud.of(own, WINDOW), [n_clusters])[n_clusters].tolist()
+    fits = PopulationKMeans(unsettled=UNSETTLED_SHARE).fit(Cloud.of(own, WINDOW), [n_clusters])
+    return fits[n_clusters].tolist() if fits else None
 
 
 def dbscan_window_clusters(spark: SparkSession, source: str) -> DataFrame:
