@@ -6,6 +6,7 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, ranges, with_odd_ids
 from wristwise.llm.prefix_doubling import remove_repeated_substrings
+from wristwise.llm.suffix_sampling import surplus_periods
 
 
 def assert_exact(spark, texts, length, **options):
@@ -36,6 +37,26 @@ def test_any_spacing_and_block_size_give_the_same(spark, length, spacing):
     assert any(row["removed"] and row["kept"] for row in result)
 
 
+def test_relays_between_blocks_and_buckets_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr("wristwise.llm.pair_ranking.FAN_OUT", 3)
+    random = np.random.default_rng(5)
+    texts = ["".join(random.choice(["a", "b"], size, p=[0.7, 0.3])) for size in random.integers(0, 130, 70)]
+    result = assert_exact(spark, texts, 17, spacing=7, block_bytes=500)
+    assert any(row["removed"] and row["kept"] for row in result)
+
+
+def test_long_runs_are_shortened_for_the_search_and_still_removed_to_the_byte(spark):
+    phrase, other = prose(40, 4), prose(60, 5)
+    runs = [phrase[:period] * (13_000 // period) for period in (1, 7, 150, 200, 201)]
+    texts = [f"{other[:99]}{run}{prose(50, n)}{run[:5_000]}" for n, run in enumerate(runs)]
+    assert_exact(spark, [*texts, "=" * 4_496, other, "é" * 9_000, f"<{runs[2][70:280]}>", texts[1][:320]], 200)
+
+    text = f"{other} {'=' * 20_000_000} {phrase}".encode()
+    assert sum(end - start for start, end in surplus_periods(text, np.array([0, len(text)]), 200)) > 19_990_000
+    (row,) = by_id(remove_repeated_substrings(documents(spark, [text.decode()]))).values()
+    assert (row["kept"], len(row["removed"])) == (f"{other}  {phrase}".encode(), 1)
+
+
 def test_a_repeated_row_is_no_repeat(spark):
     text = prose(80, 3)
     result = by_id(remove_repeated_substrings(with_odd_ids(spark, text).where("doc_id IS DISTINCT FROM 2")))

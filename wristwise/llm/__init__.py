@@ -1,6 +1,6 @@
 """Operators that prepare a text corpus for training language models. Nothing else in the library needs them.
 
-Documents are rows with a ``doc_id`` and a ``text``. All operators treat odd input alike:
+Documents are rows with a whole-number ``doc_id`` and a ``text``. All operators treat odd input alike:
 
 - A null text is an empty one, and texts are always processed whole, however long.
 - Only the columns that an operator names are read, so other columns may have any names.

@@ -3,16 +3,22 @@
 A block sends each of its distinct pairs once, so a frequent pair costs one entry per block and no task is hot.
 Spark deals the pairs to buckets by hash, packed as arrays. Each bucket sorts and numbers its pairs, and the ranks
 return in the order in which they were asked for, so positions never have to leave their block.
+
+If every block wrote to every bucket, the rows would grow with the square of the input and end up holding a pair
+each. Beyond a fixed fan-out, buckets therefore act as relays: they merge the requests of some blocks for a range of
+hashes, and ask narrower buckets in turn, as blocks of their own.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wristwise.llm.merging import GOLDEN
 from wristwise.operators.tasks import Arrays, per_group
@@ -20,6 +26,10 @@ from wristwise.operators.tasks import Arrays, per_group
 BLOCK = "block"
 UNIQUE = -1
 REQUEST = "bucket long, left array<long>, right array<long>, weights array<byte>"
+ANSWER = "asker long, ranks array<long>"
+
+# The most buckets that one block sends to.
+FAN_OUT = 1_024
 
 
 class Question(NamedTuple):
@@ -35,34 +45,53 @@ class Question(NamedTuple):
 
 
 def rank_pairs(
-    rows: DataFrame, n_buckets: int, ask: Callable[[Arrays], Question], fields: str, tasks: int, numbered: bool = True
+    rows: DataFrame,
+    n_blocks: int,
+    ask: Callable[[Arrays], Question],
+    fields: str,
+    tasks: int,
+    numbered: bool = True,
+    n_ranges: int = 1,
 ) -> DataFrame:
     """Each block's finished rows. ``ask`` runs on its rows before and after the sort and must ask the same twice.
 
-    Unless ``numbered``, all pairs that are not unique get rank 0, which is far less to send back.
+    Unless ``numbered``, all pairs that are not unique get rank 0, which is far less to send back. Where the blocks
+    are relays, each has pairs of only one of ``n_ranges`` ranges of hashes, and ``n_blocks`` of them share a range.
     """
+    n_levels = max(math.ceil(math.log(n_blocks, FAN_OUT)), 1)
+    fan_out = math.ceil(n_blocks ** (1 / n_levels))
+    finer = n_ranges * fan_out
 
     def send(block: Arrays) -> Arrays:
         pairs = _distinct_pairs_of(ask(block))
-        buckets, offsets = np.unique((pairs.order >> 32) * n_buckets >> 32, return_index=True)
+        ranges, offsets = np.unique((pairs.order >> 32) * finer >> 32, return_index=True)
+        buckets = ranges.view(np.int64) + block["number"][0] // finer * finer
         packed = (_lists(values, offsets) for values in (pairs.left, pairs.right, pairs.weights))
-        return dict(zip(("bucket", "left", "right", "weights"), (buckets.view(np.int64), *packed)))
+        return dict(zip(("bucket", "left", "right", "weights"), (buckets, *packed)))
+
+    def gather(bucket: Arrays) -> Question:
+        left, right, weights = (np.concatenate(bucket[name]) for name in ("left", "right", "weights"))
+        starts = np.cumsum([0, *map(len, bucket["left"])])[:-1]
+        return Question(left, right, lambda ranks: {"asker": bucket["asker"], "ranks": _lists(ranks, starts)}, weights)
 
     def rank(bucket: Arrays) -> Arrays:
-        pairs = _distinct_pairs(*(np.concatenate(bucket[name]) for name in ("left", "right", "weights")))
-        numbers = pairs.places * n_buckets + bucket["number"][0] if numbered else 0
-        ranks = np.where(pairs.weights[pairs.places] > 1, numbers, UNIQUE)
-        return {BLOCK: bucket[BLOCK], "ranks": _lists(ranks, np.cumsum([0, *map(len, bucket["left"])])[:-1])}
+        question = gather(bucket)
+        pairs = _distinct_pairs(question.left, question.right, question.weights)
+        numbers = pairs.places * finer + bucket["number"][0] if numbered else 0
+        return question.finish(np.where(pairs.weights[pairs.places] > 1, numbers, UNIQUE))
 
     def receive(block: Arrays, answers: Arrays) -> Arrays:
         question = ask(block)
         ranks = np.concatenate([answers["ranks"][row] for row in np.argsort(answers["bucket"])])
         return question.finish(ranks[_distinct_pairs_of(question).places[:-1]])
 
-    requests = per_group([rows], [BLOCK], send, REQUEST, tasks)
-    requests = requests.withColumn("number", requests["bucket"])
-    answers = per_group([requests], ["bucket"], rank, "block long, ranks array<long>", tasks)
-    return per_group([rows, answers], [BLOCK], receive, fields, tasks)
+    requests = per_group([rows.withColumn("number", F.col(BLOCK))], [BLOCK], send, REQUEST, tasks)
+    requests = requests.toDF("asker", BLOCK, "left", "right", "weights")
+    if n_levels == 1:
+        answers = per_group([requests.withColumn("number", F.col(BLOCK))], [BLOCK], rank, ANSWER, tasks)
+    else:
+        answers = rank_pairs(requests, math.ceil(n_blocks / fan_out), gather, ANSWER, tasks, numbered, finer)
+    return per_group([rows, answers.toDF("bucket", BLOCK, "ranks")], [BLOCK], receive, fields, tasks)
 
 
 class _Pairs(NamedTuple):

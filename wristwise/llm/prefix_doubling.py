@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from wristwise.llm.batches import offsets_of, without_ranges
 from wristwise.llm.documents import ID, TEXT, distinct_documents, whole_text
 from wristwise.llm.pair_ranking import BLOCK, UNIQUE, Question, rank_pairs
-from wristwise.llm.suffix_sampling import sample_suffixes, stretch_hashes, widest_spacing
+from wristwise.llm.suffix_sampling import sample_suffixes, stretch_hashes, surplus_periods, widest_spacing
 from wristwise.operators.tasks import Arrays
 from wristwise.session import partition_count, releasing_shuffles, stage
 from wristwise.sources.tables import stack
@@ -61,6 +61,7 @@ def remove_repeated_substrings(
     All occurrences go, also overlapping ones in one text; matches never cross texts. For each distinct
     document: ``doc_id``, ``n_bytes``, the maximal ``removed`` byte ranges (end exclusive) and the ``kept`` bytes,
     which may begin or end inside a character. Null texts and those under ``length`` bytes lose nothing.
+    ``doc_id`` must be a whole number. A run of a few repeating bytes costs next to nothing, however long.
     """
     spacing = spacing or max(min(length // 3, widest_spacing(length)), 1)
     if not 1 <= spacing <= widest_spacing(length):
@@ -70,11 +71,10 @@ def remove_repeated_substrings(
     n_bytes = texts.agg(F.sum(F.octet_length(TEXT) + SUFFIX.itemsize)).first()[0] or 0
     n_blocks = partition_count(spark, n_bytes, block_bytes)
     texts = texts.withColumn(BLOCK, F.pmod(F.xxhash64(ID), F.lit(n_blocks)))
-    cores, partitions = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def rerank(rows: DataFrame, ask: Callable[[Arrays], Question], fields: str = SUFFIXES) -> DataFrame:
         blocks_per_task = TEXT_BLOCKS_PER_TASK if TEXT in rows.columns else SUFFIX_BLOCKS_PER_TASK
-        tasks = max(min(n_blocks, cores), min(n_blocks // blocks_per_task, partitions))
+        tasks = max(min(n_blocks, spark.sparkContext.defaultParallelism), n_blocks // blocks_per_task)
         return rank_pairs(rows, n_blocks, ask, fields, tasks, numbered=fields == SUFFIXES)
 
     with releasing_shuffles(spark):
@@ -89,13 +89,13 @@ def remove_repeated_substrings(
 
 @dataclass(frozen=True)
 class _Search:
-    """What a block asks in each round. Offsets count bytes of its texts, joined in the order of their ids."""
+    """What a block asks in each round. Offsets count bytes of its shortened texts, joined in id order."""
 
     length: int
     spacing: int
 
     def by_first_phrases(self, block: Arrays) -> Question:
-        _, data, bounds = _texts(block)
+        data, bounds, _ = self._shortened(*_texts(block)[1:])
         starts, ends, depth, first, n_windows = sample_suffixes(data, bounds, self.length, self.spacing)
         position, n_phrases = np.arange(len(starts)), np.minimum(depth, FIRST_REACH)
 
@@ -157,7 +157,8 @@ class _Search:
 
     def by_windows(self, block: Arrays) -> Question:
         """The windows of unique variants are compared with each other and with one suffix of each other variant."""
-        (ids, data, bounds), shared = _texts(block), _suffixes(block)
+        (ids, whole, bounds), shared = _texts(block), _suffixes(block)
+        data, _, restore = self._shortened(whole, bounds)
         doubtful, certain = shared[shared["variant"] == UNIQUE], shared[shared["variant"] != UNIQUE]
         witnesses = certain[certain["variant"] != SETTLED]
         compared = np.concatenate([doubtful, witnesses[np.unique(witnesses["variant"], return_index=True)[1]]])
@@ -167,11 +168,22 @@ class _Search:
             found = starts[:n_doubtful][ranks[:n_doubtful] != UNIQUE]
             firsts = np.sort(np.append(found, certain["first"]))
             lasts = np.sort(np.append(found, certain["first"] + certain["n_windows"] - 1))
-            return {ID: ids, "n_bytes": np.diff(bounds)} | _cut(data, bounds, firsts, lasts + self.length)
+            ranges = restore(firsts), restore(lasts + self.length)
+            return {ID: ids, "n_bytes": np.diff(bounds)} | _cut(whole, bounds, *ranges)
 
         hashes, weights = stretch_hashes(data, starts, starts + self.length), 1 + (np.arange(len(starts)) >= n_doubtful)
         return Question(hashes, np.repeat(compared["rank"], compared["n_windows"]), finish, weights)
 
+    def _shortened(self, data: bytes, bounds: np.ndarray) -> tuple[bytes, np.ndarray, Callable]:
+        """The texts without the surplus of long runs, their bounds, and what maps an offset back to the whole texts."""
+        surplus = np.array(list(surplus_periods(data, bounds, self.length)), np.int64).reshape(-1, 2)
+        starts, skipped = surplus[:, 0], offsets_of(surplus[:, 1] - surplus[:, 0])
+
+        def restore(offsets: np.ndarray) -> np.ndarray:
+            return offsets + skipped[np.searchsorted(starts - skipped[:-1], offsets)]
+
+        return without_ranges(data, surplus), bounds - skipped[np.searchsorted(starts, bounds)], restore
+
 
 def _cut(data: bytes, bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Arrays:
     """Join the sorted ranges that touch within a text, and take them out."""

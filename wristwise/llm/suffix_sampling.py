@@ -8,10 +8,13 @@ So a window can repeat only if the core of its suffix does.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
 GRAM_BYTES = 4
+PROBE_BYTES = 4_096
 
 # 2**32 divided by the golden ratio, the multiplier of Fibonacci hashing.
 GOLDEN = np.uint32(0x9E3779B1)
@@ -22,6 +25,23 @@ def widest_spacing(length: int) -> int:
     return (length - GRAM_BYTES + 1) // 2
 
 
+def surplus_periods(data: bytes, bounds: np.ndarray, length: int) -> Iterator[tuple[int, int]]:
+    """Ranges of whole periods that can be left out of long runs, in which nearly every position would be an anchor.
+
+    Two windows' worth of the run follow each range. They hold all its windows, and still repeat themselves.
+    """
+    for at, text_end in zip(bounds.tolist(), bounds[1:].tolist()):
+        while at + PROBE_BYTES + 2 * length <= text_end:
+            period = data.find(data[at : at + length], at + 1, at + 2 * length) - at
+            size = PROBE_BYTES // period * period if period > 0 else 0
+            end = at + size + 2 * length
+            if size and data[at : end - period] == data[at + period : end]:
+                yield at, at + size
+                at += size
+            else:
+                at += PROBE_BYTES
+
+
 def sample_suffixes(data: bytes, bounds: np.ndarray, length: int, spacing: int) -> np.ndarray:
     """A matrix with a column for each sampled suffix of the texts between the ``bounds`` in ``data``.
 
