@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import add_file, assert_same_rows, minute, run_statement, stored
+from tests.support import add_file, assert_same_rows, minute, run_statement, settings, stored
 from wristwise.sources.tables import FEED_TABLES
 from wristwise.streaming import closed_bins
 from wristwise.streaming.closed_bins import stream_closed_bins
@@ -16,6 +16,13 @@ from wristwise.streaming.closed_bins import stream_closed_bins
 TICK = timedelta(microseconds=1)
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    """Each partition commits its state in every batch, which is most of the time that these few rows take."""
+    with settings(spark, {"spark.sql.shuffle.partitions": 2}):
+        yield
+
+
 def feeds(folder, heart_rates=(), steps=()):
     """Land one file in each feed. A reading is its id, time, value and time of arrival."""
     for table, rows in zip(FEED_TABLES.values(), (heart_rates, steps, ())):

@@ -65,7 +65,9 @@ class Table:
     rebalance: bool = True
 
     def exists(self) -> bool:
-        return any(self._files.exists(f"{folder}/{SCHEMA_FILE}") for folder in (self.path, self._incoming))
+        """Whether the table is stored. This is for its writer, since it first completes a change that has stopped."""
+        self._move_in()
+        return self._files.exists(f"{self.path}/{SCHEMA_FILE}")
 
     def read(self) -> DataFrame:
         if self._files.exists(self._incoming):
@@ -86,7 +88,6 @@ class Table:
         """Make ``rows`` the whole table and return them as stored."""
         if not self.exists() and self._files.glob(self.path, "*"):
             raise FileExistsError(f"{self.path} holds files that are not a stored table")
-        self._move_in()
         self._replace(rows, n_buckets=1)
         self._grow()
         return self.read()
@@ -142,7 +143,7 @@ class Table:
         return f"{self._work}/{purpose}/{uuid.uuid4().hex}"
 
     def _layout(self) -> dict:
-        if not self.exists():
+        if not self._files.exists(f"{self.path}/{SCHEMA_FILE}"):
             raise FileNotFoundError(f"No table is stored at {self.path}")
         return {"buckets": 1} | json.loads(self._files.read_text(f"{self.path}/{SCHEMA_FILE}"))
 
