@@ -37,7 +37,8 @@ DECIMALS = 6
 # Z-order curves through the first principal components, in steps of 1 / CURVE_STEPS standard deviations.
 CURVE_AXES, CURVE_BITS, CURVE_STEPS = 4, 15, 512
 
-# A map's usual radius and the width of its grid, in roots of the number of points, and the grid's cells a side.
+# A map's usual radius and the width of its grid, in roots of the number of points, and the grid's cells a side
+# for one block. The number of cells grows with the root of the number of blocks.
 MAP_RADIUS, GRID_SPAN, GRID_SIDE = 0.75, 2.5, 32
 BLOCKS_PER_TASK = 8
 
@@ -112,8 +113,9 @@ class TSNE:
 
         state = layouts[0].select(*keys, "id", "n_points", "x", "y", F.lit(1.0).alias("closeness"))
         fields = "id long, n_points long, x double, y double, closeness double"
+        side = F.ceil(GRID_SIDE * n_blocks**0.25)
         for exaggeration, links in zip(EXAGGERATIONS, cycle(linked)):
-            placed = state.drop(BLOCK).withColumn("cell", _cell("x") * GRID_SIDE + _cell("y"))
+            placed = state.drop(BLOCK).withColumn("cell", _cell("x", side) * side + _cell("y", side))
             grids = _grid(placed, keys).withColumn(BLOCK, F.explode(F.sequence(F.lit(0), n_blocks - 1)))
             sides = [links.join(placed, [*keys, "id"]), grids]
             state = stage(per_group(sides, [*keys, BLOCK], partial(_move_block, exaggeration), fields, tasks))
@@ -168,12 +170,12 @@ def _z_order() -> Column:
     return F.aggregate(F.transform("axes", step), F.lit(0).cast("long"), interleave)
 
 
-def _clipped(index: Column, size: int) -> Column:
+def _clipped(index: Column, size: Column | int) -> Column:
     return F.least(F.greatest(index, F.lit(0)), F.lit(size - 1))
 
 
-def _cell(axis: str) -> Column:
-    return _clipped(F.floor((F.col(axis) / (GRID_SPAN * F.sqrt("n_points")) + 0.5) * GRID_SIDE), GRID_SIDE)
+def _cell(axis: str, side: Column) -> Column:
+    return _clipped(F.floor((F.col(axis) / (GRID_SPAN * F.sqrt("n_points")) + 0.5) * side), side)
 
 
 def _grid(placed: DataFrame, keys: list[str]) -> DataFrame:
