@@ -28,7 +28,8 @@ def test_a_line_and_the_equal_sentence_within_it_are_one_occurrence(spark):
 def test_short_units_go_only_as_part_of_a_repeated_passage(spark):
     menu = "Home\nAbout us\nProducts\nContact\nHelp and support\n"
     chant = "We came. We saw. We left. It rained all day long. "
-    texts = [menu + chant, f"Start\n{menu}End", f"First. {chant}Last.", "Home\nWe saw. We came.\nContact\nProducts\nHelp"]
+    texts = [menu + chant, f"Start\n{menu}End", f"First. {chant}Last."]
+    texts.append("Home\nWe saw. We came.\nContact\nProducts\nHelp")
     rows = by_id(remove_repeated_units(documents(spark, [*texts, "Spam. " * 18]), chance_uses=3))
     assert [row["text"] for row in rows.values()] == [texts[0], "Start\nEnd", "First. Last.", texts[3], "Spam. " * 9]
 
