@@ -18,7 +18,6 @@ from wristwise.llm.bloom import BlockedBloomFilter
 from wristwise.llm.documents import ID, TEXT, ascii_lower, distinct_documents, whole_text, with_findings, without_ids
 from wristwise.operators.joins import fits_broadcast, joiner
 from wristwise.session import materialize, stage
-from wristwise.sources.tables import stack
 
 # Digits, letters and everything outside ASCII. Java matches single characters by table, and ranges one by one.
 WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
@@ -63,27 +62,28 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
     return without_ids(docs, find_contamination(docs, benchmark, window_words, min_percent).where("contaminated"))
 
 
-def winnow(rows: DataFrame, window: int) -> DataFrame:
+def winnow(rows: DataFrame, widest: int, window: Column | None = None) -> DataFrame:
     """A row per fingerprint of the ``words``: its ``hash`` and the ``position`` of its k-gram.
 
-    A k-gram takes a little over half of a window. Of equal hashes the leftmost is chosen. Words too few for a
-    window give one row of nulls.
+    Each row may have its own ``window`` up to the ``widest``. A k-gram takes a little over half of it. Of equal
+    hashes the leftmost is chosen. Words too few for a window give one row of nulls.
     """
-    k = window // 2 + 1
-    n_grams, words, hashes, at = window - k + 1, F.col("words"), F.col("hashes"), F.col("at")
+    window = F.lit(widest) if window is None else window
+    k, words, hashes, at = F.shiftright(window, 1) + 1, F.col("words"), F.col("hashes"), F.col("at")
 
-    def starts(length: int) -> Column:
+    def starts(length: Column) -> Column:
         return F.when(F.size(words) >= window, F.sequence(F.lit(0), F.size(words) - length))
 
-    gram_hashes = F.transform(starts(k), lambda i: F.xxhash64(F.lit(window), F.slice(words, i + 1, k)))
+    def grams(count: Column) -> list[Column]:
+        return [F.when(count > offset, hashes[at + offset]) for offset in range(widest - widest // 2)]
+
+    gram_hashes = F.transform(starts(k), lambda i: F.xxhash64(window, F.slice(words, i + 1, k)))
     windows = rows.withColumn("hashes", gram_hashes).withColumn("at", F.explode_outer(starts(window)))
-    *older, newest = grams = [hashes[at + offset] for offset in range(n_grams)]
-    if older:
-        # A window chooses anew only if the last choice has just slid out, or is beaten by the gram that came in.
-        has_slid_out = F.coalesce(F.get(hashes, at - 1) <= _least(older), F.lit(True))
-        windows = windows.where(has_slid_out | (newest < _least(older)))
-    chosen = windows.withColumn("hash", _least(grams))
-    offset = F.coalesce(*(F.when(gram == F.col("hash"), offset) for offset, gram in enumerate(grams)))
+    older, newest, candidates = _least(grams(window - k)), hashes[at + window - k], grams(window - k + 1)
+    # A window chooses anew only if the last choice has just slid out, or is beaten by the gram that came in.
+    has_slid_out = F.coalesce(F.get(hashes, at - 1) <= older, F.lit(True))
+    chosen = windows.where(has_slid_out | (newest < older)).withColumn("hash", _least(candidates))
+    offset = F.coalesce(*(F.when(gram == F.col("hash"), offset) for offset, gram in enumerate(candidates)))
     return chosen.withColumn("position", at + offset).drop("hashes", "at")
 
 
@@ -118,7 +118,7 @@ def _item_fingerprints(benchmark: DataFrame, window_words: int) -> tuple[DataFra
     sizes = [window_words, *(2**power for power in reversed(range((window_words - 1).bit_length())))]
     items = materialize(items.withColumn("window", F.coalesce(*(F.when(F.col("needed") >= n, n) for n in sizes))))
     windows = sorted(row.window for row in items.select("window").distinct().collect()) or [window_words]
-    fingerprints = stack(winnow(items.where(F.col("window") == window), window) for window in windows)
+    fingerprints = winnow(items, window_words, F.col("window"))
     fingerprints = _with_context(fingerprints, window_words, "item_").drop("position", "window")
     return materialize(fingerprints.distinct()), windows
 
@@ -126,7 +126,8 @@ def _item_fingerprints(benchmark: DataFrame, window_words: int) -> tuple[DataFra
 def _scan(texts: DataFrame, items: DataFrame, windows: list[int]) -> DataFrame:
     """Each document's ``n_words`` and, as ``seeds``, those of its fingerprints that some item has too."""
     counted = _with_words(texts).withColumn("n_words", F.size("words").cast("long"))
-    fingerprints = stack(winnow(counted, window).drop("words") for window in windows)
+    sized = counted.withColumn("window", F.explode(F.lit(windows)))
+    fingerprints = winnow(sized, max(windows), F.col("window")).drop("words", "window")
     hashes = materialize(items.select("hash", F.lit(True).alias("is_seed")).distinct())
     # The first window's row stands in for a document that has no seeds.
     is_first = F.coalesce("position", F.lit(0)) < max(windows)
