@@ -1,4 +1,4 @@
-"""Keep every series' models current as loads of readings arrive, at a cost that follows the series that changed.
+"""Keep every series' models current as loads of readings arrive, modelling only the series that changed.
 
 Nothing is ever rewritten. Each load adds the partition ``load_no=<n>`` to every table: its new readings, and the
 results of the series that gained any. Its ``history`` is written last and makes the load count, so a load that
@@ -78,11 +78,16 @@ class ModelStore:
         return sorted(int(name.split("/")[0].removeprefix("load_no=")) for name in found)
 
     def apply(self, feeds: DataFrame, load_no: int, choices: Modelling) -> None:
-        """Copies of known readings, and rows without a time or a value, refresh nothing."""
+        """Copies of known readings, and rows without a time or a value, refresh nothing.
+
+        The earlier readings are scanned once, and only those of the load's own series go any further.
+        """
         done, out = self.loads(), _LoadOutput(self.spark, self.path, load_no)
         new = feeds.select(*SERIES, *READING_ORDER, "value").dropna().distinct()
         if done:
-            new = new.join(self._read("readings", done), ["data_type", "reading_id"], "left_anti").select(new.columns)
+            log = self._read("readings", done).drop("load_no")
+            known = stage(lookup(log, new.select(*SERIES).distinct(), SERIES, "left_semi"))
+            new = new.join(known, ["data_type", "reading_id"], "left_anti").select(new.columns)
             if load_no <= done[-1]:
                 if new.isEmpty():
                     return
@@ -90,8 +95,7 @@ class ModelStore:
         readings = out.write("readings", new)
         gains = materialize(readings.groupBy(*SERIES).agg(F.count("*").alias("n_new")))
         if done:
-            earlier = joiner(gains, SERIES, "left_semi")(self._read("readings", done).drop("load_no"))
-            readings = readings.unionByName(stage(earlier))
+            readings = readings.unionByName(joiner(gains, SERIES, "left_semi")(known))
         summary = model_series(out, Series.of(readings, SERIES, READING_ORDER), choices)
         out.write("history", gains.join(summary, list(SERIES)))
 
