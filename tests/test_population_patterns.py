@@ -25,17 +25,17 @@ def cloud_of(spark, points, n_partitions=3, seed=0):
     return Cloud.of(materialize(frame(spark, shuffled, "id long, point array<double>").coalesce(n_partitions)), ["id"])
 
 
-def test_seeding_takes_as_many_jobs_for_forty_clusters_as_for_two(spark, monkeypatch):
+def test_seeding_takes_as_many_jobs_for_forty_clusters_as_for_two(spark):
+    """Three draws and the weighing. Without a tolerance, the first of Lloyd's passes is also the last."""
     cloud, context = cloud_of(spark, blobs([(0, 0)], 3_000, 1)), spark.sparkContext
-    monkeypatch.setattr(PopulationKMeans, "refine", lambda *_: None)
 
     def n_jobs(n_clusters):
         context.setLocalProperty("spark.jobGroup.id", f"seeding {n_clusters}")
-        PopulationKMeans(rounds=3).fit(cloud, [n_clusters])
+        assert len(PopulationKMeans(rounds=3).fit(cloud, [n_clusters])[n_clusters]) == n_clusters
         context.setLocalProperty("spark.jobGroup.id", None)
         return len(context.statusTracker().getJobIdsForGroup(f"seeding {n_clusters}"))
 
-    assert n_jobs(2) == n_jobs(40) == 4
+    assert n_jobs(2) == n_jobs(40) == 4 + 1
 
 
 def test_candidates_stand_for_all_points_and_find_tiny_far_clusters_beside_a_hot_point(spark):

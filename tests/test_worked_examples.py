@@ -34,7 +34,7 @@ TABLES = {
         for i, value in enumerate(values)
     ],
     "step_readings": [(i, 1, minute(at), n, minute(at)) for i, (at, n) in enumerate(STEPS)] * 2,
-    "sleep_readings": [(i, 1, minute(at), *segment, START) for i, (at, *segment) in enumerate(SLEEP)],
+    "sleep_readings": [(i, 1, minute(at), *segment, minute(at)) for i, (at, *segment) in enumerate(SLEEP)],
     "mixed_readings": [
         (0, 1, "2026-03-01 08:00:00", _, -1, _, _, 33, " a,\n"),
         (1, 1, "2026-03-01T14:00:00+05:30", 60, 5, "rem", 10, _, _),
@@ -158,6 +158,16 @@ EXAMPLES = {
     "stream_health_scores": (W2, "n_days avg_heart_rate avg_steps health_score", [(3, 72, 6000, 72)]),
     "stream_heart_rate_bins": (W3, "n_values avg_heart_rate", [(2, 125), (5, 120.8), (5, 121)]),
     "stream_sustained_alerts": ("reading_id < 410", "reading_id severity", [(310, "High"), (409, "Medium")]),
+    "stream_closed_bins": (
+        f"data_type = 'steps' OR bin_start > TIMESTAMP_NTZ '{minute(58)}'",
+        "bin_start n_timely metric_value",
+        [(START, 2, 250), (minute(14), 1, 0), (minute(15), 1, 0), (minute(45), 1, 400), (minute(59), 1, 59)],
+    ),
+    "preprocess_feeds_run": (
+        "data_type = 'steps'",
+        "rows_read repeated_rows clean_rows outliers_flagged aligned_rows empty_bins avg_value hours_covered",
+        [(10, 5, 5, 1, 4, 1, 162.5, 0.75)],
+    ),
 }
 
 
