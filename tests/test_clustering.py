@@ -120,6 +120,18 @@ def test_dbscan_is_exact(spark, limit, tile_axes):
     assert result.groupby("key").cluster_id.max().tolist()[1:] == [0, 1, 1, -1]
 
 
+def test_cells_in_a_plane_count_every_copy_of_a_hot_point(spark):
+    """A third of the rows are one point, which alone makes the point beside it a core and so brings in a third."""
+    scattered = np.random.default_rng(8).uniform(0, 12, (700, 2)).round(1)
+    cloud = np.vstack([[[20.2, 0.1]], scattered, np.tile([20.4, 0.1], (350, 1)), [[20.9, 0.1], [21.4, 0.1]]])
+    with limits(spark, model_points=100):
+        result = to_pandas(DBSCAN(2, (0, 1)).cluster(groups_of(spark, [cloud], MANY_TASKS)).rows, "id")
+    # Many points of the lattice are exactly one radius apart, which rounding must not turn into more.
+    core, labels = brute_force.dbscan(cloud, radius=0.5 + 1e-9)
+    assert (result.is_core.tolist(), result.cluster_id.tolist()) == (core.tolist(), labels.tolist())
+    assert (core[-2:].tolist(), labels[-2:].tolist()) == ([True, False], [0, 0])
+
+
 def test_comparisons_between_crowded_cells_grow_far_less_than_quadratically(spark):
     """Two slanted sheets lie just out of reach, though their boxes do not. In a second group one point joins them."""
     compared = spark.sparkContext.accumulator(0)

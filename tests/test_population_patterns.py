@@ -1,17 +1,20 @@
 """K-means for a whole population, its seeding, and the exact silhouette by squared distances."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests import brute_force
 from tests.support import assert_same_rows, frame, only_heart_rates, sample_tables, settings, stored, to_pandas
 from tests.test_clustering import blobs, either_way
+from wristwise.functions.health import DAILY_METRICS
 from wristwise.operators import cloud as clouds
 from wristwise.operators.cloud import Cloud
 from wristwise.operators.cluster_quality import squared_silhouettes
 from wristwise.operators.features import BASIC_FEATURES
 from wristwise.operators.groups import Groups
 from wristwise.operators.population_kmeans import PopulationKMeans, nearest
+from wristwise.plans.daily.behaviors import cluster_count_sweep
 from wristwise.plans.modelling.clusters import population_window_silhouettes
 from wristwise.plans.modelling.features import window_features_basic
 from wristwise.session import materialize
@@ -122,3 +125,13 @@ def test_a_type_needs_as_many_different_windows_as_patterns(spark, tmp_path):
     np.testing.assert_allclose(found.silhouette, 1)
     with pytest.raises(ValueError, match="Unsupported"):
         population_window_silhouettes(spark, source, n_clusters=11)
+
+
+def test_the_sweeps_probed_silhouettes_are_close_to_its_exact_ones(spark):
+    source, order = sample_tables("sf0.01"), ("n_clusters", "cluster_id")
+    probed, exact = (to_pandas(cluster_count_sweep(spark, source, 4, exact), *order) for exact in (False, True))
+    points = brute_force.z_scores(pd.read_parquet(f"{source}/daily_metrics.parquet")[list(DAILY_METRICS)])
+    labels, _ = nearest(points, exact[exact.n_clusters == 4].filter(like="centre").to_numpy())
+    assert exact.silhouette.iloc[-1] == pytest.approx(brute_force.silhouette(points, labels), abs=1e-6)
+    assert exact.n_days.tolist()[-4:] == np.bincount(labels).tolist()
+    assert 0 < (probed.silhouette - exact.silhouette).abs().max() < 0.02

@@ -77,7 +77,7 @@ def read_json_logs(spark: SparkSession, path: str, data_type: str, layout: str =
 
 
 def _with_records(documents: DataFrame, text: Column) -> DataFrame:
-    """Replace the text by its hash and its ``records``, or by null and the ``raw_line`` if it is malformed."""
+    """Add a hash of the ``document`` and its ``records``, or null and the ``raw_line`` if it is malformed."""
     body = F.regexp_replace(text, "^\N{BYTE ORDER MARK}?[ \t\r\n]*", "")
     single, records = F.col("single"), F.col("parsed")
     parsed = (
