@@ -85,7 +85,9 @@ def rank_pairs(
         ranks = np.concatenate([answers["ranks"][row] for row in np.argsort(answers["bucket"])])
         return question.finish(ranks[_distinct_pairs_of(question).places[:-1]])
 
-    requests = per_group([rows.withColumn("number", F.col(BLOCK))], [BLOCK], send, REQUEST, tasks)
+    # Asking and receiving get the very same rows, so that Spark shuffles them once for both.
+    rows = rows.withColumn("number", F.col(BLOCK))
+    requests = per_group([rows], [BLOCK], send, REQUEST, tasks)
     requests = requests.toDF("asker", BLOCK, "left", "right", "weights")
     if n_levels == 1:
         answers = per_group([requests.withColumn("number", F.col(BLOCK))], [BLOCK], rank, ANSWER, tasks)
