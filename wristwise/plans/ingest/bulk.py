@@ -15,6 +15,7 @@ from wristwise.plans.inputs import check_data_types
 from wristwise.session import materialize, side_by_side, stage
 from wristwise.sources.bulk_csv import VALUE_READERS, read_csv_export
 from wristwise.sources.bulk_json import read_json_logs
+from wristwise.sources.csv_folder import MAX_RECORD_LINES, read_csv_folder
 from wristwise.sources.files import LOADED
 from wristwise.sources.inbox import read_files_of_type
 from wristwise.sources.store import Output
@@ -29,16 +30,23 @@ def load_csv_export(spark: SparkSession, path: str, output: str | None = None) -
     but say different things under one ``reading_id`` are all set aside, as ``conflicting_id``.
     """
     out, lines = Output(spark, output, "load_csv_export"), read_csv_export(spark, path)
-    records = _with_conflicts(stage(lines.groupBy(lines.columns).agg(F.count("*").alias("n_copies"))))
-    is_loaded, ids = F.col("status") == LOADED, ["reading_id", "wearer_id"]
-    good = records.where(is_loaded).drop("status", "content").withColumn("month", month_of(F.col("ts")))
-    bad = records.where(~is_loaded).select("source_file", *ids, F.col("status").alias("reason"), "content", "n_copies")
-    side_by_side(
-        spark,
-        lambda: out.table("readings", key=["month", "reading_id"], partition_by=["month"]).append_new(good),
-        lambda: out.table("quarantine", key=["source_file", "content"]).append_new(bad),
-    )
-    return records.select(*ids, "n_copies", "status", "ts", *VALUE_READERS)
+    return _store_csv_records(out, lines.groupBy(lines.columns).agg(F.count("*").alias("n_copies")), ["source_file"])
+
+
+def load_csv_folder(
+    spark: SparkSession, path: str, output: str | None = None, max_record_lines: int = MAX_RECORD_LINES
+) -> DataFrame:
+    """Load all CSV files under a path, each with its own header and with line breaks allowed in quoted cells.
+
+    Writes and returns what ``load_csv_export`` does, and stores with each record the line on which it starts.
+    A reading that several files hold is stored once, from the first of them by name. The records of a file with
+    an unusable header are set aside as ``bad_header``.
+    """
+    out, records = Output(spark, output, "load_csv_folder"), read_csv_folder(spark, path, max_record_lines)
+    origin, bad_file = ["source_file", "line_no"], F.when(F.col("status") != LOADED, F.col("source_file"))
+    cells, first = records.drop(*origin).columns, F.min(F.struct(*origin))
+    copies = records.groupBy(*cells, bad_file).agg(first.alias("first"), F.count("*").alias("n_copies"))
+    return _store_csv_records(out, copies.select("first.*", *cells, "n_copies"), origin)
 
 
 def load_json_logs(
@@ -84,6 +92,19 @@ def load_tracker_folder(spark: SparkSession, folder: str, data_type: str, output
     return records.select("upload_id", "record_no", "wearer_id", "source_file", "ts", "metric_value", *stages)
 
 
+def _store_csv_records(out: Output, distinct: DataFrame, origin: list[str]) -> DataFrame:
+    records = _with_conflicts(stage(distinct))
+    is_loaded, ids = F.col("status") == LOADED, ["reading_id", "wearer_id"]
+    good = records.where(is_loaded).drop("status", "content").withColumn("month", month_of(F.col("ts")))
+    bad = records.where(~is_loaded).select(*origin, *ids, F.col("status").alias("reason"), "content", "n_copies")
+    side_by_side(
+        out.spark,
+        lambda: out.table("readings", key=["month", "reading_id"], partition_by=["month"]).append_new(good),
+        lambda: out.table("quarantine", key=["source_file", "content"]).append_new(bad),
+    )
+    return records.select(*ids, "n_copies", "status", "ts", *VALUE_READERS)
+
+
 def _with_conflicts(records: DataFrame) -> DataFrame:
     """Only the ids of the stored distinct records are shuffled to find those that occur more than once."""
     is_loaded = F.col("status") == LOADED

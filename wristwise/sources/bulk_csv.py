@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import csv
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +37,8 @@ CORRUPT = "_corrupt_record"
 PARSER_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
 # A cell by RFC 4180, except that a quote within an unquoted cell is text.
-CELL = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+|)'
+QUOTED_TEXT = '(?:[^"]++|"")*+'
+CELL = f'(?:"{QUOTED_TEXT}"|[^",][^,]*+|)'
 
 # The parser takes these characters for its own marks. While it works, pairs that no line can hold stand in for them.
 STAND_INS = {"\0": "\r0", "\uffff": "\r1"}
@@ -68,20 +69,24 @@ def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
     # The parser reports a wrong number of cells, too few as well, but is lenient about quotes.
     in_doubt = F.col("cells")[CORRUPT].isNotNull() | line.contains('"')
     is_broken = in_doubt & ~line.rlike(rf"^{CELL}(?:,{CELL}){{0,{len(names) - 1}}}+\z") | ~F.is_valid_utf8(line)
-    status = (
-        F.when(is_broken, MALFORMED)
-        .when(F.col("ts").isNull(), "bad_timestamp")
-        .when(F.col("reading_id").isNull() | F.col("wearer_id").isNull(), "bad_id")
-        .otherwise(LOADED)
-    )
     records = computed_once(lines.where(line != header).select(line, source_file().alias("source_file")), cells=cells)
+    return judge_records(records, line, cell, F.when(is_broken, MALFORMED))
+
+
+def judge_records(
+    records: DataFrame, text: Column, cell: Callable[[str], Column], objection: Column, carried: Sequence[str] = ()
+) -> DataFrame:
+    """Read each standard column's ``cell`` under the declared schema. A non-null ``objection`` is the status."""
+    lacks_id = F.col("reading_id").isNull() | F.col("wearer_id").isNull()
+    own_status = F.when(F.col("ts").isNull(), "bad_timestamp").when(lacks_id, "bad_id").otherwise(LOADED)
+    status = F.coalesce(objection, own_status)
     ids = {name: read(cell(name)) for name, read in ID_READERS.items()}
     records = records.withColumns(ids | {"ts": parse_timestamp(cell("timestamp"))}).withColumn("status", status)
     values = {"ts": F.col("ts")} | {name: read(cell(name)) for name, read in VALUE_READERS.items()}
     is_loaded = F.col("status") == LOADED
     kept = named({name: F.when(is_loaded, value) for name, value in values.items()})
-    content = F.when(~is_loaded, F.make_valid_utf8(line)).alias("content")
-    return records.select("source_file", *ids, "status", *kept, content)
+    content = F.when(~is_loaded, F.make_valid_utf8(text)).alias("content")
+    return records.select("source_file", *carried, *ids, "status", *kept, content)
 
 
 def _replaced(text: Column, pairs: Iterable[Iterable[str]]) -> Column:
