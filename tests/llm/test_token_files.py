@@ -17,7 +17,7 @@ from tests.support import limits
 from wristwise.llm.cached_encoder import CachedEncoder
 from wristwise.llm.merging import vocabulary_path
 from wristwise.llm.planes import BIT_PLANES, BYTE_PLANES, compress_planes, expand_planes
-from wristwise.llm.token_files import ChunkLayout, write_token_files
+from wristwise.llm.token_files import ChunkLayout, TokenFiles, write_token_files
 
 END_ID = 50_256
 
@@ -104,6 +104,33 @@ def test_the_index_leads_a_plain_reader_through_the_stream_and_to_any_range(spar
         assert np.frombuffer(b"".join(part.ids for part in parts), "<u4").tolist() == stream[start:end]
 
 
+def test_faulty_chunks_are_named_and_the_documents_of_the_others_can_still_be_read(spark, tmp_path, tokenizer_file):
+    docs, layout = documents(spark, [prose(200, n) for n in range(40)]), ChunkLayout(500, shard_bytes=10_000)
+    files = write_token_files(docs, str(tmp_path / "sound"), tokenizer_file, END_ID, layout)
+    everything, index = by_id(files.documents()), files.index().orderBy("start").collect()
+    assert files.faults().isEmpty()
+
+    # A copy goes wrong on purpose: a bit flips in the first chunk, one file is cut short and one is left out.
+    first, *others, cut_short, left_out = dict.fromkeys(entry.file for entry in index)
+    content = {name: (tmp_path / "sound/chunks" / name).read_bytes() for name in (first, *others, cut_short)}
+    plane = pq.read_table(tmp_path / "sound/chunks" / first)["planes"][0][0].as_py()
+    content[first] = content[first].replace(plane, plane[:-9] + bytes([plane[-9] ^ 1]) + plane[-8:])
+    content[cut_short] = content[cut_short][:-100]
+    copy = TokenFiles(spark, str(tmp_path / "copy"))
+    files.index().write.parquet(f"{copy.folder}/index")
+    (tmp_path / "copy/chunks").mkdir()
+    for name, data in content.items():
+        (tmp_path / "copy/chunks" / name).write_bytes(data)
+
+    missing = {entry.start: "missing" for entry in index if entry.file in (cut_short, left_out)}
+    assert {row.start: row.fault for row in copy.faults().collect()} == {0: "damaged"} | missing
+    (tmp_path / "copy/chunks" / cut_short).write_bytes((tmp_path / "sound/chunks" / cut_short).read_bytes())
+    readable = range(index[0].last_doc_id + 1, min(entry.first_doc_id for entry in index if entry.file == left_out))
+    assert by_id(copy.documents_between(readable[0], readable[-1])) == {i: everything[i] for i in readable}
+    assert by_id(copy.documents_between(7, 7)) == {7: everything[7]}
+    assert by_id(copy.documents_between(1_000, 2_000)) == {}
+
+
 def test_repeated_rows_count_once_and_a_folder_is_never_written_twice(spark, tmp_path, tokenizer_file):
     docs = with_odd_ids(spark, "Hello world")
     found = by_id(write_token_files(docs, str(tmp_path), tokenizer_file, 0).documents())

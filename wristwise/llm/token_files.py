@@ -24,6 +24,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -100,11 +101,13 @@ class TokenFiles:
         Only the documents that lie across the end of a chunk are shuffled, to put their pieces together.
         """
         shards = materialize(self.index().groupBy("shard").agg(F.min("start").alias("shard_start")))
-        chunks = self._chunks().join(broadcast_if_small(shards), "shard")
-        whole, cut = (map_slices(chunks, partial(_pieces, kind), PIECE, _few_chunks) for kind in (True, False))
-        in_order = F.sort_array(F.collect_list(F.struct("place", "ids")))["ids"]
-        joined = F.aggregate(in_order, F.lit(b""), lambda ids, more: F.concat(ids, more))
-        return whole.drop("place").unionByName(cut.groupBy(ID, "start", "n_tokens").agg(joined.alias("ids")))
+        return _documents_in(self._chunks().join(broadcast_if_small(shards), "shard"))
+
+    def documents_between(self, first_id: int, last_id: int) -> DataFrame:
+        """The rows of ``documents`` from one ``doc_id`` to another, both included, from their own chunks alone."""
+        wanted = self.index().where((F.col("first_doc_id") <= last_id) & (F.col("last_doc_id") >= first_id))
+        chunks = self._chunks_of(wanted).withColumn("shard_start", F.col("start") - F.col("offset"))
+        return _documents_in(chunks).where(F.col(ID).between(first_id, last_id))
 
     def between(self, start: int, end: int) -> DataFrame:
         """The stream from ``start`` up to ``end``, as one row of ``start`` and ``ids`` for each chunk that it touches.
@@ -112,19 +115,34 @@ class TokenFiles:
         The index tells which those are, and no other chunk is decompressed.
         """
         wanted = self.index().where((F.col("start") < end) & (F.col("start") + F.col("n_ids") > start))
-        first, last = wanted.agg(F.min("shard"), F.max("shard")).first()
-        places = broadcast_if_small(wanted.select("shard", "offset", "start"))
-        chunks = self._chunks().where(F.col("shard").between(first, last)).join(places, ["shard", "offset"])
 
         def trimmed(part: pa.RecordBatch) -> Columns:
             starts = part["start"].to_pylist()
             ids = [ids[max(start - at, 0) : end - at].tobytes() for at, ids in zip(starts, _expanded(part))]
             return {"start": [max(start, at) for at in starts], "ids": ids}
 
-        return map_slices(chunks, trimmed, "start long, ids binary", _few_chunks)
+        return map_slices(self._chunks_of(wanted), trimmed, "start long, ids binary", _few_chunks)
+
+    def faults(self) -> DataFrame:
+        """The index rows of the chunks that cannot be read, for checking a folder after it was copied.
 
-    def _chunks(self) -> DataFrame:
-        return self.spark.read.schema(f"{CHUNK}, shard int").parquet(f"{self.folder}/chunks")
+        The ``fault`` is ``missing`` if the chunk's file is gone or unreadable, and ``damaged`` if a plane fails its
+        checksum. The rows name the documents that have to be encoded again.
+        """
+        fields = "shard int, offset long, is_sound boolean"
+        found = map_slices(self._chunks(ignoreCorruptFiles=True), _soundness, fields, _few_chunks)
+        fault = F.when(F.isnull("is_sound"), "missing").when(~F.col("is_sound"), "damaged")
+        checked = self.index().join(found.hint("merge"), ["shard", "offset"], "left").withColumn("fault", fault)
+        return checked.dropna(subset="fault").drop("is_sound")
+
+    def _chunks_of(self, wanted: DataFrame) -> DataFrame:
+        """The chunks of a stretch of the index, each with its ``start``."""
+        first, last = wanted.agg(F.min("shard"), F.max("shard")).first()
+        places = broadcast_if_small(wanted.select("shard", "offset", "start"))
+        return self._chunks().where(F.col("shard").between(first, last)).join(places, ["shard", "offset"])
+
+    def _chunks(self, **options: bool) -> DataFrame:
+        return self.spark.read.schema(f"{CHUNK}, shard int").options(**options).parquet(f"{self.folder}/chunks")
 
 
 def _encoded(batches: Iterable[pa.RecordBatch], definition: str, end_id: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -186,6 +204,23 @@ def _expanded(chunks: pa.RecordBatch) -> Iterator[np.ndarray]:
     return map(expand_planes, *(chunks[name].to_pylist() for name in ("planes", "n_ids", "plane_bits")))
 
 
+def _soundness(chunks: pa.RecordBatch) -> Columns:
+    def is_sound(row: int) -> bool:
+        try:
+            next(_expanded(chunks.slice(row, 1)))
+        except (zstandard.ZstdError, ValueError):
+            return False
+        return True
+
+    return {"shard": chunks["shard"], "offset": chunks["offset"], "is_sound": list(map(is_sound, range(len(chunks))))}
+
+
+def _documents_in(chunks: DataFrame) -> DataFrame:
+    whole, cut = (map_slices(chunks, partial(_pieces, kind), PIECE, _few_chunks) for kind in (True, False))
+    joined = F.expr("listagg(ids) WITHIN GROUP (ORDER BY place)")
+    return whole.drop("place").unionByName(cut.groupBy(ID, "start", "n_tokens").agg(joined.alias("ids")))
+
+
 def _pieces(whole: bool, chunks: pa.RecordBatch) -> Columns:
     """The documents that lie ``whole`` in their chunk, or else the pieces of the others."""
     found = []
