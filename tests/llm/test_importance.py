@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_odd_ids
 from tests.support import frame, limits
-from wristwise.llm.importance import HashedNgrams, importance_weights, resample
+from wristwise.llm.importance import HashedNgrams, feature_counts, importance_weights, resample
 
 FOOTER = "Made-up footer: ALL rights reserved"
 BROKEN_LINES = ["a\nb\nc\nd\ne", "one two\n\n--\n😀É three\nfour\r\nfive six, seven eight nine\n", "\nx\n", "x\nx\nx"]
@@ -30,6 +30,27 @@ def test_weights_scores_and_ranks_match_brute_force_on_whole_texts(spark, max_wo
     assert rows == brute_force.importance_sample(dict(enumerate(texts)), target, max_words, n_buckets, 30, 20)
 
 
+def test_a_corpus_that_is_counted_and_weighed_part_by_part_gives_the_draw_of_the_whole(spark, tmp_path):
+    texts, target, features = corpus(), [prose(300, 90)], HashedNgrams(2, 997)
+    docs = documents(spark, texts)
+    parts = docs.where("doc_id < 25"), docs.where("doc_id >= 25")
+    for part in parts:
+        feature_counts(part, features).write.mode("append").parquet(str(tmp_path))
+    counts = spark.read.parquet(str(tmp_path))
+    first, second = (importance_weights(part, documents(spark, target), features, counts) for part in parts)
+    rows = by_id(resample(first.union(second), percent=30, seed=2024, min_words=20).drop("n_words"))
+    assert rows == brute_force.importance_sample(dict(enumerate(texts)), target, 2, 997, 30, 20)
+    with pytest.raises(ValueError, match="other features"):
+        importance_weights(docs, docs, HashedNgrams(1, 997), counts)
+
+
+def test_a_word_that_neither_the_corpus_nor_the_target_has_gets_the_smoothed_gain(spark):
+    features = HashedNgrams(1, 100)
+    counts = feature_counts(documents(spark, ["old " * 50]), features)
+    rows = by_id(importance_weights(documents(spark, ["new"]), documents(spark, ["old"]), features, counts))
+    assert rows[0]["weight"] == math.floor(1000 * math.log(150 / 101))
+
+
 def test_a_line_is_hashed_once_however_often_it_occurs(spark):
     lines = HashedNgrams().of_lines(documents(spark, [f"{FOOTER}\nOwn line {n}\n{FOOTER}" for n in range(5)]))
     found = sorted((row.occurrences, row.n_words, len(row.buckets)) for row in lines.collect())

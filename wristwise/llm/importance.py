@@ -9,7 +9,7 @@ Everything here is a built-in Spark expression. Only the gains, one number for e
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -100,22 +100,35 @@ class _Segments:
             lines = stage(features.of_lines(texts))
         return cls(lines, [stage(features.across_lines(texts))] if features.max_words > 1 else [])
 
-    def histogram(self, name: str) -> DataFrame:
+    def histogram(self) -> DataFrame:
         parts = stack([self.lines, *self.crossing])
-        uses = parts.select(F.explode("buckets").alias("bucket"), F.coalesce("occurrences", F.lit(1)).alias(name))
-        return uses.groupBy("bucket").agg(F.sum(name).alias(name))
+        uses = parts.select(F.explode("buckets").alias("bucket"), F.coalesce("occurrences", F.lit(1)).alias("uses"))
+        return uses.groupBy("bucket").agg(F.sum("uses").alias("uses"))
 
 
-def importance_weights(docs: DataFrame, target: DataFrame, features: HashedNgrams = HashedNgrams()) -> DataFrame:
+def feature_counts(docs: DataFrame, features: HashedNgrams = HashedNgrams()) -> DataFrame:
+    """The ``uses`` of each ``bucket`` that the distinct documents have, and the settings of the ``features``."""
+    counts = _Segments.of(_texts(docs), features).histogram()
+    return counts.withColumns({name: F.lit(value) for name, value in asdict(features).items()})
+
+
+def importance_weights(
+    docs: DataFrame, target: DataFrame, features: HashedNgrams = HashedNgrams(), corpus: DataFrame | None = None
+) -> DataFrame:
     """For each distinct document: ``doc_id``, ``n_words``, ``n_features`` and its ``weight``.
 
     A bucket's gain is the floored ``SCALE``-fold log ratio of its shares in the ``target`` and in the documents, with
     one added to every count. The weight is the floored mean gain of a document's features, and 0 without any, as
     for a null text. Every row of the target counts, also a repeated one; an empty target has equal shares.
+
+    If the documents are one part of a ``corpus``, give the ``feature_counts`` of all its parts in one table. Their
+    shares then stand in for the documents' own, so each part gets the weights that it would get within the whole.
     """
-    texts = distinct_documents(docs.select(ID, TEXT)).select(ID, whole_text())
-    source = _Segments.of(texts, features)
-    gains = _gains(source, _Segments.of(target.select(whole_text()), features), features.n_buckets)
+    if corpus is not None:
+        _check_settings(corpus, features)
+    texts = _texts(docs)
+    source, wanted = _Segments.of(texts, features), _Segments.of(target.select(whole_text()), features)
+    gains = _gains(source.histogram() if corpus is None else corpus, wanted.histogram(), features.n_buckets)
     gain = F.aggregate("buckets", F.lit(0).cast("long"), lambda total, bucket: total + gains[bucket])
     sums = named({"n_features": F.size("buckets"), "gain": gain})
 
@@ -151,14 +164,26 @@ def resample(weighted: DataFrame, percent: int, seed: int, min_words: int = 0) -
     return placed.select(*columns, (-F.col("cost")).alias("score"), drawn.alias("rank"))
 
 
-def _gains(source: _Segments, target: _Segments, n_buckets: int) -> Column:
-    """The gains as a constant array. Buckets that no document has are never looked up."""
-    counts = stack([source.histogram("own"), target.histogram("wanted")]).fillna(0)
+def _texts(docs: DataFrame) -> DataFrame:
+    return distinct_documents(docs.select(ID, TEXT)).select(ID, whole_text())
+
+
+def _check_settings(counts: DataFrame, features: HashedNgrams) -> None:
+    differs = (F.col("max_words") != features.max_words) | (F.col("n_buckets") != features.n_buckets)
+    if not counts.where(differs).isEmpty():
+        raise ValueError(f"The corpus was counted with other features than {features}.")
+
+
+def _gains(source: DataFrame, target: DataFrame, n_buckets: int) -> Column:
+    """The gains of all buckets, also of those that neither histogram has, as a constant array."""
+    every = source.sparkSession.range(n_buckets, numPartitions=1).toDF("bucket")
+    own, wanted = source.selectExpr("bucket", "uses AS own"), target.selectExpr("bucket", "uses AS wanted")
+    counts = stack([own, wanted, every]).fillna(0)
     counts = materialize(counts.groupBy("bucket").agg(*(F.sum(name).alias(name) for name in ("own", "wanted"))))
     n_own, n_wanted = (float((total or 0) + n_buckets) for total in counts.agg(F.sum("own"), F.sum("wanted")).first())
     ratio = (F.col("wanted") + 1) * n_own / ((F.col("own") + 1) * n_wanted)
     gains = dict(counts.select("bucket", F.floor(SCALE * F.ln(ratio))).collect())
-    listed = ",".join(str(gains.get(bucket, 0)) for bucket in range(n_buckets))
+    listed = ",".join(str(gains[bucket]) for bucket in range(n_buckets))
     return F.split(F.lit(listed), ",").cast("array<long>")
 
 
