@@ -50,6 +50,18 @@ def test_runs_match_brute_force_however_the_tiles_are_cut(spark, min_length, min
         assert brute_force.WORD.findall(row["text"]) == brute_force.collapsed_words(words, expected)
 
 
+@pytest.mark.parametrize("tile_words", [2**13, 5])
+def test_runs_of_characters_match_brute_force_in_texts_without_spaces(spark, tile_words):
+    unspaced = [looping_text(seed).translate(str.maketrans("abc", "哈😀\n", " ")) for seed in range(12)]
+    texts = ["好的" + "谢谢你" * 5 + "。", *unspaced, *ODD_TEXTS]
+    rows = by_id(collapse_runs(documents(spark, texts), tile_words=tile_words, by_character=True))
+    assert (ranges(rows[0]["runs"]), rows[0]["text"]) == ([(2, 15, 3)], "好的谢谢你。")
+    for row, text in zip(rows.values(), texts, strict=True):
+        expected = brute_force.periodic_runs(list(text or ""), 6, 4)
+        assert ranges(row["runs"]) == expected
+        assert list(row["text"]) == brute_force.collapsed_words(list(text or ""), expected)
+
+
 def test_a_run_needs_six_words_and_four_periods_and_keeps_the_layout_around_it(spark):
     texts = ["ha " * 5, " Oh\n\tha ha\nha  ha ha ha \r\né!\n", "a b " * 3 + "a", "a b " * 4, "A a A a a a a a"]
     rows = by_id(collapse_runs(documents(spark, texts))).values()

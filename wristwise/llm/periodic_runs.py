@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from wristwise.llm.batches import (
     Columns,
     binary_segments,
+    code_points,
     dense_ids,
     map_slices,
     segment_values,
@@ -37,17 +38,23 @@ OCTAVES = 30
 RUNS = "array<struct<start: long, length: long, period: long>>"
 
 
-def find_runs(docs: DataFrame, min_length: int = 6, min_exponent: int = 4, tile_words: int = 2**13) -> DataFrame:
+def find_runs(
+    docs: DataFrame, min_length: int = 6, min_exponent: int = 4, tile_words: int = 2**13, by_character: bool = False
+) -> DataFrame:
     """One row for each run of each distinct document: ``doc_id``, ``start``, ``length`` and ``period``, in words.
 
     Words are separated by ASCII white space and compared exactly. A run is a stretch whose smallest period is
     ``period``, that no neighbouring word extends, and that is ``min_length`` words and ``min_exponent`` periods
     long or more. Runs may overlap. ``doc_id`` must be a whole number. ``tile_words`` changes no result.
+
+    ``by_character`` makes every code point a word, white space included, for scripts that are written without spaces.
     """
-    return _runs(_texts(docs), min_length, min_exponent, tile_words)
+    return _runs(_texts(docs), min_length, min_exponent, tile_words, by_character)
 
 
-def collapse_runs(docs: DataFrame, min_length: int = 6, min_exponent: int = 4, tile_words: int = 2**13) -> DataFrame:
+def collapse_runs(
+    docs: DataFrame, min_length: int = 6, min_exponent: int = 4, tile_words: int = 2**13, by_character: bool = False
+) -> DataFrame:
     """Cut each run of ``find_runs`` down to its first period. A word goes with the white space before it.
 
     For each distinct document: ``doc_id``, its ``runs`` by start and period, and the ``text`` that remains,
@@ -56,9 +63,10 @@ def collapse_runs(docs: DataFrame, min_length: int = 6, min_exponent: int = 4, t
     texts = _texts(docs)
     in_order = F.sort_array(F.collect_list(F.struct("start", "period", "length")))
     listed = F.transform(in_order, lambda run: F.struct(run["start"], run["length"], run["period"])).cast(RUNS)
-    runs = _runs(texts, min_length, min_exponent, tile_words).groupBy(ID).agg(listed.alias("runs"))
+    runs = _runs(texts, min_length, min_exponent, tile_words, by_character).groupBy(ID).agg(listed.alias("runs"))
     affected, untouched = split_by_findings(texts, stage(runs))
-    collapsed = map_slices(affected, _collapse, f"doc_id long, runs {RUNS}, text string")
+    collapse = _collapse_characters if by_character else _collapse_words
+    collapsed = map_slices(affected, collapse, f"doc_id long, runs {RUNS}, text string")
     return collapsed.unionByName(untouched.withColumn("runs", F.array().cast(RUNS)))
 
 
@@ -75,13 +83,14 @@ def _texts(docs: DataFrame) -> DataFrame:
     return distinct_documents(docs.select(F.col(ID).cast("long"), TEXT)).select(ID, whole_text())
 
 
-def _runs(texts: DataFrame, min_length: int, min_exponent: int, tile_words: int) -> DataFrame:
+def _runs(texts: DataFrame, min_length: int, min_exponent: int, tile_words: int, by_character: bool) -> DataFrame:
     if min_exponent < 2:
         raise ValueError("A run has at least two periods.")
     octaves = [Octave.of(number, min_length, min_exponent, tile_words) for number in range(OCTAVES)]
+    to_numbers = _number_characters if by_character else _number_words
 
     def tiles(part: DataFrame) -> DataFrame:
-        numbered = map_slices(part, _number_words, "doc_id long, n_words long, words binary")
+        numbered = map_slices(part, to_numbers, "doc_id long, n_words long, words binary")
         return _tiles(numbered, octaves, min_exponent)
 
     # Several tiles' worth of words, at about eight bytes each.
@@ -141,6 +150,11 @@ def _number_words(part: pa.RecordBatch) -> Columns:
     return {ID: part[ID], "n_words": np.diff(firsts), "words": binary_segments(numbers, firsts)}
 
 
+def _number_characters(part: pa.RecordBatch) -> Columns:
+    codes, firsts = code_points(part[TEXT])
+    return {ID: part[ID], "n_words": np.diff(firsts), "words": binary_segments(codes.view(WORD_TYPE), firsts)}
+
+
 def _few_tiles(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     return slices(batch, np.diff(segment_values(batch["words"])[1]), SOLVE_BYTES)
 
@@ -157,11 +171,22 @@ def _solve(octaves: list[Octave], tiles: pa.RecordBatch) -> Columns:
     return dict(zip((ID, "period", "start", "end"), np.array(found, np.int64).reshape(-1, 4).T))
 
 
-def _collapse(part: pa.RecordBatch) -> Columns:
+def _dropped(runs: list[dict]) -> np.ndarray:
+    """The ranges of words after each run's first period, in order and without overlaps."""
+    ranges = sorted((run["start"] + run["period"], run["start"] + run["length"]) for run in runs)
+    return np.maximum.accumulate(np.array(ranges, np.int64).ravel()).reshape(-1, 2)
+
+
+def _collapse_characters(part: pa.RecordBatch) -> Columns:
+    runs = [runs or [] for runs in part["runs"].to_pylist()]
+    texts = [without_ranges(text, _dropped(own)) for text, own in zip(part[TEXT].to_pylist(), runs)]
+    return {ID: part[ID], "runs": runs, TEXT: texts}
+
+
+def _collapse_words(part: pa.RecordBatch) -> Columns:
     data, bounds, starts, ends = _word_edges(part[TEXT])
     runs, texts = [runs or [] for runs in part["runs"].to_pylist()], []
     for own, first_word, begin, end in zip(runs, np.searchsorted(starts, bounds), bounds, bounds[1:]):
-        last_words = sorted((run["start"] + run["period"] - 1, run["start"] + run["length"] - 1) for run in own)
-        cuts = np.maximum.accumulate(ends[first_word + np.array(last_words, np.int64).ravel()]) - begin
-        texts.append(without_ranges(data[begin:end].tobytes(), cuts.reshape(-1, 2)).decode())
+        cuts = ends[first_word + _dropped(own) - 1] - begin
+        texts.append(without_ranges(data[begin:end].tobytes(), cuts).decode())
     return {ID: part[ID], "runs": runs, TEXT: texts}
