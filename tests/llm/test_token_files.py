@@ -14,10 +14,11 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, rows_as_documents, with_odd_ids
 from tests.support import limits
+from wristwise.llm import token_files
 from wristwise.llm.cached_encoder import CachedEncoder
 from wristwise.llm.merging import vocabulary_path
 from wristwise.llm.planes import BIT_PLANES, BYTE_PLANES, compress_planes, expand_planes
-from wristwise.llm.token_files import ChunkLayout, TokenFiles, write_token_files
+from wristwise.llm.token_files import ChunkLayout, TokenFiles, append_token_files, write_token_files
 
 END_ID = 50_256
 
@@ -131,6 +132,36 @@ def test_faulty_chunks_are_named_and_the_documents_of_the_others_can_still_be_re
     assert by_id(copy.documents_between(1_000, 2_000)) == {}
 
 
+def test_appending_across_a_stop_gives_the_stream_of_a_single_write(spark, tmp_path, tokenizer_file, monkeypatch):
+    rows = [(2 * n - 9, text) for n, text in enumerate([*(prose(80, n) for n in range(20)), None, ""])]
+
+    def append(some, layout=ChunkLayout(300, shard_bytes=4_000), end_id=END_ID):
+        return append_token_files(rows_as_documents(spark, some), str(tmp_path), tokenizer_file, end_id, layout)
+
+    def stop(*_):
+        raise OSError("stopped on purpose")
+
+    append(rows[:8])
+    before = {path: path.read_bytes() for path in tmp_path.rglob("*.parquet")}
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="on purpose"):
+        patch.setattr(token_files, "_index", stop)
+        append([*rows[5:15], (10, "Never indexed")])
+    files = append(rows, ChunkLayout(128, BIT_PLANES))
+    after = {path: path.read_bytes() for path in tmp_path.rglob("*.parquet")}
+    append(rows[10:])
+    assert before.items() < after.items() and set(tmp_path.rglob("*.parquet")) == set(after)
+
+    expected, found = stream_of(rows, tokenizer_file), sorted(files.documents().collect())
+    assert [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in found] == list(expected.items())
+    assert [row.start for row in found] == np.cumsum([0, *map(len, expected.values())])[:-1].tolist()
+    stream = b"".join(part.ids for part in sorted(files.between(0, 10**9).collect()))
+    assert stream == b"".join(row.ids for row in found)
+    with pytest.raises(ValueError, match="Document 10 is new"):
+        append([(10, "Never indexed"), (99, "In order")])
+    with pytest.raises(ValueError, match="another tokenizer or end id"):
+        append([(99, "In order")], end_id=0)
+
+
 def test_repeated_rows_count_once_and_a_folder_is_never_written_twice(spark, tmp_path, tokenizer_file):
     docs = with_odd_ids(spark, "Hello world")
     found = by_id(write_token_files(docs, str(tmp_path), tokenizer_file, 0).documents())

@@ -8,14 +8,15 @@ lost executor leaves no half of one behind.
     last is shorter. A row holds a block's ``planes`` and lists the ``doc_ids`` that it touches, with their ``starts``
     in the shard and their ``lengths``. ``offset`` is the block's own place in the shard.
 ``index``
-    One small row for each chunk: its ``file``, its ``start`` in the whole stream, its documents and its sizes.
-    It is written last, so a folder with an index is complete.
+    One small row for each chunk: its ``file``, its ``start`` in the whole stream, its documents, its sizes and a
+    digest of the ``encoding``. It is written last, and a chunk that it does not list is no part of the stream.
 
 The texts are shuffled once, into their shards. The ids go from the tokenizer to the file within one task.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -34,6 +35,7 @@ from wristwise.llm.documents import ID, TEXT, distinct_documents, whole_text
 from wristwise.llm.planes import BIT_PLANES, BYTE_PLANES, ID_TYPE, compress_planes, expand_planes
 from wristwise.operators.joins import broadcast_if_small
 from wristwise.session import materialize, partition_count
+from wristwise.sources.folders import Files
 
 ENCODE_BYTES = 2**22
 DECODE_IDS = 2**20
@@ -69,20 +71,35 @@ def write_token_files(
     ``doc_id`` must be a whole number. A null or empty text gives only the end id, and an empty table no chunks.
     No special tokens are added; one that a text spells out is treated as the tokenizer's file says.
     """
-    spark, definition = docs.sparkSession, Path(tokenizer_file).read_text(encoding="utf-8")
-    texts = distinct_documents(docs.select(F.col(ID).cast("long"), TEXT)).select(ID, whole_text())
-    n_bytes = texts.agg(F.sum(F.octet_length(TEXT) + 1)).first()[0] or 0
-    shards = texts.repartitionByRange(partition_count(spark, n_bytes, layout.shard_bytes), ID).sortWithinPartitions(ID)
+    files = TokenFiles(docs.sparkSession, folder)
+    _store(_texts(docs), files, _Encoding.of(tokenizer_file, end_id), layout, mode="error")
+    return files
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return _chunks(_encoded(batches, definition, end_id), layout)
 
-    chunks = map_stream(shards, pack, CHUNK).withColumn("shard", F.spark_partition_id())
-    # The planes are compressed already, and small row groups let a reader skip to the chunks that it wants.
-    container = {"parquet.enable.dictionary": False, "parquet.block.size": 2**24, "parquet.page.size.row.check.min": 1}
-    chunks.write.options(compression="none", **container).parquet(f"{folder}/chunks")
-    _index(spark.read.parquet(f"{folder}/chunks")).write.parquet(f"{folder}/index")
-    return TokenFiles(spark, folder)
+def append_token_files(
+    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, layout: ChunkLayout = ChunkLayout()
+) -> TokenFiles:
+    """Continue the stream in ``folder``, or begin it, with the documents whose ids follow the stored ones.
+
+    No stored file changes, and a stored id is passed over whatever its text. The call can thus be repeated, also after
+    a stop that left chunks without an index: those are never listed. A new document that would have to stand among
+    the stored ones is an error, as is another tokenizer or end id. The layout may differ from call to call.
+    """
+    spark, texts, encoding = docs.sparkSession, _texts(docs), _Encoding.of(tokenizer_file, end_id)
+    files, first_shard, start = TokenFiles(spark, folder), 0, 0
+    if Files(spark, folder).glob(folder, "chunks/*.parquet"):
+        (first_shard,) = files.chunks().agg(F.coalesce(F.max("shard") + 1, F.lit(0))).first()
+    if Files(spark, folder).glob(folder, "index/*.parquet") and not files.index().isEmpty():
+        start, last_id = _end_of_stream(files, encoding)
+        stored = files.chunks().join(files.index().select("shard").distinct().hint("merge"), "shard", "left_semi")
+        earlier = texts.select(ID).where(F.col(ID) <= last_id)
+        if missed := earlier.join(stored.select(F.explode("doc_ids").alias(ID)).hint("merge"), ID, "left_anti").first():
+            raise ValueError(f"Document {missed[ID]} is new, but the stream has reached document {last_id}.")
+        texts = texts.where(F.col(ID) > last_id)
+        if texts.isEmpty():
+            return files
+    _store(texts, files, encoding, layout, "append", first_shard, start)
+    return files
 
 
 @dataclass(frozen=True)
@@ -95,13 +112,16 @@ class TokenFiles:
     def index(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/index")
 
+    def chunks(self, **options: bool) -> DataFrame:
+        return self.spark.read.schema(f"{CHUNK}, shard int").options(**options).parquet(f"{self.folder}/chunks")
+
     def documents(self) -> DataFrame:
         """Each document's ``start`` in the stream, its ``n_tokens`` with the end id, and its ``ids``.
 
         Only the documents that lie across the end of a chunk are shuffled, to put their pieces together.
         """
         shards = materialize(self.index().groupBy("shard").agg(F.min("start").alias("shard_start")))
-        return _documents_in(self._chunks().join(broadcast_if_small(shards), "shard"))
+        return _documents_in(self.chunks().join(broadcast_if_small(shards), "shard"))
 
     def documents_between(self, first_id: int, last_id: int) -> DataFrame:
         """The rows of ``documents`` from one ``doc_id`` to another, both included, from their own chunks alone."""
@@ -130,7 +150,7 @@ class TokenFiles:
         checksum. The rows name the documents that have to be encoded again.
         """
         fields = "shard int, offset long, is_sound boolean"
-        found = map_slices(self._chunks(ignoreCorruptFiles=True), _soundness, fields, _few_chunks)
+        found = map_slices(self.chunks(ignoreCorruptFiles=True), _soundness, fields, _few_chunks)
         fault = F.when(F.isnull("is_sound"), "missing").when(~F.col("is_sound"), "damaged")
         checked = self.index().join(found.hint("merge"), ["shard", "offset"], "left").withColumn("fault", fault)
         return checked.dropna(subset="fault").drop("is_sound")
@@ -139,10 +159,63 @@ class TokenFiles:
         """The chunks of a stretch of the index, each with its ``start``."""
         first, last = wanted.agg(F.min("shard"), F.max("shard")).first()
         places = broadcast_if_small(wanted.select("shard", "offset", "start"))
-        return self._chunks().where(F.col("shard").between(first, last)).join(places, ["shard", "offset"])
+        return self.chunks().where(F.col("shard").between(first, last)).join(places, ["shard", "offset"])
 
-    def _chunks(self, **options: bool) -> DataFrame:
-        return self.spark.read.schema(f"{CHUNK}, shard int").options(**options).parquet(f"{self.folder}/chunks")
+
+@dataclass(frozen=True)
+class _Encoding:
+    """What decides the ids of a text: the tokenizer's JSON ``definition`` and the id that ends a document."""
+
+    definition: str
+    end_id: int
+
+    @classmethod
+    def of(cls, tokenizer_file: str, end_id: int) -> _Encoding:
+        return cls(Path(tokenizer_file).read_text(encoding="utf-8"), end_id)
+
+    @property
+    def digest(self) -> str:
+        return hashlib.sha256(f"{self.end_id} {self.definition}".encode()).hexdigest()
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return distinct_documents(docs.select(F.col(ID).cast("long"), TEXT)).select(ID, whole_text())
+
+
+def _end_of_stream(files: TokenFiles, encoding: _Encoding) -> tuple[int, int]:
+    """The number of ids and the last ``doc_id`` of a stream that ``encoding`` may continue."""
+    ends = F.max(F.col("start") + F.col("n_ids")), F.sum("n_ids"), F.max("last_doc_id")
+    end, n_ids, last_id, is_alike = files.index().agg(*ends, F.every(F.col("encoding") == encoding.digest)).first()
+    if not is_alike:
+        raise ValueError(f"The ids in {files.folder} come from another tokenizer or end id.")
+    if end != n_ids:
+        raise ValueError(f"The index in {files.folder} lists {n_ids} ids of a stream of {end}.")
+    return end, last_id
+
+
+def _store(
+    texts: DataFrame,
+    files: TokenFiles,
+    encoding: _Encoding,
+    layout: ChunkLayout,
+    mode: str,
+    first_shard: int = 0,
+    start: int = 0,
+) -> None:
+    """Write the texts as the shards from ``first_shard`` on, and then index their ids from ``start`` on."""
+    n_bytes = texts.agg(F.sum(F.octet_length(TEXT) + 1)).first()[0] or 0
+    n_shards = partition_count(texts.sparkSession, n_bytes, layout.shard_bytes)
+    shards = texts.repartitionByRange(n_shards, ID).sortWithinPartitions(ID)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return _chunks(_encoded(batches, encoding.definition, encoding.end_id), layout)
+
+    chunks = map_stream(shards, pack, CHUNK).withColumn("shard", F.spark_partition_id() + first_shard)
+    # The planes are compressed already, and small row groups let a reader skip to the chunks that it wants.
+    container = {"parquet.enable.dictionary": False, "parquet.block.size": 2**24, "parquet.page.size.row.check.min": 1}
+    chunks.write.options(compression="none", **container).parquet(f"{files.folder}/chunks", mode)
+    index = _index(files.chunks().where(F.col("shard") >= first_shard), start)
+    index.withColumn("encoding", F.lit(encoding.digest)).write.parquet(f"{files.folder}/index", mode)
 
 
 def _encoded(batches: Iterable[pa.RecordBatch], definition: str, end_id: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -179,11 +252,11 @@ def _chunks(runs: Iterable[tuple[np.ndarray, ...]], layout: ChunkLayout) -> Iter
         yield next_chunk()
 
 
-def _index(chunks: DataFrame) -> DataFrame:
+def _index(chunks: DataFrame, start: int) -> DataFrame:
     """Only the sizes of the shards are added up in one place. No plane is read."""
     size = F.col("size")
     shards = chunks.groupBy("shard").agg(F.sum("n_ids").alias("size"))
-    shards = materialize(shards.withColumn("shard_start", F.sum(size).over(Window.orderBy("shard")) - size))
+    shards = materialize(shards.withColumn("shard_start", start + F.sum(size).over(Window.orderBy("shard")) - size))
     return chunks.withColumn("file", F.col("_metadata.file_name")).join(broadcast_if_small(shards), "shard").select(
         "file",
         "shard",
