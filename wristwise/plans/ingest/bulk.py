@@ -1,4 +1,4 @@
-"""Jobs that load readings straight from files: large CSV exports, JSON logs and folders of tracker files.
+"""Jobs that load readings straight from files: large CSV and JSON exports, JSON logs and folders of tracker files.
 
 Each parses its input once, appends what its tables do not hold yet, and returns the rows of this load. Running
 one again, also after a stop or on a file that has grown, stores nothing twice.
@@ -18,6 +18,7 @@ from wristwise.sources.bulk_json import read_json_logs
 from wristwise.sources.csv_folder import MAX_RECORD_LINES, read_csv_folder
 from wristwise.sources.files import LOADED
 from wristwise.sources.inbox import read_files_of_type
+from wristwise.sources.json_export import MAX_RECORD_BYTES, read_json_export
 from wristwise.sources.store import Output
 from wristwise.sources.uploads import is_accepted, rejected_files, screen_tracker_files, tracker_records
 
@@ -59,18 +60,24 @@ def load_json_logs(
     """
     check_data_types([data_type])
     out, rows = Output(spark, output, "load_json_logs"), stage(read_json_logs(spark, path, data_type, layout))
-    is_loaded = F.col("status") == LOADED
-    cells = [name for name in rows.columns if name not in ("record_key", "status", "raw_line")]
-    good = rows.where(is_loaded).groupBy("record_key").agg(F.min(F.struct(*cells)).alias("first"))
-    bad = rows.where(~is_loaded).select("record_key", "source_file", "raw_line").distinct()
-    side_by_side(
-        spark,
-        lambda: out.table(f"{data_type}_readings", key=["record_key"]).append_new(good.select("record_key", "first.*")),
-        lambda: out.table("quarantine", key=["record_key"]).append_new(bad),
-    )
+    _store_json_rows(out, rows, data_type)
     return rows.drop("record_no", "record_key")
 
 
+def load_json_export(
+    spark: SparkSession, path: str, data_type: str, output: str | None = None, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
+    """Load JSON files that are each one array or ``data`` envelope of any size, with many tasks to a file.
+
+    Writes the tables of ``load_json_logs``, but sets a bad record aside singly, and of a file that is cut off only
+    the end. Returns one row per record with its ``record_no`` in the file, and one per stretch that was set aside.
+    """
+    check_data_types([data_type])
+    rows = stage(read_json_export(spark, path, data_type, max_record_bytes))
+    _store_json_rows(Output(spark, output, "load_json_export"), rows, data_type)
+    return rows.drop("record_key")
+
+
 def load_tracker_folder(spark: SparkSession, folder: str, data_type: str, output: str | None = None) -> DataFrame:
     """Load the files of one data type from a mixed folder, without opening the others.
 
@@ -92,6 +99,18 @@ def load_tracker_folder(spark: SparkSession, folder: str, data_type: str, output
     return records.select("upload_id", "record_no", "wearer_id", "source_file", "ts", "metric_value", *stages)
 
 
+def _store_json_rows(out: Output, rows: DataFrame, data_type: str) -> None:
+    is_loaded = F.col("status") == LOADED
+    cells = [name for name in rows.columns if name not in ("record_key", "status", "raw_line")]
+    good = rows.where(is_loaded).groupBy("record_key").agg(F.min(F.struct(*cells)).alias("first"))
+    bad = rows.where(~is_loaded).select("record_key", "source_file", "raw_line").distinct()
+    side_by_side(
+        out.spark,
+        lambda: out.table(f"{data_type}_readings", key=["record_key"]).append_new(good.select("record_key", "first.*")),
+        lambda: out.table("quarantine", key=["record_key"]).append_new(bad),
+    )
+
+
 def _store_csv_records(out: Output, distinct: DataFrame, origin: list[str]) -> DataFrame:
     records = _with_conflicts(stage(distinct))
     is_loaded, ids = F.col("status") == LOADED, ["reading_id", "wearer_id"]

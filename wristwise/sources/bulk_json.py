@@ -48,13 +48,17 @@ def read_json_logs(spark: SparkSession, path: str, data_type: str, layout: str =
     """
     if layout not in LAYOUTS:
         raise ValueError(f"Unsupported layout {layout!r}; choose from {', '.join(LAYOUTS)}")
-    text, record = F.col("value"), F.col("record")
+    text = F.col("value")
     files = spark.read.text(path, wholetext=layout == "documents", recursiveFileLookup=True)
     documents = files.select(text, source_file().alias("source_file"), F.col("_metadata.file_path").alias("path"))
-    documents = _with_records(documents.where(text.rlike(r"\S")), text)
-    is_malformed = F.col("records").isNull()
-    rows = documents.where(is_malformed | (F.size("records") > 0))
-    rows = rows.select("*", F.posexplode_outer("records").alias("index", "record"))
+    documents = with_records(documents.where(text.rlike(r"\S")), text)
+    rows = documents.where(F.isnull("records") | (F.size("records") > 0))
+    return typed_readings(rows.select("*", F.posexplode_outer("records").alias("index", "record")), data_type)
+
+
+def typed_readings(rows: DataFrame, data_type: str) -> DataFrame:
+    """Each ``record`` under the declared schema. Where that is null, the row is malformed and has a ``raw_line``."""
+    record = F.col("record")
 
     def cell(name: str) -> Column:
         respelled = F.filter(F.map_entries(record), lambda entry: standard_name(entry["key"]) == name)
@@ -65,28 +69,28 @@ def read_json_logs(spark: SparkSession, path: str, data_type: str, layout: str =
     reading_id = parse_whole_number(F.col("reading_id"))
     return rows.select(
         "source_file",
-        F.when(is_malformed, MALFORMED).otherwise(LOADED).alias("status"),
+        F.when(record.isNull(), MALFORMED).otherwise(LOADED).alias("status"),
         reading_id.alias("reading_id"),
         parse_whole_number(F.col("wearer_id")).alias("wearer_id"),
         parse_timestamp(F.col("timestamp")).alias("ts"),
         *(read(F.col(name)).alias(name) for name, read in values.items()),
         "raw_line",
-        (F.col("index") + 1).alias("record_no"),
+        (F.col("index").cast("long") + 1).alias("record_no"),
         F.coalesce(reading_id.cast("string"), F.md5(F.concat_ws(" ", "path", "document", "index"))).alias("record_key"),
     )
 
 
-def _with_records(documents: DataFrame, text: Column) -> DataFrame:
+def with_records(documents: DataFrame, text: Column) -> DataFrame:
     """Add a hash of the ``document`` and its ``records``, or null and the ``raw_line`` if it is malformed."""
     body = F.regexp_replace(text, "^\N{BYTE ORDER MARK}?[ \t\r\n]*", "")
     single, records = F.col("single"), F.col("parsed")
     parsed = (
-        F.when(F.col("body").startswith("["), _strictly(F.col("body"), f"array<{RECORD}>"))
-        .when(F.map_contains_key(single, "data"), _strictly(F.col("body"), f"struct<data: array<{RECORD}>>")["data"])
+        F.when(F.col("body").startswith("["), strictly(F.col("body"), f"array<{RECORD}>"))
+        .when(F.map_contains_key(single, "data"), strictly(F.col("body"), f"struct<data: array<{RECORD}>>")["data"])
         .otherwise(F.array(single))
     )
     documents = computed_once(documents, body=body)
-    documents = computed_once(documents, single=F.when(F.col("body").startswith("{"), _strictly(F.col("body"), RECORD)))
+    documents = computed_once(documents, single=F.when(F.col("body").startswith("{"), strictly(F.col("body"), RECORD)))
     is_whole = F.is_valid_utf8(text) & F.forall(records, lambda record: record.isNotNull())
     return computed_once(
         computed_once(documents, parsed=parsed),
@@ -96,7 +100,7 @@ def _with_records(documents: DataFrame, text: Column) -> DataFrame:
     )
 
 
-def _strictly(text: Column, shape: str) -> Column:
+def strictly(text: Column, shape: str) -> Column:
     """The text as one value of that shape, else null.
 
     Spark would settle for part of a value and overlook what follows it. Within a frame, both show.
