@@ -120,17 +120,23 @@ def slope_changes(series: Series, column: str, min_change: float = MIN_CHANGE) -
     )
 
 
-def widening_forecast(trends: DataFrame, keys: Sequence[str], horizon_minutes: int = HORIZON_MINUTES) -> DataFrame:
-    """Future minutes of stored ``trends``, with a band that allows for new slope changes.
+def slope_drift() -> Column:
+    """The variance that new slope changes add to a stored trend one hour ahead.
 
     Changes are expected as often as the history had candidates, with Laplace sizes of the mean size seen.
     At rate r and mean size b, that adds a variance of 2 r b^2 h^3 / 3 at horizon h; no sampling is needed.
     """
-    slopes, hours = F.col("slopes"), F.col("minutes_ahead") / 60
+    slopes = F.col("slopes")
     n_candidates = F.size(slopes) - 1
     changes = F.zip_with(F.slice(slopes, 2, n_candidates), F.slice(slopes, 1, n_candidates), lambda a, b: a - b)
     mean_size = sum_over(changes, F.abs) / F.greatest(n_candidates, F.lit(1))
     rate = n_candidates / hours_between(F.col("first_ts"), F.col("last_ts"))
+    return 2 * rate * mean_size**2 / 3
+
+
+def widening_forecast(trends: DataFrame, keys: Sequence[str], horizon_minutes: int = HORIZON_MINUTES) -> DataFrame:
+    """Future minutes of stored ``trends``, with a band that allows for new slope changes."""
+    hours = F.col("minutes_ahead") / 60
     level, slope, start = (F.element_at(name, -1) for name in ("levels", "slopes", "starts"))
     ends = trends.select(
         *keys,
@@ -138,7 +144,7 @@ def widening_forecast(trends: DataFrame, keys: Sequence[str], horizon_minutes: i
         "noise_std",
         slope.alias("_slope"),
         (level + slope * hours_between(start, F.col("last_ts"))).alias("_level"),
-        (2 * rate * mean_size**2 / 3).alias("_drift"),
+        slope_drift().alias("_drift"),
     )
     return (
         ends.withColumn("minutes_ahead", F.explode(F.sequence(F.lit(0), F.lit(horizon_minutes))))
