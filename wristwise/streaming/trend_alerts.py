@@ -16,7 +16,7 @@ from wristwise.functions.times import add_seconds, hours_between
 from wristwise.operators.changepoints import fit_trends, slope_drift
 from wristwise.operators.joins import lookup
 from wristwise.operators.residuals import DEVIATIONS
-from wristwise.operators.trend import Z_95
+from wristwise.operators.trend import HORIZON_MINUTES, Z_95
 from wristwise.plans.inputs import READING_ORDER, SERIES, timed_series
 from wristwise.session import partition_count, stage
 from wristwise.sources.bucketed import BucketedTable
@@ -60,14 +60,15 @@ def stream_trend_alerts(
 ) -> DataFrame:
     """Append to ``verdicts``, exactly once, how each reading that its stored trend has not seen compares with it.
 
-    Without stored ``models``, the first run fits them on all but each series' last ``reach_minutes``. The stream never
-    fits again. To renew them, stop it, run ``store_trend_models`` on its output and start it again; verdicts stay.
+    Without stored ``models``, the first run fits them on all but each series' last 100 minutes, or its last
+    ``reach_minutes`` if those are fewer. The stream never fits again. To renew the models, stop it, run
+    ``store_trend_models`` on its output and start it again; earlier verdicts stay.
     """
     if reach_minutes < 0 or deviations <= 0:
         raise ValueError("The reach cannot be negative, and the deviations must be positive")
     out = Output(spark, output, "stream_trend_alerts")
     if not out.table("models").exists():
-        store_trend_models(spark, source, out.path, reach_minutes)
+        store_trend_models(spark, source, out.path, min(reach_minutes, HORIZON_MINUTES))
     models = BucketedTable.at(spark, f"{out.path}/models")
     verdicts = out.table("verdicts", key=["received_day", "data_type", "reading_id"], partition_by=["received_day"])
 
