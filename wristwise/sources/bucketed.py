@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,9 +23,18 @@ class BucketedTable(Table):
 
     Spark learns of buckets only from a catalog. The layout is therefore kept with the files and declared anew for
     each read, so any session can use the table, without a metastore. It can only be replaced whole.
+
+    Rows with the same key are sorted by ``then_by``. ``splits`` is kept with the layout for a writer that deals a hot
+    group over several keys, so that its readers can do the same.
     """
 
     n_buckets: int = 1
+    then_by: Sequence[str] = ()
+    splits: Mapping[str, Sequence] = field(default_factory=dict)
+
+    @property
+    def order(self) -> list[str]:
+        return [*self.key, *self.then_by]
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> BucketedTable:
@@ -36,12 +45,12 @@ class BucketedTable(Table):
         return cls(spark, path, **json.loads(files.read_text(f"{path}/{BUCKETS_FILE}")))
 
     def read(self) -> DataFrame:
-        columns = super().read().schema.toDDL()
+        columns, order = super().read().schema.toDDL(), ", ".join(self.order)
         key, location = ", ".join(self.key), self._files.qualified(self.path).replace("'", "\\'")
         with _catalog_name(self.spark) as name:
             self.spark.sql(
                 f"CREATE TABLE {name} ({columns}) USING parquet "
-                f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.n_buckets} BUCKETS LOCATION '{location}'"
+                f"CLUSTERED BY ({key}) SORTED BY ({order}) INTO {self.n_buckets} BUCKETS LOCATION '{location}'"
             )
             return self.spark.table(name)
 
@@ -50,16 +59,24 @@ class BucketedTable(Table):
 
     def _draft(self, rows: DataFrame, _hash_partitions: int) -> str:
         folder, key = self._new_folder("drafts"), list(self.key)
-        writer = rows.repartition(self.n_buckets, *key).write.bucketBy(self.n_buckets, *key).sortBy(*key)
+        writer = rows.repartition(self.n_buckets, *key).write.bucketBy(self.n_buckets, *key).sortBy(*self.order)
         with _catalog_name(self.spark) as name:
             writer.saveAsTable(name, format="parquet", path=self._files.qualified(folder))
-        self._files.write_text(f"{folder}/{BUCKETS_FILE}", json.dumps({"key": key, "n_buckets": self.n_buckets}))
+        layout = {"key": key, "n_buckets": self.n_buckets, "then_by": self.then_by, "splits": self.splits}
+        self._files.write_text(f"{folder}/{BUCKETS_FILE}", json.dumps(layout))
         return folder
 
 
 def trusting_sorted_buckets(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within the ``with``, Spark lists a bucketed table's files to see that it need not sort them again."""
-    return settings(spark, {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"})
+    """Within the ``with``, Spark lists a bucketed table's files to see that it need not sort them again.
+
+    It also uses the buckets in a join on more columns than their key.
+    """
+    trust = {
+        "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+        "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    }
+    return settings(spark, trust)
 
 
 @contextmanager
