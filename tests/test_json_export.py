@@ -142,3 +142,27 @@ def test_a_folder_without_documents_gives_no_rows(spark, tmp_path):
     assert read_json_export(spark, str(tmp_path), "steps").isEmpty()
     with pytest.raises(ValueError, match="at least one byte"):
         read_json_export(spark, str(tmp_path), "steps", max_record_bytes=0)
+
+
+def test_only_splits_with_more_than_flat_records_are_shuffled_and_stored_again(spark, tmp_path, monkeypatch):
+    nested = f'{{"reading_id":1000,"samples":[{listed(*range(150))}{{}}]}},'
+    quoted = f'{{"reading_id":1001,"note":"{"{}," * 900}"}},'
+    document = f'[{listed(*range(1_000))}{nested}{quoted}{listed(*range(1_002, 2_000))}{{"reading_id":2000}}]'
+    staged = []
+
+    def watched(rows, stage=json_parts.stage):
+        staged.append(stage(rows))
+        return staged[-1]
+
+    monkeypatch.setattr(json_parts, "stage", watched)
+    with splits_of(spark, 900):
+        rows = read_json_export(spark, write(tmp_path, {"one.json": document}), "steps")
+    assert sorted(map(tuple, rows.select("record_no", "reading_id").collect())) == [(i + 1, i) for i in range(2_001)]
+    assert staged[1].count() < 300
+
+
+def test_repeated_ids_are_stored_once_however_many_there_are(spark, tmp_path):
+    path = write(tmp_path / "in", {"steps.json": f'[{listed(1, 2, 3, 2, 1)}{{"reading_id":4}}]'})
+    with limits(spark, broadcast_rows=1):
+        load_json_export(spark, path, "steps", str(tmp_path / "out"))
+    assert stored(spark, tmp_path / "out", "steps_readings", "reading_id").record_no.tolist() == [1, 2, 3, 6]

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wristwise.functions.times import month_of
-from wristwise.operators.joins import joiner
+from wristwise.operators.groups import PARTITION_ROWS
+from wristwise.operators.joins import fits_broadcast, joiner
 from wristwise.plans.inputs import check_data_types
-from wristwise.session import materialize, side_by_side, stage
+from wristwise.session import compact_parquet, materialize, shuffles_sized_for, side_by_side, stage
 from wristwise.sources.bulk_csv import VALUE_READERS, read_csv_export
 from wristwise.sources.bulk_json import read_json_logs
 from wristwise.sources.csv_folder import MAX_RECORD_LINES, read_csv_folder
@@ -73,8 +74,9 @@ def load_json_export(
     the end. Returns one row per record with its ``record_no`` in the file, and one per stretch that was set aside.
     """
     check_data_types([data_type])
-    rows = stage(read_json_export(spark, path, data_type, max_record_bytes))
-    _store_json_rows(Output(spark, output, "load_json_export"), rows, data_type)
+    with compact_parquet(spark):
+        rows = stage(read_json_export(spark, path, data_type, max_record_bytes))
+        _store_json_rows(Output(spark, output, "load_json_export"), rows, data_type)
     return rows.drop("record_key")
 
 
@@ -102,13 +104,25 @@ def load_tracker_folder(spark: SparkSession, folder: str, data_type: str, output
 def _store_json_rows(out: Output, rows: DataFrame, data_type: str) -> None:
     is_loaded = F.col("status") == LOADED
     cells = [name for name in rows.columns if name not in ("record_key", "status", "raw_line")]
-    good = rows.where(is_loaded).groupBy("record_key").agg(F.min(F.struct(*cells)).alias("first"))
     bad = rows.where(~is_loaded).select("record_key", "source_file", "raw_line").distinct()
-    side_by_side(
-        out.spark,
-        lambda: out.table(f"{data_type}_readings", key=["record_key"]).append_new(good.select("record_key", "first.*")),
-        lambda: out.table("quarantine", key=["record_key"]).append_new(bad),
-    )
+    with shuffles_sized_for(out.spark, rows.count(), PARTITION_ROWS):
+        good = _first_of_each_key(rows.where(is_loaded).select("record_key", *cells))
+        out.table(f"{data_type}_readings", key=["record_key"]).append_new(good)
+    out.table("quarantine", key=["record_key"]).append_new(bad)
+
+
+def _first_of_each_key(records: DataFrame) -> DataFrame:
+    """The least record of each ``record_key``. Where few keys repeat, only the keys and those records are shuffled."""
+    key = "record_key"
+
+    def least(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(key).agg(F.min(F.struct(*rows.drop(key).columns)).alias("first")).select(key, "first.*")
+
+    repeated = materialize(records.groupBy(key).count().where("count > 1").select(key))
+    if not fits_broadcast(repeated):
+        return least(records)
+    single, copies = (records.join(F.broadcast(repeated), key, how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(least(copies))
 
 
 def _store_csv_records(out: Output, distinct: DataFrame, origin: list[str]) -> DataFrame:

@@ -4,7 +4,8 @@ Spark reads a file that is one document in one task, because no place in it show
 how deeply it is nested. Here the file is cut before every opening brace, and each *piece* is measured for both cases:
 whether it *flips* between inside and outside a string, and by how much it raises the nesting either way. Those figures
 add up, first within each of Spark's splits and then along the file, which gives every split the state it begins in.
-The text is shuffled once, and only the few records that lie across a cut are brought together afterwards.
+A split whose pieces are each a whole record is then done. The text of the others is shuffled once, and only the few
+records that lie across a cut are brought together afterwards.
 """
 
 from __future__ import annotations
@@ -12,14 +13,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wristwise.functions.numbers import named
+from wristwise.functions.numbers import named, or_zero
 from wristwise.operators.blocks import BLOCK, PLACE, with_block_offsets, within_block
-from wristwise.operators.joins import lookup
-from wristwise.session import computed_once, stage
+from wristwise.operators.joins import joiner, lookup
+from wristwise.session import Limits, computed_once, materialize, partition_count, settings, stage
 from wristwise.sources.files import source_file
 
 PART = ["path", "part_no"]
 FIGURES = ("flips", "rise_outside", "rise_inside")
+FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.[jJ][sS][oO][nN]{,.gz,.bz2}"}
+
+# A split's pieces are sorted together, and take several times their bytes in memory then.
+SPLIT_BYTES = 16 * 2**20
 
 BLANK = r"^[ \t\r\n]*+\z"
 ESCAPE_OR_PLAIN = r'(?s)\\.?|[^"\[\]{}\\]++'
@@ -35,7 +40,13 @@ def read_parts(spark: SparkSession, path: str, max_bytes: int) -> DataFrame:
     text between two opening braces whole, and does not show one that is a file's very last byte.
     """
     pieces = _pieces(spark, path)
-    spans = stage(_spans(lookup(pieces, _states_of_splits(pieces), ["path", BLOCK]), max_bytes))
+    states, is_flat = materialize(_states_of_splits(pieces)), F.col("is_flat")
+    (n_nested,) = states.where(~is_flat).agg(or_zero(F.sum("n_pieces"))).first()
+    flat, nested = (joiner(states.where(kind), ["path", BLOCK])(pieces) for kind in (is_flat, ~is_flat))
+    tasks = max(partition_count(spark, n_nested, Limits.of(spark).block_rows), 2)
+    spans = stage(_spans(nested.repartition(tasks, BLOCK, "path"), max_bytes).drop("stretch"))
+    flat = flat.withColumns({"n_begun": F.col(PLACE) - F.col("first_place") + 1, "begins": F.lit(True)})
+    spans = spans.unionByName(flat.select(spans.columns))
     text, place = F.col("text"), F.struct(BLOCK, PLACE).alias("place")
     # No brace stood before a file's first piece.
     written = F.when((F.col(BLOCK) == 0) & (F.col(PLACE) == F.col("_first")), F.substr(text, F.lit(2))).otherwise(text)
@@ -54,7 +65,8 @@ def read_parts(spark: SparkSession, path: str, max_bytes: int) -> DataFrame:
 
 def _pieces(spark: SparkSession, path: str) -> DataFrame:
     """The measured pieces. They are stored, since Spark may split the files differently with other executors."""
-    files = spark.read.text(path, lineSep="{", recursiveFileLookup=True, pathGlobFilter="*.[jJ][sS][oO][nN]{,.gz,.bz2}")
+    files = spark.read.text(path, lineSep="{", **FILES)
+    (n_bytes,) = spark.read.load(path, "binaryFile", **FILES).agg(or_zero(F.sum("length"))).first()
     columns = {
         "path": F.col("_metadata.file_path"),
         "source_file": source_file(),
@@ -68,25 +80,31 @@ def _pieces(spark: SparkSession, path: str) -> DataFrame:
     views = {"outside": marks, "inside": F.concat(F.lit('"'), marks)}
     brackets = computed_once(marked, **{name: F.regexp_replace(view, STRING, "") for name, view in views.items()})
     rises = {f"rise_{name}": 2 * (_count(name, "{") + _count(name, "[")) - F.length(name) for name in views}
-    return stage(brackets.select(*columns, (_count("marks", '"') % 2).alias("flips"), *named(rises)))
+    with settings(spark, {"spark.sql.files.minPartitionNum": partition_count(spark, n_bytes, SPLIT_BYTES)}):
+        return stage(brackets.select(*columns, (_count("marks", '"') % 2).alias("flips"), *named(rises)))
 
 
 def _states_of_splits(pieces: DataFrame) -> DataFrame:
     """For each split, the ``flips_before`` it in its file and the ``level_before`` it, which is 0 between records.
 
     A piece that is one flat record changes neither, so of most files only the two ends are sorted here.
+    A split ``is_flat`` if it begins between records and holds only such pieces.
     """
     split, along_file = ["path", BLOCK], Window.partitionBy("path").orderBy(BLOCK)
     turns = pieces.where(" OR ".join(f"{name} != 0" for name in FIGURES))
     turns = turns.withColumn("flips_before", _before(F.col("flips"), within_block(["path"])))
     flips = F.col("flips_before")
     figures = {"flips": F.sum("flips"), "rise_outside": F.sum(_rise(flips)), "rise_inside": F.sum(_rise(flips + 1))}
-    splits = pieces.groupBy(split).agg(F.min_by("is_blank", PLACE).alias("is_blank"))
-    splits = splits.join(turns.groupBy(split).agg(*named(figures)).hint("merge"), split, "left").fillna(0, FIGURES)
+    extent = {"is_blank": F.min_by("is_blank", PLACE), "first_place": F.min(PLACE), "n_pieces": F.count("*")}
+    splits = pieces.groupBy(split).agg(*named(extent))
+    splits = splits.join(turns.groupBy(split).agg(*named(figures)).hint("merge"), split, "left")
+    splits = splits.withColumn("has_turns", F.isnotnull("flips")).fillna(0, FIGURES)
     # Around a record lie the brace that the first piece was given, the array, and the object if the file is one.
     record_level = 2 + F.first("is_blank").over(along_file).cast("int")
     splits = splits.withColumn("flips_before", _before(F.col("flips"), along_file))
-    return splits.select(*split, flips, (_before(_rise(flips), along_file) - record_level).alias("level_before"))
+    splits = splits.withColumn("level_before", _before(_rise(flips), along_file) - record_level)
+    is_flat = ~F.col("has_turns") & (flips % 2 == 0) & (F.col("level_before") == 0)
+    return splits.select(*split, flips, "level_before", "first_place", "n_pieces", is_flat.alias("is_flat"))
 
 
 def _spans(pieces: DataFrame, max_bytes: int) -> DataFrame:
