@@ -223,3 +223,12 @@ def test_a_folder_without_the_type_gives_no_rows_and_an_unknown_type_is_refused(
     assert load_json_logs(spark, str(tmp_path), "steps").collect() == []
     with pytest.raises(ValueError, match="Unsupported"):
         load_tracker_folder(spark, str(tmp_path), "unknown")
+
+
+def test_a_task_reads_many_small_files(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for i in range(100 * cores):
+        write(tmp_path / str(i % 3) / f"1_{i}_steps.csv", "time,steps\n2026-03-01,5")
+    loaded = load_tracker_folder(spark, str(tmp_path), "steps")
+    assert loaded.count() == 100 * cores
+    assert loaded.rdd.getNumPartitions() <= 2 * cores + 1

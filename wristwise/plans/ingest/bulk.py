@@ -18,7 +18,7 @@ from wristwise.sources.bulk_csv import VALUE_READERS, read_csv_export
 from wristwise.sources.bulk_json import read_json_logs
 from wristwise.sources.csv_folder import MAX_RECORD_LINES, read_csv_folder
 from wristwise.sources.files import LOADED
-from wristwise.sources.inbox import read_files_of_type
+from wristwise.sources.inbox import many_small_files, read_files_of_type
 from wristwise.sources.json_export import MAX_RECORD_BYTES, read_json_export
 from wristwise.sources.store import Output
 from wristwise.sources.uploads import is_accepted, rejected_files, screen_tracker_files, tracker_records
@@ -88,8 +88,9 @@ def load_tracker_folder(spark: SparkSession, folder: str, data_type: str, output
     """
     check_data_types([data_type])
     out, lacks_ids = Output(spark, output, "load_tracker_folder"), F.isnull("upload_id") | F.isnull("wearer_id")
-    files = read_files_of_type(spark, folder, data_type)
-    screened = materialize(screen_tracker_files(files, objection=F.when(lacks_ids, "missing_ids")))
+    with many_small_files(spark):
+        files = read_files_of_type(spark, folder, data_type)
+        screened = materialize(screen_tracker_files(files, objection=F.when(lacks_ids, "missing_ids")))
     records = tracker_records(screened.where(is_accepted()), F.col("file_name").alias("source_file"))
     readings = out.table("readings", key=["data_type", "upload_id"], partition_by=["data_type"])
     side_by_side(

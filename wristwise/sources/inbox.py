@@ -7,15 +7,20 @@ starts with a dot or an underscore.
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wristwise.functions.headers import data_type_of
 from wristwise.functions.numbers import named
+from wristwise.session import materialize, settings
 from wristwise.sources.files import percent_decoded, source_file
+from wristwise.sources.folders import input_files
 
 STORED_NAME = r"(?s)^(?:(-?\d+)_(-?\d+)_)?(.*)\z"
+OPEN_COST_BYTES = 64 * 2**10
 
 
 def stored_name(wearer_id: Column, upload_id: Column, file_name: Column) -> Column:
@@ -24,6 +29,20 @@ def stored_name(wearer_id: Column, upload_id: Column, file_name: Column) -> Colu
     return F.concat_ws("_", wearer_id, upload_id, escaped)
 
 
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the ``with``, tasks list the subfolders and sort out the names, and each task reads many files.
+
+    By default the driver does the first two alone, and every 32 files cost a task in each later step.
+    """
+    choices = {
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": 1,
+        "spark.sql.sources.ignoreDataLocality": "true",
+        "spark.sql.execution.arrow.localRelationThreshold": 0,
+        "spark.sql.files.openCostInBytes": OPEN_COST_BYTES,
+    }
+    return settings(spark, choices)
+
+
 def read_files_of_type(spark: SparkSession, folder: str, data_type: str) -> DataFrame:
     """One row per file whose own name tells that type: ``path``, both ids, ``file_name`` and ``content``.
 
@@ -40,6 +59,6 @@ def read_files_of_type(spark: SparkSession, folder: str, data_type: str) -> Data
 
     read = of_type(files, F.col("_metadata.file_path"), source_file(), F.col("content"))
     # No reader returns an empty file. They are found among the names that Spark has listed anyway.
-    paths, path = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())})), F.col("path")
+    paths, path = spark.createDataFrame(pa.table({"path": pa.array(input_files(files), pa.string())})), F.col("path")
     listed = of_type(paths, path, percent_decoded(F.substring_index(path, "/", -1)), F.lit(None))
-    return read.unionByName(listed.join(read.select("path").hint("merge"), "path", "left_anti"))
+    return read.unionByName(materialize(listed.join(read.select("path").hint("merge"), "path", "left_anti")))
