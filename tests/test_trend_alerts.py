@@ -7,10 +7,17 @@ import pandas as pd
 import pytest
 
 from tests.support import START, add_file, limits, minute, only_heart_rates, stopped_while_writing, to_pandas
+from wristwise.operators.joins import SALT
 from wristwise.plans.inputs import SERIES
 from wristwise.sources.bucketed import BucketedTable
 from wristwise.sources.tables import read_feeds
-from wristwise.streaming.trend_alerts import models_of, store_trend_models, stream_trend_alerts, trend_drift_report
+from wristwise.streaming.trend_alerts import (
+    models_of,
+    store_trend_models,
+    stream_trend_alerts,
+    trend_drift_report,
+    with_models,
+)
 
 HOUR = pd.Timedelta(hours=1)
 
@@ -84,3 +91,15 @@ def test_later_loads_are_judged_once_across_a_stop_and_show_which_trends_need_a_
 def test_impossible_settings_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="negative"):
         stream_trend_alerts(spark, str(tmp_path), reach_minutes=-1)
+
+
+def test_models_too_many_to_broadcast_are_not_copied_for_their_readings(spark, tmp_path):
+    series = {wearer: np.arange(300.0 if wearer else 900.0) % 7 for wearer in range(5)}
+    source = only_heart_rates(tmp_path, series)
+    only_heart_rates(tmp_path, series)
+    store_trend_models(spark, source, str(tmp_path), newest_minutes=10)
+    models = BucketedTable.at(spark, str(tmp_path / "models"))
+    with limits(spark, broadcast_rows=2, series_rows=1_000):
+        modelled = with_models(read_feeds(spark, source), models)
+    assert SALT not in modelled._jdf.queryExecution().executedPlan().toString()
+    assert to_pandas(modelled).groupby("wearer_id").model_id.count().tolist() == [10] * 5
