@@ -6,7 +6,16 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import START, add_file, limits, minute, only_heart_rates, stopped_while_writing, to_pandas
+from tests.support import (
+    START,
+    add_file,
+    assert_same_rows,
+    limits,
+    minute,
+    only_heart_rates,
+    stopped_while_writing,
+    to_pandas,
+)
 from wristwise.operators.joins import SALT
 from wristwise.plans.inputs import SERIES
 from wristwise.sources.bucketed import BucketedTable
@@ -103,3 +112,12 @@ def test_models_too_many_to_broadcast_are_not_copied_for_their_readings(spark, t
         modelled = with_models(read_feeds(spark, source), models)
     assert SALT not in modelled._jdf.queryExecution().executedPlan().toString()
     assert to_pandas(modelled).groupby("wearer_id").model_id.count().tolist() == [10] * 5
+
+
+def test_the_drift_report_is_the_same_without_broadcasting_or_copying_the_models(spark, tmp_path, monkeypatch):
+    source = only_heart_rates(tmp_path, {wearer: np.arange(300.0) % (5 + wearer) for wearer in range(3)})
+    expected = trend_drift_report(spark, source).toArrow()
+    monkeypatch.delattr("wristwise.operators.joins.salted_join")
+    with limits(spark, broadcast_rows=1):
+        assert_same_rows(trend_drift_report(spark, source), expected)
+    assert expected["n_judged"].to_pylist() == [100] * 3
