@@ -108,3 +108,19 @@ def test_feeds_without_files_give_an_empty_table_and_can_be_followed_later(spark
     assert bins_of(stream_closed_bins(spark, source, output)) == [("heart_rate", minute(0), 1, 0, 0, None, False)]
     with pytest.raises(ValueError, match="Unsupported"):
         stream_closed_bins(spark, source, target_frequency="2min")
+
+
+def test_bins_that_open_and_close_within_a_span_never_enter_the_state(spark, tmp_path, monkeypatch):
+    updates = []
+
+    def watched(writer, checkpoint, interval=None, run=closed_bins.run_query):
+        query = run(writer, checkpoint, interval)
+        updates.extend(part["numRowsUpdated"] for step in query.recentProgress for part in step["stateOperators"])
+        return query
+
+    monkeypatch.setattr(closed_bins, "run_query", watched)
+    add_file(tmp_path, "metric_rules", [])
+    source = feeds(tmp_path, [(i, minute(i), 60.0, minute(i)) for i in range(4_000)] * 2)
+    expected = [("heart_rate", minute(i), 1, 0, 0, 60.0, False) for i in range(4_000 - 181)]
+    assert bins_of(stream_closed_bins(spark, source, str(tmp_path / "out"))) == expected
+    assert 0 < sum(updates) < 800

@@ -5,8 +5,9 @@ received between ``lead`` before and ``delay`` after their time. In order of arr
 than both together behind the newest so far, and that is how far the watermark trails.
 
 Two queries share the work. The first follows the three feeds, sets aside what is not timely, and hands the rest on
-in spans of arrival, so that the feeds advance together and a backlog never sits in state whole. The second is
-Spark's own machinery: a watermark, state for the open bins and their readings, and the exactly-once file sink.
+in spans of arrival, so that the feeds advance together. The second is Spark's own machinery: a watermark, state for
+the open bins and their readings, and the exactly-once file sink. A bin that opens and closes within one span needs no
+state and reaches the sink finished, so the state holds a few hours of readings however long a backlog is.
 """
 
 from __future__ import annotations
@@ -19,9 +20,10 @@ from pyspark.sql import functions as F
 
 from wristwise.functions.numbers import clip_negative, flag, named, or_zero
 from wristwise.functions.times import bin_number, bin_start, floor_time, month_of, seconds_between
+from wristwise.operators.groups import PARTITION_ROWS
 from wristwise.operators.resampling import step_of
 from wristwise.plans.inputs import SERIES
-from wristwise.session import observed, side_by_side
+from wristwise.session import observed, partition_count, shuffles_sized_for, side_by_side
 from wristwise.sources.folders import Files
 from wristwise.sources.store import Output
 from wristwise.sources.tables import read_rules, stack, stream_feeds
@@ -29,8 +31,9 @@ from wristwise.streaming.runner import run_query
 
 TIMELY, LATE, EARLY, UNTIMED = STATUSES = "timely", "late", "early", "untimed"
 
-DELIVERED = "wearer_id long, data_type string, reading_id long, ts timestamp_ntz, value double, out_of_range boolean"
 CLOSED = "wearer_id long, bin_start timestamp_ntz, n_timely long, metric_value double, out_of_range boolean"
+# A delivered row is a finished bin, or a reading if it has no ``n_timely``.
+DELIVERED = f"{CLOSED}, data_type string, reading_id long, ts timestamp_ntz, value double"
 
 
 def stream_closed_bins(
@@ -49,7 +52,7 @@ def stream_closed_bins(
     These and untimed ones go to ``set_aside`` with the reason. The result counts them beside each closed bin's
     timely figures: the mean heart rate, or the sum of steps or minutes with negatives as 0.
 
-    Files must land in order of ``received_at``, but for repeats. At most ``batch_hours`` of arrivals enter the state
+    Files must land in order of ``received_at``, but for repeats. At most ``batch_hours`` of arrivals are handed on
     at once. ``batches`` logs the deliveries of each status, the state's size and the rows that met a closed bin.
     """
     if min(delay_minutes, lead_minutes) < 0 or batch_hours < 1:
@@ -93,13 +96,19 @@ def closing_bins(timely: DataFrame, timing: Timing) -> DataFrame:
     A reading's event time is its bin, so the watermark closes a bin and forgets its readings at the same moment.
     A repeat is dropped by the state until then, and by the watermark afterwards.
     """
+    return _bins(_binned(timely, timing).withWatermark("bin", f"{timing.open_for} seconds"))
+
+
+def _binned(timely: DataFrame, timing: Timing) -> DataFrame:
+    return timely.withColumn("bin", F.timestamp_seconds(timing.bin_second(F.col("ts"))))
+
+
+def _bins(binned: DataFrame) -> DataFrame:
     value = F.col("value")
     figure = F.when(F.col("data_type") == "heart_rate", F.avg(value)).otherwise(or_zero(F.sum(clip_negative(value))))
     figures = {"n_timely": F.count("*"), "metric_value": figure, "out_of_range": F.bool_or("out_of_range")}
     return (
-        timely.withColumn("bin", F.timestamp_seconds(timing.bin_second(F.col("ts"))))
-        .withWatermark("bin", f"{timing.open_for} seconds")
-        .dropDuplicates(["data_type", "reading_id", "bin"])
+        binned.dropDuplicates(["data_type", "reading_id", "bin"])
         .groupBy(*SERIES, "bin")
         .agg(*named(figures))
         .select(*SERIES, bin_start(F.unix_seconds("bin"), 1).alias("bin_start"), *figures)
@@ -133,15 +142,18 @@ class _ClosingBins:
     def result(self) -> DataFrame:
         """The stored bins, and the closed ones that hold only late or early readings, with the counts of those."""
         spark, path, reason = self.out.spark, f"{self.out.path}/bins", F.col("reason")
-        (newest,) = self.out.table("batches").read().agg(F.max("newest_bin")).first()
+        newest, n_timely = self.out.table("batches").read().agg(F.max("newest_bin"), or_zero(F.sum("n_timely"))).first()
         is_closed = self.timing.bin_second(F.col("ts")) + self.timing.open_for <= F.lit(newest)
         start = floor_time(F.col("ts"), self.timing.step).alias("bin_start")
-        unfit = self.out.table("set_aside").read().where(is_closed).select(*SERIES, start, reason)
+        set_aside, key = self.out.table("set_aside").read(), [*SERIES, "bin_start"]
+        counts = {f"n_{status}": F.count_if(reason == status) for status in (LATE, EARLY)}
+        unfit = set_aside.where(is_closed).groupBy(*SERIES, start).agg(*named(counts))
         Files(spark, path).make_folder(path)
         stored = spark.read.schema(f"{CLOSED}, data_type string").parquet(path)
-        return stack([stored, unfit]).groupBy(*SERIES, "bin_start").agg(
-            or_zero(F.sum("n_timely")).alias("n_timely"),
-            *(F.count_if(reason == status).alias(f"n_{status}") for status in (LATE, EARLY)),
+        # A bin has at most two rows here, so adding up before the shuffle would only fill memory.
+        tasks = partition_count(spark, n_timely + set_aside.count(), PARTITION_ROWS)
+        return stack([stored, unfit]).repartition(tasks, *key).groupBy(key).agg(
+            *(or_zero(F.sum(name)).alias(name) for name in ("n_timely", *counts)),
             F.coalesce(F.sum("metric_value"), F.when(F.col("data_type") != "heart_rate", 0.0)).alias("metric_value"),
             flag(F.bool_or("out_of_range")).alias("out_of_range"),
         )
@@ -167,8 +179,10 @@ class _ClosingBins:
         spark, path = self.out.spark, self.out.path
         files, figures = Files(spark, path), {"n_spans": 0, "n_after_closing": 0, "max_state_rows": 0}
         for span in sorted(files.glob(draft, "span=*"), key=lambda name: int(name.removeprefix("span="))):
-            files.move(f"{draft}/{span}", f"{path}/deliveries/{uuid.uuid4().hex}")
-            bins = closing_bins(spark.readStream.schema(DELIVERED).parquet(f"{path}/deliveries/*"), self.timing)
+            figures["n_after_closing"] += self._hand_over(f"{draft}/{span}")
+            delivered = spark.readStream.schema(DELIVERED).parquet(f"{path}/deliveries/*")
+            bins = closing_bins(delivered.where(F.isnull("n_timely")), self.timing)
+            bins = bins.unionByName(delivered.where(F.isnotnull("n_timely")).select(bins.columns))
             sink = bins.writeStream.format("parquet").partitionBy("data_type").option("path", f"{path}/bins")
             states = [step["stateOperators"] for step in run_query(sink, f"{path}/_progress/bins").recentProgress]
             figures["n_spans"] += 1
@@ -176,6 +190,35 @@ class _ClosingBins:
             figures["max_state_rows"] = max(figures["max_state_rows"], sum(part["numRowsTotal"] for part in states[-1]))
         return figures
 
+    def _hand_over(self, span: str) -> int:
+        """Deliver a span's finished bins and its other readings, and return how many readings met a closed bin.
+
+        A delivery's name ends in its newest bin. One move thus hands it over and records which bins it has closed.
+        """
+        spark, deliveries, timing = self.out.spark, f"{self.out.path}/deliveries", self.timing
+        files, readings = Files(spark, deliveries), spark.read.schema(DELIVERED).parquet(span)
+        second = timing.bin_second(F.col("ts"))
+        n_readings, newest = readings.agg(F.count("*"), timing.bin_second(F.max("ts"))).first()
+        before = F.lit(self._newest_delivered()).cast("long")
+        was_closed = flag(second + timing.open_for <= before)
+        is_finished = ~flag(second <= before) & (second + timing.open_for <= newest)
+        counted, figures = observed(readings, n_after_closing=F.count_if(was_closed))
+        ready = f"{self.out.path}/_work/deliveries/{uuid.uuid4().hex}"
+        counted.where(~was_closed & ~is_finished).write.parquet(ready)
+        with shuffles_sized_for(spark, n_readings, PARTITION_ROWS):
+            _bins(_binned(readings.where(is_finished), timing)).write.mode("append").parquet(ready)
+        files.move(ready, f"{deliveries}/{uuid.uuid4().hex}_{newest}")
+        return figures()["n_after_closing"] or 0
+
+    def _newest_delivered(self) -> int | None:
+        """The newest bin of all deliveries. Only those whose name does not tell it are read."""
+        spark, deliveries = self.out.spark, f"{self.out.path}/deliveries"
+        names = Files(spark, deliveries).glob(deliveries, "*")
+        known = [int(name.partition("_")[2]) for name in names if "_" in name]
+        if unnamed := [f"{deliveries}/{name}" for name in names if "_" not in name]:
+            known += spark.read.schema(DELIVERED).parquet(*unnamed).agg(self.timing.bin_second(F.max("ts"))).first()
+        return max(known, default=None)
+
 
 def _one_row(spark: SparkSession, figures: dict[str, int | None]) -> DataFrame:
     return spark.range(1, numPartitions=1).select([F.lit(x).cast("long").alias(name) for name, x in figures.items()])
