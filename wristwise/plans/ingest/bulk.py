@@ -60,7 +60,7 @@ def load_json_logs(
     ``quarantine``. Returns one row per record and per malformed line.
     """
     check_data_types([data_type])
-    out, rows = Output(spark, output, "load_json_logs"), stage(read_json_logs(spark, path, data_type, layout))
+    out, rows = Output(spark, output, "load_json_logs"), stage(read_json_logs(spark, path, data_type, layout, "long"))
     _store_json_rows(out, rows, data_type)
     return rows.drop("record_no", "record_key")
 
@@ -75,7 +75,7 @@ def load_json_export(
     """
     check_data_types([data_type])
     with compact_parquet(spark):
-        rows = stage(read_json_export(spark, path, data_type, max_record_bytes))
+        rows = stage(read_json_export(spark, path, data_type, max_record_bytes, "long"))
         _store_json_rows(Output(spark, output, "load_json_export"), rows, data_type)
     return rows.drop("record_key")
 

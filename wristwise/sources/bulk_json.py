@@ -39,12 +39,15 @@ VALUE_READERS = {
 }
 
 
-def read_json_logs(spark: SparkSession, path: str, data_type: str, layout: str = "lines") -> DataFrame:
+def read_json_logs(
+    spark: SparkSession, path: str, data_type: str, layout: str = "lines", number_type: str = "int"
+) -> DataFrame:
     """One ``loaded`` row per record under ``path``, and one ``malformed`` row with the ``raw_line`` per other document.
 
     A document is malformed if it is not valid JSON in UTF-8 or has another shape; none of its records is loaded.
     Blank lines are skipped. Absent and unreadable cells are null. ``record_no`` counts from 1 within a document,
     and ``record_key`` is the reading's id, or for a row without one a digest of its file, document and number.
+    ``number_type`` is the type of ``record_no``: int as for uploads, or long.
     """
     if layout not in LAYOUTS:
         raise ValueError(f"Unsupported layout {layout!r}; choose from {', '.join(LAYOUTS)}")
@@ -53,10 +56,11 @@ def read_json_logs(spark: SparkSession, path: str, data_type: str, layout: str =
     documents = files.select(text, source_file().alias("source_file"), F.col("_metadata.file_path").alias("path"))
     documents = with_records(documents.where(text.rlike(r"\S")), text)
     rows = documents.where(F.isnull("records") | (F.size("records") > 0))
-    return typed_readings(rows.select("*", F.posexplode_outer("records").alias("index", "record")), data_type)
+    rows = rows.select("*", F.posexplode_outer("records").alias("index", "record"))
+    return typed_readings(rows, data_type, number_type)
 
 
-def typed_readings(rows: DataFrame, data_type: str) -> DataFrame:
+def typed_readings(rows: DataFrame, data_type: str, number_type: str) -> DataFrame:
     """Each ``record`` under the declared schema. Where that is null, the row is malformed and has a ``raw_line``."""
     record = F.col("record")
 
@@ -75,7 +79,7 @@ def typed_readings(rows: DataFrame, data_type: str) -> DataFrame:
         parse_timestamp(F.col("timestamp")).alias("ts"),
         *(read(F.col(name)).alias(name) for name, read in values.items()),
         "raw_line",
-        (F.col("index").cast("long") + 1).alias("record_no"),
+        (F.col("index").cast("long") + 1).cast(number_type).alias("record_no"),
         F.coalesce(reading_id.cast("string"), F.md5(F.concat_ws(" ", "path", "document", "index"))).alias("record_key"),
     )
 

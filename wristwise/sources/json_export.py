@@ -27,7 +27,7 @@ FILLER, FILLER_KEY = r'{"\u0000":0}', "\0"
 
 
 def read_json_export(
-    spark: SparkSession, path: str, data_type: str, max_record_bytes: int = MAX_RECORD_BYTES
+    spark: SparkSession, path: str, data_type: str, max_record_bytes: int = MAX_RECORD_BYTES, number_type: str = "int"
 ) -> DataFrame:
     """The rows of ``read_json_logs`` for the ``.json`` files under ``path``. Blank files give none.
 
@@ -35,6 +35,7 @@ def read_json_export(
     ``max_record_bytes``. If a file is cut off, or its quotes or brackets stop pairing up, the records before that place
     are loaded and the rest is malformed. A file is malformed throughout if what surrounds its records has another
     shape or over ``max_record_bytes``. Malformed text is kept whole, in several rows where it is long.
+    A file of more than 2,147,483,647 records needs the ``number_type`` long.
     """
     if max_record_bytes < 1:
         raise ValueError("A record has at least one byte")
@@ -61,7 +62,8 @@ def read_json_export(
     }
     shared = "path", "source_file", "record"
     rows = judged.select(*shared, *named(from_parts))
-    return typed_readings(rows.union(frames.dropna(subset="record").select(*shared, *named(from_frames))), data_type)
+    rows = rows.union(frames.dropna(subset="record").select(*shared, *named(from_frames)))
+    return typed_readings(rows, data_type, number_type)
 
 
 def _before_comma(text: Column) -> Column:
