@@ -78,3 +78,15 @@ def test_empty_feeds_give_no_history_and_an_unknown_map_is_refused(spark, tmp_pa
     assert refresh_series_models(spark, as_feeds(tmp_path, [])).collect() == []
     with pytest.raises(ValueError, match="Unsupported"):
         apply_model_load(spark, str(tmp_path), str(tmp_path / "models"), 1, map_method="umap")
+
+
+def test_short_series_reach_python_together_and_tied_times_are_forecast_once(spark, tmp_path, monkeypatch):
+    tied = [(1, 1, minute(7), 70.0, minute(0)), (2, 1, minute(199), 200.0, minute(2 * WEEK))]
+    source, models = as_feeds(tmp_path, (readings(1, range(200), 0) + tied) * 2), str(tmp_path / "models")
+    monkeypatch.delattr("wristwise.operators.tasks._apply")
+    history = to_pandas(refresh_series_models(spark, source, models), "load_no")
+    assert history[["n_new", "n_readings", "n_clusters"]].values.tolist() == [[201, 201, 3], [1, 202, 3]]
+    assert spark.read.parquet(f"{models}/readings").count() == 202
+    assert to_pandas(current_models(spark, models, "forecast"), "ts").ts.tolist() == list(map(minute, range(300)))
+    anomalies = to_pandas(current_models(spark, models, "residual_anomalies"))
+    assert 2 in anomalies.reading_id.values and len(anomalies) == history.n_anomalies[1]

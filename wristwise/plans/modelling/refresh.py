@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from wristwise.functions.times import add_seconds
 from wristwise.operators.features import BASIC_WINDOW
-from wristwise.operators.joins import joiner, lookup
+from wristwise.operators.joins import lookup
 from wristwise.operators.series import Series
 from wristwise.operators.trend import HORIZON_MINUTES
 from wristwise.plans.inputs import READING_ORDER, SERIES
 from wristwise.plans.modelling.series_models import Modelling, model_series
-from wristwise.session import materialize, stage
+from wristwise.session import stage
 from wristwise.sources.folders import Files
 from wristwise.sources.store import SCHEMA_FILE, Output, Table
 from wristwise.sources.tables import read_feeds
@@ -80,23 +80,28 @@ class ModelStore:
     def apply(self, feeds: DataFrame, load_no: int, choices: Modelling) -> None:
         """Copies of known readings, and rows without a time or a value, refresh nothing.
 
-        The earlier readings are scanned once, and only those of the load's own series go any further.
+        The earlier readings are scanned once, and only those of the load's own series go any further. Copies
+        within the load are found by the sort that the models need anyway.
         """
         done, out = self.loads(), _LoadOutput(self.spark, self.path, load_no)
-        new = feeds.select(*SERIES, *READING_ORDER, "value").dropna().distinct()
+        new = feeds.select(*SERIES, *READING_ORDER, "value").dropna()
+        readings = new.withColumn("is_new", F.lit(True))
         if done:
             log = self._read("readings", done).drop("load_no")
             known = stage(lookup(log, new.select(*SERIES).distinct(), SERIES, "left_semi"))
-            new = new.join(known, ["data_type", "reading_id"], "left_anti").select(new.columns)
+            new = stage(readings.join(known, ["data_type", "reading_id"], "left_anti").select(readings.columns))
             if load_no <= done[-1]:
                 if new.isEmpty():
                     return
                 raise ValueError(f"This load has new readings, so its number must be above {done[-1]}")
-        readings = out.write("readings", new)
-        gains = materialize(readings.groupBy(*SERIES).agg(F.count("*").alias("n_new")))
-        if done:
-            readings = readings.unionByName(joiner(gains, SERIES, "left_semi")(known))
-        summary = model_series(out, Series.of(readings, SERIES, READING_ORDER), choices)
+            earlier = lookup(known, new.select(*SERIES).distinct(), SERIES, "left_semi")
+            readings = new.unionByName(earlier.withColumn("is_new", F.lit(False)))
+
+        def store_new(series: Series) -> None:
+            out.write("readings", series.rows.where("is_new").select(*SERIES, *READING_ORDER, "value"))
+
+        summary = model_series(out, Series.of(readings, SERIES, READING_ORDER, drop_copies=True), choices, store_new)
+        gains = out.table("readings").read().groupBy(*SERIES).agg(F.count("*").alias("n_new"))
         out.write("history", gains.join(summary, list(SERIES)))
 
     def history(self) -> DataFrame:
