@@ -18,6 +18,7 @@ from tests.support import (
 )
 from wristwise.operators.joins import SALT
 from wristwise.plans.inputs import SERIES
+from wristwise.session import stage
 from wristwise.sources.bucketed import BucketedTable
 from wristwise.sources.tables import read_feeds
 from wristwise.streaming.trend_alerts import (
@@ -121,3 +122,24 @@ def test_the_drift_report_is_the_same_without_broadcasting_or_copying_the_models
     with limits(spark, broadcast_rows=1):
         assert_same_rows(trend_drift_report(spark, source), expected)
     assert expected["n_judged"].to_pylist() == [100] * 3
+
+
+def test_a_backlog_loses_its_fitted_readings_before_copies_are_looked_for(spark, tmp_path):
+    source = only_heart_rates(tmp_path, {1: np.arange(300.0) % 7})
+    store_trend_models(spark, source, str(tmp_path), newest_minutes=10)
+    modelled = with_models(read_feeds(spark, source), BucketedTable.at(spark, str(tmp_path / "models")))
+    plan = modelled._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Aggregate \[.*reading_id", plan).start() < re.search("Filter .*last_received", plan).start()
+
+
+def test_the_first_verdicts_are_written_once_and_compactly(spark, tmp_path, monkeypatch):
+    source, staged = only_heart_rates(tmp_path, {1: np.arange(300.0) % 7}), []
+
+    def noting_columns(rows):
+        staged.extend(rows.columns)
+        return stage(rows)
+
+    monkeypatch.setattr("wristwise.streaming.trend_alerts.stage", noting_columns)
+    assert trend_drift_report(spark, source, str(tmp_path / "out")).first().n_judged == 100
+    assert "severity" not in staged
+    assert {path.suffixes[-2] for path in (tmp_path / "out").rglob("*.parquet")} == {".zstd"}
