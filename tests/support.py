@@ -14,7 +14,9 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -73,6 +75,16 @@ def limits(spark: SparkSession, **values: int):
     return settings(spark, {SETTING_PREFIX + name: value for name, value in values.items()})
 
 
+def counting_reads(rows: DataFrame, counter: Accumulator) -> DataFrame:
+    """The same rows, each of which adds one to ``counter`` whenever Spark reads it."""
+
+    def count() -> bool:
+        counter.add(1)
+        return True
+
+    return rows.where(F.udf(count, "boolean").asNondeterministic()())
+
+
 @contextmanager
 def stopped_while_writing(table: str) -> Iterator[None]:
     """Fail the job at the worst moment: that table's old files are set aside, and its new ones not yet in place.

@@ -4,9 +4,21 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import assert_same_rows, only_heart_rates, stopped_while_writing, stored, to_pandas
+from tests.support import (
+    START,
+    add_file,
+    assert_same_rows,
+    counting_reads,
+    minute,
+    only_heart_rates,
+    stopped_while_writing,
+    stored,
+    to_pandas,
+)
+from wristwise.plans.preprocess import feeds
 from wristwise.plans.preprocess.feeds import ROW_COUNTS, preprocess_feeds_run
 from wristwise.sources.store import Output
+from wristwise.sources.tables import read_feeds
 
 
 @pytest.mark.parametrize(("frequency", "fill_method"), [("15min", "interpolate"), ("5min", "drop"), ("1hour", "zero")])
@@ -53,6 +65,29 @@ def test_the_totals_read_no_file_and_empty_feeds_have_their_rows(spark, tmp_path
     assert [tuple(row)[1:] for row in nothing] == [(*[0] * 9, None, None, None)] * 3
 
 
+def test_the_feeds_are_read_once_to_count_and_once_to_clean(spark, tmp_path, monkeypatch):
+    reads = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(feeds, "read_feeds", lambda *args: counting_reads(read_feeds(*args), reads))
+    preprocess_feeds_run(spark, only_heart_rates(tmp_path, {1: np.full(20, 60.0)}))
+    assert reads.value == 2 * 20
+
+
+def test_copies_and_rows_without_ids_or_times_are_accounted_for(spark, tmp_path, any_layout):
+    timed = [(1, 1, minute(0), None), (2, 1, minute(1), 60.0), (3, 1, minute(600), 60.0), (4, None, minute(0), 70.0)]
+    untimed = [(5, 1, None, -1.0), (5, 1, None, 61.0), (None, 1, None, None), (6, 2, None, 62.0), (7, None, None, None)]
+    add_file(tmp_path, "heart_rate_readings", [(*row, START) for row in (timed + untimed) * 2])
+    out = Output(spark, str(tmp_path / "out"))
+    preprocess_feeds_run(spark, only_heart_rates(tmp_path, {}), out.path)
+    assert {row.wearer_id: tuple(row)[2:] for row in out.table("validation_report").read().collect()} == {
+        1: (12, 6, 3, 1, 2, 0, 2, 1),
+        2: (2, 1, 1, 0, 0, 0, 0, 0),
+        None: (4, 2, 1, 0, 1, 0, 1, 0),
+    }
+    quarantine = out.table("quarantine").read().select("reading_id", "wearer_id", "ts", "metric_value", "reason")
+    expected = [(*timed[0], "no_values"), *((*row, "missing_timestamp") for row in untimed)]
+    assert sorted(map(tuple, quarantine.collect()), key=str) == sorted(expected, key=str)
+
+
 def test_a_rerun_after_a_stop_leaves_the_same_tables_and_totals(spark, odd_source, tmp_path):
     def tables():
         preprocess_feeds_run(spark, odd_source, str(tmp_path))

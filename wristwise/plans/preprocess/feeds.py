@@ -1,5 +1,6 @@
 """The preprocessing job for the device feeds, which accounts for every row that it reads.
 
+One pass over the feeds counts their rows, sizes the series and finds the untimed readings; the next cleans the rest.
 The run totals are observed while the tables are written. They cost no further scan, and cannot disagree with
 what was stored.
 """
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wristwise.functions.numbers import named, or_zero, percent
 from wristwise.operators.cleaning import null_cells, validate
+from wristwise.operators.groups import GROUP_ROWS
 from wristwise.operators.resampling import check_fill_method, count_of, full_grid, grid_size, step_of
 from wristwise.operators.series import Series
 from wristwise.plans.inputs import READING_ORDER, SERIES, timed_series
@@ -42,11 +44,9 @@ def preprocess_feeds_run(
     check_fill_method(fill_method)
     out = Output(spark, output, "preprocess_feeds_run")
     raw = read_feeds(spark, source).select(*SERIES, *READING_ORDER, *COLUMN_TYPES, F.col("value").alias("raw_value"))
-    untimed, timed = side_by_side(
-        spark,
-        lambda: materialize(raw.where(F.col("ts").isNull()).distinct()),
-        lambda: validate(timed_series(raw, SERIES, grid_size(step)), list(COLUMN_TYPES)),
-    )
+    tally = materialize(_tally(raw, step))
+    untimed, sizes = tally.where(F.col("is_untimed")), tally.where(~F.col("is_untimed"))
+    timed = validate(timed_series(raw, SERIES, sizes), list(COLUMN_TYPES))
     with timed.cached() as checked:
         cleaned = checked.where(F.col("has_value"))
         rules = bin_rules(cleaned) | {"n_readings": count_of("ts")}
@@ -57,13 +57,21 @@ def preprocess_feeds_run(
         of_bins, of_rows, of_hours, _ = side_by_side(
             spark,
             lambda: _write(out, "aligned", bins, _grid_amounts(), partition_by=["data_type"], rebalance=False),
-            lambda: _write(out, "validation_report", _validation_report(raw, untimed, checked), wearers),
+            lambda: _write(out, "validation_report", _validation_report(tally, checked), wearers),
             lambda: _write(out, "alignment_report", grid_report(cleaned, target_frequency, fill_method), hours),
             lambda: out.write("quarantine", _quarantine(untimed, checked)),
         )
     return out.write("run_totals", _run_totals(spark, of_bins | of_rows | of_hours))
 
 
+def _tally(raw: DataFrame, step: int) -> DataFrame:
+    """A row for each distinct untimed reading and one for all timed ones of a series, with their number and size."""
+    is_untimed = F.col("ts").isNull()
+    contents = {name: F.when(is_untimed, F.col(name)) for name in raw.columns if name not in (*SERIES, "ts")}
+    figures = {"ts": F.min("ts"), "rows_read": F.count("*"), GROUP_ROWS: grid_size(step)}
+    return raw.groupBy(*SERIES, is_untimed.alias("is_untimed"), *named(contents)).agg(*named(figures))
+
+
 def _write(out: Output, name: str, rows: DataFrame, amounts: dict[str, Column], **layout) -> Totals:
     """Write a table, and on the way add up each of the ``amounts`` by data type."""
     sums = {
@@ -103,17 +111,16 @@ def _run_totals(spark: SparkSession, totals: Totals) -> DataFrame:
     )
 
 
-def _validation_report(raw: DataFrame, untimed: DataFrame, checked: Series) -> DataFrame:
+def _validation_report(tally: DataFrame, checked: Series) -> DataFrame:
     """Per series, what became of its rows, and how many values of the distinct ones were missing or negative."""
-    kept, value = F.col("has_value"), F.col("raw_value")
-    faults = {"missing_values": F.count_if(value.isNull()), "negative_values": F.count_if(value < 0)}
+    kept, value, is_untimed = F.col("has_value"), F.col("raw_value"), F.col("is_untimed")
+    faults = {"missing_values": value.isNull(), "negative_values": value < 0}
     is_outlier = F.greatest(*(f"{name}_outlier" for name in VALUE_COLUMNS.values()))
-    conditions = {"dropped_rows": ~kept, "clean_rows": kept, "outliers_flagged": is_outlier}
-    fates = {name: F.count_if(condition) for name, condition in conditions.items()}
+    fates = {"dropped_rows": ~kept, "clean_rows": kept, "outliers_flagged": is_outlier}
+    untimed = {"untimed_rows": is_untimed} | {name: is_untimed & fault for name, fault in faults.items()}
     parts = [
-        raw.groupBy(*SERIES).agg(F.count("*").alias("rows_read")),
-        untimed.groupBy(*SERIES).agg(F.count("*").alias("untimed_rows"), *named(faults)),
-        checked.aggregate(**fates, **faults),
+        tally.select(*SERIES, "rows_read", *(holds.cast("long").alias(name) for name, holds in untimed.items())),
+        checked.aggregate(**{name: F.count_if(holds) for name, holds in (fates | faults).items()}),
     ]
     sums = {name: or_zero(F.sum(name)) for name in ("rows_read", "untimed_rows", *fates, *faults)}
     sums["repeated_rows"] = sums["rows_read"] - sums["untimed_rows"] - sums["dropped_rows"] - sums["clean_rows"]
