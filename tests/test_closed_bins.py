@@ -7,9 +7,10 @@ from pathlib import Path
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 
-from tests.support import add_file, assert_same_rows, minute, run_statement, settings, stored
-from wristwise.sources.tables import FEED_TABLES
+from tests.support import add_file, assert_same_rows, counting_reads, minute, run_statement, settings, stored
+from wristwise.sources.tables import FEED_TABLES, stream_feeds
 from wristwise.streaming import closed_bins
 from wristwise.streaming.closed_bins import stream_closed_bins
 
@@ -124,3 +125,45 @@ def test_bins_that_open_and_close_within_a_span_never_enter_the_state(spark, tmp
     expected = [("heart_rate", minute(i), 1, 0, 0, 60.0, False) for i in range(4_000 - 181)]
     assert bins_of(stream_closed_bins(spark, source, str(tmp_path / "out"))) == expected
     assert 0 < sum(updates) < 800
+
+
+def test_a_batch_is_read_twice_and_the_readings_of_its_finished_bins_once_more(spark, tmp_path, monkeypatch):
+    of_feeds, of_drafts = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def counting_drafts(reader, path, read=DataFrameReader.parquet):
+        rows = read(reader, path)
+        return counting_reads(rows, of_drafts) if "/_work/" in path and "out_of_range" in rows.columns else rows
+
+    monkeypatch.setattr(closed_bins, "stream_feeds", lambda *args: counting_reads(stream_feeds(*args), of_feeds))
+    monkeypatch.setattr(DataFrameReader, "parquet", counting_drafts)
+    add_file(tmp_path, "metric_rules", [])
+    for first in (0, 200):
+        timely = [(i, minute(i), 60.0, minute(i)) for i in range(first, first + 200)]
+        source = feeds(tmp_path, timely, [(first, None, 1, minute(first))])
+        stream_closed_bins(spark, source, str(tmp_path / "out"))
+    assert (of_feeds.value, of_drafts.value) == (2 * 402, 2 * (200 - 181))
+
+
+def test_copies_null_ids_and_batches_without_anything_to_bin_are_logged(spark, tmp_path):
+    source, output = add_file(tmp_path, "metric_rules", []), tmp_path / "out"
+    timely = [(None, None, minute(0), 60.0, minute(0)), (1, 1, minute(0), None, minute(1))]
+    unfit = [(2, None, None, None, minute(0)), (3, 1, minute(0), 1.0, minute(121)), (3, 1, minute(0), 2.0, minute(121))]
+    for rows in ([], unfit * 2, [*timely * 2, (4, 1, minute(300), 70.0, minute(300))], timely):
+        feeds(tmp_path)
+        add_file(tmp_path, "heart_rate_readings", rows)
+        result = stream_closed_bins(spark, source, str(output), batch_hours=1)
+    assert {tuple(row) for row in result.collect()} == {
+        (None, "heart_rate", minute(0), 1, 0, 0, 60.0, False),
+        (1, "heart_rate", minute(0), 1, 2, 0, None, False),
+    }
+    assert stored(spark, output, "set_aside", "reason").reason.tolist() == ["late", "late", "untimed"]
+    assert stored(spark, output, "batches", "batch_id").drop(columns="newest_bin").to_dict("list") == {
+        "batch_id": [0, 1, 2, 3],
+        "n_timely": [0, 0, 5, 2],
+        "n_late": [0, 4, 0, 0],
+        "n_early": [0, 0, 0, 0],
+        "n_untimed": [0, 2, 0, 0],
+        "n_spans": [0, 0, 2, 1],
+        "n_after_closing": [0, 0, 0, 2],
+        "max_state_rows": [0, 0, 4, 2],
+    }

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,13 +24,15 @@ from wristwise.functions.times import bin_number, bin_start, floor_time, month_o
 from wristwise.operators.groups import PARTITION_ROWS
 from wristwise.operators.resampling import step_of
 from wristwise.plans.inputs import SERIES
-from wristwise.session import observed, partition_count, shuffles_sized_for, side_by_side
+from wristwise.session import observed, partition_count, shuffles_sized_for, side_by_side, small_table
 from wristwise.sources.folders import Files
 from wristwise.sources.store import Output
 from wristwise.sources.tables import read_rules, stack, stream_feeds
 from wristwise.streaming.runner import run_query
 
 TIMELY, LATE, EARLY, UNTIMED = STATUSES = "timely", "late", "early", "untimed"
+# A timely reading's bin needs the state, is finished within the reading's span, or was closed before it.
+NEEDS_STATE, FINISHED, WAS_CLOSED = FATES = range(3)
 
 CLOSED = "wearer_id long, bin_start timestamp_ntz, n_timely long, metric_value double, out_of_range boolean"
 # A delivered row is a finished bin, or a reading if it has no ``n_timely``.
@@ -115,6 +118,15 @@ def _bins(binned: DataFrame) -> DataFrame:
     )
 
 
+class _Span(NamedTuple):
+    """A span of arrival: how many timely readings it has, their newest bin, and the newest delivered before them."""
+
+    number: int
+    n_readings: int
+    newest: int
+    before: int | None
+
+
 @dataclass(frozen=True)
 class _ClosingBins:
     out: Output
@@ -133,16 +145,17 @@ class _ClosingBins:
         """Handle newly landed files. After a stop Spark repeats the batch, which then looks like any redelivery."""
         spark, draft = self.out.spark, f"{self.out.path}/_work/deliveries/{uuid.uuid4().hex}"
         judged = batch.select(*SERIES, "reading_id", "ts", "value", "received_at", self.timing.status().alias("reason"))
-        unfit = judged.where(F.col("reason") != TIMELY).distinct().withColumn("month", month_of(F.col("received_at")))
+        counts, spans, unfit = self._tally(judged)
         set_aside = self.out.table("set_aside", key=["month", "data_type", "reading_id"], partition_by=["month"])
-        counts, _ = side_by_side(spark, lambda: self._split(judged, draft), lambda: set_aside.append_new(unfit))
-        entry = _one_row(spark, {"batch_id": batch_id} | counts | self._deliver(draft))
+        side_by_side(spark, lambda: self._split(judged, spans, draft), lambda: set_aside.append_new(unfit))
+        entry = _one_row(spark, {"batch_id": batch_id} | counts | self._deliver(draft, spans))
         self.out.table("batches", key=["batch_id"]).append_new(entry)
 
     def result(self) -> DataFrame:
         """The stored bins, and the closed ones that hold only late or early readings, with the counts of those."""
         spark, path, reason = self.out.spark, f"{self.out.path}/bins", F.col("reason")
-        newest, n_timely = self.out.table("batches").read().agg(F.max("newest_bin"), or_zero(F.sum("n_timely"))).first()
+        delivered = sum(or_zero(F.sum(f"n_{status}")) for status in STATUSES)
+        newest, n_delivered = self.out.table("batches").read().agg(F.max("newest_bin"), delivered).first()
         is_closed = self.timing.bin_second(F.col("ts")) + self.timing.open_for <= F.lit(newest)
         start = floor_time(F.col("ts"), self.timing.step).alias("bin_start")
         set_aside, key = self.out.table("set_aside").read(), [*SERIES, "bin_start"]
@@ -151,64 +164,87 @@ class _ClosingBins:
         Files(spark, path).make_folder(path)
         stored = spark.read.schema(f"{CLOSED}, data_type string").parquet(path)
         # A bin has at most two rows here, so adding up before the shuffle would only fill memory.
-        tasks = partition_count(spark, n_timely + set_aside.count(), PARTITION_ROWS)
+        tasks = partition_count(spark, n_delivered, PARTITION_ROWS)
         return stack([stored, unfit]).repartition(tasks, *key).groupBy(key).agg(
             *(or_zero(F.sum(name)).alias(name) for name in ("n_timely", *counts)),
             F.coalesce(F.sum("metric_value"), F.when(F.col("data_type") != "heart_rate", 0.0)).alias("metric_value"),
             flag(F.bool_or("out_of_range")).alias("out_of_range"),
         )
 
-    def _split(self, judged: DataFrame, draft: str) -> dict[str, int | None]:
-        """Write the timely readings by span of arrival, and count all deliveries on the way."""
-        is_timely, value = F.col("reason") == TIMELY, F.col("value")
-        counts = {f"n_{status}": F.count_if(F.col("reason") == status) for status in STATUSES}
-        newest = F.max(F.when(is_timely, self.timing.bin_second(F.col("ts"))))
-        counted, figures = observed(judged, **counts, newest_bin=newest)
-        counted.where(is_timely).join(self.rules, "data_type", "left").select(
+    def _span(self) -> Column:
+        return bin_number(F.col("received_at"), 3600 * self.batch_hours)
+
+    def _tally(self, judged: DataFrame) -> tuple[dict[str, int | None], list[_Span], DataFrame]:
+        """In one pass: the counts of all deliveries, the spans in order, and the distinct readings to set aside."""
+        spark, path = self.out.spark, f"{self.out.path}/_work/deliveries/{uuid.uuid4().hex}"
+        reason, n_rows = F.col("reason"), F.col("n_rows")
+        is_timely = reason == TIMELY
+        contents = {name: F.when(~is_timely, F.col(name)) for name in judged.columns if name != "reason"}
+        tally = judged.groupBy("reason", F.when(is_timely, self._span()).alias("span"), *named(contents)).agg(
+            F.count("*").alias("n_rows"), F.when(is_timely, self.timing.bin_second(F.max("ts"))).alias("newest")
+        )
+        totals = {f"n_{status}": or_zero(F.sum(F.when(reason == status, n_rows))) for status in STATUSES}
+        per_span = F.collect_list(F.when(is_timely, F.struct("span", "n_rows", "newest")))
+        watched, figures = observed(tally, **totals, newest_bin=F.max("newest"), spans=per_span)
+        watched.write.parquet(path)
+
+        counts, spans, before = figures(), [], self._newest_delivered()
+        for number, n_readings, newest in sorted(counts.pop("spans") or []):
+            spans.append(_Span(number, n_readings, newest, before))
+            before = newest if before is None else max(before, newest)
+        unfit = spark.read.schema(judged.schema).parquet(path).where(~is_timely)
+        return counts, spans, unfit.withColumn("month", month_of(F.col("received_at")))
+
+    def _split(self, judged: DataFrame, spans: list[_Span], draft: str) -> None:
+        """Write the timely readings by span of arrival and fate, so that each later step reads only its own."""
+        if not spans:
+            return
+        limits = small_table(self.out.spark, spans, "span long, n_readings long, newest long, before long")
+        timely = judged.where(F.col("reason") == TIMELY)
+        timely = timely.withColumns({"span": self._span(), "second": self.timing.bin_second(F.col("ts"))})
+        second, before, value = F.col("second"), F.col("before"), F.col("value")
+        fate = (
+            F.when(second + self.timing.open_for <= before, WAS_CLOSED)
+            .when(~flag(second <= before) & (second + self.timing.open_for <= F.col("newest")), FINISHED)
+            .otherwise(NEEDS_STATE)
+        )
+        timely.join(F.broadcast(limits), "span", "left").join(self.rules, "data_type", "left").select(
             *SERIES,
             "reading_id",
             "ts",
             value,
             flag(~value.between(F.col("valid_min"), F.col("valid_max"))).alias("out_of_range"),
-            bin_number(F.col("received_at"), 3600 * self.batch_hours).alias("span"),
-        ).write.partitionBy("span").parquet(draft)
-        return figures()
+            _part(F.col("span"), fate).alias("part"),
+        ).write.partitionBy("part").parquet(draft)
 
-    def _deliver(self, draft: str) -> dict[str, int]:
+    def _deliver(self, draft: str, spans: list[_Span]) -> dict[str, int]:
         """Let the spans appear before the second query one by one, each with all its files at once."""
         spark, path = self.out.spark, self.out.path
-        files, figures = Files(spark, path), {"n_spans": 0, "n_after_closing": 0, "max_state_rows": 0}
-        for span in sorted(files.glob(draft, "span=*"), key=lambda name: int(name.removeprefix("span="))):
-            figures["n_after_closing"] += self._hand_over(f"{draft}/{span}")
+        figures = {"n_spans": len(spans), "n_after_closing": 0, "max_state_rows": 0}
+        for span in spans:
+            figures["n_after_closing"] += self._hand_over(draft, span)
             delivered = spark.readStream.schema(DELIVERED).parquet(f"{path}/deliveries/*")
             bins = closing_bins(delivered.where(F.isnull("n_timely")), self.timing)
             bins = bins.unionByName(delivered.where(F.isnotnull("n_timely")).select(bins.columns))
             sink = bins.writeStream.format("parquet").partitionBy("data_type").option("path", f"{path}/bins")
             states = [step["stateOperators"] for step in run_query(sink, f"{path}/_progress/bins").recentProgress]
-            figures["n_spans"] += 1
             figures["n_after_closing"] += sum(part["numRowsDroppedByWatermark"] for state in states for part in state)
             figures["max_state_rows"] = max(figures["max_state_rows"], sum(part["numRowsTotal"] for part in states[-1]))
         return figures
 
-    def _hand_over(self, span: str) -> int:
+    def _hand_over(self, draft: str, span: _Span) -> int:
         """Deliver a span's finished bins and its other readings, and return how many readings met a closed bin.
 
         A delivery's name ends in its newest bin. One move thus hands it over and records which bins it has closed.
         """
-        spark, deliveries, timing = self.out.spark, f"{self.out.path}/deliveries", self.timing
-        files, readings = Files(spark, deliveries), spark.read.schema(DELIVERED).parquet(span)
-        second = timing.bin_second(F.col("ts"))
-        n_readings, newest = readings.agg(F.count("*"), timing.bin_second(F.max("ts"))).first()
-        before = F.lit(self._newest_delivered()).cast("long")
-        was_closed = flag(second + timing.open_for <= before)
-        is_finished = ~flag(second <= before) & (second + timing.open_for <= newest)
-        counted, figures = observed(readings, n_after_closing=F.count_if(was_closed))
-        ready = f"{self.out.path}/_work/deliveries/{uuid.uuid4().hex}"
-        counted.where(~was_closed & ~is_finished).write.parquet(ready)
-        with shuffles_sized_for(spark, n_readings, PARTITION_ROWS):
-            _bins(_binned(readings.where(is_finished), timing)).write.mode("append").parquet(ready)
-        files.move(ready, f"{deliveries}/{uuid.uuid4().hex}_{newest}")
-        return figures()["n_after_closing"] or 0
+        spark, deliveries = self.out.spark, f"{self.out.path}/deliveries"
+        files, reader = Files(spark, deliveries), spark.read.schema(DELIVERED)
+        ready, finished, closed = (f"{draft}/part={_part(span.number, fate)}" for fate in FATES)
+        files.make_folder(finished)
+        with shuffles_sized_for(spark, span.n_readings, PARTITION_ROWS):
+            _bins(_binned(reader.parquet(finished), self.timing)).write.mode("append").parquet(ready)
+        files.move(ready, f"{deliveries}/{uuid.uuid4().hex}_{span.newest}")
+        return reader.parquet(closed).count() if files.exists(closed) else 0
 
     def _newest_delivered(self) -> int | None:
         """The newest bin of all deliveries. Only those whose name does not tell it are read."""
@@ -220,5 +256,10 @@ class _ClosingBins:
         return max(known, default=None)
 
 
+def _part(span: Column | int, fate: Column | int) -> Column | int:
+    """The folder number of a span's readings of one fate. A second partition column would widen the sorted rows."""
+    return span * len(FATES) + fate
+
+
 def _one_row(spark: SparkSession, figures: dict[str, int | None]) -> DataFrame:
     return spark.range(1, numPartitions=1).select([F.lit(x).cast("long").alias(name) for name, x in figures.items()])
