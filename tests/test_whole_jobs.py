@@ -4,13 +4,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import START, add_file, assert_same_rows, minute, stored, to_pandas
+from tests.support import START, add_file, assert_same_rows, counting_reads, minute, stored, to_pandas
 from wristwise.catalog import all_queries
+from wristwise.operators import groups
 from wristwise.plans.detection.clusters import step_cluster_detection
 from wristwise.plans.detection.combined import anomaly_detail_tables
 from wristwise.plans.detection.residuals import step_residual_detection
 from wristwise.plans.detection.thresholds import upload_threshold_alerts
 from wristwise.plans.modelling.series_models import upload_modelling_run
+from wristwise.sources.store import Table
 
 RULES = [
     ("heart_rate", "heart_rate", 30.0, 220.0, 40.0, 120.0, 10),
@@ -61,6 +63,50 @@ def test_files_raise_alerts_on_their_grid(spark, source, tmp_path):
     assert stored(spark, tmp_path, "alerts").data_type.tolist() == ["sleep"]
 
 
+def test_the_stored_grid_is_read_for_its_summary_and_its_alerts_and_never_cached(spark, source, tmp_path, monkeypatch):
+    reads, cached_columns = spark.sparkContext.accumulator(0), []
+
+    def counting_grid(table, read=Table.read):
+        return counting_reads(read(table), reads) if table.path.endswith("/aligned") else read(table)
+
+    def noting_columns(rows, cached=groups.cached):
+        cached_columns.extend(rows.columns)
+        return cached(rows)
+
+    monkeypatch.setattr(Table, "read", counting_grid)
+    monkeypatch.setattr(groups, "cached", noting_columns)
+    upload_threshold_alerts(spark, source, str(tmp_path))
+    assert reads.value == 2 * (13 + 6 + 300 + 1)
+    assert "threshold_anomaly" not in cached_columns
+
+
+def test_the_alert_report_has_series_without_a_wearer_a_rule_or_an_alert(spark, tmp_path, any_layout):
+    # Made-up files: a racing pulse that is uploaded twice, one without a wearer, steps, and two without records.
+    racing = (1, 1, "hr.csv", START, f"time,hr\n{minute(0)},130\n{minute(39)},130\n,130")
+    others = [
+        (2, None, "hr.csv", START, f"time,hr\n{minute(0)},30\n{minute(9)},30"),
+        (3, 2, "steps.csv", START, f"time,steps\n{minute(0)},5000\n{minute(1)},"),
+        (4, 3, "hr.csv", START, "time,hr"),
+        (5, 4, "hr.csv", START, None),
+    ]
+    source, output = add_file(tmp_path, "metric_rules", RULES[:1]), str(tmp_path / "out")
+
+    def report(**options):
+        upload_threshold_alerts(spark, source, output, **options)
+        return sorted(map(tuple, Table(spark, f"{output}/report").read().collect()), key=str)
+
+    add_file(tmp_path, "tracker_uploads", [])
+    assert report() == []
+    add_file(tmp_path, "tracker_uploads", [racing, racing, *others])
+    steps = (2, "steps", None, None, None, 2, 0, 0.0)
+    assert report() == [
+        (1, "heart_rate", 40.0, 120.0, 10, 40, 31, 77.5), steps, (None, "heart_rate", 40.0, 120.0, 10, 10, 1, 10.0)
+    ]
+    assert report(overrides={"heart_rate": {"max_threshold": 130}}, aligned=f"{output}/preprocessing/aligned") == [
+        (1, "heart_rate", 40.0, 130.0, 10, 40, 0, 0.0), steps, (None, "heart_rate", 40.0, 130.0, 10, 10, 1, 10.0)
+    ]
+
+
 def test_files_are_modelled_on_their_grid(spark, source, tmp_path):
     rows = to_pandas(upload_modelling_run(spark, source, str(tmp_path)), "bin_start")
     own = rows[rows.wearer_id == 2].reset_index()

upload_threshold_alerts: count each series' minutes only once

Symptom: The minutes of every series were counted three times: for the summary, to size the series, and for the report, which needed the whole judged grid in a cache.
Evidence: On 30,886 files that give 2,919,803 minutes, the job read 8,834,101 rows in 34 stages, with three scans of the stored grid and three of a 169 MB cache.
Fix: The summary's counts now size the series and, together with the stored alerts, give the report. The grid is judged in one pass and no longer cached.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 813 -> 894 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 6.76 -> 1.74 GB, longest task 13 -> 22 s, peak JVM execution memory of a task 204 -> 204 MB; at 6 GB of input CPU 3654 -> 2856 s, shuffle 3.95 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 37.63 -> 10.32 GB, longest task 50 -> 51 s, peak JVM execution memory of a task 375 -> 375 MB; with hot keys, at 1 GB of input CPU 1148 -> 1012 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 6.76 -> 1.74 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 204 -> 204 MB.

@@ -36,7 +36,8 @@ class Groups:
 
     ``order`` sorts a group's rows and ends with the row id. There are at most ``n_large`` large groups
     with ``large_rows`` rows together; ``large_keys`` lists them if there are small ones too. ``unsettled``
-    says that ``large`` ends in a shuffle, so that it should be stored rather than computed twice.
+    says that ``large`` ends in a shuffle, so that it should be stored rather than computed twice. ``sizes``
+    has each group's ``GROUP_ROWS`` as ``of`` found them, whatever has become of the rows since.
     """
 
     keys: tuple[str, ...]
@@ -47,6 +48,7 @@ class Groups:
     large_rows: int = 0
     large_keys: DataFrame | None = None
     unsettled: bool = False
+    sizes: DataFrame | None = None
 
     @classmethod
     def of(
@@ -85,7 +87,7 @@ class Groups:
         if small is not None:
             small = small.repartition(partition_count(spark, all_rows - large_rows, PARTITION_ROWS), *keys)
             small = _without_adjacent_copies(small, keys, order) if drop_copies else small
-        return cls(keys, order, small, large, n_large, large_rows, large_keys, unsettled=drop_copies)
+        return cls(keys, order, small, large, n_large, large_rows, large_keys, unsettled=drop_copies, sizes=sizes)
 
     @classmethod
     def all_large(

@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wristwise.functions.numbers import TOLERANCE, named, percent
+from wristwise.operators.groups import GROUP_ROWS
 from wristwise.operators.series import Series
 from wristwise.operators.thresholds import HEART_RATE_RULE, AlertRule, episodes, flag_breaches, sweep_limits
 from wristwise.plans.inputs import SERIES, feed_series, heart_rate_series
 from wristwise.plans.preprocess.alignment import heart_rate_minutes
 from wristwise.plans.preprocess.tracker_files import aligned_series
 from wristwise.sources.store import Output
-from wristwise.sources.tables import VALUE_COLUMNS, read_rules, read_table
+from wristwise.sources.tables import VALUE_COLUMNS, read_rules, read_table, stack
 
 RULE_FIELDS = ("min_threshold", "max_threshold", "sustained_rows")
 ALERT_COLUMNS = ("reading_id", "wearer_id", "ts", "heart_rate", "anomaly_reason", "severity")
@@ -66,13 +67,13 @@ def upload_threshold_alerts(
     minutes = _with_rules(aligned_series(spark, source, out, aligned), read_rules(spark, source), overrides or {})
     measured = F.when((F.col("data_type") != "sleep") | (F.col("value") != 0), F.col("value"))
     rule = replace(_stored_rule(), low=F.col("min_threshold") - TOLERANCE, high=F.col("max_threshold") + TOLERANCE)
-    with flag_breaches(minutes.with_columns(measured=measured), "measured", rule).cached() as judged:
-        alerts = judged.rows.where("threshold_anomaly").withColumnsRenamed({"ts": "bin_start", "value": "metric_value"})
-        tables = {
-            "alerts": alerts.select(*SERIES, "bin_start", "metric_value", "is_outlier", "anomaly_reason", "severity"),
-            "report": judged.aggregate(*RULE_FIELDS, **_anomaly_counts()),
-        }
-        return out.write_all(tables)["alerts"]
+    judged = flag_breaches(minutes.with_columns(measured=measured), "measured", rule)
+    flagged = judged.rows.where("threshold_anomaly").withColumnsRenamed({"ts": "bin_start", "value": "metric_value"})
+    columns = [*SERIES, "bin_start", "metric_value", "is_outlier", "anomaly_reason", "severity"]
+    alerts = out.write("alerts", flagged.select(columns))
+    counts = _with_rules(_alert_counts(minutes, alerts), read_rules(spark, source), overrides or {})
+    out.write("report", counts.aggregate(*RULE_FIELDS, **_anomaly_counts(F.sum("n_minutes"), F.max("n_alerts"))))
+    return alerts
 
 
 def threshold_detection_report(spark: SparkSession, source: str) -> DataFrame:
@@ -152,6 +153,14 @@ def _with_rules(series: Series, rules: DataFrame, overrides: Overrides) -> Serie
     return series.map(lambda part: part.join(rules, "data_type", "left")).with_columns(**fields)
 
 
-def _anomaly_counts() -> dict[str, Column]:
-    total, flagged = F.count("*"), F.count_if("threshold_anomaly")
+def _alert_counts(minutes: Series, alerts: DataFrame) -> Series:
+    """One row per series with its ``n_minutes`` and ``n_alerts``, without another pass over the grid."""
+    counts = {"n_minutes": F.sum(GROUP_ROWS), "n_alerts": F.count("severity")}
+    return Series(SERIES, (), stack([minutes.sizes, alerts]).groupBy(*SERIES).agg(*named(counts)))
+
+
+def _anomaly_counts(total: Column | None = None, flagged: Column | None = None) -> dict[str, Column]:
+    """A report's aggregates. By default they count judged rows and the flagged ones among them."""
+    total = F.count("*") if total is None else total
+    flagged = F.count_if("threshold_anomaly") if flagged is None else flagged
     return {"total_records": total, "anomalies_detected": flagged, "anomaly_pct": percent(flagged, total)}

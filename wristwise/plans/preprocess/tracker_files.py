@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wristwise.operators.cleaning import clean, validation_counts
+from wristwise.operators.groups import GROUP_ROWS
 from wristwise.operators.resampling import (
     BinRule,
     alignment_counts,
@@ -73,10 +74,12 @@ def aligned_series(spark: SparkSession, source: str, out: Output, aligned: str |
     """The bins of the ``aligned`` table at that path as series of ``ts`` and ``value``, for detectors and models.
 
     Without a path, the tracker files are preprocessed first, into the folder ``preprocessing`` of ``out``.
+    That job's summary has counted each series' bins, so they are not counted again.
     """
     folder = f"{out.path}/preprocessing"
     bins = Table(spark, aligned).read() if aligned else preprocess_tracker_uploads(spark, source, folder)
-    return Series.of(bins.withColumnsRenamed({"bin_start": "ts", "metric_value": "value"}), SERIES, ["ts"])
+    sizes = None if aligned else Table(spark, f"{folder}/summary").read().withColumnRenamed("n_rows", GROUP_ROWS)
+    return Series.of(bins.withColumnsRenamed({"bin_start": "ts", "metric_value": "value"}), SERIES, ["ts"], size=sizes)
 
 
 def _latest_records(accepted: DataFrame) -> DataFrame:
